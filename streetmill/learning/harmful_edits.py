@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import distance_m, is_located
-from streetmill.learning.training import is_train, publish_model, with_chance, with_split
+from streetmill.learning.training import Quality, is_train, publish_model, with_chance, with_split
 from streetmill.operators.edits import is_delete
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
@@ -81,9 +81,11 @@ def score_harmful_edits(spark: SparkSession, data_dir: str, output: str | None =
     is_test = F.col("split") == "test"
     features, counted = materialize_measured(features, train=F.count_if(is_train()), test=F.count_if(is_test))
     model = _fit(features.where(is_train())) if counted["train"] else None
-    scores = with_chance(model, features, "score").select("edit_id", "split", "harmful", "score")
 
-    held_out = scores.where(is_test).withColumn("label", F.col("harmful").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out) if counted["test"] else None
-    publish_model(spark, model, output_path(spark, output, "harm-model"), {"area_under_roc": area})
-    return scores
+    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        scores = with_chance(saved, features, "score").select("edit_id", "split", "harmful", "score")
+        held_out = scores.where(is_test).withColumn("label", F.col("harmful").cast("double"))
+        ranking = BinaryClassificationEvaluator(rawPredictionCol="score")
+        return scores, {"area_under_roc": ranking.evaluate(held_out) if counted["test"] else None}
+
+    return publish_model(spark, model, output_path(spark, output, "harm-model"), evaluate)

@@ -2,7 +2,8 @@
 
 1. The existing fixes teach two kinds of filler: *branch words*, which they remove ("Filiale"), and *trade
    words*, which they add ("Bäckerei").
-2. A name's *core* is its rarest word other than filler, and names with the same core are a family.
+2. A name's *core* is the word, other than filler, with the most uses per name that contains it: a company's
+   word recurs in few names, a general word is spread over many. Names with the same core are a family.
 3. A family is a company if its places agree on what they are. Bakeries that share a word are a chain; a pub, a
    bank and a car park that share one are merely named after the same thing.
 4. The company's name is the one that the fixes already lead to, or else its commonest full name. Short forms,
@@ -51,12 +52,12 @@ def _filler_words(name_fixes: DataFrame) -> DataFrame:
 
 def _cores(forms: DataFrame, filler: DataFrame) -> DataFrame:
     """Each form's ``core`` word and its ``branch_words``; a form that is all filler and numbers has no core."""
-    parts = forms.select("form_id", F.explode(F.array_distinct("form")).alias("word"))
-    spread = parts.groupBy("word").agg(F.count("*").alias("forms"))
-    rated = salted_join(parts, spread, ["word"]).join(broadcast_if_small(filler), "word", "left")
+    parts = forms.select("form_id", "uses", F.explode(F.array_distinct("form")).alias("word"))
+    recurrence = parts.groupBy("word").agg(F.avg("uses").alias("recurrence"))
+    rated = salted_join(parts, recurrence, ["word"]).join(broadcast_if_small(filler), "word", "left")
     is_distinctive = F.col("is_branch").isNull() & F.col("word").rlike(r"\p{L}")
     return rated.groupBy("form_id").agg(
-        F.min(F.when(is_distinctive, F.struct("forms", "word")))["word"].alias("core"),
+        F.max(F.when(is_distinctive, F.struct("recurrence", "word")))["word"].alias("core"),
         F.collect_list(F.when(F.col("is_branch"), F.col("word"))).alias("branch_words"),
     )
 
@@ -91,7 +92,8 @@ def propose_name_fixes(elements: DataFrame, name_fixes: DataFrame, min_confidenc
     listed = _name_uses(elements).unionByName(in_fixes.withColumn("uses", F.lit(0)), allowMissingColumns=True)
     formed = listed.withColumn("form", _form("name")).withColumn("form_id", F.md5(F.array_join("form", " ")))
     formed = materialize(formed)
-    cores = _cores(formed.select("form_id", "form").distinct(), _filler_words(name_fixes.dropna()))
+    forms = formed.groupBy("form_id", "form").agg(F.sum("uses").alias("uses"))
+    cores = _cores(forms, _filler_words(name_fixes.dropna()))
     uses = materialize(salted_join(formed, cores.where(F.col("core").isNotNull()), ["form_id"]))
 
     names = uses.groupBy("core", "name", "form", "branch_words").agg(
@@ -104,7 +106,7 @@ def propose_name_fixes(elements: DataFrame, name_fixes: DataFrame, min_confidenc
     variant = (
         F.when((F.size(extra_words) == 0) & (F.size(lacking_words) == 0), "spelling")
         .when(F.size(extra_words) == 0, "short_form")
-        .when(F.size("branch_words") > 0, "branch")
+        .when(F.size(F.array_except(extra_words, "branch_words")) == 0, "branch")
         .when((F.size(lacking_words) == 0) & (F.size("new_form") > 1), "branch")
     )
     candidates = salted_join(names.where("NOT is_replaced AND NOT is_target"), companies, ["core"], sized_by=uses)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.text import words
-from streetmill.learning.training import is_train, mean_over_test, publish_model, with_chance, with_split
+from streetmill.learning.training import Quality, is_train, mean_over_test, publish_model, with_chance, with_split
 from streetmill.operators.tag_queries import has_key, has_tag, most_frequent
 from streetmill.sources.scratch import materialize_measured, output_path
 from streetmill.sources.tables import Tables
@@ -66,12 +66,13 @@ def predict_amenity(spark: SparkSession, data_dir: str, output: str | None = Non
     )
     nodes, counted = materialize_measured(with_split(nodes.where("is_named"), "actual", "id"), train=F.count_if(is_train()))
     model = _fit_amenities(nodes.where(is_train()), counted["train"]) if counted["train"] else None
-    guessed = model.transform(nodes) if model else nodes.withColumn("predicted", F.lit(None).cast("string"))
-    predictions, quality = materialize_measured(
-        guessed.select("id", "split", "actual", "predicted"), accuracy=mean_over_test(F.expr("actual = predicted"))
-    )
-    publish_model(spark, model, output_path(spark, output, "amenity-model"), quality)
-    return predictions
+
+    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        guessed = saved.transform(nodes) if saved else nodes.withColumn("predicted", F.lit(None).cast("string"))
+        accuracy = mean_over_test(F.expr("actual = predicted"))
+        return materialize_measured(guessed.select("id", "split", "actual", "predicted"), accuracy=accuracy)
+
+    return publish_model(spark, model, output_path(spark, output, "amenity-model"), evaluate)
 
 
 def _fit_access(train: DataFrame, train_rows: int) -> PipelineModel:
@@ -101,9 +102,10 @@ def predict_wheelchair_access(spark: SparkSession, data_dir: str, output: str |
     )
     nodes, counted = materialize_measured(with_split(nodes.where("is_place"), "actual", "id"), train=F.count_if(is_train()))
     model = _fit_access(nodes.where(is_train()), counted["train"]) if counted["train"] else None
-    predictions, quality = materialize_measured(
-        with_chance(model, nodes, "probability").select("id", "split", "actual", "probability"),
-        mean_squared_error=mean_over_test(F.pow(F.col("probability") - F.col("actual").cast("double"), 2)),
-    )
-    publish_model(spark, model, output_path(spark, output, "access-model"), quality)
-    return predictions
+
+    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        chances = with_chance(saved, nodes, "probability").select("id", "split", "actual", "probability")
+        error = mean_over_test(F.expr("pow(probability - CAST(actual AS double), 2)"))
+        return materialize_measured(chances, mean_squared_error=error)
+
+    return publish_model(spark, model, output_path(spark, output, "access-model"), evaluate)

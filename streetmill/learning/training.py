@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 
+Quality = dict[str, float | None]
+
 
 def with_split(rows: DataFrame, label: str, group: str) -> DataFrame:
     """Add ``split``: ``unlabelled``, ``test`` where the number in ``group`` divides by five, else ``train``."""
@@ -38,19 +41,29 @@ def with_chance(model: PipelineModel | None, rows: DataFrame, name: str) -> Data
     return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
 
 
-def report_quality(subject: str, quality: dict[str, float | None]) -> None:
+def report_quality(subject: str, quality: Quality) -> None:
     log.info("%s, on the test rows: %s", subject, quality)
 
 
-def publish_model(spark: SparkSession, model: PipelineModel | None, output: str, quality: dict[str, float | None]) -> None:
-    """Save a model with its test result. If there was nothing to train on, an earlier model stays in place."""
-    report_quality(output, quality)
+def publish_model(
+    spark: SparkSession,
+    model: PipelineModel | None,
+    output: str,
+    evaluate: Callable[[PipelineModel | None], tuple[DataFrame, Quality]],
+) -> DataFrame:
+    """Save a model, let ``evaluate`` predict with the saved copy, and publish it with the resulting quality.
+
+    Returns the predictions. If there was nothing to train on, an earlier model stays in place.
+    """
     if model is None:
         log.warning("there are no train rows, so no model is saved to %s", output)
-        return
+        return evaluate(None)[0]
     with new_version(spark, output) as version:
         model.save(f"{version.folder}/model")
+        predictions, quality = evaluate(PipelineModel.load(f"{version.folder}/model"))
         version.notes.update(quality)
+    report_quality(output, quality)
+    return predictions
 
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:

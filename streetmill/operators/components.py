@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.operators.sizing import task_count
@@ -29,18 +29,18 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     A component is named after its smallest vertex. An edge from a vertex to itself adds just that vertex.
     """
     edges, edge_count = materialize_counted(edges.toDF("a", "b"))
-    disagrees = F.col("label") != F.col("chosen")
     renamings = []
     while edge_count or not renamings:
         tasks = task_count(edges.sparkSession, 2 * edge_count, max_task_edges)
         # Ranges keep a vertex's edges, and nearby ids, in one task, yet split a vertex that has too many.
         shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
         merged = shares.mapInArrow(partial(_merge_share, seed=len(renamings)), "vertex bigint, label bigint")
-        # A vertex has one label per task at most.
-        chosen = merged.withColumn("chosen", F.min("label").over(Window.partitionBy("vertex")))
-        labels, measured = materialize_measured(chosen, links=F.count_if(disagrees))
-        renamings.append(labels.where(~disagrees).select("vertex", "label"))
-        edges, edge_count = labels.where(disagrees).select("label", "chosen").toDF("a", "b"), measured["links"]
+        # A vertex has one label per task at most. It takes the first, which is linked to the others.
+        per_vertex = merged.groupBy("vertex").agg(F.sort_array(F.collect_set("label")).alias("labels"))
+        labelled, measured = materialize_measured(per_vertex, links=F.sum(F.size("labels") - 1))
+        renamings.append(labelled.selectExpr("vertex", "labels[0] AS label"))
+        edges = labelled.selectExpr("labels[0] AS a", "explode(labels) AS b").where("a != b")
+        edge_count = measured["links"]
 
     roots = renamings.pop()
     for renaming in reversed(renamings):

@@ -2,8 +2,8 @@
 
 Relaxing one link per Spark job would take as many jobs as the longest path has links. The network is cut
 into compact districts of bounded size instead. Each district runs Dijkstra's algorithm on its own links and
-hands improved distances to its neighbours, so the number of passes is that of the districts a path crosses,
-and later passes touch only the districts that were offered something.
+offers improved distances to its neighbours. The number of passes is thus that of the districts a path
+crosses, and a later pass reads only the districts that were offered something.
 """
 
 from __future__ import annotations
@@ -14,59 +14,82 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import z_order
 from streetmill.operators.sizing import task_count
+from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_DISTRICT_LINKS = 500_000
 
-_LABELS = "district int, node_id bigint, distance double, source bigint, is_offer boolean"
-_LABEL_TYPES = (pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_())
-_LABEL_NAMES = ("district", "node_id", "distance", "source", "is_offer")
+# After this many passes their tables are written as one, to keep the plan short.
+_PASSES_PER_TABLE = 16
 
+_LABEL_SCHEMA = "distance double, source bigint, node_id bigint, district int, is_offer boolean"
+_LABEL_TYPE = pa.struct(
+    {
+        "distance": pa.float64(),
+        "source": pa.int64(),
+        "node_id": pa.int64(),
+        "district": pa.int32(),
+        "is_offer": pa.bool_(),
+    }
+)
 
-def nearest_source(links: DataFrame, sources: DataFrame, max_district_links: int = MAX_DISTRICT_LINKS) -> DataFrame:
+
+def nearest_source(
+    links: DataFrame, sources: DataFrame, max_district_links: int = MAX_DISTRICT_LINKS
+) -> DataFrame:
     """Each reachable ``node_id`` with its least ``distance`` from any source, and such a ``source``.
 
     ``links`` lead from ``node_id``, which lies at ``lat`` and ``lon``, to ``next_id`` over a ``length`` of
-    zero or more. They must include each link's reverse. ``sources`` has the one column ``node_id``.
+    zero or more. They must be distinct and include each link's reverse. ``sources`` holds ``node_id``.
+    """
+    links, homes = _in_districts(links, max_district_links)
+    offers = homes.join(sources.distinct(), "node_id").selectExpr(
+        "0.0D AS distance", "node_id AS source", "node_id", "district", "true AS is_offer"
+    )
+    settled, is_active, passes = offers.limit(0), F.lit(True), 0
+    while True:
+        network = links.where(is_active).groupBy("district")
+        inbox = offers.union(settled).where(is_active).toDF(*offers.columns).groupBy("district")
+        labels, measured = materialize_measured(
+            network.cogroup(inbox).applyInArrow(_relax, _LABEL_SCHEMA),
+            offered=F.collect_set(F.when(F.col("is_offer"), F.col("district"))),
+        )
+        offers, settled = labels.where("is_offer"), settled.union(labels.where("NOT is_offer"))
+        if not measured["offered"]:
+            best = F.min(F.struct("distance", "source")).alias("best")
+            return settled.groupBy("node_id").agg(best).select("node_id", "best.*")
+        is_active, passes = F.expr(f"district IN ({', '.join(map(str, measured['offered']))})"), passes + 1
+        if passes % _PASSES_PER_TABLE == 0:
+            settled = materialize(settled)
+
+
+def _in_districts(links: DataFrame, max_district_links: int) -> tuple[DataFrame, DataFrame]:
+    """The links with their ``district`` and ``next_district``, and each node with its districts.
+
+    A node's links may be spread over several districts. Links then lead to its first part, and links of
+    length zero join that part with the others.
     """
-    links, link_count = materialize_counted(links.select("node_id", "next_id", "length", z_order().alias("curve")))
-    districts = task_count(links.sparkSession, link_count, max_district_links)
+    links, count = materialize_counted(links.select("node_id", "next_id", "length", z_order().alias("curve")))
+    districts = task_count(links.sparkSession, count, max_district_links)
     in_ranges = links.repartitionByRange(districts, "curve", "node_id", "next_id").drop("curve")
     links = materialize(in_ranges.withColumn("district", F.spark_partition_id()))
-    homes = links.select("node_id", "district")
-
-    offers = sources.distinct().select("node_id", F.lit(0.0).alias("distance"), F.col("node_id").alias("source"))
-    known = None
-    while True:
-        inbox = homes.join(offers, "node_id").withColumn("is_offer", F.lit(True)).select(*_LABEL_NAMES)
-        active_links = links
-        if known is not None:
-            # There is one row per district here, a two-hundred-thousandth of the links or fewer.
-            active = F.broadcast(inbox.select("district").distinct())
-            active_links = links.join(active, "district", "left_semi")
-            inbox = inbox.union(known.join(active, "district", "left_semi"))
-        relaxed = active_links.groupBy("district").cogroup(_fresh(inbox).groupBy("district")).applyInArrow(_relax, _LABELS)
-        labels, measured = materialize_measured(relaxed, offers=F.count_if("is_offer"))
-        settled = labels.where(~F.col("is_offer"))
-        known = settled if known is None else known.union(settled)
-        if not measured["offers"]:
-            return _best(known)
-        offers = _best(labels.where("is_offer"))
-
-
-def _fresh(rows: DataFrame) -> DataFrame:
-    """The same rows under new column identities, so that they can be grouped alongside their own ancestor."""
-    return rows.toDF(*rows.columns)
-
+    homes = links.select("node_id", "district").distinct()
+    if districts == 1:
+        return links.withColumn("next_district", F.col("district")), homes
 
-def _best(labels: DataFrame) -> DataFrame:
-    best = F.min(F.struct("distance", "source")).alias("best")
-    return labels.groupBy("node_id").agg(best).select("node_id", "best.*")
+    parts = materialize(homes.withColumn("first", F.min("district").over(Window.partitionBy("node_id"))))
+    firsts = parts.where("district = first").selectExpr("node_id AS next_id", "first AS next_district")
+    routed = salted_join(links, firsts, ["next_id"]).select(*links.columns, "next_district")
+    further = parts.where("district != first")
+    for ends in (("district", "first"), ("first", "district")):
+        routed = routed.union(further.select("node_id", "node_id", F.lit(0.0), *ends))
+    # With each district's links stored together, a filter on the district skips the other files.
+    return materialize(routed.repartitionById(districts, "district")), parts.drop("first")
 
 
 def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
@@ -74,26 +97,25 @@ def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
 
 
 def _relax(key: tuple[pa.Scalar], links: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Follow the offers that beat what a district knows. Returns its improved nodes and offers to others."""
+    """Follow the offers that beat what a district knows. Returns its improved nodes and its own offers."""
+    home = key[0].as_py()
     outgoing = defaultdict(list)
-    for node, neighbour, length in _rows(links, "node_id", "next_id", "length"):
-        outgoing[node].append((neighbour, length))
-    best = defaultdict(lambda: math.inf)
-    queue = []
-    for node, distance, source, is_offer in _rows(inbox, *_LABEL_NAMES[1:]):
+    for node, length, *target in _rows(links, "node_id", "length", "next_id", "next_district"):
+        outgoing[node, home].append((length, tuple(target)))
+    best, queue = {}, []
+    for distance, source, node, is_offer in _rows(inbox, "distance", "source", "node_id", "is_offer"):
         if is_offer:
-            heapq.heappush(queue, (distance, source, node))
+            heapq.heappush(queue, (distance, source, (node, home)))
         else:
-            best[node] = min(best[node], distance)
+            best[node, home] = min(distance, best.get((node, home), math.inf))
 
-    district, improved = key[0].as_py(), []
+    labels = []
     while queue:
-        distance, source, node = heapq.heappop(queue)
-        if distance < best[node]:
-            best[node] = distance
-            improved.append((district, node, distance, source, node not in outgoing))
-            for neighbour, length in outgoing.get(node, ()):
-                if distance + length < best[neighbour]:
-                    heapq.heappush(queue, (distance + length, source, neighbour))
-    columns = [pa.array([label[at] for label in improved], kind) for at, kind in enumerate(_LABEL_TYPES)]
-    return pa.table(columns, names=_LABEL_NAMES)
+        distance, source, place = heapq.heappop(queue)
+        if distance < best.get(place, math.inf):
+            best[place] = distance
+            labels.append((distance, source, *place, place[1] != home))
+            for length, target in outgoing.get(place, ()):
+                if distance + length < best.get(target, math.inf):
+                    heapq.heappush(queue, (distance + length, source, target))
+    return pa.Table.from_struct_array(pa.array(labels, _LABEL_TYPE))

@@ -11,7 +11,7 @@ SMALL_TABLE_BYTES = 8 << 20
 BROADCAST_KEYS = 2_000_000
 
 _ROW_GROUP_BYTES = 128 << 20
-_MIN_TASK_ROWS = 20_000
+_MIN_TASK_ROWS = 200_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -71,7 +71,10 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, one_in: int = 500)
     partial = pairs.groupBy("merge_group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch")
     )
-    merged = partial.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Combining no sketches at all is an error, so the constant key lets empty tables give no row instead.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     frequent = merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
 
     key_length = F.substring_index("item", ":", 1).cast("int")

@@ -31,9 +31,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return spark.readStream.schema(SCHEMAS["node_edits"]).options(**limit).parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The ``node_edits`` table of a folder as a stream."""
-    return read_feed(spark, table_path(data_dir, "node_edits"))
+    return read_feed(spark, table_path(folder, "node_edits"))
 
 
 def first_deliveries(edits: DataFrame) -> DataFrame:
