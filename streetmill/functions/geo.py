@@ -15,15 +15,15 @@ _STEPS_PER_DEGREE = 10_000_000
 
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether both coordinates are present and in range."""
-    return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+    return F.expr(f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180")
 
 
 def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is null."""
-    along = F.pow(F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2), 2)
-    across = F.pow(F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2), 2)
-    haversine = along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across
-    return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.greatest(1 - haversine, F.lit(0.0))))
+    along = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+    across = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    haversine = f"({along} + cos(radians({lat_a})) * cos(radians({lat_b})) * {across})"
+    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(if({haversine} > 1, 1, {haversine})))")
 
 
 def chord_m(arc_m: float) -> float:
@@ -37,25 +37,21 @@ def cartesian(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
     Straight-line distance ranks pairs as great-circle distance does, and a grid in this space needs no
     special cases at the poles or the date line.
     """
-    from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
+    from_axis = f"{EARTH_RADIUS_M}D * cos(radians({lat}))"
     return {
-        "x": from_axis * F.cos(F.radians(lon)),
-        "y": from_axis * F.sin(F.radians(lon)),
-        "z": EARTH_RADIUS_M * F.sin(F.radians(lat)),
+        "x": F.expr(f"{from_axis} * cos(radians({lon}))"),
+        "y": F.expr(f"{from_axis} * sin(radians({lon}))"),
+        "z": F.expr(f"{EARTH_RADIUS_M}D * sin(radians({lat}))"),
     }
 
 
 def grid_index(coordinate: str, degrees: float) -> Column:
     """The row or column of a square grid. Whole coordinate steps keep points on a grid line in place."""
-    steps = F.round(F.col(coordinate) * _STEPS_PER_DEGREE)
-    return F.floor(steps / round(degrees * _STEPS_PER_DEGREE)).cast("int")
+    return F.expr(f"int(floor(round({coordinate} * {_STEPS_PER_DEGREE}) / {round(degrees * _STEPS_PER_DEGREE)}))")
 
 
 def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     """A position's place on a Z-shaped curve; sorting by it keeps nearby points together."""
-
-    def every_other_bit(coordinate: str) -> Column:
-        # Reading binary digits in base four puts a zero bit between each two of them.
-        return F.conv(F.bin(F.floor((F.col(coordinate) + 180) * 2**21)), 4, 10).cast("bigint")
-
-    return every_other_bit(lat) * 2 + every_other_bit(lon)
+    # Reading binary digits in base four puts a zero bit between each two of them.
+    north, east = (f"bigint(conv(bin(floor(({axis} + 180) * {2**21})), 4, 10))" for axis in (lat, lon))
+    return F.expr(f"2 * {north} + {east}")

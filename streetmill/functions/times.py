@@ -29,11 +29,8 @@ def month_of(text: Column) -> Column:
 
 def utc_text(time: Column) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SSZ``, with fractions of a second cut off."""
-    seconds = F.unix_seconds(time)
-    in_day = F.pmod(seconds, F.lit(86400))
-    day = F.date_from_unix_date(((seconds - in_day) / 86400).cast("int"))
-    clock = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (in_day / 3600, in_day % 3600 / 60, in_day % 60)]
-    return F.concat(day.cast("string"), F.lit("T"), F.concat_ws(":", *clock), F.lit("Z"))
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
 
 
 def time_slot(time: Column, seconds: int) -> Column:

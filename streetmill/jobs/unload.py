@@ -12,79 +12,86 @@ from streetmill.errors import StreetmillError
 from streetmill.functions.cleaning import raw_key
 from streetmill.functions.geo import grid_index, is_located
 from streetmill.functions.xml import escape, plain_decimal, start_tag, storable
-from streetmill.model import NODES, WAYS, MapTables, Table, name_in_files
+from streetmill.model import MAP_TABLES, NODES, WAYS, MapTables, name_in_files
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.operators.ways import members_of
 from streetmill.sources.files import concurrently, exists
 from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import Version, latest_version, new_version
-from streetmill.sources.xml_files import file_count_for, read_extract, write_documents
+from streetmill.sources.xml_files import file_count_for, scan_elements, write_documents
 
 TILE_DEGREES = 0.05
 
 _TILE = ["tile_y", "tile_x"]
 _START, _MEMBERS, _TAGS, _END = range(4)
-_LINE_ORDER = ["kind", "id", "part", "member_pos", "node_id", "k", "v"]
+_ELEMENT_TABLES = {"node": NODES, "way": WAYS}
 
 
 def write_extract(tables: MapTables, output: str) -> Version:
-    """Publish the five tables as XML files. Tags and members without a parent are left out.
+    """Publish the five tables as XML files, in the subfolders ``nodes`` and ``ways``.
 
     Every tag and member is a line of its own, and one sort brings an element's lines together, so that no
-    element is ever held in memory whole.
+    element is ever held in memory whole. Tags and members without a parent are left out.
     """
-    member = F.concat(F.lit("  "), start_tag("nd", {"ref": F.col("node_id")}, self_closing=True))
-    members = members_of(tables["ways_nodes"], tables["ways"])
-    parts = [
-        *_element_lines("node", NODES, tables["nodes"], tables["nodes_tags"]),
-        *_element_lines("way", WAYS, tables["ways"], tables["ways_tags"]),
-        _lines(members, "way", _MEMBERS, member, "member_pos", "node_id"),
-    ]
-    lines = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    file_count = file_count_for(*tables.values())
-    with new_version(lines.sparkSession, output) as version:
-        file_no = F.pmod(F.xxhash64("kind", "id"), F.lit(file_count))
-        write_documents(lines, version.folder, file_no, file_count, _LINE_ORDER)
+    spark = tables["nodes"].sparkSession
+    with new_version(spark, output) as version:
+
+        def write(kind: str) -> None:
+            lines = _element_lines(kind, tables)
+            file_count = file_count_for(*(tables[table.name] for table in MAP_TABLES if table.name.startswith(kind)))
+            order = [column for column in lines.columns if column != "xml_text"]
+            write_documents(lines, f"{version.folder}/{kind}s", F.expr(f"pmod(xxhash64(id), {file_count})"), file_count, order)
+
+        concurrently(spark, write, _ELEMENT_TABLES)
     return version
 
 
-def _lines(rows: DataFrame, kind: str, part: int, text: Column, *order: str) -> DataFrame:
-    return rows.select(F.lit(kind).alias("kind"), "id", F.lit(part).alias("part"), text.alias("xml_text"), *order)
+def _element_lines(kind: str, tables: MapTables) -> DataFrame:
+    """The lines of all elements of one kind, as ``xml_text`` and the columns to sort them by."""
+
+    def lines(rows: DataFrame, part: int, text: Column, *order: str) -> DataFrame:
+        return rows.select("id", F.lit(part).alias("part"), text.alias("xml_text"), *order)
 
+    def child(name: str, **attributes: Column) -> Column:
+        return F.concat(F.lit("  "), start_tag(name, attributes, self_closing=True))
 
-def _element_lines(kind: str, table: Table, elements: DataFrame, tags: DataFrame) -> list[DataFrame]:
-    written = {"string": escape, "double": plain_decimal}
+    elements, tags = tables[f"{kind}s"], tables[f"{kind}s_tags"]
+    as_text = {"string": escape, "double": plain_decimal}
     attributes = {
-        name_in_files(column): written[data_type](F.col(column)) if data_type in written else F.col(column)
-        for column, data_type in table.columns.items()
+        name_in_files(column): as_text[data_type](F.col(column)) if data_type in as_text else F.col(column)
+        for column, data_type in _ELEMENT_TABLES[kind].columns.items()
     }
+    owned = salted_join(tags.dropna(subset=["tag_key", "tag_value"]), elements.select("id"), ["id"], "left_semi")
     key = raw_key(F.col("tag_type"), F.col("tag_key"))
-    pairs = tags.select("id", storable(key).alias("k"), storable(F.col("tag_value")).alias("v")).dropna()
-    owned = salted_join(pairs, elements.select("id"), ["id"], "left_semi", sized_by=tags)
-    tag = start_tag("tag", {"k": escape(F.col("k")), "v": escape(F.col("v"))}, self_closing=True)
-    return [
-        _lines(elements, kind, _START, start_tag(kind, attributes)),
-        _lines(owned, kind, _TAGS, F.concat(F.lit("  "), tag), "k", "v"),
-        _lines(elements, kind, _END, F.lit(f"</{kind}>")),
+    pairs = owned.withColumns({"k": storable(key), "v": storable(F.col("tag_value"))})
+    parts = [
+        lines(elements, _START, start_tag(kind, attributes)),
+        lines(pairs, _TAGS, child("tag", k=escape(F.col("k")), v=escape(F.col("v"))), "k", "v"),
+        lines(elements, _END, F.lit(f"</{kind}>")),
     ]
+    if kind == "way":
+        members = members_of(tables["ways_nodes"], elements)
+        parts.append(lines(members, _MEMBERS, child("nd", ref=F.col("node_id")), "member_pos", "node_id"))
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
 def write_tables_to_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored map as an XML extract, and return its nodes and ways as read back from the files."""
     extract = write_extract(Tables(spark, data_dir), output_path(spark, output, "extract"))
-    return read_extract(spark, extract.folder).select(
+    nodes, ways = (scan_elements(spark.read, f"{extract.folder}/{kind}s", [kind]) for kind in _ELEMENT_TABLES)
+    return nodes.union(ways).selectExpr(
         "kind",
-        F.col("id").cast("bigint"),
-        F.col("lat").cast("double"),
-        F.col("lon").cast("double"),
+        "bigint(id)",
+        "double(lat)",
+        "double(lon)",
         "user_name",
-        F.col("uid").cast("bigint"),
+        "bigint(uid)",
         "version_no",
-        F.col("changeset").cast("bigint"),
+        "bigint(changeset)",
         "edited_at",
         "tags",
-        F.col("node_refs").cast("array<bigint>").alias("node_ids"),
+        "CAST(node_refs AS array<bigint>) AS node_ids",
     )
 
 

@@ -31,17 +31,13 @@ def missing_values(tables: MapTables) -> DataFrame:
 
     def of_table(table: Table) -> DataFrame:
         counts = (
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(column in table.required).alias("required"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-                F.count_if(F.col(column) == "" if data_type == "string" else F.lit(False)).alias("blank_count"),
-            )
+            f"""struct('{table.name}' AS table_name, '{column}' AS column_name,
+                {column in table.required} AS required, count(*) AS row_count,
+                count(*) - count({column}) AS null_count,
+                {f"count_if({column} = '')" if data_type == "string" else "0L"} AS blank_count)"""
             for column, data_type in table.columns.items()
         )
-        return tables[table.name].agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+        return tables[table.name].selectExpr(f"inline(array({', '.join(counts)}))")
 
     return reduce(DataFrame.union, map(of_table, MAP_TABLES))
 

@@ -10,31 +10,43 @@ from pyspark.sql import functions as F
 from streetmill.operators.skew import heavy_keys
 from streetmill.sources.scratch import materialize
 
+# A monotonically increasing id is the partition's number above this many bits, and the row's below.
+PLACE_BITS = 33
+
+_PLACE = "_place"
 _SLICE = "_slice"
-_BEFORE = "_before"
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
-    """Add, under each given name, the sum of a value over this and all earlier rows. Reads the rows twice.
+def with_place(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique number that rises with ``order``. It counts on within a range and jumps between ranges.
 
-    The table is cut into ranges of ``order``. Each range sums up on its own and adds the total of the ranges
-    before it. There is one such total per shuffle partition, which bounds their window and broadcast.
+    The ranges are chosen anew by every action, so the result must be materialized before it is used.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    totals = {name: F.sum(value) for name, value in values.items()}
-    before = ((F.sum(total).over(Window.orderBy(_SLICE)) - total).alias(name) for name, total in totals.items())
-    offsets = sliced.groupBy(_SLICE).agg(F.struct(*before).alias(_BEFORE))
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        .join(F.broadcast(offsets), _SLICE)
-        .select(*rows.columns, *((F.col(_BEFORE)[name] + F.col(name)).alias(name) for name in totals))
-    )
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def _sliced(rows: DataFrame, order: Sequence[Column | str], values: dict[str, Column]) -> DataFrame:
+    """The rows cut into ranges of ``order``, each with the totals of the ranges ``_before`` it.
+
+    There is one range per shuffle partition, which bounds the window over their totals and its broadcast.
+    """
+    sliced = materialize(with_place(rows, order, _PLACE)).withColumn(_SLICE, F.shiftright(_PLACE, PLACE_BITS))
+    earlier = Window.orderBy(_SLICE)
+    before = ((F.sum(F.sum(value)).over(earlier) - F.sum(value)).alias(name) for name, value in values.items())
+    return sliced.join(F.broadcast(sliced.groupBy(_SLICE).agg(F.struct(*before).alias("_before"))), _SLICE)
 
 
 def with_ordinal(rows: DataFrame, order: Sequence[Column | str], name: str = "ordinal") -> DataFrame:
-    """Number the rows from 0 in the given order. Reads the rows twice."""
-    return with_running_totals(rows, order, **{name: F.lit(1)}).withColumn(name, F.col(name) - 1)
+    """Number the rows from 0 in the given order."""
+    ordinal = f"_before.row_count + {_PLACE} % {1 << PLACE_BITS}"
+    return _sliced(rows, order, {"row_count": F.lit(1)}).select(*rows.columns, F.expr(ordinal).alias(name))
+
+
+def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Add, under each given name, the sum of a value over this and all earlier rows."""
+    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE)
+    totals = ((F.col("_before")[name] + F.sum(value).over(so_far)).alias(name) for name, value in values.items())
+    return _sliced(rows, order, values).select(*rows.columns, *totals)
 
 
 def with_next(

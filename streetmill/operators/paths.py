@@ -1,121 +1,117 @@
-"""Shortest paths from many sources over a network that is laid out on the map.
+"""Shortest paths from many sources over a large network.
 
-Relaxing one link per Spark job would take as many jobs as the longest path has links. The network is cut
-into compact districts of bounded size instead. Each district runs Dijkstra's algorithm on its own links and
-offers improved distances to its neighbours. The number of passes is thus that of the districts a path
-crosses, and a later pass reads only the districts that were offered something.
+Relaxing one link per Spark job would take as many jobs as the longest path has links. The links are dealt into
+districts of bounded size instead, and each district runs Dijkstra's algorithm on its own. Districts meet in
+*gates*, the nodes they share. Where one knows a shorter way to a gate than another, the other is offered it and
+runs again. The number of passes is thus that of the districts a path crosses, and a later pass reads only the
+districts that have something to gain.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetmill.functions.geo import z_order
 from streetmill.operators.sizing import task_count
-from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_DISTRICT_LINKS = 500_000
 
 # After this many passes their tables are written as one, to keep the plan short.
 _PASSES_PER_TABLE = 16
-
-_LABEL_SCHEMA = "distance double, source bigint, node_id bigint, district int, is_offer boolean"
-_LABEL_TYPE = pa.struct(
-    {
-        "distance": pa.float64(),
-        "source": pa.int64(),
-        "node_id": pa.int64(),
-        "district": pa.int32(),
-        "is_offer": pa.bool_(),
-    }
-)
+_LABELS = "node_id bigint, district int, distance double, source bigint"
 
 
 def nearest_source(
-    links: DataFrame, sources: DataFrame, max_district_links: int = MAX_DISTRICT_LINKS
+    links: DataFrame, sources: DataFrame, order: Sequence[str], max_district_links: int = MAX_DISTRICT_LINKS
 ) -> DataFrame:
     """Each reachable ``node_id`` with its least ``distance`` from any source, and such a ``source``.
 
-    ``links`` lead from ``node_id``, which lies at ``lat`` and ``lon``, to ``next_id`` over a ``length`` of
-    zero or more. They must be distinct and include each link's reverse. ``sources`` holds ``node_id``.
+    ``links`` join ``node_id`` and ``next_id``, both ways, over a ``length`` of zero or more. ``sources`` holds
+    ``node_id``. Districts are ranges of the ``order`` columns, which should keep neighbouring links together;
+    a poor order costs passes but never changes the result.
     """
-    links, homes = _in_districts(links, max_district_links)
-    offers = homes.join(sources.distinct(), "node_id").selectExpr(
-        "0.0D AS distance", "node_id AS source", "node_id", "district", "true AS is_offer"
+    links, link_count = materialize_counted(links)
+    districts = task_count(links.sparkSession, link_count, max_district_links)
+    if districts > 1:
+        links = materialize(links.repartitionByRange(districts, *order).withColumn("district", F.spark_partition_id()))
+    else:
+        links = links.withColumn("district", F.lit(0))
+    homes = links.selectExpr("explode(array(node_id, next_id)) AS node_id", "district")
+
+    def relaxed(links: DataFrame, offers: DataFrame, known: DataFrame) -> DataFrame:
+        inbox = offers.withColumn("is_offer", F.lit(True)).union(known.withColumn("is_offer", F.lit(False)))
+        network, inbox = (rows.repartitionById(districts, "district").groupBy("district") for rows in (links, inbox))
+        return materialize(network.cogroup(inbox).applyInArrow(_relax, _LABELS))
+
+    starts = homes.join(sources, "node_id", "left_semi").selectExpr(
+        "node_id", "district + 0 AS district", "0.0D AS distance", "node_id AS source"
     )
-    settled, is_active, passes = offers.limit(0), F.lit(True), 0
-    while True:
-        network = links.where(is_active).groupBy("district")
-        inbox = offers.union(settled).where(is_active).toDF(*offers.columns).groupBy("district")
-        labels, measured = materialize_measured(
-            network.cogroup(inbox).applyInArrow(_relax, _LABEL_SCHEMA),
-            offered=F.collect_set(F.when(F.col("is_offer"), F.col("district"))),
-        )
-        offers, settled = labels.where("is_offer"), settled.union(labels.where("NOT is_offer"))
-        if not measured["offered"]:
-            best = F.min(F.struct("distance", "source")).alias("best")
-            return settled.groupBy("node_id").agg(best).select("node_id", "best.*")
-        is_active, passes = F.expr(f"district IN ({', '.join(map(str, measured['offered']))})"), passes + 1
+    settled = improved = relaxed(links, starts, starts.limit(0))
+    if districts == 1:
+        return settled.drop("district")
+
+    gates = _gates(homes)
+    for passes in itertools.count(1):
+        gates, behind = _compare_at_gates(gates, improved)
+        if not behind:
+            return settled.groupBy("node_id").agg(F.min(F.struct("distance", "source")).alias("best")).select("node_id", "best.*")
+        is_behind = f"district IN ({', '.join(map(str, behind))})"
+        offers = gates.where("best.distance < distance").select("node_id", "district", "best.*")
+        improved = relaxed(links.where(is_behind), offers, settled.where(is_behind))
+        settled = settled.union(improved)
         if passes % _PASSES_PER_TABLE == 0:
             settled = materialize(settled)
 
 
-def _in_districts(links: DataFrame, max_district_links: int) -> tuple[DataFrame, DataFrame]:
-    """The links with their ``district`` and ``next_district``, and each node with its districts.
-
-    A node's links may be spread over several districts. Links then lead to its first part, and links of
-    length zero join that part with the others.
-    """
-    links, count = materialize_counted(links.select("node_id", "next_id", "length", z_order().alias("curve")))
-    districts = task_count(links.sparkSession, count, max_district_links)
-    in_ranges = links.repartitionByRange(districts, "curve", "node_id", "next_id").drop("curve")
-    links = materialize(in_ranges.withColumn("district", F.spark_partition_id()))
-    homes = links.select("node_id", "district").distinct()
-    if districts == 1:
-        return links.withColumn("next_district", F.col("district")), homes
-
-    parts = materialize(homes.withColumn("first", F.min("district").over(Window.partitionBy("node_id"))))
-    firsts = parts.where("district = first").selectExpr("node_id AS next_id", "first AS next_district")
-    routed = salted_join(links, firsts, ["next_id"]).select(*links.columns, "next_district")
-    further = parts.where("district != first")
-    for ends in (("district", "first"), ("first", "district")):
-        routed = routed.union(further.select("node_id", "node_id", F.lit(0.0), *ends))
-    # With each district's links stored together, a filter on the district skips the other files.
-    return materialize(routed.repartitionById(districts, "district")), parts.drop("first")
+def _gates(homes: DataFrame) -> DataFrame:
+    """Each node that lies in several districts, once per district and not yet reached in any."""
+    shared = homes.distinct().withColumn("districts", F.count("*").over(Window.partitionBy("node_id")))
+    unreached = {"distance": F.lit(math.inf), "source": F.lit(None).cast("bigint")}
+    return materialize(shared.where("districts > 1").drop("districts").withColumns(unreached))
 
 
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[column].to_numpy().tolist() for column in columns))
+def _compare_at_gates(gates: DataFrame, improved: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Note the improved distances and each gate's ``best``. Also returns the districts that lag behind one."""
+    news = gates.select(improved.columns).union(improved.join(gates, "node_id", "left_semi"))
+    own = news.groupBy("node_id", "district").agg(F.min(F.struct("distance", "source")).alias("own"))
+    compared = own.select("node_id", "district", "own.*", F.min("own").over(Window.partitionBy("node_id")).alias("best"))
+    gates, measured = materialize_measured(compared, behind=F.expr("collect_set(if(best.distance < distance, district, NULL))"))
+    return gates, measured["behind"]
 
 
 def _relax(key: tuple[pa.Scalar], links: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Follow the offers that beat what a district knows. Returns its improved nodes and its own offers."""
-    home = key[0].as_py()
-    outgoing = defaultdict(list)
-    for node, length, *target in _rows(links, "node_id", "length", "next_id", "next_district"):
-        outgoing[node, home].append((length, tuple(target)))
-    best, queue = {}, []
-    for distance, source, node, is_offer in _rows(inbox, "distance", "source", "node_id", "is_offer"):
-        if is_offer:
-            heapq.heappush(queue, (distance, source, (node, home)))
-        else:
-            best[node, home] = min(distance, best.get((node, home), math.inf))
-
-    labels = []
+    """Follow the offers that beat what one district knows, and return the nodes that this brings closer."""
+    count = len(links)
+    listed = [column.to_numpy() for column in (links["node_id"], links["next_id"], inbox["node_id"])]
+    nodes, index = np.unique(np.concatenate(listed), return_inverse=True)
+    tails, addressees = index[: 2 * count], index[2 * count :]
+    by_tail = np.argsort(tails, kind="stable")
+    # Memory views hand out plain Python numbers without converting the parts that the search never reaches.
+    first_link = memoryview(np.searchsorted(tails[by_tail], np.arange(len(nodes) + 1)))
+    head = memoryview(np.roll(tails, count)[by_tail])
+    length = memoryview(np.tile(links["length"].to_numpy(), 2)[by_tail])
+
+    distances, origins, is_offer = (inbox[name].to_numpy() for name in ("distance", "source", "is_offer"))
+    before = np.full(len(nodes), np.inf)
+    np.minimum.at(before, addressees[~is_offer], distances[~is_offer])
+    after, sources = before.copy(), np.zeros_like(nodes)
+    best, source_of = memoryview(after), memoryview(sources)
+
+    queue = sorted(zip(*(values[is_offer].tolist() for values in (distances, origins, addressees))))
     while queue:
-        distance, source, place = heapq.heappop(queue)
-        if distance < best.get(place, math.inf):
-            best[place] = distance
-            labels.append((distance, source, *place, place[1] != home))
-            for length, target in outgoing.get(place, ()):
-                if distance + length < best.get(target, math.inf):
-                    heapq.heappush(queue, (distance + length, source, target))
-    return pa.Table.from_struct_array(pa.array(labels, _LABEL_TYPE))
+        distance, source, node = heapq.heappop(queue)
+        if distance < best[node]:
+            best[node], source_of[node] = distance, source
+            for link in range(first_link[node], first_link[node + 1]):
+                if distance + length[link] < best[head[link]]:
+                    heapq.heappush(queue, (distance + length[link], source, head[link]))
+    labels = {"node_id": nodes, "district": pa.repeat(key[0], len(nodes)), "distance": after, "source": sources}
+    return pa.table(labels).filter(after < before)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_measured
 
@@ -19,7 +20,7 @@ _MAX_SLIVER_BANDS = 4_096
 # Extents are widened by this many degrees, so that floating-point error cannot lose a point on their rim.
 _MARGIN = 1e-9
 # Grid cells measure a power of eight in degrees, from 8^-3 (some 200 m) upwards: seven sizes per axis.
-_CELL_RATIO = 8.0
+_CELL_RATIO = 8
 _FINEST_CELL_POWER = -3
 
 
@@ -27,65 +28,61 @@ def points_in_rings(points: DataFrame, edges: DataFrame, on: Sequence[str] = ())
     """Each row of ``points`` with every ``ring`` that agrees in ``on`` and contains it by the even-odd rule.
 
     ``points`` are distinct rows with ``lat`` and ``lon``. ``edges`` has one row per side of a closed ring:
-    ``ring``, ``lat_a``, ``lon_a``, ``lat_b`` and ``lon_b``. The outline counts as inside, and ``on_outline``
-    tells such points apart.
+    ``ring``, ``lat_a``, ``lon_a``, ``lat_b`` and ``lon_b``. The outline counts as inside.
     """
     ring = [*on, "ring"]
-    banded = materialize(_banded(materialize(edges), ring))
-    lat, lon = F.col("lat"), F.col("lon")
-    candidates = _points_in_boxes(points, _band_boxes(banded, ring), on).where(_band_of(lat) == F.col("band"))
-    candidates = materialize(candidates.select(*points.columns, "ring", "band"))
-
-    lat_a, lon_a, lat_b, lon_b = map(F.col, ("lat_a", "lon_a", "lat_b", "lon_b"))
-    side = (lon_b - lon_a) * (lat - lat_a) - (lat_b - lat_a) * (lon - lon_a)
-    on_edge = (side == 0) & _is_between(lat, lat_a, lat_b) & _is_between(lon, lon_a, lon_b)
-    crosses_to_the_east = ((lat_a > lat) != (lat_b > lat)) & ((side > 0) == (lat_b > lat_a))
+    banded = reusable(_banded(materialize(edges), ring))
+    candidates = _points_in_boxes(points, _band_boxes(banded, ring), on).where(f"band = {_band_of('lat')}")
+    candidates = reusable(candidates.select(*points.columns, "ring", "band"))
+
+    on_edge = f"side = 0 AND {_is_between('lat')} AND {_is_between('lon')}"
+    crosses_to_the_east = "(lat_a > lat) != (lat_b > lat) AND (side > 0) = (lat_b > lat_a)"
     tested = (
         salted_join(candidates, banded.drop("layout"), [*ring, "band"])
+        .withColumn("side", F.expr("(lon_b - lon_a) * (lat - lat_a) - (lat_b - lat_a) * (lon - lon_a)"))
         .groupBy(*points.columns, "ring")
-        .agg(F.bool_or(on_edge).alias("on_outline"), F.count_if(crosses_to_the_east).alias("crossings"))
+        .agg(F.expr(f"bool_or({on_edge}) OR count_if({crosses_to_the_east}) % 2 = 1 AS is_inside"))
     )
-    return tested.where("on_outline OR crossings % 2 = 1").drop("crossings")
+    return tested.where("is_inside").drop("is_inside")
 
 
-def _is_between(value: Column, one_end: Column, other_end: Column) -> Column:
-    return value.between(F.least(one_end, other_end), F.greatest(one_end, other_end))
+def _is_between(axis: str) -> str:
+    return f"{axis} >= least({axis}_a, {axis}_b) AND {axis} <= greatest({axis}_a, {axis}_b)"
 
 
-def _band_of(lat: Column) -> Column:
-    return F.floor((lat - F.col("layout.south")) / F.col("layout.band_height"))
+def _band_of(lat: str) -> str:
+    return f"floor(({lat} - layout.south) / layout.band_height)"
 
 
 def _banded(edges: DataFrame, ring: Sequence[str]) -> DataFrame:
     """Each edge once for every ``band`` of its ring that it reaches into."""
-    height, width = F.max("lat_a") - F.min("lat_a"), F.max("lon_a") - F.min("lon_a")
-    climb = F.sum(F.abs(F.col("lat_b") - F.col("lat_a")))
-    area = F.abs(F.sum(F.expr("(lon_b - lon_a) * (lat_a + lat_b) / 2")))
+    height, width = "(max(lat_a) - min(lat_a))", "(max(lon_a) - min(lon_a))"
+    area = "abs(sum((lon_b - lon_a) * (lat_a + lat_b) / 2))"
     # So many bands add about one copy for every two edges, however the outline zigzags.
-    for_edges = F.try_divide(F.count("*") * height, 2 * climb)
-    for_slivers = F.least(height * width / (4 * area + _MARGIN**2), F.lit(_MAX_SLIVER_BANDS))
-    band_height = (height + _MARGIN) / F.floor(F.greatest(for_edges, for_slivers, F.lit(1)))
-    layout = F.struct(F.min("lat_a").alias("south"), band_height.alias("band_height")).alias("layout")
+    for_edges = f"try_divide(count(*) * {height}, 2 * sum(abs(lat_b - lat_a)))"
+    for_slivers = f"least({height} * {width} / (4 * {area} + {_MARGIN**2}), {_MAX_SLIVER_BANDS})"
+    band_height = f"({height} + {_MARGIN}) / floor(greatest({for_edges}, {for_slivers}, 1))"
+    layout = F.expr(f"struct(min(lat_a) AS south, {band_height} AS band_height) AS layout")
     # Sums of doubles depend on row order, so the layout is fixed once before any edge is filed by it.
     layouts = materialize(edges.groupBy(*ring).agg(layout))
-    bands = F.sequence(_band_of(F.col("lat_a")), _band_of(F.col("lat_b")))
-    return salted_join(edges, layouts, ring).withColumn("band", F.explode(bands))
+    bands = F.expr(f"explode(sequence({_band_of('lat_a')}, {_band_of('lat_b')}))")
+    return salted_join(edges, layouts, ring).withColumn("band", bands)
 
 
 def _band_boxes(banded: DataFrame, ring: Sequence[str]) -> DataFrame:
     """The extent of the part of a ring that lies within each band."""
-    south = F.expr(f"layout.south + band * layout.band_height - {_MARGIN}")
-    north = F.expr(f"layout.south + (band + 1) * layout.band_height + {_MARGIN}")
+    south = f"layout.south + band * layout.band_height - {_MARGIN}"
+    north = f"layout.south + (band + 1) * layout.band_height + {_MARGIN}"
 
-    def lon_at(lat: Column, if_level: int) -> Column:
-        along = F.coalesce(F.try_divide(lat - F.col("lat_a"), F.col("lat_b") - F.col("lat_a")), F.lit(if_level))
-        return F.col("lon_a") + (F.col("lon_b") - F.col("lon_a")) * F.greatest(F.lit(0), F.least(along, F.lit(1)))
+    def lon_at(lat: str, if_level: int) -> str:
+        along = f"coalesce(try_divide({lat} - lat_a, lat_b - lat_a), {if_level})"
+        return f"lon_a + (lon_b - lon_a) * greatest(0, least({along}, 1))"
 
-    ends = lon_at(south, 0), lon_at(north, 1)
+    ends = f"{lon_at(south, 0)}, {lon_at(north, 1)}"
     boxes = banded.groupBy(*ring, "layout", "band").agg(
-        (F.min(F.least(*ends)) - _MARGIN).alias("min_lon"), (F.max(F.greatest(*ends)) + _MARGIN).alias("max_lon")
+        F.expr(f"min(least({ends})) - {_MARGIN} AS min_lon"), F.expr(f"max(greatest({ends})) + {_MARGIN} AS max_lon")
     )
-    return boxes.withColumns({"min_lat": south, "max_lat": north})
+    return boxes.selectExpr("*", f"{south} AS min_lat", f"{north} AS max_lat")
 
 
 def _points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -96,19 +93,19 @@ def _points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str]) ->
     """
     axes = ("lat", "lon")
 
-    def cell_power(axis: str) -> Column:
-        power = F.round(F.log(_CELL_RATIO, F.col(f"max_{axis}") - F.col(f"min_{axis}")))
-        return F.greatest(power, F.lit(_FINEST_CELL_POWER)).cast("int")
-
-    def cell(axis: str, coordinate: str) -> Column:
-        return F.floor(F.col(coordinate) / F.pow(F.lit(_CELL_RATIO), f"power_{axis}"))
+    def cell(axis: str, coordinate: str) -> str:
+        return f"floor({coordinate} / pow({_CELL_RATIO}, power_{axis}))"
 
-    powers = {f"power_{axis}": cell_power(axis) for axis in axes}
+    powers = {
+        f"power_{axis}": F.expr(f"int(greatest(rint(log({_CELL_RATIO}, max_{axis} - min_{axis})), {_FINEST_CELL_POWER}))")
+        for axis in axes
+    }
     filed, measured = materialize_measured(boxes.withColumns(powers), grids=F.collect_set(F.array(*powers)))
-    grids = [F.struct(*(F.lit(power).alias(name) for name, power in zip(powers, grid))) for grid in measured["grids"] or [(0, 0)]]
-    visits = points.select("*", F.inline(F.array(*grids)))
+    grids = ", ".join(f"({lat} AS power_lat, {lon} AS power_lon)" for lat, lon in measured["grids"] or [(0, 0)])
+    visits = points.selectExpr("*", f"inline(array({grids}))")
     for axis in axes:
-        visits = visits.withColumn(f"cell_{axis}", cell(axis, axis))
-        filed = filed.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(axis, f"min_{axis}"), cell(axis, f"max_{axis}"))))
+        covered = f"explode(sequence({cell(axis, f'min_{axis}')}, {cell(axis, f'max_{axis}')}))"
+        filed = filed.withColumn(f"cell_{axis}", F.expr(covered))
+        visits = visits.withColumn(f"cell_{axis}", F.expr(cell(axis, axis)))
     met = salted_join(visits, filed, [*on, *powers, "cell_lat", "cell_lon"])
     return met.where("lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import cartesian, chord_m, distance_m, z_order
-from streetmill.operators.ordering import with_ordinal
+from streetmill.operators.ordering import PLACE_BITS, with_place
 from streetmill.operators.skew import pairing_join
-from streetmill.sources.scratch import materialize, materialize_counted
+from streetmill.sources.scratch import materialize_measured
 
 # Targets whose distances differ by no more than this are equally near.
 TIE_M = 1e-6
@@ -56,45 +56,50 @@ def nearest(
     seen. A position thus meets a few boxes per level, however far off or crowded the targets are.
     """
     spot = [*on, "lat", "lon"]
-    distinct_targets = materialize(targets.groupBy(spot).agg(F.min("id").alias("id")))
-    leaves, leaf_count = materialize_counted(with_ordinal(distinct_targets, [*on, z_order(), "id"], "leaf"))
-    spans = [1]
-    while spans[-1] * _FANOUT**2 < leaf_count:
-        spans.append(spans[-1] * _FANOUT)
-
-    top_boxes = F.sequence(F.lit(0), F.lit(max(leaf_count - 1, 0) // (spans[-1] * _FANOUT)))
-    candidates = points.select(spot).distinct().withColumns(cartesian()).withColumn("parent", F.explode(top_boxes))
+    leaves, leaf_limit = _leaves(targets.groupBy(spot).agg(F.min("id").alias("id")), on)
+    spans = [_FANOUT]
+    while 2 * spans[0] < leaf_limit:
+        spans.insert(0, spans[0] * _FANOUT)
+
+    top_boxes = F.expr(f"explode(sequence(0, {(leaf_limit - 1) // spans[0]}))")
+    candidates = points.select(spot).distinct().withColumns({**cartesian(), "reach": F.lit(chord_m(within_m))})
+    candidates = candidates.withColumn("parent", top_boxes)
     of_spot = Window.partitionBy(spot)
-    for span in reversed(spans[1:]):
+    could_win = F.expr(f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach + {_SLACK_M}D")
+    for span in spans[1:]:
         boxes = _boxes(leaves, on, span)
-        most_boxes = leaf_count if on else math.ceil(leaf_count / span)
+        most_boxes = leaf_limit if on else math.ceil(leaf_limit / span)
         opened = candidates.join(F.broadcast(boxes) if most_boxes <= _BROADCAST_BOXES else boxes, [*on, "parent"])
-        at_best = _length(F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)") for axis in _AXES)
-        seen = F.min(_length(F.col(f"some_{axis}") - F.col(axis) for axis in _AXES)).over(of_spot)
-        promising = opened.withColumn("promising", at_best <= F.least(seen, F.lit(chord_m(within_m))) + _SLACK_M)
-        candidates = promising.where("promising").select(*spot, *_AXES, F.col("box").alias("parent"))
-
-    parent = F.expr(f"leaf div {_FANOUT}").alias("parent")
-    reached = candidates.join(leaves.select(*on, parent, F.struct("id", "lat", "lon").alias("target")), [*on, "parent"])
-    measured = reached.withColumn("distance_m", distance_m("lat", "lon", "target.lat", "target.lon"))
-    closest = measured.withColumn("least", F.min("distance_m").over(of_spot)).where(
-        F.col("distance_m") <= F.least(F.col("least") + TIE_M, F.lit(within_m))
-    )
-    return closest.groupBy(spot).agg(
-        F.min("target.id").alias("nearest_id"), F.min_by("distance_m", "target.id").alias("distance_m")
-    )
+        seen = F.min(F.expr(f"least(reach, {_length('some_{0} - {0}')})")).over(of_spot)
+        narrowed = opened.where(could_win).withColumn("reach", seen).where(could_win)
+        candidates = narrowed.selectExpr(*spot, *_AXES, "reach", "box AS parent")
+
+    packed = leaves.selectExpr(*on, f"leaf div {_FANOUT} AS parent", "struct(id, lat, lon, x, y, z) AS target")
+    reached = candidates.join(packed, [*on, "parent"]).where(f"{_length('target.{0} - {0}')} <= reach + {_SLACK_M}D")
+    measured = reached.select(*spot, "target.id", distance_m("lat", "lon", "target.lat", "target.lon").alias("apart"))
+    closest = measured.withColumn("limit", F.least(F.min("apart").over(of_spot) + TIE_M, F.lit(within_m)))
+    tied = closest.where("apart <= limit").groupBy(spot)
+    return tied.agg(F.min("id").alias("nearest_id"), F.min_by("apart", "id").alias("distance_m"))
+
+
+def _leaves(targets: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int]:
+    """The targets with a ``leaf`` number that rises along the curve, with few gaps, and a bound on that number."""
+    part, row = f"shiftright(leaf, {PLACE_BITS})", f"leaf % {1 << PLACE_BITS}"
+    placed = with_place(targets.withColumn("curve", z_order()), [*on, "curve", "id"], "leaf")
+    sizes = {"parts": F.expr(f"coalesce(max({part}), 0) + 1"), "longest": F.expr(f"coalesce(max({row}), 0) + 1")}
+    placed, measured = materialize_measured(placed.withColumns(cartesian()), **sizes)
+    leaves = placed.withColumn("leaf", F.expr(f"{part} * {measured['longest']} + {row}"))
+    return leaves, measured["parts"] * measured["longest"]
 
 
 def _boxes(leaves: DataFrame, on: Sequence[str], span: int) -> DataFrame:
-    """The extent of each run of ``span`` targets, and the position of one target in it."""
-    box = F.expr(f"leaf div {span}").alias("box")
-    extents = []
-    for axis in _AXES:
-        extents += [F.min(axis).alias(f"min_{axis}"), F.max(axis).alias(f"max_{axis}")]
-        extents.append(F.min_by(axis, "leaf").alias(f"some_{axis}"))
-    boxes = leaves.withColumns(cartesian()).groupBy(*on, box).agg(*extents)
+    """The extent of each run of ``span`` leaves, and the position of one target from its middle."""
+    extents = ("min({0}) AS min_{0}", "max({0}) AS max_{0}", f"min_by({{0}}, (leaf + {span // 2}) % {span}) AS some_{{0}}")
+    runs = leaves.groupBy(*on, F.expr(f"leaf div {span} AS box"))
+    boxes = runs.agg(*(F.expr(extent.format(axis)) for extent in extents for axis in _AXES))
     return boxes.withColumn("parent", F.expr(f"box div {_FANOUT}"))
 
 
-def _length(offsets: Iterable[Column]) -> Column:
-    return F.sqrt(sum(offset * offset for offset in offsets))
+def _length(offset: str) -> str:
+    """SQL for the length of a vector, given its offset along the axis ``{0}``."""
+    return f"sqrt({' + '.join(f'pow({offset.format(axis)}, 2)' for axis in _AXES)})"

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetmill.sources.scratch import materialize
+
 SMALL_TABLE_BYTES = 8 << 20
 BROADCAST_KEYS = 2_000_000
 
@@ -19,13 +21,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a plan reads."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether a plan reads so little that a job spent on tuning it would cost more than it could save."""
+    return input_bytes(rows) <= SMALL_TABLE_BYTES
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be read several times: written out, unless computing them again is cheaper."""
+    return rows if has_small_input(rows) else materialize(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a join side whose files are small; a larger one is shuffled as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Broadcast a join side that is known to be small; any other is shuffled as usual."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
 
 
 def rows_for_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
@@ -39,7 +53,7 @@ def rows_for_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFram
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table out to all cores ahead of costly per-row work, if its scan alone would leave some idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.operators.sizing import is_small
+from streetmill.operators.sizing import has_small_input
 
 # The most rows of one key that go to one task: in general, and where each row meets many partners.
 LANE_ROWS = 100_000
@@ -22,16 +22,22 @@ PAIRING_LANE_ROWS = 2_000
 MAX_HEAVY_KEYS = 10_000
 MAX_LANES = 4_096
 
+_PROBES_PER_LANE = 40
 _LANES = "_lanes"
 _LANE = "_lane"
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = None) -> DataFrame | None:
-    """The keys with more than ``lane_rows`` rows, ready to broadcast; None if there are none."""
-    if is_small(rows):
+    """The keys with more than about ``lane_rows`` rows, ready to broadcast; None if there are none.
+
+    Sizes are estimated from a fraction of the rows. They only steer how work is dealt out, never its result.
+    """
+    if has_small_input(rows):
         return None
-    lanes = F.ceil(F.count("*") / (lane_rows or LANE_ROWS))
-    sizes = rows.groupBy(*keys).agg(lanes.alias(_LANES)).dropna()
+    lane_rows = lane_rows or LANE_ROWS
+    probes = min(lane_rows, _PROBES_PER_LANE)
+    probed = rows.select(*keys).sample(probes / lane_rows, seed=0)
+    sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES)).dropna()
     heaviest = sizes.where(F.col(_LANES) > 1).orderBy(F.desc(_LANES)).take(MAX_HEAVY_KEYS)
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if heaviest else None
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.operators.ordering import with_ordinal
+from streetmill.operators.ordering import with_place
 from streetmill.operators.sizing import spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize
@@ -18,25 +18,19 @@ def commonest_close_name(names: DataFrame) -> DataFrame:
 
     Two forms are that close exactly if they share a gap key (see ``_gap_keys``). Each key therefore elects
     its commonest name and each form takes the best of its keys' winners: two aggregations, however many
-    names resemble each other. Ties go to the smaller name, and a name may be its own ``suggestion``.
+    names resemble each other. Ties go to the smaller name. A name that is close to no other gives no row.
     """
-    names = materialize(names)
-    standing = F.struct((-F.col("num")).alias("rank"), "name", "form")
-    forms = names.groupBy("form").agg(F.min(standing).alias("best")).select("best.*")
-    # From here on a form is only its place in the ranking, so that long names are not copied to every key.
-    ranked = materialize(with_ordinal(forms, ["rank", "name"], "place"))
-
+    # A name is known by its place in the ranking from here on, so that long ones are not copied to every key.
+    ranked = materialize(with_place(names, [F.desc("num"), "name"], "place"))
     keys = _gap_keys(spread(ranked.select("place", "form")))
-    contested = keys.groupBy("gap_key").agg(F.min("place").alias("winner"), F.max("place").alias("last"))
-    beaten = salted_join(keys, contested.where("winner < last"), ["gap_key"]).select("place", "winner")
-    winners = beaten.union(ranked.select("place", "place")).groupBy("place").agg(F.min("winner").alias("winner"))
+    elections = keys.groupBy("gap_key").agg(F.min("place").alias("winner"), F.max("place").alias("last"))
+    contests = salted_join(keys, elections.where("winner < last"), ["gap_key"])
+    winners = contests.groupBy("place").agg(F.min("winner").alias("winner"))
 
-    suggestions = ranked.select(
-        F.col("place").alias("winner"), F.col("name").alias("suggestion"), (-F.col("rank")).alias("suggestion_num")
+    suggestions = ranked.selectExpr("place AS winner", "struct(name, num, form) AS best")
+    return ranked.join(winners, "place").join(suggestions, "winner").selectExpr(
+        "name", "num", "best.name AS suggestion", "best.num AS suggestion_num", "int(form != best.form) AS distance"
     )
-    per_form = ranked.select("place", "form").join(winners, "place").join(suggestions, "winner")
-    distance = (F.col("place") != F.col("winner")).cast("int").alias("distance")
-    return names.join(per_form, "form").select("name", "num", "suggestion", "suggestion_num", distance)
 
 
 def _gap_keys(forms: DataFrame) -> DataFrame:

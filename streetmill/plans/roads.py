@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.functions.geo import distance_m
+from streetmill.functions.geo import distance_m, z_order
 from streetmill.operators.components import connected_components
 from streetmill.operators.paths import nearest_source
 from streetmill.operators.skew import salted_join
@@ -67,14 +67,21 @@ def distance_to_bus_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     members = members_of(tables["ways_nodes"], road_ids(tables["ways_tags"]))
-    points = materialize(way_points(members, tables["nodes"]).where(F.col("lat").isNotNull()))
-
-    here, there = F.struct("node_id", "lat", "lon"), F.struct("next.node_id", "next.lat", "next.lon")
     # A point that leads nowhere is linked to itself, so that a stop on it is still part of the network.
-    ends = points.select(here.alias("a"), F.when(F.col("next.lat").isNotNull(), there).otherwise(here).alias("b"))
-    steps = ends.withColumn("length", distance_m("a.lat", "a.lon", "b.lat", "b.lon"))
-    links = steps.union(steps.select("b", "a", "length")).select("a.*", F.col("b.node_id").alias("next_id"), "length")
-
-    stops = tables["nodes_tags"].where(has_tag("highway", "bus_stop")).select(F.col("id").alias("node_id"))
-    reached = nearest_source(links.distinct(), stops).toDF("node_id", "distance_m", "stop_id")
-    return points.select("node_id").distinct().join(reached, "node_id", "left")
+    length = distance_m("lat", "lon", "next.lat", "next.lon")
+    links = way_points(members, tables["nodes"]).where("lat IS NOT NULL").select(
+        "id",
+        "member_pos",
+        "node_id",
+        F.expr("if(next.lat IS NULL, node_id, next.node_id) AS next_id"),
+        F.coalesce(length, F.lit(0.0)).alias("length"),
+        z_order().alias("curve"),
+    )
+    links = materialize(links)
+
+    # Placing each road as a whole keeps one that runs along a district's border from crossing it at every bend.
+    anchors = links.groupBy("id").agg(F.min("curve").alias("anchor"))
+    placed = salted_join(links.drop("curve"), anchors, ["id"])
+    stops = tables["nodes_tags"].where(has_tag("highway", "bus_stop")).selectExpr("id AS node_id").distinct()
+    reached = nearest_source(placed, stops, ["anchor", "id", "member_pos", "node_id"])
+    return links.select("node_id").distinct().join(reached.toDF("node_id", "distance_m", "stop_id"), "node_id", "left")

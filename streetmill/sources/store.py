@@ -21,7 +21,9 @@ from streetmill.sources.versions import Version, latest_version, new_version
 
 MAX_CHANGES = 32
 
-_WRITTEN_IN = "_written_in"
+# In the files of a change, these mark an entry as a new row or as a replaced key, with the version that made it.
+_ADDED_IN = "_added_in"
+_REMOVED_IN = "_removed_in"
 
 
 @dataclass(frozen=True)
@@ -92,43 +94,38 @@ class TableStore:
 
     def folders_in_use(self) -> set[str]:
         """The subfolders that this version reads. A retention policy may remove any other ``v*`` folder."""
-        parts = (part for table in self._tables.values() for part in table["rows"] + table["replaced"])
-        return {part.split("/")[0] for part in parts}
+        return {part.split("/")[0] for table in self._tables.values() for part in [table["base"], *table["changes"]]}
 
     @property
     def _tables(self) -> dict[str, dict]:
         return self.notes.get("tables", {})
 
     def _write(self, version: Version, name: str, change: DataFrame | Change) -> dict:
-        part = f"{version.name}/{name}"
-        table = self._tables.get(name)
-        if isinstance(change, Change) and table and len(table["rows"]) < self.max_changes:
-            return self._write_change(version, part, table, change)
+        part, table = f"{version.name}/{name}", self._tables.get(name)
+        if isinstance(change, Change) and table and len(table["changes"]) < self.max_changes:
+            entries, key = change.rows.withColumn(_ADDED_IN, F.lit(version.number)), table["key"]
+            if change.replaces is not None:
+                removals, key = change.replaces.withColumn(_REMOVED_IN, F.lit(version.number)), change.replaces.columns
+                entries = entries.unionByName(removals, allowMissingColumns=True)
+            entries.write.parquet(f"{self.root}/{part}")
+            return {**table, "key": key, "changes": [*table["changes"], part]}
         rows = self.preview(name, change) if isinstance(change, Change) else change
         rows.write.parquet(f"{self.root}/{part}")
-        return {"schema": rows.schema.jsonValue(), "rows": [part], "key": [], "replaced": []}
-
-    def _write_change(self, version: Version, part: str, table: dict, change: Change) -> dict:
-        stamp = F.lit(version.number).cast("long")
-        change.rows.withColumn(_WRITTEN_IN, stamp).write.parquet(f"{self.root}/{part}")
-        table = {**table, "rows": [*table["rows"], part]}
-        if change.replaces is not None:
-            change.replaces.withColumn(_WRITTEN_IN, stamp).write.parquet(f"{self.root}/{part}.replaced")
-            table.update(key=change.replaces.columns, replaced=[*table["replaced"], f"{part}.replaced"])
-        return table
+        return {"schema": rows.schema.jsonValue(), "base": part, "key": [], "changes": []}
 
     def _read(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        if not table["replaced"]:
-            return self._scan(table["rows"], schema)
-        stamped = StructType(list(schema)).add(_WRITTEN_IN, "long")
-        rows, replaced = self._scan(table["rows"], stamped), self._scan(table["replaced"], stamped)
-        same_key = [rows[column] == replaced[column] for column in table["key"]]
-        later = replaced[_WRITTEN_IN] > F.coalesce(rows[_WRITTEN_IN], F.lit(0))
-        return rows.join(replaced, [*same_key, later], "left_anti").drop(_WRITTEN_IN)
-
-    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
+        schema = StructType.fromJson(table["schema"]).add(_ADDED_IN, "integer").add(_REMOVED_IN, "integer")
+
+        def scan(parts: list[str]) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
+
+        rows = scan([table["base"], *table["changes"]])
+        if table["key"]:
+            removals = scan(table["changes"]).where(f"{_REMOVED_IN} IS NOT NULL").alias("removal")
+            same_key = " AND ".join(f"removal.{column} = row.{column}" for column in table["key"])
+            is_replaced = F.expr(f"{same_key} AND removal.{_REMOVED_IN} > coalesce(row.{_ADDED_IN}, 0)")
+            rows = rows.where(f"{_REMOVED_IN} IS NULL").alias("row").join(removals, is_replaced, "left_anti")
+        return rows.drop(_ADDED_IN, _REMOVED_IN)
 
 
 def publish_table(rows: DataFrame, output: str, name: str) -> DataFrame:

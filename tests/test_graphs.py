@@ -60,10 +60,11 @@ def test_shortest_paths_cross_districts_and_a_split_hub(spark):
     streets = [(node, node + step) for node in range(380) for step in (1, 20) if chance.random() < 0.75]
     for a, b in [*streets, *((210, leaf) for leaf in range(1000, 1400))]:
         links[a][b] = links[b][a] = chance.choice([0.0, 1.0, 2.5, 7.0])
-    rows = [(a, b, length, a // 20 / 100, a % 20 / 100) for a in links for b, length in links[a].items()]
-    network = spark.createDataFrame(rows, "node_id bigint, next_id bigint, length double, lat double, lon double")
+    rows = [(a, b, length) for a in links for b, length in links[a].items() if a < b]
+    network = spark.createDataFrame(rows, "node_id bigint, next_id bigint, length double")
     sources = [min(links), 1399]
-    found = nearest_source(network, spark.createDataFrame(zip([*sources, -1]), "node_id bigint"), 300)
+    source_table = spark.createDataFrame(zip([*sources, -1]), "node_id bigint")
+    found = nearest_source(network, source_table, ["node_id", "next_id"], max_district_links=150)
     assert_same_rows(found.drop("source"), dijkstra(links, sources).items())
 
 

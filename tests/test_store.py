@@ -31,7 +31,7 @@ def test_changes_read_the_same_before_and_after_a_rewrite(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "id int, text string")
 
-    store = TableStore(spark, str(tmp_path), max_changes=4)
+    store = TableStore(spark, str(tmp_path), max_changes=3)
     store.commit({"t": rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"))})
     before = store.read("t")
     store.commit({"t": upsert(rows((1, "f"), (4, "g")), "id")})
