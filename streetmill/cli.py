@@ -22,9 +22,9 @@ from streetmill.jobs.sample import write_sample
 from streetmill.model import ELEMENT_KINDS, SCHEMAS
 from streetmill.operators.sampling import DEFAULT_STEP
 from streetmill.plans.audits import audit_elements
-from streetmill.plans.report import report_stored_tables
+from streetmill.plans.report import full_report
 from streetmill.sources.store import publish_table
-from streetmill.sources.tables import default_name_fixes
+from streetmill.sources.tables import Tables, default_name_fixes
 from streetmill.sources.xml_files import read_extract
 from streetmill.sources.xml_split import split_extract
 from streetmill.streaming.intake import watch_extracts
@@ -75,7 +75,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the fifteen standard questions about stored tables."""
-    return _in_reading_order(_saved(report_stored_tables(spark, options.source), options, "report"))
+    report = full_report(Tables(spark, options.source), anonymous_as_user=options.legacy)
+    return _in_reading_order(_saved(report, options, "report"))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -134,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, writes=True, cleans=True)
     export.add_argument("--validate", action="store_true", help="stop at the first invalid element")
     command(_load, writes=True, cleans=False)
-    command(_report, writes=False, cleans=False)
+    report = command(_report, writes=False, cleans=False)
+    report.add_argument("--legacy", action="store_true", help="count anonymous edits as one user, as old reports do")
     command(_ingest, writes=True, cleans=True)
     command(_chain, writes=True, cleans=True)
     watch = command(_watch, writes=True, cleans=True)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.functions.cleaning import STANDARD, CleaningRules
+from streetmill.functions.cleaning import LEGACY, STANDARD, CleaningRules
 from streetmill.jobs.export import export_elements
 from streetmill.jobs.ingest import loaded, quarantined, triage
 from streetmill.jobs.load import load_csv_files
@@ -86,9 +86,15 @@ def files_to_report(
     return run_chain(lambda: split_extract(spark, folder), list_files(spark, folder), name_fixes, output, rules)
 
 
-def extract_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_to_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: CleaningRules = STANDARD
+) -> DataFrame:
     """Run the chain on the extract table. Give the same ``output`` again to resume a run that was stopped."""
-    tables = Tables(spark, data_dir)
+    tables, output = Tables(spark, data_dir), output_path(spark, output, "chain")
     extract = tables["extract_xml"]
-    input_files = list_files(spark, extract.inputFiles())
-    return run_chain(lambda: extract, input_files, tables["name_fixes"], output_path(spark, output, "chain"))
+    return run_chain(lambda: extract, list_files(spark, extract.inputFiles()), tables["name_fixes"], output, rules)
+
+
+def extract_to_report_legacy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``extract_to_report`` under the legacy cleaning rules, for comparison with reports on old exports."""
+    return extract_to_report(spark, data_dir, output, LEGACY)

@@ -34,13 +34,18 @@ def open_copy(output: str, nodes: DataFrame, nodes_tags: DataFrame | None = None
 def apply_edits(
     store: TableStore, edits: DataFrame, name_fixes: DataFrame | None = None, rules: CleaningRules = STANDARD
 ) -> TableStore:
-    """Merge edits into a copy in one commit, writing only the rows they touch. Known edits commit nothing.
+    """Merge edits into a copy in one commit, writing only the rows they touch. Known edits commit nothing."""
+    changes = changes_from_edits(store, edits, name_fixes, rules)
+    return store.commit(changes) if changes else store
 
-    ``name_fixes`` are needed if the copy holds tags.
-    """
+
+def changes_from_edits(
+    store: TableStore, edits: DataFrame, name_fixes: DataFrame | None = None, rules: CleaningRules = STANDARD
+) -> dict[str, Change]:
+    """What some edits change in each table of a copy. ``name_fixes`` are needed if the copy holds tags."""
     applying, count = materialize_counted(_applying(store, edits))
     if not count:
-        return store
+        return {}
     touched = applying.select("id")
     outcome = F.when(F.col("is_stored"), "updated").otherwise("inserted").alias("outcome")
     new_nodes = applying.where(~is_delete()).withColumn("edited_at", utc_text(F.col("edited_at")))
@@ -53,7 +58,7 @@ def apply_edits(
             raise ValueError("name fixes are needed to update a copy that holds tags")
         new_tags = clean_edit_tags(applying, name_fixes, rules)
         changes["nodes_tags"] = Change(new_tags.select(*NODES_TAGS.columns, "edit_id"), touched)
-    return store.commit(changes)
+    return changes
 
 
 def _applying(store: TableStore, edits: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def predict_amenity(spark: SparkSession, data_dir: str, output: str | None = Non
 def _fit_access(train: DataFrame, train_rows: int) -> PipelineModel:
     # Few rows need strong shrinkage to keep the probabilities honest; many rows need hardly any.
     regression = LogisticRegression(family="binomial", regParam=min(1.0, 300 / train_rows), maxIter=30, tol=1e-4)
-    stages = [_vectorizer(train_rows, 25), regression]
+    stages = [_vectorizer(train_rows, max(25, train_rows // 1000)), regression]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("actual").cast("double")))
 
 

@@ -51,7 +51,7 @@ def publish_model(
     output: str,
     evaluate: Callable[[PipelineModel | None], tuple[DataFrame, Quality]],
 ) -> DataFrame:
-    """Save a model, let ``evaluate`` predict with the saved copy, and publish it with the resulting quality.
+    """Save a model, let ``evaluate`` predict with it, and publish it with the resulting quality.
 
     Returns the predictions. If there was nothing to train on, an earlier model stays in place.
     """
@@ -60,7 +60,10 @@ def publish_model(
         return evaluate(None)[0]
     with new_version(spark, output) as version:
         model.save(f"{version.folder}/model")
-        predictions, quality = evaluate(PipelineModel.load(f"{version.folder}/model"))
+        # A training summary holds on to the session, which cannot be sent to tasks. The saved copy has none.
+        if any(getattr(stage, "hasSummary", False) for stage in model.stages):
+            model = PipelineModel.load(f"{version.folder}/model")
+        predictions, quality = evaluate(model)
         version.notes.update(quality)
     report_quality(output, quality)
     return predictions

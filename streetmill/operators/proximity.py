@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.geo import cartesian, chord_m, distance_m, z_order
 from streetmill.operators.ordering import PLACE_BITS, with_place
+from streetmill.operators.sizing import broadcast_if_few
 from streetmill.operators.skew import pairing_join
 from streetmill.sources.scratch import materialize_measured
 
@@ -20,7 +21,6 @@ TIE_M = 1e-6
 _SLACK_M = 1e-3
 _AXES = ("x", "y", "z")
 _FANOUT = 16
-_BROADCAST_BOXES = 200_000
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +69,7 @@ def nearest(
     for span in spans[1:]:
         boxes = _boxes(leaves, on, span)
         most_boxes = leaf_limit if on else math.ceil(leaf_limit / span)
-        opened = candidates.join(F.broadcast(boxes) if most_boxes <= _BROADCAST_BOXES else boxes, [*on, "parent"])
+        opened = candidates.join(broadcast_if_few(boxes, most_boxes), [*on, "parent"])
         seen = F.min(F.expr(f"least(reach, {_length('some_{0} - {0}')})")).over(of_spot)
         narrowed = opened.where(could_win).withColumn("reach", seen).where(could_win)
         candidates = narrowed.selectExpr(*spot, *_AXES, "reach", "box AS parent")

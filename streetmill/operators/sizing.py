@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetmill.sources.scratch import materialize
 
 SMALL_TABLE_BYTES = 8 << 20
-BROADCAST_KEYS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_ROWS = 200_000
@@ -42,12 +42,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
 
 
-def rows_for_keys(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows of a large table that have one of at most ``key_count`` numeric keys.
+def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a join side of narrow rows, given a bound on their number, if that bound is low enough."""
+    return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
 
-    Few keys are broadcast, so that the table is scanned but not shuffled.
-    """
-    return table.join(F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
+def rows_for_keys(table: DataFrame, keys: DataFrame, most_keys: int) -> DataFrame:
+    """The rows of a large table that have one of some keys. For few keys it is scanned but not shuffled."""
+    return table.join(broadcast_if_few(keys, most_keys), keys.columns, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = Non
     probes = min(lane_rows, _PROBES_PER_LANE)
     probed = rows.select(*keys).sample(probes / lane_rows, seed=0)
     sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES)).dropna()
-    heaviest = sizes.where(F.col(_LANES) > 1).orderBy(F.desc(_LANES)).take(MAX_HEAVY_KEYS)
-    return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if heaviest else None
+    heaviest = sizes.where(f"{_LANES} > 1").orderBy(F.desc(_LANES)).limit(MAX_HEAVY_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if len(heaviest) else None
 
 
 def salted_join(
@@ -62,8 +62,9 @@ def salted_join(
     if heavy is None:
         return left.join(right, on, how)
     lanes = F.least(F.coalesce(F.col(_LANES), F.lit(1)), F.lit(MAX_LANES))
-    # A lane follows from the row's content, so a task that is run again sends each row the same way.
-    dealt = left.join(heavy, on, "left").withColumn(_LANE, F.pmod(F.xxhash64(*left.columns), lanes))
+    # Content and input split decide the lane: exact copies spread out, yet a task that runs again deals the same.
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), lanes)
+    dealt = left.join(heavy, on, "left").withColumn(_LANE, lane)
     copied = right.join(heavy, on, "left").withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop(_LANES).join(copied.drop(_LANES), [*on, _LANE], how).drop(_LANE)
 

@@ -43,8 +43,12 @@ def tags_of_matches(tags: DataFrame, conditions: Sequence[Column], by: Sequence[
 
 
 def most_frequent(rows: DataFrame, column: str, limit: int | None = None) -> DataFrame:
-    """The values of a column with their ``num`` of rows, commonest first; ties go to the smaller value."""
-    ranked = rows.groupBy(column).agg(F.count("*").alias("num")).orderBy(F.desc("num"), F.asc_nulls_last(column))
+    """The values of a column with their ``num`` of rows, commonest first; ties go to the smaller value.
+
+    Rows that were already grouped say in a column ``copies`` how many rows each stands for.
+    """
+    num = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    ranked = rows.groupBy(column).agg(num.alias("num")).orderBy(F.desc("num"), F.asc_nulls_last(column))
     return ranked if limit is None else ranked.limit(limit)
 
 
@@ -60,7 +64,7 @@ def breakdown(tags: DataFrame, marker: str, key: str) -> DataFrame:
     are never formed.
     """
     markers = tags.where(F.col("tag_value") == marker).groupBy("id").agg(F.count("*").alias("markers"))
-    marked = salted_join(_rows_of_key(tags, key), markers, ["id"])
+    marked = salted_join(_rows_of_key(tags, key).select("id", "tag_value"), markers, ["id"])
     return marked.groupBy("tag_value").agg(F.sum("markers").alias("num")).select("num", "tag_value")
 
 
@@ -68,11 +72,11 @@ def value_pairs(tags: DataFrame, marker: str, first_key: str, second_key: str) -
     """The distinct pairs of two keys' values on elements that carry the value ``marker`` under any key."""
     marked = tags.where(F.col("tag_value") == marker).select("id").distinct()
     first, second = (
-        _rows_of_key(tags, key).withColumnRenamed("tag_value", key).distinct() for key in (first_key, second_key)
+        _rows_of_key(tags, key).select("id", "tag_value").toDF("id", key).distinct() for key in (first_key, second_key)
     )
     pairs = pairing_join(salted_join(first, marked, ["id"], "left_semi"), second, ["id"], sized_by=first)
     return pairs.select(first_key, second_key).distinct()
 
 
 def _rows_of_key(tags: DataFrame, key: str) -> DataFrame:
-    return tags.where((F.col("tag_key") == key) & F.col("tag_value").isNotNull()).select("id", "tag_value")
+    return tags.where(F.col("tag_key") == key).where("tag_value IS NOT NULL")

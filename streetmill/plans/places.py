@@ -10,6 +10,7 @@ from streetmill.functions.text import lower_case
 from streetmill.operators.density import dense_clusters
 from streetmill.operators.polygons import points_in_rings
 from streetmill.operators.proximity import nearest, pairs_within
+from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.operators.tag_queries import has_key, has_tag, pivot_tags, values_of
 from streetmill.operators.ways import located_nodes, measure_ways, members_of, way_points
@@ -91,10 +92,16 @@ def duplicate_places(spark: SparkSession, data_dir: str, radius_m: float = 50.0)
     tables = Tables(spark, data_dir)
     tags = tables["nodes_tags"]
     spelled = tags.where(has_key("name")).select("id", lower_case(F.trim("tag_value")).alias("name"))
-    described = pairing_join(spelled.where(F.col("name") != "").distinct(), values_of(tags, "amenity"), ["id"])
-    places = materialize(salted_join(described, located_nodes(tables["nodes"]), ["id"], sized_by=tags))
-    pairs = pairs_within(places, places, radius_m, on=["amenity", "name"]).where("id < other_id")
-    return pairs.select(F.col("id").alias("id_a"), F.col("other_id").alias("id_b"), "distance_m").distinct()
+    located = located_nodes(tables["nodes"]).join(_amenity_nodes(tables), "id", "left_semi")
+    places = materialize(salted_join(spelled.where("name != ''").distinct(), located, ["id"], sized_by=spelled))
+    namesakes = pairs_within(places, places, radius_m, on=["name"]).where("id < other_id")
+    pairs = reusable(namesakes.selectExpr("id AS id_a", "other_id AS id_b", "distance_m").distinct())
+
+    # Amenities are compared last; joining on both would multiply each node's names by its amenities.
+    amenities = values_of(tags, "amenity")
+    of_first = pairs.join(amenities.toDF("id_a", "amenity"), "id_a")
+    shared = of_first.join(amenities.toDF("id_b", "amenity"), ["id_b", "amenity"])
+    return shared.select(pairs.columns).distinct()
 
 
 def nearest_accessible_cafe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,59 +12,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.model import MapTables
-from streetmill.operators.tag_queries import breakdown, most_frequent, value_counts, value_pairs
+from streetmill.operators.sizing import has_small_input
+from streetmill.operators.tag_queries import breakdown, most_frequent, tags_of_matches, value_counts, value_pairs
+from streetmill.sources.files import concurrently
+from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables, with_kinds
 
+# The rankings of one key's values: its table, the key, and how many values to list.
+_RANKINGS = {
+    "top_amenities": ("nodes_tags", "amenity", 10),
+    "top_names": ("nodes_tags", "name", 20),
+    "top_postal_codes": ("ways_tags", "postal_code", 20),
+    "opening_hours_counts": ("nodes_tags", "opening_hours", None),
+    "top_maxspeeds": ("nodes_tags", "maxspeed", 20),
+}
+_EATERIES = ("cafe", "restaurant")
+
 
-def _totals(tables: MapTables) -> DataFrame:
+def _totals(tables: MapTables, anonymous_as_user: bool = False) -> DataFrame:
     # Stacked, the three tables are counted in one aggregation, with nothing to join afterwards.
-    keyed_tags = tables["nodes_tags"].where(F.col("tag_key").isNotNull()).select(F.lit("tag").alias("kind"))
-    rows = with_kinds(tables["nodes"], tables["ways"]).unionByName(keyed_tags, allowMissingColumns=True)
-    kind = F.col("kind")
-    return rows.agg(
-        F.count_if(kind == "node").alias("node_count"),
-        F.count_if(kind == "way").alias("way_count"),
-        F.count_distinct("uid").alias("unique_users"),
-        F.count_if(kind == "tag").alias("node_tag_count"),
-        F.count_if(kind != "tag").alias("total_contributions"),
+    nodes = tables["nodes"].selectExpr("uid", "1 AS nodes", "0 AS ways", "0L AS tags")
+    ways = tables["ways"].selectExpr("uid", "0", "1", "0")
+    tags = tables["nodes_tags"].selectExpr("NULL", "0", "0", "count(tag_key)")
+    per_user = nodes.union(ways).union(tags).groupBy("uid").sum("nodes", "ways", "tags").toDF(*nodes.columns)
+    return per_user.selectExpr(
+        "sum(nodes) AS node_count",
+        "sum(ways) AS way_count",
+        f"{'count_if(nodes + ways > 0)' if anonymous_as_user else 'count(uid)'} AS unique_users",
+        "sum(tags) AS node_tag_count",
+        "sum(nodes + ways) AS total_contributions",
     )
 
 
-# The sections of the report that count rows per value.
-_COUNTS = {
-    "top_contributors": lambda tables: most_frequent(with_kinds(tables["nodes"], tables["ways"]), "user_name", 10),
-    "top_keys": lambda tables: most_frequent(tables["nodes_tags"].select("tag_key").dropna(), "tag_key", 10),
-    "top_amenities": lambda tables: value_counts(tables["nodes_tags"], "amenity", 10),
-    "top_names": lambda tables: value_counts(tables["nodes_tags"], "name", 20),
-    "top_postal_codes": lambda tables: value_counts(tables["ways_tags"], "postal_code", 20),
-    "opening_hours_counts": lambda tables: value_counts(tables["nodes_tags"], "opening_hours"),
-    "top_maxspeeds": lambda tables: value_counts(tables["nodes_tags"], "maxspeed", 20),
-    "cafe_wheelchair": lambda tables: breakdown(tables["nodes_tags"], "cafe", "wheelchair"),
-    "restaurant_wheelchair": lambda tables: breakdown(tables["nodes_tags"], "restaurant", "wheelchair"),
-}
+def _contributors(tables: MapTables) -> DataFrame:
+    return most_frequent(with_kinds(tables["nodes"], tables["ways"]), "user_name", 10)
+
+
+def _keys(nodes_tags: DataFrame) -> DataFrame:
+    return most_frequent(nodes_tags.where("tag_key IS NOT NULL"), "tag_key", 10)
+
+
+def _ranking(tables: MapTables, section: str) -> DataFrame:
+    table, key, limit = _RANKINGS[section]
+    return value_counts(tables[table], key, limit)
+
+
+def _cafe_hours(nodes_tags: DataFrame) -> DataFrame:
+    return value_pairs(nodes_tags, "cafe", "opening_hours", "name")
+
+
+def _condensed(nodes_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two small stand-ins for a large tag table: one for the rankings, and one for the questions on eateries."""
+    if has_small_input(nodes_tags):
+        return nodes_tags, nodes_tags
+    key, value = F.col("tag_key"), F.col("tag_value")
+    ranked_value = F.when(key.isin([ranked for _, ranked, _ in _RANKINGS.values()]), value).alias("tag_value")
+    counted = nodes_tags.groupBy(key, ranked_value).agg(F.count("*").alias("copies"))
+    asked_about = nodes_tags.where(value.isin(*_EATERIES) | key.isin("name", "opening_hours", "wheelchair"))
+    of_eateries = tags_of_matches(asked_about.select("id", key, value), [value.isin(*_EATERIES)])
+    return tuple(concurrently(nodes_tags.sparkSession, materialize, [counted, of_eateries]))
+
 
+def full_report(tables: MapTables, anonymous_as_user: bool = False) -> DataFrame:
+    """All fifteen answers as lines of ``section``, ``label``, ``detail`` and ``num``; unused ones are null.
 
-def _cafe_hours(tables: MapTables) -> DataFrame:
-    return value_pairs(tables["nodes_tags"], "cafe", "opening_hours", "name")
+    Old reports counted all edits without a user id as one more user; ``anonymous_as_user`` does the same.
+    """
+    counted, of_eateries = _condensed(tables["nodes_tags"])
+    to_rank = {"nodes_tags": counted, "ways_tags": tables["ways_tags"]}
+    totals = _totals(tables, anonymous_as_user)
 
+    def lines(answer: DataFrame, section: str, label: str = "tag_value") -> DataFrame:
+        return answer.selectExpr(f"'{section}' AS section", f"{label} AS label", "string(NULL) AS detail", "num")
 
-def full_report(tables: MapTables) -> DataFrame:
-    """All fifteen answers as lines of ``section``, ``label``, ``detail`` and ``num``; unused ones are null."""
-    totals = _totals(tables)
     sections = [
-        totals.unpivot([], totals.columns, "section", "num"),
-        _cafe_hours(tables).toDF("detail", "label").withColumn("section", F.lit("cafe_opening_hours")),
+        lines(_contributors(tables), "top_contributors", "user_name"),
+        lines(_keys(counted), "top_keys", "tag_key"),
+        *(lines(_ranking(to_rank, section), section) for section in _RANKINGS),
+        *(lines(breakdown(of_eateries, eatery, "wheelchair"), f"{eatery}_wheelchair") for eatery in _EATERIES),
+        _cafe_hours(of_eateries).selectExpr("'cafe_opening_hours'", "name", "opening_hours", "NULL"),
+        totals.unpivot([], totals.columns, "section", "num").selectExpr("section", "NULL", "NULL", "num"),
     ]
-    for section, answer in _COUNTS.items():
-        counts = answer(tables)
-        (label,) = set(counts.columns) - {"num"}
-        sections.append(counts.select(F.lit(section).alias("section"), F.col(label).alias("label"), "num"))
-    lines = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections)
-    return lines.select("section", "label", "detail", "num")
+    return reduce(DataFrame.union, sections)
 
 
 def report_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the stored tables and answer all fifteen questions in one plan, one row per answer line."""
+    """Open the stored tables and answer all fifteen questions in one run, one row per answer line."""
     return full_report(Tables(spark, data_dir))
 
 
@@ -75,49 +108,49 @@ def map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten user names with the most nodes and ways. Anonymous edits count under the null name."""
-    return _COUNTS["top_contributors"](Tables(spark, data_dir))
+    return _contributors(Tables(spark, data_dir))
 
 
 def top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest tag keys on nodes."""
-    return _COUNTS["top_keys"](Tables(spark, data_dir))
+    return _keys(Tables(spark, data_dir)["nodes_tags"])
 
 
 def top_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest amenities on nodes."""
-    return _COUNTS["top_amenities"](Tables(spark, data_dir)).select(F.lit("amenity").alias("tag_key"), "*")
+    return _ranking(Tables(spark, data_dir), "top_amenities").select(F.lit("amenity").alias("tag_key"), "*")
 
 
 def top_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest names on nodes."""
-    return _COUNTS["top_names"](Tables(spark, data_dir))
+    return _ranking(Tables(spark, data_dir), "top_names")
 
 
 def top_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest ``postal_code`` values on ways; the postcodes of addresses don't count."""
-    return _COUNTS["top_postal_codes"](Tables(spark, data_dir))
+    return _ranking(Tables(spark, data_dir), "top_postal_codes")
 
 
 def opening_hours_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every opening-hours value on nodes, as written, commonest first."""
-    return _COUNTS["opening_hours_counts"](Tables(spark, data_dir))
+    return _ranking(Tables(spark, data_dir), "opening_hours_counts")
 
 
 def top_maxspeeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest speed limits on nodes, as written."""
-    return _COUNTS["top_maxspeeds"](Tables(spark, data_dir))
+    return _ranking(Tables(spark, data_dir), "top_maxspeeds")
 
 
 def cafe_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of opening hours and name on nodes that have any tag valued ``cafe``."""
-    return _cafe_hours(Tables(spark, data_dir))
+    return _cafe_hours(Tables(spark, data_dir)["nodes_tags"])
 
 
 def cafe_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wheelchair values of cafes. A node that says ``cafe`` under two keys counts twice."""
-    return _COUNTS["cafe_wheelchair"](Tables(spark, data_dir))
+    return breakdown(Tables(spark, data_dir)["nodes_tags"], "cafe", "wheelchair")
 
 
 def restaurant_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wheelchair values of restaurants. A node that says ``restaurant`` under two keys counts twice."""
-    return _COUNTS["restaurant_wheelchair"](Tables(spark, data_dir))
+    return breakdown(Tables(spark, data_dir)["nodes_tags"], "restaurant", "wheelchair")

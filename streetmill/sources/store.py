@@ -2,7 +2,8 @@
 
 Plain Parquet has neither transactions nor row updates. A commit here publishes all its tables in one
 version, and writes only what changed: an upsert adds its new rows and the keys they replace, and readers
-leave out the replaced rows with an anti join. A table that has gathered many changes is rewritten whole.
+leave out the replaced rows with an anti join. When changes pile up, the smaller ones are written together; the
+whole table is rewritten only once upserts make up a good share of it.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetmill.errors import StreetmillError
+from streetmill.operators.sizing import input_bytes
 from streetmill.sources.files import concurrently
 from streetmill.sources.versions import Version, latest_version, new_version
 
 MAX_CHANGES = 32
+REWRITE_SHARE = 0.25
 
 # In the files of a change, these mark an entry as a new row or as a replaced key, with the version that made it.
 _ADDED_IN = "_added_in"
@@ -102,31 +105,43 @@ class TableStore:
 
     def _write(self, version: Version, name: str, change: DataFrame | Change) -> dict:
         part, table = f"{version.name}/{name}", self._tables.get(name)
-        if isinstance(change, Change) and table and len(table["changes"]) < self.max_changes:
-            entries, key = change.rows.withColumn(_ADDED_IN, F.lit(version.number)), table["key"]
-            if change.replaces is not None:
-                removals, key = change.replaces.withColumn(_REMOVED_IN, F.lit(version.number)), change.replaces.columns
-                entries = entries.unionByName(removals, allowMissingColumns=True)
-            entries.write.parquet(f"{self.root}/{part}")
-            return {**table, "key": key, "changes": [*table["changes"], part]}
+        if isinstance(change, Change) and table and not self._needs_rewrite(table):
+            return self._write_change(table, change, part, version.number)
         rows = self.preview(name, change) if isinstance(change, Change) else change
         rows.write.parquet(f"{self.root}/{part}")
         return {"schema": rows.schema.jsonValue(), "base": part, "key": [], "changes": []}
 
-    def _read(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add(_ADDED_IN, "integer").add(_REMOVED_IN, "integer")
+    def _needs_rewrite(self, table: dict) -> bool:
+        if not table["key"] or len(table["changes"]) < self.max_changes:
+            return False
+        changed, base = (input_bytes(self._scan(table, parts)) for parts in (table["changes"], [table["base"]]))
+        return changed >= REWRITE_SHARE * base
 
-        def scan(parts: list[str]) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
+    def _write_change(self, table: dict, change: Change, part: str, number: int) -> dict:
+        entries, key, earlier = change.rows.withColumn(_ADDED_IN, F.lit(number)), table["key"], table["changes"]
+        if change.replaces is not None:
+            removals = change.replaces.withColumn(_REMOVED_IN, F.lit(number))
+            entries, key = entries.unionByName(removals, allowMissingColumns=True), change.replaces.columns
+        if len(earlier) >= self.max_changes:
+            by_size = sorted(earlier, key=lambda change_part: -input_bytes(self._scan(table, [change_part])))
+            earlier, smaller = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
+            entries = entries.unionByName(self._scan(table, smaller), allowMissingColumns=True)
+        entries.write.parquet(f"{self.root}/{part}")
+        return {**table, "key": key, "changes": [*earlier, part]}
 
-        rows = scan([table["base"], *table["changes"]])
+    def _read(self, table: dict) -> DataFrame:
+        rows = self._scan(table, [table["base"], *table["changes"]])
         if table["key"]:
-            removals = scan(table["changes"]).where(f"{_REMOVED_IN} IS NOT NULL").alias("removal")
-            same_key = " AND ".join(f"removal.{column} = row.{column}" for column in table["key"])
-            is_replaced = F.expr(f"{same_key} AND removal.{_REMOVED_IN} > coalesce(row.{_ADDED_IN}, 0)")
-            rows = rows.where(f"{_REMOVED_IN} IS NULL").alias("row").join(removals, is_replaced, "left_anti")
+            removals = self._scan(table, table["changes"]).where(f"{_REMOVED_IN} IS NOT NULL").alias("removal")
+            same_key = " AND ".join(f"removal.{column} = entry.{column}" for column in table["key"])
+            is_replaced = F.expr(f"{same_key} AND removal.{_REMOVED_IN} > coalesce(entry.{_ADDED_IN}, 0)")
+            rows = rows.where(f"{_REMOVED_IN} IS NULL").alias("entry").join(removals, is_replaced, "left_anti")
         return rows.drop(_ADDED_IN, _REMOVED_IN)
 
+    def _scan(self, table: dict, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add(_ADDED_IN, "integer").add(_REMOVED_IN, "integer")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
+
 
 def publish_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Publish one table, replacing its earlier contents, and return it as read back."""

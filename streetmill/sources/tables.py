@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,4 +58,5 @@ def with_kinds(of_nodes: DataFrame, of_ways: DataFrame) -> DataFrame:
 
 def default_name_fixes(spark: SparkSession, rules: CleaningRules) -> DataFrame:
     """The handful of built-in name fixes as a table."""
-    return F.broadcast(spark.createDataFrame(rules.default_name_fixes, SCHEMAS["name_fixes"]))
+    fixes = dict(rules.default_name_fixes)
+    return spark.createDataFrame(pa.table({"old_name": list(fixes), "new_name": list(fixes.values())}), SCHEMAS["name_fixes"])

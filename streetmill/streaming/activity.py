@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streetmill.functions.times import MICROS_PER_SECOND, time_slot
 from streetmill.operators.edits import is_delete
+from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize, output_path
+from streetmill.sources.scratch import materialize_measured, output_path
 from streetmill.sources.store import Change, TableStore, upsert
 from streetmill.streaming.runner import commit_batches, first_deliveries, stored_feed
 
@@ -46,9 +47,13 @@ def keep_hourly_edits(edits: DataFrame, output: str, *, follow: bool = False) ->
 
     def add_up(changed: DataFrame, store: TableStore) -> dict[str, Change]:
         change = upsert(changed, "hour_start", "author")
-        touched = salted_join(store.preview("author_hours", change), changed.select("hour_start").distinct(), ["hour_start"], "left_semi")
-        hours = touched.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in changed.columns[2:]))
-        return {"author_hours": change, "hourly_edits": Change(hours, changed.select("hour_start").distinct())}
+        hours, current = changed.select("hour_start").distinct(), store.preview("author_hours", change)
+        if "author_hours" in store:
+            hours, measured = materialize_measured(hours, hours=F.count("*"), first=F.min(F.unix_seconds("hour_start")))
+            recent = current.where(F.unix_seconds("hour_start") >= F.lit(measured["first"]))
+            current = rows_for_keys(recent, hours, measured["hours"])
+        totals = current.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in changed.columns[2:]))
+        return {"author_hours": change, "hourly_edits": Change(totals, hours)}
 
     return commit_batches(counts, output, add_up, follow, mode="update")
 
@@ -78,15 +83,19 @@ def keep_edit_sessions(
         )
         spans = spans.select("uid", "start", "end", "edits", F.lit(True).alias("is_new"))
         if "sessions" in store:
-            earlier = store.read("sessions").join(arrived.select("uid").distinct(), "uid", "left_semi")
+            count, first_slot = arrived.agg(F.count("*"), F.min("slot")).first()
+            in_reach = store.read("sessions").where(time_slot(F.col("session_end"), gap_seconds) + 1 >= F.lit(first_slot))
+            earlier = rows_for_keys(in_reach, arrived.select("uid").distinct(), count)
             spans = spans.union(earlier.select(*_SESSION, "session_end", "edits", F.lit(False)))
-        parts = materialize(_parts_of_changed_sessions(spans, gap_seconds))
+        parts, measured = materialize_measured(
+            _parts_of_changed_sessions(spans, gap_seconds), first_slot=F.min(time_slot(F.col("start"), gap_seconds))
+        )
         sessions = parts.groupBy(_SESSION).agg(F.max("end").alias("session_end"), F.sum("edits").alias("edits"))
 
         visits = Change(arrived.select("uid", "slot", "id").distinct())
+        recent_visits = store.preview("visits", visits).where(F.col("slot") >= F.lit(measured["first_slot"]))
         slots = F.sequence(*(time_slot(F.col(end), gap_seconds) for end in ("session_start", "session_end")))
-        covered = sessions.withColumn("slot", F.explode(slots))
-        visited = salted_join(store.preview("visits", visits), covered, ["uid", "slot"])
+        visited = salted_join(recent_visits, sessions.withColumn("slot", F.explode(slots)), ["uid", "slot"])
         counted = visited.groupBy(sessions.columns).agg(F.count_distinct("id").alias("node_count"))
         absorbed = parts.where("NOT is_new").select("uid", "start").toDF(*_SESSION)
         return {"visits": visits, "sessions": Change(counted, absorbed)}

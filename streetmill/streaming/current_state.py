@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetmill.functions.cleaning import STANDARD, CleaningRules
+from streetmill.jobs.update import changes_from_edits, open_copy
 from streetmill.operators.edits import PRECEDENCE, is_delete, newer_than_stored, winning_edits
 from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.tag_queries import values_of
+from streetmill.plans.report import full_report
 from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.store import Change, TableStore, upsert
 from streetmill.sources.tables import Tables
@@ -76,3 +79,20 @@ def stream_amenity_counts(spark: SparkSession, data_dir: str, output: str | None
     tables, output = Tables(spark, data_dir), output_path(spark, output, "amenity-counts")
     keep_amenity_counts(stored_feed(spark, data_dir), tables["nodes"], tables["nodes_tags"], output).awaitTermination()
     return TableStore(spark, output).read("amenity_counts")
+
+
+def keep_map_current(
+    edits: DataFrame, copy: TableStore, name_fixes: DataFrame, rules: CleaningRules = STANDARD, *, follow: bool = False
+) -> StreamingQuery:
+    """Merge each batch of edits into an updatable copy of the nodes and their tags (see ``open_copy``)."""
+    return commit_batches(edits, copy.root, lambda batch, store: changes_from_edits(store, batch, name_fixes, rules), follow)
+
+
+def stream_live_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the feed into a copy of the stored map, and answer the fifteen standard questions on the result."""
+    tables, output = Tables(spark, data_dir), output_path(spark, output, "current-nodes")
+    copy = open_copy(output, tables["nodes"], tables["nodes_tags"])
+    keep_map_current(stored_feed(spark, data_dir), copy, tables["name_fixes"]).awaitTermination()
+    current = TableStore(spark, output)
+    tables.update(nodes=current.read("nodes"), nodes_tags=materialize(current.read("nodes_tags")))
+    return full_report(tables)

@@ -1,5 +1,6 @@
 """What the streams on the edit feed hold once every edit has arrived, as DuckDB SQL."""
 
+from streetmill.jobs.update_sql import UPSERT_NODE_EDITS, UPSERT_NODE_TAGS
 from streetmill.plans.common_sql import (
     APPLYING_EDITS,
     CLEAN_VALUE,
@@ -13,6 +14,7 @@ from streetmill.plans.common_sql import (
     distance,
     node_values,
 )
+from streetmill.plans.report_sql import REPORT_STORED_TABLES
 
 CLEAN_EDIT_TAGS = f"""
 SELECT edit_id, tag_pos, id, {TAG_KEY} AS tag_key, {CLEAN_VALUE} AS tag_value, {TAG_TYPE} AS tag_type
@@ -70,3 +72,7 @@ MOVED_NODES = f"""
 SELECT edit_id, id, e.uid, {distance("n.lat", "n.lon", "e.lat", "e.lon")} AS distance_m
 FROM (FROM {EDITS} WHERE edit_op != 'delete' AND {LOCATED}) e JOIN {LOCATED_NODES} n USING (id)
 WHERE distance_m > 500"""
+
+LIVE_REPORT = f"""
+WITH current_nodes AS ({UPSERT_NODE_EDITS}), current_tags AS ({UPSERT_NODE_TAGS})
+SELECT * FROM (WITH nodes AS (FROM current_nodes), nodes_tags AS (FROM current_tags) {REPORT_STORED_TABLES})"""

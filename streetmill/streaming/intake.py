@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,8 @@ from streetmill.sources.scratch import output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import latest_version, new_version
-from streetmill.sources.xml_files import scan_elements, write_well_formed
+from streetmill.sources.xml_files import require_closed_roots, scan_elements, write_well_formed
+from streetmill.sources.xml_split import read_tokens
 from streetmill.streaming.runner import (
     BATCH_LIMIT,
     append_rows,
@@ -31,10 +34,14 @@ def watch_extracts(
 ) -> StreamingQuery:
     """Append the cleaned nodes and ways of each XML file in ``inbox`` to five text tables, exactly once.
 
-    Files must be moved into the folder whole. A batch becomes visible in all five tables together.
+    A batch becomes visible in all five tables together. Files must be moved into the folder whole: one that is
+    cut short or malformed stops the stream before anything of its batch is published.
     """
 
     def append(elements: DataFrame, _: TableStore) -> dict[str, Change]:
+        # These are the files of one batch, which Spark has just listed in the same way.
+        if files := [unquote(row.file) for row in elements.select("file").distinct().collect()]:
+            require_closed_roots(read_tokens(elements.sparkSession, files))
         return {name: Change(rows) for name, rows in to_tables(elements, name_fixes, rules).items()}
 
     elements = scan_elements(name_fixes.sparkSession.readStream.options(**BATCH_LIMIT), inbox, STORED_KINDS)

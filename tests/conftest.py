@@ -56,6 +56,6 @@ def data_dir(request):
 def as_if_large(monkeypatch):
     """Make small tables take the paths meant for large ones with heavy keys."""
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(sizing, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "LANE_ROWS", 6)
     monkeypatch.setattr(skew, "PAIRING_LANE_ROWS", 2)

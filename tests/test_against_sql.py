@@ -30,7 +30,8 @@ SQL = {
 
 PLANNED_BY_SIZE = """
     cafe_opening_hours cafe_wheelchair clean_tags duplicate_places frequent_key_sets name_variants
-    nearest_accessible_cafe node_version_history places_table postcode_area_check sample_with_way_nodes
+    nearest_accessible_cafe node_version_history places_table postcode_area_check report_stored_tables
+    sample_with_way_nodes
     search_tags shape_elements split_into_tiles stream_edit_conflicts stream_edit_sessions stream_hourly_edits
     stream_moved_nodes tag_changes top_amenities_per_postcode upsert_node_tags way_geometries
     wheelchair_by_amenity write_tables_to_xml
@@ -52,7 +53,8 @@ def test_plans_for_large_tables_and_heavy_keys_give_the_same_rows(spark, odd_dir
 
 
 def test_every_query_copes_with_empty_tables(spark, empty_dir):
-    summary_rows = {"export_with_validation": 1, "extract_to_report": 5, "approx_unique_users": 1}
+    summary_rows = {"export_with_validation": 1, "approx_unique_users": 1}
+    summary_rows |= {"extract_to_report": 5, "extract_to_report_legacy": 5}
 
     def check(name):
         result = QUERIES[name](spark, empty_dir)

@@ -37,13 +37,13 @@ def at(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("flags", "name", "node_tags", "positions"),
-    [([], "Grimminger Bäckerei", 10, [0, 1, 2, 3]), (["--legacy"], "", 9, [0, 1, 1, 1])],
+    ("flags", "name", "users", "node_tags", "positions"),
+    [([], "Grimminger Bäckerei", 2, 10, [0, 1, 2, 3]), (["--legacy"], "", 3, 9, [0, 1, 1, 1])],
 )
-def test_export_load_and_report(spark, at, flags, name, node_tags, positions):
+def test_export_load_and_report(spark, at, flags, name, users, node_tags, positions):
     assert main(["export", at("map.osm"), at("csv"), *flags]) == 0
     assert main(["load", at("csv"), at("tables")]) == 0
-    assert main(["report", at("tables"), "--save", at("report")]) == 0
+    assert main(["report", at("tables"), "--save", at("report"), *flags]) == 0
 
     members = TableStore(spark, at("tables")).read("ways_nodes").drop("id")
     assert_same_rows(members, zip([1, 2, 99, 1], positions))
@@ -52,7 +52,7 @@ def test_export_load_and_report(spark, at, flags, name, node_tags, positions):
         [
             ("node_count", None, None, 3),
             ("way_count", None, None, 1),
-            ("unique_users", None, None, 2),
+            ("unique_users", None, None, users),
             ("node_tag_count", None, None, node_tags),
             ("total_contributions", None, None, 4),
             ("top_contributors", "ada", None, 2),

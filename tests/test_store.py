@@ -46,6 +46,15 @@ def test_changes_read_the_same_before_and_after_a_rewrite(spark, tmp_path):
     assert before.where("id = 1").count() == 2
 
 
+def test_many_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_changes=3).commit({"t": spark.range(200_000).selectExpr("id", "0 n")})
+    base = store.version.name
+    for number in range(1, 7):
+        store.commit({"t": upsert(spark.range(number, 9, numPartitions=1).selectExpr("id", f"{number} n"), "id")})
+    assert base in store.folders_in_use() and len(store.folders_in_use()) <= 4
+    assert_same_rows(store.read("t").where("id < 10"), enumerate([0, 1, 2, 3, 4, 5, 6, 6, 6, 0]))
+
+
 def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
     store = TableStore(spark, str(tmp_path)).commit({"a": spark.range(1), "b": spark.range(1)})
     failing = spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id"))

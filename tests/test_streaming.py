@@ -4,6 +4,9 @@ import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from streetmill.model import MAP_TABLES, SCHEMAS
 from streetmill.operators.shaping import as_exported, stack
 from streetmill.sources.store import TableStore
@@ -95,6 +98,16 @@ def test_each_arriving_xml_file_is_appended_once(spark, odd_dir, tmp_path):
     assert_same_rows(appended, expected)
 
 
+def test_a_truncated_file_stops_the_stream_before_it_is_published(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "out")
+    inbox.mkdir()
+    # Cut short on purpose for this test.
+    (inbox / "cut.osm").write_text('<osm><node id="1"/>')
+    with pytest.raises(StreamingQueryException, match="cut short"):
+        intake.watch_extracts(str(inbox), Tables(spark, odd_dir)["name_fixes"], output).awaitTermination()
+    assert TableStore(spark, output).version is None
+
+
 def test_streamed_extract_equals_the_export_also_on_a_second_run(spark, sample_dir, tmp_path):
     elements = by_hand.extract(sample_dir, "node", "way").values()
     expected = by_hand.exported(elements, by_hand.name_fixes(sample_dir))

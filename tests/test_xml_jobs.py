@@ -25,18 +25,25 @@ KINDS = ("node", "way", "relation")
 VALID_NODE = '<node id="1" lat="1" lon="2.5" user="" uid="3" version="x" changeset="4" timestamp=""/>'
 
 
-def loaded_tables(data_dir):
+def loaded_tables(data_dir, legacy=False):
     """The five typed tables of the valid, newest elements."""
     rows = by_hand.extract(data_dir)
     loaded = [rows[at] for at, status in by_hand.statuses(rows).items() if status == "loaded"]
     tables = {name: [] for name in by_hand.HEADERS}
-    for row in by_hand.table_rows(loaded, by_hand.name_fixes(data_dir)):
+    for row in by_hand.table_rows(loaded, by_hand.name_fixes(data_dir), legacy):
         table = row.pop("table_name")
-        (typed,) = by_hand.typed_records([list(row), list(map(str, row.values()))], table)
+        fields = ["" if value is None else str(value) for value in row.values()]
+        (typed,) = by_hand.typed_records([list(row), fields], table)
         tables[table].append(list(typed.values()))
     return tables
 
 
+def assert_reports_on(report, tables, folder):
+    nodes_without_versions = [node[:5] for node in tables["nodes"]]
+    expected_dir = write_tables(folder / "expected", **(tables | {"nodes": nodes_without_versions}))
+    assert_matches_sql(report, REPORT_STORED_TABLES, expected_dir)
+
+
 def test_scan_reads_what_a_strict_parser_reads(spark, data_dir, caplog):
     expected = [
         (
@@ -160,10 +167,11 @@ def test_chain_resumes_after_a_stop_without_redoing_finished_stages(spark, data_
 
     monkeypatch.setattr(chain, "triage", stop)
     monkeypatch.setattr(chain, "export_elements", stop)
-    tables = loaded_tables(data_dir)
-    tables["nodes"] = [node[:5] for node in tables["nodes"]]
-    expected_dir = write_tables(tmp_path / "expected", **tables)
-    assert_matches_sql(chain.extract_to_report(spark, data_dir, output), REPORT_STORED_TABLES, expected_dir)
+    assert_reports_on(chain.extract_to_report(spark, data_dir, output), loaded_tables(data_dir), tmp_path)
+
+
+def test_legacy_chain_reports_on_legacy_tables(spark, odd_dir, tmp_path):
+    assert_reports_on(chain.extract_to_report_legacy(spark, odd_dir), loaded_tables(odd_dir, legacy=True), tmp_path)
 
 
 def test_chain_runs_again_when_its_input_changes(spark, tmp_path):
