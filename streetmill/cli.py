@@ -31,6 +31,15 @@ from streetmill.streaming.intake import watch_extracts
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# How to read a query's parameter from the command line, by its type.
+_READERS = {
+    "int": {"type": int, "help": "default: %(default)s"},
+    "float": {"type": float, "help": "default: %(default)s"},
+    "str | None": {"metavar": "FOLDER", "help": "where the query keeps its files and state"},
+    "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[datetime]": {"type": datetime.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DDTHH:MM"},
+}
+
 
 def _name_fixes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.name_fixes:
@@ -101,8 +110,13 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
-    output = {"output": options.output} if "output" in options else {}
-    return _saved(options.query(spark, options.source, **output), options, options.name)
+    settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(options.query)}
+    return _saved(options.query(spark, options.source, **settings), options, options.name)
+
+
+def _settings_of(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The parameters of a query that can be given on the command line."""
+    return [parameter for parameter in inspect.signature(query).parameters.values() if parameter.annotation in _READERS]
 
 
 def _add_parser(choices: argparse.Action, name: str, function: Callable) -> argparse.ArgumentParser:
@@ -148,8 +162,9 @@ def _parser() -> argparse.ArgumentParser:
         query.set_defaults(run=_query, query=function)
         query.add_argument("source", help="the folder of tables")
         query.add_argument("--save", metavar="FOLDER", help="publish the whole result as a table")
-        if "output" in inspect.signature(function).parameters:
-            query.add_argument("--output", metavar="FOLDER", help="where the query keeps its files and state")
+        for setting in _settings_of(function):
+            flag = f"--{setting.name.replace('_', '-')}"
+            query.add_argument(flag, default=setting.default, **_READERS[setting.annotation])
     return parser
 
 

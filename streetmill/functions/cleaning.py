@@ -16,6 +16,9 @@ PROBLEM_CHARS = "=+/&<>;'\"?%#$@,.\t\r\n"
 PHONE_KEYS = ("phone", "fax")
 HOURS_KEY = "opening_hours"
 
+# Keys whose values name a business.
+NAME_KEYS = ("name", "brand", "operator")
+
 # Spellings of "always open", and the one they are brought to.
 ALL_DAY_SPELLINGS = ("0:00-24:00", "00:00-24:00")
 ALWAYS_OPEN = "24/7"

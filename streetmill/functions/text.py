@@ -1,4 +1,4 @@
-"""Strict conversions from text. Nothing is trimmed, and text that does not fit becomes null."""
+"""Text and numbers. Conversions are strict: nothing is trimmed, and text that does not fit becomes null."""
 
 from __future__ import annotations
 
@@ -32,6 +32,13 @@ def version_rank(text: Column) -> Column:
     return F.when(matches(text, "[0-9]{1,9}"), text.try_cast("int")).otherwise(-1)
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double as text that reads back exactly, without an exponent wherever that is possible."""
+    text = number.cast("string")
+    spelled_out = F.regexp_replace(F.format_string("%.30f", number), "(?<=[0-9])0+$", "")
+    return F.when(text.contains("E") & (spelled_out.try_cast("double") == number), spelled_out).otherwise(text)
+
+
 def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 

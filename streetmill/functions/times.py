@@ -33,6 +33,6 @@ def utc_text(time: Column) -> Column:
     return F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
 
 
-def time_slot(time: Column, seconds: int) -> Column:
+def time_slot(time: str, seconds: int) -> Column:
     """The number of the period of the given length, counted from the epoch, that holds a timestamp."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -44,7 +44,8 @@ def run_chain(
 
     def sort_out(origin: str) -> None:
         triaged = triage(read_fragments())
-        TableStore(spark, elements).commit({"loaded": loaded(triaged), "quarantine": quarantined(triaged)}, origin=origin)
+        parts = {"loaded": loaded(triaged), "quarantine": quarantined(triaged)}
+        TableStore(spark, elements).commit(parts, origin=origin)
 
     def export(origin: str) -> None:
         export_elements(TableStore(spark, elements).read("loaded"), name_fixes, csv, rules, origin=origin)

@@ -88,8 +88,8 @@ def merge_extracts(elements: DataFrame, output: str) -> TableStore:
     identified = of_kind(elements.drop("copies"), *ELEMENT_KINDS).withColumn("numeric_id", as_integer(F.col("id")))
     is_usable = F.col("numeric_id").isNotNull()
     newest = last_per_key(identified.where(is_usable), _IDENTITY, [_recency()], copies=F.count("*"))
-    parts = {"raw_elements": newest, "unusable": identified.where(~is_usable)}
-    return TableStore(elements.sparkSession, output).commit({name: rows.drop("numeric_id") for name, rows in parts.items()})
+    parts = {"raw_elements": newest.drop("numeric_id"), "unusable": identified.where(~is_usable).drop("numeric_id")}
+    return TableStore(elements.sparkSession, output).commit(parts)
 
 
 def merge_overlapping_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

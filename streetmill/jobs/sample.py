@@ -62,7 +62,8 @@ def sample_with_way_nodes(
     elements = Tables(spark, data_dir)["raw_elements"]
     sample = materialize(elements.join(sampled_positions(elements, step), "element_pos", "left_semi"))
     needed = of_kind(sample, "way").select(F.explode("node_refs").alias("id")).distinct()
-    members = salted_join(of_kind(elements, "node"), needed, ["id"], "left_semi").join(sample, "element_pos", "left_anti")
+    way_nodes = salted_join(of_kind(elements, "node"), needed, ["id"], "left_semi")
+    members = way_nodes.join(sample, "element_pos", "left_anti")
     chosen = sample.withColumn("reason", F.lit("sampled")).unionByName(members.withColumn("reason", F.lit("member")))
     written = publish_table(chosen, output_path(spark, output, "sample"), "raw_elements")
     return written.select("element_pos", "kind", "id", "reason")

@@ -1,29 +1,23 @@
-"""Handing the stored map out again: as an XML extract, or cut into tiles."""
+"""Handing the stored map out again as an XML extract."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from streetmill.errors import StreetmillError
 from streetmill.functions.cleaning import raw_key
-from streetmill.functions.geo import grid_index, is_located
-from streetmill.functions.xml import escape, plain_decimal, start_tag, storable
+from streetmill.functions.text import plain_decimal
+from streetmill.functions.xml import escape, start_tag, storable
 from streetmill.model import MAP_TABLES, NODES, WAYS, MapTables, name_in_files
-from streetmill.operators.skew import pairing_join, salted_join
+from streetmill.operators.shaping import union_by_name
+from streetmill.operators.skew import salted_join
 from streetmill.operators.ways import members_of
-from streetmill.sources.files import concurrently, exists
-from streetmill.sources.scratch import materialize, output_path
+from streetmill.sources.files import concurrently
+from streetmill.sources.scratch import output_path
 from streetmill.sources.tables import Tables
-from streetmill.sources.versions import Version, latest_version, new_version
+from streetmill.sources.versions import Version, new_version
 from streetmill.sources.xml_files import file_count_for, scan_elements, write_documents
 
-TILE_DEGREES = 0.05
-
-_TILE = ["tile_y", "tile_x"]
 _START, _MEMBERS, _TAGS, _END = range(4)
 _ELEMENT_TABLES = {"node": NODES, "way": WAYS}
 
@@ -39,9 +33,9 @@ def write_extract(tables: MapTables, output: str) -> Version:
 
         def write(kind: str) -> None:
             lines = _element_lines(kind, tables)
-            file_count = file_count_for(*(tables[table.name] for table in MAP_TABLES if table.name.startswith(kind)))
-            order = [column for column in lines.columns if column != "xml_text"]
-            write_documents(lines, f"{version.folder}/{kind}s", F.expr(f"pmod(xxhash64(id), {file_count})"), file_count, order)
+            file_count = file_count_for(*(tables[table.name] for table in MAP_TABLES if table.kind == kind))
+            file_no = F.pmod(F.xxhash64("id"), F.lit(file_count))
+            write_documents(lines, f"{version.folder}/{kind}s", file_no, file_count, lines.drop("xml_text").columns)
 
         concurrently(spark, write, _ELEMENT_TABLES)
     return version
@@ -73,7 +67,7 @@ def _element_lines(kind: str, tables: MapTables) -> DataFrame:
     if kind == "way":
         members = members_of(tables["ways_nodes"], elements)
         parts.append(lines(members, _MEMBERS, child("nd", ref=F.col("node_id")), "member_pos", "node_id"))
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return union_by_name(parts)
 
 
 def write_tables_to_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,61 +87,3 @@ def write_tables_to_xml(spark: SparkSession, data_dir: str, output: str | None =
         "tags",
         "CAST(node_refs AS array<bigint>) AS node_ids",
     )
-
-
-def tile_contents(tables: MapTables, degrees: float = TILE_DEGREES) -> DataFrame:
-    """What each tile holds: the nodes that lie in it, the ways that use one of them, and those ways' nodes.
-
-    A node that comes along only to complete a way is ``borrowed``.
-    """
-    home = F.struct(grid_index("lat", degrees).alias("tile_y"), grid_index("lon", degrees).alias("tile_x"))
-    nodes = tables["nodes"].select(F.col("id").alias("node_id"), F.when(is_located(), home).alias("home"))
-    members = members_of(tables["ways_nodes"], tables["ways"])
-    placed = materialize(salted_join(members, nodes, ["node_id"], sized_by=tables["ways_nodes"]).drop("member_pos"))
-    way_tiles = placed.select("id", F.col("home").alias("tile")).dropna().distinct()
-    away = pairing_join(placed, way_tiles, ["id"]).where("NOT tile <=> home").select("tile", "node_id").distinct()
-
-    def entries(rows: DataFrame, tile: str, kind: str, element: str, borrowed: bool) -> DataFrame:
-        chosen = rows.select(f"{tile}.*", F.lit(kind), element, F.lit(borrowed))
-        return chosen.toDF(*_TILE, "kind", "id", "borrowed")
-
-    return (
-        entries(nodes.dropna(), "home", "node", "node_id", borrowed=False)
-        .union(entries(way_tiles, "tile", "way", "id", borrowed=False))
-        .union(entries(away, "tile", "node", "node_id", borrowed=True))
-    )
-
-
-def write_tiles(tables: MapTables, output: str, degrees: float = TILE_DEGREES) -> DataFrame:
-    """Publish the five tables partitioned by tile, each tile complete in itself. Returns ``tile_contents``."""
-    contents = materialize(tile_contents(tables, degrees))
-    owners = {"nodes": "node", "nodes_tags": "node", "ways": "way", "ways_tags": "way", "ways_nodes": "way"}
-    with new_version(contents.sparkSession, output) as version:
-
-        def write(name: str) -> None:
-            tiles = contents.where(F.col("kind") == owners[name]).select("id", *_TILE)
-            # Rebalancing gives a quiet tile one file and splits a busy tile over several tasks.
-            rows = salted_join(tables[name], tiles, ["id"]).hint("rebalance", *_TILE)
-            rows.write.partitionBy(*_TILE).parquet(f"{version.folder}/{name}")
-
-        concurrently(contents.sparkSession, write, owners)
-        version.notes.update(degrees=degrees, schemas={name: tables[name].schema.jsonValue() for name in owners})
-    return contents
-
-
-def read_tile(spark: SparkSession, output: str, tile_y: int, tile_x: int) -> MapTables:
-    """One tile's five tables, read from that tile's folders alone."""
-    version = latest_version(spark, output)
-    if version is None:
-        raise StreetmillError(f"no tiles have been published under {output}")
-
-    def read(name: str, schema: StructType) -> DataFrame:
-        folder = f"{version.folder}/{name}/tile_y={tile_y}/tile_x={tile_x}"
-        return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
-
-    return {name: read(name, StructType.fromJson(schema)) for name, schema in version.notes["schemas"].items()}
-
-
-def split_into_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cut the stored map into squares of 0.05 degrees with complete ways, and list what each one holds."""
-    return write_tiles(Tables(spark, data_dir), output_path(spark, output, "tiles"))

@@ -15,25 +15,28 @@ from streetmill.sources.tables import Tables
 _COUNTS = ("node_count", "way_count", "changeset_count")
 
 
+def _with_cluster(users: DataFrame, clusters: int) -> DataFrame:
+    point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
+    # Most users share their counts with many others, so the search runs on distinct points with weights.
+    points, point_count = materialize_counted(users.groupBy(*_COUNTS).count())
+    if not point_count:
+        return users.withColumn("cluster", F.lit(0))
+    model = KMeans(k=clusters, weightCol="count", seed=1, tol=0.01).fit(points.withColumn("features", point))
+
+    activity = [centre.sum() for centre in model.clusterCenters()]
+    by_activity = F.lit(sorted(range(len(activity)), key=lambda found: activity[found]))
+    cluster = (F.array_position(by_activity, F.col("prediction")) - 1).cast("int")
+    return model.transform(users.withColumn("features", point)).select(*users.columns, cluster.alias("cluster"))
+
+
 def cluster_contributors(spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 4) -> DataFrame:
     """Group users by k-means on the logarithms of their node, way and upload counts.
 
     Clusters are numbered from the least to the most active. Their centres and sizes are published.
     """
-    elements = Tables(spark, data_dir).elements().where(F.col("uid").isNotNull())
-    users = materialize(elements.groupBy("uid").agg(*kind_counts(), F.count_distinct("changeset").alias("changeset_count")))
-    point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
-
-    # Most users share their counts with many others, so the search runs on distinct points with weights.
-    points, point_count = materialize_counted(users.groupBy(*_COUNTS).count())
-    if point_count:
-        model = KMeans(k=clusters, weightCol="count", seed=1, tol=0.01).fit(points.withColumn("features", point))
-        activity = [centre.sum() for centre in model.clusterCenters()]
-        by_activity = F.lit(sorted(range(len(activity)), key=activity.__getitem__))
-        cluster = (F.array_position(by_activity, F.col("prediction")) - 1).cast("int")
-        typed = model.transform(users.withColumn("features", point)).select("uid", *_COUNTS, cluster.alias("cluster"))
-    else:
-        typed = users.withColumn("cluster", F.lit(0))
+    per_user = Tables(spark, data_dir).elements().where("uid IS NOT NULL").groupBy("uid")
+    users = materialize(per_user.agg(*kind_counts(), F.count_distinct("changeset").alias("changeset_count")))
+    typed = _with_cluster(users, clusters)
 
     centre = (F.avg(F.log1p(count)).alias(f"log_{count}") for count in _COUNTS)
     centres = typed.groupBy("cluster").agg(F.count("*").alias("users"), *centre)

@@ -10,19 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import distance_m, is_located
-from streetmill.learning.training import Quality, is_train, publish_model, with_chance, with_split
+from streetmill.learning.training import Quality, publish_model, split_rows, with_chance
 from streetmill.operators.edits import is_delete
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize, materialize_measured, output_path
+from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.tables import Tables
 
-_IDENTITY = ["edit_id", "uid", "changeset", "harmful"]
+_NOT_FEATURES = ["edit_id", "uid", "changeset", "harmful"]
 _WARNING_SIGNS = ("deletes", "strips_tags", "shouts", "jumps")
 _JUMP_M = 100.0
-
-
-def _number(value: Column) -> Column:
-    return F.coalesce(value.cast("double"), F.lit(0.0))
+# Doubled exclamation or question marks, or five capitals in a row and no small letter.
+_SHOUTING = r"[!?]{2}|\A(?=\P{Ll}*+\z).*?\p{Lu}{5}"
 
 
 def edit_features(edits: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -30,39 +28,50 @@ def edit_features(edits: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Verdicts are carried along but go into no feature.
     """
-    is_modify = F.col("edit_op") == "modify"
-    own = {
-        "deletes": is_delete(),
-        "creates": F.col("edit_op") == "create",
-        "anonymous": F.col("uid").isNull(),
-        "unlocated": ~is_delete() & ~F.coalesce(is_located(), F.lit(False)),
-        "strips_tags": is_modify & (F.array_size("tags") == 0),
-        "shouts": F.exists("tags", lambda tag: tag["v"].rlike(r"[!?]{2}|\A\P{Ll}*\p{Lu}{5}\P{Ll}*\z")),
-        "tag_count": F.log1p(F.array_size("tags")),
-    }
-    described = edits.select(*_IDENTITY, "id", "lat", "lon", *(_number(value).alias(name) for name, value in own.items()))
-    stored = nodes.where(is_located()).select("id", F.struct("lat", "lon", "uid").alias("stored"))
-    moved = F.when(is_located(), distance_m("lat", "lon", "stored.lat", "stored.lon"))
-    against_stored = {"moved": F.log1p(moved), "jumps": moved > _JUMP_M, "own_node": F.expr("uid = stored.uid")}
-    compared = salted_join(described.distinct(), stored, ["id"], "left", sized_by=edits)
-    single = materialize(compared.select(*_IDENTITY, *own, *(_number(value).alias(name) for name, value in against_stored.items())))
-
-    features = single
+    features = single_edits = materialize(_own_features(edits, nodes))
     for group in ("uid", "changeset"):
-        # Dividing by one more than the count keeps a single edit from looking like a habit.
-        habits = ((F.sum(sign) / (F.count("*") + 1)).alias(f"{group}_{sign}") for sign in _WARNING_SIGNS)
-        # An edit without an author or upload is a group of its own, so that no null key piles up in the join.
-        key = F.struct(group, F.when(F.col(group).isNull(), F.col("edit_id")).alias("alone"))
-        profile = single.groupBy(key.alias("group")).agg(*habits, F.log(F.count("*")).alias(f"{group}_size"))
-        keyed = features.withColumn("group", key)
-        features = salted_join(keyed, profile, ["group"], sized_by=single.select(key.alias("group"))).drop("group")
+        features = _with_habits(features, single_edits, group)
     return features
 
 
+def _numbers(**features: Column) -> list[Column]:
+    return [F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()]
+
+
+def _own_features(edits: DataFrame, nodes: DataFrame) -> DataFrame:
+    of_edit = _numbers(
+        deletes=is_delete(),
+        creates=F.expr("edit_op = 'create'"),
+        anonymous=F.expr("uid IS NULL"),
+        located=is_located(),
+        strips_tags=F.expr("edit_op = 'modify' AND array_size(tags) = 0"),
+        shouts=F.exists("tags", lambda tag: tag["v"].rlike(_SHOUTING)),
+        tag_count=F.expr("log1p(array_size(tags))"),
+    )
+    described = edits.select(*_NOT_FEATURES, "id", "lat", "lon", *of_edit).distinct()
+
+    stored = nodes.where(is_located()).selectExpr("id", "struct(lat, lon, uid) AS stored")
+    moved = F.when(is_located(), distance_m("lat", "lon", "stored.lat", "stored.lon"))
+    against_stored = _numbers(moved=F.log1p(moved), jumps=moved > _JUMP_M, own_node=F.expr("uid = stored.uid"))
+    compared = salted_join(described, stored, ["id"], "left", sized_by=edits)
+    return compared.select("*", *against_stored).drop("id", "lat", "lon", "stored")
+
+
+def _with_habits(features: DataFrame, single_edits: DataFrame, group: str) -> DataFrame:
+    """Add the size of each edit's group, by author or upload, and how often it shows each warning sign."""
+    # An edit without an author or upload is a group of its own, so that no null key piles up in the join.
+    key = F.expr(f"struct({group}, nvl2({group}, NULL, edit_id) AS alone) AS peers")
+    # Dividing by one more than the count keeps a single edit from looking like a habit.
+    shares = (F.expr(f"sum({sign}) / (count(*) + 1) AS {group}_{sign}") for sign in _WARNING_SIGNS)
+    habits = single_edits.groupBy(key).agg(*shares, F.expr(f"ln(count(*)) AS {group}_size"))
+    return salted_join(features.select("*", key), habits, ["peers"], sized_by=single_edits.select(key)).drop("peers")
+
+
 def _fit(train: DataFrame) -> PipelineModel:
-    inputs = [column for column in train.columns if column not in (*_IDENTITY, "split")]
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    stages = [VectorAssembler(inputCols=inputs, outputCol="features"), regression]
+    stages = [
+        VectorAssembler(inputCols=train.drop(*_NOT_FEATURES, "split").columns, outputCol="features"),
+        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
+    ]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("harmful").cast("double")))
 
 
@@ -77,15 +86,13 @@ def score_harmful_edits(spark: SparkSession, data_dir: str, output: str | None =
     Every fifth upload is held out whole. The model is published with its area under the ROC curve on those.
     """
     tables = Tables(spark, data_dir)
-    features = with_split(edit_features(tables["node_edits"], tables["nodes"]), "harmful", "changeset")
-    is_test = F.col("split") == "test"
-    features, counted = materialize_measured(features, train=F.count_if(is_train()), test=F.count_if(is_test))
-    model = _fit(features.where(is_train())) if counted["train"] else None
-
-    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
-        scores = with_chance(saved, features, "score").select("edit_id", "split", "harmful", "score")
-        held_out = scores.where(is_test).withColumn("label", F.col("harmful").cast("double"))
+    edits = split_rows(edit_features(tables["node_edits"], tables["nodes"]), label="harmful", group="changeset")
+    model = _fit(edits.train) if edits.train_count else None
+
+    def evaluate(fitted: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        scores = with_chance(fitted, edits.rows, "score").select("edit_id", "split", "harmful", "score")
+        held_out = scores.where("split = 'test'").selectExpr("score", "double(harmful) AS label")
         ranking = BinaryClassificationEvaluator(rawPredictionCol="score")
-        return scores, {"area_under_roc": ranking.evaluate(held_out) if counted["test"] else None}
+        return scores, {"area_under_roc": ranking.evaluate(held_out) if edits.test_count else None}
 
     return publish_model(spark, model, output_path(spark, output, "harm-model"), evaluate)

@@ -17,69 +17,101 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetmill.functions.cleaning import NAME_KEYS
 from streetmill.functions.text import composed, words
 from streetmill.operators.ordering import last_per_key
-from streetmill.operators.shaping import explode_tags
-from streetmill.operators.sizing import broadcast_if_small
+from streetmill.operators.shaping import explode_tags, union_by_name
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables
 
-NAME_KEYS = ("name", "brand", "operator")
 TRADE_KEYS = ("amenity", "shop")
 MIN_CONFIDENCE = 0.5
 
 
 def _form(name: str) -> Column:
+    """A name's words, without regard to case, punctuation or Unicode form."""
     return words(composed(F.col(name)))
 
 
 def _name_uses(elements: DataFrame) -> DataFrame:
     """How many distinct elements of each ``trade`` carry each ``name``."""
     trade = F.array_min(F.filter("tags", lambda tag: tag["k"].isin(*TRADE_KEYS))["v"])
-    tags = explode_tags(elements.withColumn("trade", trade), "kind", "id", "trade")
-    named = tags.where(F.col("k").isin(*NAME_KEYS) & F.col("v").isNotNull()).selectExpr("kind", "id", "trade", "v AS name")
-    return named.distinct().groupBy("name", "trade").agg(F.count("*").alias("uses"))
+    return (
+        explode_tags(elements.withColumn("trade", trade), "kind", "id", "trade")
+        .where(F.col("k").isin(*NAME_KEYS) & F.col("v").isNotNull())
+        .groupBy(F.col("v").alias("name"), "trade")
+        .agg(F.count_distinct(F.struct("kind", "id")).alias("uses"))
+    )
 
 
 def _filler_words(name_fixes: DataFrame) -> DataFrame:
-    """The words that fixes remove (``is_branch``) or add while keeping the rest of a name."""
-    forms = name_fixes.select(_form("old_name").alias("old"), _form("new_name").alias("new"))
-    changed = F.array_except(F.array_union("old", "new"), F.array_intersect("old", "new"))
-    edits = forms.where(F.arrays_overlap("old", "new")).withColumn("word", F.explode(changed))
-    return edits.groupBy("word").agg((F.avg(F.array_contains("old", F.col("word")).cast("int")) > 0.5).alias("is_branch"))
+    """The words that fixes mostly remove (``is_branch``) or mostly add, while they keep the rest of a name."""
+    return (
+        name_fixes.dropna()
+        .select(_form("old_name").alias("old"), _form("new_name").alias("new"))
+        .where("arrays_overlap(old, new)")
+        .withColumn("word", F.expr("explode(array_except(array_union(old, new), array_intersect(old, new)))"))
+        .groupBy("word")
+        .agg(F.expr("2 * count_if(array_contains(old, word)) > count(*) AS is_branch"))
+    )
 
 
-def _cores(forms: DataFrame, filler: DataFrame) -> DataFrame:
-    """Each form's ``core`` word and its ``branch_words``; a form that is all filler and numbers has no core."""
-    parts = forms.select("form_id", "uses", F.explode(F.array_distinct("form")).alias("word"))
+def _with_cores(uses: DataFrame, filler: DataFrame) -> DataFrame:
+    """Add each name's ``form``, ``core`` and ``branch_words``. A name that is all filler and numbers is left out."""
+    formed = materialize(uses.withColumn("form", _form("name")).withColumn("form_id", F.md5(F.array_join("form", " "))))
+    parts = (
+        formed.groupBy("form_id", "form")
+        .agg(F.sum("uses").alias("uses"))
+        .selectExpr("form_id", "uses", "explode(array_distinct(form)) AS word")
+    )
     recurrence = parts.groupBy("word").agg(F.avg("uses").alias("recurrence"))
-    rated = salted_join(parts, recurrence, ["word"]).join(broadcast_if_small(filler), "word", "left")
     is_distinctive = F.col("is_branch").isNull() & F.col("word").rlike(r"\p{L}")
-    return rated.groupBy("form_id").agg(
-        F.max(F.when(is_distinctive, F.struct("recurrence", "word")))["word"].alias("core"),
-        F.collect_list(F.when(F.col("is_branch"), F.col("word"))).alias("branch_words"),
+    cores = (
+        salted_join(parts, recurrence, ["word"])
+        .join(filler, "word", "left")
+        .groupBy("form_id")
+        .agg(
+            F.max(F.when(is_distinctive, F.struct("recurrence", "word")))["word"].alias("core"),
+            F.collect_list(F.when(F.col("is_branch"), F.col("word"))).alias("branch_words"),
+        )
     )
+    return salted_join(formed, cores.where("core IS NOT NULL"), ["form_id"])
 
 
 def _wilson_lower_bound(agreeing: Column, total: Column, z: float = 1.96) -> Column:
     """A share that the evidence supports with 95% confidence; few observations give a low one."""
-    margin = z * F.sqrt(agreeing * (total - agreeing) / total + z**2 / 4)
+    margin = z * F.sqrt(agreeing / total * (total - agreeing) + z**2 / 4)
     return (agreeing + z**2 / 2 - margin) / (total + z**2)
 
 
-def _companies(uses: DataFrame, names: DataFrame) -> DataFrame:
-    """Per family: its main ``trade``, the ``confidence`` that it is one company, and that company's name."""
-    trades = uses.where(F.col("trade").isNotNull()).groupBy("core", "trade").agg(F.sum("uses").cast("double").alias("uses"))
-    agreement = trades.groupBy("core").agg(
+def _agreement(uses: DataFrame) -> DataFrame:
+    """Per family, its main ``trade`` and the ``confidence`` that it is one company."""
+    trades = uses.where("trade IS NOT NULL").groupBy("core", "trade").agg(F.sum("uses").alias("uses"))
+    return trades.groupBy("core").agg(
         F.max(F.struct("uses", "trade"))["trade"].alias("trade"),
         _wilson_lower_bound(F.max("uses"), F.sum("uses")).alias("confidence"),
     )
-    eligible = names.where(~F.col("is_replaced") & (F.size("branch_words") == 0))
+
+
+def _leading_names(names: DataFrame) -> DataFrame:
+    """Per family, the ``new_name`` to bring its other names to, and whether the fixes already lead to it."""
+    eligible = names.where("NOT is_replaced AND size(branch_words) = 0")
     # A full name wins over the bare core, as in the existing fixes, unless it is a rarity beside it.
-    standing = F.col("uses") * F.when(F.size("form") > 1, 4).otherwise(1)
+    standing = F.expr("uses * if(size(form) > 1, 4, 1)")
     leaders = last_per_key(eligible, ["core"], ["is_target", standing, "name"])
-    return agreement.join(leaders.selectExpr("core", "name AS new_name", "form AS new_form", "is_target AS is_known"), "core")
+    return leaders.selectExpr("core", "name AS new_name", "form AS new_form", "is_target AS is_known")
+
+
+def _variant() -> Column:
+    """How a ``form`` differs from its family's ``new_form``; null if it looks like another business."""
+    extra = F.array_except("form", "new_form")
+    lacks_nothing = F.size(F.array_except("new_form", "form")) == 0
+    return (
+        F.when(F.size(extra) == 0, F.when(lacks_nothing, "spelling").otherwise("short_form"))
+        .when(F.size(F.array_except(extra, "branch_words")) == 0, "branch")
+        .when(lacks_nothing & (F.size("new_form") > 1), "branch")
+    )
 
 
 def propose_name_fixes(elements: DataFrame, name_fixes: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -88,30 +120,21 @@ def propose_name_fixes(elements: DataFrame, name_fixes: DataFrame, min_confidenc
     ``variant`` is ``spelling``, ``short_form`` or ``branch``; ``uses`` counts the elements that the rule would
     change. No proposal replaces a name that an existing fix starts from or leads to.
     """
-    in_fixes = name_fixes.unpivot([], ["old_name", "new_name"], "side", "name").dropna()
-    listed = _name_uses(elements).unionByName(in_fixes.withColumn("uses", F.lit(0)), allowMissingColumns=True)
-    formed = listed.withColumn("form", _form("name")).withColumn("form_id", F.md5(F.array_join("form", " ")))
-    formed = materialize(formed)
-    forms = formed.groupBy("form_id", "form").agg(F.sum("uses").alias("uses"))
-    cores = _cores(forms, _filler_words(name_fixes.dropna()))
-    uses = materialize(salted_join(formed, cores.where(F.col("core").isNotNull()), ["form_id"]))
-
+    in_fixes = name_fixes.unpivot([], ["old_name", "new_name"], "side", "name").dropna().withColumn("uses", F.lit(0))
+    uses = materialize(_with_cores(union_by_name([_name_uses(elements), in_fixes]), _filler_words(name_fixes)))
     names = uses.groupBy("core", "name", "form", "branch_words").agg(
-        F.sum("uses").alias("uses"),
-        F.bool_or(F.col("side").eqNullSafe("old_name")).alias("is_replaced"),
-        F.bool_or(F.col("side").eqNullSafe("new_name")).alias("is_target"),
+        F.expr("sum(uses) AS uses"),
+        F.expr("bool_or(side <=> 'old_name') AS is_replaced"),
+        F.expr("bool_or(side <=> 'new_name') AS is_target"),
     )
-    companies = _companies(uses, names).where(F.col("is_known") | (F.col("confidence") >= min_confidence))
-    extra_words, lacking_words = F.array_except("form", "new_form"), F.array_except("new_form", "form")
-    variant = (
-        F.when((F.size(extra_words) == 0) & (F.size(lacking_words) == 0), "spelling")
-        .when(F.size(extra_words) == 0, "short_form")
-        .when(F.size(F.array_except(extra_words, "branch_words")) == 0, "branch")
-        .when((F.size(lacking_words) == 0) & (F.size("new_form") > 1), "branch")
+    families = _agreement(uses).join(_leading_names(names), "core")
+    companies = families.where(F.col("is_known") | (F.col("confidence") >= min_confidence))
+    return (
+        salted_join(names.where("NOT is_replaced AND NOT is_target"), companies, ["core"], sized_by=uses)
+        .withColumn("variant", _variant())
+        .where("variant IS NOT NULL AND name != new_name")
+        .selectExpr("name AS old_name", "new_name", "variant", "trade", "uses", "confidence")
     )
-    candidates = salted_join(names.where("NOT is_replaced AND NOT is_target"), companies, ["core"], sized_by=uses)
-    proposals = candidates.select(F.col("name").alias("old_name"), "new_name", variant.alias("variant"), "trade", "uses", "confidence")
-    return proposals.where(F.col("variant").isNotNull() & (F.col("old_name") != F.col("new_name")))
 
 
 def learn_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.geo import grid_index
 from streetmill.functions.text import matches
-from streetmill.learning.training import is_train, mean_over_test, report_quality, with_split
+from streetmill.learning.training import mean_over_test, report_quality, split_rows
 from streetmill.operators.ordering import last_per_key
 from streetmill.operators.proximity import nearest
 from streetmill.operators.skew import salted_join
@@ -49,12 +49,13 @@ def predict_postcodes(spark: SparkSession, data_dir: str, output: str | None = N
     tables = Tables(spark, data_dir)
     is_postcode = has_key("postcode", "addr") & matches(F.col("tag_value"), f"[0-9]{{{POSTCODE_DIGITS}}}")
     tagged = pivot_tags(tables["nodes_tags"], actual=is_postcode, amenity=has_key("amenity")).drop("amenity")
-    places = materialize(with_split(tagged.join(located_nodes(tables["nodes"]), "id"), "actual", "id"))
-    prototypes = materialize(postcode_prototypes(places.where(is_train()).withColumnRenamed("actual", "postcode")))
+    places = split_rows(tagged.join(located_nodes(tables["nodes"]), "id"), label="actual", group="id")
+    prototypes = materialize(postcode_prototypes(places.train.withColumnRenamed("actual", "postcode")))
     predictions, quality = materialize_measured(
-        with_predicted_postcode(places, prototypes).select("id", "split", "actual", "predicted"),
-        accuracy=mean_over_test(F.expr("actual = predicted")),
+        with_predicted_postcode(places.rows, prototypes).select("id", "split", "actual", "predicted"),
+        accuracy=mean_over_test("actual = predicted"),
     )
-    store = TableStore(spark, output_path(spark, output, "postcode-model")).commit({"prototypes": prototypes}, **quality)
-    report_quality(store.root, quality)
+    output = output_path(spark, output, "postcode-model")
+    TableStore(spark, output).commit({"prototypes": prototypes}, **quality)
+    report_quality(output, quality)
     return predictions

@@ -8,15 +8,16 @@ from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetmill.functions.cleaning import NAME_KEYS
 from streetmill.functions.text import words
-from streetmill.learning.training import Quality, is_train, mean_over_test, publish_model, with_chance, with_split
+from streetmill.learning.training import Quality, mean_over_test, publish_model, split_rows, with_chance
 from streetmill.operators.tag_queries import has_key, has_tag, most_frequent
 from streetmill.sources.scratch import materialize_measured, output_path
 from streetmill.sources.tables import Tables
 
 # Terms are hashed into this many buckets, which bounds a node's term set however many tags it has.
 _TERM_BUCKETS = 1 << 20
-# These bound the models: their vocabulary, and the amenities that can be suggested.
+# These bound the size of a model: its vocabulary, and the amenities that it can suggest.
 _VOCABULARY = 1 << 15
 _AMENITIES = 256
 
@@ -24,28 +25,38 @@ _AMENITIES = 256
 def node_terms(tags: DataFrame, hidden_key: str, **aggregates: Column) -> DataFrame:
     """Per node, the ``terms`` a model may see: its keys, its key-value pairs and the words of its names.
 
-    Rows with ``hidden_key``, in any namespace, give no terms. Further aggregates see all rows.
+    Rows with ``hidden_key``, in any namespace, give no terms. The further aggregates see every row at least once.
     """
-    key = F.concat_ws(":", "tag_type", "tag_key")
-    name_words = F.when(F.col("tag_key").isin("name", "brand", "operator"), words(F.col("tag_value")))
-    terms = F.concat(F.array(F.concat(key, F.lit("=*")), F.concat_ws("=", key, "tag_value")), F.coalesce(name_words, F.array()))
-    rows = tags.where(F.col("id").isNotNull()).withColumn("term", F.explode_outer(F.when(F.col("tag_key") != hidden_key, terms)))
-    bucket = F.when(F.col("term").isNotNull(), F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS)))
-    # A term that every node has keeps the vocabulary from being empty.
-    collected = F.array_append(F.collect_set(bucket).cast("array<string>"), "node").alias("terms")
-    return rows.groupBy("id").agg(collected, *(value.alias(name) for name, value in aggregates.items()))
-
-
-def _vectorizer(train_rows: int, min_nodes: int) -> CountVectorizer:
-    least = float(min(min_nodes, train_rows))
+    key, value = F.concat_ws(":", "tag_type", "tag_key"), F.col("tag_value")
+    of_tag = F.array(F.concat(key, F.lit("=*")), F.concat_ws("=", key, value))
+    terms = F.when(F.col("tag_key").isin(*NAME_KEYS), F.concat(of_tag, words(value))).otherwise(of_tag)
+    buckets = F.expr(f"collect_set(nvl2(term, pmod(xxhash64(term), {_TERM_BUCKETS}), NULL))").cast("array<string>")
+    return (
+        tags.where("id IS NOT NULL")
+        .withColumn("term", F.explode_outer(F.when(F.col("tag_key") != hidden_key, terms)))
+        .groupBy("id")
+        .agg(
+            # A term that every node has keeps the vocabulary from being empty.
+            F.array_append(buckets, "node").alias("terms"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+    )
+
+
+def _vectorizer(train_count: int, min_nodes: int) -> CountVectorizer:
+    least = float(min(min_nodes, train_count))
     return CountVectorizer(inputCol="terms", outputCol="features", minDF=least, vocabSize=_VOCABULARY, binary=True)
 
 
-def _fit_amenities(train: DataFrame, train_rows: int) -> PipelineModel:
+def _fit_amenities(train: DataFrame, train_count: int) -> PipelineModel:
     amenities = [row.actual for row in most_frequent(train, "actual", _AMENITIES).collect()]
-    labelled = train.withColumn("label", F.array_position(F.lit(amenities), F.col("actual")) - 1).where("label >= 0")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=amenities)
-    return Pipeline(stages=[_vectorizer(train_rows, 3), NaiveBayes(smoothing=0.1), naming]).fit(labelled)
+    label = F.array_position(F.lit(amenities), F.col("actual")) - 1
+    stages = [
+        _vectorizer(train_count, min_nodes=3),
+        NaiveBayes(smoothing=0.1),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=amenities),
+    ]
+    return Pipeline(stages=stages).fit(train.withColumn("label", label).where("label >= 0"))
 
 
 def suggest_amenities(model: PipelineModel, tags: DataFrame) -> DataFrame:
@@ -58,27 +69,29 @@ def predict_amenity(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Every fifth labelled node is held out. The model is published with its accuracy on those.
     """
-    nodes = node_terms(
+    described = node_terms(
         Tables(spark, data_dir)["nodes_tags"],
         "amenity",
         actual=F.min(F.when(has_key("amenity"), F.col("tag_value"))),
         is_named=F.bool_or(has_key("name")),
     )
-    nodes, counted = materialize_measured(with_split(nodes.where("is_named"), "actual", "id"), train=F.count_if(is_train()))
-    model = _fit_amenities(nodes.where(is_train()), counted["train"]) if counted["train"] else None
+    nodes = split_rows(described.where("is_named"), label="actual", group="id")
+    model = _fit_amenities(nodes.train, nodes.train_count) if nodes.train_count else None
 
-    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
-        guessed = saved.transform(nodes) if saved else nodes.withColumn("predicted", F.lit(None).cast("string"))
-        accuracy = mean_over_test(F.expr("actual = predicted"))
-        return materialize_measured(guessed.select("id", "split", "actual", "predicted"), accuracy=accuracy)
+    def evaluate(fitted: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        guesses = fitted.transform(nodes.rows) if fitted else nodes.rows.withColumn("predicted", F.expr("string(NULL)"))
+        accuracy = mean_over_test("actual = predicted")
+        return materialize_measured(guesses.select("id", "split", "actual", "predicted"), accuracy=accuracy)
 
     return publish_model(spark, model, output_path(spark, output, "amenity-model"), evaluate)
 
 
-def _fit_access(train: DataFrame, train_rows: int) -> PipelineModel:
-    # Few rows need strong shrinkage to keep the probabilities honest; many rows need hardly any.
-    regression = LogisticRegression(family="binomial", regParam=min(1.0, 300 / train_rows), maxIter=30, tol=1e-4)
-    stages = [_vectorizer(train_rows, max(25, train_rows // 1000)), regression]
+def _fit_access(train: DataFrame, train_count: int) -> PipelineModel:
+    # Rare terms say nothing reliable about access, and few rows need strong shrinkage to keep the chances honest.
+    stages = [
+        _vectorizer(train_count, min_nodes=max(25, train_count // 1000)),
+        LogisticRegression(family="binomial", regParam=min(1.0, 300 / train_count), maxIter=30, tol=1e-4),
+    ]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("actual").cast("double")))
 
 
@@ -93,19 +106,18 @@ def predict_wheelchair_access(spark: SparkSession, data_dir: str, output: str |
     ``limited`` counts as not accessible. Every fifth labelled node is held out, and the model is published
     with its mean squared error on those.
     """
-    is_accessible = F.when(has_tag("wheelchair", "no", "limited", "yes"), F.col("tag_value") == "yes")
-    nodes = node_terms(
+    says_yes = F.when(has_tag("wheelchair", "no", "limited", "yes"), F.col("tag_value") == "yes")
+    described = node_terms(
         Tables(spark, data_dir)["nodes_tags"],
         "wheelchair",
-        actual=F.bool_and(is_accessible),
+        actual=F.bool_and(says_yes),
         is_place=F.bool_or(has_key("amenity")),
     )
-    nodes, counted = materialize_measured(with_split(nodes.where("is_place"), "actual", "id"), train=F.count_if(is_train()))
-    model = _fit_access(nodes.where(is_train()), counted["train"]) if counted["train"] else None
+    nodes = split_rows(described.where("is_place"), label="actual", group="id")
+    model = _fit_access(nodes.train, nodes.train_count) if nodes.train_count else None
 
-    def evaluate(saved: PipelineModel | None) -> tuple[DataFrame, Quality]:
-        chances = with_chance(saved, nodes, "probability").select("id", "split", "actual", "probability")
-        error = mean_over_test(F.expr("pow(probability - CAST(actual AS double), 2)"))
-        return materialize_measured(chances, mean_squared_error=error)
+    def evaluate(fitted: PipelineModel | None) -> tuple[DataFrame, Quality]:
+        chances = with_chance(fitted, nodes.rows, "probability").select("id", "split", "actual", "probability")
+        return materialize_measured(chances, mean_squared_error=mean_over_test("pow(probability - double(actual), 2)"))
 
     return publish_model(spark, model, output_path(spark, output, "access-model"), evaluate)

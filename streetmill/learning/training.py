@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.errors import StreetmillError
+from streetmill.sources.scratch import materialize_measured
 from streetmill.sources.versions import latest_version, new_version
 
 log = logging.getLogger(__name__)
@@ -20,18 +22,32 @@ HOLD_OUT_ONE_IN = 5
 Quality = dict[str, float | None]
 
 
-def with_split(rows: DataFrame, label: str, group: str) -> DataFrame:
-    """Add ``split``: ``unlabelled``, ``test`` where the number in ``group`` divides by five, else ``train``."""
-    split = F.when(F.col(label).isNull(), "unlabelled").when(F.col(group) % HOLD_OUT_ONE_IN == 0, "test")
-    return rows.withColumn("split", split.otherwise("train"))
+@dataclass(frozen=True)
+class Split:
+    """A written table of ``rows`` whose column ``split`` is ``train``, ``test`` or ``unlabelled``."""
+
+    rows: DataFrame
+    train_count: int
+    test_count: int
 
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("split = 'train'")
 
-def is_train() -> Column:
-    return F.col("split") == "train"
+
+def split_rows(rows: DataFrame, label: str, group: str) -> Split:
+    """Hold out the labelled rows whose number in ``group`` divides by five, so that every run tests on the same."""
+    split = F.when(F.col(label).isNull(), "unlabelled").when(F.col(group) % HOLD_OUT_ONE_IN == 0, "test")
+    table, counts = materialize_measured(
+        rows.withColumn("split", split.otherwise("train")),
+        train_count=F.expr("count_if(split = 'train')"),
+        test_count=F.expr("count_if(split = 'test')"),
+    )
+    return Split(table, **counts)
 
 
-def mean_over_test(value: Column) -> Column:
-    return F.avg(F.when(F.col("split") == "test", value.cast("double")))
+def mean_over_test(expression: str) -> Column:
+    return F.expr(f"avg(if(split = 'test', double({expression}), NULL))")
 
 
 def with_chance(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:

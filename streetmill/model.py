@@ -44,6 +44,11 @@ class Table:
     unique_id: bool = False
     parents: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def kind(self) -> str:
+        """The kind of element that the table's ``id`` belongs to."""
+        return "node" if self.name.startswith("nodes") else "way"
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())

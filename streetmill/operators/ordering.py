@@ -22,7 +22,8 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 
     The ranges are chosen anew by every action, so the result must be materialized before it is used.
     """
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str], values: dict[str, Column]) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 import itertools
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,6 +25,7 @@ MAX_DISTRICT_LINKS = 500_000
 
 # After this many passes their tables are written as one, to keep the plan short.
 _PASSES_PER_TABLE = 16
+_LINK = ("node_id", "next_id", "length")
 _LABELS = "node_id bigint, district int, distance double, source bigint"
 
 
@@ -40,21 +40,15 @@ def nearest_source(
     """
     links, link_count = materialize_counted(links)
     districts = task_count(links.sparkSession, link_count, max_district_links)
-    if districts > 1:
-        links = materialize(links.repartitionByRange(districts, *order).withColumn("district", F.spark_partition_id()))
+    if districts == 1:
+        links = links.selectExpr(*_LINK, "0 AS district")
     else:
-        links = links.withColumn("district", F.lit(0))
+        in_ranges = links.repartitionByRange(districts, *order)
+        links = materialize(in_ranges.selectExpr(*_LINK, "spark_partition_id() AS district"))
     homes = links.selectExpr("explode(array(node_id, next_id)) AS node_id", "district")
 
-    def relaxed(links: DataFrame, offers: DataFrame, known: DataFrame) -> DataFrame:
-        inbox = offers.withColumn("is_offer", F.lit(True)).union(known.withColumn("is_offer", F.lit(False)))
-        network, inbox = (rows.repartitionById(districts, "district").groupBy("district") for rows in (links, inbox))
-        return materialize(network.cogroup(inbox).applyInArrow(_relax, _LABELS))
-
-    starts = homes.join(sources, "node_id", "left_semi").selectExpr(
-        "node_id", "district + 0 AS district", "0.0D AS distance", "node_id AS source"
-    )
-    settled = improved = relaxed(links, starts, starts.limit(0))
+    starts = homes.join(sources, "node_id", "left_semi").selectExpr("*", "0.0D AS distance", "node_id AS source")
+    settled = improved = _run_districts(links, starts, starts.limit(0), districts)
     if districts == 1:
         return settled.drop("district")
 
@@ -62,28 +56,42 @@ def nearest_source(
     for passes in itertools.count(1):
         gates, behind = _compare_at_gates(gates, improved)
         if not behind:
-            return settled.groupBy("node_id").agg(F.min(F.struct("distance", "source")).alias("best")).select("node_id", "best.*")
+            break
         is_behind = f"district IN ({', '.join(map(str, behind))})"
         offers = gates.where("best.distance < distance").select("node_id", "district", "best.*")
-        improved = relaxed(links.where(is_behind), offers, settled.where(is_behind))
+        improved = _run_districts(links.where(is_behind), offers, settled.where(is_behind), districts)
         settled = settled.union(improved)
         if passes % _PASSES_PER_TABLE == 0:
             settled = materialize(settled)
+    return _shortest(settled, "node_id")
+
+
+def _shortest(labels: DataFrame, *keys: str) -> DataFrame:
+    return labels.groupBy(*keys).agg(F.expr("min(struct(distance, source)) AS label")).select(*keys, "label.*")
+
+
+def _run_districts(links: DataFrame, offers: DataFrame, known: DataFrame, districts: int) -> DataFrame:
+    """Let each district follow its offers, one district to a task. Returns the nodes that came closer."""
+    labels = offers.withColumn("is_offer", F.lit(True)).union(known.withColumn("is_offer", F.lit(False)))
+    network = links.repartitionById(districts, "district").groupBy("district")
+    inbox = labels.withColumnRenamed("district", "to").repartitionById(districts, "to").groupBy("to")
+    return materialize(network.cogroup(inbox).applyInArrow(_relax, _LABELS))
 
 
 def _gates(homes: DataFrame) -> DataFrame:
     """Each node that lies in several districts, once per district and not yet reached in any."""
-    shared = homes.distinct().withColumn("districts", F.count("*").over(Window.partitionBy("node_id")))
-    unreached = {"distance": F.lit(math.inf), "source": F.lit(None).cast("bigint")}
-    return materialize(shared.where("districts > 1").drop("districts").withColumns(unreached))
+    shared = homes.distinct().withColumn("homes", F.count("*").over(Window.partitionBy("node_id"))).where("homes > 1")
+    return materialize(shared.selectExpr("node_id", "district", "double('inf') AS distance", "bigint(NULL) AS source"))
 
 
 def _compare_at_gates(gates: DataFrame, improved: DataFrame) -> tuple[DataFrame, list[int]]:
     """Note the improved distances and each gate's ``best``. Also returns the districts that lag behind one."""
-    news = gates.select(improved.columns).union(improved.join(gates, "node_id", "left_semi"))
-    own = news.groupBy("node_id", "district").agg(F.min(F.struct("distance", "source")).alias("own"))
-    compared = own.select("node_id", "district", "own.*", F.min("own").over(Window.partitionBy("node_id")).alias("best"))
-    gates, measured = materialize_measured(compared, behind=F.expr("collect_set(if(best.distance < distance, district, NULL))"))
+    labels = gates.select(improved.columns).union(improved.join(gates, "node_id", "left_semi"))
+    best = F.min(F.struct("distance", "source")).over(Window.partitionBy("node_id"))
+    gates, measured = materialize_measured(
+        _shortest(labels, "node_id", "district").withColumn("best", best),
+        behind=F.expr("collect_set(if(best.distance < distance, district, NULL))"),
+    )
     return gates, measured["behind"]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.operators.sizing import reusable
@@ -96,10 +96,10 @@ def _points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str]) ->
     def cell(axis: str, coordinate: str) -> str:
         return f"floor({coordinate} / pow({_CELL_RATIO}, power_{axis}))"
 
-    powers = {
-        f"power_{axis}": F.expr(f"int(greatest(rint(log({_CELL_RATIO}, max_{axis} - min_{axis})), {_FINEST_CELL_POWER}))")
-        for axis in axes
-    }
+    def nearest_power(axis: str) -> Column:
+        return F.expr(f"int(greatest(rint(log({_CELL_RATIO}, max_{axis} - min_{axis})), {_FINEST_CELL_POWER}))")
+
+    powers = {f"power_{axis}": nearest_power(axis) for axis in axes}
     filed, measured = materialize_measured(boxes.withColumns(powers), grids=F.collect_set(F.array(*powers)))
     grids = ", ".join(f"({lat} AS power_lat, {lon} AS power_lon)" for lat, lon in measured["grids"] or [(0, 0)])
     visits = points.selectExpr("*", f"inline(array({grids}))")

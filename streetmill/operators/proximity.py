@@ -94,9 +94,11 @@ def _leaves(targets: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int]:
 
 def _boxes(leaves: DataFrame, on: Sequence[str], span: int) -> DataFrame:
     """The extent of each run of ``span`` leaves, and the position of one target from its middle."""
-    extents = ("min({0}) AS min_{0}", "max({0}) AS max_{0}", f"min_by({{0}}, (leaf + {span // 2}) % {span}) AS some_{{0}}")
-    runs = leaves.groupBy(*on, F.expr(f"leaf div {span} AS box"))
-    boxes = runs.agg(*(F.expr(extent.format(axis)) for extent in extents for axis in _AXES))
+    from_middle = f"(leaf + {span // 2}) % {span}"
+    boxes = leaves.groupBy(*on, F.expr(f"leaf div {span} AS box")).agg(
+        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES),
+        *(F.expr(f"min_by({axis}, {from_middle}) AS some_{axis}") for axis in _AXES),
+    )
     return boxes.withColumn("parent", F.expr(f"box div {_FANOUT}"))
 
 

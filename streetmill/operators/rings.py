@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.geo import EARTH_RADIUS_M, distance_m
 from streetmill.operators.polygons import points_in_rings
+from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import salted_join
 
 RING = ["relation_id", "ring"]
@@ -65,25 +66,32 @@ def ring_ways(members: DataFrame) -> DataFrame:
     ``members`` has ``relation_id``, ``member_pos`` and ``node_refs``. A ring is named after its first member.
     Only the two ends of open ways are gathered per relation, which is no more than its own member list.
     """
-    first, last = F.get("node_refs", 0), F.try_element_at("node_refs", F.lit(-1))
-    closed = members.where(first == last).withColumns({"ring": F.col("member_pos"), "step": F.lit(0)})
-    open_ways = members.where(first != last)
-    ends = open_ways.groupBy("relation_id").agg(
-        F.sort_array(F.collect_list(F.struct("member_pos", first.alias("first"), last.alias("last")))).alias("ends")
-    )
+    ways = members.selectExpr("*", "get(node_refs, 0) AS first", "try_element_at(node_refs, -1) AS last")
+    closed = ways.where("first = last").selectExpr(*members.columns, "member_pos AS ring", "0 AS step")
+    open_ways = ways.where("first != last")
+
     place = F.arrow_udf(_placements, "array<struct<member_pos: int, ring: int, step: int, backwards: boolean>>")
-    placed = open_ways.join(ends.select("relation_id", F.inline(place("ends"))), ["relation_id", "member_pos"])
-    turned = placed.withColumn("node_refs", F.when(F.col("backwards"), F.reverse("node_refs")).otherwise(F.col("node_refs")))
-    return closed.unionByName(turned.drop("backwards"))
+    placements = (
+        open_ways.groupBy("relation_id")
+        .agg(F.sort_array(F.collect_list(F.struct("member_pos", "first", "last"))).alias("ends"))
+        .select("relation_id", F.inline(place("ends")))
+    )
+    stitched = open_ways.join(placements, ["relation_id", "member_pos"])
+    turned = stitched.withColumn("node_refs", F.expr("if(backwards, reverse(node_refs), node_refs)"))
+    return closed.union(turned.select(closed.columns))
 
 
 def ring_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """The sides of all rings in order of ``step`` and ``index``; an end without a located node is null."""
-    refs = ways.select(*RING, "step", "member_role", F.posexplode("node_refs").alias("index", "node_id"))
+    refs = reusable(ways).select(*RING, "step", "member_role", F.posexplode("node_refs").alias("index", "node_id"))
+    # A window holds the nodes of one way, which came from a single input row.
     along = Window.partitionBy(*RING, "step").orderBy("index")
-    corners = salted_join(refs, nodes, ["node_id"], "left").withColumn("next", F.lead(F.struct("lat", "lon")).over(along))
-    return corners.where(F.col("next").isNotNull()).selectExpr(
-        *RING, "step", "member_role", "index", "lat AS lat_a", "lon AS lon_a", "next.lat AS lat_b", "next.lon AS lon_b"
+    ends = ["lat AS lat_a", "lon AS lon_a", "next.lat AS lat_b", "next.lon AS lon_b"]
+    return (
+        salted_join(refs, nodes, ["node_id"], "left")
+        .withColumn("next", F.lead(F.struct("lat", "lon")).over(along))
+        .where("next IS NOT NULL")
+        .selectExpr(*RING, "step", "member_role", "index", *ends)
     )
 
 
@@ -107,13 +115,20 @@ def nest_rings(rings: DataFrame, edges: DataFrame) -> DataFrame:
 
     A ring inside an odd number of its relation's other rings is a hole in the smallest of them.
     """
-    sizes = rings.select(*RING, "area_m2", "corners", F.count("*").over(Window.partitionBy("relation_id")).alias("of"))
-    sides = edges.join(sizes.where("of > 1"), RING).withColumn("ring", F.struct("area_m2", F.col("ring").alias("name")))
+    sizes = rings.withColumn("ring_count", F.count("*").over(Window.partitionBy("relation_id")))
+    # With its area in front, a ring compares as smaller than any ring that can enclose it.
+    sides = edges.join(sizes.where("ring_count > 1"), RING).withColumn("ring", F.expr("struct(area_m2, ring AS name)"))
     corners = sides.selectExpr("relation_id", "ring AS own", "corners", "step", "index", "lat_a AS lat", "lon_a AS lon")
-    inside = points_in_rings(corners, sides.select(*RING, "lat_a", "lon_a", "lat_b", "lon_b"), on=["relation_id"])
-    enclosures = inside.where("own < ring").groupBy(*RING, "own", "corners").count().where("count = corners")
-    depths = enclosures.groupBy("relation_id", F.col("own.name").alias("inner")).agg(
-        (F.count("*") % 2 == 1).alias("is_hole"), F.min("ring")["name"].alias("around")
+    outlines = sides.select(*RING, "lat_a", "lon_a", "lat_b", "lon_b")
+    enclosed = (
+        points_in_rings(corners, outlines, on=["relation_id"])
+        .where("own < ring")
+        .groupBy(*RING, "own")
+        .agg(F.expr("count(*) = max(corners) AS holds_every_corner"))
+        .where("holds_every_corner")
+        .groupBy("relation_id", "own.name")
+        .agg(F.expr("count(*) % 2 = 1 AS is_hole"), F.expr("min(ring).name AS around"))
+        .withColumnRenamed("name", "ring")
     )
-    nested = rings.join(depths.withColumnRenamed("inner", "ring"), RING, "left").fillna(False, "is_hole")
-    return nested.withColumn("polygon", F.when(F.col("is_hole"), F.col("around")).otherwise(F.col("ring"))).drop("around")
+    nested = rings.join(enclosed, RING, "left").fillna(False, "is_hole")
+    return nested.withColumn("polygon", F.expr("if(is_hole, around, ring)")).drop("around")

@@ -1,7 +1,8 @@
-"""From raw elements to cleaned records and to the five tables. None of these steps needs a shuffle."""
+"""From raw elements to cleaned records and to the five tables. With few name fixes, nothing here shuffles."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,14 +58,9 @@ def with_clean_tags(elements: DataFrame, name_fixes: DataFrame, rules: CleaningR
     """Replace each element's raw ``tags`` by the list of its cleaned ones, in order."""
     fixes = name_fixes.take(MAX_INLINE_FIXES + 1)
     if len(fixes) > MAX_INLINE_FIXES:
-        rows = clean_tag_rows(explode_tags(elements, "element_pos"), name_fixes, rules)
-        # Each list came from a single input row, which bounds its length.
-        entry = F.struct("tag_pos", F.struct("tag_key", "tag_value", "tag_type").alias("tag"))
-        lists = rows.groupBy("element_pos").agg(F.sort_array(F.collect_list(entry))["tag"].alias("cleaned"))
-        joined = elements.join(lists, "element_pos", "left")
-        return joined.withColumn("tags", F.coalesce("cleaned", F.array())).drop("cleaned")
-
-    old_names, new_names = (F.lit([fix[name] for fix in fixes]).cast("array<string>") for name in ("old_name", "new_name"))
+        return _with_regrouped_tags(elements, name_fixes, rules)
+    old_names = F.lit([fix.old_name for fix in fixes]).cast("array<string>")
+    new_names = F.lit([fix.new_name for fix in fixes]).cast("array<string>")
     lookup = F.map_from_arrays(old_names, new_names)
 
     def cleaned(tag: Column) -> Column:
@@ -75,6 +71,15 @@ def with_clean_tags(elements: DataFrame, name_fixes: DataFrame, rules: CleaningR
     return elements.withColumn("tags", F.coalesce(F.transform(kept, cleaned), F.array()))
 
 
+def _with_regrouped_tags(elements: DataFrame, name_fixes: DataFrame, rules: CleaningRules) -> DataFrame:
+    rows = clean_tag_rows(explode_tags(elements, "element_pos"), name_fixes, rules)
+    # Each list came from a single input row, which bounds its length.
+    entry = F.expr("struct(tag_pos, struct(tag_key, tag_value, tag_type) AS tag)")
+    lists = rows.groupBy("element_pos").agg(F.sort_array(F.collect_list(entry))["tag"].alias("cleaned"))
+    joined = elements.join(lists, "element_pos", "left")
+    return joined.withColumn("tags", F.coalesce("cleaned", F.array())).drop("cleaned")
+
+
 def _cleaned_fields(key: Column, value: Column, fixed_name: Column, rules: CleaningRules) -> list[Column]:
     return [
         tag_key(key).alias("tag_key"),
@@ -132,10 +137,14 @@ def typed_tables(tables: MapTables) -> MapTables:
     }
 
 
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """All parts below each other; columns that a part lacks are null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def stack(tables: MapTables) -> DataFrame:
-    """All tables below each other with their ``table_name``; columns that a table lacks are null."""
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    """All tables below each other, with their ``table_name``."""
+    return union_by_name(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
 def as_exported(stacked: DataFrame) -> DataFrame:

@@ -39,19 +39,17 @@ def _gap_keys(forms: DataFrame) -> DataFrame:
     "ca_e" is a key of "cafe", "cake" and "cae". A key is a digest of the text on both sides of its gap. The
     text outside the gap's segment is digested once per segment, which keeps long names affordable.
     """
-    form, start, width, gap = F.col("form"), F.col("start"), F.col("width"), F.col("gap")
-    segments = (
-        forms.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(form), F.lit(_SEGMENT_CHARS))))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .select(
+    return (
+        forms.withColumn("start", F.expr(f"explode(sequence(0, length(form), {_SEGMENT_CHARS}))"))
+        .withColumn("width", F.expr("explode(array(0, 1))"))
+        .selectExpr(
             "place",
             "width",
-            F.substr(form, start + 1, width + (_SEGMENT_CHARS - 1)).alias("segment"),
-            F.concat(F.md5(F.left(form, start)), F.md5(F.substr(form, start + width + _SEGMENT_CHARS))).alias("outside"),
+            f"substr(form, start + 1, {_SEGMENT_CHARS} - 1 + width) AS segment",
+            f"md5(left(form, start)) || md5(substr(form, start + {_SEGMENT_CHARS} + width)) AS outside",
         )
-        .where(F.length("segment") >= width)
+        .where("length(segment) >= width")
+        .withColumn("gap", F.expr("explode(sequence(0, length(segment) - width))"))
+        .withColumn("inside", F.expr("gap || ':' || left(segment, gap) || substr(segment, gap + width + 1)"))
+        .selectExpr("place", "unhex(md5(outside || inside)) AS gap_key")
     )
-    segment = F.col("segment")
-    around = F.concat_ws(":", "outside", gap.cast("string"), F.left(segment, gap), F.substr(segment, gap + width + 1))
-    gaps = segments.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(segment) - width)))
-    return gaps.select("place", F.unhex(F.md5(around)).alias("gap_key"))

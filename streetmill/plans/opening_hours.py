@@ -61,11 +61,11 @@ def status_at(
     """
 
     def describe(moment: datetime) -> Column:
-        today, yesterday = (hours.describe_day(day, is_holiday(day)) for day in (moment.date(), moment.date() - timedelta(1)))
+        today, yesterday = moment.date(), moment.date() - timedelta(days=1)
         return F.struct(
             F.lit(moment.isoformat(timespec="minutes")).alias("local_time"),
-            today.alias("today"),
-            yesterday.alias("yesterday"),
+            hours.describe_day(today, is_holiday(today)).alias("today"),
+            hours.describe_day(yesterday, is_holiday(yesterday)).alias("yesterday"),
             F.lit(60 * moment.hour + moment.minute).alias("minute"),
         )
 

@@ -42,8 +42,9 @@ def places_table(spark: SparkSession, data_dir: str, output: str | None = None)
     corners = members_of(tables["ways_nodes"], amenity_ways).select("id", "node_id").distinct()
     placed = salted_join(corners, located_nodes(tables["nodes"], "node_id"), ["node_id"], sized_by=tables["ways_nodes"])
     centres = placed.groupBy("id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-    rows = with_kinds(places(tables["nodes_tags"], located_nodes(tables["nodes"])), places(tables["ways_tags"], centres))
-    return publish_table(rows, output_path(spark, output, "places"), "places")
+    on_nodes = places(tables["nodes_tags"], located_nodes(tables["nodes"]))
+    on_ways = places(tables["ways_tags"], centres)
+    return publish_table(with_kinds(on_nodes, on_ways), output_path(spark, output, "places"), "places")
 
 
 def wheelchair_by_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ def node_density_grid(spark: SparkSession, data_dir: str, cell_degrees: float =
     tables = Tables(spark, data_dir)
     amenities = _amenity_nodes(tables).withColumn("is_amenity", F.lit(True))
     nodes = tables["nodes"].where(is_located()).join(amenities, "id", "left")
-    cells = nodes.groupBy(grid_index("lat", cell_degrees).alias("cell_y"), grid_index("lon", cell_degrees).alias("cell_x"))
-    return cells.agg(
+    cell = grid_index("lat", cell_degrees).alias("cell_y"), grid_index("lon", cell_degrees).alias("cell_x")
+    return nodes.groupBy(*cell).agg(
         F.count("*").alias("node_count"),
         F.count("is_amenity").alias("amenity_count"),
         F.count_distinct("uid").alias("users"),
@@ -121,26 +122,32 @@ def place_clusters(spark: SparkSession, data_dir: str, radius_m: float = 50.0, m
     return dense_clusters(places, radius_m, min_places)
 
 
-def postcode_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located address's postcode against those of the postal areas it lies in.
-
-    The ``status`` is ``match``, ``mismatch``, or ``outside`` every area. Only closed rings whose nodes are all
-    located count as areas.
-    """
-    tables = Tables(spark, data_dir)
+def _postal_area_edges(tables: Tables) -> DataFrame:
+    """The sides of the postal boundaries that are closed and fully located; ``ring`` holds way id and ``code``."""
     tagged = pivot_tags(tables["ways_tags"], boundary=has_tag("boundary", "postal_code"), code=has_key("postal_code"))
     areas = tagged.dropna()
     points = materialize(way_points(members_of(tables["ways_nodes"], areas), tables["nodes"]))
     rings = measure_ways(points).where("is_closed AND missing_count = 0").join(areas, "id").select("id", "code")
-    edges = salted_join(points.where(F.col("next").isNotNull()), rings, ["id"]).selectExpr(
+    return salted_join(points.where("next IS NOT NULL"), rings, ["id"]).selectExpr(
         "struct(id, code) AS ring", "lat AS lat_a", "lon AS lon_a", "next.lat AS lat_b", "next.lon AS lon_b"
     )
 
+
+def postcode_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located address's postcode against those of the postal areas it lies in.
+
+    The ``status`` is ``match``, ``mismatch``, or ``outside`` every area. Only closed rings whose nodes are all
+    located count as areas.
+    """
+    tables = Tables(spark, data_dir)
     postcodes = values_of(tables["nodes_tags"], "postcode", "addr")
     addresses = materialize(salted_join(postcodes, located_nodes(tables["nodes"]), ["id"]))
-    inside = points_in_rings(addresses, edges).select("id", "postcode", "ring.code")
-    per_address = inside.unionByName(addresses.select("id", "postcode"), allowMissingColumns=True).groupBy("id", "postcode")
-    codes = F.col("area_codes")
-    status = F.when(F.size(codes) == 0, "outside").when(F.array_contains(codes, F.col("postcode")), "match")
-    listed = per_address.agg(F.sort_array(F.collect_set("code")).alias("area_codes"))
-    return listed.withColumn("status", status.otherwise("mismatch"))
+    inside = points_in_rings(addresses, _postal_area_edges(tables))
+    status = "if(size(area_codes) = 0, 'outside', if(array_contains(area_codes, postcode), 'match', 'mismatch'))"
+    return (
+        inside.select("id", "postcode", "ring.code")
+        .union(addresses.selectExpr("id", "postcode", "NULL"))
+        .groupBy("id", "postcode")
+        .agg(F.sort_array(F.collect_set("code")).alias("area_codes"))
+        .withColumn("status", F.expr(status))
+    )

@@ -1,113 +1,34 @@
-"""Relations: what they contain, and the areas they outline."""
+"""What relations contain."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.functions.text import as_decimal, version_rank
-from streetmill.functions.xml import plain_decimal
 from streetmill.operators.closure import shortest, transitive_closure
 from streetmill.operators.ordering import last_per_key
-from streetmill.operators.rings import RING, measure_rings, nest_rings, ring_edges, ring_ways
 from streetmill.operators.shaping import of_kind
-from streetmill.operators.skew import pairing_join, salted_join
-from streetmill.operators.ways import located_nodes
-from streetmill.sources.scratch import materialize, output_path
-from streetmill.sources.store import TableStore
+from streetmill.operators.skew import pairing_join
+from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables
 
-AREA_TYPES = ("multipolygon", "boundary")
-
-# An outline with more corners than this is too large for one text value, and is found in area_corners only.
-MAX_WKT_CORNERS = 200_000
-
 
 def relation_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node, way and relation that a relation contains, directly or through others, with its least depth.
 
     Of repeated relations the last in the document counts. A relation on a loop contains itself.
     """
-    relations = of_kind(Tables(spark, data_dir)["raw_elements"], "relation").where(F.col("id").isNotNull())
-    latest = last_per_key(relations.select("id", "element_pos", "members"), ["id"], ["element_pos"])
-    listed = latest.select(F.col("id").alias("relation_id"), F.inline("members")).drop("member_role")
-    members = materialize(listed.dropna().distinct())
-
-    # Only the links between relations are iterated; the far more numerous other members are joined once.
-    links = members.where(F.col("member_kind") == "relation").selectExpr("relation_id AS parent", "member_ref AS child")
-    inherited = pairing_join(transitive_closure(links), members.withColumnRenamed("relation_id", "child"), ["child"])
-    direct = members.withColumn("depth", F.lit(1))
-    return shortest(direct.union(inherited.select("parent", "member_kind", "member_ref", F.col("depth") + 1)))
-
-
-def _tag(key: str) -> Column:
-    return F.get(F.filter("tags", lambda tag: tag["k"] == key), 0)["v"].alias(key)
-
-
-def _newest(elements: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
-    copies = of_kind(elements, kind).where(F.col("id").isNotNull())
-    ranked = copies.select("id", version_rank(F.col("version_no")).alias("rank"), "element_pos", *columns)
-    return last_per_key(ranked, ["id"], ["rank", "element_pos"]).drop("rank", "element_pos")
-
-
-def assemble_relation_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stitch the ways of multipolygon and boundary relations into polygons with holes, and measure them.
-
-    One row per relation. Its ``status`` is ``complete``, ``partial`` if some ways are missing, lack nodes or
-    close no ring, or ``broken`` if no ring is left. ``role_conflicts`` counts rings whose inner or outer role
-    the geometry contradicts. Publishes these rows as ``areas``, and every corner in order as ``area_corners``.
-    """
-    elements = Tables(spark, data_dir)["raw_elements"]
-    relations = _newest(elements, "relation", "members", _tag("type"), _tag("name")).where(F.col("type").isin(*AREA_TYPES))
-    way_members = F.filter("members", lambda member: member["member_kind"] == "way")
-    relations = materialize(relations.select(F.col("id").alias("relation_id"), "name", way_members.alias("members")))
-
-    listed = relations.select("relation_id", F.posexplode("members").alias("member_pos", "member"))
-    members = listed.groupBy("relation_id", F.col("member.member_ref").alias("id")).agg(
-        F.min("member_pos").alias("member_pos"), F.min_by("member.member_role", "member_pos").alias("member_role")
-    )
-    ways = materialize(salted_join(members, _newest(elements, "way", "node_refs"), ["id"]))
-    nodes = _newest(elements, "node", *(as_decimal(F.col(axis)).alias(axis) for axis in ("lat", "lon")))
-    edges = materialize(ring_edges(materialize(ring_ways(ways)), located_nodes(nodes, "node_id")))
-    rings = materialize(nest_rings(materialize(measure_rings(edges)), edges))
-
-    corners = edges.join(rings, RING).selectExpr(*RING, "polygon", "is_hole", "step", "index", "lat_a AS lat", "lon_a AS lon")
-    areas = _summaries(relations, rings).join(_outlines(corners, rings), "relation_id", "left")
-    store = TableStore(spark, output_path(spark, output, "areas"))
-    return store.commit({"areas": areas, "area_corners": corners}).read("areas")
-
-
-def _summaries(relations: DataFrame, rings: DataFrame) -> DataFrame:
-    is_hole = F.col("is_hole")
-    totals = rings.groupBy("relation_id").agg(
-        F.count_if(~is_hole).alias("polygons"),
-        F.count_if(is_hole).alias("holes"),
-        F.count_if(is_hole != F.col("marked_inner")).alias("role_conflicts"),
-        F.sum("ways").alias("used_ways"),
-        F.sum(F.when(is_hole, -1).otherwise(1) * F.col("area_m2")).alias("area_m2"),
-        F.sum("perimeter_m").alias("perimeter_m"),
+    relations = of_kind(Tables(spark, data_dir)["raw_elements"], "relation").where("id IS NOT NULL")
+    members = materialize(
+        last_per_key(relations.select("id", "element_pos", "members"), ["id"], ["element_pos"])
+        .selectExpr("id AS relation_id", "inline(members)")
+        .drop("member_role")
+        .dropna()
+        .distinct()
     )
-    counts = ["polygons", "holes", "role_conflicts"]
-    listed_ways = F.coalesce(F.array_size(F.array_distinct("members.member_ref")), F.lit(0))
-    unused = (listed_ways - F.col("used_ways")).alias("unused_ways")
-    status = F.when(F.col("polygons") == 0, "broken").when(unused > 0, "partial").otherwise("complete")
-    joined = relations.join(totals, "relation_id", "left").fillna(0, [*counts, "used_ways"])
-    return joined.select("relation_id", "name", status.alias("status"), *counts, unused, "area_m2", "perimeter_m")
 
-
-def _outlines(corners: DataFrame, rings: DataFrame) -> DataFrame:
-    """Each relation's polygons as ``wkt``, well-known text, for the relations small enough to have one."""
-
-    def bracketed(parts: Column) -> Column:
-        return F.concat(F.lit("("), F.array_join(parts, ", "), F.lit(")")).alias("text")
-
-    def in_order(*order: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
-
-    small = rings.groupBy("relation_id").agg(F.sum("corners").alias("size")).where(F.col("size") <= MAX_WKT_CORNERS)
-    text = F.concat_ws(" ", plain_decimal(F.col("lon")), plain_decimal(F.col("lat")))
-    points = corners.join(small, "relation_id", "left_semi").withColumn("text", text).repartition("relation_id")
-    around = in_order("step", "index")
-    loops = points.groupBy(*RING, "polygon", "is_hole").agg(bracketed(F.array_append(around, around[0])))
-    polygons = loops.groupBy("relation_id", "polygon").agg(bracketed(in_order("is_hole", "ring")))
-    return polygons.groupBy("relation_id").agg(F.concat(F.lit("MULTIPOLYGON "), bracketed(in_order("polygon"))).alias("wkt"))
+    # Only the links between relations are iterated; the far more numerous other members are joined once.
+    links = members.where("member_kind = 'relation'").selectExpr("relation_id AS parent", "member_ref AS child")
+    nested = pairing_join(transitive_closure(links), members.withColumnRenamed("relation_id", "child"), ["child"])
+    inherited = nested.selectExpr("parent", "member_kind", "member_ref", "depth + 1")
+    return shortest(members.withColumn("depth", F.lit(1)).union(inherited))

@@ -59,4 +59,5 @@ def with_kinds(of_nodes: DataFrame, of_ways: DataFrame) -> DataFrame:
 def default_name_fixes(spark: SparkSession, rules: CleaningRules) -> DataFrame:
     """The handful of built-in name fixes as a table."""
     fixes = dict(rules.default_name_fixes)
-    return spark.createDataFrame(pa.table({"old_name": list(fixes), "new_name": list(fixes.values())}), SCHEMAS["name_fixes"])
+    table = pa.table({"old_name": list(fixes), "new_name": list(fixes.values())})
+    return spark.createDataFrame(table, SCHEMAS["name_fixes"])

@@ -31,7 +31,7 @@ def keep_hourly_edits(edits: DataFrame, output: str, *, follow: bool = False) ->
         "edit_id",
         "edit_op",
         "uid",
-        F.timestamp_seconds(time_slot(F.col("edited_at"), 3600) * 3600).alias("hour_start"),
+        F.timestamp_seconds(time_slot("edited_at", 3600) * 3600).alias("hour_start"),
         (delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("is_late"),
     )
     # As text, the author of anonymous edits is a key like any other.
@@ -77,35 +77,44 @@ def keep_edit_sessions(
     """
 
     def extend(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        arrived = arrived.withColumn("slot", time_slot(F.col("edited_at"), gap_seconds))
-        spans = arrived.groupBy("uid", "slot").agg(
-            F.min("edited_at").alias("start"), F.max("edited_at").alias("end"), F.count("*").alias("edits")
-        )
-        spans = spans.select("uid", "start", "end", "edits", F.lit(True).alias("is_new"))
-        if "sessions" in store:
-            count, first_slot = arrived.agg(F.count("*"), F.min("slot")).first()
-            in_reach = store.read("sessions").where(time_slot(F.col("session_end"), gap_seconds) + 1 >= F.lit(first_slot))
-            earlier = rows_for_keys(in_reach, arrived.select("uid").distinct(), count)
-            spans = spans.union(earlier.select(*_SESSION, "session_end", "edits", F.lit(False)))
         parts, measured = materialize_measured(
-            _parts_of_changed_sessions(spans, gap_seconds), first_slot=F.min(time_slot(F.col("start"), gap_seconds))
+            _parts_of_changed_sessions(_spans(arrived, store, gap_seconds), gap_seconds),
+            first_slot=F.min(time_slot("start", gap_seconds)),
         )
         sessions = parts.groupBy(_SESSION).agg(F.max("end").alias("session_end"), F.sum("edits").alias("edits"))
+        absorbed = parts.where("NOT is_new").select("uid", "start").toDF(*_SESSION)
 
         visits = Change(arrived.select("uid", "slot", "id").distinct())
         recent_visits = store.preview("visits", visits).where(F.col("slot") >= F.lit(measured["first_slot"]))
-        slots = F.sequence(*(time_slot(F.col(end), gap_seconds) for end in ("session_start", "session_end")))
+        slots = F.sequence(time_slot("session_start", gap_seconds), time_slot("session_end", gap_seconds))
         visited = salted_join(recent_visits, sessions.withColumn("slot", F.explode(slots)), ["uid", "slot"])
         counted = visited.groupBy(sessions.columns).agg(F.count_distinct("id").alias("node_count"))
-        absorbed = parts.where("NOT is_new").select("uid", "start").toDF(*_SESSION)
         return {"visits": visits, "sessions": Change(counted, absorbed)}
 
-    attributed = edits.select("edit_id", "uid", "id", "edited_at").dropna()
-    return commit_batches(first_deliveries(attributed), output, extend, follow)
+    attributed = edits.select("edit_id", "uid", "id", "edited_at", time_slot("edited_at", gap_seconds).alias("slot"))
+    return commit_batches(first_deliveries(attributed.dropna()), output, extend, follow)
+
+
+def _spans(arrived: DataFrame, store: TableStore, gap_seconds: int) -> DataFrame:
+    """The new edits of each user and slot as one span, and that user's stored sessions that they could reach."""
+    spans = (
+        arrived.groupBy("uid", "slot")
+        .agg(F.min("edited_at").alias("start"), F.max("edited_at").alias("end"), F.count("*").alias("edits"))
+        .select("uid", "start", "end", "edits", F.lit(True).alias("is_new"))
+    )
+    if "sessions" not in store:
+        return spans
+    count, first_slot = arrived.agg(F.count("*"), F.min("slot") - 1).first()
+    recent = store.read("sessions").where(time_slot("session_end", gap_seconds) >= F.lit(first_slot))
+    in_reach = rows_for_keys(recent, arrived.select("uid").distinct(), count)
+    return spans.union(in_reach.select(*_SESSION, "session_end", "edits", F.lit(False)))
 
 
 def _parts_of_changed_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Give each span its ``session_start``, keeping the sessions with a new span. A user has two spans per slot at most."""
+    """Give each span its ``session_start``, and keep the sessions that hold a new span.
+
+    A user has two spans per slot at most, so even the busiest user's window is no longer than the calendar.
+    """
     in_order = Window.partitionBy("uid").orderBy("start", "is_new")
     reached = F.max(F.unix_micros("end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.unix_micros("start") - reached > gap_seconds * MICROS_PER_SECOND)

@@ -40,10 +40,8 @@ def alert_on_conflicts(
         conflicts = _conflicts(arrived, partners, within_seconds * MICROS_PER_SECOND)
         return {"seen_edits": Change(arrived), "conflicts": Change(conflicts)}
 
-    time = F.col("edited_at")
-    timed = edits.select(
-        "edit_id", "id", "uid", "version_no", F.unix_micros(time).alias("at"), time_slot(time, within_seconds).alias("slot")
-    )
+    slot = time_slot("edited_at", within_seconds).alias("slot")
+    timed = edits.select("edit_id", "id", "uid", "version_no", F.unix_micros("edited_at").alias("at"), slot)
     return commit_batches(first_deliveries(timed.dropna()), output, find, follow)
 
 

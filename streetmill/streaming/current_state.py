@@ -85,7 +85,11 @@ def keep_map_current(
     edits: DataFrame, copy: TableStore, name_fixes: DataFrame, rules: CleaningRules = STANDARD, *, follow: bool = False
 ) -> StreamingQuery:
     """Merge each batch of edits into an updatable copy of the nodes and their tags (see ``open_copy``)."""
-    return commit_batches(edits, copy.root, lambda batch, store: changes_from_edits(store, batch, name_fixes, rules), follow)
+
+    def merge(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
+        return changes_from_edits(store, arrived, name_fixes, rules)
+
+    return commit_batches(edits, copy.root, merge, follow)
 
 
 def stream_live_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

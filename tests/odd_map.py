@@ -193,6 +193,10 @@ def _csv_records(chance: random.Random) -> list:
         {"ways.csv": [way_header, "7,,,,,", "007,,,,,"]},
         {table.csv_name: [] for table in MAP_TABLES},
     ]
-    files = ((export, name, texts) for export, change in enumerate(changes) for name, texts in (sound_export() | change).items())
-    records = [(export, name, text) for export, name, texts in files for text in texts]
+    records = [
+        (export, name, text)
+        for export, change in enumerate(changes)
+        for name, texts in (sound_export() | change).items()
+        for text in texts
+    ]
     return [(2 * number, *rest) for number, rest in enumerate(records)][::-1]

@@ -1,7 +1,7 @@
 """Every query that SQL can state, against DuckDB's answer on the same tables."""
 
 from streetmill.catalog import named_queries
-from streetmill.jobs import ingest_sql, sample_sql, unload_sql, update_sql
+from streetmill.jobs import ingest_sql, sample_sql, tiles_sql, unload_sql, update_sql
 from streetmill.operators import shaping
 from streetmill.plans import (
     audits_sql,
@@ -22,7 +22,7 @@ SQL = {
     name: getattr(module, constant)
     for module in (
         *(audits_sql, cleaning_sql, contributors_sql, history_sql, integrity_sql, places_sql, report_sql),
-        *(roads_sql, tags_sql, ingest_sql, sample_sql, unload_sql, update_sql, final_results_sql),
+        *(roads_sql, tags_sql, ingest_sql, sample_sql, tiles_sql, unload_sql, update_sql, final_results_sql),
     )
     for name in QUERIES
     if hasattr(module, constant := name.removeprefix("stream_").upper())

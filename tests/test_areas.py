@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from streetmill.operators.rings import stitch
-from streetmill.plans.relations import assemble_relation_areas
+from streetmill.plans.areas import assemble_relation_areas
 from tests.support import write_tables
 
 STEP = 0.001

@@ -99,6 +99,8 @@ def test_named_queries_run_on_ingested_tables(at, capsys):
     assert "invalid" in capsys.readouterr().out
     assert main(["query", "places_table", at("tables"), "--output", at("places")]) == 0
     assert "(+49) 621 123456" in capsys.readouterr().out
+    assert main(["query", "evaluate_opening_hours", at("tables"), "--moments", "2031-01-02T03:04"]) == 0
+    assert "2031-01-02T03:04|  open" in capsys.readouterr().out
 
 
 def test_chain(at, capsys):

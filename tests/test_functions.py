@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import LEGACY, STANDARD, CleaningRules, raw_key, tag_key, tag_type
 from streetmill.functions.csv import csv_fields
+from streetmill.functions.text import plain_decimal
 from streetmill.functions.times import utc_text
-from streetmill.functions.xml import element_kind, escape, parse_element, plain_decimal, start_tag
+from streetmill.functions.xml import element_kind, escape, parse_element, start_tag
 from streetmill.operators.shaping import clean_tag_rows
 from streetmill.sources.tables import default_name_fixes
 from tests import by_hand

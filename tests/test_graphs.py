@@ -91,7 +91,11 @@ def test_closure_of_a_long_loop_with_a_shortcut(spark):
     links = defaultdict(dict)
     for parent, child in edges:
         links[parent][child] = 1
-    expected = [(parent, child, int(depth) + 1) for parent in range(20) for child, depth in dijkstra(links, links[parent]).items()]
+    expected = [
+        (parent, child, int(depth) + 1)
+        for parent in range(20)
+        for child, depth in dijkstra(links, links[parent]).items()
+    ]
     assert_same_rows(transitive_closure(spark.createDataFrame(edges, "parent int, child int")), expected)
 
 

@@ -114,7 +114,8 @@ def test_places_that_only_share_a_word_are_not_merged(spark, tmp_path):
     fixes = [("Mehl", "Bäckerei Mehl"), ("Mehl Filiale", "Mehl")]
     tables = Tables(spark, write_tables(tmp_path, raw_elements=elements, name_fixes=fixes))
     proposals = propose_name_fixes(tables["raw_elements"], tables["name_fixes"])
-    variants = {"Korn": "short_form", "Korn Filiale": "branch", "BÄCKEREI KORN": "spelling", "Bäckerei Korn Nord": "branch"}
+    variants = {"Korn": "short_form", "BÄCKEREI KORN": "spelling"}
+    variants |= {"Korn Filiale": "branch", "Bäckerei Korn Nord": "branch"}
     expected = [(old, "Bäckerei Korn", variant) for old, variant in variants.items()]
     assert_same_rows(proposals.select("old_name", "new_name", "variant"), expected)
 

@@ -34,10 +34,10 @@ def table(spark, points):
 
 
 def dbscan(points, radius_m=50, min_points=5):
-    near = {
-        id: [other for other, there in points.items() if abs(at[0] - there[0]) < 0.001 and distance_m(at, there) <= radius_m]
-        for id, at in points.items()
-    }
+    def are_neighbours(here, there):
+        return abs(here[0] - there[0]) < 0.001 and distance_m(here, there) <= radius_m
+
+    near = {id: [other for other in points if are_neighbours(points[id], points[other])] for id in points}
     cores = {id for id in points if len(near[id]) >= min_points}
     cluster = components((id, other) for id in cores for other in near[id] if other in cores)
     for id in points:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetmill.errors import ConcurrentWriteError, StreetmillError
 from streetmill.jobs.ingest import merge_extracts, merge_overlapping_extracts
-from streetmill.jobs.unload import read_tile, split_into_tiles
+from streetmill.jobs.tiles import read_tile, split_into_tiles
 from streetmill.jobs.update import apply_edits, open_copy
 from streetmill.jobs.update_sql import UPSERT_NODE_EDITS, UPSERT_NODE_TAGS
 from streetmill.sources.scratch import materialize, scratch_scope, shared_folder
