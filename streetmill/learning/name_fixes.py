@@ -2,8 +2,8 @@
 
 1. The existing fixes teach two kinds of filler: *branch words*, which they remove ("Filiale"), and *trade
    words*, which they add ("Bäckerei").
-2. A name's *core* is the word, other than filler, with the most uses per name that contains it: a company's
-   word recurs in few names, a general word is spread over many. Names with the same core are a family.
+2. A name's *core* is the word that most often makes up a name with nothing but filler beside it or, failing
+   that, its rarest word. Names with the same core are a family.
 3. A family is a company if its places agree on what they are. Bakeries that share a word are a chain; a pub, a
    bank and a car park that share one are merely named after the same thing.
 4. The company's name is the one that the fixes already lead to, or else its commonest full name. Short forms,
@@ -64,16 +64,17 @@ def _with_cores(uses: DataFrame, filler: DataFrame) -> DataFrame:
         formed.groupBy("form_id", "form")
         .agg(F.sum("uses").alias("uses"))
         .selectExpr("form_id", "uses", "explode(array_distinct(form)) AS word")
+        .join(filler, "word", "left")
+        .withColumn("is_distinctive", F.col("is_branch").isNull() & F.col("word").rlike(r"\p{L}"))
+        .withColumn("stands_alone", F.count_if("is_distinctive").over(Window.partitionBy("form_id")) == 1)
     )
-    recurrence = parts.groupBy("word").agg(F.avg("uses").alias("recurrence"))
-    is_distinctive = F.col("is_branch").isNull() & F.col("word").rlike(r"\p{L}")
+    claims = parts.groupBy("word").agg(F.expr("struct(sum(if(stands_alone, uses, 0)), -count(*), word) AS claim"))
     cores = (
-        salted_join(parts, recurrence, ["word"])
-        .join(filler, "word", "left")
+        salted_join(parts, claims, ["word"])
         .groupBy("form_id")
         .agg(
-            F.max(F.when(is_distinctive, F.struct("recurrence", "word")))["word"].alias("core"),
-            F.collect_list(F.when(F.col("is_branch"), F.col("word"))).alias("branch_words"),
+            F.expr("max(if(is_distinctive, claim, NULL)).word AS core"),
+            F.expr("collect_list(if(is_branch, word, NULL)) AS branch_words"),
         )
     )
     return salted_join(formed, cores.where("core IS NOT NULL"), ["form_id"])
@@ -99,7 +100,9 @@ def _leading_names(names: DataFrame) -> DataFrame:
     eligible = names.where("NOT is_replaced AND size(branch_words) = 0")
     # A full name wins over the bare core, as in the existing fixes, unless it is a rarity beside it.
     standing = F.expr("uses * if(size(form) > 1, 4, 1)")
-    leaders = last_per_key(eligible, ["core"], ["is_target", standing, "name"])
+    # Between equals, mixed case wins, and then the spelling without stray spaces or loose accents.
+    tidiness = [F.expr("name NOT IN (lower(name), upper(name))"), -F.length("name")]
+    leaders = last_per_key(eligible, ["core"], ["is_target", standing, *tidiness, "name"])
     return leaders.selectExpr("core", "name AS new_name", "form AS new_form", "is_target AS is_known")
 
 

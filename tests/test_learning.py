@@ -89,10 +89,11 @@ def test_contributor_types_explain_most_of_the_spread(spark, sample_dir, tmp_pat
     assert_same_rows(TableStore(spark, str(tmp_path)).read("centres"), centres)
 
 
-def test_withheld_name_fixes_are_found_again(spark, large_dir):
+@pytest.mark.parametrize("half", [0, 1])
+def test_withheld_name_fixes_are_found_again(spark, large_dir, half):
     rules = {row["old_name"]: row["new_name"] for row in read_table(large_dir, "name_fixes")}
     final = {old: rules.get(new, new) for old, new in rules.items()}
-    hidden_companies = sorted(set(final.values()))[::2]
+    hidden_companies = sorted(set(final.values()))[half::2]
     withheld = {old: new for old, new in final.items() if new in hidden_companies}
 
     tables = Tables(spark, large_dir)
