@@ -80,7 +80,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load five CSV tables into typed Parquet tables."""
-    print(load_csv_files(spark, options.source, options.output).version.folder)
+    print(load_csv_files(spark, options.source, options.output, options.line_breaks).version.folder)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -149,7 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, writes=False, cleans=True)
     export = command(_export, writes=True, cleans=True)
     export.add_argument("--validate", action="store_true", help="stop at the first invalid element")
-    command(_load, writes=True, cleans=False)
+    load = command(_load, writes=True, cleans=False)
+    load.add_argument(
+        "--no-line-breaks", dest="line_breaks", action="store_false", help="no field has any, so files can be split"
+    )
     report = command(_report, writes=False, cleans=False)
     report.add_argument("--legacy", action="store_true", help="count anonymous edits as one user, as old reports do")
     command(_ingest, writes=True, cleans=True)

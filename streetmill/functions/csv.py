@@ -1,7 +1,7 @@
 """Single RFC 4180 records as text.
 
 ``from_csv`` needs the columns in advance and forgives broken quoting. Records that wait to be loaded are
-bound by their own file's header and must be judged strictly, so they are split by pattern instead.
+bound by their own file's header and must be checked strictly, so they are split by pattern instead.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ from streetmill.jobs.load import load_csv_files
 from streetmill.plans.report import report_stored_tables
 from streetmill.sources.scratch import output_path
 from streetmill.sources.store import TableStore
-from streetmill.sources.tables import Tables
+from streetmill.sources.tables import Tables, table_path
 from streetmill.sources.versions import current_folder, latest_version
 from streetmill.sources.xml_files import list_files
 from streetmill.sources.xml_split import split_extract
@@ -92,8 +92,8 @@ def extract_to_report(
 ) -> DataFrame:
     """Run the chain on the extract table. Give the same ``output`` again to resume a run that was stopped."""
     tables, output = Tables(spark, data_dir), output_path(spark, output, "chain")
-    extract = tables["extract_xml"]
-    return run_chain(lambda: extract, list_files(spark, extract.inputFiles()), tables["name_fixes"], output, rules)
+    input_files = list_files(spark, table_path(data_dir, "extract_xml"))
+    return run_chain(lambda: tables["extract_xml"], input_files, tables["name_fixes"], output, rules)
 
 
 def extract_to_report_legacy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -45,9 +45,9 @@ def triage(fragments: DataFrame) -> DataFrame:
     contested = valid.groupBy(_IDENTITY).agg(F.max("recency").alias("newest"), F.count("*").alias("copies"))
     older = salted_join(valid, contested.where("copies > 1"), _IDENTITY).where("recency < newest")
     superseded = older.select("recency.element_pos", F.lit("superseded").alias("rivalry"))
-    judged = checked.join(superseded, "element_pos", "left")
-    judged = judged.withColumn("status", F.coalesce("status", "rivalry", F.lit("loaded"))).drop("rivalry")
-    return materialize(judged.withColumn("xml_text", F.when(F.col("status") != "loaded", F.col("xml_text"))))
+    rated = checked.join(superseded, "element_pos", "left")
+    rated = rated.withColumn("status", F.coalesce("status", "rivalry", F.lit("loaded"))).drop("rivalry")
+    return materialize(rated.withColumn("xml_text", F.when(F.col("status") != "loaded", F.col("xml_text"))))
 
 
 def loaded(triaged: DataFrame) -> DataFrame:

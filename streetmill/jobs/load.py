@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 _FILE = ["export_id", "file_name"]
 
 
-def load_csv_files(spark: SparkSession, source: str, output: str, **notes: str) -> TableStore:
+def load_csv_files(spark: SparkSession, source: str, output: str, line_breaks: bool = True, **notes: str) -> TableStore:
     """Load one export's five CSV files, replacing the stored tables all together.
 
     A missing required value or a repeated node or way id stops the load, and readers keep the earlier tables.
@@ -33,7 +33,8 @@ def load_csv_files(spark: SparkSession, source: str, output: str, **notes: str)
         if problems := sorted(row.problem for row in load_blockers(tables).collect()):
             raise LoadError(f"{source} cannot be loaded: {'; '.join(problems)}")
 
-    return TableStore(spark, output).commit(typed_tables(read_csv_tables(spark, source)), require_keys, **notes)
+    typed = typed_tables(read_csv_tables(spark, source, line_breaks))
+    return TableStore(spark, output).commit(typed, require_keys, **notes)
 
 
 def bind_records(records: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _is_row_of(table: Table) -> Column:
     return F.col("is_data") & (F.col("file_name") == table.csv_name)
 
 
-def judge_exports(bound: DataFrame) -> DataFrame:
+def export_verdicts(bound: DataFrame) -> DataFrame:
     """Each export's ``verdict``, ``ok`` or the first reason against loading it, and its ``data_records``."""
     lacks_number = [
         _is_row_of(table) & _typed_value(table, column).isNull() for table in MAP_TABLES for column in table.required
@@ -101,7 +102,7 @@ def load_exports(records: DataFrame, output: str) -> TableStore:
     """
     bound = materialize(bind_records(records))
     is_sound = F.col("verdict") == "ok"
-    verdicts, measured = materialize_measured(judge_exports(bound), rejected=F.count_if(~is_sound))
+    verdicts, measured = materialize_measured(export_verdicts(bound), rejected=F.count_if(~is_sound))
     rejected = verdicts.where(~is_sound)
 
     def rows_of(table: Table) -> DataFrame:
@@ -117,7 +118,7 @@ def load_exports(records: DataFrame, output: str) -> TableStore:
 
 def check_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting CSV export can be loaded, and if not, why."""
-    return judge_exports(bind_records(Tables(spark, data_dir)["csv_records"]))
+    return export_verdicts(bind_records(Tables(spark, data_dir)["csv_records"]))
 
 
 def load_csv_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -59,12 +59,10 @@ def _own_features(edits: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _with_habits(features: DataFrame, single_edits: DataFrame, group: str) -> DataFrame:
     """Add the size of each edit's group, by author or upload, and how often it shows each warning sign."""
-    # An edit without an author or upload is a group of its own, so that no null key piles up in the join.
-    key = F.expr(f"struct({group}, nvl2({group}, NULL, edit_id) AS alone) AS peers")
     # Dividing by one more than the count keeps a single edit from looking like a habit.
     shares = (F.expr(f"sum({sign}) / (count(*) + 1) AS {group}_{sign}") for sign in _WARNING_SIGNS)
-    habits = single_edits.groupBy(key).agg(*shares, F.expr(f"ln(count(*)) AS {group}_size"))
-    return salted_join(features.select("*", key), habits, ["peers"], sized_by=single_edits.select(key)).drop("peers")
+    habits = single_edits.groupBy(group).agg(*shares, F.expr(f"ln(count(*)) AS {group}_size"))
+    return salted_join(features, habits, [group], "left", sized_by=single_edits).fillna(0.0, habits.columns[1:])
 
 
 def _fit(train: DataFrame) -> PipelineModel:

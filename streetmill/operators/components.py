@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
     A component is named after its smallest vertex. An edge from a vertex to itself adds just that vertex.
     """
-    edges, edge_count = materialize_counted(edges.toDF("a", "b"))
+    distinct_edges = edges.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    edges, edge_count = materialize_counted(distinct_edges)
     renamings = []
     while edge_count or not renamings:
         tasks = task_count(edges.sparkSession, 2 * edge_count, max_task_edges)
@@ -52,6 +53,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
 
 def _merge_share(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Label each vertex of one task's edges with the first-ranked vertex that these edges connect it to."""
     ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
     if not ends:
         return
@@ -59,6 +61,7 @@ def _merge_share(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     by_priority = np.argsort(_scrambled(vertices, seed))
     a, b = np.argsort(by_priority)[index].reshape(-1, 2).T
     parent = np.arange(len(vertices))
+    # Each sweep hooks every root onto its first-ranked neighbour, then points all vertices straight at their root.
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

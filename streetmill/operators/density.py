@@ -17,7 +17,7 @@ from streetmill.functions.geo import cartesian, chord_m
 from streetmill.operators.components import connected_components
 from streetmill.operators.proximity import nearest, pairs_within
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize, materialize_measured
+from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A cell with more spots than this is crowded.
 CROWD_SPOTS = 16
@@ -35,7 +35,11 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int, crowd_sp
     spots, measured = materialize_measured(spots, crowded=F.count_if("crowded"))
     crowded = spots.where("crowded")
     around = pairs_within(spots.where("NOT crowded").select("id", "lat", "lon"), spots, radius_m)
-    pairs = materialize(around.select("id", "other_id", "other_weight"))
+    pairs = around.selectExpr("id", "if(other_crowded, other_cell, other_id) AS other_id", "other_weight")
+    if measured["crowded"]:
+        # A crowded cell's first spot stands in for all of it, so that no spot keeps more than a few hundred pairs.
+        pairs = pairs.groupBy("id", "other_id").agg(F.sum("other_weight").alias("other_weight"))
+    pairs = materialize(pairs)
 
     dense = pairs.groupBy("id").agg(F.sum("other_weight").alias("weight")).where(F.col("weight") >= min_points)
     cores = dense.select("id").union(crowded.select("id"))
@@ -51,8 +55,8 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int, crowd_sp
         F.min("component").alias("cluster_id"),
     )
     by_position = spots.join(verdicts, "id").select("lat", "lon", "role", "cluster_id")
-    judged = salted_join(points, by_position, ["lat", "lon"], "left")
-    return judged.select("id", F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id")
+    rated = salted_join(points, by_position, ["lat", "lon"], "left")
+    return rated.select("id", F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id")
 
 
 def _spots(points: DataFrame, radius_m: float, crowd_spots: int) -> DataFrame:
@@ -79,8 +83,8 @@ def _links_between_crowds(crowded: DataFrame, radius_m: float) -> DataFrame:
         .where(F.col("group") != F.col("other_group"))
         .select("cell", "other_cell")
     )
-    unsettled, measured = materialize_measured(unsettled, pairs=F.count("*"))
-    if not measured["pairs"]:
+    unsettled, unsettled_count = materialize_counted(unsettled)
+    if not unsettled_count:
         return plainly_linked
     askers = salted_join(crowded.select("cell", "lat", "lon"), unsettled, ["cell"])
     targets = crowded.select(F.col("cell").alias("other_cell"), "id", "lat", "lon")

@@ -60,23 +60,30 @@ def with_next(
 ) -> DataFrame:
     """Add ``next``: a struct of ``columns`` from the group's following row, null for its last row.
 
-    Ordinary groups use a window. Heavy ones are numbered across many tasks and joined to themselves on that
-    number. ``sized_by`` names a cheaper table in which the same keys are heavy.
+    Rows of a group that tie in ``order`` must be copies of each other, and only one of them is kept. Ordinary
+    groups use a window. Heavy ones are numbered across many tasks and joined to themselves on that number.
+    ``sized_by`` names a cheaper table in which the same keys are heavy.
     """
     keys = list(keys)
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy(*keys).orderBy(*order))
+
+    def by_window(groups: DataFrame) -> DataFrame:
+        along, place = Window.partitionBy(keys).orderBy(*order), F.struct(*order)
+        # Copies follow each other here, so dropping all but the last saves a shuffle for making them distinct.
+        is_copy = F.lead(place).over(along).eqNullSafe(place)
+        followed = groups.withColumns({"next": F.lead(F.struct(*columns)).over(along), "_is_copy": is_copy})
+        return followed.where("NOT _is_copy").drop("_is_copy")
+
+    def by_number(groups: DataFrame) -> DataFrame:
+        numbered = with_ordinal(groups.distinct(), [*keys, *order], "_row")
+        successors = numbered.select(*keys, F.expr("_row - 1 AS _row"), F.struct(*columns).alias("next"))
+        return numbered.join(successors, [*keys, "_row"], "left").drop("_row")
+
     heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
     if heavy is None:
-        return rows.withColumn("next", following)
+        return by_window(rows)
     rows = materialize(rows)
-    numbered = with_ordinal(rows.join(heavy, keys, "left_semi"), [*keys, *order], "_row")
-    successors = numbered.select(*keys, (F.col("_row") - 1).alias("_row"), F.struct(*columns).alias("next"))
-    return (
-        rows.join(heavy, keys, "left_anti")
-        .withColumn("next", following)
-        .unionByName(numbered.join(successors, [*keys, "_row"], "left").drop("_row"))
-        .select(*rows.columns, "next")
-    )
+    ordinary, large = rows.join(heavy, keys, "left_anti"), rows.join(heavy, keys, "left_semi")
+    return by_window(ordinary).unionByName(by_number(large)).select(*rows.columns, "next")
 
 
 def last_per_key(

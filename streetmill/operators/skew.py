@@ -37,7 +37,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = Non
     lane_rows = lane_rows or LANE_ROWS
     probes = min(lane_rows, _PROBES_PER_LANE)
     probed = rows.select(*keys).sample(probes / lane_rows, seed=0)
-    sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES)).dropna()
+    sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES))
     heaviest = sizes.where(f"{_LANES} > 1").orderBy(F.desc(_LANES)).limit(MAX_HEAVY_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if len(heaviest) else None
 
@@ -62,8 +62,10 @@ def salted_join(
     if heavy is None:
         return left.join(right, on, how)
     lanes = F.least(F.coalesce(F.col(_LANES), F.lit(1)), F.lit(MAX_LANES))
+    # Rows with a null key match nothing, so they can take any lane without anything being copied for them.
+    own_lanes = F.when(F.greatest(F.lit(False), *map(F.isnull, on)), MAX_LANES).otherwise(lanes)
     # Content and input split decide the lane: exact copies spread out, yet a task that runs again deals the same.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), lanes)
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), own_lanes)
     dealt = left.join(heavy, on, "left").withColumn(_LANE, lane)
     copied = right.join(heavy, on, "left").withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop(_LANES).join(copied.drop(_LANES), [*on, _LANE], how).drop(_LANE)

@@ -10,6 +10,7 @@ from streetmill.operators.sizing import spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize
 
+_GAP_KEY = ["key_a", "key_b"]
 _SEGMENT_CHARS = 64
 
 
@@ -23,8 +24,8 @@ def commonest_close_name(names: DataFrame) -> DataFrame:
     # A name is known by its place in the ranking from here on, so that long ones are not copied to every key.
     ranked = materialize(with_place(names, [F.desc("num"), "name"], "place"))
     keys = _gap_keys(spread(ranked.select("place", "form")))
-    elections = keys.groupBy("gap_key").agg(F.min("place").alias("winner"), F.max("place").alias("last"))
-    contests = salted_join(keys, elections.where("winner < last"), ["gap_key"])
+    elections = keys.groupBy(_GAP_KEY).agg(F.min("place").alias("winner"), F.max("place").alias("last"))
+    contests = salted_join(keys, elections.where("winner < last"), _GAP_KEY)
     winners = contests.groupBy("place").agg(F.min("winner").alias("winner"))
 
     suggestions = ranked.selectExpr("place AS winner", "struct(name, num, form) AS best")
@@ -36,8 +37,8 @@ def commonest_close_name(names: DataFrame) -> DataFrame:
 def _gap_keys(forms: DataFrame) -> DataFrame:
     """One key for each way to put a gap into a form, either in place of a character or between two.
 
-    "ca_e" is a key of "cafe", "cake" and "cae". A key is a digest of the text on both sides of its gap. The
-    text outside the gap's segment is digested once per segment, which keeps long names affordable.
+    "ca_e" is a key of "cafe", "cake" and "cae". A key is a 128-bit digest of the text on both sides of its gap.
+    The text outside the gap's segment is digested once per segment, which keeps long names affordable.
     """
     return (
         forms.withColumn("start", F.expr(f"explode(sequence(0, length(form), {_SEGMENT_CHARS}))"))
@@ -50,6 +51,6 @@ def _gap_keys(forms: DataFrame) -> DataFrame:
         )
         .where("length(segment) >= width")
         .withColumn("gap", F.expr("explode(sequence(0, length(segment) - width))"))
-        .withColumn("inside", F.expr("gap || ':' || left(segment, gap) || substr(segment, gap + width + 1)"))
-        .selectExpr("place", "unhex(md5(outside || inside)) AS gap_key")
+        .withColumns({"before": F.expr("left(segment, gap)"), "after": F.expr("substr(segment, gap + width + 1)")})
+        .selectExpr("place", "xxhash64(outside, before, after) AS key_a", "xxhash64(after, before, outside) AS key_b")
     )

@@ -26,16 +26,15 @@ def members_of(ways_nodes: DataFrame, ways: DataFrame) -> DataFrame:
     return salted_join(ways_nodes, ways.select("id"), ["id"], "left_semi")
 
 
-def way_points(ways_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
+def way_points(ways_nodes: DataFrame, nodes: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Each distinct member row with its ``lat`` and ``lon``, and the way's ``next`` point as a struct.
 
     Points follow each other by position, then node id. Coordinates are null where a node is not located.
+    ``only`` restricts the result to the ways whose ``id`` it lists.
     """
-    order = ["member_pos", "node_id"]
-    placed = salted_join(ways_nodes, located_nodes(nodes, "node_id"), ["node_id"], "left")
-    points = with_next(placed, ["id"], order, [*order, "lat", "lon"], sized_by=ways_nodes)
-    # Repeated rows are neighbours in this order, so keeping the last of each run saves a shuffle for distinct.
-    return points.where("NOT (next.member_pos <=> member_pos AND next.node_id <=> node_id)")
+    members = ways_nodes if only is None else members_of(ways_nodes, only)
+    placed = salted_join(members, located_nodes(nodes, "node_id"), ["node_id"], "left", sized_by=ways_nodes)
+    return with_next(placed, ["id"], ["member_pos", "node_id"], ["node_id", "lat", "lon"], sized_by=ways_nodes)
 
 
 def measure_ways(points: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("num"), F.min("element_pos").alias("first_pos"), F.max("element_pos").alias("last_pos")
     )
     problem = F.when(F.col("id").isNull(), "unusable").when(F.col("num") > 1, "repeated")
-    judged = per_id.select("kind", "id", problem.alias("problem"), "num", "first_pos", "last_pos")
-    return judged.where(F.col("problem").isNotNull())
+    rated = per_id.select("kind", "id", problem.alias("problem"), "num", "first_pos", "last_pos")
+    return rated.where(F.col("problem").isNotNull())
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

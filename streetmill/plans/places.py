@@ -126,7 +126,7 @@ def _postal_area_edges(tables: Tables) -> DataFrame:
     """The sides of the postal boundaries that are closed and fully located; ``ring`` holds way id and ``code``."""
     tagged = pivot_tags(tables["ways_tags"], boundary=has_tag("boundary", "postal_code"), code=has_key("postal_code"))
     areas = tagged.dropna()
-    points = materialize(way_points(members_of(tables["ways_nodes"], areas), tables["nodes"]))
+    points = materialize(way_points(tables["ways_nodes"], tables["nodes"], only=areas))
     rings = measure_ways(points).where("is_closed AND missing_count = 0").join(areas, "id").select("id", "code")
     return salted_join(points.where("next IS NOT NULL"), rings, ["id"]).selectExpr(
         "struct(id, code) AS ring", "lat AS lat_a", "lon AS lon_a", "next.lat AS lat_b", "next.lon AS lon_b"

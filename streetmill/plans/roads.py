@@ -17,6 +17,10 @@ from streetmill.sources.tables import Tables
 KM_PER_MILE = 1.609344
 
 
+def _road_points(tables: Tables) -> DataFrame:
+    return way_points(tables["ways_nodes"], tables["nodes"], only=road_ids(tables["ways_tags"]))
+
+
 def way_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored way's number of points, missing points, closedness, length and bounding box."""
     tables = Tables(spark, data_dir)
@@ -37,8 +41,7 @@ def road_length_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tagged = pivot_tags(tables["ways_tags"], highway=has_key("highway"), maxspeed=has_key("maxspeed"))
     roads = tagged.where(F.col("highway").isNotNull()).join(tables["ways"], "id", "left_semi")
-    members = members_of(tables["ways_nodes"], road_ids(tables["ways_tags"]))
-    measured = roads.join(measure_ways(way_points(members, tables["nodes"])), "id", "left")
+    measured = roads.join(measure_ways(_road_points(tables)), "id", "left")
     return measured.groupBy("highway", speed_kmh(F.col("maxspeed")).alias("speed_kmh")).agg(
         F.count("*").alias("roads"),
         F.count("length_m").alias("measured"),
@@ -66,18 +69,11 @@ def distance_to_bus_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Roads are walked in both directions, and a node without a position breaks its road.
     """
     tables = Tables(spark, data_dir)
-    members = members_of(tables["ways_nodes"], road_ids(tables["ways_tags"]))
     # A point that leads nowhere is linked to itself, so that a stop on it is still part of the network.
-    length = distance_m("lat", "lon", "next.lat", "next.lon")
-    links = way_points(members, tables["nodes"]).where("lat IS NOT NULL").select(
-        "id",
-        "member_pos",
-        "node_id",
-        F.expr("if(next.lat IS NULL, node_id, next.node_id) AS next_id"),
-        F.coalesce(length, F.lit(0.0)).alias("length"),
-        z_order().alias("curve"),
-    )
-    links = materialize(links)
+    next_id = F.expr("if(next.lat IS NULL, node_id, next.node_id) AS next_id")
+    length = F.coalesce(distance_m("lat", "lon", "next.lat", "next.lon"), F.lit(0.0)).alias("length")
+    located = _road_points(tables).where("lat IS NOT NULL")
+    links = materialize(located.select("id", "member_pos", "node_id", next_id, length, z_order().alias("curve")))
 
     # Placing each road as a whole keeps one that runs along a district's border from crossing it at every bend.
     anchors = links.groupBy("id").agg(F.min("curve").alias("anchor"))

@@ -32,10 +32,11 @@ def write_csv_tables(tables: MapTables, folder: str) -> None:
     concurrently(tables["nodes"].sparkSession, write, MAP_TABLES)
 
 
-def read_csv_tables(spark: SparkSession, path: str) -> MapTables:
+def read_csv_tables(spark: SparkSession, path: str, line_breaks: bool = True) -> MapTables:
     """Read the five files or subfolders ``<table>.csv`` as text, binding columns by their header names.
 
-    Other columns are ignored, and an empty field is empty text.
+    Other columns are ignored, and an empty field is empty text. If no field holds a line break, pass
+    ``line_breaks=False`` and even a single huge file is read by many tasks.
     """
     folder = current_folder(spark, path)
 
@@ -43,7 +44,7 @@ def read_csv_tables(spark: SparkSession, path: str) -> MapTables:
         location = f"{folder}/{table.csv_name}"
         if not exists(spark, location):
             raise LoadError(f"{location} is missing")
-        rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(location)
+        rows = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False).csv(location)
         if lacking := [name for name in table.csv_header if name not in rows.columns]:
             raise LoadError(f"{location} lacks the columns {', '.join(lacking)}")
         return rows.select(*(F.coalesce(name, F.lit("")) for name in table.csv_header)).toDF(*table.columns)

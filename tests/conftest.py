@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # A failed task gets a second attempt, as on a cluster.
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

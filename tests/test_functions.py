@@ -18,7 +18,7 @@ from tests import by_hand
 
 DROPPED = object()
 
-# A raw key and value, with what the standard and the legacy rules make of the value.
+# Made-up tags: a raw key and value, with what the standard and the legacy rules make of the value.
 TAGS = [
     ("addr:postcode", "01067", "01067", "01067"),
     ("odd.key", "x", "x", "x"),
@@ -92,7 +92,7 @@ def test_csv_records_split_as_a_strict_reader_splits_them(spark, records):
 
 @in_batches
 @given(texts("<a>", "</a>", "<a/>", "<b k='>'>", "</b>", "x", " ", "&", "&lt;", '"'))
-def test_well_formedness_is_judged_as_a_strict_parser_judges_it(spark, pieces):
+def test_well_formedness_agrees_with_a_strict_parser(spark, pieces):
     candidates = [*pieces, *(f"<a>{piece}</a>" for piece in pieces)]
     expected = [getattr(by_hand.parse(text), "tag", None) for text in candidates]
     assert apply(spark, lambda text: element_kind(text, parse_element(text)), candidates) == expected

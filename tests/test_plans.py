@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from streetmill.catalog import named_queries
 from streetmill.operators import sizing, skew
 from streetmill.operators.ordering import with_next, with_ordinal, with_running_totals
 from streetmill.operators.skew import salted_join
+from streetmill.sources.scratch import materialize_counted
 from tests.support import assert_same_rows, settings
 
 QUERIES = named_queries()
@@ -65,8 +67,9 @@ def test_all_four_audits_share_one_parse(plan_of):
     assert plan_of("audit_xml_extract").count("from_xml(") == 1
 
 
-def test_a_salted_join_spreads_even_exact_copies(spark, lopsided):
-    copies, names = lopsided.select("key"), spark.range(-1, 900).selectExpr("id AS key", "string(id) AS name")
+@pytest.mark.parametrize("key", ["key", "nullif(key, -1) AS key"])
+def test_a_salted_join_spreads_even_exact_copies_and_null_keys(spark, lopsided, key):
+    copies, names = lopsided.selectExpr(key), spark.range(-1, 900).selectExpr("id AS key", "string(id) AS name")
     plain, salted = copies.join(names, "key", "left"), salted_join(copies, names, ["key"], "left")
     assert_same_rows(salted, plain)
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
@@ -84,3 +87,15 @@ def test_numbering_and_running_totals_carry_across_ranges(lopsided):
     assert numbered.where("ordinal = 29999 - step").count() == 30_000 and largest_share(numbered) < 0.25
     summed = with_running_totals(lopsided, ["step"], total=F.col("step"))
     assert summed.where("total = step * (step + 1) / 2").count() == 30_000
+
+
+def test_tasks_that_die_half_way_change_neither_counts_nor_numbers(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    fragile = spark.range(0, 900, numPartitions=3).mapInArrow(die_on_first_attempt, "id bigint")
+    table, count = materialize_counted(fragile)
+    assert count == table.count() == 900
+    assert with_ordinal(fragile, ["id"]).where("ordinal = id").count() == 900

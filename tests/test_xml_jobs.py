@@ -85,6 +85,7 @@ def test_validation_names_the_first_invalid_element_and_writes_nothing(spark, da
 
 
 def test_validation_exports_a_valid_extract(spark, tmp_path):
+    # The last row is cut short on purpose.
     extract = [(1, VALID_NODE), (2, "<relation/>"), (3, "<node")]
     data_dir = write_tables(tmp_path / "in", extract_xml=extract, name_fixes=NAME_FIXES)
     output = str(tmp_path / "out")
