@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import raw_key
 from streetmill.functions.text import plain_decimal
-from streetmill.functions.xml import escape, start_tag, storable
+from streetmill.functions.xml import ELEMENT_SCHEMA, READ_OPTIONS, element_columns, escape, start_tag, storable
 from streetmill.model import MAP_TABLES, NODES, WAYS, MapTables, name_in_files
 from streetmill.operators.shaping import union_by_name
+from streetmill.operators.sizing import with_computed
 from streetmill.operators.skew import salted_join
 from streetmill.operators.ways import members_of
 from streetmill.sources.files import concurrently
 from streetmill.sources.scratch import output_path
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import Version, new_version
-from streetmill.sources.xml_files import file_count_for, scan_elements, write_documents
+from streetmill.sources.xml_files import file_count_for, write_documents
 
 _START, _MEMBERS, _TAGS, _END = range(4)
 _ELEMENT_TABLES = {"node": NODES, "way": WAYS}
+_LONG_ELEMENT_BYTES = 50_000
 
 
 def write_extract(tables: MapTables, output: str) -> Version:
@@ -70,10 +72,33 @@ def _element_lines(kind: str, tables: MapTables) -> DataFrame:
     return union_by_name(parts)
 
 
+def _read_back(spark: SparkSession, extract: Version, kind: str) -> DataFrame:
+    """The written elements of one kind, parsed from their files.
+
+    Spark's XML parser takes quadratic time in an element's children, of which stored tables may hold any number.
+    As these files have one tag per line, a long element can be parsed a thousand lines at a time instead.
+    """
+    start, end = f"<{kind} ", f"</{kind}>"
+    records = spark.read.text(f"{extract.folder}/{kind}s", lineSep=end).where(F.col("value").contains(start))
+    texts = records.select(F.substr("value", F.instr("value", start)).alias("text"))
+
+    def parse(piece: Column, index: Column) -> Column:
+        whole = F.concat_ws("", F.when(index > 0, f"<{kind}>"), piece, F.lit(end))
+        return F.from_xml(whole, ELEMENT_SCHEMA, {**READ_OPTIONS, "mode": "FAILFAST"})
+
+    by_lines = F.regexp_extract_all("text", F.lit(r"(?:[^\n]*+\n){1,1000}+"), 0)
+    pieces = F.when(F.octet_length("text") < _LONG_ELEMENT_BYTES, F.array("text")).otherwise(by_lines)
+    element = F.expr("pieces[0]")
+    for child in ("tag", "nd"):
+        element = element.withField(child, F.expr(f"flatten(array_compact(pieces.{child}))"))
+    parsed = with_computed(texts, "pieces", F.transform(pieces, parse)).withColumn("element", element)
+    return parsed.select(F.lit(kind).alias("kind"), *element_columns("element"))
+
+
 def write_tables_to_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored map as an XML extract, and return its nodes and ways as read back from the files."""
     extract = write_extract(Tables(spark, data_dir), output_path(spark, output, "extract"))
-    nodes, ways = (scan_elements(spark.read, f"{extract.folder}/{kind}s", [kind]) for kind in _ELEMENT_TABLES)
+    nodes, ways = (_read_back(spark, extract, kind) for kind in _ELEMENT_TABLES)
     return nodes.union(ways).selectExpr(
         "kind",
         "bigint(id)",

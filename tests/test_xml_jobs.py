@@ -10,6 +10,8 @@ from streetmill.jobs import chain
 from streetmill.jobs.export import export_with_validation, export_xml_to_csv, export_xml_to_csv_legacy
 from streetmill.jobs.ingest import ingest_with_quarantine
 from streetmill.jobs.sample import sample_xml_extract, write_sample
+from streetmill.jobs.unload import write_tables_to_xml
+from streetmill.jobs.unload_sql import WRITE_TABLES_TO_XML
 from streetmill.plans.audits import audit_xml_extract
 from streetmill.plans.cleaning import scan_xml_elements
 from streetmill.plans.report_sql import REPORT_STORED_TABLES
@@ -183,3 +185,19 @@ def test_chain_runs_again_when_its_input_changes(spark, tmp_path):
 
     assert node_count(VALID_NODE) == 1
     assert node_count(VALID_NODE, VALID_NODE.replace('id="1"', 'id="2"')) == 2
+
+
+def test_written_extract_is_plain_xml_even_with_a_huge_element(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        nodes=[(1, 1e-7, None, "a\u2028</node>"), (2,)],
+        nodes_tags=[(1, f"key{number}", "two\nlines") for number in range(3000)],
+        ways=[(1,)],
+        ways_tags=[(1, "street", "", "addr")],
+        ways_nodes=[(1, number % 7, number) for number in range(150_000)],
+    )
+    output = str(tmp_path / "out")
+    assert_matches_sql(write_tables_to_xml(spark, data_dir, output), WRITE_TABLES_TO_XML, data_dir)
+    roots = [ElementTree.parse(file).getroot() for file in Path(current_folder(spark, output)).glob("*/part-*")]
+    written = [(element.tag, element.get("lat"), len(element)) for root in roots for element in root]
+    assert_same_rows(written, [("node", "0.0000001", 3000), ("node", None, 0), ("way", None, 150_001)])
