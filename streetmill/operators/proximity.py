@@ -43,9 +43,7 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, on: Sequenc
     return measured.where(F.col("distance_m") <= radius_m)
 
 
-def nearest(
-    points: DataFrame, targets: DataFrame, on: Sequence[str] = (), within_m: float = math.inf
-) -> DataFrame:
+def nearest(points: DataFrame, targets: DataFrame, on: Sequence[str] = (), within_m: float = math.inf) -> DataFrame:
     """For each distinct position among ``points``, the ``nearest_id`` of ``targets`` and its ``distance_m``.
 
     Only targets that agree in ``on`` and lie within ``within_m`` count; a position without any gives no row.
@@ -57,29 +55,45 @@ def nearest(
     """
     spot = [*on, "lat", "lon"]
     leaves, leaf_limit = _leaves(targets.groupBy(spot).agg(F.min("id").alias("id")), on)
+    # The number of leaves in a box of each level, from the top down.
     spans = [_FANOUT]
     while 2 * spans[0] < leaf_limit:
         spans.insert(0, spans[0] * _FANOUT)
 
-    top_boxes = F.expr(f"explode(sequence(0, {(leaf_limit - 1) // spans[0]}))")
-    candidates = points.select(spot).distinct().withColumns({**cartesian(), "reach": F.lit(chord_m(within_m))})
-    candidates = candidates.withColumn("parent", top_boxes)
-    of_spot = Window.partitionBy(spot)
-    could_win = F.expr(f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach + {_SLACK_M}D")
+    candidates = (
+        points.select(spot)
+        .distinct()
+        .withColumns({**cartesian(), "reach": F.lit(chord_m(within_m))})
+        .withColumn("parent", F.expr(f"explode(sequence(0, {(leaf_limit - 1) // spans[0]}))"))
+    )
     for span in spans[1:]:
-        boxes = _boxes(leaves, on, span)
         most_boxes = leaf_limit if on else math.ceil(leaf_limit / span)
-        opened = candidates.join(broadcast_if_few(boxes, most_boxes), [*on, "parent"])
-        seen = F.min(F.expr(f"least(reach, {_length('some_{0} - {0}')})")).over(of_spot)
-        narrowed = opened.where(could_win).withColumn("reach", seen).where(could_win)
-        candidates = narrowed.selectExpr(*spot, *_AXES, "reach", "box AS parent")
+        candidates = _descend(candidates, broadcast_if_few(_boxes(leaves, on, span), most_boxes), on)
 
     packed = leaves.selectExpr(*on, f"leaf div {_FANOUT} AS parent", "struct(id, lat, lon, x, y, z) AS target")
-    reached = candidates.join(packed, [*on, "parent"]).where(f"{_length('target.{0} - {0}')} <= reach + {_SLACK_M}D")
-    measured = reached.select(*spot, "target.id", distance_m("lat", "lon", "target.lat", "target.lon").alias("apart"))
-    closest = measured.withColumn("limit", F.least(F.min("apart").over(of_spot) + TIE_M, F.lit(within_m)))
-    tied = closest.where("apart <= limit").groupBy(spot)
-    return tied.agg(F.min("id").alias("nearest_id"), F.min_by("apart", "id").alias("distance_m"))
+    return (
+        candidates.join(packed, [*on, "parent"])
+        .where(f"{_length('target.{0} - {0}')} <= reach + {_SLACK_M}D")
+        .select(*spot, "target.id", distance_m("lat", "lon", "target.lat", "target.lon").alias("apart"))
+        .withColumn("tie_limit", F.least(F.min("apart").over(Window.partitionBy(spot)) + TIE_M, F.lit(within_m)))
+        .where("apart <= tie_limit")
+        .groupBy(spot)
+        .agg(F.min("id").alias("nearest_id"), F.min_by("apart", "id").alias("distance_m"))
+    )
+
+
+def _descend(candidates: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Open each position's boxes, cut its ``reach`` to the closest target seen, and keep the boxes within that."""
+    spot = [*on, "lat", "lon"]
+    is_in_reach = f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach + {_SLACK_M}D"
+    closest_seen = F.min(F.expr(f"least(reach, {_length('some_{0} - {0}')})")).over(Window.partitionBy(spot))
+    return (
+        candidates.join(boxes, [*on, "parent"])
+        .where(is_in_reach)
+        .withColumn("reach", closest_seen)
+        .where(is_in_reach)
+        .selectExpr(*spot, *_AXES, "reach", "box AS parent")
+    )
 
 
 def _leaves(targets: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int]:

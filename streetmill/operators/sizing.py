@@ -12,6 +12,9 @@ from streetmill.sources.scratch import materialize
 SMALL_TABLE_BYTES = 8 << 20
 BROADCAST_ROWS = 1_000_000
 
+# The size that Spark assumes for a source it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
+
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_ROWS = 200_000
 

@@ -1,40 +1,32 @@
 """Every query that SQL can state, against DuckDB's answer on the same tables."""
 
+import importlib
+import pkgutil
+
+import streetmill
 from streetmill.catalog import named_queries
-from streetmill.jobs import ingest_sql, sample_sql, tiles_sql, unload_sql, update_sql
 from streetmill.operators import shaping
-from streetmill.plans import (
-    audits_sql,
-    cleaning_sql,
-    contributors_sql,
-    history_sql,
-    integrity_sql,
-    places_sql,
-    report_sql,
-    roads_sql,
-    tags_sql,
-)
-from streetmill.streaming import final_results_sql
 from tests.support import assert_matches_sql, check_each
 
 QUERIES = named_queries()
+SQL_MODULES = [
+    importlib.import_module(module.name)
+    for module in pkgutil.walk_packages(streetmill.__path__, "streetmill.")
+    if module.name.endswith("_sql")
+]
 SQL = {
     name: getattr(module, constant)
-    for module in (
-        *(audits_sql, cleaning_sql, contributors_sql, history_sql, integrity_sql, places_sql, report_sql),
-        *(roads_sql, tags_sql, ingest_sql, sample_sql, tiles_sql, unload_sql, update_sql, final_results_sql),
-    )
+    for module in SQL_MODULES
     for name in QUERIES
     if hasattr(module, constant := name.removeprefix("stream_").upper())
 }
 
 PLANNED_BY_SIZE = """
-    cafe_opening_hours cafe_wheelchair clean_tags duplicate_places frequent_key_sets name_variants
-    nearest_accessible_cafe node_version_history places_table postcode_area_check report_stored_tables
-    sample_with_way_nodes
-    search_tags shape_elements split_into_tiles stream_edit_conflicts stream_edit_sessions stream_hourly_edits
-    stream_moved_nodes tag_changes top_amenities_per_postcode upsert_node_tags way_geometries
-    wheelchair_by_amenity write_tables_to_xml
+    cafe_opening_hours cafe_wheelchair check_address_streets check_coordinates clean_tags duplicate_places
+    frequent_key_sets name_variants nearest_accessible_cafe node_version_history places_table postcode_area_check
+    report_stored_tables sample_with_way_nodes search_tags shape_elements split_into_tiles stream_edit_conflicts
+    stream_edit_sessions stream_hourly_edits stream_moved_nodes tag_changes top_amenities_per_postcode
+    upsert_node_tags way_geometries wheelchair_by_amenity write_tables_to_xml
 """.split()
 
 
@@ -43,7 +35,7 @@ def check_against_sql(spark, data_dir, names):
 
 
 def test_queries_match_their_sql(spark, data_dir):
-    assert len(SQL) >= 61
+    assert len(SQL) >= 65
     check_against_sql(spark, data_dir, SQL)
 
 
