@@ -10,7 +10,7 @@ from streetmill.functions.text import as_integer, version_rank
 from streetmill.model import ELEMENT_KINDS, STORED_KINDS
 from streetmill.operators.ordering import last_per_key
 from streetmill.operators.parsing import parse_elements
-from streetmill.operators.shaping import of_kind, to_tables, typed_tables
+from streetmill.operators.shaping import in_storage_order, of_kind, to_tables, typed_tables
 from streetmill.operators.skew import salted_join
 from streetmill.operators.validation import first_failing_field
 from streetmill.sources.scratch import materialize, output_path
@@ -72,7 +72,7 @@ def ingest(fragments: DataFrame, name_fixes: DataFrame, output: str, rules: Clea
         F.when(is_loaded, F.size(kept_tags)).otherwise(0).alias("tag_rows"),
         F.when(is_loaded & (F.col("kind") == "way"), F.size("node_refs")).otherwise(0).alias("member_rows"),
     )
-    tables = typed_tables(to_tables(loaded(triaged), name_fixes, rules))
+    tables = in_storage_order(typed_tables(to_tables(loaded(triaged), name_fixes, rules)))
     store = TableStore(fragments.sparkSession, output)
     return store.commit({**tables, "quarantine": quarantined(triaged), "ledger": ledger})
 

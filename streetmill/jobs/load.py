@@ -11,7 +11,7 @@ from streetmill.errors import LoadError
 from streetmill.functions.csv import csv_fields
 from streetmill.model import MAP_TABLES, MapTables, Table, name_in_files
 from streetmill.operators.constraints import load_blockers
-from streetmill.operators.shaping import stack, typed_column, typed_tables
+from streetmill.operators.shaping import in_storage_order, stack, typed_column, typed_tables
 from streetmill.operators.skew import salted_join
 from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
@@ -34,41 +34,50 @@ def load_csv_files(spark: SparkSession, source: str, output: str, line_breaks: b
             raise LoadError(f"{source} cannot be loaded: {'; '.join(problems)}")
 
     typed = typed_tables(read_csv_tables(spark, source, line_breaks))
-    return TableStore(spark, output).commit(typed, require_keys, **notes)
+    return TableStore(spark, output).commit(in_storage_order(typed), require_keys, **notes)
 
 
 def bind_records(records: DataFrame) -> DataFrame:
     """Split CSV records into fields and put those in their table's column order, by their file's header.
 
-    Gives each record's ``values``, whether it ``is_data`` in one of the five files, and whether it
-    ``is_broken`` or its header ``lacks_column``.
+    Gives each record's ``fields``, whether it ``is_data`` in one of the five files, and whether it ``is_broken``
+    or its header ``lacks_column``. Records of other files have a null ``file_name``.
     """
-    wanted = F.create_map(*(F.lit(part) for table in MAP_TABLES for part in (table.csv_name, table.csv_header)))
-    first = records.groupBy(_FILE).agg(
-        F.min("record_no").alias("header_no"), csv_fields(F.min_by("record_text", "record_no")).alias("names")
+    split = salted_join(records, _headers(records), _FILE).withColumn("found", csv_fields(F.col("record_text")))
+    return split.selectExpr(
+        "export_id",
+        "if(is_wanted, file_name, NULL) AS file_name",
+        "is_wanted AND record_no > header_no AS is_data",
+        "is_wanted AND NOT coalesce(array_size(found) = width, false) AS is_broken",
+        "array_contains(places, -1) AS lacks_column",
+        "transform(places, place -> get(found, place)) AS fields",
     )
-    places = F.transform(wanted[F.col("file_name")], lambda name: F.array_position("names", name).cast("int") - 1)
-    headers = first.select(*_FILE, "header_no", F.array_size("names").alias("width"), places.alias("places"))
 
-    split = salted_join(records, headers, _FILE).withColumn("fields", csv_fields(F.col("record_text")))
-    is_wanted = F.col("places").isNotNull()
-    fits_header = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
-    return split.select(
-        "export_id",
-        F.when(is_wanted, F.col("file_name")).alias("file_name"),
-        (is_wanted & (F.col("record_no") > F.col("header_no"))).alias("is_data"),
-        (is_wanted & ~fits_header).alias("is_broken"),
-        F.array_contains("places", -1).alias("lacks_column"),
-        F.transform("places", lambda place: F.get("fields", place)).alias("values"),
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Per file, its header's number and ``width``, and the ``places`` of its table's columns; -1 if one is absent."""
+    layouts = [(table.csv_name, ",".join(table.csv_header)) for table in MAP_TABLES]
+    known = F.create_map(*(F.lit(text) for layout in layouts for text in layout))
+    return (
+        records.groupBy(_FILE)
+        .agg(F.min("record_no").alias("header_no"), csv_fields(F.min_by("record_text", "record_no")).alias("names"))
+        .withColumn("wanted", F.split(F.try_element_at(known, "file_name"), ","))
+        .selectExpr(
+            *_FILE,
+            "header_no",
+            "array_size(names) AS width",
+            "wanted IS NOT NULL AS is_wanted",
+            "transform(wanted, name -> int(array_position(names, name)) - 1) AS places",
+        )
     )
 
 
 def _typed_value(table: Table, column: str) -> Column:
-    return typed_column(table, column, F.get("values", list(table.columns).index(column)))
+    return typed_column(table, column, F.expr(f"get(fields, {list(table.columns).index(column)})"))
 
 
 def _is_row_of(table: Table) -> Column:
-    return F.col("is_data") & (F.col("file_name") == table.csv_name)
+    return F.expr(f"is_data AND file_name = '{table.csv_name}'")
 
 
 def export_verdicts(bound: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def load_exports(records: DataFrame, output: str) -> TableStore:
         accepted = bound.where(_is_row_of(table)).join(rejected, "export_id", "left_anti")
         return accepted.select("export_id", *(_typed_value(table, column).alias(column) for column in table.columns))
 
-    tables = {table.name: rows_of(table) for table in MAP_TABLES}
+    tables = in_storage_order({table.name: rows_of(table) for table in MAP_TABLES})
     store = TableStore(records.sparkSession, output).commit({**tables, "rejected_exports": rejected})
     if measured["rejected"]:
         log.warning("%d exports were rejected; see the table rejected_exports in %s", measured["rejected"], output)

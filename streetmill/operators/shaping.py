@@ -129,11 +129,20 @@ def typed_column(table: Table, column: str, text: Column) -> Column:
 
 def typed_tables(tables: MapTables) -> MapTables:
     """The five tables with their numeric text converted."""
+
+    def typed(table: Table) -> DataFrame:
+        rows = tables[table.name]
+        numeric = [column for column, data_type in table.columns.items() if data_type != "string"]
+        return rows.withColumns({name: typed_column(table, name, F.expr(f"string({name})")) for name in numeric})
+
+    return {table.name: typed(table) for table in MAP_TABLES}
+
+
+def in_storage_order(tables: MapTables) -> MapTables:
+    """Sort the tag tables by key within each file. Most queries ask for a few keys and can then skip the rest."""
     return {
-        table.name: tables[table.name].withColumns(
-            {column: typed_column(table, column, F.col(column).cast("string")) for column in table.columns}
-        )
-        for table in MAP_TABLES
+        name: rows.sortWithinPartitions("tag_key", "id") if "tag_key" in rows.columns else rows
+        for name, rows in tables.items()
     }
 
 

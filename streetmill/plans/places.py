@@ -142,12 +142,12 @@ def postcode_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     postcodes = values_of(tables["nodes_tags"], "postcode", "addr")
     addresses = materialize(salted_join(postcodes, located_nodes(tables["nodes"]), ["id"]))
-    inside = points_in_rings(addresses, _postal_area_edges(tables))
-    status = "if(size(area_codes) = 0, 'outside', if(array_contains(area_codes, postcode), 'match', 'mismatch'))"
-    return (
-        inside.select("id", "postcode", "ring.code")
-        .union(addresses.selectExpr("id", "postcode", "NULL"))
-        .groupBy("id", "postcode")
-        .agg(F.sort_array(F.collect_set("code")).alias("area_codes"))
-        .withColumn("status", F.expr(status))
+    # Each position is tested once, however many addresses share it.
+    inside = points_in_rings(addresses.select("lat", "lon").distinct(), _postal_area_edges(tables))
+    codes = inside.groupBy("lat", "lon").agg(F.sort_array(F.collect_set("ring.code")).alias("codes"))
+    return salted_join(addresses, codes, ["lat", "lon"], "left").selectExpr(
+        "id",
+        "postcode",
+        "coalesce(codes, array()) AS area_codes",
+        "if(codes IS NULL, 'outside', if(array_contains(codes, postcode), 'match', 'mismatch')) AS status",
     )

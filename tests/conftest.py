@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streetmill.model import SCHEMAS
-from streetmill.operators import sizing, skew
+from streetmill.operators import shaping, sizing, skew
 from tests.odd_map import odd_tables
 from tests.support import write_tables
 
@@ -61,5 +61,6 @@ def as_if_large(monkeypatch):
     """Make small tables take the paths meant for large ones with heavy keys."""
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(shaping, "MAX_INLINE_FIXES", 1)
     monkeypatch.setattr(skew, "LANE_ROWS", 6)
     monkeypatch.setattr(skew, "PAIRING_LANE_ROWS", 2)

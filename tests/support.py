@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -104,10 +104,15 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def side_by_side(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
+    """Run a check for many queries in threads, and return the finished outcomes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def check_each(check: Callable[[str], None], names: Iterable[str]) -> None:
-    """Run a check for many queries side by side, as small queries mostly wait, and report all that fail."""
-    with ThreadPoolExecutor(4) as pool:
-        outcomes = {name: pool.submit(check, name) for name in names}
+    """Run a check for many queries, and report all that fail."""
+    outcomes = side_by_side(check, names)
     failures = [f"{name}: {outcome.exception()!r:.600}" for name, outcome in outcomes.items() if outcome.exception()]
     assert not failures, "\n".join(failures)
 

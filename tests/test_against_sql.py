@@ -3,10 +3,12 @@
 import importlib
 import pkgutil
 
+import pytest
+
 import streetmill
 from streetmill.catalog import named_queries
-from streetmill.operators import shaping
-from tests.support import assert_matches_sql, check_each
+from streetmill.plans import common_sql
+from tests.support import assert_matches_sql, side_by_side
 
 QUERIES = named_queries()
 SQL_MODULES = [
@@ -29,30 +31,70 @@ PLANNED_BY_SIZE = """
     upsert_node_tags way_geometries wheelchair_by_amenity write_tables_to_xml
 """.split()
 
+# Queries without SQL that still return rows for empty tables.
+SUMMARY_ROWS = {
+    "approx_unique_users": 1,
+    "export_with_validation": 1,
+    "extract_to_report": 5,
+    "extract_to_report_legacy": 5,
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def run_check(request, outcomes, name):
+    """Run a test's check for its query. Small queries mostly wait, so the first case runs all of them together."""
 
-def check_against_sql(spark, data_dir, names):
-    check_each(lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir), names)
+    def run(check):
+        test = request.function
+        if test not in outcomes:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is test]
+            outcomes[test] = side_by_side(check, [case.callspec.params["name"] for case in cases])
+        outcomes[test][name].result()
 
+    return run
 
-def test_queries_match_their_sql(spark, data_dir):
-    assert len(SQL) >= 65
-    check_against_sql(spark, data_dir, SQL)
 
+def sql_check(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
-def test_plans_for_large_tables_and_heavy_keys_give_the_same_rows(spark, odd_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(shaping, "MAX_INLINE_FIXES", 1)
-    check_against_sql(spark, odd_dir, PLANNED_BY_SIZE)
 
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_sample_tables(spark, sample_dir, run_check):
+    run_check(sql_check(spark, sample_dir))
 
-def test_every_query_copes_with_empty_tables(spark, empty_dir):
-    summary_rows = {"export_with_validation": 1, "approx_unique_users": 1}
-    summary_rows |= {"extract_to_report": 5, "extract_to_report_legacy": 5}
 
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_rows(spark, odd_dir, run_check):
+    run_check(sql_check(spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_with_the_plans_for_large_tables_and_heavy_keys(spark, odd_dir, run_check, as_if_large):
+    run_check(sql_check(spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, run_check):
     def check(name):
         result = QUERIES[name](spark, empty_dir)
         if name in SQL:
             assert_matches_sql(result, SQL[name], empty_dir)
         else:
-            assert len(result.collect()) == summary_rows.get(name, 0)
+            assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
+
+    run_check(check)
+
 
-    check_each(check, QUERIES)
+def test_no_sql_has_lost_its_query():
+    statements = {
+        text
+        for module in SQL_MODULES
+        for constant, text in vars(module).items()
+        if constant.isupper() and not constant.startswith("_") and not hasattr(common_sql, constant)
+    }
+    assert statements == set(SQL.values())
