@@ -12,6 +12,7 @@ from streetmill.functions.csv import csv_fields
 from streetmill.model import MAP_TABLES, MapTables, Table, name_in_files
 from streetmill.operators.constraints import load_blockers
 from streetmill.operators.shaping import in_storage_order, stack, typed_column, typed_tables
+from streetmill.operators.sizing import spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
@@ -43,8 +44,8 @@ def bind_records(records: DataFrame) -> DataFrame:
     Gives each record's ``fields``, whether it ``is_data`` in one of the five files, and whether it ``is_broken``
     or its header ``lacks_column``. Records of other files have a null ``file_name``.
     """
-    split = salted_join(records, _headers(records), _FILE).withColumn("found", csv_fields(F.col("record_text")))
-    return split.selectExpr(
+    with_headers = salted_join(spread(records), _headers(records), _FILE, sized_by=records)
+    return with_headers.withColumn("found", csv_fields(F.col("record_text"))).selectExpr(
         "export_id",
         "if(is_wanted, file_name, NULL) AS file_name",
         "is_wanted AND record_no > header_no AS is_data",

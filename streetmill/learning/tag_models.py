@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streetmill.functions.cleaning import NAME_KEYS
 from streetmill.functions.text import words
 from streetmill.learning.training import Quality, mean_over_test, publish_model, split_rows, with_chance
+from streetmill.operators.sizing import spread
 from streetmill.operators.tag_queries import has_key, has_tag, most_frequent
 from streetmill.sources.scratch import materialize_measured, output_path
 from streetmill.sources.tables import Tables
@@ -32,7 +33,7 @@ def node_terms(tags: DataFrame, hidden_key: str, **aggregates: Column) -> DataFr
     terms = F.when(F.col("tag_key").isin(*NAME_KEYS), F.concat(of_tag, words(value))).otherwise(of_tag)
     buckets = F.expr(f"collect_set(nvl2(term, pmod(xxhash64(term), {_TERM_BUCKETS}), NULL))").cast("array<string>")
     return (
-        tags.where("id IS NOT NULL")
+        spread(tags.where("id IS NOT NULL"))
         .withColumn("term", F.explode_outer(F.when(F.col("tag_key") != hidden_key, terms)))
         .groupBy("id")
         .agg(

@@ -16,7 +16,7 @@ from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_measured
 
-_MAX_SLIVER_BANDS = 4_096
+_MAX_SLIVER_COPIES = 8_192
 # Extents are widened by this many degrees, so that floating-point error cannot lose a point on their rim.
 _MARGIN = 1e-9
 # Grid cells measure a power of eight in degrees, from 8^-3 (some 200 m) upwards: seven sizes per axis.
@@ -58,9 +58,13 @@ def _banded(edges: DataFrame, ring: Sequence[str]) -> DataFrame:
     """Each edge once for every ``band`` of its ring that it reaches into."""
     height, width = "(max(lat_a) - min(lat_a))", "(max(lon_a) - min(lon_a))"
     area = "abs(sum((lon_b - lon_a) * (lat_a + lat_b) / 2))"
-    # So many bands add about one copy for every two edges, however the outline zigzags.
-    for_edges = f"try_divide(count(*) * {height}, 2 * sum(abs(lat_b - lat_a)))"
-    for_slivers = f"least({height} * {width} / (4 * {area} + {_MARGIN**2}), {_MAX_SLIVER_BANDS})"
+    # An outline that zigzags crosses every band many times, and each crossing is a copy of an edge.
+    bands_per_copy = f"try_divide({height}, sum(abs(lat_b - lat_a)))"
+    for_edges = f"count(*) / 2 * {bands_per_copy}"
+    # A ring that fills little of its extent gets more bands, though none thinner than the finest grid cell.
+    emptiness = f"{height} * {width} / (4 * {area} + {_MARGIN**2})"
+    finest_cells = f"{height} / {_CELL_RATIO**_FINEST_CELL_POWER}"
+    for_slivers = f"least({emptiness}, {finest_cells}, {_MAX_SLIVER_COPIES} * {bands_per_copy})"
     band_height = f"({height} + {_MARGIN}) / floor(greatest({for_edges}, {for_slivers}, 1))"
     layout = F.expr(f"struct(min(lat_a) AS south, {band_height} AS band_height) AS layout")
     # Sums of doubles depend on row order, so the layout is fixed once before any edge is filed by it.
