@@ -39,10 +39,6 @@ def plain_decimal(number: Column) -> Column:
     return F.when(text.contains("E") & (spelled_out.try_cast("double") == number), spelled_out).otherwise(text)
 
 
-def blank_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
 def lower_case(text: Column) -> Column:
     """Lower case by the Unicode root rules, whatever the locale of the cluster's machines."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import STANDARD, CleaningRules, tag_key, tag_type
-from streetmill.functions.text import as_decimal, as_integer, blank_to_null
+from streetmill.functions.text import as_decimal, as_integer
 from streetmill.model import ATTRIBUTES, MAP_TABLES, NODES, STORED_KINDS, WAYS, MapTables, Table, name_in_files
 from streetmill.operators.sizing import broadcast_if_small
 
@@ -158,5 +158,5 @@ def stack(tables: MapTables) -> DataFrame:
 
 def as_exported(stacked: DataFrame) -> DataFrame:
     """Stacked text tables as CSV holds them: under the header names, and with empty text as null."""
-    text = (blank_to_null(F.col(column)).alias(name_in_files(column)) for column in _STACKED_TEXT_COLUMNS)
-    return stacked.select("table_name", *text, F.col("member_pos").cast("int").alias("position"))
+    text = (f"nullif({column}, '') AS `{name_in_files(column)}`" for column in _STACKED_TEXT_COLUMNS)
+    return stacked.selectExpr("table_name", *text, "int(member_pos) AS position")

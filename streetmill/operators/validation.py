@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.functions.text import DECIMAL, INTEGER, matches
+from streetmill.functions.text import DECIMAL, INTEGER
 from streetmill.model import ATTRIBUTES, name_in_files
 from streetmill.operators.shaping import nodes_and_ways
 
@@ -19,51 +19,47 @@ _FORMATS = {
     "ref": (INTEGER, "not_integer"),
 }
 
-
-def _broken_rule(field: str, text: Column) -> Column:
-    rule = F.when(text.isNull(), "missing")
-    if field in _FORMATS:
-        pattern, name = _FORMATS[field]
-        rule = rule.when(~matches(text, pattern), name)
-    return F.when(F.col("kind") == "node", rule) if field in ("lat", "lon") else rule
+# The fields of an element's children, each with the list that holds its values.
+_CHILD_FIELDS = {"ref": "if(kind = 'way', node_refs, NULL)", "k": "tags.k", "v": "tags.v"}
 
 
-def _child_values() -> dict[str, Column]:
-    return {"ref": F.when(F.col("kind") == "way", F.col("node_refs")), "k": F.col("tags.k"), "v": F.col("tags.v")}
+def _broken_rule(field: str, text: str) -> str:
+    """SQL for the rule that a field's text breaks, or null."""
+    cases = ["WHEN kind != 'node' THEN NULL"] if field in ("lat", "lon") else []
+    cases.append(f"WHEN {text} IS NULL THEN 'missing'")
+    if field in _FORMATS:
+        pattern, rule = _FORMATS[field]
+        cases.append(rf"WHEN {text} NOT RLIKE r'\A{pattern}\z' THEN '{rule}'")
+    return f"CASE {' '.join(cases)} END"
 
 
 def first_failing_field() -> Column:
     """An element's first field that breaks a rule, by its name in the XML; null for a valid element."""
-
-    def any_fails(field: str, values: Column) -> Column:
-        return F.exists(values, lambda text: _broken_rule(field, text).isNotNull())
-
-    return F.coalesce(
-        *(F.when(_broken_rule(field, F.col(field)).isNotNull(), name_in_files(field)) for field in ATTRIBUTES),
-        *(F.when(any_fails(field, values), field) for field, values in _child_values().items()),
-    )
+    fails = {name_in_files(field): f"{_broken_rule(field, field)} IS NOT NULL" for field in ATTRIBUTES}
+    for field, values in _CHILD_FIELDS.items():
+        fails[field] = f"exists({values}, text -> {_broken_rule(field, 'text')} IS NOT NULL)"
+    cases = " ".join(f"WHEN {condition} THEN '{field}'" for field, condition in fails.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def violations(elements: DataFrame) -> DataFrame:
     """One row per failing field of a node or way. ``child_pos`` is -1 for the element's own attributes."""
 
-    def finding(field: str, text: Column, position: Column) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"),
-            position.alias("child_pos"),
-            _broken_rule(field, text).alias("rule"),
-            text.alias("bad_value"),
-        )
+    def finding(field: str, text: str, position: str) -> str:
+        rule = _broken_rule(field, text)
+        return f"struct('{field}' AS field, {position} AS child_pos, {rule} AS rule, {text} AS bad_value)"
 
-    def child_findings(field: str, values: Column) -> Column:
-        return F.coalesce(F.transform(values, lambda text, index: finding(field, text, index)), F.array())
-
-    findings = F.concat(
-        F.array(*(finding(field, F.col(field), F.lit(-1)) for field in ATTRIBUTES)),
-        *(child_findings(field, values) for field, values in _child_values().items()),
+    of_attributes = ", ".join(finding(field, field, "-1") for field in ATTRIBUTES)
+    of_children = ", ".join(
+        f"coalesce(transform({values}, (text, index) -> {finding(field, 'text', 'index')}), array())"
+        for field, values in _CHILD_FIELDS.items()
+    )
+    return (
+        nodes_and_ways(elements)
+        .where(first_failing_field().isNotNull())
+        .selectExpr("element_pos", "kind", "id", f"inline(concat(array({of_attributes}), {of_children}))")
+        .where("rule IS NOT NULL")
     )
-    invalid = nodes_and_ways(elements).where(first_failing_field().isNotNull())
-    return invalid.select("element_pos", "kind", "id", F.inline(findings)).where(F.col("rule").isNotNull())
 
 
 def first_violation(elements: DataFrame) -> DataFrame:

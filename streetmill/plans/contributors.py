@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import is_located
-from streetmill.functions.text import blank_to_null
 from streetmill.functions.times import as_time, month_of, utc_text
 from streetmill.operators.ordering import with_running_totals
 from streetmill.sources.scratch import materialize_measured
@@ -26,7 +25,7 @@ def contributor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *kind_counts(), F.min(time).alias("first"), F.max(time).alias("last")
     )
     profiles = uploads.groupBy("uid").agg(
-        F.sort_array(F.collect_set(blank_to_null(F.col("user_name")))).alias("user_names"),
+        F.expr("sort_array(collect_set(nullif(user_name, '')))").alias("user_names"),
         F.sum("node_count").alias("node_count"),
         F.sum("way_count").alias("way_count"),
         F.count_distinct("changeset").alias("changeset_count"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streetmill.errors import LoadError
 from streetmill.model import MAP_TABLES, MapTables, Table
@@ -47,6 +46,6 @@ def read_csv_tables(spark: SparkSession, path: str, line_breaks: bool = True) ->
         rows = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False).csv(location)
         if lacking := [name for name in table.csv_header if name not in rows.columns]:
             raise LoadError(f"{location} lacks the columns {', '.join(lacking)}")
-        return rows.select(*(F.coalesce(name, F.lit("")) for name in table.csv_header)).toDF(*table.columns)
+        return rows.select(table.csv_header).toDF(*table.columns).fillna("")
 
     return {table.name: rows for table, rows in zip(MAP_TABLES, concurrently(spark, read, MAP_TABLES))}

@@ -10,13 +10,14 @@ from streetmill.functions.times import MICROS_PER_SECOND, time_slot
 from streetmill.operators.edits import is_delete
 from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize_measured, output_path
+from streetmill.sources.scratch import materialize, materialize_measured, output_path
 from streetmill.sources.store import Change, TableStore, upsert
 from streetmill.streaming.runner import commit_batches, first_deliveries, stored_feed
 
 LATE_AFTER_SECONDS = 600
 SESSION_GAP_SECONDS = 1800
 
+_HOUR_SECONDS = 3600
 _SESSION = ["uid", "session_start"]
 
 
@@ -27,33 +28,33 @@ def keep_hourly_edits(edits: DataFrame, output: str, *, follow: bool = False) ->
     hours it touched.
     """
     delay = F.unix_micros("published_at") - F.unix_micros("edited_at")
-    timed = edits.where(F.col("edited_at").isNotNull()).select(
+    timed = edits.where("edited_at IS NOT NULL").select(
         "edit_id",
         "edit_op",
-        "uid",
-        F.timestamp_seconds(time_slot("edited_at", 3600) * 3600).alias("hour_start"),
+        time_slot("edited_at", _HOUR_SECONDS).alias("hour"),
+        # As text, the author of anonymous edits is a key like any other.
+        F.expr("coalesce(string(uid), '') AS author"),
         (delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("is_late"),
     )
-    # As text, the author of anonymous edits is a key like any other.
-    author = F.coalesce(F.col("uid").cast("string"), F.lit("")).alias("author")
-    per_author = first_deliveries(timed).groupBy("hour_start", author)
-    counts = per_author.agg(
-        F.count("*").alias("edits"),
-        F.count_if(F.col("edit_op") == "create").alias("creates"),
-        F.count_if(is_delete()).alias("deletes"),
-        F.max(F.col("uid").isNotNull().cast("bigint")).alias("users"),
-        F.count_if("is_late").alias("late_edits"),
-    )
+    measures = {
+        "edits": F.count("*"),
+        "creates": F.count_if(F.col("edit_op") == "create"),
+        "deletes": F.count_if(is_delete()),
+        "users": F.expr("bigint(author != '')"),
+        "late_edits": F.count_if("is_late"),
+    }
+    per_author = first_deliveries(timed).groupBy("hour", "author")
+    counts = per_author.agg(*(measure.alias(name) for name, measure in measures.items()))
+    hour_start = F.expr(f"timestamp_seconds(hour * {_HOUR_SECONDS}) AS hour_start")
 
     def add_up(changed: DataFrame, store: TableStore) -> dict[str, Change]:
-        change = upsert(changed, "hour_start", "author")
-        hours, current = changed.select("hour_start").distinct(), store.preview("author_hours", change)
+        change = upsert(changed, "hour", "author")
+        hours, current = changed.select("hour").distinct(), store.preview("author_hours", change)
         if "author_hours" in store:
-            hours, measured = materialize_measured(hours, hours=F.count("*"), first=F.min(F.unix_seconds("hour_start")))
-            recent = current.where(F.unix_seconds("hour_start") >= F.lit(measured["first"]))
-            current = rows_for_keys(recent, hours, measured["hours"])
-        totals = current.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in changed.columns[2:]))
-        return {"author_hours": change, "hourly_edits": Change(totals, hours)}
+            count, first = hours.agg(F.count("*"), F.min("hour")).first()
+            current = rows_for_keys(current.where(F.col("hour") >= F.lit(first)), hours, count)
+        totals = current.groupBy(hour_start).agg(*(F.sum(name).alias(name) for name in measures))
+        return {"author_hours": change, "hourly_edits": Change(totals, hours.select(hour_start))}
 
     return commit_batches(counts, output, add_up, follow, mode="update")
 
@@ -73,26 +74,36 @@ def keep_edit_sessions(
     Spark's session windows emit a session only once a watermark has closed it for good. Here a late edit may
     still extend a session or join two. Time is cut into slots as long as the gap, so that all of a user's
     edits in a slot share a session, and sessions are merged from slots rather than from single edits. The
-    table ``visits`` lists the nodes edited in each slot, for counting the nodes of sessions that changed.
+    table ``seen_edits`` shows up repeated deliveries, and serves to count the nodes of sessions that changed.
     """
 
     def extend(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
+        new = Change(materialize(_unseen(arrived, store)))
         parts, measured = materialize_measured(
-            _parts_of_changed_sessions(_spans(arrived, store, gap_seconds), gap_seconds),
+            _parts_of_changed_sessions(_spans(new.rows, store, gap_seconds), gap_seconds),
             first_slot=F.min(time_slot("start", gap_seconds)),
         )
         sessions = parts.groupBy(_SESSION).agg(F.max("end").alias("session_end"), F.sum("edits").alias("edits"))
         absorbed = parts.where("NOT is_new").select("uid", "start").toDF(*_SESSION)
 
-        visits = Change(arrived.select("uid", "slot", "id").distinct())
-        recent_visits = store.preview("visits", visits).where(F.col("slot") >= F.lit(measured["first_slot"]))
+        recent = store.preview("seen_edits", new).where(F.col("slot") >= F.lit(measured["first_slot"]))
         slots = F.sequence(time_slot("session_start", gap_seconds), time_slot("session_end", gap_seconds))
-        visited = salted_join(recent_visits, sessions.withColumn("slot", F.explode(slots)), ["uid", "slot"])
-        counted = visited.groupBy(sessions.columns).agg(F.count_distinct("id").alias("node_count"))
-        return {"visits": visits, "sessions": Change(counted, absorbed)}
+        in_sessions = salted_join(recent, sessions.withColumn("slot", F.explode(slots)), ["uid", "slot"])
+        counted = in_sessions.groupBy(sessions.columns).agg(F.count_distinct("id").alias("node_count"))
+        return {"seen_edits": new, "sessions": Change(counted, absorbed)}
 
     attributed = edits.select("edit_id", "uid", "id", "edited_at", time_slot("edited_at", gap_seconds).alias("slot"))
-    return commit_batches(first_deliveries(attributed.dropna()), output, extend, follow)
+    return commit_batches(attributed.dropna(), output, extend, follow)
+
+
+def _unseen(arrived: DataFrame, store: TableStore) -> DataFrame:
+    """The distinct edits of a batch that no earlier one held. A repeat lies in the same slot as its original."""
+    if "seen_edits" not in store:
+        return arrived.distinct()
+    count, first_slot = arrived.agg(F.count("*"), F.min("slot")).first()
+    recent = store.read("seen_edits").where(F.col("slot") >= F.lit(first_slot))
+    repeats = rows_for_keys(recent, arrived.select("edit_id").distinct(), count)
+    return arrived.distinct().join(repeats, "edit_id", "left_anti")
 
 
 def _spans(arrived: DataFrame, store: TableStore, gap_seconds: int) -> DataFrame:

@@ -12,10 +12,10 @@ from streetmill.operators.edits import is_delete
 from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.operators.ways import located_nodes
-from streetmill.sources.scratch import output_path
+from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
-from streetmill.streaming.runner import commit_batches, first_deliveries, stored_feed
+from streetmill.streaming.runner import commit_batches, stored_feed
 
 CONFLICT_SECONDS = 3600
 FAR_M = 500.0
@@ -26,23 +26,29 @@ def alert_on_conflicts(
 ) -> StreamingQuery:
     """Append to ``conflicts`` each pair of edits that two users made to one node within an hour.
 
-    Earlier edits are kept in the table ``seen_edits``. A join of the stream with itself would compare all
-    edits of a busy node in one task, including the many that one user made alone.
+    Earlier edits are kept in the table ``seen_edits``, which also shows up repeated deliveries. A join of the
+    stream with itself would compare all edits of a busy node in one task, even those that one user made alone.
     """
 
     def find(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        partners = arrived.withColumn("is_new", F.lit(True))
-        if "seen_edits" in store:
-            count, first, last = arrived.agg(F.count("*"), F.min("slot") - 1, F.max("slot") + 1).first()
-            in_period = store.read("seen_edits").where(F.col("slot").between(F.lit(first), F.lit(last)))
-            earlier = rows_for_keys(in_period, arrived.select("id").distinct(), count)
-            partners = partners.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        conflicts = _conflicts(arrived, partners, within_seconds * MICROS_PER_SECOND)
-        return {"seen_edits": Change(arrived), "conflicts": Change(conflicts)}
+        earlier = _seen_around(arrived, store)
+        new = materialize(arrived.distinct().join(earlier, "edit_id", "left_anti"))
+        partners = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        conflicts = _conflicts(new, partners, within_seconds * MICROS_PER_SECOND)
+        return {"seen_edits": Change(new), "conflicts": Change(conflicts)}
 
     slot = time_slot("edited_at", within_seconds).alias("slot")
     timed = edits.select("edit_id", "id", "uid", "version_no", F.unix_micros("edited_at").alias("at"), slot)
-    return commit_batches(first_deliveries(timed.dropna()), output, find, follow)
+    return commit_batches(timed.dropna(), output, find, follow)
+
+
+def _seen_around(arrived: DataFrame, store: TableStore) -> DataFrame:
+    """The earlier edits to a batch's nodes, from its period and the slot on either side."""
+    if "seen_edits" not in store:
+        return arrived.limit(0)
+    count, first, last = arrived.agg(F.count("*"), F.min("slot") - 1, F.max("slot") + 1).first()
+    in_period = store.read("seen_edits").where(F.col("slot").between(F.lit(first), F.lit(last)))
+    return materialize(rows_for_keys(in_period, arrived.select("id").distinct(), count).select(arrived.columns))
 
 
 def _conflicts(arrived: DataFrame, partners: DataFrame, micros: int) -> DataFrame:

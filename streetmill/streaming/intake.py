@@ -18,10 +18,10 @@ from streetmill.sources.versions import latest_version, new_version
 from streetmill.sources.xml_files import require_closed_roots, scan_elements, write_well_formed
 from streetmill.sources.xml_split import read_tokens
 from streetmill.streaming.runner import (
-    BATCH_LIMIT,
     append_rows,
     appended_rows,
     commit_batches,
+    file_stream,
     first_deliveries,
     stored_feed,
 )
@@ -44,7 +44,7 @@ def watch_extracts(
             require_closed_roots(read_tokens(elements.sparkSession, files))
         return {name: Change(rows) for name, rows in to_tables(elements, name_fixes, rules).items()}
 
-    elements = scan_elements(name_fixes.sparkSession.readStream.options(**BATCH_LIMIT), inbox, STORED_KINDS)
+    elements = scan_elements(file_stream(name_fixes.sparkSession), inbox, STORED_KINDS)
     return commit_batches(elements, output, append, follow)
 
 

@@ -1,7 +1,8 @@
 """What all streaming jobs share: their source, checkpoints and exactly-once output.
 
 A job keeps its checkpoint inside its output folder, so starting it again with the same folder resumes it. No
-job sets a watermark: edits can be days late and must still count, so state is kept for good, in RocksDB.
+job sets a watermark: edits can be days late and must still count, so state is kept for good, in RocksDB or in
+tables beside the result.
 """
 
 from __future__ import annotations
@@ -10,25 +11,32 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from streetmill.model import SCHEMAS
+from streetmill.sources.files import is_file
 from streetmill.sources.scratch import scratch_path, scratch_scope
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import table_path
 
 # A backlog is worked off in batches of at most this much input.
-BATCH_LIMIT = {"maxBytesPerTrigger": 8 << 30}
+BATCH_BYTES = 8 << 30
 
 Step = Callable[[DataFrame, TableStore], Mapping[str, DataFrame | Change]]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for arriving files. By default Spark would skip a file that is a week older than the newest."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(**limit, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of edits that are in a folder or arrive there later."""
-    parent, name = path.rstrip("/").rpartition("/")[::2]
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else BATCH_LIMIT
-    # As a glob, the path may also name a single file.
-    return spark.readStream.schema(SCHEMAS["node_edits"]).options(**limit).parquet(f"{parent or '.'}/{{{name}}}")
+    """Stream the edits in one Parquet file, or in those that a folder holds or receives later."""
+    if is_file(spark, path):
+        # A stream takes a single file only in the form of a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return file_stream(spark, files_per_batch).schema(SCHEMAS["node_edits"]).parquet(path)
 
 
 def stored_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +49,9 @@ def first_deliveries(edits: DataFrame) -> DataFrame:
     return edits.dropDuplicates(["edit_id"])
 
 
-def append_rows(rows: DataFrame, output: str, follow: bool, *partition_by: str) -> StreamingQuery:
+def append_rows(rows: DataFrame, output: str, follow: bool) -> StreamingQuery:
     """Append a stream to a Parquet table through Spark's file sink, which commits every batch exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/rows").partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", f"{output}/rows")
     return _start(rows.sparkSession, writer, output, follow)
 
 

@@ -1,5 +1,6 @@
 """Streams that get their input in pieces, late, twice and out of order, and are stopped in between."""
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -52,7 +53,10 @@ def test_results_do_not_depend_on_batches_order_or_restarts(spark, odd_dir, tmp_
         feed, output = tmp_path / f"{name}-feed", str(tmp_path / name)
         for run, files in enumerate(deliveries):
             for number, rows in enumerate(files):
-                write_rows(feed / f"{run}-{number}.parquet", SCHEMAS["node_edits"], rows)
+                file = feed / f"{run}-{number}.parquet"
+                write_rows(file, SCHEMAS["node_edits"], rows)
+                # Later deliveries were written months before they are moved into the folder.
+                os.utime(file, (0, file.stat().st_mtime - run * 90 * 86400))
             start(read_feed(spark, str(feed), files_per_batch=1), *inputs, output).awaitTermination()
             forget_last_batch(output)
         store = TableStore(spark, output)
