@@ -19,6 +19,9 @@ from streetmill.functions.text import lower_case, matches
 DAY_MINUTES = 24 * 60
 WEEK_MINUTES = 7 * DAY_MINUTES
 
+# From a sun event's number and a day of the year to the local minute of that event.
+SunTime = Callable[[Column, Column], Column]
+
 # Weekdays and months in order, each with its other English and German spellings.
 _WEEKDAYS = {
     "mo": "mon|mondays?|montags?",
@@ -73,31 +76,37 @@ def _time(hours: str) -> str:
     return f"(?:(?:{hours})(?::[0-5][0-9])?(?:am|pm)?|{'|'.join(_SUN_EVENTS)})"
 
 
-_DATES = _list_of(
-    f"{_MONTH} {_DAY_OF_MONTH}(?:-(?:{_MONTH} )?{_DAY_OF_MONTH})?(?=[, ].)|{_MONTH}(?:-{_MONTH})?"
-)
+# A tidied rule, followed by a space: its mark, dates, days and times, each of which may be absent.
+_DATES = _list_of(f"{_MONTH} {_DAY_OF_MONTH}(?:-(?:{_MONTH} )?{_DAY_OF_MONTH})?(?=[, ].)|{_MONTH}(?:-{_MONTH})?")
 _DAYS = _list_of(rf"{_DAY}(?:-{_DAY}|\[(?:[1-5]|-1)\])?|ph")
 _SPANS = _list_of(f"{_time('2[0-4]|[01]?[0-9]')}(?:-{_time('4[0-8]|[0-3]?[0-9]')}\\+?|\\+)")
 _RULE = f"(&?)(?:({_DATES}) )?(?:({_DAYS}) )?(?:({_SPANS}|off) )?"
 
+# A rule in plain notation, exactly as written.
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _PLAIN_DAY = f"(?:{'|'.join(day.title() for day in _WEEKDAYS)})"
 _PLAIN_RULE = f"{_list_of(f'{_PLAIN_DAY}(?:-{_PLAIN_DAY})?')} (?:off|{_list_of(f'{_CLOCK}-(?:{_CLOCK}|24:00)')})"
 
+# Applied in this order to the text in lower case.
 _REWRITES = (
+    # Comments in quotes, "from" before a time, and odd white space.
     (r'"[^"]*"|\b(?:from|von|open|geöffnet)\b(?=\s*[0-9])', " "),
     (r"[\s\p{Z}]+", " "),
+    # Other words for the same thing, and other dashes.
     *((rf"(?U)\b(?:{spellings})\b", word) for word, spellings in _WORDS.items()),
     (r"\p{Pd}", "-"),
+    # "Sa.", "Mo:", "8.30", "18 Uhr" and "9 am".
     (r"(?<=[a-z])[.:]", " "),
     (r"(?<=[0-9])[.h](?=[0-9]{2})", ":"),
     (r"(?<=[0-9]) ?(?:uhr|h)\b", ""),
     (r"(?<=[0-9]) (?=[ap]m\b)", ""),
+    # Separators and the spaces around them.
     (r"&", ","),
     (r" *([-,;]) *", "$1"),
     (r" +", " "),
     (r"^[ ;]+|[ ;]+$", ""),
     ("24/7", "0-24"),
+    # A weekday after a time starts a new rule. After a comma it adds to earlier rules, which "&" marks.
     (rf"(?<=[0-9]|[ap]m|off),(?=(?:{_DAY}|ph)\b)", ";&"),
     (rf"(?<=:[0-9]{{2}}|[ap]m|off) (?=(?:{_DAY}|ph)\b)", ";"),
 )
@@ -256,11 +265,8 @@ def _in_cycle(value: Column, first: Column, last: Column) -> Column:
     return F.when(first <= last, value.between(first, last)).otherwise((value >= first) | (value <= last))
 
 
-SunTime = Callable[[Column, Column], Column]
-
-
 def sun_times(lat: Column, lon: Column, utc_offset_hours: Column) -> SunTime:
-    """A function from a sun event's number and a day of the year to its local minute, good to a few minutes."""
+    """The sun times at a place, good to a few minutes."""
     heights, sides = (F.lit(list(values)) for values in zip(*_SUN_EVENTS.values()))
 
     def minute_of(event: Column, day_of_year: Column) -> Column:

@@ -19,7 +19,7 @@ def _with_cluster(users: DataFrame, clusters: int) -> DataFrame:
     point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
     # Most users share their counts with many others, so the search runs on distinct points with weights.
     points, point_count = materialize_counted(users.groupBy(*_COUNTS).count())
-    if not point_count:
+    if point_count < 2:
         return users.withColumn("cluster", F.lit(0))
     model = KMeans(k=clusters, weightCol="count", seed=1, tol=0.01).fit(points.withColumn("features", point))
 

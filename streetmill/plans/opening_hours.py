@@ -72,6 +72,7 @@ def status_at(
     offset = F.round(F.col("lon") / 15) if utc_offset_hours is None else F.lit(utc_offset_hours)
     sun_time = hours.sun_times(F.col("lat"), F.when(is_located(), F.col("lon")), offset)
     is_open = hours.is_open(*map(F.col, ("rules", "today", "yesterday", "minute")), sun_time)
+    # A lookup evaluates the condition once, where a chain of cases would repeat it.
     status = F.coalesce(F.create_map(*map(F.lit, (True, "open", False, "closed")))[is_open], F.lit("unknown"))
 
     parsed = salted_join(places, _with_rules(places.select(HOURS_KEY).distinct(), HOURS_KEY), [HOURS_KEY], "left")

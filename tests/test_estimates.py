@@ -32,6 +32,10 @@ def test_unique_users_per_period_and_from_stored_sketches(spark, data_dir, tmp_p
     assert_distinct_counts_are_close(estimates.merge_user_sketches(recent), run_sql(exact, data_dir))
 
 
+def test_no_users_are_counted_as_zero(spark, empty_dir):
+    assert rows_of(estimates.approx_unique_users(spark, empty_dir)) == [("all", 0, 0)]
+
+
 def test_values_per_key(spark, large_dir, odd_dir):
     exact = f"SELECT tag_key, count(*), count(DISTINCT tag_value) FROM {FILLED_TAGS} GROUP BY 1"
     for data_dir in (large_dir, odd_dir):

@@ -134,3 +134,28 @@ def test_odd_rows_all_get_an_answer(spark, odd_dir):
         assert_same_rows(named_queries()[name](spark, odd_dir).selectExpr(answers[name]).distinct(), [(True,)])
 
     check_each(check, answers)
+
+
+@pytest.mark.parametrize("answer", [True, False])
+def test_a_single_train_row_is_enough(spark, tmp_path, answer):
+    labels = [("amenity", "cafe"), ("wheelchair", "yes" if answer else "no")]
+    tags = [(id, *tag, "regular") for id in (1, 5) for tag in [("name", f"Nr {id}"), *labels]]
+    data_dir = write_tables(
+        tmp_path,
+        nodes=[(id, 1.0, float(id), None, 7) for id in (1, 5)],
+        ways=[],
+        nodes_tags=[*tags, (1, "postcode", "00007", "addr")],
+        node_edits=[dict(edit_id=id, edit_op="create", id=id, changeset=id, harmful=answer) for id in (1, 5)],
+    )
+    last_columns = {
+        "predict_amenity": "cafe",
+        "predict_postcodes": "00007",
+        "predict_wheelchair_access": float(answer),
+        "score_harmful_edits": float(answer),
+        "cluster_contributors": 0,
+    }
+
+    def check(name):
+        assert {row[-1] for row in named_queries()[name](spark, data_dir).collect()} == {last_columns[name]}
+
+    check_each(check, last_columns)
