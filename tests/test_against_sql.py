@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against DuckDB's answer on the same tables."""
+"""Every query that SQL can state against DuckDB's answer on the same tables, and every query on empty tables."""
 
 import importlib
 import pkgutil
