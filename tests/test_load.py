@@ -4,10 +4,11 @@ import pytest
 
 from streetmill.errors import LoadError
 from streetmill.jobs.load import check_csv_exports, load_csv_files, load_csv_to_tables
+from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 from tests import by_hand
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 FILES = {
     "nodes": 'timestamp,id,note,lat,lon,user,uid,version,changeset\r\n,1,x,1.5,north," a,""b"" ",,2,3\r\n',
@@ -83,3 +84,13 @@ def test_a_failed_load_leaves_the_earlier_tables_and_a_sound_one_replaces_them(s
 
     load_csv_files(spark, write_export(tmp_path / "second", ways=FILES["ways"].replace("\n1", "\n2")), output)
     assert [way.id for way in Tables(spark, output)["ways"].collect()] == [2]
+
+
+def test_a_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    members = FILES["ways_nodes"] + "".join(f"1,{number},{number}\n" for number in range(2000))
+    source = write_export(tmp_path / "csv", ways_nodes=members, nodes_tags=FILES["ways_tags"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        rows = read_csv_tables(spark, source, line_breaks=False)["ways_nodes"]
+        read_by = rows.selectExpr("int(node_id)", "spark_partition_id()").collect()
+    assert sorted(node for node, _ in read_by) == list(range(2000))
+    assert len({task for _, task in read_by}) > 1

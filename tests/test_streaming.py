@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from streetmill.jobs.update import open_copy
+from streetmill.jobs.update_sql import UPSERT_NODE_EDITS, UPSERT_NODE_TAGS
 from streetmill.model import MAP_TABLES, SCHEMAS
 from streetmill.operators.shaping import as_exported, stack
 from streetmill.sources.store import TableStore
@@ -66,6 +68,18 @@ def test_results_do_not_depend_on_batches_order_or_restarts(spark, odd_dir, tmp_
     check_each(check, streams)
 
 
+def test_a_streamed_copy_equals_one_updated_in_a_single_step(spark, odd_dir, tmp_path):
+    tables, edits = Tables(spark, odd_dir), read_table(odd_dir, "node_edits")
+    feed, output = tmp_path / "feed", str(tmp_path / "copy")
+    for number, rows in enumerate([edits[::2], edits[1::2], edits[:20]]):
+        write_rows(feed / f"{number}.parquet", SCHEMAS["node_edits"], rows)
+        copy = open_copy(output, tables["nodes"], tables["nodes_tags"])
+        current_state.keep_map_current(read_feed(spark, str(feed)), copy, tables["name_fixes"]).awaitTermination()
+        forget_last_batch(output)
+    assert_matches_sql(Tables(spark, output)["nodes"], UPSERT_NODE_EDITS, odd_dir)
+    assert_matches_sql(Tables(spark, output)["nodes_tags"], UPSERT_NODE_TAGS, odd_dir)
+
+
 def test_a_late_edit_joins_two_published_sessions(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(minutes=minutes)
