@@ -27,6 +27,11 @@ _LANES = "_lanes"
 _LANE = "_lane"
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that is not read as a path, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = None) -> DataFrame | None:
     """The keys with more than about ``lane_rows`` rows, ready to broadcast; None if there are none.
 
@@ -65,7 +70,7 @@ def salted_join(
     # Rows with a null key match nothing, so they can take any lane without anything being copied for them.
     own_lanes = F.when(F.greatest(F.lit(False), *map(F.isnull, on)), MAX_LANES).otherwise(lanes)
     # Content and input split decide the lane: exact copies spread out, yet a task that runs again deals the same.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), own_lanes)
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, left.columns)), own_lanes)
     dealt = left.join(heavy, on, "left").withColumn(_LANE, lane)
     copied = right.join(heavy, on, "left").withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop(_LANES).join(copied.drop(_LANES), [*on, _LANE], how).drop(_LANE)
