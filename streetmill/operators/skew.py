@@ -7,18 +7,20 @@ up, therefore salt their heavy keys here.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.operators.sizing import has_small_input
+from streetmill.operators.sizing import has_small_input, input_bytes
 
 # The most rows of one key that go to one task: in general, and where each row meets many partners.
 LANE_ROWS = 100_000
 PAIRING_LANE_ROWS = 2_000
 
-# Any key beyond this many holds less than a ten-thousandth of the rows, which a plain shuffle copes with.
+# Any key beyond this many has less than a ten-thousandth of the rows, and so of the pairs that a self-join forms.
 MAX_HEAVY_KEYS = 10_000
 MAX_LANES = 4_096
 
@@ -26,6 +28,8 @@ _PROBES_PER_LANE = 40
 _LANES = "_lanes"
 _LANE = "_lane"
 
+_recent_probes: deque[tuple[tuple, pa.Table]] = deque(maxlen=16)
+
 
 def quoted(name: str) -> str:
     """A column's name in a form that is not read as a path, whatever dots or backticks it holds."""
@@ -43,7 +47,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = Non
     probes = min(lane_rows, _PROBES_PER_LANE)
     probed = rows.select(*keys).sample(probes / lane_rows, seed=0)
     sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES))
-    heaviest = sizes.where(f"{_LANES} > 1").orderBy(F.desc(_LANES)).limit(MAX_HEAVY_KEYS).toArrow()
+    # Several joins of one query often ask about the same keys of the same table.
+    question = sizes.semanticHash(), input_bytes(rows), sizes.schema.json()
+    heaviest = next((answer for asked, answer in tuple(_recent_probes) if asked == question), None)
+    if heaviest is None:
+        heaviest = sizes.where(f"{_LANES} > 1").orderBy(F.desc(_LANES)).limit(MAX_HEAVY_KEYS).toArrow()
+        _recent_probes.append((question, heaviest))
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if len(heaviest) else None
 
 
