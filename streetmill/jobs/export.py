@@ -15,7 +15,7 @@ from streetmill.sources.csv_files import read_csv_tables, write_csv_tables
 from streetmill.sources.scratch import materialize, output_path, scratch_path
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import Version, new_version
-from streetmill.sources.xml_files import parse_extract, write_well_formed
+from streetmill.sources.xml_files import read_extract, write_well_formed
 
 
 def export_extract(
@@ -32,7 +32,7 @@ def export_extract(
     A malformed or truncated file stops the job, and with ``validate`` so does the first invalid element.
     Either way, earlier output stays as it was.
     """
-    elements = parse_extract(spark, source, ordered=validate)
+    elements = read_extract(spark, source)
     if validate and not (verdict := first_violation(elements).first()).passed:
         raise InvalidElementError(f"{verdict.kind} {verdict.id!r} has a missing or malformed {verdict.field!r}")
     return export_elements(elements, name_fixes, output, rules)

@@ -12,6 +12,7 @@ from streetmill.functions.cleaning import STANDARD, CleaningRules, tag_key, tag_
 from streetmill.functions.text import as_decimal, as_integer
 from streetmill.model import ATTRIBUTES, MAP_TABLES, NODES, STORED_KINDS, WAYS, MapTables, Table, name_in_files
 from streetmill.operators.sizing import broadcast_if_small
+from streetmill.sources.scratch import materialize
 
 # Up to this many name fixes are looked up inside the row; more are joined.
 MAX_INLINE_FIXES = 1_000
@@ -72,12 +73,14 @@ def with_clean_tags(elements: DataFrame, name_fixes: DataFrame, rules: CleaningR
 
 
 def _with_regrouped_tags(elements: DataFrame, name_fixes: DataFrame, rules: CleaningRules) -> DataFrame:
-    rows = clean_tag_rows(explode_tags(elements, "element_pos"), name_fixes, rules)
+    # Positions may be null or repeated, so each row gets a number of its own, which writing it out makes permanent.
+    numbered = materialize(elements.withColumn("_row", F.monotonically_increasing_id()))
+    rows = clean_tag_rows(explode_tags(numbered, "_row"), name_fixes, rules)
     # Each list came from a single input row, which bounds its length.
     entry = F.expr("struct(tag_pos, struct(tag_key, tag_value, tag_type) AS tag)")
-    lists = rows.groupBy("element_pos").agg(F.sort_array(F.collect_list(entry))["tag"].alias("cleaned"))
-    joined = elements.join(lists, "element_pos", "left")
-    return joined.withColumn("tags", F.coalesce("cleaned", F.array())).drop("cleaned")
+    lists = rows.groupBy("_row").agg(F.sort_array(F.collect_list(entry))["tag"].alias("cleaned"))
+    joined = numbered.join(lists, "_row", "left")
+    return joined.withColumn("tags", F.coalesce("cleaned", F.array())).drop("_row", "cleaned")
 
 
 def _cleaned_fields(key: Column, value: Column, fixed_name: Column, rules: CleaningRules) -> list[Column]:
@@ -128,12 +131,16 @@ def typed_column(table: Table, column: str, text: Column) -> Column:
 
 
 def typed_tables(tables: MapTables) -> MapTables:
-    """The five tables with their numeric text converted."""
+    """The five tables in the types that they declare. A number that does not fit its type becomes null."""
 
     def typed(table: Table) -> DataFrame:
         rows = tables[table.name]
-        numeric = [column for column, data_type in table.columns.items() if data_type != "string"]
-        return rows.withColumns({name: typed_column(table, name, F.expr(f"string({name})")) for name in numeric})
+        numeric = {
+            name: typed_column(table, name, F.col(name).cast("string")).try_cast(data_type)
+            for name, data_type in table.columns.items()
+            if data_type != "string"
+        }
+        return rows.withColumns(numeric)
 
     return {table.name: typed(table) for table in MAP_TABLES}
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from streetmill.functions.cleaning import STANDARD, CleaningRules
-from streetmill.model import MAP_TABLES, STORED_KINDS
+from streetmill.model import MAP_TABLES
 from streetmill.operators.edits import clean_edit_tags
 from streetmill.operators.shaping import as_exported, stack, to_tables
 from streetmill.sources.scratch import output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import latest_version, new_version
-from streetmill.sources.xml_files import require_closed_roots, scan_elements, write_well_formed
-from streetmill.sources.xml_split import read_tokens
+from streetmill.sources.xml_files import read_extract, write_well_formed
 from streetmill.streaming.runner import (
     append_rows,
     appended_rows,
@@ -28,24 +27,28 @@ from streetmill.streaming.runner import (
 
 EDIT_TAGS_SCHEMA = "edit_id bigint, tag_pos int, id bigint, tag_key string, tag_value string, tag_type string"
 
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_extracts(
     inbox: str, name_fixes: DataFrame, output: str, rules: CleaningRules = STANDARD, *, follow: bool = False
 ) -> StreamingQuery:
     """Append the cleaned nodes and ways of each XML file in ``inbox`` to five text tables, exactly once.
 
-    A batch becomes visible in all five tables together. Files must be moved into the folder whole: one that is
-    cut short or malformed stops the stream before anything of its batch is published.
+    The stream carries only the files' names, and each batch reads them block by block. A batch becomes visible in all
+    five tables together. Files must be moved into the folder whole: one that is cut short or malformed stops the
+    stream before anything of its batch is published. Spark does not report files of zero bytes.
     """
+    spark = name_fixes.sparkSession
 
-    def append(elements: DataFrame, _: TableStore) -> dict[str, Change]:
-        # These are the files of one batch, which Spark has just listed in the same way.
-        if files := [unquote(row.file) for row in elements.select("file").distinct().collect()]:
-            require_closed_roots(read_tokens(elements.sparkSession, files))
-        return {name: Change(rows) for name, rows in to_tables(elements, name_fixes, rules).items()}
+    def append(arrived: DataFrame, _: TableStore) -> dict[str, Change]:
+        # The names of one batch, which Spark has just listed itself, with their wildcard characters escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in arrived.collect()]
+        tables = to_tables(read_extract(spark, paths), name_fixes, rules) if paths else {}
+        return {name: Change(rows) for name, rows in tables.items()}
 
-    elements = scan_elements(file_stream(name_fixes.sparkSession), inbox, STORED_KINDS)
-    return commit_batches(elements, output, append, follow)
+    files = file_stream(spark).load(inbox, "binaryFile", _FILES_SCHEMA, recursiveFileLookup=True)
+    return commit_batches(files.select("path"), output, append, follow)
 
 
 def stream_xml_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
