@@ -13,13 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.functions.cleaning import LEGACY, STANDARD, CleaningRules
+from streetmill.functions.cleaning import LEGACY, STANDARD, CleaningRules, LegacyRules
 from streetmill.jobs.export import export_elements
 from streetmill.jobs.ingest import loaded, quarantined, triage
 from streetmill.jobs.load import load_csv_files
-from streetmill.plans.report import report_stored_tables
+from streetmill.plans.report import full_report
 from streetmill.sources.scratch import output_path
-from streetmill.sources.store import TableStore
+from streetmill.sources.store import TableStore, publish_table
 from streetmill.sources.tables import Tables, table_path
 from streetmill.sources.versions import current_folder, latest_version
 from streetmill.sources.xml_files import list_files
@@ -35,29 +35,28 @@ def run_chain(
     output: str,
     rules: CleaningRules = STANDARD,
 ) -> DataFrame:
-    """Bring the subfolders ``elements``, ``csv``, ``tables`` and ``report`` of ``output`` up to date.
+    """Bring the subfolders ``quarantine``, ``csv``, ``tables`` and ``report`` of ``output`` up to date.
 
-    ``input_files`` lists the files that ``read_fragments`` reads. Returns the report.
+    ``input_files`` lists the files that ``read_fragments`` reads. Returns the report. Under legacy rules it matches
+    old reports: anonymous and incomplete elements stay, only what would stop the load is set aside, and all
+    anonymous edits count as one more user.
     """
-    spark = name_fixes.sparkSession
-    elements, csv, tables, report = (f"{output}/{stage}" for stage in ("elements", "csv", "tables", "report"))
-
-    def sort_out(origin: str) -> None:
-        triaged = triage(read_fragments())
-        parts = {"loaded": loaded(triaged), "quarantine": quarantined(triaged)}
-        TableStore(spark, elements).commit(parts, origin=origin)
+    spark, is_legacy = name_fixes.sparkSession, isinstance(rules, LegacyRules)
+    quarantine, csv, tables, report = (f"{output}/{stage}" for stage in ("quarantine", "csv", "tables", "report"))
 
     def export(origin: str) -> None:
-        export_elements(TableStore(spark, elements).read("loaded"), name_fixes, csv, rules, origin=origin)
+        triaged = triage(read_fragments(), only_ids=is_legacy)
+        publish_table(quarantined(triaged), quarantine, "quarantine")
+        export_elements(loaded(triaged), name_fixes, csv, rules, origin=origin)
 
     def load(origin: str) -> None:
-        load_csv_files(spark, csv, tables, origin=origin)
+        load_csv_files(spark, csv, tables, only_ids=is_legacy, origin=origin)
 
     def answer(origin: str) -> None:
-        TableStore(spark, report).commit({"report": report_stored_tables(spark, tables)}, origin=origin)
+        answers = full_report(Tables(spark, tables), anonymous_as_user=is_legacy)
+        TableStore(spark, report).commit({"report": answers}, origin=origin)
 
-    made = _run_stage(spark, elements, sort_out, _fingerprint(input_files))
-    made = _run_stage(spark, csv, export, f"{made} {_fingerprint(name_fixes)} {rules!r}")
+    made = _run_stage(spark, csv, export, f"{_fingerprint(input_files)} {_fingerprint(name_fixes)} {rules!r}")
     made = _run_stage(spark, tables, load, made)
     _run_stage(spark, report, answer, made)
     return TableStore(spark, report).read("report")

@@ -11,9 +11,10 @@ from streetmill.model import ELEMENT_KINDS, STORED_KINDS
 from streetmill.operators.ordering import last_per_key
 from streetmill.operators.parsing import parse_elements
 from streetmill.operators.shaping import in_storage_order, of_kind, to_tables, typed_tables
+from streetmill.operators.sizing import broadcast_if_few
 from streetmill.operators.skew import salted_join
 from streetmill.operators.validation import first_failing_field
-from streetmill.sources.scratch import materialize, output_path
+from streetmill.sources.scratch import materialize, materialize_counted, output_path
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 
@@ -25,29 +26,28 @@ def _recency() -> Column:
     return F.struct(version_rank(F.col("version_no")).alias("version"), "element_pos")
 
 
-def triage(fragments: DataFrame) -> DataFrame:
+def triage(fragments: DataFrame, only_ids: bool = False) -> DataFrame:
     """Parse rows of XML text and give each a ``status``, as a table that is cheap to read many times.
 
     A row is ``malformed``, ``skipped`` as neither node nor way, ``invalid``, ``superseded`` by a newer valid
-    copy, or ``loaded``. Only rows that are not loaded keep their text.
+    copy, or ``loaded``. With ``only_ids``, nothing but an unusable id makes an element invalid.
     """
-    kind = F.col("kind")
+    kind, numeric_id = F.col("kind"), as_integer(F.col("id"))
     objection = (
         F.when(kind.isNull(), "malformed")
         .when(~kind.isin(*STORED_KINDS), "skipped")
-        .when(first_failing_field().isNotNull(), "invalid")
+        .when(numeric_id.isNull() if only_ids else first_failing_field().isNotNull(), "invalid")
     )
     checked = parse_elements(fragments).withColumn("status", objection)
-    checked = materialize(checked.withColumn("numeric_id", F.when(F.col("status").isNull(), as_integer(F.col("id")))))
+    checked = materialize(checked.withColumn("numeric_id", F.when(F.col("status").isNull(), numeric_id)))
 
     # Copies are compared on narrow rows; the wide ones are only joined by their unique position.
     valid = checked.where(F.col("status").isNull()).select(*_IDENTITY, _recency().alias("recency"))
     contested = valid.groupBy(_IDENTITY).agg(F.max("recency").alias("newest"), F.count("*").alias("copies"))
     older = salted_join(valid, contested.where("copies > 1"), _IDENTITY).where("recency < newest")
-    superseded = older.select("recency.element_pos", F.lit("superseded").alias("rivalry"))
-    rated = checked.join(superseded, "element_pos", "left")
-    rated = rated.withColumn("status", F.coalesce("status", "rivalry", F.lit("loaded"))).drop("rivalry")
-    return materialize(rated.withColumn("xml_text", F.when(F.col("status") != "loaded", F.col("xml_text"))))
+    superseded, count = materialize_counted(older.select("recency.element_pos", F.lit("superseded").alias("rivalry")))
+    rated = checked.join(broadcast_if_few(superseded, count), "element_pos", "left")
+    return rated.withColumn("status", F.coalesce("status", "rivalry", F.lit("loaded"))).drop("rivalry")
 
 
 def loaded(triaged: DataFrame) -> DataFrame:

@@ -24,14 +24,17 @@ log = logging.getLogger(__name__)
 _FILE = ["export_id", "file_name"]
 
 
-def load_csv_files(spark: SparkSession, source: str, output: str, line_breaks: bool = True, **notes: str) -> TableStore:
+def load_csv_files(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True, *, only_ids: bool = False, **notes: str
+) -> TableStore:
     """Load one export's five CSV files, replacing the stored tables all together.
 
     A missing required value or a repeated node or way id stops the load, and readers keep the earlier tables.
+    With ``only_ids``, as in old loads, the only required values are the ids of nodes and ways.
     """
 
     def require_keys(tables: MapTables) -> None:
-        if problems := sorted(row.problem for row in load_blockers(tables).collect()):
+        if problems := sorted(row.problem for row in load_blockers(tables, only_ids).collect()):
             raise LoadError(f"{source} cannot be loaded: {'; '.join(problems)}")
 
     typed = typed_tables(read_csv_tables(spark, source, line_breaks))
@@ -110,7 +113,8 @@ def load_exports(records: DataFrame, output: str) -> TableStore:
 
     An export is taken or left as a whole. Those left are published as ``rejected_exports`` in the same commit.
     """
-    bound = materialize(bind_records(records))
+    # Sorted by file, the records of one table can be read without those of the others.
+    bound = materialize(bind_records(records).sortWithinPartitions("file_name"))
     is_sound = F.col("verdict") == "ok"
     verdicts, measured = materialize_measured(export_verdicts(bound), rejected=F.count_if(~is_sound))
     rejected = verdicts.where(~is_sound)

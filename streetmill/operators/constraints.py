@@ -42,9 +42,26 @@ def missing_values(tables: MapTables) -> DataFrame:
     return reduce(DataFrame.union, map(of_table, MAP_TABLES))
 
 
-def load_blockers(tables: MapTables) -> DataFrame:
+def misnumbered_ways(members: DataFrame) -> DataFrame:
+    """The ways whose member positions are not 0, 1, 2 and so on, each once."""
+    positions = members.groupBy("id", "member_pos").agg(
+        F.count("*").alias("rows"), (F.min("node_id") == F.max("node_id")).alias("one_node")
+    )
+    ways = positions.groupBy("id").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("position_count"),
+        F.min("member_pos").alias("min_pos"),
+        F.max("member_pos").alias("max_pos"),
+        F.bool_and("one_node").alias("order_known"),
+    )
+    return ways.where("NOT (position_count = row_count AND min_pos = 0 AND max_pos = row_count - 1)")
+
+
+def load_blockers(tables: MapTables, only_ids: bool = False) -> DataFrame:
     """A ``problem`` in words for each required column with nulls and each table with repeated ids."""
     nulls = missing_values(tables).where(F.col("required") & (F.col("null_count") > 0))
+    if only_ids:
+        nulls = nulls.where(F.col("table_name").isin([table.name for table in MAP_TABLES if table.unique_id]))
     problems = nulls.select(
         F.format_string("%s.%s is missing in %d rows", "table_name", "column_name", "null_count").alias("problem")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.text import as_integer
-from streetmill.operators.constraints import missing_values, orphans
+from streetmill.operators.constraints import misnumbered_ways, missing_values, orphans
 from streetmill.operators.shaping import nodes_and_ways
 from streetmill.operators.validation import violations
 from streetmill.sources.tables import Tables
@@ -43,15 +43,4 @@ def check_way_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``order_known`` tells whether the order can still be recovered, no position holding two different nodes.
     """
-    members = Tables(spark, data_dir)["ways_nodes"]
-    positions = members.groupBy("id", "member_pos").agg(
-        F.count("*").alias("rows"), (F.min("node_id") == F.max("node_id")).alias("one_node")
-    )
-    ways = positions.groupBy("id").agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("position_count"),
-        F.min("member_pos").alias("min_pos"),
-        F.max("member_pos").alias("max_pos"),
-        F.bool_and("one_node").alias("order_known"),
-    )
-    return ways.where("NOT (position_count = row_count AND min_pos = 0 AND max_pos = row_count - 1)")
+    return misnumbered_ways(Tables(spark, data_dir)["ways_nodes"])

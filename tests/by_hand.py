@@ -105,12 +105,12 @@ def failing_field(element: Element) -> str | None:
     return next((name for name, text in fields if text is None or readers.get(name, str)(text) is None), None)
 
 
-def statuses(rows: dict[int, Element | None]) -> dict[int, str]:
+def statuses(rows: dict[int, Element | None], only_ids: bool = False) -> dict[int, str]:
     status, copies = {}, defaultdict(list)
     for position, element in rows.items():
         if element is None or element.tag not in ("node", "way"):
             status[position] = "malformed" if element is None else "skipped"
-        elif failing_field(element):
+        elif failing_field(element) == "id" if only_ids else failing_field(element):
             status[position] = "invalid"
         else:
             status[position], version = "superseded", element.get("version")
