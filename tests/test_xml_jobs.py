@@ -12,13 +12,14 @@ from streetmill.jobs.ingest import ingest_with_quarantine
 from streetmill.jobs.sample import sample_xml_extract, write_sample
 from streetmill.jobs.unload import write_tables_to_xml
 from streetmill.jobs.unload_sql import WRITE_TABLES_TO_XML
-from streetmill.plans.audits import audit_xml_extract
+from streetmill.plans.audits import audit_xml_extract, preview_name_replacement
 from streetmill.plans.cleaning import scan_xml_elements
 from streetmill.plans.report_sql import REPORT_STORED_TABLES
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import current_folder, latest_version
 from streetmill.sources.xml_files import read_extract
+from streetmill.streaming.intake import stream_xml_ingest
 from tests import by_hand
 from tests.odd_map import NAME_FIXES
 from tests.support import assert_matches_sql, assert_same_rows, read_table, write_tables
@@ -28,9 +29,9 @@ VALID_NODE = '<node id="1" lat="1" lon="2.5" user="" uid="3" version="x" changes
 
 
 def loaded_tables(data_dir, legacy=False):
-    """The five typed tables of the valid, newest elements."""
+    """The five typed tables of the valid, newest elements. Under legacy rules, a usable id is all it takes."""
     rows = by_hand.extract(data_dir)
-    loaded = [rows[at] for at, status in by_hand.statuses(rows).items() if status == "loaded"]
+    loaded = [rows[at] for at, status in by_hand.statuses(rows, legacy).items() if status == "loaded"]
     tables = {name: [] for name in by_hand.HEADERS}
     for row in by_hand.table_rows(loaded, by_hand.name_fixes(data_dir), legacy):
         table = row.pop("table_name")
@@ -111,6 +112,26 @@ def test_audit_lists_each_finding(spark, data_dir):
     assert_same_rows(audit_xml_extract(spark, data_dir), [*findings, *postcodes])
 
 
+def test_preview_tells_replaced_merged_and_missed_tags(spark, tmp_path):
+    tags = '<tag k="a"/><tag v="cafe"/><tag k="b" v=" CAFE "/><tag k="c" v="coffee_shop"/><tag k="d" v="cafe&#9;"/>'
+    extract = [(1, f"<relation>{tags}</relation>"), (2, f"<note>{tags}</note>"), (3, f"<node>{tags}")]
+    assert_same_rows(
+        preview_name_replacement(spark, write_tables(tmp_path, extract_xml=extract)),
+        [
+            (1, 1, "relation", None, None, "cafe", "replaced", "coffee_shop"),
+            (1, 2, "relation", None, "b", " CAFE ", "missed", None),
+            (1, 3, "relation", None, "c", "coffee_shop", "already", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("query", [scan_xml_elements, export_xml_to_csv, export_xml_to_csv_legacy, stream_xml_ingest])
+def test_only_top_level_elements_count(spark, tmp_path, query):
+    extract = enumerate(['<note><node id="99"/></note>', '<way id="2"><node id="98"/></way>', '<node id="1"/>'])
+    data_dir = write_tables(tmp_path, extract_xml=extract, name_fixes=[])
+    assert_same_rows(query(spark, data_dir).select("id"), [("1",), ("2",)])
+
+
 def test_sample_takes_every_thirtieth_element(spark, data_dir):
     elements = by_hand.extract(data_dir, *KINDS).values()
     described = [
@@ -174,7 +195,10 @@ def test_chain_resumes_after_a_stop_without_redoing_finished_stages(spark, data_
 
 
 def test_legacy_chain_reports_on_legacy_tables(spark, odd_dir, tmp_path):
-    assert_reports_on(chain.extract_to_report_legacy(spark, odd_dir), loaded_tables(odd_dir, legacy=True), tmp_path)
+    tables, report = loaded_tables(odd_dir, legacy=True), chain.extract_to_report_legacy(spark, odd_dir)
+    assert None in [node[4] for node in tables["nodes"]]
+    named_users = report.selectExpr("section", "label", "detail", "num - int(section = 'unique_users') AS num")
+    assert_reports_on(named_users, tables, tmp_path)
 
 
 def test_chain_runs_again_when_its_input_changes(spark, tmp_path):
