@@ -1,14 +1,15 @@
 """Opening hours such as ``Apr-Oct Mo-Fr 08:00-12:30,14:00-18:00; Sa[1] 09:00-sunset; PH off``.
 
-A value is a list of rules. Each may name dates and weekdays, and gives the spans that start on the days it
-applies to. A later rule replaces the spans of earlier ones on its days, unless a comma joins it to them.
+A value is a list of rules. Each may name years, dates, weeks, weekdays and holidays, and gives the spans that
+start on the days it applies to. A later rule replaces the spans of earlier ones on its days, unless a comma joins it
+to them. Rules after ``||`` count only where those before leave the place closed. A rule with a quoted comment, but
+without the word ``open``, says that one has to ask.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from streetmill.functions.text import lower_case, matches
 DAY_MINUTES = 24 * 60
 WEEK_MINUTES = 7 * DAY_MINUTES
 
+# What a rule can say about a time. Where today's and yesterday's spans overlap, the later state of these counts.
+STATES = ("closed", "unknown", "open")
+_CLOSED, _UNKNOWN, _OPEN = range(3)
+
 # From a sun event's number and a day of the year to the local minute of that event.
 SunTime = Callable[[Column, Column], Column]
 
@@ -50,6 +55,7 @@ _WORDS = {
     **_WEEKDAYS,
     **_MONTHS,
     "ph": "holidays?|feiertag[es]?",
+    "sh": "(?:schul)?ferien",
     "mo-su": "daily|täglich",
     "off": "closed|geschlossen|ruhetag",
     "24/7": "24 ?(?:hours|stunden)|always open|durchgehend|(?<![-–] ?)24 ?h",
@@ -64,7 +70,9 @@ _FIRST_EVENING_EVENT = 3
 _DAY = f"(?:{'|'.join(_WEEKDAYS)})"
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _DAY_OF_MONTH = "(?:[12][0-9]|3[01]|0?[1-9])"
-_HOLIDAY_CODE = 7
+_HOLIDAY_CODES = {"ph": 7, "sh": 8}
+_HOLIDAY = "(?:ph|sh)"
+_SUN_EVENT = f"(?:{'|'.join(_SUN_EVENTS)})"
 _LAST_IN_MONTH = 6
 
 
@@ -73,14 +81,20 @@ def _list_of(item: str, separator: str = ",") -> str:
 
 
 def _time(hours: str) -> str:
-    return f"(?:(?:{hours})(?::[0-5][0-9])?(?:am|pm)?|{'|'.join(_SUN_EVENTS)})"
+    return rf"(?:(?:{hours})(?::[0-5][0-9])?(?:am|pm)?|{_SUN_EVENT}|\({_SUN_EVENT}[-+][0-2]?[0-9]:[0-5][0-9]\))"
 
 
-# A tidied rule, followed by a space: its mark, dates, days and times, each of which may be absent.
+# A tidied rule, followed by a space: its mark, years, dates, weeks, the holidays that its weekdays must fall on, its
+# days, times, state and comment. Each may be absent.
+_YEARS = _list_of(r"(?:19|20)[0-9]{2}(?:-(?:19|20)[0-9]{2}|\+)?")
+_WEEKS = _list_of("[0-5]?[0-9](?:-[0-5]?[0-9](?:/[1-9][0-9]?)?)?")
 _DATES = _list_of(f"{_MONTH} {_DAY_OF_MONTH}(?:-(?:{_MONTH} )?{_DAY_OF_MONTH})?(?=[, ].)|{_MONTH}(?:-{_MONTH})?")
-_DAYS = _list_of(rf"{_DAY}(?:-{_DAY}|\[(?:[1-5]|-1)\])?|ph")
+_DAYS = _list_of(rf"{_DAY}(?:-{_DAY}|\[(?:[1-5]|-1)\])?|{_HOLIDAY}")
 _SPANS = _list_of(f"{_time('2[0-4]|[01]?[0-9]')}(?:-{_time('4[0-8]|[0-3]?[0-9]')}\\+?|\\+)")
-_RULE = f"(&?)(?:({_DATES}) )?(?:({_DAYS}) )?(?:({_SPANS}|off) )?"
+_RULE = (
+    f"(&?)(?:({_YEARS}) )?(?:({_DATES}) )?(?:week ({_WEEKS}) )?(?:({_list_of(_HOLIDAY)}) (?={_DAY}))?"
+    f'(?:({_DAYS}) )?(?:({_SPANS}) )?(?:(open|off|unknown) )?(?:("") )?'
+)
 
 # A rule in plain notation, exactly as written.
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -89,8 +103,9 @@ _PLAIN_RULE = f"{_list_of(f'{_PLAIN_DAY}(?:-{_PLAIN_DAY})?')} (?:off|{_list_of(f
 
 # Applied in this order to the text in lower case.
 _REWRITES = (
-    # Comments in quotes, "from" before a time, and odd white space.
-    (r'"[^"]*"|\b(?:from|von|open|geöffnet)\b(?=\s*[0-9])', " "),
+    # What comments say, "from" before a time, and odd white space.
+    (r'"[^"]*"', ' "" '),
+    (r"\b(?:from|von|open|geöffnet)\b(?=\s*[0-9])", " "),
     (r"[\s\p{Z}]+", " "),
     # Other words for the same thing, and other dashes.
     *((rf"(?U)\b(?:{spellings})\b", word) for word, spellings in _WORDS.items()),
@@ -102,13 +117,13 @@ _REWRITES = (
     (r"(?<=[0-9]) (?=[ap]m\b)", ""),
     # Separators and the spaces around them.
     (r"&", ","),
-    (r" *([-,;]) *", "$1"),
+    (r" *([-,;]|\|\||\+(?= ?[0-9])) *", "$1"),
     (r" +", " "),
     (r"^[ ;]+|[ ;]+$", ""),
     ("24/7", "0-24"),
     # A weekday after a time starts a new rule. After a comma it adds to earlier rules, which "&" marks.
-    (rf"(?<=[0-9]|[ap]m|off),(?=(?:{_DAY}|ph)\b)", ";&"),
-    (rf"(?<=:[0-9]{{2}}|[ap]m|off) (?=(?:{_DAY}|ph)\b)", ";"),
+    (rf'(?<=[0-9")]|[ap]m|off|open|unknown|{_SUN_EVENT}),(?=(?:{_DAY}|{_HOLIDAY})\b)', ";&"),
+    (rf"(?<=:[0-9]{{2}}|[ap]m|off) (?=(?:{_DAY}|{_HOLIDAY})\b)", ";"),
 )
 
 
@@ -126,22 +141,45 @@ def tidy(value: Column) -> Column:
 
 
 def parse_rules(tidied: Column) -> Column:
-    """A tidied value as an array of rules (``adds``, ``dates``, ``days``, ``spans``); null if not understood."""
-    texts = F.transform(F.split(tidied, ";"), lambda rule: F.concat(rule, F.lit(" ")))
-    return F.when(F.forall(texts, lambda text: matches(text, _RULE)), F.transform(texts, _parse_rule))
+    """A tidied value as one array of rules for each part between ``||``; null if it is not understood."""
+
+    def texts(part: Column, separator: str = ";") -> Column:
+        return F.transform(F.split(part, separator), lambda rule: F.concat(rule, F.lit(" ")))
+
+    is_understood = F.forall(texts(tidied, r";|\|\|"), lambda text: matches(text, _RULE))
+    parts = F.transform(F.split(tidied, r"\|\|"), lambda part: F.transform(texts(part), _parse_rule))
+    return F.when(is_understood, parts)
 
 
 def _parse_rule(text: Column) -> Column:
-    adds, dates, days, times = (F.regexp_extract(text, rf"\A{_RULE}\z", group) for group in (1, 2, 3, 4))
-    spans = F.when(times == "", "0-24").when(times == "off", "").otherwise(times)
+    parts = (F.regexp_extract(text, rf"\A{_RULE}\z", group) for group in range(1, 10))
+    adds, years, dates, weeks, holidays, days, times, word, comment = parts
+    is_doubtful = (word == "unknown") | ((word == "") & (comment != ""))
+    state = F.when(word == "off", _CLOSED).when(is_doubtful, _UNKNOWN).otherwise(_OPEN)
+    spans = F.when(times != "", times).when(word == "off", "").otherwise("0-24")
     return F.struct(
-        (adds != "").alias("adds"),
+        # Closing for some hours leaves the rest of the day as it was.
+        ((adds != "") | (word == "off")).alias("adds"),
+        F.transform(_items(years), _parse_numbers).alias("years"),
         F.transform(_items(dates), _parse_dates).alias("dates"),
+        F.transform(_items(weeks), _parse_numbers).alias("weeks"),
+        F.transform(_items(holidays), _holiday_code).alias("holidays"),
         F.flatten(F.transform(_items(days), _parse_days)).alias("days"),
-        F.transform(_items(spans), _parse_span).alias("spans"),
+        F.transform(_items(spans), lambda item: _parse_span(item, state)).alias("spans"),
     )
 
 
+def _parse_numbers(item: Column) -> Column:
+    """The ``first``, ``last`` and ``step`` of ``7``, ``1-53/2`` or ``2024+``."""
+    first, last, step = (F.get(F.split(item, "[-/+]"), place).try_cast("int") for place in range(3))
+    last = F.coalesce(last, F.when(item.endswith("+"), 9999), first)
+    return F.struct(first.alias("first"), last.alias("last"), F.coalesce(step, F.lit(1)).alias("step"))
+
+
+def _holiday_code(kind: Column) -> Column:
+    return F.when(kind == "ph", _HOLIDAY_CODES["ph"]).when(kind == "sh", _HOLIDAY_CODES["sh"])
+
+
 def _items(listed: Column) -> Column:
     return F.array_remove(F.split(listed, ","), "")
 
@@ -164,46 +202,53 @@ def _parse_dates(item: Column) -> Column:
 
 
 def _parse_days(item: Column) -> Column:
-    """The codes, as in ``day_codes``, that ``fr``, ``fr-mo``, ``sa[1]`` or ``ph`` stands for."""
+    """The codes, as in ``describe_day``, that ``fr``, ``fr-mo``, ``sa[1]`` or ``ph`` stands for."""
     first, last = (_place_in(_WEEKDAYS, F.substring(item, start, 2)) - 1 for start in (1, -2))
     nth = F.regexp_extract(item, r"\[(.+)\]", 1).try_cast("int")
     run = F.transform(F.sequence(F.lit(0), F.pmod(last - first, F.lit(7))), lambda offset: (first + offset) % 7)
     return (
-        F.when(item == "ph", F.array(F.lit(_HOLIDAY_CODE)))
+        F.when(item.isin(*_HOLIDAY_CODES), F.array(_holiday_code(item)))
         .when(nth.isNotNull(), F.array(first + 10 * F.when(nth < 0, _LAST_IN_MONTH).otherwise(nth)))
         .otherwise(run)
     )
 
 
-def _parse_span(item: Column) -> Column:
-    """When a span ``opens`` and ``closes``. One with an open end is taken to last until midnight."""
-    ends = F.split(F.replace(item, F.lit("+")), "-")
-    closes = F.coalesce(_parse_time(F.get(ends, 1)), F.lit(DAY_MINUTES))
-    return F.struct(_parse_time(ends[0]).alias("opens"), closes.alias("closes"))
+def _parse_span(item: Column, state: Column) -> Column:
+    """When a span ``opens`` and ``closes``, in minutes after midnight or after the sun event that it ``follows``.
+
+    One with an open end is taken to last until midnight.
+    """
+    opens, closes = (F.regexp_extract(item, r"(\(.*?\)|[^-+]+)-?(\(.*?\)|[^-+]*)", group) for group in (1, 2))
+    events = (_place_in(_SUN_EVENTS, F.regexp_extract(time, _SUN_EVENT, 0)) for time in (opens, closes))
+    return F.struct(
+        _minutes(opens).alias("opens"),
+        F.when(closes == "", DAY_MINUTES).otherwise(_minutes(closes)).alias("closes"),
+        F.array(*events).alias("follows"),
+        state.alias("state"),
+    )
 
 
-def _parse_time(text: Column) -> Column:
-    """Minutes after midnight or, for a time that follows the sun, minus its place among the sun events."""
-    hour = F.regexp_extract(text, "^[0-9]+", 0).try_cast("int")
+def _minutes(text: Column) -> Column:
+    hour = F.coalesce(F.regexp_extract(text, "[0-9]+", 0).try_cast("int"), F.lit(0))
     hour = F.when(text.endswith("am"), hour % 12).when(text.endswith("pm"), hour % 12 + 12).otherwise(hour)
     minute = F.coalesce(F.regexp_extract(text, ":([0-9]+)", 1).try_cast("int"), F.lit(0))
-    return F.coalesce(60 * hour + minute, -_place_in(_SUN_EVENTS, text))
-
+    return (60 * hour + minute) * F.when(text.contains("-"), -1).otherwise(1)
 
-def day_codes(day: date, is_holiday: bool) -> list[int]:
-    """What a day answers to: its weekday, that weekday's count within the month, and being a holiday."""
-    counts = [0, (day.day - 1) // 7 + 1]
-    if (day + timedelta(weeks=1)).month != day.month:
-        counts.append(_LAST_IN_MONTH)
-    return [day.weekday() + 10 * count for count in counts] + [_HOLIDAY_CODE] * is_holiday
 
+def describe_day(day: Column, holiday_kinds: Column) -> Column:
+    """A date, with a list of ``PH`` and ``SH`` if it is such a holiday, as the struct that ``state_at`` takes.
 
-def describe_day(day: date, is_holiday: bool) -> Column:
-    """A calendar day as the struct that ``is_open`` takes."""
+    Its ``codes`` are what it answers to: its weekday, that weekday's count within the month, and being a holiday.
+    """
+    last_count = F.when(F.date_diff(F.last_day(day), day) < 7, _LAST_IN_MONTH).otherwise(0)
+    counts = F.array(F.lit(0), F.ceil(F.day(day) / 7).cast("int"), last_count)
+    holidays = F.transform(F.coalesce(holiday_kinds, F.array()), lambda kind: _holiday_code(F.lower(kind)))
     return F.struct(
-        F.lit(day_codes(day, is_holiday)).alias("codes"),
-        F.lit(100 * day.month + day.day).alias("date"),
-        F.lit(day.timetuple().tm_yday).alias("day_of_year"),
+        F.concat(F.transform(counts, lambda count: F.weekday(day) + 10 * count), holidays).alias("codes"),
+        F.year(day).alias("year"),
+        (100 * F.month(day) + F.day(day)).alias("date"),
+        F.weekofyear(day).alias("week"),
+        F.dayofyear(day).alias("day_of_year"),
     )
 
 
@@ -212,7 +257,8 @@ def _spans_of_day(rules: Column, applies: Callable[[Column], Column]) -> Column:
         extends = rule["adds"] & (F.size(rule["spans"]) > 0)
         return F.when(~applies(rule), spans).when(extends, F.concat(spans, rule["spans"])).otherwise(rule["spans"])
 
-    return F.aggregate(rules, F.array().cast("array<struct<opens: int, closes: int>>"), after)
+    no_spans = F.array().cast("array<struct<opens: int, closes: int, follows: array<int>, state: int>>")
+    return F.aggregate(rules, no_spans, after)
 
 
 def weekly_minutes(rules: Column) -> Column:
@@ -238,27 +284,43 @@ def weekly_minutes(rules: Column) -> Column:
     return F.aggregate(intervals, F.array(F.lit(0), F.lit(0)), sweep)[0]
 
 
-def is_open(rules: Column, today: Column, yesterday: Column, minute: Column, sun_time: SunTime) -> Column:
-    """Whether a span of today, or one that runs on from yesterday, covers a minute; null if that is unknown."""
-
-    def covers(day: Column, days_ago: Column) -> Column:
-        def applies(rule: Column) -> Column:
-            in_season = F.exists(rule["dates"], lambda dates: _in_cycle(day["date"], dates["first"], dates["last"]))
-            on_weekday = F.arrays_overlap(rule["days"], day["codes"])
-            return ((F.size(rule["dates"]) == 0) | in_season) & ((F.size(rule["days"]) == 0) | on_weekday)
+def state_at(parts: Column, days: Column, minute: Column, sun_time: SunTime) -> Column:
+    """Which of the ``STATES`` parsed rules give for a minute of the first of ``days``, today and yesterday."""
 
-        def holds_minute(span: Column) -> Column:
+    def state_from(rules: Column, day: Column, days_ago: Column) -> Column:
+        def after(state: Column, span: Column) -> Column:
             opens, closes = (
-                F.when(span[end] < 0, sun_time(-span[end], day["day_of_year"])).otherwise(span[end])
-                for end in ("opens", "closes")
+                span[end] + F.when(event > 0, sun_time(event, day["day_of_year"])).otherwise(0)
+                for end, event in (("opens", span["follows"][0]), ("closes", span["follows"][1]))
             )
-            overnight = (closes <= opens) & (-span["closes"] < _FIRST_EVENING_EVENT)
+            overnight = (closes <= opens) & (span["follows"][1] < _FIRST_EVENING_EVENT)
             now = minute + days_ago * DAY_MINUTES
-            return (opens <= now) & (now < closes + overnight.cast("int") * DAY_MINUTES)
+            holds = (opens <= now) & (now < closes + overnight.cast("int") * DAY_MINUTES)
+            return F.coalesce(F.array(state, span["state"])[holds.cast("int")], F.lit(_UNKNOWN))
+
+        return F.aggregate(_spans_of_day(rules, lambda rule: _applies(rule, day)), F.lit(_CLOSED), after)
+
+    def state_of(rules: Column) -> Column:
+        return F.array_max(F.transform(days, lambda day, days_ago: state_from(rules, day, days_ago)))
 
-        return F.exists(_spans_of_day(rules, applies), holds_minute)
+    first_not_closed = F.array_append(F.array_remove(F.transform(parts, state_of), _CLOSED), _CLOSED)[0]
+    return F.lit(list(STATES))[F.coalesce(first_not_closed, F.lit(_UNKNOWN))]
 
-    return F.exists(F.transform(F.array(today, yesterday), covers), lambda covered: covered)
+
+def _applies(rule: Column, day: Column) -> Column:
+    def in_any(ranges: str, fits: Callable[[Column], Column]) -> Column:
+        return (F.size(rule[ranges]) == 0) | F.exists(rule[ranges], fits)
+
+    def counts(number: Column) -> Callable[[Column], Column]:
+        return lambda run: _in_cycle(number, run["first"], run["last"]) & ((number - run["first"]) % run["step"] == 0)
+
+    return (
+        in_any("years", counts(day["year"]))
+        & in_any("dates", lambda dates: _in_cycle(day["date"], dates["first"], dates["last"]))
+        & in_any("weeks", counts(day["week"]))
+        & in_any("holidays", lambda code: F.array_contains(day["codes"], code))
+        & in_any("days", lambda code: F.array_contains(day["codes"], code))
+    )
 
 
 def _in_cycle(value: Column, first: Column, last: Column) -> Column:

@@ -104,15 +104,17 @@ WAYS_NODES = Table(
 MAP_TABLES = (NODES, NODES_TAGS, WAYS, WAYS_TAGS, WAYS_NODES)
 
 _RAW_TAGS = "array<struct<k: string, v: string>>"
+_RAW_ELEMENTS = (
+    "element_pos bigint, kind string, id string, lat string, lon string, user_name string, uid string, "
+    f"version_no string, changeset string, edited_at string, tags {_RAW_TAGS}, node_refs array<string>, "
+    "members array<struct<member_kind: string, member_ref: string, member_role: string>>"
+)
 
 SCHEMAS = {
     **{table.name: table.schema for table in MAP_TABLES},
     "extract_xml": "element_pos bigint, xml_text string",
-    "raw_elements": (
-        "element_pos bigint, kind string, id string, lat string, lon string, user_name string, uid string, "
-        f"version_no string, changeset string, edited_at string, tags {_RAW_TAGS}, node_refs array<string>, "
-        "members array<struct<member_kind: string, member_ref: string, member_role: string>>"
-    ),
+    "raw_elements": _RAW_ELEMENTS,
+    "area_elements": _RAW_ELEMENTS,
     "csv_records": "record_no bigint, export_id bigint, file_name string, record_text string",
     "node_edits": (
         "edit_id bigint, edit_op string, id bigint, lat double, lon double, user_name string, uid bigint, "
@@ -120,4 +122,10 @@ SCHEMAS = {
         f"tags {_RAW_TAGS}, harmful boolean"
     ),
     "name_fixes": "old_name string, new_name string",
+    "hours_tags": NODES_TAGS.schema,
+    "calendar_regions": (
+        "region_id bigint, min_lat double, max_lat double, min_lon double, max_lon double, time_zone string"
+    ),
+    "holidays": "region_id bigint, holiday_date string, holiday_kind string",
+    "moments": "moment_id bigint, moment_at timestamp",
 }

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions import opening_hours as hours
-from streetmill.functions.cleaning import HOURS_KEY
+from streetmill.functions.cleaning import ALL_DAY_SPELLINGS, ALWAYS_OPEN, HOURS_KEY
 from streetmill.functions.geo import is_located
-from streetmill.operators.sizing import spread, with_computed
+from streetmill.operators.calendars import holiday_kinds, national_holidays, with_region
+from streetmill.operators.sizing import broadcast_if_small, spread, with_computed
 from streetmill.operators.skew import salted_join
 from streetmill.operators.tag_queries import has_key, pivot_tags, values_of
 from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables
 
-# Month and day of the public holidays that are assumed when no calendar is given.
-FIXED_HOLIDAYS = ((1, 1), (5, 1), (12, 25), (12, 26))
-
 # A weekday morning, the small hours of a Sunday, a public holiday and a summer evening.
 TYPICAL_MOMENTS = (
     datetime(2024, 3, 13, 10, 0),
@@ -29,10 +27,6 @@ TYPICAL_MOMENTS = (
 )
 
 
-def is_fixed_holiday(day: date) -> bool:
-    return (day.month, day.day) in FIXED_HOLIDAYS
-
-
 def _with_rules(values: DataFrame, column: str) -> DataFrame:
     tidied = with_computed(spread(values), "tidied", hours.tidy(F.col(column)))
     return with_computed(tidied, "rules", hours.parse_rules(F.col("tidied"))).drop("tidied")
@@ -43,53 +37,93 @@ def weekly_opening_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("tag_value")
     tags = Tables(spark, data_dir)["nodes_tags"].where((F.col("tag_key") == HOURS_KEY) & value.isNotNull())
     values = _with_rules(tags.groupBy("tag_value").agg(F.count("*").alias("num")), "tag_value")
-    minutes = F.when(hours.is_plain(value), hours.weekly_minutes(F.col("rules")))
+    minutes = F.when(hours.is_plain(value), hours.weekly_minutes(F.col("rules")[0]))
     return values.select("tag_value", "num", minutes.alias("minutes"))
 
 
 def status_at(
-    places: DataFrame,
-    moments: Sequence[datetime],
-    is_holiday: Callable[[date], bool] = is_fixed_holiday,
-    utc_offset_hours: float | None = None,
+    places: DataFrame, moments: Sequence[datetime], time_zone: str, holidays: Sequence[tuple[date, str]] = ()
 ) -> DataFrame:
     """For places with ``opening_hours``, ``lat`` and ``lon``, one row per ``local_time`` with a ``status``.
 
-    The status is ``open``, ``closed``, or ``unknown`` for free text and for sun times without a position.
-    Moments are wall-clock times at the place. Only sun times need a time zone; without ``utc_offset_hours``
-    it is the whole hour nearest to the longitude.
+    The status is ``open``, ``closed``, or ``unknown`` for free text, for rules that say so, and for sun times without
+    a position. Moments are wall-clock times in ``time_zone``. A holiday is a day and its kind, ``PH`` or ``SH``.
     """
 
     def describe(moment: datetime) -> Column:
-        today, yesterday = moment.date(), moment.date() - timedelta(days=1)
-        return F.struct(
-            F.lit(moment.isoformat(timespec="minutes")).alias("local_time"),
-            hours.describe_day(today, is_holiday(today)).alias("today"),
-            hours.describe_day(yesterday, is_holiday(yesterday)).alias("yesterday"),
-            F.lit(60 * moment.hour + moment.minute).alias("minute"),
-        )
+        kinds = ([kind for day, kind in holidays if (moment.date() - day).days == days_ago] for days_ago in (0, 1))
+        lists = (F.lit(own).cast("array<string>").alias(f"holidays_{days_ago}") for days_ago, own in enumerate(kinds))
+        return F.struct(F.lit(moment.isoformat(timespec="minutes")).alias("local_time"), *lists)
 
-    offset = F.round(F.col("lon") / 15) if utc_offset_hours is None else F.lit(utc_offset_hours)
-    sun_time = hours.sun_times(F.col("lat"), F.when(is_located(), F.col("lon")), offset)
-    is_open = hours.is_open(*map(F.col, ("rules", "today", "yesterday", "minute")), sun_time)
-    # A lookup evaluates the condition once, where a chain of cases would repeat it.
-    status = F.coalesce(F.create_map(*map(F.lit, (True, "open", False, "closed")))[is_open], F.lit("unknown"))
-
-    parsed = salted_join(places, _with_rules(places.select(HOURS_KEY).distinct(), HOURS_KEY), [HOURS_KEY], "left")
-    at_moments = parsed.select("*", F.inline(F.array(*map(describe, moments))))
-    return at_moments.select(*places.columns, "local_time", status.alias("status"))
+    clock = F.col("local_time").cast("timestamp_ntz")
+    in_utc = F.convert_timezone(F.lit(time_zone), F.lit("UTC"), clock)
+    timed = _parsed(places).select("*", F.inline(F.array(*map(describe, moments))))
+    return _with_status(timed, clock, in_utc).select(*places.columns, "local_time", "status")
 
 
 def evaluate_opening_hours(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = TYPICAL_MOMENTS
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = TYPICAL_MOMENTS,
+    time_zone: str = "Europe/Berlin",
+    public_holidays: Sequence[date] | None = None,
+    school_holidays: Sequence[date] | None = None,
 ) -> DataFrame:
     """Whether each stored node with opening hours is open at each of the given local times.
 
-    Beyond plain weekly hours this reads seasons, dates, public holidays, "first Saturday" rules, sunrise and
-    sunset, nights that run past midnight, and loose spellings such as ``mo-fr 9-18``.
+    Beyond plain weekly hours this reads years, seasons, dates, week numbers, holidays, "first Saturday" rules, sun
+    times with offsets, nights that run past midnight, comments, fallback rules and loose spellings such as
+    ``mo-fr 9-18``. Unless given, the public holidays are those kept throughout Germany.
+    """
+    tables = Tables(spark, data_dir)
+    if public_holidays is None:
+        public_holidays = [day for year in {moment.year for moment in moments} for day in national_holidays(year)]
+    holidays = [(day, "PH") for day in public_holidays] + [(day, "SH") for day in school_holidays or ()]
+    return status_at(_places(tables, tables["nodes_tags"]), moments, time_zone, holidays)
+
+
+def evaluate_hours_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each place is open at each of the ``moments``, by the clock and the holidays of its own region.
+
+    The hours are those of ``nodes_tags`` and of the later survey ``hours_tags``; a node with several values gets rows
+    for each. Where no region gives a place a clock, its ``local_time`` is null and only "always open" is known.
     """
     tables = Tables(spark, data_dir)
-    tags = tables["nodes_tags"]
-    named = tables["nodes"].select("id", "lat", "lon").join(pivot_tags(tags, name=has_key("name")), "id", "left")
-    places = salted_join(values_of(tags, HOURS_KEY), named, ["id"]).select("id", "name", "lat", "lon", HOURS_KEY)
-    return status_at(materialize(places), moments)
+    places = with_region(_places(tables, tables["nodes_tags"].union(tables["hours_tags"])), tables["calendar_regions"])
+    # The moments are a user's questions. Their number does not depend on the map.
+    moments = tables["moments"].agg(F.collect_list(F.struct("moment_id", "moment_at"))).scalar()
+    in_utc = F.expr("timestampadd(SECOND, unix_seconds(moment_at), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    timed = _parsed(materialize(places)).withColumn("moments", moments).select("*", F.inline("moments")).drop("moments")
+    timed = timed.withColumn("clock", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), in_utc))
+    calendar = broadcast_if_small(materialize(holiday_kinds(tables["holidays"])))
+    for days_ago in (0, 1):
+        of_day = calendar.withColumnRenamed("kinds", f"holidays_{days_ago}")
+        timed = timed.withColumn("day", F.date_sub("clock", days_ago)).join(of_day, ["region_id", "day"], "left")
+    local_time = F.expr("translate(left(string(clock), 16), ' ', 'T') AS local_time")
+    rated = _with_status(timed, F.col("clock"), in_utc)
+    return rated.select("id", "name", HOURS_KEY, "region_id", "moment_id", local_time, "status")
+
+
+def _places(tables: Tables, hours_tags: DataFrame) -> DataFrame:
+    names = pivot_tags(tables["nodes_tags"], name=has_key("name"))
+    named = tables["nodes"].select("id", "lat", "lon").join(names, "id", "left")
+    places = salted_join(values_of(hours_tags, HOURS_KEY), named, ["id"])
+    return materialize(places.select("id", "name", "lat", "lon", HOURS_KEY))
+
+
+def _parsed(places: DataFrame) -> DataFrame:
+    return salted_join(places, _with_rules(places.select(HOURS_KEY).distinct(), HOURS_KEY), [HOURS_KEY], "left")
+
+
+def _with_status(timed: DataFrame, clock: Column, in_utc: Column) -> DataFrame:
+    """Add the ``status`` at a moment, given as the wall clock shows it and as a clock in UTC does."""
+    days = (hours.describe_day(F.date_sub(clock, ago), F.col(f"holidays_{ago}")) for ago in (0, 1))
+    offset_hours = F.timestamp_diff("MINUTE", in_utc, clock) / 60
+    moment = F.struct(F.array(*days).alias("days"), (60 * F.hour(clock) + F.minute(clock)).alias("minute"))
+    sun_time = hours.sun_times(F.col("lat"), F.when(is_located(), F.col("lon")), offset_hours)
+    status = (
+        F.when(F.col(HOURS_KEY).isin(ALWAYS_OPEN, *ALL_DAY_SPELLINGS), "open")
+        .when(clock.isNull(), "unknown")
+        .otherwise(hours.state_at(F.col("rules"), F.col("moment.days"), F.col("moment.minute"), sun_time))
+    )
+    return with_computed(timed, "moment", moment).withColumn("status", status)

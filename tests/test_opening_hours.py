@@ -3,9 +3,14 @@
 import random
 import re
 from collections import Counter
-from datetime import datetime
-
-from streetmill.plans.opening_hours import evaluate_opening_hours, status_at, weekly_opening_minutes
+from datetime import UTC, date, datetime
+
+from streetmill.plans.opening_hours import (
+    evaluate_hours_by_region,
+    evaluate_opening_hours,
+    status_at,
+    weekly_opening_minutes,
+)
 from tests.support import assert_same_rows, read_table, write_tables
 
 DAYS = ["Mo", "Tu", "We", "Th", "Fr", "Sa", "Su"]
@@ -70,7 +75,7 @@ def test_statuses_agree_with_the_minutes_and_few_values_stay_unknown(spark, samp
     assert sum(row.status == "unknown" for row in rows) < 0.03 * len(rows)
 
 
-# Each value with moments of 2024 at which it is open, and at which it is closed. 4 March is a Monday.
+# Each value with moments of 2024 at which it is open, closed and unknown. 4 March is a Monday.
 CASES = {
     "mo-fr 9-18": (["03-04 09:00", "03-08 17:59"], ["03-04 18:00", "03-09 12:00"]),
     "Mo–Fr 08:00–18:00": (["03-04 09:00"], ["03-09 12:00"]),
@@ -86,10 +91,23 @@ CASES = {
     "24/7; Dec 24-Mar 08 closed": (["03-09 12:00", "12-21 17:00"], ["03-08 17:59", "12-25 12:00"]),
     "Sa[2] 09:00-26:00": (["03-09 12:00", "03-10 01:00"], ["03-30 12:00"]),
     "Sa[-1]": (["03-30 12:00"], ["03-09 12:00"]),
-    'Sa 11:00+ "ring the bell"': (["03-09 12:00"], ["03-10 12:00"]),
+    'Sa 11:00+ open "ring the bell"': (["03-09 12:00"], ["03-10 12:00"]),
     "sunrise-sunset": (["06-21 19:50", "03-04 09:00"], ["06-21 20:30", "12-21 17:00", "03-10 01:00"]),
     "dusk-dawn": (["12-21 17:00", "03-10 01:00"], ["06-21 20:30"]),
     "closed": ([], ["03-04 09:00"]),
+    "Mo-Fr 08:00-18:00; SH off": (["03-04 09:00", "05-01 12:00"], ["03-08 17:59"]),
+    "SH Mo-Fr 08:00-18:00": (["03-08 17:59"], ["03-04 09:00", "03-09 12:00"]),
+    "Mar-May Mo-Fr 10:00-19:00 || Sa,Su 10:00-18:00": (["03-04 18:00", "03-09 12:00"], ["03-04 09:00", "12-25 12:00"]),
+    "week 01-53 Mo 08:00-10:00": (["03-04 09:00"], ["03-04 18:00"]),
+    "week 02-52/2 Sa": (["03-09 12:00"], ["03-30 12:00", "12-21 17:00"]),
+    "2024 Mo-Fr 08:00-18:00; 2025+ Sa; 2020-2024 Dec off": (["03-04 09:00"], ["03-09 12:00", "12-25 12:00"]),
+    "Mo-Fr 14:00-18:00 open; Sa,Su open": (["03-08 17:59", "03-10 01:00"], ["03-04 09:00"]),
+    "(sunrise+03:00)-(sunset-01:00)": (["05-01 12:00"], ["03-04 09:00", "06-21 19:50"]),
+    "08:00-20:00; Mo 08:30-09:30 off": (["03-04 18:00"], ["03-04 09:00"]),
+    'Mo-Fr 08:00-18:00; Sa "by appointment"': (["03-04 09:00"], ["03-10 12:00"], ["03-09 03:00"]),
+    'Sa 11:00+ "ring the bell"': ([], ["03-10 12:00"], ["03-09 12:00"]),
+    'Mo-Fr 08:00-18:00 || "ring; yard, left"': (["03-04 09:00"], [], ["03-04 18:00"]),
+    "Sa 10:00-02:30 unknown": ([], ["03-10 12:00"], ["03-09 12:00", "03-10 01:00"]),
 }
 
 
@@ -97,7 +115,7 @@ def test_written_forms(spark):
     expected = {
         (value, f"2024-{moment.replace(' ', 'T')}"): status
         for value, moments in CASES.items()
-        for status, listed in zip(("open", "closed"), moments)
+        for status, listed in zip(("open", "closed", "unknown"), moments)
         for moment in listed
     }
     unreadable = ["nach Absprache", "", "Mo-Fr 25:00-26:00", "08:00-sunset", None]
@@ -105,5 +123,47 @@ def test_written_forms(spark):
     rows = [(value, 50.0, 0.0) for value in CASES] + [(value, None, None) for value in unreadable]
     places = spark.createDataFrame(rows, "opening_hours string, lat double, lon double")
     moments = sorted({datetime.fromisoformat(moment) for _, moment in expected})
-    found = {(row.opening_hours, row.local_time): row.status for row in status_at(places, moments).collect()}
+    holidays = [(date(2024, 5, 1), "PH"), (date(2024, 3, 8), "SH"), (date(2024, 3, 9), "SH")]
+    rows = status_at(places, moments, "UTC", holidays).collect()
+    found = {(row.opening_hours, row.local_time): row.status for row in rows}
     assert {case: found[case] for case in expected} == expected
+
+
+def hours_tags(*values):
+    return [(id, "opening_hours", value, "regular") for id, value in values]
+
+
+def test_summer_time_and_moving_holidays_count_by_default(spark, tmp_path):
+    tags = hours_tags((1, "sunrise-sunset"), (1, "Mo-Fr 08:00-18:00; PH off"))
+    data_dir = write_tables(tmp_path, nodes=[(1, 49.49, 8.47)], nodes_tags=tags)
+    before_sunset, after_sunset, good_friday = "2024-07-06T21:00", "2024-07-06T21:45", "2024-03-29T10:00"
+    moments = list(map(datetime.fromisoformat, [before_sunset, after_sunset, good_friday]))
+    found = evaluate_opening_hours(spark, data_dir, moments).where("status != 'closed'")
+    expected = [("sunrise-sunset", before_sunset, "open"), ("sunrise-sunset", good_friday, "open")]
+    assert_same_rows(found.select("opening_hours", "local_time", "status"), expected)
+
+
+def test_each_place_follows_the_clock_and_holidays_of_its_smallest_region(spark, tmp_path):
+    regions = [(1, 0, 3, 0, 3, "Europe/Berlin"), (2, 1, 2, 1, 2, "Europe/London"), (3, 5, 6, 5, 6, "Mars/Olympus")]
+    regions += [(4, -1, 0, -1, 0, "Europe/Berlin")]
+    meaningless = [(2, "2024-3-31", "PH"), (4, "2024-03-31", "ph"), (4, "2024-02-30", "PH")]
+    data_dir = write_tables(
+        tmp_path,
+        nodes=[(1, 2, 2), (2, 1, 1), (3, 5, 5), (4, -1, -1), (5, None, None)],
+        nodes_tags=hours_tags((5, "24/7")),
+        hours_tags=hours_tags(*((id, "Su 20:00-01:00; PH off") for id in (1, 1, 2, 3, 4, 5, 6, None))),
+        calendar_regions=regions,
+        holidays=[(1, "2024-03-31", "PH")] * 2 + meaningless,
+        moments=[(7, datetime(2024, 3, 31, 22, 30, tzinfo=UTC))],
+    )
+    assert_same_rows(
+        evaluate_hours_by_region(spark, data_dir).select("id", "region_id", "local_time", "status"),
+        [
+            (1, 1, "2024-04-01T00:30", "closed"),
+            (2, 2, "2024-03-31T23:30", "open"),
+            (3, 3, None, "unknown"),
+            (4, 4, "2024-04-01T00:30", "open"),
+            (5, None, None, "open"),
+            (5, None, None, "unknown"),
+        ],
+    )
