@@ -115,9 +115,10 @@ def nest_rings(rings: DataFrame, edges: DataFrame) -> DataFrame:
 
     A ring inside an odd number of its relation's other rings is a hole in the smallest of them.
     """
-    sizes = rings.withColumn("ring_count", F.count("*").over(Window.partitionBy("relation_id")))
+    several = rings.groupBy("relation_id").count().where("count > 1").select("relation_id")
+    rivals = salted_join(rings, several, ["relation_id"], "left_semi")
     # With its area in front, a ring compares as smaller than any ring that can enclose it.
-    sides = edges.join(sizes.where("ring_count > 1"), RING).withColumn("ring", F.expr("struct(area_m2, ring AS name)"))
+    sides = salted_join(edges, rivals, RING).withColumn("ring", F.expr("struct(area_m2, ring AS name)"))
     corners = sides.selectExpr("relation_id", "ring AS own", "corners", "step", "index", "lat_a AS lat", "lon_a AS lon")
     outlines = sides.select(*RING, "lat_a", "lon_a", "lat_b", "lon_b")
     enclosed = (

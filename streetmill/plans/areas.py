@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.functions.text import as_decimal, plain_decimal, version_rank
+from streetmill.functions.text import as_decimal, version_rank
 from streetmill.operators.ordering import last_per_key
 from streetmill.operators.rings import RING, measure_rings, nest_rings, ring_edges, ring_ways
 from streetmill.operators.shaping import of_kind
@@ -17,30 +17,43 @@ from streetmill.sources.tables import Tables
 
 AREA_TYPES = ("multipolygon", "boundary")
 
-# An outline with more corners than this is too large for one text value, and is found in area_corners only.
-MAX_WKT_CORNERS = 200_000
+CORNERS_PER_ROW = 1_000
 
 
 def assemble_relation_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stitch the ways of multipolygon and boundary relations into polygons with holes, and measure them.
+    """Stitch the area relations among the raw elements into polygons with holes, and measure them."""
+    return _with_outlines(assemble_areas(Tables(spark, data_dir)["raw_elements"], output_path(spark, output, "areas")))
 
-    One row per relation. Its ``status`` is ``complete``, ``partial`` if some ways are missing, lack nodes or
-    close no ring, or ``broken`` if no ring is left. ``role_conflicts`` counts rings whose inner or outer role
-    the geometry contradicts. Publishes these rows as ``areas``, and every corner in order as ``area_corners``.
+
+def assemble_area_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``assemble_relation_areas`` for the extract of woods, lakes and districts, ``area_elements``."""
+    return _with_outlines(assemble_areas(Tables(spark, data_dir)["area_elements"], output_path(spark, output, "areas")))
+
+
+def assemble_areas(elements: DataFrame, output: str) -> TableStore:
+    """Publish the ``areas`` of multipolygon and boundary relations, and their ``outlines``.
+
+    An area's ``status`` is ``complete``, ``partial`` if some ways are missing, lack nodes or close no ring, or
+    ``broken`` if no ring is left. ``role_conflicts`` counts rings whose inner or outer role the geometry contradicts.
+
+    An outline of any size comes in rows of at most 1,000 ``corners``. In order of ``step`` and ``part``, the rows of
+    a ``ring`` list each of its corners once. ``polygon`` names the outer ring that it is, or ``is_hole`` in.
     """
-    elements = Tables(spark, data_dir)["raw_elements"]
     relations = materialize(_area_relations(elements))
     ways = materialize(salted_join(_member_ways(relations), _newest(elements, "way", "node_refs"), ["id"]))
     nodes = _newest(elements, "node", *(as_decimal(F.col(axis)).alias(axis) for axis in ("lat", "lon")))
 
     edges = materialize(ring_edges(ring_ways(ways), located_nodes(nodes, "node_id")))
     rings = materialize(nest_rings(materialize(measure_rings(edges)), edges))
-    corners = edges.join(rings, RING).selectExpr(
-        *RING, "polygon", "is_hole", "step", "index", "lat_a AS lat", "lon_a AS lon"
-    )
-    areas = _summaries(relations, rings).join(_outlines(corners, rings), "relation_id", "left")
-    store = TableStore(spark, output_path(spark, output, "areas"))
-    return store.commit({"areas": areas, "area_corners": corners}).read("areas")
+    tables = {"areas": _summaries(relations, rings), "outlines": _outlines(edges, rings)}
+    return TableStore(elements.sparkSession, output).commit(tables)
+
+
+def _with_outlines(store: TableStore) -> DataFrame:
+    """Each area beside each row of its outlines; a broken one has a single row without geometry."""
+    areas, outlines = store.read("areas"), store.read("outlines")
+    drawn = salted_join(outlines, areas, ["relation_id"])
+    return areas.where("status = 'broken'").unionByName(drawn, allowMissingColumns=True)
 
 
 def _newest(elements: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
@@ -87,26 +100,9 @@ def _summaries(relations: DataFrame, rings: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(corners: DataFrame, rings: DataFrame) -> DataFrame:
-    """Each relation's polygons as ``wkt``, well-known text, for the relations small enough to have one."""
-
-    def texts_by(*order: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
-
-    def bracketed(texts: Column) -> Column:
-        return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")")).alias("text")
-
-    sizes = rings.groupBy("relation_id").agg(F.sum("corners").alias("size"))
-    around = texts_by("step", "index")
-    return (
-        corners.join(sizes.where(F.col("size") <= MAX_WKT_CORNERS), "relation_id", "left_semi")
-        .withColumn("text", F.concat_ws(" ", plain_decimal(F.col("lon")), plain_decimal(F.col("lat"))))
-        .repartition("relation_id")
-        .groupBy(*RING, "polygon", "is_hole")
-        .agg(bracketed(F.array_append(around, around[0])))
-        .groupBy("relation_id", "polygon")
-        .agg(bracketed(texts_by("is_hole", "ring")))
-        .groupBy("relation_id")
-        .agg(bracketed(texts_by("polygon")))
-        .selectExpr("relation_id", "'MULTIPOLYGON ' || text AS wkt")
-    )
+def _outlines(edges: DataFrame, rings: DataFrame) -> DataFrame:
+    corner = F.expr("struct(index, struct(lon_a AS lon, lat_a AS lat) AS corner)")
+    parts = edges.groupBy(*RING, "step", F.expr(f"int(index div {CORNERS_PER_ROW}) AS part"))
+    listed = parts.agg(F.sort_array(F.collect_list(corner))["corner"].alias("corners"))
+    placed = salted_join(listed, rings.select(*RING, "polygon", "is_hole"), RING, sized_by=edges)
+    return placed.select("relation_id", "polygon", "ring", "is_hole", "step", "part", "corners")

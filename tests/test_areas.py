@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from streetmill.operators.rings import stitch
-from streetmill.plans.areas import assemble_relation_areas
+from streetmill.plans.areas import assemble_area_extract, assemble_relation_areas
 from tests.support import write_tables
 
 STEP = 0.001
@@ -55,7 +55,8 @@ def test_polygons_holes_islands_and_broken_outlines(spark, tmp_path):
     elements += [{"kind": "relation", "id": "bus", "members": [("way", "lake", "")], "tags": [("type", "route")]}]
     data_dir = write_tables(tmp_path, raw_elements=[{"element_pos": at, **row} for at, row in enumerate(elements)])
 
-    areas = {row.relation_id: row for row in assemble_relation_areas(spark, data_dir).collect()}
+    rows = assemble_relation_areas(spark, data_dir).collect()
+    areas = {row.relation_id: row for row in rows}
     assert {name: row[2:7] for name, row in areas.items()} == {
         "park": ("complete", 2, 1, 0, 0),
         "mislabelled": ("complete", 1, 0, 1, 0),
@@ -64,7 +65,21 @@ def test_polygons_holes_islands_and_broken_outlines(spark, tmp_path):
     }
     assert areas["park"].area_m2 == pytest.approx((81 - 30 + 1) * SQUARE_M2)
     assert areas["frayed"].perimeter_m == pytest.approx(36 * math.sqrt(SQUARE_M2))
-    assert areas["open"].area_m2 is None and areas["open"].wkt is None
-    assert [polygon.count("), (") for polygon in areas["park"].wkt.split(")), ((")] == [1, 0]
-    island = "0.003 0.003, 0.004 0.003, 0.004 0.004, 0.003 0.004, 0.003 0.003"
-    assert areas["mislabelled"].wkt == f"MULTIPOLYGON ((({island})))"
+    assert areas["open"].area_m2 is None and areas["open"].corners is None
+    rings = {(row.polygon, row.ring, row.is_hole) for row in rows if row.relation_id == "park"}
+    assert rings == {(0, 0, False), (0, 1, True), (3, 3, False)}
+    assert areas["mislabelled"].corners == [(0.003, 0.003), (0.004, 0.003), (0.004, 0.004), (0.003, 0.004)]
+
+
+def test_a_huge_ring_comes_back_whole_in_rows_of_bounded_size(spark, tmp_path):
+    turns = [2 * math.pi * corner / 200_001 for corner in range(200_001)]
+    corners = [(round(math.cos(turn), 7), round(math.sin(turn), 7)) for turn in turns]
+    elements = [(id, "node", str(id), f"{lat:.7f}", f"{lon:.7f}") for id, (lon, lat) in enumerate(corners)]
+    elements += [
+        {"kind": "way", "id": "1", "node_refs": [*map(str, range(len(corners))), "0"]},
+        {"kind": "relation", "id": "1", "members": [("way", "1", "outer")], "tags": [("type", "boundary")]},
+    ]
+    found = assemble_area_extract(spark, write_tables(tmp_path, area_elements=elements))
+    rows = found.orderBy("step", "part").toArrow().to_pylist()
+    assert [tuple(corner.values()) for row in rows for corner in row["corners"]] == corners
+    assert {row["status"] for row in rows} == {"complete"} and max(len(row["corners"]) for row in rows) == 1_000
