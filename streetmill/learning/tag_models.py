@@ -3,119 +3,129 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import NAME_KEYS
 from streetmill.functions.text import words
-from streetmill.learning.training import Quality, mean_over_test, publish_model, split_rows, with_chance
+from streetmill.learning.training import (
+    Quality,
+    mean_over_test,
+    publish_model,
+    report_quality,
+    split_rows,
+    with_chance,
+)
 from streetmill.operators.sizing import spread
-from streetmill.operators.tag_queries import has_key, has_tag, most_frequent
-from streetmill.sources.scratch import materialize_measured, output_path
+from streetmill.operators.skew import salted_join
+from streetmill.operators.tag_queries import has_key, has_tag, pivot_tags
+from streetmill.sources.scratch import materialize, materialize_measured, output_path
+from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 
-# Terms are hashed into this many buckets, which bounds a node's term set however many tags it has.
-_TERM_BUCKETS = 1 << 20
-# These bound the size of a model: its vocabulary, and the amenities that it can suggest.
-_VOCABULARY = 1 << 15
-_AMENITIES = 256
+ACCESS_FEATURES = 1 << 16
 
+# A term that every node has, so that even one without any known tag gets the commonest answer.
+_ANY_NODE = ""
 
-def node_terms(tags: DataFrame, hidden_key: str, **aggregates: Column) -> DataFrame:
-    """Per node, the ``terms`` a model may see: its keys, its key-value pairs and the words of its names.
 
-    Rows with ``hidden_key``, in any namespace, give no terms. The further aggregates see every row at least once.
+def _with_terms(tags: DataFrame, hidden_key: str) -> DataFrame:
+    """Each tag row once per ``term`` that a model may see of it: its key, its key and value, and a name's words.
+
+    Rows with ``hidden_key``, in any namespace, give only the term that all rows give.
     """
     key, value = F.concat_ws(":", "tag_type", "tag_key"), F.col("tag_value")
     of_tag = F.array(F.concat(key, F.lit("=*")), F.concat_ws("=", key, value))
     terms = F.when(F.col("tag_key").isin(*NAME_KEYS), F.concat(of_tag, words(value))).otherwise(of_tag)
-    buckets = F.expr(f"collect_set(nvl2(term, pmod(xxhash64(term), {_TERM_BUCKETS}), NULL))").cast("array<string>")
-    return (
-        spread(tags.where("id IS NOT NULL"))
-        .withColumn("term", F.explode_outer(F.when(F.col("tag_key") != hidden_key, terms)))
-        .groupBy("id")
-        .agg(
-            # A term that every node has keeps the vocabulary from being empty.
-            F.array_append(buckets, "node").alias("terms"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-    )
+    visible = F.coalesce(F.when(F.col("tag_key") != hidden_key, terms), F.array())
+    return spread(tags.where("id IS NOT NULL")).withColumn("term", F.explode(F.array_append(visible, _ANY_NODE)))
 
 
-def _vectorizer(train_count: int, min_nodes: int) -> CountVectorizer:
-    least = float(min(min_nodes, train_count))
-    return CountVectorizer(inputCol="terms", outputCol="features", minDF=least, vocabSize=_VOCABULARY, binary=True)
+def node_features(tags: DataFrame, hidden_key: str, features: int, **aggregates: Column) -> DataFrame:
+    """Per node, its ``terms`` hashed to one of ``features`` numbers each, and some aggregates over its tag rows."""
+    terms = F.collect_set(F.pmod(F.xxhash64("term"), F.lit(features))).alias("terms")
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return _with_terms(tags, hidden_key).groupBy("id").agg(terms, *named)
 
 
-def _fit_amenities(train: DataFrame, train_count: int) -> PipelineModel:
-    amenities = [row.actual for row in most_frequent(train, "actual", _AMENITIES).collect()]
-    label = F.array_position(F.lit(amenities), F.col("actual")) - 1
-    stages = [
-        _vectorizer(train_count, min_nodes=3),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=amenities),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label).where("label >= 0"))
+def _amenity_terms(tags: DataFrame) -> DataFrame:
+    return _with_terms(tags, "amenity").select("id", "term").distinct()
 
 
-def suggest_amenities(model: PipelineModel, tags: DataFrame) -> DataFrame:
-    """The ``predicted`` amenity of each node in a tag table, from a model that ``predict_amenity`` saved."""
-    return model.transform(node_terms(tags, "amenity")).select("id", "predicted")
+def _learn_votes(terms: DataFrame, train: DataFrame) -> DataFrame:
+    """For every term, the ``amenity`` that it comes with most often, and a ``weight`` that grows with its purity."""
+    counts = salted_join(terms, train.select("id", "actual"), ["id"]).groupBy("term", "actual").count()
+    favourite = F.min_by("actual", F.struct(-F.col("count"), "actual")).alias("amenity")
+    # The extra node keeps a term that was seen once from being certain. Whole weights add up alike in any order.
+    purity = F.max("count") / (F.sum("count") + 1)
+    return counts.groupBy("term").agg(favourite, F.ceil(-1e6 * purity * F.log1p(-purity)).alias("weight"))
 
 
-def predict_amenity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the amenity of named nodes from their other tags by naive Bayes, and predict it for all of them.
+def _count_votes(votes: DataFrame, terms: DataFrame) -> DataFrame:
+    totals = salted_join(terms, votes, ["term"]).groupBy("id", "amenity").agg(F.sum("weight").alias("weight"))
+    return totals.groupBy("id").agg(F.min_by("amenity", F.struct(-F.col("weight"), "amenity")).alias("predicted"))
 
-    Every fifth labelled node is held out. The model is published with its accuracy on those.
-    """
-    described = node_terms(
-        Tables(spark, data_dir)["nodes_tags"],
-        "amenity",
-        actual=F.min(F.when(has_key("amenity"), F.col("tag_value"))),
-        is_named=F.bool_or(has_key("name")),
-    )
-    nodes = split_rows(described.where("is_named"), label="actual", group="id")
-    model = _fit_amenities(nodes.train, nodes.train_count) if nodes.train_count else None
 
-    def evaluate(fitted: PipelineModel | None) -> tuple[DataFrame, Quality]:
-        guesses = fitted.transform(nodes.rows) if fitted else nodes.rows.withColumn("predicted", F.expr("string(NULL)"))
-        accuracy = mean_over_test("actual = predicted")
-        return materialize_measured(guesses.select("id", "split", "actual", "predicted"), accuracy=accuracy)
+def suggest_amenities(votes: DataFrame, tags: DataFrame) -> DataFrame:
+    """The ``predicted`` amenity of each node in a tag table, from the ``votes`` that ``predict_amenity`` saved."""
+    return _count_votes(votes, _amenity_terms(tags))
 
-    return publish_model(spark, model, output_path(spark, output, "amenity-model"), evaluate)
 
+def predict_amenity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn the amenity of named nodes from their other tags, and predict it for all of them.
 
-def _fit_access(train: DataFrame, train_count: int) -> PipelineModel:
-    # Rare terms say nothing reliable about access, and few rows need strong shrinkage to keep the chances honest.
-    stages = [
-        _vectorizer(train_count, min_nodes=max(25, train_count // 1000)),
-        LogisticRegression(family="binomial", regParam=min(1.0, 300 / train_count), maxIter=30, tol=1e-4),
-    ]
+    Each term of a node votes for one amenity. The model is the table ``votes`` with a row per term, so it has room
+    for any number of terms and amenities. Every fifth labelled node is held out, and the model is published with
+    its accuracy on those.
+    """
+    tags, output = Tables(spark, data_dir)["nodes_tags"], output_path(spark, output, "amenity-model")
+    named = pivot_tags(tags, actual=has_key("amenity"), name=has_key("name")).where("name IS NOT NULL")
+    nodes = split_rows(named.drop("name"), label="actual", group="id")
+    terms = materialize(_amenity_terms(salted_join(tags, nodes.rows.select("id"), ["id"], "left_semi")))
+    votes = materialize(_learn_votes(terms, nodes.train))
+    guesses = nodes.rows.join(_count_votes(votes, terms), "id", "left").select("id", "split", "actual", "predicted")
+    guesses, quality = materialize_measured(guesses, accuracy=mean_over_test("actual = predicted"))
+    if nodes.train_count:
+        TableStore(spark, output).commit({"votes": votes}, **quality)
+    report_quality(output, quality)
+    return guesses
+
+
+def _fit_access(train: DataFrame, train_count: int, features: int) -> PipelineModel:
+    # Without standardization the penalty holds rare terms near zero, so none has to be left out.
+    regression = LogisticRegression(
+        family="binomial", regParam=min(1.0, 20 / train_count), standardization=False, maxIter=30, tol=1e-4
+    )
+    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True), regression]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("actual").cast("double")))
 
 
 def estimate_access(model: PipelineModel, tags: DataFrame) -> DataFrame:
     """Each node's ``probability`` of being accessible, from a model that ``predict_wheelchair_access`` saved."""
-    return with_chance(model, node_terms(tags, "wheelchair"), "probability").select("id", "probability")
+    nodes = node_features(tags, "wheelchair", model.stages[0].getNumFeatures())
+    return with_chance(model, nodes, "probability").select("id", "probability")
 
 
-def predict_wheelchair_access(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_wheelchair_access(
+    spark: SparkSession, data_dir: str, output: str | None = None, features: int = ACCESS_FEATURES
+) -> DataFrame:
     """Estimate the chance that each amenity node is wheelchair-accessible, by logistic regression on its tags.
 
     ``limited`` counts as not accessible. Every fifth labelled node is held out, and the model is published
-    with its mean squared error on those.
+    with its mean squared error on those. Every term is hashed to one of the model's ``features``.
     """
     says_yes = F.when(has_tag("wheelchair", "no", "limited", "yes"), F.col("tag_value") == "yes")
-    described = node_terms(
+    described = node_features(
         Tables(spark, data_dir)["nodes_tags"],
         "wheelchair",
+        features,
         actual=F.bool_and(says_yes),
         is_place=F.bool_or(has_key("amenity")),
     )
     nodes = split_rows(described.where("is_place"), label="actual", group="id")
-    model = _fit_access(nodes.train, nodes.train_count) if nodes.train_count else None
+    model = _fit_access(nodes.train, nodes.train_count, features) if nodes.train_count else None
 
     def evaluate(fitted: PipelineModel | None) -> tuple[DataFrame, Quality]:
         chances = with_chance(fitted, nodes.rows, "probability").select("id", "split", "actual", "probability")

@@ -38,10 +38,16 @@ def test_amenities_beat_the_commonest_guess_and_the_saved_model_needs_no_labels(
     assert latest_version(spark, str(tmp_path)).notes["accuracy"] == pytest.approx(accuracy)
 
     unlabelled = Tables(spark, sample_dir)["nodes_tags"].where("tag_key != 'amenity'")
-    again = tag_models.suggest_amenities(load_model(spark, str(tmp_path)), unlabelled)
+    again = tag_models.suggest_amenities(TableStore(spark, str(tmp_path)).read("votes"), unlabelled)
     assert_same_rows(again.join(result, "id", "left_semi"), result.select("id", "predicted"))
 
 
+def test_every_one_of_many_amenities_can_be_predicted(spark, tmp_path):
+    tags = [(id, key, f"{key}{id // 5}", "regular") for id in range(7_500) for key in ("name", "amenity")]
+    _, test = train_and_test(tag_models.predict_amenity(spark, write_tables(tmp_path, nodes_tags=tags)))
+    assert len(test) == 1_500 and all(row.predicted == row.actual for row in test)
+
+
 def test_access_estimates_beat_the_overall_share(spark, large_dir, tmp_path):
     result = tag_models.predict_wheelchair_access(spark, large_dir, str(tmp_path))
     train, test = train_and_test(result)
