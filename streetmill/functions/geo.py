@@ -26,6 +26,22 @@ def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(if({haversine} > 1, 1, {haversine})))")
 
 
+def segment_distance_m(lat: str, lon: str, lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The distance from a point to the nearest point of the great-circle segment between a and b."""
+    point, a, b = (lat, lon), (lat_a, lon_a), (lat_b, lon_b)
+    at_a, at_b = _bearing(*a, *point) - _bearing(*a, *b), _bearing(*b, *point) - _bearing(*b, *a)
+    is_abreast = (distance_m(*a, *b) > 0) & (F.cos(at_a) > 0) & (F.cos(at_b) > 0)
+    across = EARTH_RADIUS_M * F.abs(F.asin(F.sin(distance_m(*a, *point) / EARTH_RADIUS_M) * F.sin(at_a)))
+    return F.least(F.when(is_abreast, across), distance_m(*a, *point), distance_m(*b, *point))
+
+
+def _bearing(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The direction from a to b in radians, in a form that stays precise over short distances."""
+    eastwards, cos_b = f"radians({lon_b} - {lon_a})", f"cos(radians({lat_b}))"
+    north = f"sin(radians({lat_b} - {lat_a})) + 2 * sin(radians({lat_a})) * {cos_b} * pow(sin({eastwards} / 2), 2)"
+    return F.expr(f"atan2(sin({eastwards}) * {cos_b}, {north})")
+
+
 def chord_m(arc_m: float) -> float:
     """The straight-line length that belongs to a great-circle distance."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))

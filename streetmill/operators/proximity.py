@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetmill.functions.geo import cartesian, chord_m, distance_m, z_order
+from streetmill.functions.geo import EARTH_RADIUS_M, cartesian, chord_m, distance_m, segment_distance_m, z_order
 from streetmill.operators.ordering import PLACE_BITS, with_place
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.operators.skew import pairing_join
@@ -20,6 +20,7 @@ TIE_M = 1e-6
 # Added to every bound, so that floating-point error cannot lose a true match.
 _SLACK_M = 1e-3
 _AXES = ("x", "y", "z")
+_EXTENT = tuple(f"{end}_{axis}" for end in ("min", "max") for axis in _AXES)
 _FANOUT = 16
 
 
@@ -47,14 +48,16 @@ def nearest(points: DataFrame, targets: DataFrame, on: Sequence[str] = (), withi
     """For each distinct position among ``points``, the ``nearest_id`` of ``targets`` and its ``distance_m``.
 
     Only targets that agree in ``on`` and lie within ``within_m`` count; a position without any gives no row.
-    Ties go to the smallest target ``id``.
+    Ties go to the smallest target ``id``. Targets that also have ``end_lat`` and ``end_lon`` are segments.
 
     The targets are sorted along a space-filling curve and packed into nested boxes of sixteen. Positions
     descend this tree with one join per level and drop every box that cannot beat a target they have already
     seen. A position thus meets a few boxes per level, however far off or crowded the targets are.
     """
     spot = [*on, "lat", "lon"]
-    leaves, leaf_limit = _leaves(targets.groupBy(spot).agg(F.min("id").alias("id")), on)
+    shape = [name for name in ("lat", "lon", "end_lat", "end_lon") if name in targets.columns]
+    measure = segment_distance_m if "end_lat" in shape else distance_m
+    leaves, leaf_limit = _leaves(targets.groupBy(*on, *shape).agg(F.min("id").alias("id")), on)
     # The number of leaves in a box of each level, from the top down.
     spans = [_FANOUT]
     while 2 * spans[0] < leaf_limit:
@@ -70,11 +73,12 @@ def nearest(points: DataFrame, targets: DataFrame, on: Sequence[str] = (), withi
         most_boxes = leaf_limit if on else math.ceil(leaf_limit / span)
         candidates = _descend(candidates, broadcast_if_few(_boxes(leaves, on, span), most_boxes), on)
 
-    packed = leaves.selectExpr(*on, f"leaf div {_FANOUT} AS parent", "struct(id, lat, lon, x, y, z) AS target")
+    target = F.struct("id", *shape).alias("target")
+    packed = leaves.select(*on, F.expr(f"leaf div {_FANOUT} AS parent"), *_EXTENT, target)
     return (
         candidates.join(packed, [*on, "parent"])
-        .where(f"{_length('target.{0} - {0}')} <= reach + {_SLACK_M}D")
-        .select(*spot, "target.id", distance_m("lat", "lon", "target.lat", "target.lon").alias("apart"))
+        .where(_is_in_reach())
+        .select(*spot, "target.id", measure("lat", "lon", *(f"target.{name}" for name in shape)).alias("apart"))
         .withColumn("tie_limit", F.least(F.min("apart").over(Window.partitionBy(spot)) + TIE_M, F.lit(within_m)))
         .where("apart <= tie_limit")
         .groupBy(spot)
@@ -85,13 +89,12 @@ def nearest(points: DataFrame, targets: DataFrame, on: Sequence[str] = (), withi
 def _descend(candidates: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFrame:
     """Open each position's boxes, cut its ``reach`` to the closest target seen, and keep the boxes within that."""
     spot = [*on, "lat", "lon"]
-    is_in_reach = f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach + {_SLACK_M}D"
     closest_seen = F.min(F.expr(f"least(reach, {_length('some_{0} - {0}')})")).over(Window.partitionBy(spot))
     return (
         candidates.join(boxes, [*on, "parent"])
-        .where(is_in_reach)
+        .where(_is_in_reach())
         .withColumn("reach", closest_seen)
-        .where(is_in_reach)
+        .where(_is_in_reach())
         .selectExpr(*spot, *_AXES, "reach", "box AS parent")
     )
 
@@ -103,14 +106,28 @@ def _leaves(targets: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int]:
     sizes = {"parts": F.expr(f"coalesce(max({part}), 0) + 1"), "longest": F.expr(f"coalesce(max({row}), 0) + 1")}
     placed, measured = materialize_measured(placed.withColumns(cartesian()), **sizes)
     leaves = placed.withColumn("leaf", F.expr(f"{part} * {measured['longest']} + {row}"))
-    return leaves, measured["parts"] * measured["longest"]
+    return leaves.withColumns(_extent(leaves)), measured["parts"] * measured["longest"]
+
+
+def _extent(leaves: DataFrame) -> dict[str, Column]:
+    """The box around a target. That of a segment leaves room for how far the earth bulges between its ends."""
+    if "end_lat" not in leaves.columns:
+        return {name: F.col(name[-1]) for name in _EXTENT}
+    bulge = EARTH_RADIUS_M * (1 - F.cos(distance_m("lat", "lon", "end_lat", "end_lon") / (2 * EARTH_RADIUS_M)))
+    ends = cartesian("end_lat", "end_lon").items()
+    lower = {f"min_{axis}": F.least(axis, end) - bulge for axis, end in ends}
+    return lower | {f"max_{axis}": F.greatest(axis, end) + bulge for axis, end in ends}
+
+
+def _is_in_reach() -> Column:
+    return F.expr(f"{_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach + {_SLACK_M}D")
 
 
 def _boxes(leaves: DataFrame, on: Sequence[str], span: int) -> DataFrame:
     """The extent of each run of ``span`` leaves, and the position of one target from its middle."""
     from_middle = f"(leaf + {span // 2}) % {span}"
     boxes = leaves.groupBy(*on, F.expr(f"leaf div {span} AS box")).agg(
-        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES),
+        *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES),
         *(F.expr(f"min_by({axis}, {from_middle}) AS some_{axis}") for axis in _AXES),
     )
     return boxes.withColumn("parent", F.expr(f"box div {_FANOUT}"))

@@ -93,16 +93,13 @@ def duplicate_places(spark: SparkSession, data_dir: str, radius_m: float = 50.0)
     tables = Tables(spark, data_dir)
     tags = tables["nodes_tags"]
     spelled = tags.where(has_key("name")).select("id", lower_case(F.trim("tag_value")).alias("name"))
-    located = located_nodes(tables["nodes"]).join(_amenity_nodes(tables), "id", "left_semi")
-    places = materialize(salted_join(spelled.where("name != ''").distinct(), located, ["id"], sized_by=spelled))
-    namesakes = pairs_within(places, places, radius_m, on=["name"]).where("id < other_id")
-    pairs = reusable(namesakes.selectExpr("id AS id_a", "other_id AS id_b", "distance_m").distinct())
-
-    # Amenities are compared last; joining on both would multiply each node's names by its amenities.
-    amenities = values_of(tags, "amenity")
-    of_first = pairs.join(amenities.toDF("id_a", "amenity"), "id_a")
-    shared = of_first.join(amenities.toDF("id_b", "amenity"), ["id_b", "amenity"])
-    return shared.select(pairs.columns).distinct()
+    names = reusable(spelled.where("name != ''").distinct())
+    # A node's names multiply with its amenities, so the names that no other node has go first.
+    shared = salted_join(names, names.groupBy("name").count().where("count > 1").select("name"), ["name"], "left_semi")
+    described = pairing_join(shared, values_of(tags, "amenity"), ["id"], sized_by=names)
+    places = materialize(salted_join(described, located_nodes(tables["nodes"]), ["id"], sized_by=tags))
+    pairs = pairs_within(places, places, radius_m, on=["name", "amenity"]).where("id < other_id")
+    return pairs.selectExpr("id AS id_a", "other_id AS id_b", "distance_m").distinct()
 
 
 def nearest_accessible_cafe(spark: SparkSession, data_dir: str) -> DataFrame:

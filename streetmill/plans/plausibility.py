@@ -9,9 +9,10 @@ from streetmill.functions.geo import distance_m, grid_index, is_located
 from streetmill.functions.text import composed, words
 from streetmill.operators.ordering import last_per_key
 from streetmill.operators.proximity import nearest
+from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import salted_join
 from streetmill.operators.tag_queries import has_key, pivot_tags, values_of
-from streetmill.operators.ways import located_nodes
+from streetmill.operators.ways import located_nodes, way_points
 from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables
 
@@ -83,20 +84,21 @@ def _street_form(name: str) -> Column:
 def check_address_streets(spark: SparkSession, data_dir: str, near_m: float = 1_000.0) -> DataFrame:
     """Each located address against the nearest road that bears its street's name, however that is written.
 
-    The ``status`` is ``ok``, ``spelling`` if the road writes the name differently, ``far`` if none of its nodes is
+    The ``status`` is ``ok``, ``spelling`` if the road writes the name differently, ``far`` if it nowhere comes
     within a kilometre, or ``unknown`` if no road anywhere has that name.
     """
     tables = Tables(spark, data_dir)
     named = pivot_tags(tables["ways_tags"], highway=has_key("highway"), road_name=has_key("name")).dropna()
     roads = materialize(named.select("id", "road_name", _street_form("road_name").alias("form")).where("form != ''"))
-    members = salted_join(tables["ways_nodes"], roads.drop("road_name"), ["id"])
-    positions = located_nodes(tables["nodes"], "node_id")
-    road_points = salted_join(members, positions, ["node_id"], sized_by=tables["ways_nodes"])
+    points = way_points(tables["ways_nodes"], tables["nodes"], only=roads).where("lat IS NOT NULL")
+    # A point that no located one follows is a segment of no length.
+    ends = (f"coalesce(next.{axis}, {axis}) AS end_{axis}" for axis in ("lat", "lon"))
+    segments = salted_join(points.selectExpr("id", "lat", "lon", *ends), roads, ["id"], sized_by=tables["ways_nodes"])
 
     streets = values_of(tables["nodes_tags"], "street", "addr")
     located = salted_join(streets, located_nodes(tables["nodes"]), ["id"])
     addresses = materialize(located.withColumn("form", _street_form("street")))
-    closest = nearest(addresses, road_points, on=["form"]).withColumnRenamed("nearest_id", "road_id")
+    closest = nearest(addresses, reusable(segments), on=["form"]).withColumnRenamed("nearest_id", "road_id")
     found = closest.join(roads.selectExpr("id AS road_id", "road_name"), "road_id")
 
     status = (

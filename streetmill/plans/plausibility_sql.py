@@ -1,8 +1,9 @@
 """The plausibility checks as DuckDB SQL."""
 
-from streetmill.plans.common_sql import LOCATED, LOCATED_NODES, distance, node_values
+from streetmill.plans.common_sql import LOCATED, LOCATED_NODES, WAY_POINTS, distance, node_values
 
 _WRAPPED_LON = "(lon - 360 * floor((lon + 180) / 360))"
+_ADDRESS, _START, _END = ("a.lat", "a.lon"), ("b.lat", "b.lon"), ("end_lat", "end_lon")
 
 
 def _near_home(lat: str, lon: str) -> str:
@@ -10,6 +11,11 @@ def _near_home(lat: str, lon: str) -> str:
         THEN {distance(lat, lon, "home_lat", "home_lon")} <= 50000 ELSE false END)"""
 
 
+def _bearing(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    return f"""atan2(sin(radians({lon_b} - {lon_a})) * cos(radians({lat_b})), sin(radians({lat_b} - {lat_a}))
+        + 2 * sin(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))"""
+
+
 def _street_form(name: str) -> str:
     letters = rf"regexp_replace(lower(nfc_normalize({name})), '[^\pL\pM\pN]', '', 'g')"
     return f"regexp_replace(replace({letters}, 'ß', 'ss'), 'str$', 'strasse')"
@@ -49,14 +55,23 @@ WITH roads AS (
     SELECT id AS road_id, min(tag_value) FILTER (tag_key = 'name') AS road_name
     FROM ways_tags WHERE tag_type = 'regular' AND tag_value != '' GROUP BY id HAVING bool_or(tag_key = 'highway')
 ), road_points AS (
-    SELECT road_id, road_name, {_street_form("road_name")} AS form, lat, lon
-    FROM roads JOIN ways_nodes m ON m.id = road_id JOIN {LOCATED_NODES} n ON n.id = node_id
+    SELECT road_id, road_name, {_street_form("road_name")} AS form, lat, lon,
+           coalesce(next_lat, lat) AS end_lat, coalesce(next_lon, lon) AS end_lon
+    FROM roads JOIN {WAY_POINTS} ON id = road_id WHERE lat IS NOT NULL
 ), addresses AS (
     SELECT id, street, {_street_form("street")} AS form, lat, lon
     FROM {node_values("street", "addr")} JOIN {LOCATED_NODES} USING (id)
-), tied AS (
-    SELECT id, street, road_id, road_name, {distance("a.lat", "a.lon", "b.lat", "b.lon")} AS distance_m
+), triangles AS (
+    SELECT id, street, road_id, road_name, {distance(*_START, *_ADDRESS)} AS to_start,
+           {distance(*_END, *_ADDRESS)} AS to_end, {distance(*_START, *_END)} AS base,
+           {_bearing(*_START, *_ADDRESS)} - {_bearing(*_START, *_END)} AS start_angle,
+           {_bearing(*_END, *_ADDRESS)} - {_bearing(*_END, *_START)} AS end_angle
     FROM addresses a JOIN road_points b USING (form) WHERE form != ''
+), tied AS (
+    SELECT *, CASE WHEN base > 0 AND cos(start_angle) > 0 AND cos(end_angle) > 0
+                   THEN 6371000 * abs(asin(sin(to_start / 6371000) * sin(start_angle)))
+                   ELSE least(to_start, to_end) END AS distance_m
+    FROM triangles
     QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY id, street) + 1e-6
 )
 SELECT id, street, road_id, road_name, distance_m,
