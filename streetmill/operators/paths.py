@@ -1,32 +1,28 @@
 """Shortest paths from many sources over a large network.
 
 Relaxing one link per Spark job would take as many jobs as the longest path has links. The links are dealt into
-districts of bounded size instead, and each district runs Dijkstra's algorithm on its own. Districts meet in
-*gates*, the nodes they share. Where one knows a shorter way to a gate than another, the other is offered it and
-runs again. The number of passes is thus that of the districts a path crosses, and a later pass reads only the
-districts that have something to gain.
+districts of bounded size instead, once, and each district is stored as one row with the distances that it knows.
+Districts meet in *gates*, the nodes they share. Where one knows a shorter way to a gate than another, the other is
+offered it and relaxes its links again. The number of passes is thus that of the districts a path crosses. A later
+pass reads only the districts that have something to gain, and only the offers travel.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetmill.operators.sizing import task_count
+from streetmill.operators.sizing import broadcast_if_few, task_count
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_DISTRICT_LINKS = 500_000
 
-# After this many passes their tables are written as one, to keep the plan short.
-_PASSES_PER_TABLE = 16
-_LINK = ("node_id", "next_id", "length")
-_LABELS = "node_id bigint, district int, distance double, source bigint"
+_LABELS = "array<struct<node_id: bigint, is_gate: boolean, distance: double, source: bigint>>"
 
 
 def nearest_source(
@@ -36,90 +32,107 @@ def nearest_source(
 
     ``links`` join ``node_id`` and ``next_id``, both ways, over a ``length`` of zero or more. ``sources`` holds
     ``node_id``. Districts are ranges of the ``order`` columns, which should keep neighbouring links together;
-    a poor order costs passes but never changes the result.
+    a poor order costs passes but never changes a distance.
     """
     links, link_count = materialize_counted(links)
-    districts = task_count(links.sparkSession, link_count, max_district_links)
-    if districts == 1:
-        links = links.selectExpr(*_LINK, "0 AS district")
-    else:
-        in_ranges = links.repartitionByRange(districts, *order)
-        links = materialize(in_ranges.selectExpr(*_LINK, "spark_partition_id() AS district"))
-    homes = links.selectExpr("explode(array(node_id, next_id)) AS node_id", "district")
-
-    starts = homes.join(sources, "node_id", "left_semi").selectExpr("*", "0.0D AS distance", "node_id AS source")
-    settled = improved = _run_districts(links, starts, starts.limit(0), districts)
-    if districts == 1:
-        return settled.drop("district")
-
-    gates = _gates(homes)
-    for passes in itertools.count(1):
-        gates, behind = _compare_at_gates(gates, improved)
+    district_count = task_count(links.sparkSession, link_count, max_district_links)
+    in_ranges = links.repartitionByRange(district_count, *order)
+    placed = materialize(in_ranges.selectExpr("spark_partition_id() AS district", "node_id", "next_id", "length"))
+    relaxed = _relaxed(_districts(placed, sources, district_count))
+
+    # Each written table with the districts whose latest state it holds.
+    tables = [(relaxed, set(range(district_count)))]
+    gates = _labels(relaxed).where("is_gate")
+    while True:
+        gates, behind, offer_count = _compare(gates)
         if not behind:
-            break
-        is_behind = f"district IN ({', '.join(map(str, behind))})"
-        offers = gates.where("best.distance < distance").select("node_id", "district", "best.*")
-        improved = _run_districts(links.where(is_behind), offers, settled.where(is_behind), districts)
-        settled = settled.union(improved)
-        if passes % _PASSES_PER_TABLE == 0:
-            settled = materialize(settled)
-    return _shortest(settled, "node_id")
+            return _shortest(_labels(_rows_of(tables)).where("distance < double('inf')"), "node_id")
+        offer = F.struct("node_id", "best.distance", "best.source")
+        offers = gates.where("best.distance < distance").groupBy("district").agg(F.collect_list(offer).alias("offers"))
+        lagging = _rows_of([(table, districts & behind) for table, districts in tables])
+        relaxed = _relaxed(lagging.join(broadcast_if_few(offers, offer_count), "district"))
+        tables = [(table, districts - behind) for table, districts in tables if districts - behind]
+        tables.append((relaxed, behind))
+        gates = gates.unionByName(_labels(relaxed).where("is_gate"), allowMissingColumns=True)
+
+
+def _districts(links: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Per district its ``links``, the ``labels`` of its nodes, none yet reached, and its sources as ``offers``."""
+    homes = links.selectExpr("explode(array(node_id, next_id)) AS node_id", "district").distinct()
+    nodes = homes.withColumn("is_gate", F.count("*").over(Window.partitionBy("node_id")) > 1)
+    starts = sources.select("node_id").distinct().withColumn("source", F.col("node_id"))
+    entries = nodes.join(starts, "node_id", "left").selectExpr(
+        "district",
+        "struct(node_id, is_gate, double('inf'), 0L) AS label",
+        "nvl2(source, struct(node_id, 0D AS distance, source), NULL) AS offer",
+    )
+    both = entries.unionByName(links.selectExpr("district", "struct(node_id, next_id, length) AS link"), True)
+    return (
+        both.repartitionById(count, "district")
+        .groupBy("district")
+        .agg(
+            F.collect_list("link").alias("links"),
+            F.sort_array(F.collect_list("label")).cast(_LABELS).alias("labels"),
+            F.collect_list("offer").alias("offers"),
+        )
+    )
 
 
-def _shortest(labels: DataFrame, *keys: str) -> DataFrame:
-    return labels.groupBy(*keys).agg(F.expr("min(struct(distance, source)) AS label")).select(*keys, "label.*")
+def _relaxed(districts: DataFrame) -> DataFrame:
+    return materialize(districts.mapInArrow(_relax, districts.drop("offers").schema))
+
 
+def _rows_of(tables: list[tuple[DataFrame, set[int]]]) -> DataFrame:
+    parts = (table.where(f"district IN ({', '.join(map(str, wanted))})") for table, wanted in tables if wanted)
+    return reduce(DataFrame.union, parts)
 
-def _run_districts(links: DataFrame, offers: DataFrame, known: DataFrame, districts: int) -> DataFrame:
-    """Let each district follow its offers, one district to a task. Returns the nodes that came closer."""
-    labels = offers.withColumn("is_offer", F.lit(True)).union(known.withColumn("is_offer", F.lit(False)))
-    network = links.repartitionById(districts, "district").groupBy("district")
-    inbox = labels.withColumnRenamed("district", "to").repartitionById(districts, "to").groupBy("to")
-    return materialize(network.cogroup(inbox).applyInArrow(_relax, _LABELS))
 
+def _labels(districts: DataFrame) -> DataFrame:
+    return districts.select("district", F.inline("labels"))
 
-def _gates(homes: DataFrame) -> DataFrame:
-    """Each node that lies in several districts, once per district and not yet reached in any."""
-    shared = homes.distinct().withColumn("homes", F.count("*").over(Window.partitionBy("node_id"))).where("homes > 1")
-    return materialize(shared.selectExpr("node_id", "district", "double('inf') AS distance", "bigint(NULL) AS source"))
+
+def _shortest(labels: DataFrame, *keys: str) -> DataFrame:
+    return labels.groupBy(*keys).agg(F.expr("min(struct(distance, source)) AS label")).select(*keys, "label.*")
 
 
-def _compare_at_gates(gates: DataFrame, improved: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Note the improved distances and each gate's ``best``. Also returns the districts that lag behind one."""
-    labels = gates.select(improved.columns).union(improved.join(gates, "node_id", "left_semi"))
+def _compare(gates: DataFrame) -> tuple[DataFrame, set[int], int]:
+    """Add each gate's ``best`` label. Also returns the districts that lag behind one, and at how many gates."""
     best = F.min(F.struct("distance", "source")).over(Window.partitionBy("node_id"))
     gates, measured = materialize_measured(
-        _shortest(labels, "node_id", "district").withColumn("best", best),
+        _shortest(gates, "node_id", "district").withColumn("best", best),
         behind=F.expr("collect_set(if(best.distance < distance, district, NULL))"),
+        offers=F.expr("count_if(best.distance < distance)"),
     )
-    return gates, measured["behind"]
-
-
-def _relax(key: tuple[pa.Scalar], links: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Follow the offers that beat what one district knows, and return the nodes that this brings closer."""
-    count = len(links)
-    listed = [column.to_numpy() for column in (links["node_id"], links["next_id"], inbox["node_id"])]
-    nodes, index = np.unique(np.concatenate(listed), return_inverse=True)
-    tails, addressees = index[: 2 * count], index[2 * count :]
+    return gates, set(measured["behind"]), measured["offers"]
+
+
+def _relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for district in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        links, (nodes, is_gate, distances, sources), offers = (
+            list(map(np.array, district[name].flatten().flatten())) for name in ("links", "labels", "offers")
+        )
+        _spread(nodes, distances, sources, links, offers)
+        label_type = district["labels"].type
+        labels = pa.StructArray.from_arrays([nodes, is_gate, distances, sources], type=label_type.value_type)
+        listed = pa.ListArray.from_arrays([0, len(nodes)], labels, label_type)
+        yield district.select(["district", "links"]).append_column("labels", listed)
+
+
+def _spread(
+    nodes: np.ndarray, distances: np.ndarray, sources: np.ndarray, links: list[np.ndarray], offers: list[np.ndarray]
+) -> None:
+    """Lower ``distances`` in place. In each sweep all nodes that just came closer make offers to their neighbours."""
+    tails = np.searchsorted(nodes, np.concatenate(links[:2]))
     by_tail = np.argsort(tails, kind="stable")
-    # Memory views hand out plain Python numbers without converting the parts that the search never reaches.
-    first_link = memoryview(np.searchsorted(tails[by_tail], np.arange(len(nodes) + 1)))
-    head = memoryview(np.roll(tails, count)[by_tail])
-    length = memoryview(np.tile(links["length"].to_numpy(), 2)[by_tail])
-
-    distances, origins, is_offer = (inbox[name].to_numpy() for name in ("distance", "source", "is_offer"))
-    before = np.full(len(nodes), np.inf)
-    np.minimum.at(before, addressees[~is_offer], distances[~is_offer])
-    after, sources = before.copy(), np.zeros_like(nodes)
-    best, source_of = memoryview(after), memoryview(sources)
-
-    queue = sorted(zip(*(values[is_offer].tolist() for values in (distances, origins, addressees))))
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if distance < best[node]:
-            best[node], source_of[node] = distance, source
-            for link in range(first_link[node], first_link[node + 1]):
-                if distance + length[link] < best[head[link]]:
-                    heapq.heappush(queue, (distance + length[link], source, head[link]))
-    labels = {"node_id": nodes, "district": pa.repeat(key[0], len(nodes)), "distance": after, "source": sources}
-    return pa.table(labels).filter(after < before)
+    first_link = np.searchsorted(tails[by_tail], np.arange(len(nodes) + 1))
+    heads, lengths = np.roll(tails, len(links[0]))[by_tail], np.tile(links[2], 2)[by_tail]
+
+    addressees, offered, origins = np.searchsorted(nodes, offers[0]), *offers[1:]
+    while len(better := np.flatnonzero(offered < distances[addressees])):
+        better = better[np.lexsort([origins[better], offered[better]])]
+        closer, best = np.unique(addressees[better], return_index=True)
+        distances[closer], sources[closer] = offered[better[best]], origins[better[best]]
+        degrees = first_link[closer + 1] - first_link[closer]
+        senders = np.repeat(closer, degrees)
+        taken = first_link[senders] + np.arange(len(senders)) - np.repeat(np.cumsum(degrees) - degrees, degrees)
+        addressees, offered, origins = heads[taken], distances[senders] + lengths[taken], sources[senders]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import distance_m, is_located
 from streetmill.model import REGULAR
-from streetmill.operators.ordering import with_next
+from streetmill.operators.ordering import with_next, with_running_totals
 from streetmill.operators.skew import salted_join
 
 
@@ -55,3 +55,37 @@ def measure_ways(points: DataFrame) -> DataFrame:
         F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"),
     )
+
+
+def shared_nodes(points: DataFrame) -> DataFrame:
+    """Each ``node_id`` that more than one of the points lies on."""
+    return points.groupBy("node_id").count().where("count > 1").select("node_id")
+
+
+def with_stretches(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The ``way_points`` that have a next one, each with the number of its ``stretch`` and its place ``along`` it.
+
+    A stretch ends at each node that ``cuts`` lists and at each point without a next one. Numbers rise by one from
+    each stretch to the next. ``along`` counts metres from an arbitrary start, as a decimal, so that differences stay
+    exact however large the map is.
+    """
+    marked = salted_join(points, cuts.distinct().withColumn("is_cut", F.lit(True)), ["node_id"], "left")
+    length = F.coalesce(_link_length(), F.lit(0)).cast("decimal(24, 12)")
+    is_start = F.expr("int(is_cut IS NOT NULL OR next IS NULL)")
+    summed = with_running_totals(marked, ["id", "member_pos", "node_id"], stretch=is_start, along=length)
+    return summed.where("next IS NOT NULL").withColumn("along", F.col("along") - length).drop("is_cut")
+
+
+def measure_stretches(links: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per ``id`` and ``stretch``: its ends ``node_id`` and ``next_id``, and its ``length`` if all of it is located."""
+    place = F.struct("member_pos", "node_id")
+    return links.groupBy("id", "stretch").agg(
+        F.min_by("node_id", place).alias("node_id"),
+        F.max_by("next.node_id", place).alias("next_id"),
+        F.when(F.count(_link_length()) == F.count("*"), F.sum(_link_length())).alias("length"),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
+
+
+def _link_length() -> Column:
+    return distance_m("lat", "lon", "next.lat", "next.lon")

@@ -26,6 +26,9 @@ WAY_POINTS = f"""(
     WINDOW along AS (PARTITION BY m.id ORDER BY member_pos, node_id)
 )"""
 
+SPEED_KMH = """CASE WHEN regexp_full_match(maxspeed, '[0-9]{1,3}( km/h| mph)?')
+    THEN round(split_part(maxspeed, ' ', 1)::INTEGER * if(maxspeed LIKE '%mph', 1.609344, 1))::INTEGER END"""
+
 EDITS = "(SELECT DISTINCT * FROM node_edits)"
 
 WINNING_EDITS = """(

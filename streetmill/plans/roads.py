@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.geo import distance_m, z_order
 from streetmill.operators.components import connected_components
-from streetmill.operators.paths import nearest_source
+from streetmill.operators.paths import MAX_DISTRICT_LINKS, nearest_source
 from streetmill.operators.skew import salted_join
 from streetmill.operators.tag_queries import has_key, has_tag, pivot_tags
-from streetmill.operators.ways import measure_ways, members_of, road_ids, way_points
+from streetmill.operators.ways import (
+    measure_stretches,
+    measure_ways,
+    members_of,
+    road_ids,
+    shared_nodes,
+    way_points,
+    with_stretches,
+)
 from streetmill.sources.scratch import materialize
 from streetmill.sources.tables import Tables
 
@@ -63,21 +71,26 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distance_to_bus_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_to_bus_stop(spark: SparkSession, data_dir: str, district_links: int = MAX_DISTRICT_LINKS) -> DataFrame:
     """For every located road node, the distance along roads to the nearest bus stop; null if none is in reach.
 
-    Roads are walked in both directions, and a node without a position breaks its road.
+    Roads are walked in both directions, and a node without a position breaks its road. Paths are searched only
+    between junctions and stops. A node in between then takes the nearer way out of its stretch.
     """
     tables = Tables(spark, data_dir)
-    # A point that leads nowhere is linked to itself, so that a stop on it is still part of the network.
-    next_id = F.expr("if(next.lat IS NULL, node_id, next.node_id) AS next_id")
-    length = F.coalesce(distance_m("lat", "lon", "next.lat", "next.lon"), F.lit(0.0)).alias("length")
     located = _road_points(tables).where("lat IS NOT NULL")
-    links = materialize(located.select("id", "member_pos", "node_id", next_id, length, z_order().alias("curve")))
-
-    # Placing each road as a whole keeps one that runs along a district's border from crossing it at every bend.
-    anchors = links.groupBy("id").agg(F.min("curve").alias("anchor"))
-    placed = salted_join(links.drop("curve"), anchors, ["id"])
-    stops = tables["nodes_tags"].where(has_tag("highway", "bus_stop")).selectExpr("id AS node_id").distinct()
-    reached = nearest_source(placed, stops, ["anchor", "id", "member_pos", "node_id"])
-    return links.select("node_id").distinct().join(reached.toDF("node_id", "distance_m", "stop_id"), "node_id", "left")
+    points = materialize(located.withColumn("next", F.expr("nvl2(next.lat, next, NULL)")))
+    stops = tables["nodes_tags"].where(has_tag("highway", "bus_stop")).selectExpr("id AS node_id")
+    links = materialize(with_stretches(points, shared_nodes(points).union(stops)))
+    stretches = materialize(measure_stretches(links, start=F.min("along"), curve=F.min(z_order())))
+    reached = materialize(nearest_source(stretches, stops, ["curve", "stretch"], district_links))
+
+    ends = stretches.selectExpr("stretch", "start", "stack(2, node_id, 0D, next_id, length) AS (node_id, exit_at)")
+    exits = salted_join(ends, reached, ["node_id"]).drop("node_id")
+    between = salted_join(links, exits, ["stretch"]).selectExpr(
+        "node_id", "distance + abs(double(along - start) - exit_at)", "source"
+    )
+    # A stop without links is still no distance from itself.
+    labels = reached.union(between).union(stops.selectExpr("node_id", "0D", "node_id"))
+    nearest = labels.groupBy("node_id").agg(F.expr("min(struct(distance AS distance_m, source AS stop_id)) AS label"))
+    return points.select("node_id").distinct().join(nearest, "node_id", "left").select("node_id", "label.*")

@@ -1,6 +1,6 @@
 """The way geometry queries as DuckDB SQL."""
 
-from streetmill.plans.common_sql import WAY_POINTS, distance
+from streetmill.plans.common_sql import SPEED_KMH, WAY_POINTS, distance
 
 WAY_GEOMETRIES = f"""
 SELECT id, count(node_id)::INTEGER AS point_count, (count(node_id) - count(lat))::INTEGER AS missing_count,
@@ -17,9 +17,6 @@ WITH roads AS (
            min(tag_value) FILTER (tag_key = 'maxspeed') AS maxspeed
     FROM ways_tags WHERE tag_type = 'regular' AND tag_value != '' GROUP BY id
 )
-SELECT highway,
-       CASE WHEN regexp_full_match(maxspeed, '[0-9]{{1,3}}( km/h| mph)?')
-            THEN round(split_part(maxspeed, ' ', 1)::INTEGER * if(maxspeed LIKE '%mph', 1.609344, 1))::INTEGER
-       END AS speed_kmh,
+SELECT highway, {SPEED_KMH} AS speed_kmh,
        count(*) AS roads, count(length_m) AS measured, coalesce(sum(length_m), 0) / 1000 AS length_km
 FROM roads JOIN ({WAY_GEOMETRIES}) USING (id) WHERE highway IS NOT NULL GROUP BY 1, 2"""

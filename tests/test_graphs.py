@@ -66,6 +66,8 @@ def test_shortest_paths_cross_districts_and_a_split_hub(spark):
     source_table = spark.createDataFrame(zip([*sources, -1]), "node_id bigint")
     found = nearest_source(network, source_table, ["node_id", "next_id"], max_district_links=150)
     assert_same_rows(found.drop("source"), dijkstra(links, sources).items())
+    from_source = {source: dijkstra(links, [source]) for source in sources}
+    assert all(from_source[source][node] == distance for node, distance, source in found.collect())
 
 
 def test_distance_to_bus_stop(spark, data_dir):
@@ -79,7 +81,7 @@ def test_distance_to_bus_stop(spark, data_dir):
     stops = {node for node in links if "bus_stop" in highways.get(node, ())}
     distances = dijkstra(links, stops)
 
-    rows = distance_to_bus_stop(spark, data_dir).collect()
+    rows = distance_to_bus_stop(spark, data_dir, district_links=len(links) // 10 + 20).collect()
     assert_same_rows([row[:2] for row in rows], [(node, distances.get(node)) for node in links])
     from_stop = {stop: dijkstra(links, [stop]) for stop in stops}
     for node, distance, stop in rows:
