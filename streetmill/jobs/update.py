@@ -15,6 +15,7 @@ from streetmill.functions.times import utc_text
 from streetmill.model import NODES, NODES_TAGS
 from streetmill.operators.edits import PRECEDENCE, clean_edit_tags, is_delete, newer_than_stored, winning_edits
 from streetmill.operators.sizing import rows_for_keys
+from streetmill.sources.lookup import Lookup
 from streetmill.sources.scratch import materialize_counted, output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
@@ -40,10 +41,18 @@ def apply_edits(
 
 
 def changes_from_edits(
-    store: TableStore, edits: DataFrame, name_fixes: DataFrame | None = None, rules: CleaningRules = STANDARD
+    store: TableStore,
+    edits: DataFrame,
+    name_fixes: DataFrame | None = None,
+    rules: CleaningRules = STANDARD,
+    versions: Lookup | None = None,
 ) -> dict[str, Change]:
-    """What some edits change in each table of a copy. ``name_fixes`` are needed if the copy holds tags."""
-    applying, count = materialize_counted(_applying(store, edits))
+    """What some edits change in each table of a copy. ``name_fixes`` are needed if the copy holds tags.
+
+    A caller that comes back with many small batches passes the ``versions`` that the nodes had at any earlier time,
+    and saves scanning them for each batch.
+    """
+    applying, count = materialize_counted(_applying(store, edits, versions))
     if not count:
         return {}
     touched = applying.select("id")
@@ -61,10 +70,10 @@ def changes_from_edits(
     return changes
 
 
-def _applying(store: TableStore, edits: DataFrame) -> DataFrame:
+def _applying(store: TableStore, edits: DataFrame, versions: Lookup | None) -> DataFrame:
     """The winning edits that beat the node's last applied edit or, if it has none, its original row."""
     winners, count = materialize_counted(winning_edits(edits))
-    nodes = rows_for_keys(store.read("nodes"), winners.select("id"), count)
+    nodes = versions.rows_for(winners) if versions else rows_for_keys(store.read("nodes"), winners.select("id"), count)
     if "applied_edits" not in store:
         return newer_than_stored(winners, nodes)
     applied = rows_for_keys(store.read("applied_edits"), winners.select("id"), count)

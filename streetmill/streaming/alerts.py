@@ -12,6 +12,7 @@ from streetmill.operators.edits import is_delete
 from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.operators.ways import located_nodes
+from streetmill.sources.lookup import Lookup
 from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
@@ -87,10 +88,12 @@ def alert_on_moves(
     """Append to ``moved_nodes`` each edit that puts a node more than 500 m from its stored position.
 
     Repeats are recognised by the alerts already raised, so the job keeps no state for the harmless majority.
+    The positions are copied at the first start, filed so that a batch reads only those near its own ids.
     """
+    positions = Lookup.open(f"{output}/_stored_nodes", located_nodes(nodes))
 
     def find(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        stored = rows_for_keys(located_nodes(nodes), arrived.select("id").distinct(), arrived.count())
+        stored = positions.rows_for(arrived.select("id").distinct())
         compared = salted_join(arrived, stored.toDF("id", "stored_lat", "stored_lon"), ["id"])
         moved = distance_m("stored_lat", "stored_lon", "lat", "lon").alias("distance_m")
         alerts = compared.select("edit_id", "id", "uid", moved).where(F.col("distance_m") > far_m).distinct()

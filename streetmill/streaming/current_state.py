@@ -16,7 +16,8 @@ from streetmill.operators.edits import PRECEDENCE, is_delete, newer_than_stored,
 from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.tag_queries import values_of
 from streetmill.plans.report import full_report
-from streetmill.sources.scratch import materialize, output_path
+from streetmill.sources.lookup import Lookup
+from streetmill.sources.scratch import materialize, materialize_counted, output_path
 from streetmill.sources.store import Change, TableStore, upsert
 from streetmill.sources.tables import Tables
 from streetmill.streaming.runner import commit_batches, stored_feed
@@ -46,8 +47,15 @@ def keep_amenity_counts(
 ) -> StreamingQuery:
     """Keep ``amenity_counts`` current: the nodes per amenity in the stored map, and after the edits so far.
 
-    The table ``node_amenities`` holds what each node counts for now, so that a newer edit can take it back.
+    What a node counts for must be known, so that a newer edit can take it back. For the stored map that is filed by
+    id at the first start, and for edited nodes it is the table ``edited_amenities``.
     """
+    amenities_before = values_of(nodes_tags, "amenity")
+    facts = nodes.select("id", "version_no").unionByName(amenities_before, allowMissingColumns=True)
+    stored_map = Lookup.open(f"{output}/_stored_nodes", facts)
+
+    def listed(edited: DataFrame) -> DataFrame:
+        return edited.select(F.explode("amenities").alias("amenity"))
 
     def weighted(amenities: DataFrame, before: int, after: int) -> DataFrame:
         return amenities.select("amenity", F.lit(before).alias("num_before"), F.lit(after).alias("num_after"))
@@ -57,17 +65,19 @@ def keep_amenity_counts(
         return totals.where("num_before > 0 OR num_after > 0")
 
     def recount(winners: DataFrame, store: TableStore) -> dict[str, DataFrame | Change]:
-        count = winners.count()
-        applying = materialize(newer_than_stored(winners, rows_for_keys(nodes, winners.select("id"), count)))
-        undone = rows_for_keys(store.read("node_amenities"), applying.select("id"), count)
-        gained = applying.select("id", F.explode("amenities").alias("amenity"))
-        weights = store.read("amenity_counts").union(weighted(undone, 0, -1)).union(weighted(gained, 0, 1))
-        return {"node_amenities": Change(gained, applying.select("id")), "amenity_counts": summed(weights)}
+        stored = stored_map.rows_for(winners)
+        applying, count = materialize_counted(newer_than_stored(winners, stored.where("amenity IS NULL")))
+        change = upsert(applying.select("id", "amenities"), "id")
+        earlier = store.read("edited_amenities") if "edited_amenities" in store else change.rows.limit(0)
+        edited = rows_for_keys(earlier, change.replaces, count)
+        unedited = change.replaces.join(edited, "id", "left_anti")
+        undone = listed(edited).union(rows_for_keys(stored, unedited, count).select("amenity").dropna())
+        weights = store.read("amenity_counts").union(weighted(undone, 0, -1)).union(weighted(listed(applying), 0, 1))
+        return {"edited_amenities": change, "amenity_counts": summed(weights)}
 
     start = TableStore(edits.sparkSession, output)
     if not start.version:
-        stored = values_of(nodes_tags, "amenity")
-        start.commit({"node_amenities": stored, "amenity_counts": summed(weighted(stored, 1, 1))})
+        start.commit({"amenity_counts": summed(weighted(amenities_before, 1, 1))})
 
     amenity_tags = F.filter("tags", lambda tag: (tag["k"] == "amenity") & (tag["v"] != ""))
     amenities = F.when(~is_delete(), F.array_distinct(amenity_tags["v"])).alias("amenities")
@@ -85,9 +95,10 @@ def keep_map_current(
     edits: DataFrame, copy: TableStore, name_fixes: DataFrame, rules: CleaningRules = STANDARD, *, follow: bool = False
 ) -> StreamingQuery:
     """Merge each batch of edits into an updatable copy of the nodes and their tags (see ``open_copy``)."""
+    versions = Lookup.open(f"{copy.root}/_stored_nodes", copy.read("nodes").select("id", "version_no"))
 
     def merge(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        return changes_from_edits(store, arrived, name_fixes, rules)
+        return changes_from_edits(store, arrived, name_fixes, rules, versions)
 
     return commit_batches(edits, copy.root, merge, follow)
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from streetmill.model import SCHEMAS
 from streetmill.sources.files import is_file
-from streetmill.sources.scratch import scratch_path, scratch_scope
+from streetmill.sources.scratch import is_local, scratch_path, scratch_scope
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import table_path
 
@@ -46,7 +48,23 @@ def stored_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_deliveries(edits: DataFrame) -> DataFrame:
     """Pass each edit on once. Only edit ids are kept as state."""
-    return edits.dropDuplicates(["edit_id"])
+    return without_nearby_copies(edits).dropDuplicates(["edit_id"])
+
+
+def without_nearby_copies(edits: DataFrame) -> DataFrame:
+    """Drop each edit that its task has just seen, so that one delivered without end leaves a task once.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` reduces nothing before it shuffles.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = []
+        for batch in batches:
+            ids, firsts = np.unique(batch["edit_id"].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts[~np.isin(ids, seen)])
+            seen = ids
+
+    return edits.mapInArrow(thin, edits.schema)
 
 
 def append_rows(rows: DataFrame, output: str, follow: bool) -> StreamingQuery:
@@ -89,14 +107,19 @@ def _start(spark: SparkSession, writer: DataStreamWriter, output: str, follow: b
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user has not made. A query copies them when it starts."""
+    """Fill in the state settings that the user has not made. A query copies them when it starts.
+
+    A checkpoint keeps its first number of state partitions for good. On a cluster, whose size may change, that is
+    therefore left to ``spark.sql.shuffle.partitions``.
+    """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from streetmill.model import SCHEMAS
 from streetmill.operators import shaping, sizing, skew
+from streetmill.sources import lookup
 from tests.odd_map import odd_tables
 from tests.support import write_tables
 
@@ -62,5 +63,6 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(shaping, "MAX_INLINE_FIXES", 1)
+    monkeypatch.setattr(lookup, "BUCKET_ROWS", 20)
     monkeypatch.setattr(skew, "LANE_ROWS", 6)
     monkeypatch.setattr(skew, "PAIRING_LANE_ROWS", 2)

@@ -12,11 +12,12 @@ from streetmill.jobs.update import open_copy
 from streetmill.jobs.update_sql import UPSERT_NODE_EDITS, UPSERT_NODE_TAGS
 from streetmill.model import MAP_TABLES, SCHEMAS
 from streetmill.operators.shaping import as_exported, stack
+from streetmill.sources import lookup
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 from streetmill.streaming import activity, alerts, current_state, intake
 from streetmill.streaming import final_results_sql as sql
-from streetmill.streaming.runner import appended_rows, read_feed
+from streetmill.streaming.runner import appended_rows, read_feed, without_nearby_copies
 from tests import by_hand
 from tests.support import (
     assert_matches_sql,
@@ -80,6 +81,20 @@ def test_a_streamed_copy_equals_one_updated_in_a_single_step(spark, odd_dir, tmp
     assert_matches_sql(Tables(spark, output)["nodes_tags"], UPSERT_NODE_TAGS, odd_dir)
 
 
+def test_ten_ids_are_looked_up_in_a_bounded_part_of_the_nodes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BUCKET_ROWS", 100)
+    nodes = lookup.Lookup.open(str(tmp_path), spark.range(10_000).selectExpr("id", "-id AS version_no"))
+    found = nodes.rows_for(spark.range(10))
+    assert_same_rows(found, [(id, -id) for id in range(10)])
+    assert spark.read.parquet(*found.inputFiles()).count() < 1_500
+
+
+def test_an_edit_that_fills_a_third_of_the_feed_leaves_each_task_once(spark):
+    edits = spark.range(0, 90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS edit_id")
+    counts = without_nearby_copies(edits).selectExpr("count_if(edit_id = -1)", "count_if(edit_id > 0)")
+    assert_same_rows(counts, [(2, 60_000)])
+
+
 def test_a_late_edit_joins_two_published_sessions(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(minutes=minutes)
@@ -116,11 +131,12 @@ def test_each_arriving_xml_file_is_appended_once(spark, odd_dir, tmp_path):
     assert_same_rows(appended, expected)
 
 
-def test_a_truncated_file_stops_the_stream_before_it_is_published(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("text", ['<osm><node id="1"/>', "<osm><bou"])
+def test_a_truncated_file_stops_the_stream_before_it_is_published(spark, odd_dir, tmp_path, text):
     inbox, output = tmp_path / "in box", str(tmp_path / "out")
     inbox.mkdir()
     # Cut short on purpose for this test.
-    (inbox / "cut.osm").write_text('<osm><node id="1"/>')
+    (inbox / "cut [1].osm").write_text(text)
     with pytest.raises(StreamingQueryException, match="cut short"):
         intake.watch_extracts(str(inbox), Tables(spark, odd_dir)["name_fixes"], output).awaitTermination()
     assert TableStore(spark, output).version is None
