@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from streetmill.jobs.load import load_csv_files
 from streetmill.jobs.sample import write_sample
 from streetmill.model import ELEMENT_KINDS, SCHEMAS
 from streetmill.operators.sampling import DEFAULT_STEP
-from streetmill.plans.audits import audit_elements
+from streetmill.plans.audits import audit_elements, preview_replacement
 from streetmill.plans.report import full_report
 from streetmill.sources.store import publish_table
 from streetmill.sources.tables import Tables, default_name_fixes
@@ -36,8 +36,10 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 _READERS = {
     "int": {"type": int, "help": "default: %(default)s"},
     "float": {"type": float, "help": "default: %(default)s"},
+    "str": {"help": "default: %(default)s"},
     "str | None": {"metavar": "FOLDER", "help": "where the query keeps its files and state"},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[date] | None": {"type": date.fromisoformat, "nargs": "*", "metavar": "YYYY-MM-DD"},
     "Sequence[datetime]": {"type": datetime.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DDTHH:MM"},
 }
 
@@ -64,11 +66,18 @@ def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Preview the name, phone and hours cleaning of an XML extract, and list its postcodes."""
-    elements = read_extract(spark, options.source, ELEMENT_KINDS, ordered=True)
-    findings = audit_elements(elements, _name_fixes(spark, options), options.rules)
+    elements = read_extract(spark, options.source, ELEMENT_KINDS)
+    findings = audit_elements(elements, _name_fixes(spark, options), STANDARD if options.standard_phones else LEGACY)
     return _saved(findings, options, "audit").orderBy("audit", "element_pos", "v")
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show what replacing one name by another would change in an XML extract."""
+    elements = read_extract(spark, options.source, ELEMENT_KINDS)
+    findings = preview_replacement(elements, options.old_name, options.new_name)
+    return _saved(findings, options, "preview").orderBy("element_pos", "tag_pos")
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean an XML extract and write five CSV tables."""
     fixes = _name_fixes(spark, options)
@@ -80,12 +89,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load five CSV tables into typed Parquet tables."""
-    print(load_csv_files(spark, options.source, options.output, options.line_breaks).version.folder)
+    store = load_csv_files(spark, options.source, options.output, options.line_breaks, only_ids=options.legacy)
+    print(store.version.folder)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the fifteen standard questions about stored tables."""
-    report = full_report(Tables(spark, options.source), anonymous_as_user=options.legacy)
+    tables = Tables(spark, options.source)
+    if options.updated:
+        updated = Tables(spark, options.updated)
+        tables.update(nodes=updated["nodes"], nodes_tags=updated["nodes_tags"])
+    report = full_report(tables, anonymous_as_user=options.legacy)
     return _in_reading_order(_saved(report, options, "report"))
 
 
@@ -117,7 +131,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _settings_of(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     """The parameters of a query that can be given on the command line."""
-    return [parameter for parameter in inspect.signature(query).parameters.values() if parameter.annotation in _READERS]
+    _, _, *settings = inspect.signature(query).parameters.values()
+    return [setting for setting in settings if setting.annotation in _READERS]
 
 
 def _add_parser(choices: argparse.Action, name: str, function: Callable) -> argparse.ArgumentParser:
@@ -146,15 +161,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_sample, writes=True, cleans=False).add_argument("--step", type=int, default=DEFAULT_STEP)
-    command(_audit, writes=False, cleans=True)
+    audit = command(_audit, writes=False, cleans=True)
+    audit.add_argument("--standard-phones", action="store_true", help="preview these instead of the legacy format")
+    preview = command(_preview, writes=False, cleans=False)
+    preview.add_argument("old_name")
+    preview.add_argument("new_name")
     export = command(_export, writes=True, cleans=True)
     export.add_argument("--validate", action="store_true", help="stop at the first invalid element")
     load = command(_load, writes=True, cleans=False)
     load.add_argument(
         "--no-line-breaks", dest="line_breaks", action="store_false", help="no field has any, so files can be split"
     )
+    load.add_argument("--legacy", action="store_true", help="stop only at bad node and way ids, as old loads do")
     report = command(_report, writes=False, cleans=False)
     report.add_argument("--legacy", action="store_true", help="count anonymous edits as one user, as old reports do")
+    report.add_argument("--updated", metavar="FOLDER", help="take nodes and their tags from this updated copy")
     command(_ingest, writes=True, cleans=True)
     command(_chain, writes=True, cleans=True)
     watch = command(_watch, writes=True, cleans=True)

@@ -18,8 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 class Tables(dict[str, DataFrame]):
     """The tables of a folder, each opened when it is first asked for.
 
-    The folder either holds one ``<name>.parquet`` per table or is the output of a job. In that case all
-    tables come from the same version, even if a newer one is published meanwhile.
+    Tables that a job has published there all come from the same version, even if a newer one appears meanwhile.
+    Any other table, such as a feed that was put beside them, is read from ``<name>.parquet``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -28,7 +28,7 @@ class Tables(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         store = self._store
-        if store.version:
+        if name in store:
             self[name] = store.read(name)
         else:
             self[name] = store.spark.read.schema(SCHEMAS[name]).parquet(table_path(store.root, name))

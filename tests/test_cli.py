@@ -3,9 +3,10 @@
 import pytest
 
 from streetmill.cli import main
+from streetmill.model import MAP_TABLES
 from streetmill.sources.store import TableStore
 from streetmill.sources.versions import latest_version
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 EDIT = 'version="1" changeset="100" timestamp="2017-01-01T10:00:00Z"'
 EXTRACT = f"""<?xml version="1.0" encoding="UTF-8"?>
@@ -106,3 +107,41 @@ def test_named_queries_run_on_ingested_tables(at, capsys):
 def test_chain(at, capsys):
     assert main(["chain", at("map.osm"), at("run")]) == 0
     assert "Grimminger Bäckerei" in capsys.readouterr().out
+
+
+def test_the_legacy_chain_equals_legacy_export_load_and_report(spark, at):
+    assert main(["chain", at("map.osm"), at("run"), "--legacy"]) == 0
+    assert main(["export", at("map.osm"), at("csv"), "--legacy"]) == 0
+    assert main(["load", at("csv"), at("tables"), "--legacy"]) == 0
+    assert main(["report", at("tables"), "--save", at("report"), "--legacy"]) == 0
+    chained = TableStore(spark, at("run/report")).read("report")
+    assert_same_rows(chained, TableStore(spark, at("report")).read("report"))
+    assert_same_rows(chained.where("section IN ('node_count', 'unique_users')").select("num"), [(3,), (3,)])
+
+
+def test_preview_takes_two_names(at, capsys):
+    assert main(["preview", at("map.osm"), "Grimminger", "G & Sons"]) == 0
+    assert capsys.readouterr().out.count("G & Sons") == 2
+
+
+def test_damaged_text_fails_the_export_and_reaches_the_quarantine(spark, at, tmp_path):
+    (tmp_path / "map.osm").write_text(EXTRACT.replace("<way ", "<nod <way "), encoding="utf-8")
+    assert main(["export", at("map.osm"), at("csv")]) == main(["export", at("map.osm"), at("csv"), "--validate"]) == 1
+    assert main(["ingest", at("map.osm"), at("tables")]) == 0
+    malformed = TableStore(spark, at("tables")).read("quarantine").where("status = 'malformed'")
+    assert_same_rows(malformed.select("xml_text"), [("<nod",)])
+
+
+def test_loaded_tables_have_their_declared_types_and_take_the_feed(spark, at, tmp_path):
+    assert main(["export", at("map.osm"), at("csv")]) == main(["load", at("csv"), at("tables")]) == 0
+    for table in MAP_TABLES:
+        assert dict(TableStore(spark, at("tables")).read(table.name).dtypes) == table.columns
+
+    edit = {"edit_id": 1, "edit_op": "create", "id": 9, "version_no": 1, "tags": [("amenity", "pub")]}
+    write_tables(tmp_path / "tables", node_edits=[edit], name_fixes=[])
+    for query in ("upsert_node_edits", "upsert_node_tags"):
+        assert main(["query", query, at("tables"), "--output", at(query)]) == 0
+        assert TableStore(spark, at(query)).read("nodes").count() == 4
+    assert main(["report", at("tables"), "--updated", at("upsert_node_tags"), "--save", at("report")]) == 0
+    amenities = TableStore(spark, at("report")).read("report").where("section = 'top_amenities'")
+    assert_same_rows(amenities.select("label"), [("cafe",), ("pub",), ("restaurant",)])
