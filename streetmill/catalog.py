@@ -9,13 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("streetmill.plans", "streetmill.jobs", "streetmill.streaming", "streetmill.learning")
+QUERY_PACKAGES = ("streetmill.plans", "streetmill.jobs", "streetmill.streaming", "streetmill.learning")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a folder of tables, as ``(spark, data_dir, ...)``."""
     found = {}
-    for package in map(importlib.import_module, _PACKAGES):
+    for package in map(importlib.import_module, QUERY_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)

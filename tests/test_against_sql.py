@@ -5,15 +5,15 @@ import pkgutil
 
 import pytest
 
-import streetmill
-from streetmill.catalog import named_queries
+from streetmill.catalog import QUERY_PACKAGES, named_queries
 from streetmill.plans import common_sql
 from tests.support import assert_matches_sql, side_by_side
 
 QUERIES = named_queries()
 SQL_MODULES = [
     importlib.import_module(module.name)
-    for module in pkgutil.walk_packages(streetmill.__path__, "streetmill.")
+    for package in QUERY_PACKAGES
+    for module in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
     if module.name.endswith("_sql")
 ]
 SQL = {
@@ -29,6 +29,7 @@ PLANNED_BY_SIZE = """
     report_stored_tables sample_with_way_nodes search_tags shape_elements split_into_tiles stream_edit_conflicts
     stream_edit_sessions stream_hourly_edits stream_moved_nodes tag_changes top_amenities_per_postcode
     upsert_node_tags way_geometries wheelchair_by_amenity write_tables_to_xml
+    audit_key_collisions build_routing_graph export_geojson repair_stored_tables stream_amenity_counts
 """.split()
 
 # Queries without SQL that still return rows for empty tables.
