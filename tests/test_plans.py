@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from streetmill.catalog import named_queries
@@ -20,7 +21,16 @@ PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptiv
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(spark, sample_dir, capsys, monkeypatch):
+    """The plans of all the tables that a query writes on its way, and of its result."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(name):
         QUERIES[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
@@ -51,7 +61,11 @@ def test_cleaning_neither_shuffles_nor_leaves_the_jvm(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["report_stored_tables", "duplicate_places", "nearest_accessible_cafe", "postcode_area_check"]
+    "name",
+    [
+        *("report_stored_tables", "duplicate_places", "nearest_accessible_cafe", "postcode_area_check"),
+        *("build_routing_graph", "check_address_streets", "evaluate_hours_by_region"),
+    ],
 )
 def test_every_join_is_on_equal_keys(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))
