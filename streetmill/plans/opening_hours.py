@@ -85,7 +85,7 @@ def evaluate_opening_hours(
 def evaluate_hours_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each place is open at each of the ``moments``, by the clock and the holidays of its own region.
 
-    The hours are those of ``nodes_tags`` and of the later survey ``hours_tags``; a node with several values gets rows
+    The hours are those of ``nodes_tags`` and the newer ones of ``hours_tags``; a node with several values gets rows
     for each. Where no region gives a place a clock, its ``local_time`` is null and only "always open" is known.
     """
     tables = Tables(spark, data_dir)
