@@ -113,7 +113,7 @@ def statuses(rows: dict[int, Element | None], only_ids: bool = False) -> dict[in
         elif failing_field(element) == "id" if only_ids else failing_field(element):
             status[position] = "invalid"
         else:
-            status[position], version = "superseded", element.get("version")
+            status[position], version = "superseded", element.get("version", "")
             rank = int(version) if re.fullmatch("[0-9]{1,9}", version) else -1
             copies[element.tag, int(element.get("id"))].append((rank, position))
     return status | {max(ranked)[1]: "loaded" for ranked in copies.values()}
