@@ -78,11 +78,15 @@ def identify_languages(docs: DataFrame, model: pa.Table) -> DataFrame:
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)
 
 
-def keep_identified(docs: DataFrame, model: pa.Table, *, min_score: float = 0.02) -> DataFrame:
-    """The rows, unchanged, for which ``identify_languages`` finds a language with a score of at least ``min_score``."""
+def keep_identified(docs: DataFrame, model: pa.Table, *, max_bits: float = _BYTE_BITS) -> DataFrame:
+    """The rows, unchanged, whose text some language describes in fewer than ``max_bits`` bits per byte.
+
+    By default that means better than plain bytes do, which rejects gibberish and unknown scripts along with ``und``.
+    A text that two languages fit equally well stays, and its first phrase is free, so that a short one can too.
+    """
     guess = unused_name(docs, "guess")
     guessed = docs.withColumn(guess, _guess(docs.sparkSession, model))
-    return guessed.where((F.col(guess).lang_pred != UNDETERMINED) & (F.col(guess).score >= min_score)).drop(guess)
+    return guessed.where(F.col(guess).bits < max_bits).drop(guess)
 
 
 def _guess(spark: SparkSession, model: pa.Table) -> Column:
@@ -93,7 +97,7 @@ def _guess(spark: SparkSession, model: pa.Table) -> Column:
             for rows in arrays.slices_by_size(texts, _BATCH_BYTES):
                 yield _classify(texts[rows], shared.value)
 
-    return F.arrow_udf(of_batches, "lang_pred string, score double")("text")
+    return F.arrow_udf(of_batches, "lang_pred string, score double, bits double")("text")
 
 
 def _normalised(texts: pa.Array) -> Bytes:
@@ -102,18 +106,18 @@ def _normalised(texts: pa.Array) -> Bytes:
 
 def _classify(texts: pa.Array, model: pa.Table) -> pa.StructArray:
     names = pa.array([*model["lang"].to_pylist(), UNDETERMINED], pa.string())
-    winners, scores = np.full(len(texts), len(model)), np.zeros(len(texts))
+    winners, scores, bits = np.full(len(texts), len(model)), np.zeros(len(texts)), np.full(len(texts), np.inf)
     rows = np.flatnonzero(pc.match_substring_regex(texts, _LETTER).fill_null(False))
     if len(rows) and len(model):
         blocks = Blocks(_normalised(texts.take(rows)))
-        entropies = np.empty((len(model), len(rows)))
-        for language, size in enumerate(model["n_bytes"].to_pylist()):
-            # A phrase costs a position in the language's text and a byte for its length.
-            phrase_bits = np.log2(size + 1) + _BYTE_BITS
-            entropies[language] = blocks.phrases(SuffixAutomaton.from_row(model, language)) * phrase_bits / blocks.sizes
+        phrases = np.array([blocks.phrases(SuffixAutomaton.from_row(model, row)) for row in range(len(model))])
+        # A phrase costs a position in the language's text and a byte for its length.
+        phrase_bits = np.log2(model["n_bytes"].to_numpy() + 1)[:, None] + _BYTE_BITS
+        entropies = phrases * phrase_bits / blocks.sizes
+        bits[rows] = (entropies - phrase_bits / blocks.sizes).min(axis=0)
         best, second = np.sort(np.vstack([entropies, np.full((2, len(rows)), _BYTE_BITS)]), axis=0)[:2]
         winners[rows], scores[rows] = entropies.argmin(axis=0), 1 - best / second
-    return pa.StructArray.from_arrays([names.take(winners), scores], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names.take(winners), scores, bits], ["lang_pred", "score", "bits"])
 
 
 class Blocks:

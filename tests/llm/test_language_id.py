@@ -39,9 +39,11 @@ def test_odd_texts_and_labels(spark):
     assert_same_rows(kept.select("doc_id", "lang", "text"), clear)
 
 
-def test_ties_go_to_the_first_language(spark):
+def test_ties_go_to_the_first_language_and_are_not_rejected(spark):
     docs = table(spark, DOCS, [(1, "b", "same text"), (2, "a", "same text")])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, learn_languages(docs)).collect()} == {("a", 0)}
+    model = learn_languages(docs)
+    assert {(row.lang_pred, row.score) for row in identify_languages(docs, model).collect()} == {("a", 0)}
+    assert keep_identified(docs, model).count() == 2
 
 
 def test_the_sample_is_bounded_and_independent_of_row_order(spark):
