@@ -46,7 +46,7 @@ def shared_fragments(
     """The fragments that hold every window of ``window`` bytes or words that occurs twice in (doc_id, text).
 
     Each has ``doc_id``, ``start``, ``length``, ``anchor`` and ``content``. An anchor has at most ``max_variants``
-    different contents. ``periodic`` fragments may repeat themselves. Equal fragments that were cut side by side
+    different contents. ``periodic`` fragments may repeat themselves. Equal fragments that one task cut out
     are marked ``has_copy``, and all but the first of them ``is_copy``, so that masses of copies need no shuffle.
     """
     pieces = texts.selectExpr("doc_id", "0 AS start", "CAST(text AS BINARY) AS content", "false AS has_copy")
@@ -181,26 +181,34 @@ def _anchor_runs(
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
+    """The wanted fragments. Those that had copies in one batch are compared with the next one too."""
+    copied = []
     for pieces in arrays.batches_by_size(batches, "content"):
-        texts, cuts = unit.of(pieces["content"]), pa.RecordBatch.from_struct_array(pieces["cuts"].flatten())
-        rows = np.repeat(np.arange(len(pieces)), pieces["cuts"].value_lengths().to_numpy())
-        doc_ids, starts = pieces["doc_id"].to_numpy()[rows], pieces["start"].to_numpy()[rows] + cuts["offset"].to_numpy()
-        order = np.lexsort([starts, doc_ids])
-        rows, cuts = rows[order], cuts.take(order)
-        firsts = texts.bounds[rows] + cuts["offset"].to_numpy()
-        contents = texts.cut(firsts, firsts + cuts["length"].to_numpy())
+        own = _fragments_of(pieces, unit)
+        both = pa.concat_batches([own, *copied])
+        order = np.lexsort([both["start"], both["doc_id"]])
+        both = both.take(order)
         # Variants are numbered as they first appear.
-        variants = contents.dictionary_encode().indices.to_numpy()
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids[order],
-                "start": starts[order],
-                **{name: cuts[name] for name in ("length", "anchor", "periodic")},
-                "content": contents.cast(pa.binary()),
-                "has_copy": (np.bincount(variants)[variants] > 1) | np.asarray(pieces["has_copy"])[rows],
-                "is_copy": ~arrays.run_starts(np.maximum.accumulate(variants)),
-            }
-        )
+        variants = both["content"].dictionary_encode().indices.to_numpy()
+        has_copy, is_copy = np.bincount(variants)[variants] > 1, ~arrays.run_starts(np.maximum.accumulate(variants))
+        copied = [both.filter(has_copy & ~is_copy)]
+        marked = both.drop_columns("has_copy").append_column("has_copy", pc.or_(both["has_copy"], has_copy))
+        yield marked.append_column("is_copy", pa.array(is_copy)).filter(order < len(own))
+
+
+def _fragments_of(pieces: pa.RecordBatch, unit: Unit) -> pa.RecordBatch:
+    texts, cuts = unit.of(pieces["content"]), pa.RecordBatch.from_struct_array(pieces["cuts"].flatten())
+    rows = np.repeat(np.arange(len(pieces)), pieces["cuts"].value_lengths().to_numpy())
+    firsts = texts.bounds[rows] + cuts["offset"].to_numpy()
+    return pa.record_batch(
+        {
+            "doc_id": pieces["doc_id"].take(rows),
+            "start": pc.add(pieces["start"].take(rows), cuts["offset"]),
+            **{name: cuts[name] for name in ("length", "anchor", "periodic")},
+            "content": texts.cut(firsts, firsts + cuts["length"].to_numpy()).cast(pa.binary()),
+            "has_copy": pieces["has_copy"].take(rows),
+        }
+    )
 
 
 def _scan_shards(

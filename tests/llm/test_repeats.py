@@ -67,6 +67,13 @@ def test_a_phrase_in_every_document_does_not_gather_them_under_one_anchor(spark)
     assert 0 < max(row["count"] for row in shuffled_per_anchor.collect()) <= 3 * 10
 
 
+def test_a_mass_of_copies_leaves_each_task_once(spark):
+    copies = table(spark, "doc_id bigint, text string", enumerate([prose(random.Random(3), 60)] * 900), partitions=1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        shared = fragments.shared_fragments(copies, Bytes, 100, 33)
+    assert shared.count() == 900 * shared.where("NOT is_copy").count() > 0
+
+
 def test_byte_query_on_the_sample(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
