@@ -53,7 +53,8 @@ def find_contamination(
     """
     hits = _search(docs, benchmark, partial(_hits, window=window), _HITS, shard_bytes, block_bytes)
     per_document = hits.groupBy("doc_id", "n_words").agg(
-        *(F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("spans", "item_ids"))
+        F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
     counted = per_document.withColumn("n_hit", _covered_length(F.col("spans")))
     is_much = 100 * F.col("n_hit") >= min_percent * F.col("n_words")

@@ -18,7 +18,8 @@ def quoting_corpus():
     first, second, long = prose(rng, 40), prose(rng, 13), prose(rng, 20_000)
     items = [(10, first), (9, first[30:]), (2, second), (2, second), (3, "One, two"), (4, None), (5, "?!")]
     items += [(6, "ha " * 500), (None, "日本語 の"), (7, long)]
-    texts = [*ODD_TEXTS, "one TWO one", "ha " * 50_000, f"{prose(rng, 50)} {long}", first.replace(" ", " -\n")]
+    texts = [*ODD_TEXTS, "one TWO one " * 50_000, "ha " * 50_000]
+    texts += [f"{prose(rng, 50)} {long}", first.replace(" ", " -\n")]
     texts += [first[: len(first) // 4], first[len(first) // 4 :], second.rpartition(" ")[0]]
     texts += [f"{prose(rng, 247)} {second}", f"{prose(rng, 248)} {second}", f"{second} {second} {first}"]
     return dict(enumerate(texts)), items
