@@ -10,6 +10,7 @@ non-finite component, take no part. Shorter ones count as padded with zeros. Row
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from streetmill.operators.sizing import broadcast_if_few, spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
+log = logging.getLogger(__name__)
+
 _SCORED = "query_id bigint, vec_id bigint, score double"
 _BLOCK = ["bucket", "vector_lane", "query_lane"]
 _MAX_SCORES = 1 << 20
@@ -137,12 +140,13 @@ def _fit_probes(hashes: CrossPolytopes, sample: pa.Table, index: DataFrame, k: i
     neighbours = index.join(truth, "vec_id").select("query_id", "buckets").toArrow()
     asked_by = np.searchsorted(query_ids, neighbours["query_id"].to_numpy()).tolist()
     homes, probes = neighbours["buckets"].to_pylist(), 1
-    while probes < 1 << hashes.bits:
+    while True:
         probed = list(map(set, hashes.buckets(queries.units(), probes).tolist()))
-        if sum(not probed[query].isdisjoint(own) for query, own in zip(asked_by, homes)) >= target_recall * len(homes):
-            break
+        reached = sum(not probed[query].isdisjoint(own) for query, own in zip(asked_by, homes))
+        if reached >= target_recall * len(homes) or probes >= 1 << hashes.bits:
+            log.info("%d probes per table find %d of the sample's %d true neighbours", probes, reached, len(homes))
+            return probes
         probes = math.ceil(1.3 * probes)
-    return probes
 
 
 def _search(probing: DataFrame, index: DataFrame, dimension: int, count: int, block_rows: int) -> DataFrame:

@@ -59,7 +59,8 @@ def place_pieces(
     """
     group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(1, -(-doc_count // group_docs))))
     grouped = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.shiftleft(group, _GROUP_SHIFT))
-    in_order = grouped.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
+    longest_first = F.desc("length"), "doc_id", "start"
+    in_order = grouped.repartition("sequence_id").sortWithinPartitions("sequence_id", *longest_first)
     return in_order.mapInArrow(partial(_place, capacity=capacity), StructType([*grouped.schema]).add("offset", "long"))
 
 
@@ -73,7 +74,8 @@ def to_sequences(placed: DataFrame, *, capacity: int = CAPACITY, pad_id: int = 0
     ids = F.aggregate("pieces", F.lit(b""), lambda before, piece: F.concat(before, piece.ids))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
     padded = F.rpad(ids, ID_TYPE.itemsize * padded_length, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.withColumns({"ids": padded, "pieces": F.transform("pieces", lambda piece: piece.dropFields("ids"))})
+    places = F.transform("pieces", lambda piece: piece.dropFields("ids"))
+    return sequences.withColumns({"ids": padded, "pieces": places})
 
 
 class TournamentTree:

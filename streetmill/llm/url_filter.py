@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
 
     location, judged = unused_name(pages, "location"), unused_name(pages, "judged")
     winners = materialize(confirmed.groupBy("location").agg(winner).toDF(location, judged))
-    joined = _join(located.withColumn(location, _location()), winners, location, "left", sizing.has_small_input(winners))
+    keyed = located.withColumn(location, _location())
+    joined = _join(keyed, winners, location, "left", sizing.has_small_input(winners))
     outcome = {"rule": F.col(judged).rule, "verdict": F.coalesce(F.col(judged).verdict, F.lit(default))}
     return joined.withColumns(outcome).drop(location, judged)
 

@@ -17,7 +17,7 @@ def cosine(a, b):
 
 def brute_force(query_ids, vectors, k=5):
     for query_id in query_ids:
-        nearest = sorted((-cosine(vectors[query_id], own), vec_id) for vec_id, own in vectors.items() if vec_id != query_id)
+        nearest = sorted((-cosine(vectors[query_id], vectors[other]), other) for other in vectors.keys() - {query_id})
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(nearest[:k], 1))
 
 
@@ -25,7 +25,8 @@ def assert_recall(found, query_ids, vectors):
     truth = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(query_ids, vectors)}
     assert sorted((row.query_id, row.rank) for row in found) == [(q, r) for q in sorted(query_ids) for r in range(1, 6)]
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14)
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
 
 
@@ -38,12 +39,14 @@ def test_recall_holds_for_queries_outside_the_sample_and_in_crowded_buckets(spar
         options = {"bucket_rows": 8, "block_rows": 30, "sample_queries": 40}
         found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, **options).collect()
     assert_recall(found, range(0, 1500, 10), vectors)
-    assert [row.vec_id for row in sorted(found) if row.query_id in (1000, 1490)] == [*range(1001, 1006), *range(1000, 1005)]
+    among_copies = [row.vec_id for row in sorted(found) if row.query_id in (1000, 1490)]
+    assert among_copies == [*range(1001, 1006), *range(1000, 1005)]
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.0, 0.0], 1: [-1.0, 0.0, 0.0], 2: [0.0, 2.0], 3: [0.0, 1.0, 0.0], 4: [4.0]}
-    odd = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf]), (None, [1.0])]
+    odd = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0])]
+    odd += [(10, [-math.inf]), (None, [1.0])]
     rows = with_clashes(table(spark, VECTORS, [*(usable | {4: [2.0**1000]}).items(), (0, usable[0]), *odd]))
     found = nearest_neighbours(rows, rows, tables=1, bucket_rows=1, target_recall=0)
     assert_same_rows(found, brute_force(usable, usable))

@@ -45,7 +45,11 @@ def test_colliding_prefixes_ties_and_odd_rules_without_a_broadcast(spark, as_if_
     locations = [location() for _ in range(300)] + [("a.b", "/x")] * 150
     expected = []
     for host, path in locations:
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), len(suffix), verdict, suffix + prefix)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         _, _, verdict, rule = max(fitting, default=(0, 0, "block", None))
         expected.append((host, path, rule, verdict))
     rules = [(verdict, host.upper(), path or None) for verdict, host, path in rules]
