@@ -6,6 +6,8 @@ last return the columns that they were given. An empty table passes through ever
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from streetmill.llm.corpus import settle
 from streetmill.llm.decontamination import remove_contaminated
 from streetmill.llm.language_id import keep_identified, learn_languages
 from streetmill.llm.line_dedup import remove_boilerplate
-from streetmill.llm.packing import pack_documents
+from streetmill.llm.packing import pack_documents, to_sequences
 from streetmill.llm.queries import read_table
 from streetmill.llm.simhash import remove_near_duplicates
+from streetmill.sources.store import TableStore
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages and publish the padded sequences as the table ``sequences``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to publish to")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    store = TableStore(spark, options.output).commit({"sequences": to_sequences(run(spark, options.source))})
+    print(store.version.folder)
+
+
+if __name__ == "__main__":
+    main()
