@@ -1,123 +1,147 @@
 """The Burrows-Wheeler transform of a collection of short strings, built column by column in sequential files.
 
-Each pass inserts one more symbol of every string, from the right, while it copies one file into another. On the
-way it works out where the next, longer suffixes will go and how much they will share with their neighbours (Cox,
-Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of strings", 2016).
+Each pass inserts one more column of the strings, from the last to the first, while it copies one file into another.
+On the way it works out where the next, longer suffixes will go and how much they will share with their neighbours
+(Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of strings", 2016).
+
+A file has one record per suffix, in sorted order: the symbol before the suffix, and its common prefix with the one
+above. Both take one byte wherever that is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from streetmill.llm.arrays import bounds_of, range_minima
 from streetmill.llm.texts import Bytes
 
-# Per suffix, in sorted order: the symbol before it, its common prefix with the suffix above, and its position.
-RECORD = np.dtype([("symbol", "<u2"), ("common", "<u2"), ("suffix", "<u4")])
-MAX_STRING_BYTES = np.iinfo(RECORD["common"]).max
 BUFFER_RECORDS = 1 << 16
 
 # Stands before the first byte of each string. The bytes in use are numbered from 1.
 _END = 0
 
 
-def index_collection(
-    strings: Bytes, new_file: Callable[[], BinaryIO], buffer_records: int = BUFFER_RECORDS
-) -> np.ndarray:
-    """One ``RECORD`` per suffix of each string, the empty ones first. Equal suffixes keep the order of their strings."""
-    codes = np.cumsum(np.bincount(strings.data, minlength=256) > 0)
-    symbols = np.append(codes[strings.data], _END).astype(np.min_scalar_type(codes[-1]))
-    # The suffixes to insert: their records, their places, what they share with the suffix below, their strings' starts.
-    fresh = np.zeros(len(strings.bounds) - 1, RECORD)
-    fresh["suffix"] = strings.bounds[1:]
-    places, below, starts = np.arange(len(fresh)), fresh["common"].copy(), strings.bounds[:-1]
-    size = 0
+class Index(NamedTuple):
+    """Per suffix in sorted order: the symbol before it, its common prefix with the one above, and its position."""
+
+    symbols: np.ndarray
+    common: np.ndarray
+    suffixes: np.ndarray
+
+
+class _Column(NamedTuple):
+    """The suffixes that one pass inserts, in order: their strings, their places, and what they share either way."""
+
+    strings: np.ndarray
+    places: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
+
+
+def index_collection(strings: Bytes, new_file: Callable[[], BinaryIO], buffer_records: int = BUFFER_RECORDS) -> Index:
+    """Index every suffix of every string. The empty ones come first, and equal ones keep the order of their strings."""
+    lengths, codes = np.diff(strings.bounds), np.cumsum(np.bincount(strings.data, minlength=256) > 0)
+    field = np.min_scalar_type(max(codes[-1], lengths.max(initial=0)))
+    text, column, size = codes.astype(field)[strings.data], _Column(*np.zeros((4, 0), np.int64)), 0
     with new_file() as source, new_file() as target:
-        while len(fresh):
-            goes_on = fresh["suffix"] > starts
-            fresh["symbol"] = np.where(goes_on, symbols[fresh["suffix"].astype(np.int64) - 1], _END)
-            size += len(fresh)
-            scan = _Scan(len(fresh), int(codes[-1]) + 1, symbols.dtype)
-            for records, owners in _merge(source, target, size, fresh, places, below, buffer_records):
-                scan.read(records, owners)
+        # A string joins when its own last column is reached, so the passes for a few long ones copy small files.
+        for offset in range(lengths.max(initial=0), -1, -1):
+            column = _with_empty_suffixes(column, lengths, offset)
+            before = strings.bounds[column.strings] + offset - 1
+            symbols = text[before] if offset else np.full(len(before), _END, field)
+            size += len(symbols)
+            scan = _Scan(len(symbols), int(codes[-1]) + 1, field)
+            for records, inserted, rows in _merge(source, target, size, column, symbols, buffer_records):
+                scan.read(records, inserted, rows)
             source, target = target, source
 
             # A suffix that grows by a symbol goes below all that start with a smaller one, in its old order.
-            order = np.argsort(fresh["symbol"], kind="stable")[np.count_nonzero(~goes_on) :]
-            bucket_starts = len(strings.bounds) - 1 + bounds_of(scan.counts)[:-1] - scan.counts[_END]
-            fresh, below, starts = fresh[order], scan.below[order], starts[order]
-            places = bucket_starts[fresh["symbol"]] + scan.ranks[order]
-            fresh["common"] = scan.above[order]
-            fresh["suffix"] -= 1
+            order = np.argsort(symbols, kind="stable")
+            places = bounds_of(scan.counts)[symbols] + scan.ranks
+            column = _Column(column.strings[order], places[order], scan.above[order], scan.below[order])
         source.seek(0)
-        return np.frombuffer(source.read(size * RECORD.itemsize), RECORD)
+        symbols, common = np.frombuffer(source.read(), field).reshape(-1, 2).T
+    return Index(symbols, common, _positions(symbols, strings))
+
+
+def _with_empty_suffixes(column: _Column, lengths: np.ndarray, offset: int) -> _Column:
+    """Add the strings that end at an offset, and move the other places below the empty suffixes of all strings."""
+    begun = np.flatnonzero(lengths >= offset)
+    places = np.flatnonzero(lengths[begun] == offset)
+    empty = _Column(begun[places], places, np.zeros_like(places), np.zeros_like(places))
+    return _Column(*map(np.concatenate, zip(empty, column._replace(places=column.places + len(begun)))))
 
 
 def _merge(
-    source: BinaryIO,
-    target: BinaryIO,
-    size: int,
-    fresh: np.ndarray,
-    places: np.ndarray,
-    below: np.ndarray,
-    buffer_records: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Copy a file, adding fresh records at their places. Yields each buffer and which fresh record each row is, or -1."""
+    source: BinaryIO, target: BinaryIO, size: int, column: _Column, symbols: np.ndarray, buffer_records: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Copy a file and insert a column. Yields each buffer, which suffixes went into it, and into which rows."""
+    record = np.dtype(f"u{2 * symbols.itemsize}")
     source.seek(0)
     target.seek(0)
     for first in range(0, size, buffer_records):
-        records = np.empty(min(buffer_records, size - first), RECORD)
-        words, owners = records.view(np.uint64), np.full(len(records), -1, np.int32)
-        inserted = np.arange(*np.searchsorted(places, [first, first + len(records)]))
-        owners[places[inserted] - first] = inserted
-        words[owners < 0] = np.frombuffer(source.read((len(records) - len(inserted)) * RECORD.itemsize), np.uint64)
-        above = slice(*np.searchsorted(places, [first - 1, first + len(records) - 1]))
-        records["common"][places[above] + 1 - first] = below[above]
-        words[places[inserted] - first] = fresh.view(np.uint64)[inserted]
-        target.write(words)
-        yield records, owners
+        records = np.empty((min(buffer_records, size - first), 2), symbols.dtype)
+        inserted = np.arange(*np.searchsorted(column.places, [first, first + len(records)]))
+        rows, is_old = column.places[inserted] - first, np.ones(len(records), bool)
+        is_old[rows] = False
+        old = source.read((len(records) - len(rows)) * record.itemsize)
+        records.view(record).ravel()[is_old] = np.frombuffer(old, record)
+        over = slice(*np.searchsorted(column.places, [first - 1, first + len(records) - 1]))
+        records[column.places[over] + 1 - first, 1] = column.below[over]
+        records[rows, 0], records[rows, 1] = symbols[inserted], column.above[inserted]
+        target.write(records)
+        yield records, inserted, rows
 
 
 class _Scan:
-    """What one pass learns about the symbol of each fresh record.
+    """What one pass learns about the symbol before each inserted suffix.
 
     ``ranks`` counts its earlier occurrences. The nearest occurrences on either side become the longer suffix's
     neighbours; it shares one symbol more with them, ``above`` and ``below``, than the least common prefix between.
     """
 
-    def __init__(self, fresh_count: int, alphabet_size: int, symbol_type: np.dtype):
+    def __init__(self, column_size: int, alphabet_size: int, field: np.dtype):
         self.counts = np.zeros(alphabet_size, np.int64)
-        self.ranks = np.zeros(fresh_count, np.int64)
-        # The slot after the last takes what is found about records that are not fresh.
-        self.above, self.below = np.zeros((2, fresh_count + 1), RECORD["common"])
-        self._carried = np.empty(0, symbol_type), np.empty(0, RECORD["common"]), np.empty(0, np.int32)
+        self.ranks, self.above, self.below = np.zeros((3, column_size), np.int64)
+        self._symbols, self._common = np.empty((2, 0), field)
+        self._inserted, self._rows = np.empty((2, 0), np.int64)
 
-    def read(self, records: np.ndarray, owners: np.ndarray) -> None:
+    def read(self, records: np.ndarray, inserted: np.ndarray, rows: np.ndarray) -> None:
         """Take in the next buffer. Of the earlier ones, only the last occurrence of each symbol is carried along."""
-        self.counts[self._carried[0]] -= 1
-        symbols, common, owners = (
-            np.concatenate([carried, column], dtype=carried.dtype, casting="unsafe")
-            for carried, column in zip(self._carried, (records["symbol"], records["common"], owners))
-        )
-        by_symbol = np.argsort(symbols, kind="stable")
-        sorted_owners = owners[by_symbol]
+        self.counts[self._symbols] -= 1
+        inserted, rows = np.append(self._inserted, inserted), np.append(self._rows, rows + len(self._symbols))
+        symbols, common = np.concatenate([self._symbols, records[:, 0]]), np.concatenate([self._common, records[:, 1]])
+        by_symbol, is_new = np.argsort(symbols, kind="stable"), np.zeros(len(symbols), bool)
         alphabet = np.arange(len(self.counts), dtype=symbols.dtype)
         bounds = np.append(np.searchsorted(symbols, alphabet, sorter=by_symbol), len(symbols))
-        lasts = bounds[1:][np.diff(bounds) > 0] - 1
 
-        is_fresh = sorted_owners >= 0
-        slots = np.flatnonzero(is_fresh)
-        self.ranks[sorted_owners[slots]] = slots + (self.counts - bounds[:-1])[symbols[by_symbol[slots]]]
+        is_new[rows] = True
+        slots = np.flatnonzero(is_new.take(by_symbol))
+        suffixes, own = inserted[np.argsort(symbols[rows], kind="stable")], symbols[by_symbol[slots]]
+        self.ranks[suffixes] = self.counts[own] + slots - bounds[own]
         self.counts += np.diff(bounds)
 
-        has_partner = is_fresh | np.roll(is_fresh, -1)
-        has_partner[lasts] = False
-        upper = np.flatnonzero(has_partner)
+        has_upper, has_lower = slots > bounds[own], slots + 1 < bounds[1:][own]
+        upper = np.append(slots[has_upper] - 1, slots[has_lower])
         shared = range_minima(common, by_symbol[upper] + 1, by_symbol[upper + 1] + 1) + 1
-        self.below[sorted_owners[upper]] = self.above[sorted_owners[upper + 1]] = shared
-
-        kept = np.sort(by_symbol[lasts])
-        self._carried = symbols[kept], np.minimum.reduceat(common, np.insert(kept[:-1] + 1, 0, 0)), owners[kept]
+        self.above[suffixes[has_upper]], self.below[suffixes[has_lower]] = np.split(shared, [has_upper.sum()])
+
+        lasts = np.sort(by_symbol[bounds[1:][np.diff(bounds) > 0] - 1])
+        self._symbols, self._common = symbols[lasts], np.minimum.reduceat(common, np.append(0, lasts[:-1] + 1))
+        self._rows = np.flatnonzero(is_new[lasts])
+        self._inserted = inserted[np.searchsorted(rows, lasts[self._rows])]
+
+
+def _positions(symbols: np.ndarray, strings: Bytes) -> np.ndarray:
+    """The suffix array, by walking each string backwards through the transform from its empty suffix."""
+    longer, suffixes = np.empty((2, len(symbols)), np.int64)
+    longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+    rows, positions = np.arange(len(strings.bounds) - 1), strings.bounds[1:]
+    while len(rows):
+        suffixes[rows] = positions
+        goes_on = symbols[rows] != _END
+        rows, positions = longer[rows[goes_on]], positions[goes_on] - 1
+    return suffixes

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from streetmill.llm import arrays, bwt
 from streetmill.llm.corpus import one_row_per_id
 from streetmill.llm.fragments import MAX_VARIANTS, maximal_spans, shared_fragments, spans_by_shard, spans_in, with_spans
-from streetmill.llm.texts import Bytes
+from streetmill.llm.texts import Bytes, range_hashes
 from streetmill.sources.scratch import shared_folder
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
@@ -36,8 +36,8 @@ def remove_repeated_bytes(
     has ``doc_id``, ``n_bytes``, the maximal removed ``spans``, and the ``kept`` bytes, which may end inside a UTF-8
     character. A null text is empty. Documents are identified as ``corpus.one_row_per_id`` describes.
     """
-    if not 1 <= min_bytes <= bwt.MAX_STRING_BYTES // 3:
-        raise ValueError(f"min_bytes must be between 1 and {bwt.MAX_STRING_BYTES // 3}")
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be at least 1")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     shared = shared_fragments(texts, Bytes, min_bytes, max(1, min_bytes // 3), max_variants)
     find = partial(_later_occurrences, min_bytes=min_bytes, new_file=_file_maker(docs.sparkSession))
@@ -48,7 +48,7 @@ def _file_maker(spark: SparkSession) -> Callable[[], BinaryIO]:
     """How a task gets a file for its passes: a nameless one in the shared folder, which vanishes with the task.
 
     Where that folder is not a mounted one, Python cannot open files in it. The passes then run over memory buffers,
-    which take 16 bytes per byte of a shard.
+    which take four bytes per byte of a shard.
     """
     folder = urlsplit(shared_folder(spark))
     scheme = folder.scheme or urlsplit(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
@@ -60,14 +60,40 @@ def _later_occurrences(shard: pa.RecordBatch, min_bytes: int, new_file: Callable
     is_alone = opens_anchor & np.roll(opens_anchor, -1) & ~np.asarray(shard["periodic"])
     # In this order, the smaller of two positions in the collection is the earlier one in the corpus.
     shard = shard.filter(~is_alone).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    strings = Bytes.of(shard["content"])
+    contents = Bytes.of(shard["content"])
+    rows, firsts, ends = _shared_parts(contents, min_bytes)
+    parts = contents.cut(firsts, ends).dictionary_encode()
+    firsts, ends = firsts - contents.bounds[rows], ends - contents.bounds[rows]
+    # The collection holds equal parts once, as the first of them. The others repeat it whole.
+    is_first = arrays.run_starts(np.maximum.accumulate(parts.indices.to_numpy()))
+    strings = Bytes.of(parts.dictionary)
+
     index = bwt.index_collection(strings, new_file)
-    opens_run = index["common"] < min_bytes
-    earliest = np.minimum.reduceat(index["suffix"], np.flatnonzero(opens_run))
-    later = np.sort(index["suffix"][index["suffix"] != earliest[np.cumsum(opens_run) - 1]])
-    rows = arrays.owners(strings.bounds, later)
-    starts = later - strings.bounds[rows]
-    return spans_in(shard, rows, starts, starts + min_bytes)
+    opens_run = index.common < min_bytes
+    earliest = np.minimum.reduceat(index.suffixes, np.flatnonzero(opens_run))
+    later = np.sort(index.suffixes[index.suffixes != earliest[np.cumsum(opens_run) - 1]])
+    owners = arrays.owners(strings.bounds, later)
+    starts = later + (firsts[is_first] - strings.bounds[:-1])[owners]
+    found = [rows[is_first][owners], starts, starts + min_bytes]
+    return spans_in(shard, *np.hstack([found, [rows[~is_first], firsts[~is_first], ends[~is_first]]]))
+
+
+def _shared_parts(contents: Bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each fragment without its ends that cannot repeat, if anything is left of it.
+
+    A window cannot repeat if either of its halves occurs only once in the shard. Indexing a string takes time with
+    the square of its length, so this is worth finding out first.
+    """
+    half = (min_bytes + 1) // 2
+    places = arrays.ranges(contents.bounds[:-1], contents.bounds[1:] - half + 1)
+    halves = pa.array(range_hashes(contents.data, places, places + half)).dictionary_encode().indices.to_numpy()
+    is_shared = np.zeros(len(contents.data), bool)
+    is_shared[places] = np.bincount(halves)[halves] > 1
+    windows = arrays.ranges(contents.bounds[:-1], contents.bounds[1:] - min_bytes + 1)
+    windows = windows[is_shared[windows] & is_shared[windows + min_bytes - half]]
+    bounds = np.searchsorted(windows, contents.bounds)
+    rows = np.flatnonzero(np.diff(bounds))
+    return rows, windows[bounds[rows]], windows[bounds[rows + 1] - 1] + min_bytes
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

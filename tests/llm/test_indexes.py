@@ -68,7 +68,7 @@ def assert_indexes(strings, new_file, buffer_records):
     suffixes = sorted((text[at:], row, at) for row, text in enumerate(strings) for at in range(len(text) + 1))
     alphabet = [None, *sorted(set(b"".join(strings)))]
     above = [b"", *(suffix for suffix, _, _ in suffixes)]
-    assert index.tolist() == [
+    assert list(zip(*index)) == [
         (
             alphabet.index(strings[row][at - 1]) if at else 0,
             len(os.path.commonprefix([suffix, previous])),
@@ -163,7 +163,7 @@ def test_probes_start_at_the_own_bucket_and_end_with_all():
 def test_encoder_gives_the_ids_of_the_tokenizer(name):
     vocabulary = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary)
-    parts = [*" \n\t.,!'s1é\u00a0\u2003\u3000\u0085\u1680\x1c\ufeff語😀", "  ", "the", "'ll", "<|endoftext|>", "..."]
+    parts = [*" \n\t.,!'s1éß×\u00a0\u2003\u3000\u0085\u1680\x1c\ufeff語😀", "  ", "the", "'ll", "<|endoftext|>", "..."]
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(parts)).map("".join), max_size=4))
