@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streetmill.llm.arrays import BATCH_BYTES
-from streetmill.llm.tokens import Encoder, share_vocabulary
+from streetmill.llm.tokens import Encoder, encoder_for, share_vocabulary
 from streetmill.operators.ordering import with_ordinal
 from streetmill.operators.sizing import broadcast_if_few, broadcast_if_small
 from streetmill.sources.scratch import materialize, materialize_counted
@@ -163,9 +163,8 @@ class _Turn:
 def _format_sections(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, budget: Budget, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in filter(len, batches):
-        encoder = encoder or Encoder(vocabulary.value)
+        encoder = encoder_for(vocabulary)
         step = max(1, len(batch) * BATCH_BYTES // batch.nbytes)
         for first in range(0, len(batch), step):
             sections = batch[first : first + step].to_pylist()

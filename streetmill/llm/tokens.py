@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
@@ -19,18 +22,35 @@ from streetmill.sources import files
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 8 << 20
-_WORDS_PER_CALL = 500
+# This much text at a time is worth a look at all remembered words.
+ENCODING_BYTES = 8 << 20
+
+_CACHE_BYTES = 16 << 20
 _PUNCTUATION = ".,;:!?"
 
 # The first bytes of all characters that may be white space.
 _MAY_BE_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
+# Letters of ASCII and Latin-1, after one space at most.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# Byte-level models write each byte as a visible character: as itself, or else as the next one from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors. The default lies in the folder that ``TOKENIZER_DIR`` names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(files.read_text(spark, path) if "://" in path else Path(path).read_text("utf-8"))
+    text = files.read_text(spark, path) if "://" in path else Path(path).read_text("utf-8")
+    return spark.sparkContext.broadcast({"vocabulary": text})
+
+
+def encoder_for(shared: Broadcast) -> Encoder:
+    """This process's encoder. It is kept with the vocabulary, so that one task's words serve the next as well."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["vocabulary"])
+    return shared.value["encoder"]
 
 
 class Encoder:
@@ -46,8 +66,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenize = self._tokenizer.model.tokenize
+        self._words = self._ids = pa.array([], pa.large_binary())
         self.id_count = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,22 +79,27 @@ class Encoder:
         raw = Bytes.of(texts)
         starts = _word_starts(raw)
         words = binary_array(raw.data, starts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        encoded = Bytes.of(pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(words.indices))
+        encoded = Bytes.of(self._ids_of(words.dictionary).take(words.indices))
         return encoded.data.view(ID_TYPE), encoded.bounds[np.searchsorted(starts, raw.bounds)] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-        self._known_bytes += sum(map(len, words))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes > _CACHE_BYTES:
+            self._words = self._ids = self._words[:0]
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        unknown, ids, bounds = distinct.filter(places < 0), [], [0]
+        for word in unknown.to_numpy(zero_copy_only=False):
+            ids += self._encode_word(word)
+            bounds.append(ID_TYPE.itemsize * len(ids))
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, binary_array(np.array(ids, ID_TYPE), np.array(bounds))])
+        return self._ids.take(places)
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A plain word needs no splitting, which takes most of the tokenizer's time, and goes straight to its model."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -90,14 +115,18 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 
 
 def _word_starts(texts: Bytes) -> np.ndarray:
-    """Offsets at which a token must begin: texts, spaces before words, and punctuation after ASCII letters."""
+    """Offsets at which a token must begin.
+
+    Those are texts, spaces before words, punctuation after ASCII letters, and both sides of a lone line feed.
+    """
 
     def is_among(members: bytes) -> np.ndarray:
         return texts.translated(bytes(code in members for code in range(256))).view(bool)
 
-    letters = bytes(code for code in range(128) if chr(code).isalpha())
-    is_start = np.zeros(len(texts.data) + 1, bool)
-    is_start[:-2] = (texts.data == ord(" "))[:-1] & ~is_among(_MAY_BE_BLANK)[1:]
-    is_start[1:-1] |= is_among(letters)[:-1] & is_among(_PUNCTUATION.encode())[1:]
-    is_start[texts.bounds] = True
+    data, opens_word = texts.data, ~is_among(_MAY_BE_BLANK)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data == ord(" "))[:-1] & opens_word[1:]
+    is_start[1:-1] |= is_among(string.ascii_letters.encode())[:-1] & is_among(_PUNCTUATION.encode())[1:]
+    line_feeds = 1 + np.flatnonzero((data.view(np.int8) > ord(" "))[:-2] & (data == ord("\n"))[1:-1] & opens_word[2:])
+    is_start[line_feeds] = is_start[line_feeds + 1] = is_start[texts.bounds] = True
     return np.flatnonzero(is_start)
