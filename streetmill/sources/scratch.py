@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -69,10 +69,11 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a table to read as often as needed."""
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
+    """Compute the rows once and return them as a table to read as often as needed. ``options`` go to its writer."""
     path = scratch_path(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.options(**options or {})
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
