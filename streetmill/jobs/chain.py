@@ -18,11 +18,11 @@ from streetmill.jobs.export import export_elements
 from streetmill.jobs.ingest import loaded, quarantined, triage
 from streetmill.jobs.load import load_csv_files
 from streetmill.plans.report import full_report
+from streetmill.sources.files import list_files
 from streetmill.sources.scratch import output_path
 from streetmill.sources.store import TableStore, publish_table
 from streetmill.sources.tables import Tables, table_path
 from streetmill.sources.versions import current_folder, latest_version
-from streetmill.sources.xml_files import list_files
 from streetmill.sources.xml_split import split_extract
 
 log = logging.getLogger(__name__)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetmill.errors import LoadError
 from streetmill.model import MAP_TABLES, MapTables, Table
-from streetmill.sources.files import concurrently, exists
+from streetmill.operators.sizing import input_bytes
+from streetmill.sources.csv_split import split_on_records
+from streetmill.sources.files import concurrently, exists, list_files, literal_path
 from streetmill.sources.versions import current_folder
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # Fields may hold line breaks, so a file cannot be split. This keeps each within reach of one task.
 _ROWS_PER_FILE = 2_000_000
+MAX_TASK_BYTES = 1 << 30
 
 
 def write_csv_tables(tables: MapTables, folder: str) -> None:
@@ -34,8 +37,8 @@ def write_csv_tables(tables: MapTables, folder: str) -> None:
 def read_csv_tables(spark: SparkSession, path: str, line_breaks: bool = True) -> MapTables:
     """Read the five files or subfolders ``<table>.csv`` as text, binding columns by their header names.
 
-    Other columns are ignored, and an empty field is empty text. If no field holds a line break, pass
-    ``line_breaks=False`` and even a single huge file is read by many tasks.
+    Other columns are ignored, and an empty field is empty text. A huge file is first cut between records, so that
+    many tasks can read it. If no field holds a line break, ``line_breaks=False`` saves that step.
     """
     folder = current_folder(spark, path)
 
@@ -43,9 +46,18 @@ def read_csv_tables(spark: SparkSession, path: str, line_breaks: bool = True) ->
         location = f"{folder}/{table.csv_name}"
         if not exists(spark, location):
             raise LoadError(f"{location} is missing")
-        rows = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False).csv(location)
+        reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
+        rows = reader.csv(_in_bounded_files(spark, location) if line_breaks else location)
         if lacking := [name for name in table.csv_header if name not in rows.columns]:
             raise LoadError(f"{location} lacks the columns {', '.join(lacking)}")
         return rows.select(table.csv_header).toDF(*table.columns).fillna("")
 
     return {table.name: rows for table, rows in zip(MAP_TABLES, concurrently(spark, read, MAP_TABLES))}
+
+
+def _in_bounded_files(spark: SparkSession, location: str) -> list[str]:
+    listed = list_files(spark, location)
+    if input_bytes(listed) <= MAX_TASK_BYTES:
+        return [location]
+    sizes = {literal_path(file.path): file.length for file in listed.collect()}
+    return [split_on_records(spark, path) if size > MAX_TASK_BYTES else path for path, size in sizes.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,6 +32,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file, without reading any."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def literal_path(path: str) -> str:
+    """A file's name with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +9,7 @@ from streetmill.functions.cleaning import STANDARD, CleaningRules
 from streetmill.model import MAP_TABLES
 from streetmill.operators.edits import clean_edit_tags
 from streetmill.operators.shaping import as_exported, stack, to_tables
+from streetmill.sources.files import literal_path
 from streetmill.sources.scratch import output_path
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import Tables
@@ -42,8 +41,8 @@ def watch_extracts(
     spark = name_fixes.sparkSession
 
     def append(arrived: DataFrame, _: TableStore) -> dict[str, Change]:
-        # The names of one batch, which Spark has just listed itself, with their wildcard characters escaped.
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in arrived.collect()]
+        # These are the names of one batch, which Spark has just listed in the same way.
+        paths = [literal_path(row.path) for row in arrived.collect()]
         tables = to_tables(read_extract(spark, paths), name_fixes, rules) if paths else {}
         return {name: Change(rows) for name, rows in tables.items()}
 

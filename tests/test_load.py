@@ -4,6 +4,7 @@ import pytest
 
 from streetmill.errors import LoadError
 from streetmill.jobs.load import check_csv_exports, load_csv_files, load_csv_to_tables
+from streetmill.sources import csv_files
 from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
@@ -94,3 +95,16 @@ def test_a_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
         read_by = rows.selectExpr("int(node_id)", "spark_partition_id()").collect()
     assert sorted(node for node, _ in read_by) == list(range(2000))
     assert len({task for _, task in read_by}) > 1
+
+
+@pytest.mark.parametrize("odd_value", ["plain", '5" disk', '"' + "\n" * 3000 + '"'], ids=["strict", "stray", "long"])
+def test_a_huge_file_with_line_breaks_reads_as_a_small_one_does(spark, tmp_path, monkeypatch, odd_value):
+    values = ['"a\r\n1,b,c,d\n\n""ä"""', '"\n"', "", '""'] * 60
+    records = [f"{id},key,{value},type" for id, value in enumerate([odd_value, *values, odd_value])]
+    source = write_export(tmp_path / "csv", nodes_tags="\r\n".join(["id,key,value,type", *records]))
+    whole = read_csv_tables(spark, source)["nodes_tags"]
+    monkeypatch.setattr(csv_files, "MAX_TASK_BYTES", 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        in_parts = read_csv_tables(spark, source)["nodes_tags"]
+    assert_same_rows(in_parts, whole)
+    assert (len(in_parts.inputFiles()) > 1) == (odd_value == "plain")
