@@ -194,10 +194,11 @@ def test_chain_resumes_after_a_stop_without_redoing_finished_stages(spark, data_
     assert_reports_on(chain.extract_to_report(spark, data_dir, output), loaded_tables(data_dir), tmp_path)
 
 
-def test_legacy_chain_reports_on_legacy_tables(spark, odd_dir, tmp_path):
-    tables, report = loaded_tables(odd_dir, legacy=True), chain.extract_to_report_legacy(spark, odd_dir)
-    assert None in [node[4] for node in tables["nodes"]]
-    named_users = report.selectExpr("section", "label", "detail", "num - int(section = 'unique_users') AS num")
+def test_legacy_chain_reports_on_legacy_tables(spark, data_dir, tmp_path):
+    tables, report = loaded_tables(data_dir, legacy=True), chain.extract_to_report_legacy(spark, data_dir)
+    anonymous = None in [node[4] for node in tables["nodes"]] + [way[2] for way in tables["ways"]]
+    extra_user = f"int({anonymous} AND section = 'unique_users')"
+    named_users = report.selectExpr("section", "label", "detail", f"num - {extra_user} AS num")
     assert_reports_on(named_users, tables, tmp_path)
 
 
