@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from streetmill.llm import arrays
 from streetmill.llm.corpus import settle
 from streetmill.llm.texts import Bytes, Words, range_hashes
-from streetmill.operators.sizing import broadcast_if_few, broadcast_if_small
+from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize_counted
 
 Unit = type[Bytes] | type[Words]
@@ -96,7 +96,7 @@ def spans_in(fragments: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, en
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's ``spans`` as a list, null if it has none. The length of its text bounds that list."""
     lists = settle(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(broadcast_if_small(lists), "doc_id", "left")
+    return texts.join(lists, "doc_id", "left")
 
 
 def maximal_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def _cut_shared(pieces: DataFrame, unit: Unit, window: int, anchor_length: int)
     meeting = Window.partitionBy("anchor", F.greatest("lane", F.lit(1)))
     shared = anchors.withColumn("met", F.count("*").over(meeting)).where("lane > 0 OR met > 1")
     cuts = F.collect_list(F.struct("offset", "length", "anchor", "periodic")).alias("cuts")
-    wanted = broadcast_if_small(settle(shared.groupBy("doc_id", "start").agg(cuts)))
+    wanted = settle(shared.groupBy("doc_id", "start").agg(cuts))
     return settle(pieces.join(wanted, ["doc_id", "start"]).mapInArrow(partial(_cut_out, unit=unit), _FRAGMENTS))
 
 
