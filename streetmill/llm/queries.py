@@ -6,7 +6,6 @@ return the texts, spans and ids themselves, and say what happens to odd rows.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +63,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ``URL_RULES`` allow or block each page. A page that no rule fits is allowed."""
-    rules = spark.createDataFrame(pa.table(list(map(list, zip(*URL_RULES))), ["verdict", "host", "path"]))
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("verdict", "host", "path")
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
