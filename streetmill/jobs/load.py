@@ -12,7 +12,7 @@ from streetmill.functions.csv import csv_fields
 from streetmill.model import MAP_TABLES, MapTables, Table, name_in_files
 from streetmill.operators.constraints import load_blockers
 from streetmill.operators.shaping import in_storage_order, stack, typed_column, typed_tables
-from streetmill.operators.sizing import spread
+from streetmill.operators.sizing import broadcast_if_few, spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
@@ -118,9 +118,10 @@ def load_exports(records: DataFrame, output: str) -> TableStore:
     is_sound = F.col("verdict") == "ok"
     verdicts, measured = materialize_measured(export_verdicts(bound), rejected=F.count_if(~is_sound))
     rejected = verdicts.where(~is_sound)
+    rejected_ids = broadcast_if_few(rejected.select("export_id"), measured["rejected"])
 
     def rows_of(table: Table) -> DataFrame:
-        accepted = bound.where(_is_row_of(table)).join(rejected, "export_id", "left_anti")
+        accepted = bound.where(_is_row_of(table)).join(rejected_ids, "export_id", "left_anti")
         return accepted.select("export_id", *(_typed_value(table, column).alias(column) for column in table.columns))
 
     tables = in_storage_order({table.name: rows_of(table) for table in MAP_TABLES})

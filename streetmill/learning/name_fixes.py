@@ -60,11 +60,10 @@ def _filler_words(name_fixes: DataFrame) -> DataFrame:
 def _with_cores(uses: DataFrame, filler: DataFrame) -> DataFrame:
     """Add each name's ``form``, ``core`` and ``branch_words``. A name that is all filler and numbers is left out."""
     formed = materialize(uses.withColumn("form", _form("name")).withColumn("form_id", F.md5(F.array_join("form", " "))))
+    forms = formed.groupBy("form_id", "form").agg(F.sum("uses").alias("uses"))
+    form_words = forms.selectExpr("form_id", "uses", "explode(array_distinct(form)) AS word")
     parts = (
-        formed.groupBy("form_id", "form")
-        .agg(F.sum("uses").alias("uses"))
-        .selectExpr("form_id", "uses", "explode(array_distinct(form)) AS word")
-        .join(filler, "word", "left")
+        salted_join(form_words, filler, ["word"], "left")
         .withColumn("is_distinctive", F.col("is_branch").isNull() & F.col("word").rlike(r"\p{L}"))
         .withColumn("stands_alone", F.count_if("is_distinctive").over(Window.partitionBy("form_id")) == 1)
     )

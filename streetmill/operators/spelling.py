@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.operators.ordering import with_place
-from streetmill.operators.sizing import spread
+from streetmill.operators.sizing import reusable, spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize
 
@@ -26,10 +26,10 @@ def commonest_close_name(names: DataFrame) -> DataFrame:
     keys = _gap_keys(spread(ranked.select("place", "form")))
     elections = keys.groupBy(_GAP_KEY).agg(F.min("place").alias("winner"), F.max("place").alias("last"))
     contests = salted_join(keys, elections.where("winner < last"), _GAP_KEY)
-    winners = contests.groupBy("place").agg(F.min("winner").alias("winner"))
+    winners = reusable(contests.groupBy("place").agg(F.min("winner").alias("winner")))
 
     suggestions = ranked.selectExpr("place AS winner", "struct(name, num, form) AS best")
-    return ranked.join(winners, "place").join(suggestions, "winner").selectExpr(
+    return salted_join(ranked.join(winners, "place"), suggestions, ["winner"], sized_by=winners).selectExpr(
         "name", "num", "best.name AS suggestion", "best.num AS suggestion_num", "int(form != best.form) AS distance"
     )
 
