@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import CleaningRules
 from streetmill.model import MAP_TABLES, SCHEMAS
+from streetmill.sources.files import exists
 from streetmill.sources.store import TableStore
 
 
@@ -27,11 +28,11 @@ class Tables(dict[str, DataFrame]):
         self._store = TableStore(spark, data_dir)
 
     def __missing__(self, name: str) -> DataFrame:
-        store = self._store
-        if name in store:
+        store, file = self._store, table_path(self._store.root, name)
+        if name in store or (store.version and not exists(store.spark, file)):
             self[name] = store.read(name)
         else:
-            self[name] = store.spark.read.schema(SCHEMAS[name]).parquet(table_path(store.root, name))
+            self[name] = store.spark.read.schema(SCHEMAS[name]).parquet(file)
         return self[name]
 
     def elements(self) -> DataFrame:

@@ -9,9 +9,10 @@ from streetmill.sources.versions import latest_version
 from tests.support import assert_same_rows, write_tables
 
 EDIT = 'version="1" changeset="100" timestamp="2017-01-01T10:00:00Z"'
-EXTRACT = f"""<?xml version="1.0" encoding="UTF-8"?>
+EXTRACT = f"""<?xml version="1.0" encoding="ISO-8859-1"?>
 <osm version="0.6">
   <bounds minlat="49.4" minlon="8.4" maxlat="49.6" maxlon="8.6"/>
+  <!-- <node id="3"/> --> <?editor <node id="4"/>?> <![CDATA[<node id="5"/>]]>
   <node id="1" lat="49.48" lon="8.46" user="jörg" uid="10" {EDIT}>
     <tag k="amenity" v="cafe"/> <tag k="cuisine" v="cafe"/> <tag k="name" v="Grimminger"/>
     <tag k="opening_hours" v="0:00-24:00"/> <tag k="wheelchair" v="yes"/>
@@ -33,7 +34,7 @@ EXTRACT = f"""<?xml version="1.0" encoding="UTF-8"?>
 
 @pytest.fixture
 def at(spark, tmp_path):
-    (tmp_path / "map.osm").write_text(EXTRACT, encoding="utf-8")
+    (tmp_path / "map.osm").write_text(EXTRACT, encoding="iso-8859-1")
     return lambda name: str(tmp_path / name)
 
 
@@ -125,7 +126,7 @@ def test_preview_takes_two_names(at, capsys):
 
 
 def test_damaged_text_fails_the_export_and_reaches_the_quarantine(spark, at, tmp_path):
-    (tmp_path / "map.osm").write_text(EXTRACT.replace("<way ", "<nod <way "), encoding="utf-8")
+    (tmp_path / "map.osm").write_text(EXTRACT.replace("<way ", "<nod <way "), encoding="iso-8859-1")
     assert main(["export", at("map.osm"), at("csv")]) == main(["export", at("map.osm"), at("csv"), "--validate"]) == 1
     assert main(["ingest", at("map.osm"), at("tables")]) == 0
     malformed = TableStore(spark, at("tables")).read("quarantine").where("status = 'malformed'")
