@@ -22,7 +22,7 @@ from streetmill.llm.corpus import unused_name
 from streetmill.llm.suffix_automaton import SuffixAutomaton
 from streetmill.llm.texts import Bytes, Words, word_rule
 from streetmill.operators.sizing import broadcast_if_few
-from streetmill.sources.scratch import materialize_measured
+from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 UNDETERMINED = "und"
 
@@ -48,7 +48,8 @@ def learn_languages(
     usable = usable.withColumn("draw", F.xxhash64("text"))
     # Long texts come last, so that no single one makes up a language.
     draws = usable.select("lang", "draw", (F.octet_length("text") > sample_bytes // 16).alias("is_long")).distinct()
-    ranked = draws.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("is_long", "draw")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("is_long", "draw"))
+    ranked = _lowest(materialize(draws), sample_rows).withColumn("place", place)
     drawn, counts = materialize_measured(
         ranked.where(F.col("place") <= sample_rows), count=F.count("*"), languages=F.count_if(F.col("place") == 1)
     )
@@ -89,6 +90,17 @@ def keep_identified(docs: DataFrame, model: pa.Table, *, max_bits: float = _BYTE
     return guessed.where(F.col(guess).bits < max_bits).drop(guess)
 
 
+def _lowest(draws: DataFrame, wanted: int) -> DataFrame:
+    """Comfortably more than the ``wanted`` lowest draws of each group, so that no language is ranked whole.
+
+    Draws are spread evenly over all 64-bit numbers, so a group's size tells below which number to look.
+    """
+    group = ["lang", "is_long"]
+    sizes, count = materialize_counted(draws.groupBy(group).count())
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    return draws.join(broadcast_if_few(sizes, count), group).where(expected_rank <= 1.5 * wanted + 100).drop("count")
+
+
 def _guess(spark: SparkSession, model: pa.Table) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
