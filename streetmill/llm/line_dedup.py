@@ -33,7 +33,7 @@ def remove_boilerplate(
     doomed = boilerplate.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
     cut = unused_name(docs, "cut")
-    doomed = sizing.broadcast_if_small(materialize(doomed.select(F.struct("*").alias(cut))))
+    doomed = materialize(doomed.select(F.struct("*").alias(cut)))
     marked = docs.join(doomed, _document() == F.col(cut).document, "left")
     is_untouched = F.col(cut).isNull()
     cleaned = marked.withColumn("text", F.when(is_untouched, F.col("text")).otherwise(_without(F.col(cut).line_nos)))
