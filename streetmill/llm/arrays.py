@@ -71,10 +71,16 @@ def span_lists(row_count: int, rows: np.ndarray, starts: np.ndarray, ends: np.nd
 
 
 def slices_by_size(texts: pa.Array, most_bytes: int = BATCH_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of rows that exceed ``most_bytes`` by no more than their last text."""
+    """Cut a column into runs of rows that exceed ``most_bytes`` by no more than their last text.
+
+    After each run, the memory that Arrow has freed is handed back. A worker outlives its task, and would otherwise
+    keep the most that it ever needed.
+    """
     before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(run_starts(before // most_bytes)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    for start, end in pairwise([*cuts, len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def batches_by_size(

@@ -32,7 +32,7 @@ BLOCK_BYTES = 512
 _LETTER = r"\p{L}"
 _WORDS = word_rule(bytes(code for code in range(128) if not chr(code).isalpha()), lower_case=True)
 _BYTE_BITS = 8
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def learn_languages(

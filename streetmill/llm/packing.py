@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from streetmill.llm import arrays
 from streetmill.llm.corpus import one_row_per_id
 from streetmill.llm.texts import binary_array
-from streetmill.llm.tokens import ENCODING_BYTES, ID_TYPE, encoder_for, share_vocabulary
+from streetmill.llm.tokens import ID_TYPE, encoder_for, share_vocabulary
 
 CAPACITY = 2_048
 
@@ -110,7 +110,7 @@ class TournamentTree:
 def _cut(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for docs in arrays.batches_by_size(batches, "text", ENCODING_BYTES):
+    for docs in arrays.batches_by_size(batches, "text"):
         ids, bounds = encoder_for(vocabulary).encode(docs["text"])
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // capacity)

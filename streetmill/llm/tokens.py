@@ -22,9 +22,6 @@ from streetmill.sources import files
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# This much text at a time is worth a look at all remembered words.
-ENCODING_BYTES = 8 << 20
-
 _CACHE_BYTES = 16 << 20
 _PUNCTUATION = ".,;:!?"
 
@@ -85,7 +82,9 @@ class Encoder:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes > _CACHE_BYTES:
             self._words = self._ids = self._words[:0]
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Asking in this direction builds a hash table of the batch's words, not of all that are remembered.
+        asked, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         unknown, ids, bounds = distinct.filter(places < 0), [], [0]
         for word in unknown.to_numpy(zero_copy_only=False):
             ids += self._encode_word(word)
