@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from streetmill.llm.arrays import bounds_of, ranges
+from streetmill.llm.arrays import bounds_of
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
@@ -66,7 +67,10 @@ class Bytes:
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given ranges of bytes as a column."""
-        return binary_array(self.data[ranges(starts, ends)], bounds_of(ends - starts))
+        return pa.array(self.slices(starts, ends), pa.large_binary())
+
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return map(self.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
 
     def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts less some ordered, disjoint ranges of ``data``, each of which lies in the given row."""
