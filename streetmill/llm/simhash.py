@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetmill.llm import arrays
-from streetmill.llm.corpus import one_row_per_id, settle, without_documents
+from streetmill.llm.corpus import one_row_per_id, without_documents
 from streetmill.llm.texts import WHITESPACE, Words, word_rule
 from streetmill.operators.components import connected_components
 from streetmill.operators.sizing import spread
@@ -36,12 +36,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     prints = materialize(texts.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     # Copies shrink to one row before any shuffle, which also limits a variant to one row per point of its ball.
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(settle(hamming_links(spread(distinct.select("fingerprint")), max_distance)))
-    linked = materialize(distinct.join(components, F.col("fingerprint") == F.col("vertex")))
-    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    named = salted_join(linked, names, ["component"]).select("fingerprint", "component_id")
-    classes = materialize(named.union(distinct).groupBy("fingerprint").agg(F.min("component_id").alias("component_id")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    components = connected_components(hamming_links(spread(distinct), max_distance))
+    linked = distinct.join(components, F.col("doc_id") == F.col("vertex"), "left")
+    classes = materialize(linked.select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")))
     return salted_join(prints, classes, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
@@ -52,7 +50,7 @@ def remove_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Verified pairs (``hub``, ``fingerprint``) that connect all distinct fingerprints within ``max_distance``.
+    """For distinct values of ``fingerprint``, verified pairs of ``doc_id`` that connect all within ``max_distance``.
 
     Those that share a variant are paired only with the one nearest to it, not with each other. If any two of them
     are within reach by way of this variant, both are within reach of that hub, so no component comes apart.
@@ -60,12 +58,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     radius = (max_distance + 1) // 2
     bits = [1 << bit for bit in range(63)] + [-1 << 63]
     ball = [sum(flipped) for count in range(radius + 1) for flipped in combinations(bits, count)]
-    flips = fingerprints.select("fingerprint", F.explode(F.lit(np.array(ball, np.int64))).alias("flip"))
-    variants = flips.selectExpr("fingerprint ^ flip AS variant", "flip")
+    flips = fingerprints.withColumn("flip", F.explode(F.lit(np.array(ball, np.int64))))
+    variants = flips.selectExpr("fingerprint ^ flip AS variant", "flip", "doc_id")
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("flip"), "flip")
-    met = variants.withColumn("hub_flip", F.first("flip").over(nearest_first.rowsBetween(Window.unboundedPreceding, 0)))
-    pairs = met.where("flip != hub_flip").selectExpr("variant ^ hub_flip AS hub", "variant ^ flip AS fingerprint")
-    return pairs.distinct().where(F.bit_count(F.expr("hub ^ fingerprint")) <= max_distance)
+    hub = {f"hub_{name}": F.first(name).over(nearest_first) for name in ("flip", "doc_id")}
+    met = variants.withColumns(hub).where("flip != hub_flip")
+    pairs = met.selectExpr("hub_doc_id", "doc_id", "flip ^ hub_flip AS difference").distinct()
+    return pairs.where(F.bit_count("difference") <= max_distance).drop("difference")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -89,7 +88,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
     firsts = arrays.ranges(words.bounds[:-1], words.bounds[:-1] + counts)
     starts, ends = words.starts[firsts], words.starts[firsts + np.repeat(widths, counts)] - 1
-    shingles = map(words.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    shingles = words.joined().slices(starts, ends)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts))
 
     has_words = counts > 0

@@ -30,7 +30,7 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance):
     rng = random.Random(distance)
     bits = [-(2**63), *(1 << bit for bit in range(0, 63, 3))]
     prints = {sum(rng.sample(bits, rng.randrange(8))) for _ in range(90)}
-    links = hamming_links(table(spark, "fingerprint bigint", zip(prints)), distance).collect()
+    links = hamming_links(table(spark, "doc_id bigint, fingerprint bigint", zip(prints, prints)), distance).collect()
     assert len(set(links)) == len(links)
     assert components([*links, *zip(prints, prints)]) == by_hand.hamming_components({p: p for p in prints}, distance)
 
