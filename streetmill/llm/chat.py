@@ -81,6 +81,8 @@ def format_conversations(
     A null role or text is empty, and a null ``conv_id`` is one conversation. Rows are ordered by turn, nulls last,
     then by role and text; repeated rows are turns of their own. A new window starts every ``section_turns`` turns,
     so that a conversation of any length is spread over many tasks.
+
+    Other columns are ignored, and an empty table gives no windows.
     """
     if not 0 <= budget.history_turns <= section_turns:
         raise ValueError("history_turns must be between 0 and section_turns")

@@ -50,6 +50,9 @@ def find_contamination(
     ``n_words``, the word ``spans`` that occurrences of windows cover, the number ``n_hit`` of words in any of them,
     the sorted ``item_ids`` of those windows as strings, and ``contaminated``: whether some words, and at least
     ``min_percent`` of all, are hit. A repeated item id is listed once; an item without id hits but is not listed.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result. An empty
+    benchmark hits nothing.
     """
     hits = _search(docs, benchmark, partial(_hits, window=window), _HITS, shard_bytes, block_bytes)
     per_document = hits.groupBy("doc_id", "n_words").agg(

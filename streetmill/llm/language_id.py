@@ -73,6 +73,8 @@ def identify_languages(docs: DataFrame, model: pa.Table) -> DataFrame:
     cheaper: near 0 for gibberish, unknown scripts and even mixtures. Ties go to the first language by name. A text
     that is null or has no letter is ``und`` with score 0, as is every text if the model has no language. Columns
     of the two names are replaced and all others kept.
+
+    Repeated rows are each classified, texts may have any length, and an empty table stays empty.
     """
     guess = unused_name(docs, "guess")
     guessed = docs.withColumn(guess, _guess(docs.sparkSession, model))

@@ -27,6 +27,8 @@ def remove_boilerplate(
     Other texts, null and empty ones among them, stay as they are. Repeated rows and rows with a null or shared
     ``doc_id`` are each cleaned by their own text. With ``drop_emptied``, a document goes if it loses lines and
     only white space is left.
+
+    Texts of any length are read whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     lines = materialize(_hashed_lines(docs, site))
     boilerplate = _with_line_in(lines, widespread_lines(lines, min_sites, sketch_bits).select("line"))

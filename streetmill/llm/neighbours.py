@@ -55,6 +55,8 @@ def nearest_neighbours(
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine in double precision as ``score``. Ties go
     to the smaller id. The number of probes is fitted on at most ``sample_queries`` queries: it grows until the tables
     hold ``target_recall`` of their true neighbours. A query that finds too few candidates probes more widely.
+
+    Other columns are ignored. If either table is empty, so is the result.
     """
     sizes = {"count": F.count("*"), "dimension": F.coalesce(F.max(F.size("embedding")), F.lit(1))}
     # Of equal vectors only the first k + 1 can be anyone's answer, and equal queries are searched only once.

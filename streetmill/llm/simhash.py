@@ -32,6 +32,8 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is named
     after the smallest id that links lead to. Null, empty and blank texts have fingerprint zero and link like any
     other. Documents are identified as ``corpus.one_row_per_id`` describes.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     prints = materialize(texts.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))

@@ -54,6 +54,8 @@ def remove_repeated_words(
     as ``corpus.one_row_per_id`` describes.
 
     The broadcast automata cover at most ``broadcast_words`` words, at 52 bytes or less each, besides their spellings.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -35,6 +35,8 @@ def remove_repeated_bytes(
     Earlier means in a document with a smaller id, or further left in the same one; the two may overlap. The result
     has ``doc_id``, ``n_bytes``, the maximal removed ``spans``, and the ``kept`` bytes, which may end inside a UTF-8
     character. A null text is empty. Documents are identified as ``corpus.one_row_per_id`` describes.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

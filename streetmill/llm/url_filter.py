@@ -39,6 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
 
     Rules without a host, or with a verdict other than ``allow`` or ``block``, are ignored, and a null path is
     empty. Repeated rows are each judged. Columns of the four names are replaced and all others kept.
+
+    URLs may have any length. An empty table stays empty, and without rules every page gets the default.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("prefix_bytes must be between 1 and 7")
