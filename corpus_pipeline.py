@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. An empty table passes through every stage as an empty table.
+last return the columns that they were given, whatever their names. Texts of any length are read whole, and an empty
+table passes through every stage as an empty table. The first two stages treat each row by itself; the others need
+ids, and identify documents as ``streetmill.llm.corpus.one_row_per_id`` describes.
 """
 
 from __future__ import annotations
