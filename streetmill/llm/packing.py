@@ -59,10 +59,13 @@ def place_pieces(
     Pieces lie in their sequence without gaps from offset 0. Those of equal length are placed in order of
     ``doc_id`` and ``start``, so the result does not depend on partitioning. Sequence ids are not consecutive.
     """
-    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(1, -(-doc_count // group_docs))))
+    groups = max(1, -(-doc_count // group_docs))
+    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups))
     grouped = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.shiftleft(group, _GROUP_SHIFT))
-    longest_first = F.desc("length"), "doc_id", "start"
-    in_order = grouped.repartition("sequence_id").sortWithinPartitions("sequence_id", *longest_first)
+    # Groups are equally large, so dealing them out in turn is more even than hashing them again.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = grouped.repartitionById(tasks, group.cast("int"))
+    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
     return in_order.mapInArrow(partial(_place, capacity=capacity), StructType([*grouped.schema]).add("offset", "long"))
 
 
