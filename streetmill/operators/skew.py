@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetmill.operators.columns import hashable_columns, unused_name
 from streetmill.operators.sizing import has_small_input, input_bytes
+from streetmill.sources.scratch import materialize_counted, scratch_folder
 
 # The most rows of one key that go to one task: in general, and where each row meets many partners.
 LANE_ROWS = 100_000
@@ -26,14 +27,8 @@ MAX_LANES = 4_096
 
 _PROBES_PER_LANE = 40
 _LANES = "_lanes"
-_LANE = "_lane"
 
-_recent_probes: deque[tuple[tuple, pa.Table]] = deque(maxlen=16)
-
-
-def quoted(name: str) -> str:
-    """A column's name in a form that is not read as a path, whatever dots or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+_recent_probes: deque[tuple[tuple, DataFrame | None]] = deque(maxlen=16)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = None) -> DataFrame | None:
@@ -45,15 +40,16 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int | None = Non
         return None
     lane_rows = lane_rows or LANE_ROWS
     probes = min(lane_rows, _PROBES_PER_LANE)
-    probed = rows.select(*keys).sample(probes / lane_rows, seed=0)
+    probed = rows.select(*keys).sample(fraction=probes / lane_rows, seed=0)
     sizes = probed.groupBy(*keys).agg(F.ceil(F.count("*") / probes).alias(_LANES))
-    # Several joins of one query often ask about the same keys of the same table.
-    question = sizes.semanticHash(), input_bytes(rows), sizes.schema.json()
-    heaviest = next((answer for asked, answer in tuple(_recent_probes) if asked == question), None)
-    if heaviest is None:
-        heaviest = sizes.where(f"{_LANES} > 1").orderBy(F.desc(_LANES)).limit(MAX_HEAVY_KEYS).toArrow()
-        _recent_probes.append((question, heaviest))
-    return F.broadcast(rows.sparkSession.createDataFrame(heaviest, sizes.schema)) if len(heaviest) else None
+    # Several joins of one query often ask about the same keys of the same table. An answer lasts as long as its folder.
+    question = scratch_folder(rows.sparkSession), sizes.semanticHash(), input_bytes(rows), sizes.schema.json()
+    answers = dict(tuple(_recent_probes))
+    if question not in answers:
+        heaviest, count = materialize_counted(sizes.where(f"{_LANES} > 1").sort(F.desc(_LANES)).limit(MAX_HEAVY_KEYS))
+        answers[question] = F.broadcast(heaviest) if count else None
+        _recent_probes.append((question, answers[question]))
+    return answers[question]
 
 
 def salted_join(
@@ -69,20 +65,22 @@ def salted_join(
 
     The left rows of a heavy key are dealt over several lanes and its right rows are copied to each lane.
     Other keys are joined as usual. If ``left`` is costly to compute, ``sized_by`` names a cheaper table in
-    which the same keys are heavy.
+    which the same keys are heavy. The other columns may have any names and types.
     """
     on = list(on)
     heavy = heavy_keys(left if sized_by is None else sized_by, on, lane_rows)
     if heavy is None:
         return left.join(right, on, how)
-    lanes = F.least(F.coalesce(F.col(_LANES), F.lit(1)), F.lit(MAX_LANES))
+    width, lane = (unused_name(name, left, right) for name in (_LANES, "_lane"))
+    heavy = heavy.withColumnRenamed(_LANES, width)
+    lanes = F.least(F.coalesce(F.col(width), F.lit(1)), F.lit(MAX_LANES))
     # Rows with a null key match nothing, so they can take any lane without anything being copied for them.
     own_lanes = F.when(F.greatest(F.lit(False), *map(F.isnull, on)), MAX_LANES).otherwise(lanes)
     # Content and input split decide the lane: exact copies spread out, yet a task that runs again deals the same.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, left.columns)), own_lanes)
-    dealt = left.join(heavy, on, "left").withColumn(_LANE, lane)
-    copied = right.join(heavy, on, "left").withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop(_LANES).join(copied.drop(_LANES), [*on, _LANE], how).drop(_LANE)
+    draw = F.xxhash64(F.spark_partition_id(), *hashable_columns(left))
+    dealt = left.join(heavy, on, "left").withColumn(lane, F.when(own_lanes > 1, F.pmod(draw, own_lanes)).otherwise(0))
+    copied = right.join(heavy, on, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop(width).join(copied.drop(width), [*on, lane], how).drop(lane)
 
 
 def pairing_join(

@@ -46,9 +46,14 @@ def output_path(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{shared_folder(spark)}/streetmill-output/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder that is cleared away when the application ends, or the enclosing ``scratch_scope``."""
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that is cleared away when the application ends, or the enclosing ``scratch_scope``."""
-    return f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused path in the ``scratch_folder``."""
+    return f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager

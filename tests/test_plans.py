@@ -11,7 +11,7 @@ from streetmill.catalog import named_queries
 from streetmill.operators import sizing, skew
 from streetmill.operators.ordering import with_next, with_ordinal, with_running_totals
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize_counted
+from streetmill.sources.scratch import materialize_counted, scratch_scope
 from tests.support import assert_same_rows, settings
 
 QUERIES = named_queries()
@@ -89,6 +89,22 @@ def test_a_salted_join_spreads_even_exact_copies_and_null_keys(spark, lopsided,
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
 
+def test_a_salted_join_carries_columns_of_any_name_and_type(spark, lopsided):
+    foreign = ["array(map('step', step)) AS `a.b`", "parse_json('1') AS json", "'left' AS _lane"]
+    names = spark.range(-1, 1000).selectExpr("id AS key", "'right' AS _LANES")
+    joined = salted_join(lopsided.selectExpr("*", *foreign), names, ["key"])
+    assert joined.columns == ["key", "step", "a.b", "json", "_lane", "_LANES"] and largest_share(joined) < 0.25
+    assert joined.where("`a.b`[0].step = step AND _lane = 'left' AND _LANES = 'right'").count() == 30_000
+
+
+def test_heavy_keys_are_probed_once_and_again_when_their_folder_is_gone(spark, lopsided):
+    for _ in range(2):
+        with scratch_scope(spark):
+            heavy = skew.heavy_keys(lopsided, ["key"])
+            assert skew.heavy_keys(lopsided, ["key"]) is heavy
+            assert [row.key for row in heavy.collect()] == [-1]
+
+
 def test_successors_in_a_heavy_group_are_found_by_many_tasks(lopsided):
     followed = with_next(lopsided, ["key"], ["step"], ["step"])
     heavy = followed.where("key = -1").selectExpr("step", "next.step AS next_step")
