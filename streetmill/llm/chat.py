@@ -82,14 +82,12 @@ def format_conversations(
     then by role and text; repeated rows are turns of their own. A new window starts every ``section_turns`` turns,
     so that a conversation of any length is spread over many tasks.
 
-    Other columns are ignored, and an empty table gives no windows.
+    Bytes that are no UTF-8 become U+FFFD. Other columns are ignored, and an empty table gives no windows.
     """
     if not 0 <= budget.history_turns <= section_turns:
         raise ValueError("history_turns must be between 0 and section_turns")
-    turns = turns.selectExpr(
-        "CAST(conv_id AS BIGINT)",
-        "struct(turn IS NULL AS is_last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
-    )
+    said = ", ".join(f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
+    turns = turns.selectExpr("CAST(conv_id AS BIGINT)", f"struct(turn IS NULL AS is_last, turn, {said}) AS turn")
     shared, schema = share_vocabulary(turns.sparkSession, vocabulary), StructType.fromDDL(_WINDOWS)
     cut = partial(_format_sections, vocabulary=shared, budget=budget, schema=to_arrow_schema(schema))
     return _sections(turns, section_turns, budget.history_turns).mapInArrow(cut, schema)

@@ -8,20 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetmill.operators.columns import unused_name
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize, materialize_counted
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the table's own columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The table with all its columns and a ``key`` that identifies each row.
 
@@ -32,7 +25,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated, count = materialize_counted(rows.groupBy(key).count().where("count > 1").select(key))
     if not count:
         return rows
-    repeated = broadcast_if_few(repeated.toDF(unused_name(rows, "repeated")), count)
+    repeated = broadcast_if_few(repeated.toDF(unused_name("repeated", rows)), count)
     is_repeated = F.col(key) == F.col(repeated.columns[0])
     greatest = F.max_by(F.struct("*"), F.struct(content)).alias("row")
     chosen = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(greatest).select("row.*")
@@ -41,7 +34,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def without_documents(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """The documents that a one-column table does not list. If it is short, their texts are not shuffled."""
-    listed, count = materialize_counted(doc_ids.toDF(unused_name(docs, "listed")))
+    listed, count = materialize_counted(doc_ids.toDF(unused_name("listed", docs)))
     return docs.join(broadcast_if_few(listed, count), F.col("doc_id") == F.col(listed.columns[0]), "left_anti")
 
 

@@ -5,7 +5,8 @@ of every benchmark item in it. The corpus is never shuffled. The benchmark is br
 with one pass over the corpus per block.
 
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z in lower case. Null and empty
-texts have no words, on either side. Documents are identified as ``corpus.one_row_per_id`` describes.
+texts have no words, on either side. Words are compared as bytes, so texts need not be valid UTF-8. Documents are
+identified as ``corpus.one_row_per_id`` describes.
 """
 
 from __future__ import annotations
@@ -104,9 +105,9 @@ def _covered_length(spans: Column) -> Column:
 class _Items:
     """One block of the benchmark as word ids, with the number of words that each suffix has."""
 
-    def __init__(self, block: list[tuple[str | None, str]]):
+    def __init__(self, block: list[tuple[str | None, bytes]]):
         self.ids = pa.array([item_id for item_id, _ in block], pa.string())
-        words = Words.of(pa.array([text for _, text in block], pa.string()), _WORDS)
+        words = Words.of(pa.array([text for _, text in block], pa.binary()), _WORDS)
         encoded = words.column().dictionary_encode()
         self.vocabulary, self.symbols, self.bounds = encoded.dictionary, encoded.indices.to_numpy(), words.bounds
         self.item_of = np.repeat(np.arange(len(block)), np.diff(self.bounds))
@@ -156,12 +157,12 @@ def _search(
     return reduce(DataFrame.unionByName, reports)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """At least one list of items. Each holds one item or stays within ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
+    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text)").distinct()
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
-        item_bytes = len(f"{item_id}{text}".encode())
+        item_bytes = len(str(item_id).encode()) + len(text)
         if block and size + item_bytes > block_bytes:
             yield block
             block, size = [], 0

@@ -5,6 +5,7 @@ automaton accepts. The number of phrases, weighted by what it costs to name one
 divided by the document's length, estimates their cross entropy. The language with the least wins.
 
 Texts are compared in UTF-8 and lower case, with each run of ASCII characters other than letters as one space.
+Bytes that are no UTF-8 are read as U+FFFD, which is no letter; the rows themselves keep them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetmill.llm import arrays, suffix_automaton
-from streetmill.llm.corpus import unused_name
 from streetmill.llm.suffix_automaton import SuffixAutomaton
 from streetmill.llm.texts import Bytes, Words, word_rule
+from streetmill.operators.columns import unused_name
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -55,7 +56,7 @@ def learn_languages(
     )
     budget = max(1, min(sample_bytes, total_bytes // max(1, counts["languages"])))
     sample = usable.join(broadcast_if_few(drawn, counts["count"]), ["lang", "draw"])
-    sample = sample.select("lang", "place", F.substring("text", 1, budget).alias("text")).distinct()
+    sample = sample.select("lang", "place", F.substring(F.make_valid_utf8("text"), 1, budget).alias("text")).distinct()
 
     def build(rows: pa.Table) -> pa.Table:
         text = _normalised(rows.sort_by("place")["text"].combine_chunks()).data[:budget]
@@ -76,7 +77,7 @@ def identify_languages(docs: DataFrame, model: pa.Table) -> DataFrame:
 
     Repeated rows are each classified, texts may have any length, and an empty table stays empty.
     """
-    guess = unused_name(docs, "guess")
+    guess = unused_name("guess", docs)
     guessed = docs.withColumn(guess, _guess(docs.sparkSession, model))
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)
 
@@ -87,7 +88,7 @@ def keep_identified(docs: DataFrame, model: pa.Table, *, max_bits: float = _BYTE
     By default that means better than plain bytes do, which rejects gibberish and unknown scripts along with ``und``.
     A text that two languages fit equally well stays, and its first phrase is free, so that a short one can too.
     """
-    guess = unused_name(docs, "guess")
+    guess = unused_name("guess", docs)
     guessed = docs.withColumn(guess, _guess(docs.sparkSession, model))
     return guessed.where(F.col(guess).bits < max_bits).drop(guess)
 
@@ -111,7 +112,7 @@ def _guess(spark: SparkSession, model: pa.Table) -> Column:
             for rows in arrays.slices_by_size(texts, _BATCH_BYTES):
                 yield _classify(texts[rows], shared.value)
 
-    return F.arrow_udf(of_batches, "lang_pred string, score double, bits double")("text")
+    return F.arrow_udf(of_batches, "lang_pred string, score double, bits double")(F.make_valid_utf8("text"))
 
 
 def _normalised(texts: pa.Array) -> Bytes:

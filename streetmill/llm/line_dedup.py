@@ -6,12 +6,13 @@ A null site is no site: its documents add nothing to a line's spread, but lose b
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.llm.corpus import unused_name
-from streetmill.llm.texts import WHITESPACE
 from streetmill.operators import sizing
+from streetmill.operators.columns import unused_name
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted
 
@@ -34,7 +35,7 @@ def remove_boilerplate(
     boilerplate = _with_line_in(lines, widespread_lines(lines, min_sites, sketch_bits).select("line"))
     doomed = boilerplate.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
-    cut = unused_name(docs, "cut")
+    cut = unused_name("cut", docs)
     doomed = materialize(doomed.select(F.struct("*").alias(cut)))
     marked = docs.join(doomed, _document() == F.col(cut).document, "left")
     is_untouched = F.col(cut).isNull()
@@ -64,7 +65,7 @@ def _document() -> Column:
 
 
 def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITESPACE.decode()))
+    return F.btrim(text, F.lit(string.whitespace))
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:

@@ -42,7 +42,7 @@ def cut_documents(
 
     A piece has ``doc_id``, the number of ids before it as ``start``, its ``length``, the document's ``doc_tokens``
     and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the end
-    id. Documents are identified as ``corpus.one_row_per_id`` describes.
+    id. Bytes that are no UTF-8 are read as U+FFFD. Documents are identified as ``corpus.one_row_per_id`` describes.
 
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """

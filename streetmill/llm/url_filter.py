@@ -12,8 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetmill.llm.corpus import unused_name
 from streetmill.operators import sizing
+from streetmill.operators.columns import unused_name
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_measured
 
@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
     rule = F.concat("host", "path").alias("rule")
     winner = F.max_by(F.struct(rule, "verdict"), F.struct(F.length(rule), F.length("host")))
 
-    location, judged = unused_name(pages, "location"), unused_name(pages, "judged")
+    location, judged = unused_name("location", pages), unused_name("judged", pages)
     winners = materialize(confirmed.groupBy("location").agg(winner).toDF(location, judged))
     keyed = located.withColumn(location, _location())
     joined = _join(keyed, winners, location, "left", sizing.has_small_input(winners))
