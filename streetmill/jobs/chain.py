@@ -7,7 +7,6 @@ in, and a changed extract or changed rules make all stages run again.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,12 @@ from streetmill.jobs.load import load_csv_files
 from streetmill.plans.report import full_report
 from streetmill.sources.files import list_files
 from streetmill.sources.scratch import output_path
+from streetmill.sources.stages import fingerprint, run_stage
 from streetmill.sources.store import TableStore, publish_table
 from streetmill.sources.tables import Tables, table_path
-from streetmill.sources.versions import current_folder, latest_version
+from streetmill.sources.versions import current_folder
 from streetmill.sources.xml_split import split_extract
 
-log = logging.getLogger(__name__)
-
 
 def run_chain(
     read_fragments: Callable[[], DataFrame],
@@ -56,28 +54,12 @@ def run_chain(
         answers = full_report(Tables(spark, tables), anonymous_as_user=is_legacy)
         TableStore(spark, report).commit({"report": answers}, origin=origin)
 
-    made = _run_stage(spark, csv, export, f"{_fingerprint(input_files)} {_fingerprint(name_fixes)} {rules!r}")
-    made = _run_stage(spark, tables, load, made)
-    _run_stage(spark, report, answer, made)
+    made = run_stage(spark, csv, export, f"{fingerprint(input_files)} {fingerprint(name_fixes)} {rules!r}")
+    made = run_stage(spark, tables, load, made)
+    run_stage(spark, report, answer, made)
     return TableStore(spark, report).read("report")
 
 
-def _run_stage(spark: SparkSession, output: str, run: Callable[[str], None], origin: str) -> str:
-    """Run a stage unless its result is up to date, and return that result's identity."""
-    published = latest_version(spark, output)
-    if published and published.notes.get("origin") == origin:
-        log.info("%s is up to date", output)
-        return published.name
-    run(origin)
-    return latest_version(spark, output).name
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a table's content that does not depend on row order."""
-    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
-    return f"{count}:{digest}"
-
-
 def files_to_report(
     spark: SparkSession, source: str, output: str, name_fixes: DataFrame, rules: CleaningRules = STANDARD
 ) -> DataFrame:
