@@ -9,18 +9,24 @@ ids, and identify documents as ``streetmill.llm.corpus.one_row_per_id`` describe
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.llm.corpus import settle
+from streetmill.llm.corpus import freeing_shuffles, settle
 from streetmill.llm.decontamination import remove_contaminated
 from streetmill.llm.language_id import keep_identified, learn_languages
 from streetmill.llm.line_dedup import remove_boilerplate
 from streetmill.llm.packing import pack_documents, to_sequences
 from streetmill.llm.queries import read_table
 from streetmill.llm.simhash import remove_near_duplicates
+from streetmill.sources.files import list_files
+from streetmill.sources.scratch import scratch_scope
+from streetmill.sources.stages import fingerprint, run_stage
 from streetmill.sources.store import TableStore
+from streetmill.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +66,9 @@ STAGES = [
     ("packing", pack),
 ]
 
+# The table of the source folder that enters the pipeline at a stage.
+_INPUTS = {"language_id": "documents", "benchmark_decontamination": "benchmark"}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
@@ -69,15 +78,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Publish each stage's result in ``output/stages``, and the padded ``sequences`` in ``output``. Returns them all.
+
+    Results that are up to date are kept. So a run that was stopped resumes at the stage it was in, and a new
+    benchmark costs only decontamination and what follows it. A stage's intermediate tables go as soon as it ends.
+    """
+    rows, origin, results = read_table(spark, source, "documents"), "", {}
+    for name, stage in STAGES:
+        if name in _INPUTS:
+            origin += " " + fingerprint(list_files(spark, table_path(source, _INPUTS[name])))
+        rows, origin = _up_to_date(spark, f"{output}/stages/{name}", name, partial(stage, spark, rows, source), origin)
+        results[name] = rows
+    results["sequences"], _ = _up_to_date(spark, output, "sequences", partial(to_sequences, rows), origin)
+    return results
+
+
+def _up_to_date(
+    spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame], origin: str
+) -> tuple[DataFrame, str]:
+    """The published table that was made from ``origin``, computed now if there is none, and its identity."""
+
+    def write(origin: str) -> None:
+        with scratch_scope(spark):
+            rows = compute()
+            with freeing_shuffles(spark):
+                TableStore(spark, folder).commit({name: rows}, origin=origin)
+
+    identity = run_stage(spark, folder, write, origin)
+    return TableStore(spark, folder).read(name), identity
+
+
 def main(arguments: list[str] | None = None) -> None:
-    """Run the stages and publish the padded sequences as the table ``sequences``."""
+    """Bring an output folder up to date, and print how many rows each stage left and where the sequences lie."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="the folder to publish to")
+    parser.add_argument("output", help="the folder to publish to; name it again to resume a run")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    store = TableStore(spark, options.output).commit({"sequences": to_sequences(run(spark, options.source))})
-    print(store.version.folder)
+    for name, rows in publish(spark, options.source, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+    print(TableStore(spark, options.output).version.folder)
 
 
 if __name__ == "__main__":

@@ -40,12 +40,13 @@ def without_documents(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk that their shuffles took on the executors."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query of a block give up its shuffle files as soon as it ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from streetmill.sources.scratch import materialize
 from streetmill.sources.store import TableStore
@@ -44,6 +46,37 @@ def test_empty_tables(spark, tmp_path):
     assert TableStore(spark, str(tmp_path / "out")).read("sequences").collect() == []
 
 
+def test_a_stopped_run_resumes_and_a_new_benchmark_spares_the_early_stages(spark, tmp_path, monkeypatch):
+    rng, source, output, started = random.Random(0), str(tmp_path), str(tmp_path / "out"), []
+    texts = [speak(rng, "ka", 80) for _ in range(3)]
+    rows = [(doc_id, text, "ka", "site", len(text)) for doc_id, text in enumerate(texts)]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [])
+
+    def watched(name, stage):
+        def run(*arguments):
+            started.append(name)
+            if started.count("packing") == 1:
+                raise OSError("made-up loss of the cluster")
+            return stage(*arguments)
+
+        return name, run
+
+    def packed_ids():
+        sequences = corpus_pipeline.publish(spark, source, output)["sequences"].collect()
+        return sorted(piece.doc_id for sequence in sequences for piece in sequence.pieces)
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(OSError):
+        packed_ids()
+    assert started == names and "sequences" not in TableStore(spark, output)
+    assert packed_ids() == packed_ids() == [0, 1, 2] and started == [*names, "packing"]
+
+    write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, texts[1])])
+    assert packed_ids() == [0, 2] and started == [*names, "packing", *names[-2:]]
+
+
 def test_the_sample_ends_up_without_copies_or_benchmark_text(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     identified, _, _, clean, packed = stage_results(spark, docs, sample_dir)
