@@ -60,16 +60,22 @@ def _merge_share(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     vertices, index = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
     by_priority = np.argsort(_scrambled(vertices, seed))
     a, b = np.argsort(by_priority)[index].reshape(-1, 2).T
-    parent = np.arange(len(vertices))
-    # Each sweep hooks every root onto its first-ranked neighbour, then points all vertices straight at their root.
+    parent = merged_roots(np.arange(len(vertices)), a, b)
+    vertices = vertices[by_priority]
+    yield pa.record_batch({"vertex": vertices, "label": vertices[parent]})
+
+
+def merged_roots(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each vertex's smallest connected vertex, given that ``parent`` so far and more edges from ``a`` to ``b``."""
+    parent, a, b = parent.copy(), parent[a], parent[b]
+    # Each sweep hooks every root onto its smallest neighbour, then points all vertices straight at their root.
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while ((grandparent := parent[parent]) != parent).any():
             parent = grandparent
         a, b = parent[a], parent[b]
-    vertices = vertices[by_priority]
-    yield pa.record_batch({"vertex": vertices, "label": vertices[parent]})
+    return parent
 
 
 def _scrambled(vertices: np.ndarray, seed: int) -> np.ndarray:
