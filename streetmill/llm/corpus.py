@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.operators.columns import unused_name
+from streetmill.operators.columns import hashable_columns, unused_name
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize, materialize_counted
 
@@ -18,8 +18,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The table with all its columns and a ``key`` that identifies each row.
 
-    Of rows that share a key, the one with the greatest ``content`` stands for all. Rows without a key cannot
-    be named in any result and are left out. Only the keys, and the rows that repeat one, are shuffled.
+    Of rows that share a key, the one with the greatest ``content`` stands for all; the other columns break ties from
+    left to right, so the order of the rows never matters. Rows without a key cannot be named in any result and are
+    left out. Only the keys, and the rows that repeat one, are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated, count = materialize_counted(rows.groupBy(key).count().where("count > 1").select(key))
@@ -27,15 +28,17 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return rows
     repeated = broadcast_if_few(repeated.toDF(unused_name("repeated", rows)), count)
     is_repeated = F.col(key) == F.col(repeated.columns[0])
-    greatest = F.max_by(F.struct("*"), F.struct(content)).alias("row")
+    # Maps and variants have no order, but their JSON text has.
+    rank = F.struct(content, *hashable_columns(rows.drop(content)), F.to_json(F.struct("*").dropFields(content)))
+    greatest = F.max_by(F.struct("*"), rank).alias("row")
     chosen = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(greatest).select("row.*")
     return rows.join(repeated, is_repeated, "left_anti").union(chosen)
 
 
-def without_documents(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+def without_documents(docs: DataFrame, doc_ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that a one-column table does not list. If it is short, their texts are not shuffled."""
     listed, count = materialize_counted(doc_ids.toDF(unused_name("listed", docs)))
-    return docs.join(broadcast_if_few(listed, count), F.col("doc_id") == F.col(listed.columns[0]), "left_anti")
+    return docs.join(broadcast_if_few(listed, count), F.col(key) == F.col(listed.columns[0]), "left_anti")
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from streetmill.llm import arrays
 from streetmill.llm.corpus import one_row_per_id
 from streetmill.llm.cross_polytope import CrossPolytopes
+from streetmill.llm.vectors import Vectors, has_direction
 from streetmill.operators.sizing import broadcast_if_few, spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -90,34 +90,12 @@ def nearest_neighbours(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
-    is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-
-
-@dataclass(frozen=True)
-class _Vectors:
-    """Embeddings as rows of doubles. Each is scaled by a power of two, which avoids overflow and changes no cosine."""
-
-    values: np.ndarray
-    norms: np.ndarray
-
-    @classmethod
-    def of(cls, embeddings: pa.Array, dimension: int) -> _Vectors:
-        values = np.zeros((len(embeddings), dimension))
-        values[np.arange(dimension) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        return cls(values, np.sqrt(np.einsum("vd,vd->v", values, values)))
-
-    def units(self) -> np.ndarray:
-        return self.values / self.norms[:, None]
-
-    def __getitem__(self, rows: slice | np.ndarray) -> _Vectors:
-        return _Vectors(self.values[rows], self.norms[rows])
+    return rows.where(has_direction("embedding"))
 
 
 def _buckets(hashes: CrossPolytopes, probes: int) -> Column:
     def of_batch(embeddings: pa.Array) -> pa.Array:
-        buckets = hashes.buckets(_Vectors.of(embeddings, hashes.dimension).units(), probes)
+        buckets = hashes.buckets(Vectors.of(embeddings, hashes.dimension).units(), probes)
         return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * buckets.shape[1], buckets.ravel())
 
     return F.arrow_udf(of_batch, "array<bigint>")("embedding")
@@ -129,12 +107,12 @@ def _fit_probes(hashes: CrossPolytopes, sample: pa.Table, index: DataFrame, k: i
         return 1
     sample = sample.sort_by("vec_id")
     query_ids = sample["vec_id"].to_numpy()
-    queries = _Vectors.of(sample["embedding"].combine_chunks(), hashes.dimension)
+    queries = Vectors.of(sample["embedding"].combine_chunks(), hashes.dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[_Scores]:
         for batch in filter(len, batches):
             batch = batch.sort_by("vec_id")
-            block = _Vectors.of(batch["embedding"], hashes.dimension)
+            block = Vectors.of(batch["embedding"], hashes.dimension)
             yield from _score(query_ids, queries, batch["vec_id"].to_numpy(), block, k + 1)
 
     scored = index.drop("buckets").mapInArrow(lambda batches: _keep_best(scan(batches), k + 1), _SCORED)
@@ -178,7 +156,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, count: int) -> It
         for batch in batches:
             keys = np.array([batch[name] for name in _BLOCK])
             ids, is_query = batch["vec_id"].to_numpy(), np.asarray(batch["is_query"])
-            vectors = _Vectors.of(batch["embedding"], dimension)
+            vectors = Vectors.of(batch["embedding"], dimension)
             for first, end in pairwise([*np.flatnonzero(arrays.run_starts(*keys, is_query)), len(batch)]):
                 if current != (current := keys[:, first].tolist()):
                     held = []
@@ -186,18 +164,18 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, count: int) -> It
                     held.append((ids[first:end], vectors.values[first:end], vectors.norms[first:end]))
                 elif held:
                     block_ids, *block = map(np.concatenate, zip(*held))
-                    yield from _score(ids[first:end], vectors[first:end], block_ids, _Vectors(*block), count)
+                    yield from _score(ids[first:end], vectors[first:end], block_ids, Vectors(*block), count)
 
     return _keep_best(scan(), count)
 
 
 def _score(
-    query_ids: np.ndarray, queries: _Vectors, block_ids: np.ndarray, block: _Vectors, count: int
+    query_ids: np.ndarray, queries: Vectors, block_ids: np.ndarray, block: Vectors, count: int
 ) -> Iterator[_Scores]:
-    """Each query's best in a block that is ordered by id. Unlike a matrix product, this rounds alike in every block."""
+    """Each query's best in a block that is ordered by id."""
     step = max(1, _MAX_SCORES // len(block_ids))
     for rows in (slice(first, first + step) for first in range(0, len(query_ids), step)):
-        scores = np.einsum("qd,vd->qv", queries.values[rows], block.values) / np.outer(queries.norms[rows], block.norms)
+        scores = queries[rows].cosines(block)
         best = np.argsort(-scores, kind="stable")[:, :count]
         asking = np.repeat(query_ids[rows], best.shape[1])
         yield asking, block_ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()

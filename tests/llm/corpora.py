@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 ODD_TEXTS = [None, "", " \t\n", "1 + 2", "É", "one", "One\u00a0two\x0bTHREE\x00four", "日本語 の 文", "a\r\nb\n", "😀 ok"]
 
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING_NAMES = "anchor count cut document guess judged length line listed location repeated row site a.b".split()
+CLASHING_NAMES = """
+    anchor content copies count cut document draw example group guess judged length line listed location ordinal
+    repeated row site tile a.b
+""".split()
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
