@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetmill.llm.clustering import cluster_vectors
 from streetmill.llm.decontamination import find_contamination
+from streetmill.llm.embedding_dedup import similar_vector_groups
+from streetmill.llm.infilling import fill_in_middle, restore_texts
 from streetmill.llm.language_id import identify_languages, learn_languages
 from streetmill.llm.line_dedup import remove_boilerplate
 from streetmill.llm.neighbours import nearest_neighbours
@@ -18,6 +21,7 @@ from streetmill.llm.simhash import near_duplicate_groups
 from streetmill.llm.substring_dedup import remove_repeated_words
 from streetmill.llm.suffix_dedup import remove_repeated_bytes
 from streetmill.llm.url_filter import judge_urls
+from streetmill.operators.sizing import broadcast_if_small
 from streetmill.sources.tables import table_path
 
 # The verdict, host and path of each rule.
@@ -106,5 +110,38 @@ def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a run of its lines moved to the end, and the text that this example gives back."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return restore_texts(examples.drop("text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to those of its label at a cosine of 0.98 or more, and the first one they lead to."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding after ten rounds of k-means, and how tight the clusters are."""
+    members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    inertia = clusters.agg(F.try_sum("inertia")).first()[0]
+    return members.join(broadcast_if_small(clusters), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
