@@ -1,47 +1,114 @@
-"""A fixed copy of a large table, filed by id, so that looking up a few ids reads only a few files."""
+"""A fixed copy of a large table, sorted by id, so that looking up some ids reads little more than their rows.
+
+Fences at two levels tell where an id can lie. The table ``fences`` has the first and last id of every file, and picks
+the files to open; no other is even listed. Ranges of ids are then pushed into the scan of those files, which skips
+each small row group that Parquet's own minima and maxima rule out.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streetmill.operators.columns import hashable_columns
 from streetmill.operators.sizing import rows_for_keys
-from streetmill.sources.versions import latest_version, new_version
+from streetmill.sources.versions import Version, latest_version, new_version
+
+FILE_ROWS = 2_000_000
+GROUP_ROWS = 2_048
+
+# Ids are summed up in at most this many spans to pick the files, and in at most this many ranges to filter them.
+MAX_SPANS = 100_000
+MAX_RANGES = 4_096
 
-BUCKET_ROWS = 500_000
+_RANGES_PER_SCAN = 256
+_FENCES = "file string, first bigint, last bigint, row_count bigint"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """One subfolder of about ``BUCKET_ROWS`` rows per hash bucket of ``id``."""
+    """The rows under ``folder``. One ``id`` may have any number of them, which then fill several files."""
 
+    spark: SparkSession
     folder: str
-    buckets: int
     schema: StructType
 
     @classmethod
     def open(cls, root: str, rows: DataFrame) -> Lookup:
         """The copy under ``root``, which is first written from ``rows`` if there is none."""
-        spark = rows.sparkSession
-        version = latest_version(spark, root)
+        version = latest_version(rows.sparkSession, root)
         if version is None:
-            with new_version(spark, root) as version:
-                buckets = version.notes["buckets"] = rows.count() // BUCKET_ROWS + 1
-                # A row without an id matches nothing, and makes sure that each bucket has its folder.
-                blanks = spark.range(0, buckets, numPartitions=1).toDF("bucket")
-                filed = rows.withColumn("bucket", _bucket(buckets)).unionByName(blanks, allowMissingColumns=True)
-                filed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version.folder)
-        return cls(version.folder, version.notes["buckets"], rows.schema)
+            with new_version(rows.sparkSession, root) as version:
+                cls.write(rows, version, "by_id")
+        return cls.of(rows.sparkSession, version, "by_id")
+
+    @classmethod
+    def of(cls, spark: SparkSession, version: Version, name: str) -> Lookup:
+        return cls(spark, f"{version.folder}/{name}", StructType.fromJson(version.notes["lookups"][name]))
+
+    @staticmethod
+    def write(rows: DataFrame, version: Version, name: str) -> None:
+        """Add a sorted copy of some rows to a version that is being written. Rows without an id are left out."""
+        folder = f"{version.folder}/{name}"
+        salt = F.xxhash64(F.spark_partition_id(), *hashable_columns(rows))
+        salted = rows.dropna(subset="id").withColumn("_salt", salt)
+        in_order = salted.repartitionByRange("id", "_salt").drop("_salt").sortWithinPartitions("id")
+        sizes = {"maxRecordsPerFile": FILE_ROWS, "parquet.block.row.count.limit": GROUP_ROWS}
+        in_order.write.options(**sizes).parquet(f"{folder}/rows")
+        written = rows.sparkSession.read.schema("id bigint").parquet(f"{folder}/rows")
+        fences = written.groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*"))
+        fences.toDF(*StructType.fromDDL(_FENCES).names).write.parquet(f"{folder}/fences")
+        version.notes.setdefault("lookups", {})[name] = rows.schema.jsonValue()
 
     def rows_for(self, ids: DataFrame) -> DataFrame:
-        """The rows whose ``id`` a table lists. No other bucket than theirs is even listed."""
-        count, touched = ids.agg(F.count("*"), F.collect_set(_bucket(self.buckets))).first()
-        folders = (f"{self.folder}/bucket={bucket}" for bucket in touched or [0])
-        return rows_for_keys(ids.sparkSession.read.schema(self.schema).parquet(*folders), ids.select("id"), count)
+        """The rows whose ``id`` a table lists. Any number of ids may be asked for; fewer only read less."""
+        firsts, lasts, count = _spans_of(ids)
+        names, file_firsts, file_lasts, row_counts = (column.to_numpy() for column in self._fences.columns)
+        is_touched = np.searchsorted(lasts, file_firsts) < np.searchsorted(firsts, file_lasts, side="right")
+        # More ranges than a fraction of the row groups could not spare many of them.
+        ranges = _covering(firsts, lasts, min(MAX_RANGES, 1 + row_counts[is_touched].sum() // (4 * GROUP_ROWS)))
+        # A row group is a single page per column, so the indexes of its pages would only cost more reads.
+        reader = self.spark.read.schema(self.schema).option("parquet.filter.columnindex.enabled", False)
+        scans = [self.spark.createDataFrame([], self.schema).limit(0)]
+        for some in (ranges[at : at + _RANGES_PER_SCAN] for at in range(0, len(ranges), _RANGES_PER_SCAN)):
+            own = names[is_touched & (file_firsts <= some[-1][1]) & (file_lasts >= some[0][0])]
+            if len(own):
+                scans.append(reader.parquet(*(f"{self.folder}/rows/{name}" for name in own)).where(_in_any(some)))
+        return rows_for_keys(reduce(DataFrame.union, scans), ids.select("id"), count)
+
+    @cached_property
+    def _fences(self) -> pa.Table:
+        """One row per file, which is what Spark's own listing of a table would hold."""
+        return self.spark.read.schema(_FENCES).parquet(f"{self.folder}/fences").toArrow()
+
+
+def _spans_of(ids: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The first and last id of some ordered spans that hold all ids, one each if they are few, and their number."""
+    for shift in range(0, 64, 8):
+        grouped = ids.dropna(subset="id").groupBy(F.shiftright("id", shift).alias("span"))
+        spans = grouped.agg(F.min("id"), F.max("id"), F.count("*")).limit(MAX_SPANS + 1).toArrow()
+        if len(spans) <= MAX_SPANS:
+            break
+    _, firsts, lasts, counts = (column.to_numpy() for column in spans.sort_by("span").columns)
+    return firsts, lasts, counts.sum()
+
+
+def _covering(firsts: np.ndarray, lasts: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """At most so many ranges that cover the spans and leave out the widest gaps between them."""
+    gaps = (firsts[1:] - lasts[:-1]).astype(np.uint64)
+    widest = np.argsort(gaps)[::-1][: most - 1]
+    ends = np.sort(widest[gaps[widest] > 1])
+    return list(zip([*firsts[:1], *firsts[ends + 1]], [*lasts[ends], *lasts[-1:]]))
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets))
+def _in_any(ranges: list[tuple[int, int]]) -> str:
+    """A condition that Parquet can check against its statistics, nested evenly so that it is never deep."""
+    if len(ranges) == 1:
+        return "id >= {}L AND id <= {}L".format(*ranges[0])
+    return f"({_in_any(ranges[: len(ranges) // 2])}) OR ({_in_any(ranges[len(ranges) // 2 :])})"

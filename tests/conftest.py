@@ -7,7 +7,10 @@ from streetmill.model import SCHEMAS
 from streetmill.operators import shaping, sizing, skew
 from streetmill.sources import lookup
 from tests.odd_map import odd_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
+
+# Left to itself Spark would broadcast or coalesce tables this small, and hide how their rows are dealt out.
+PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +66,16 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(shaping, "MAX_INLINE_FIXES", 1)
-    monkeypatch.setattr(lookup, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(lookup, "FILE_ROWS", 50)
+    monkeypatch.setattr(lookup, "GROUP_ROWS", 10)
     monkeypatch.setattr(skew, "LANE_ROWS", 6)
     monkeypatch.setattr(skew, "PAIRING_LANE_ROWS", 2)
+
+
+@pytest.fixture
+def lopsided(spark, monkeypatch):
+    """Rows of which one key holds a third."""
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "LANE_ROWS", 200)
+    with settings(spark, PLAIN_SHUFFLES):
+        yield spark.range(0, 30_000, numPartitions=40).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS step")

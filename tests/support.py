@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,6 +105,12 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def side_by_side(check: Callable[[str], None], names: Iterable[str]) -> dict[str, Future]:
     """Run a check for many queries in threads, and return the finished outcomes."""
     with ThreadPoolExecutor(6) as pool:

@@ -82,7 +82,7 @@ def test_a_streamed_copy_equals_one_updated_in_a_single_step(spark, odd_dir, tmp
 
 
 def test_ten_ids_are_looked_up_in_a_bounded_part_of_the_nodes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookup, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(lookup, "FILE_ROWS", 100)
     nodes = lookup.Lookup.open(str(tmp_path), spark.range(10_000).selectExpr("id", "-id AS version_no"))
     found = nodes.rows_for(spark.range(10))
     assert_same_rows(found, [(id, -id) for id in range(10)])
