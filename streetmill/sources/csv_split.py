@@ -1,61 +1,117 @@
 """Cutting a huge CSV file whose fields may hold line breaks into files that one task each can read.
 
-A line begins a record if an even number of quotes came before it. The parts hold the same bytes as the whole, each
-under its header, and go to the same parser, so cutting changes nothing but the number of tasks.
+At the start of a line the parser is either between records or inside a quoted field, and a task cannot know which.
+So each block is summed up as a transition: for either state, which record it leaves open. Composing these from the
+start of the file gives the true state at every block. A second pass then writes each block's whole records where
+they are, and only the records that straddle two blocks are shuffled.
+
+Quotes count as they do for Spark's parser, not only as RFC 4180 allows: one that does not begin a field, as in
+``5" pipe``, is plain text, and so is the rest of a field after its closing quote. The parts hold the file's own lines,
+each under its header, and go to the same parser, so cutting changes nothing but the number of tasks.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.text import matches
+from streetmill.operators.ordering import PLACE_BITS
 from streetmill.sources.scratch import scratch_path
 
-_QUOTED = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_QUOTED}"|[^",\r]*+)'
-# Whole fields, and then either the end of the record or a quoted field that goes on in the next line.
-_LINE = f"(?:{_FIELD},)*+(?:{_FIELD}\r?|{_QUOTED})"
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+
+_HEADER_LINES = 100
+# Line numbers before and after all those of a block.
+_BEFORE, _AFTER = -1, 2**63 - 1
 
 
 def split_on_records(spark: SparkSession, file: str) -> str:
-    """The path of a folder with one part per block of the file.
+    """The path of a folder with about one part per block of the file.
 
-    If the file quotes in a way that RFC 4180 does not allow, or one record fills a whole block, quotes cannot tell
-    where to cut. The file's own path is returned then.
+    The file's own path is returned, before anything is written, if it has no header to repeat, if its lines end in a
+    bare carriage return, or if it ends inside a quoted field.
     """
-    text = spark.read.text(file, lineSep="\n")
-    header = text.first().value
-    lines = text.selectExpr(
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    blocks, quotes = zip(*sorted(lines.groupBy("block").agg(F.sum("quotes")).collect()))
-    rows = zip(blocks, range(len(blocks)), accumulate(quotes, initial=0))
-    origins = F.broadcast(spark.createDataFrame(rows, "block bigint, block_no int, quotes_before bigint"))
-
-    so_far = Window.partitionBy("block").orderBy("line_no")
-    opens = (F.col("quotes_before") + F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    # Lines before a block's first record end the last record of the block before.
-    part = F.col("block_no") - (~F.max("opens").over(so_far)).cast("int")
-    is_strict = matches(F.when(F.col("opens"), F.col("value")).otherwise(F.concat(F.lit('"'), "value")), _LINE)
-    own_block = F.when(F.col("opens"), F.col("block_no"))
-    is_sound = F.bool_and(is_strict) & (F.size(F.collect_set(own_block)) == len(blocks))
-    seen, folder = Observation(), scratch_path(spark)
-    placed = lines.join(origins, "block").withColumn("opens", opens).withColumn("part", part)
-    headers = spark.range(1, len(blocks)).select(F.col("id").cast("int"), F.lit(-1), F.lit(0), F.lit(header))
-    (
-        placed.observe(seen, is_sound.alias("is_sound"))
-        .select("part", "block_no", "line_no", "value")
-        .union(headers)
-        .repartitionById(len(blocks), "part")
-        .sortWithinPartitions("block_no", "line_no")
-        .select("value")
-        .write.options(maxRecordsPerFile=0)
-        .text(folder)
+    text = _with_fixed_blocks(spark).read.text(file, lineSep="\n")
+    lines = text.selectExpr("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no", "value")
+    header = _header_of([row.value for row in text.selectExpr("binary(value) AS value").head(_HEADER_LINES)])
+    blocks = sorted(_transitions(lines).collect())
+    if not header or len(header) > blocks[0].line_count:
+        return file
+    if not (edges := _edges(blocks, len(header))):
+        return file
+
+    schema = "block bigint, earlier_record bigint, head_end bigint, tail_start bigint"
+    placed = lines.join(F.broadcast(text.sparkSession.createDataFrame(edges, schema)), "block")
+    in_head, in_tail = F.col("line_no") <= F.col("head_end"), F.col("line_no") >= F.col("tail_start")
+    record = F.when(in_head, F.col("earlier_record")).when(in_tail, F.col("block"))
+    parts = placed.where(~in_head & ~in_tail).select("value")
+    if any(tail_start < _AFTER for *_, tail_start in edges):
+        straddling = placed.where(record.isNotNull()).repartition(record).sortWithinPartitions("block", "line_no")
+        parts = parts.union(straddling.select("value"))
+
+    opens_part = F.monotonically_increasing_id() % (1 << PLACE_BITS) == 0
+    heading = F.when(opens_part, F.lit(b"\n".join(header)).cast("string"))
+    folder = scratch_path(spark)
+    parts.select(F.concat_ws("\n", heading, "value")).write.options(maxRecordsPerFile=0).text(folder)
+    return folder
+
+
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which every pass cuts a file alike, even if executors come or go in between."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return copy
+
+
+def _header_of(lines: Sequence[bytes]) -> Sequence[bytes]:
+    """The lines up to the end of the first record that is not blank."""
+    for count in range(1, len(lines) + 1):
+        record = b"\n".join(lines[:count]).lstrip(b"\r\n").removesuffix(b"\r")
+        if record and re.fullmatch(_WHOLE_RECORD.encode(), record):
+            return [] if re.search(b"\r(?!\n)", record) else lines[:count]
+    return []
+
+
+def _transitions(lines: DataFrame) -> DataFrame:
+    """Per block, the line on which the record begins that it ``leaves_open`` if it starts outside quotes, and inside.
+
+    That is null if it leaves none open. ``first_close`` is the line that ends a record from an earlier block.
+    """
+    line = F.col("value")
+    opens = line.contains('"') & ~matches(line, _WHOLE_RECORD)
+    closes = line.contains('"') & matches(F.concat(F.lit('"'), line), _WHOLE_RECORD)
+    summed = lines.withColumns({"opens": opens, "closes": closes}).groupBy("block").agg(
+        F.min("line_no").alias("first_line"),
+        F.count("*").alias("line_count"),
+        F.expr("min(line_no) FILTER (WHERE closes) AS first_close"),
+        # After a line that ends a record in either state, earlier ones no longer matter.
+        F.expr("max(line_no) FILTER (WHERE closes AND NOT opens) AS settled"),
+        F.expr("collect_list(struct(line_no, closes)) FILTER (WHERE opens) AS openings"),
     )
-    return folder if seen.get["is_sound"] and header.strip() and header.count('"') % 2 == 0 else file
+    later = f"sort_array(filter(openings, line -> line.line_no > nvl(settled, {_BEFORE})))"
+    step = "(since, line) -> CASE WHEN since IS NULL THEN line.line_no WHEN NOT line.closes THEN since END"
+    states = f"array(bigint(NULL), if(settled IS NULL, {_BEFORE}L, NULL))"
+    leaves_open = F.expr(f"transform({states}, state -> aggregate({later}, state, {step}))")
+    return summed.withColumn("leaves_open", leaves_open).drop("settled", "openings")
+
+
+def _edges(blocks: Sequence[Row], header_lines: int) -> list[tuple]:
+    """Per block: the block whose open record its head continues, that head's last line, and its tail's first line.
+
+    The first block's head is the header. There are no edges if the last record is never ended.
+    """
+    edges, record, head_end = [], None, blocks[0].first_line + header_lines - 1
+    for block in blocks:
+        if record is not None:
+            head_end = _AFTER if block.first_close is None else block.first_close
+        since = block.leaves_open[record is not None]
+        edges.append((block.block, record, head_end, _AFTER if since in (None, _BEFORE) else since))
+        if since != _BEFORE:
+            record = None if since is None else block.block
+        head_end = _BEFORE
+    return edges if record is None else []

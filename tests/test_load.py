@@ -1,11 +1,14 @@
 """Loading CSV exports. The faulty exports here are made up for the tests."""
 
+import random
+
 import pytest
 
 from streetmill.errors import LoadError
 from streetmill.jobs.load import check_csv_exports, load_csv_files, load_csv_to_tables
 from streetmill.sources import csv_files
 from streetmill.sources.csv_files import read_csv_tables
+from streetmill.sources.csv_split import split_on_records
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
 from tests import by_hand
@@ -107,4 +110,26 @@ def test_a_huge_file_with_line_breaks_reads_as_a_small_one_does(spark, tmp_path,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         in_parts = read_csv_tables(spark, source)["nodes_tags"]
     assert_same_rows(in_parts, whole)
-    assert (len(in_parts.inputFiles()) > 1) == (odd_value == "plain")
+    assert len(in_parts.inputFiles()) > 4
+
+
+@pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", 40), ("\r\n", 700)])
+def test_any_mix_of_quotes_reads_alike_whole_and_in_parts(spark, tmp_path, line_end, block_bytes):
+    chance, file = random.Random(block_bytes), tmp_path / "loose.csv"
+    scraps = ['"', '"', '""', ",", ',"', '",', " ", "a", '5" pipe', "ü", "\\", "\r", "\n", line_end, line_end]
+    body = "".join(chance.choices(scraps, k=8_000))
+    file.write_bytes(f'{line_end}id,"long{line_end}name"{line_end}{body}a",b{line_end}last'.encode() + b"\xff")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": 8}):
+        folder = split_on_records(spark, str(file))
+    columns = ", ".join(f"field{number} string" for number in range(30))
+    reader = spark.read.schema(columns).options(header=True, escape='"', multiLine=True)
+    whole, in_parts = reader.csv(str(file)), reader.csv(folder)
+    assert len(in_parts.inputFiles()) > 4 and whole.count() > 500
+    assert_same_rows(in_parts, whole)
+
+
+@pytest.mark.parametrize("text", ["\n" * 300, "a,b\r1,2\r" * 50, "a,b\n" * 50 + '1,"never closed'])
+def test_a_file_that_cannot_be_cut_is_left_whole(spark, tmp_path, text):
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        assert split_on_records(spark, str(tmp_path / "odd.csv")) == str(tmp_path / "odd.csv")
