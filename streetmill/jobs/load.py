@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from streetmill.errors import LoadError
 from streetmill.functions.csv import csv_fields
+from streetmill.jobs.colocate import store_bucketed
 from streetmill.model import MAP_TABLES, MapTables, Table, name_in_files
 from streetmill.operators.constraints import load_blockers
 from streetmill.operators.shaping import in_storage_order, stack, typed_column, typed_tables
-from streetmill.operators.sizing import broadcast_if_few, spread
+from streetmill.operators.sizing import broadcast_if_few, reusable, spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
@@ -25,12 +26,20 @@ _FILE = ["export_id", "file_name"]
 
 
 def load_csv_files(
-    spark: SparkSession, source: str, output: str, line_breaks: bool = True, *, only_ids: bool = False, **notes: str
+    spark: SparkSession,
+    source: str,
+    output: str,
+    line_breaks: bool = True,
+    *,
+    only_ids: bool = False,
+    buckets: int | None = None,
+    **notes: str,
 ) -> TableStore:
     """Load one export's five CSV files, replacing the stored tables all together.
 
     A missing required value or a repeated node or way id stops the load, and readers keep the earlier tables.
-    With ``only_ids``, as in old loads, the only required values are the ids of nodes and ways.
+    With ``only_ids``, as in old loads, the only required values are the ids of nodes and ways. With a number of
+    ``buckets``, or 0 for one that fits their size, the tables are stored as ``store_bucketed`` describes.
     """
 
     def require_keys(tables: MapTables) -> None:
@@ -38,7 +47,10 @@ def load_csv_files(
             raise LoadError(f"{source} cannot be loaded: {'; '.join(problems)}")
 
     typed = typed_tables(read_csv_tables(spark, source, line_breaks))
-    return TableStore(spark, output).commit(in_storage_order(typed), require_keys, **notes)
+    if buckets is None:
+        return TableStore(spark, output).commit(in_storage_order(typed), require_keys, **notes)
+    store_bucketed({name: reusable(rows) for name, rows in typed.items()}, output, buckets, require_keys, **notes)
+    return TableStore(spark, output)
 
 
 def bind_records(records: DataFrame) -> DataFrame:

@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.model import MAP_TABLES, MapTables, Table
+from streetmill.sources.tables import parts_by
 
 
 def orphans(tables: MapTables) -> DataFrame:
     """Each id that a child table uses and its parent table lacks, with the number of child rows."""
 
-    def of_column(table: Table, column: str) -> DataFrame:
+    def of_part(children: DataFrame, table: Table, column: str) -> DataFrame:
         # Counting first leaves one row per id, however many children it has.
-        used = tables[table.name].groupBy(F.col(column).alias("id")).agg(F.count("*").alias("num")).dropna()
-        return used.join(tables[table.parents[column]], "id", "left_anti").select(
+        used = children.dropna(subset=column).groupBy(column).count().toDF("id", "num")
+        for parents in parts_by("id", tables, table.parents[column]):
+            used = used.join(parents, "id", "left_anti")
+        return used.select(
             F.lit(table.name).alias("child_table"),
             F.lit(column).alias("child_column"),
             F.col("id").alias("missing_id"),
             "num",
         )
 
-    return reduce(DataFrame.union, (of_column(table, column) for table in MAP_TABLES for column in table.parents))
+    references = ((table, column) for table in MAP_TABLES for column in table.parents)
+    found = (of_part(part, table, key) for table, key in references for part in parts_by(key, tables, table.name))
+    return reduce(DataFrame.union, found)
 
 
 def missing_values(tables: MapTables) -> DataFrame:

@@ -57,25 +57,33 @@ def value_counts(tags: DataFrame, key: str, limit: int | None = None) -> DataFra
     return most_frequent(_rows_of_key(tags, key), "tag_value", limit)
 
 
-def breakdown(tags: DataFrame, marker: str, key: str) -> DataFrame:
+def breakdown(parts: Sequence[DataFrame], marker: str, key: str) -> DataFrame:
     """The values of ``key`` on elements that carry the value ``marker`` under any key.
 
-    ``num`` counts pairs of a marker row and a value row. Markers are counted per element first, so the pairs
-    are never formed.
+    The tags come in ``parts`` that share no id. ``num`` counts pairs of a marker row and a value row. Markers are
+    counted per element first, so the pairs are never formed.
     """
-    markers = tags.where(F.col("tag_value") == marker).groupBy("id").agg(F.count("*").alias("markers"))
-    marked = salted_join(_rows_of_key(tags, key).select("id", "tag_value"), markers, ["id"])
-    return marked.groupBy("tag_value").agg(F.sum("markers").alias("num")).select("num", "tag_value")
 
+    def marked(tags: DataFrame) -> DataFrame:
+        markers = tags.where(F.col("tag_value") == marker).groupBy("id").agg(F.count("*").alias("markers"))
+        return salted_join(_rows_of_key(tags, key).select("id", "tag_value"), markers, ["id"])
 
-def value_pairs(tags: DataFrame, marker: str, first_key: str, second_key: str) -> DataFrame:
+    values = reduce(DataFrame.union, map(marked, parts)).groupBy("tag_value")
+    return values.agg(F.sum("markers").alias("num")).select("num", "tag_value")
+
+
+def value_pairs(parts: Sequence[DataFrame], marker: str, first_key: str, second_key: str) -> DataFrame:
     """The distinct pairs of two keys' values on elements that carry the value ``marker`` under any key."""
-    marked = tags.where(F.col("tag_value") == marker).select("id").distinct()
-    first, second = (
-        _rows_of_key(tags, key).select("id", "tag_value").toDF("id", key).distinct() for key in (first_key, second_key)
-    )
-    pairs = pairing_join(salted_join(first, marked, ["id"], "left_semi"), second, ["id"], sized_by=first)
-    return pairs.select(first_key, second_key).distinct()
+
+    def pairs(tags: DataFrame) -> DataFrame:
+        marked = tags.where(F.col("tag_value") == marker).select("id").distinct()
+        first, second = (
+            _rows_of_key(tags, key).select("id", F.col("tag_value").alias(key)).distinct()
+            for key in (first_key, second_key)
+        )
+        return pairing_join(salted_join(first, marked, ["id"], "left_semi"), second, ["id"], sized_by=first)
+
+    return reduce(DataFrame.union, map(pairs, parts)).select(first_key, second_key).distinct()
 
 
 def _rows_of_key(tags: DataFrame, key: str) -> DataFrame:

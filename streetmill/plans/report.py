@@ -16,7 +16,7 @@ from streetmill.operators.sizing import has_small_input
 from streetmill.operators.tag_queries import breakdown, most_frequent, tags_of_matches, value_counts, value_pairs
 from streetmill.sources.files import concurrently
 from streetmill.sources.scratch import materialize
-from streetmill.sources.tables import Tables, with_kinds
+from streetmill.sources.tables import Tables, parts_by, with_kinds
 
 # The rankings of one key's values: its table, the key, and how many values to list.
 _RANKINGS = {
@@ -57,20 +57,27 @@ def _ranking(tables: MapTables, section: str) -> DataFrame:
     return value_counts(tables[table], key, limit)
 
 
-def _cafe_hours(nodes_tags: DataFrame) -> DataFrame:
-    return value_pairs(nodes_tags, "cafe", "opening_hours", "name")
+def _cafe_hours(parts: list[DataFrame]) -> DataFrame:
+    return value_pairs(parts, "cafe", "opening_hours", "name")
 
 
-def _condensed(nodes_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two small stand-ins for a large tag table: one for the rankings, and one for the questions on eateries."""
+def _node_tag_parts(tables: MapTables) -> list[DataFrame]:
+    return parts_by("id", tables, "nodes_tags")
+
+
+def _condensed(tables: MapTables) -> tuple[DataFrame, list[DataFrame]]:
+    """Two small stand-ins for a large table of node tags: one for the rankings, one for the questions on eateries."""
+    nodes_tags, parts = tables["nodes_tags"], _node_tag_parts(tables)
     if has_small_input(nodes_tags):
-        return nodes_tags, nodes_tags
+        return nodes_tags, parts
     key, value = F.col("tag_key"), F.col("tag_value")
     ranked_value = F.when(key.isin([ranked for _, ranked, _ in _RANKINGS.values()]), value).alias("tag_value")
     counted = nodes_tags.groupBy(key, ranked_value).agg(F.count("*").alias("copies"))
-    asked_about = nodes_tags.where(value.isin(*_EATERIES) | key.isin("name", "opening_hours", "wheelchair"))
-    of_eateries = tags_of_matches(asked_about.select("id", key, value), [value.isin(*_EATERIES)])
-    return tuple(concurrently(nodes_tags.sparkSession, materialize, [counted, of_eateries]))
+    is_asked_about = value.isin(*_EATERIES) | key.isin("name", "opening_hours", "wheelchair")
+    asked_about = (tags.where(is_asked_about).select("id", key, value) for tags in parts)
+    of_eateries = reduce(DataFrame.union, (tags_of_matches(tags, [value.isin(*_EATERIES)]) for tags in asked_about))
+    counted, of_eateries = concurrently(nodes_tags.sparkSession, materialize, [counted, of_eateries])
+    return counted, [of_eateries]
 
 
 def full_report(tables: MapTables, anonymous_as_user: bool = False) -> DataFrame:
@@ -78,7 +85,7 @@ def full_report(tables: MapTables, anonymous_as_user: bool = False) -> DataFrame
 
     Old reports counted all edits without a user id as one more user; ``anonymous_as_user`` does the same.
     """
-    counted, of_eateries = _condensed(tables["nodes_tags"])
+    counted, of_eateries = _condensed(tables)
     to_rank = {"nodes_tags": counted, "ways_tags": tables["ways_tags"]}
     totals = _totals(tables, anonymous_as_user)
 
@@ -143,14 +150,14 @@ def top_maxspeeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cafe_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of opening hours and name on nodes that have any tag valued ``cafe``."""
-    return _cafe_hours(Tables(spark, data_dir)["nodes_tags"])
+    return _cafe_hours(_node_tag_parts(Tables(spark, data_dir)))
 
 
 def cafe_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wheelchair values of cafes. A node that says ``cafe`` under two keys counts twice."""
-    return breakdown(Tables(spark, data_dir)["nodes_tags"], "cafe", "wheelchair")
+    return breakdown(_node_tag_parts(Tables(spark, data_dir)), "cafe", "wheelchair")
 
 
 def restaurant_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wheelchair values of restaurants. A node that says ``restaurant`` under two keys counts twice."""
-    return breakdown(Tables(spark, data_dir)["nodes_tags"], "restaurant", "wheelchair")
+    return breakdown(_node_tag_parts(Tables(spark, data_dir)), "restaurant", "wheelchair")

@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same to every reader."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
@@ -42,6 +48,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that fit a pattern with wildcards."""
+    system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -53,14 +65,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a file appear whole under its name. Returns false, replacing nothing, if the name is taken."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not system.exists(location) and system.rename(draft, location)
+    return rename_once(spark, draft, path)
+
+
+def rename_once(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give a finished file its name. Returns false, replacing nothing, if the name is taken."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import CleaningRules
-from streetmill.model import MAP_TABLES, SCHEMAS
+from streetmill.model import MAP_TABLES, SCHEMAS, MapTables
+from streetmill.sources.buckets import read_bucketed
 from streetmill.sources.files import exists
 from streetmill.sources.store import TableStore
+from streetmill.sources.versions import Version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,16 +29,23 @@ class Tables(dict[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__()
-        self._store = TableStore(spark, data_dir)
+        self._store, self._bucketed = TableStore(spark, data_dir), {}
 
     def __missing__(self, name: str) -> DataFrame:
         store, file = self._store, table_path(self._store.root, name)
-        if name in store or (store.version and not exists(store.spark, file)):
+        if (bucketed := whole_table(store.spark, store.version, name)) is not None:
+            self[name] = self._bucketed[name] = bucketed
+        elif name in store or (store.version and not exists(store.spark, file)):
             self[name] = store.read(name)
         else:
             self[name] = store.spark.read.schema(SCHEMAS[name]).parquet(file)
         return self[name]
 
+    def bucketed_parts(self, name: str, key: str) -> list[DataFrame]:
+        """The parts of a table's copy in buckets of a key; none if there is no such copy, or it was replaced here."""
+        is_current = self[name] is self._bucketed.get(name)
+        return read_bucketed(self._store.spark, self._store.version, name, key) if is_current else []
+
     def elements(self) -> DataFrame:
         """Who last edited each stored node and way, and when, with its ``kind``."""
         return with_kinds(self["nodes"], self["ways"])
@@ -49,6 +60,17 @@ class Tables(dict[str, DataFrame]):
             self[table.name].createOrReplaceTempView(table.name)
 
 
+def whole_table(spark: SparkSession, version: Version | None, name: str) -> DataFrame | None:
+    """All rows of a table that a version holds in buckets, if it does."""
+    parts = read_bucketed(spark, version, name, "id")
+    return reduce(DataFrame.union, parts) if parts else None
+
+
+def parts_by(key: str, tables: MapTables, name: str) -> list[DataFrame]:
+    """A table in parts that share no value of ``key``. Joining them one by one keeps the benefit of any buckets."""
+    return (isinstance(tables, Tables) and tables.bucketed_parts(name, key)) or [tables[name]]
+
+
 def with_kinds(of_nodes: DataFrame, of_ways: DataFrame) -> DataFrame:
     """Stack the columns that node and way rows share. Their ids overlap, so ``kind`` tells them apart."""
     shared = [name for name, data_type in of_nodes.dtypes if (name, data_type) in of_ways.dtypes]
