@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetmill.operators.edits import is_delete, node_versions
+from streetmill.functions.geo import distance_m, is_located
+from streetmill.operators.asof import asof_join
+from streetmill.operators.edits import PRECEDENCE, is_delete, node_versions
 from streetmill.operators.ordering import with_next
-from streetmill.sources.scratch import output_path
+from streetmill.operators.sizing import reusable, rows_for_keys
+from streetmill.operators.skew import pairing_join, salted_join
+from streetmill.operators.ways import members_of
+from streetmill.sources.scratch import materialize_counted, output_path
 from streetmill.sources.store import publish_table
 from streetmill.sources.tables import Tables
 
@@ -54,3 +59,40 @@ def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change")
     return values.where(~old.eqNullSafe(new)).select("id", "version_no", "k", change, old, new)
+
+
+def way_neighbours_at_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edit beside the nodes next to its own in any way, where these lay at that instant, and how far away.
+
+    A neighbour is as the edits made until then leave it, whenever they were published. Its position is null if it is
+    unknown, deleted or out of range. Edits without a time are ignored.
+    """
+    tables = Tables(spark, data_dir)
+    members, position = tables["ways_nodes"], F.when(is_located(), F.struct("lat", "lon"))
+    own_position = F.when(~is_delete(), position).alias("position")
+    timed = tables["node_edits"].dropna(subset="edited_at")
+    edits, count = materialize_counted(timed.select("id", "edited_at", *PRECEDENCE, own_position).distinct())
+
+    edited = edits.select(F.col("id").alias("node_id")).distinct()
+    of_edited_ways = members_of(members, rows_for_keys(members, edited, count).select("id").distinct())
+    links = with_next(of_edited_ways, ["id"], ["member_pos", "node_id"], ["node_id"], sized_by=members)
+    both_ways = "stack(2, node_id, next.node_id, next.node_id, node_id) AS (id, neighbour_id)"
+    neighbours = links.where("node_id != next.node_id").selectExpr("id AS way_id", both_ways).distinct()
+    pairs = reusable(pairing_join(edits, reusable(neighbours), ["id"]))
+
+    history = edits.withColumnRenamed("id", "neighbour_id")
+    then = asof_join(pairs, history, ["neighbour_id"], "edited_at", "winner", prefer=PRECEDENCE)
+    stored = tables["nodes"].select("id", F.struct("version_no", position.alias("position")))
+    compared = salted_join(then, stored.toDF("neighbour_id", "stored"), ["neighbour_id"], "left", sized_by=pairs)
+    applies = F.expr("nvl(winner.version_no > stored.version_no, winner IS NOT NULL)")
+    placed = compared.withColumn("there", F.when(applies, F.col("winner.position")).otherwise(F.col("stored.position")))
+    return placed.select(
+        "edit_id",
+        "way_id",
+        "neighbour_id",
+        "id",
+        F.when(applies, F.col("winner.edit_id")).alias("neighbour_edit_id"),
+        F.col("there.lat").alias("neighbour_lat"),
+        F.col("there.lon").alias("neighbour_lon"),
+        distance_m("position.lat", "position.lon", "there.lat", "there.lon").alias("distance_m"),
+    )
