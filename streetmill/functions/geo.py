@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 # Map coordinates carry seven decimals.
-_STEPS_PER_DEGREE = 10_000_000
+STEPS_PER_DEGREE = 10_000_000
 
 
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
@@ -63,7 +63,7 @@ def cartesian(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
 
 def grid_index(coordinate: str, degrees: float) -> Column:
     """The row or column of a square grid. Whole coordinate steps keep points on a grid line in place."""
-    return F.expr(f"int(floor(round({coordinate} * {_STEPS_PER_DEGREE}) / {round(degrees * _STEPS_PER_DEGREE)}))")
+    return F.expr(f"int(floor(round({coordinate} * {STEPS_PER_DEGREE}) / {round(degrees * STEPS_PER_DEGREE)}))")
 
 
 def z_order(lat: str = "lat", lon: str = "lon") -> Column:

@@ -50,6 +50,22 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **values
     return _sliced(rows, order, values).select(*rows.columns, *totals)
 
 
+def with_index(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of each group from 0. Heavy groups are numbered across many tasks, as in ``with_next``."""
+    keys = list(keys)
+    by_window = (F.row_number().over(Window.partitionBy(keys).orderBy(*order)) - 1).cast("bigint")
+    heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
+    if heavy is None:
+        return rows.withColumn(name, by_window)
+    rows = materialize(rows)
+    numbered = with_ordinal(rows.join(heavy, keys, "left_semi"), [*keys, *order], name)
+    origins = F.broadcast(numbered.groupBy(keys).agg(F.min(name).alias("_origin")))
+    large = numbered.join(origins, keys).withColumn(name, F.col(name) - F.col("_origin")).drop("_origin")
+    return rows.join(heavy, keys, "left_anti").withColumn(name, by_window).unionByName(large)
+
+
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],

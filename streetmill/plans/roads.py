@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import z_order
+from streetmill.model import REGULAR
 from streetmill.operators.components import connected_components
+from streetmill.operators.crossings import crossing_segments
+from streetmill.operators.ordering import with_index
 from streetmill.operators.paths import MAX_DISTRICT_LINKS, nearest_source
 from streetmill.operators.skew import salted_join
 from streetmill.operators.tag_queries import has_key, has_tag, pivot_tags
@@ -94,3 +97,18 @@ def distance_to_bus_stop(spark: SparkSession, data_dir: str, district_links: int
     labels = reached.union(between).union(stops.selectExpr("node_id", "0D", "node_id"))
     nearest = labels.groupBy("node_id").agg(F.expr("min(struct(distance AS distance_m, source AS stop_id)) AS label"))
     return points.select("node_id").distinct().join(nearest, "node_id", "left").select("node_id", "label.*")
+
+
+def check_road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where two roads cross without a shared node, so that a route planner cannot turn there.
+
+    Bridges and tunnels are left out. A segment has the number of its first point in its road, and none leads to or
+    past a node without a position.
+    """
+    tables = Tables(spark, data_dir)
+    tags, members = tables["ways_tags"], tables["ways_nodes"]
+    is_off_ground = (F.col("tag_type") == REGULAR) & F.expr("tag_key IN ('bridge', 'tunnel') AND tag_value != 'no'")
+    roads = road_ids(tags).join(tags.where(is_off_ground).select("id").distinct(), "id", "left_anti")
+    points = way_points(members, tables["nodes"], roads)
+    numbered = with_index(points, ["id"], ["member_pos", "node_id"], "segment_no", sized_by=members)
+    return crossing_segments(numbered.withColumn("segment_no", F.col("segment_no").cast("int")))

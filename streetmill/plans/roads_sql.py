@@ -20,3 +20,29 @@ WITH roads AS (
 SELECT highway, {SPEED_KMH} AS speed_kmh,
        count(*) AS roads, count(length_m) AS measured, coalesce(sum(length_m), 0) / 1000 AS length_km
 FROM roads JOIN ({WAY_GEOMETRIES}) USING (id) WHERE highway IS NOT NULL GROUP BY 1, 2"""
+
+
+def _side(point: str, line: str, end: int) -> str:
+    x, y = (f"({point}.{axis}{end} - {line}.{axis}1)" for axis in "xy")
+    return f"(({line}.x2 - {line}.x1)::HUGEINT * {y} - ({line}.y2 - {line}.y1)::HUGEINT * {x})"
+
+
+CHECK_ROAD_CROSSINGS = f"""
+WITH roads AS (
+    SELECT id FROM ways_tags WHERE tag_type = 'regular' AND tag_key = 'highway'
+    EXCEPT SELECT id FROM ways_tags WHERE tag_type = 'regular' AND tag_key IN ('bridge', 'tunnel') AND tag_value != 'no'
+), segments AS (
+    SELECT id, (place - 1)::INTEGER AS number, round(lon * 1e7)::BIGINT AS x1, round(lat * 1e7)::BIGINT AS y1,
+           round(next_lon * 1e7)::BIGINT AS x2, round(next_lat * 1e7)::BIGINT AS y2,
+           least(x1, x2) AS west, greatest(x1, x2) AS east, least(y1, y2) AS south, greatest(y1, y2) AS north
+    FROM {WAY_POINTS} SEMI JOIN roads USING (id) WHERE lat IS NOT NULL AND next_lat IS NOT NULL
+), crossings AS (
+    SELECT a, b, {_side("a", "b", 1)} / ({_side("a", "b", 1)} - {_side("a", "b", 2)}) AS along
+    FROM segments a JOIN segments b ON a.west <= b.east AND b.west <= a.east
+    WHERE a.id < b.id AND a.south <= b.north AND b.south <= a.north
+      AND sign({_side("a", "b", 1)}) * sign({_side("a", "b", 2)}) < 0
+      AND sign({_side("b", "a", 1)}) * sign({_side("b", "a", 2)}) < 0
+)
+SELECT a.id AS way_a, a.number AS segment_a, b.id AS way_b, b.number AS segment_b,
+       (a.y1 + along * (a.y2 - a.y1)) / 1e7 AS lat, (a.x1 + along * (a.x2 - a.x1)) / 1e7 AS lon
+FROM crossings"""
