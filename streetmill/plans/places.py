@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.geo import grid_index, is_located
 from streetmill.functions.text import lower_case
+from streetmill.operators.calendars import with_region
 from streetmill.operators.density import dense_clusters
 from streetmill.operators.polygons import points_in_rings
 from streetmill.operators.proximity import nearest, pairs_within
 from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import pairing_join, salted_join
+from streetmill.operators.subtotals import with_subtotals
 from streetmill.operators.tag_queries import has_key, has_tag, pivot_tags, values_of
 from streetmill.operators.ways import located_nodes, measure_ways, members_of, way_points
 from streetmill.sources.scratch import materialize, output_path
@@ -26,12 +28,7 @@ def _amenity_nodes(tables: Tables) -> DataFrame:
     return tables["nodes_tags"].where(has_key("amenity")).select("id").distinct()
 
 
-def places_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish one wide row per amenity, node or way, with its contact details, address and position.
-
-    Of several values for one key the smallest is taken. A way lies at the mean of its distinct located nodes.
-    """
-    tables = Tables(spark, data_dir)
+def _places(tables: Tables) -> DataFrame:
     columns = {key: has_key(key) for key in ("amenity", "name", "phone", "opening_hours", "wheelchair")}
     columns |= {key: has_key(key, "addr") for key in ("street", "postcode")}
 
@@ -44,7 +41,32 @@ def places_table(spark: SparkSession, data_dir: str, output: str | None = None)
     centres = placed.groupBy("id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
     on_nodes = places(tables["nodes_tags"], located_nodes(tables["nodes"]))
     on_ways = places(tables["ways_tags"], centres)
-    return publish_table(with_kinds(on_nodes, on_ways), output_path(spark, output, "places"), "places")
+    return with_kinds(on_nodes, on_ways)
+
+
+def places_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one wide row per amenity, node or way, with its contact details, address and position.
+
+    Of several values for one key the smallest is taken. A way lies at the mean of its distinct located nodes.
+    """
+    return publish_table(_places(Tables(spark, data_dir)), output_path(spark, output, "places"), "places")
+
+
+def place_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places there are and how fully they are described, by region, postcode and amenity, with subtotals.
+
+    ``level`` tells a subtotal from the group of places that have no region or no postcode. All counts add up from
+    level to level, but for that of the distinct ``names``.
+    """
+    tables = Tables(spark, data_dir)
+    described = {"with_hours": "opening_hours", "with_phone": "phone", "with_wheelchair": "wheelchair"}
+    return with_subtotals(
+        with_region(_places(tables), tables["calendar_regions"]),
+        {"region": "region_id", "postcode": "postcode", "amenity": "amenity"},
+        places=F.count("id"),
+        **{name: F.count(column) for name, column in described.items()},
+        names=F.count_distinct("name"),
+    )
 
 
 def wheelchair_by_amenity(spark: SparkSession, data_dir: str) -> DataFrame:

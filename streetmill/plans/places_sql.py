@@ -96,3 +96,26 @@ SELECT id, postcode, list_sort(list_distinct(list(code))) AS area_codes,
        CASE WHEN count(code) = 0 THEN 'outside' WHEN bool_or(code = postcode) THEN 'match' ELSE 'mismatch' END
            AS status
 FROM addresses LEFT JOIN contained USING (id, postcode) GROUP BY id, postcode"""
+
+
+def _coverage(level: str, *groups: str) -> str:
+    shown = ", ".join(name if name in groups else f"NULL AS {name}" for name in ("region_id", "postcode", "amenity"))
+    return f"""
+SELECT '{level}' AS level, {shown}, count(*) AS places, count(opening_hours) AS with_hours, count(phone) AS with_phone,
+       count(wheelchair) AS with_wheelchair, count(DISTINCT name) AS names
+FROM placed GROUP BY ({", ".join(groups)})"""
+
+
+PLACE_COVERAGE_REPORT = f"""
+WITH placed AS (
+    SELECT *, (
+        SELECT region_id FROM calendar_regions
+        WHERE min_lat <= lat AND lat < max_lat AND min_lon <= lon AND lon < max_lon
+        ORDER BY (max_lat - min_lat) * (max_lon - min_lon), region_id LIMIT 1
+    ) AS region_id
+    FROM ({PLACES_TABLE})
+)
+{_coverage("amenity", "region_id", "postcode", "amenity")}
+UNION ALL {_coverage("postcode", "region_id", "postcode")}
+UNION ALL {_coverage("region", "region_id")}
+UNION ALL {_coverage("total")}"""

@@ -68,6 +68,7 @@ def odd_tables() -> dict[str, list]:
         "ways_nodes": ways_nodes,
         "node_edits": _edits(chance),
         "name_fixes": NAME_FIXES,
+        "calendar_regions": [(3, 49.0, 51.0, -2.0, 0.0), *[(id, 50.0, 50.0011, -1.0, 0.0) for id in (2, 1)]],
     }
 
 

@@ -8,17 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from streetmill.catalog import named_queries
-from streetmill.operators import sizing, skew
+from streetmill.operators import skew
 from streetmill.operators.ordering import with_next, with_ordinal, with_running_totals
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize_counted, scratch_scope
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, largest_share
 
 QUERIES = named_queries()
 
-# Left to itself Spark would broadcast or coalesce tables this small, and hide how their rows are dealt out.
-PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys, monkeypatch):
@@ -38,20 +35,6 @@ def plan_of(spark, sample_dir, capsys, monkeypatch):
     return explain
 
 
-@pytest.fixture
-def lopsided(spark, monkeypatch):
-    """Rows of which one key holds a third."""
-    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "LANE_ROWS", 200)
-    with settings(spark, PLAIN_SHUFFLES):
-        yield spark.range(0, 30_000, numPartitions=40).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS step")
-
-
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "name",
     ["clean_tags", "shape_elements", "type_attributes", "explode_way_members", "normalize_phones", "validate_elements"],
@@ -65,6 +48,7 @@ def test_cleaning_neither_shuffles_nor_leaves_the_jvm(plan_of, name):
     [
         *("report_stored_tables", "duplicate_places", "nearest_accessible_cafe", "postcode_area_check"),
         *("build_routing_graph", "check_address_streets", "evaluate_hours_by_region"),
+        *("check_road_crossings", "place_coverage_report", "way_neighbours_at_edit"),
     ],
 )
 def test_every_join_is_on_equal_keys(plan_of, name):
