@@ -19,3 +19,11 @@ class LoadError(StreetmillError):
 
 class ConcurrentWriteError(StreetmillError):
     """Another run published to the same output first."""
+
+
+class FeedError(StreetmillError):
+    """A change file is missing from its sequence, or cannot be read."""
+
+
+class PatchError(StreetmillError):
+    """A patch is applied to other tables than those it was made from."""

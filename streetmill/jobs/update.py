@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import STANDARD, CleaningRules
 from streetmill.functions.times import utc_text
-from streetmill.model import NODES, NODES_TAGS
+from streetmill.model import NODES, NODES_TAGS, MapTables
 from streetmill.operators.edits import PRECEDENCE, clean_edit_tags, is_delete, newer_than_stored, winning_edits
-from streetmill.operators.sizing import rows_for_keys
+from streetmill.operators.sizing import broadcast_if_few, rows_for_keys
 from streetmill.sources.lookup import Lookup
 from streetmill.sources.scratch import materialize_counted, output_path
 from streetmill.sources.store import Change, TableStore
@@ -57,10 +57,9 @@ def changes_from_edits(
         return {}
     touched = applying.select("id")
     outcome = F.when(F.col("is_stored"), "updated").otherwise("inserted").alias("outcome")
-    new_nodes = applying.where(~is_delete()).withColumn("edited_at", utc_text(F.col("edited_at")))
     changes = {
         "applied_edits": Change(applying.select("id", *PRECEDENCE, "is_stored"), touched),
-        "nodes": Change(new_nodes.select(*NODES.columns, outcome), touched),
+        "nodes": Change(_new_nodes(applying).select(*NODES.columns, outcome), touched),
     }
     if "nodes_tags" in store:
         if name_fixes is None:
@@ -70,6 +69,24 @@ def changes_from_edits(
     return changes
 
 
+def after_edits(
+    tables: MapTables, edits: DataFrame, name_fixes: DataFrame, rules: CleaningRules = STANDARD
+) -> dict[str, DataFrame]:
+    """``nodes`` and ``nodes_tags`` as some edits leave them, in their stored columns and without an updatable copy."""
+    applying, count = materialize_counted(newer_than_stored(winning_edits(edits), tables["nodes"]))
+    touched = broadcast_if_few(applying.select("id"), count)
+    added = {
+        "nodes": _new_nodes(applying).select(*NODES.columns),
+        "nodes_tags": clean_edit_tags(applying, name_fixes, rules).select(*NODES_TAGS.columns),
+    }
+    kept = {name: tables[name].join(touched, "id", "left_anti") for name in added}
+    return {name: kept[name].select(rows.columns).union(rows) for name, rows in added.items()}
+
+
+def _new_nodes(applying: DataFrame) -> DataFrame:
+    return applying.where(~is_delete()).withColumn("edited_at", utc_text(F.col("edited_at")))
+
+
 def _applying(store: TableStore, edits: DataFrame, versions: Lookup | None) -> DataFrame:
     """The winning edits that beat the node's last applied edit or, if it has none, its original row."""
     winners, count = materialize_counted(winning_edits(edits))
