@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,13 +21,18 @@ TILE_DEGREES = 0.05
 _TILE = ["tile_y", "tile_x"]
 
 
+def home_tile(degrees: float = TILE_DEGREES) -> Column:
+    """The ``tile_y`` and ``tile_x`` that a row's position lies in, as a struct; null if it is not located."""
+    tile = F.struct(grid_index("lat", degrees).alias("tile_y"), grid_index("lon", degrees).alias("tile_x"))
+    return F.when(is_located(), tile)
+
+
 def tile_contents(tables: MapTables, degrees: float = TILE_DEGREES) -> DataFrame:
     """What each tile holds: the nodes that lie in it, the ways that use one of them, and those ways' nodes.
 
     A node that comes along only to complete a way is ``borrowed``.
     """
-    home = F.struct(grid_index("lat", degrees).alias("tile_y"), grid_index("lon", degrees).alias("tile_x"))
-    nodes = tables["nodes"].select(F.col("id").alias("node_id"), F.when(is_located(), home).alias("home"))
+    nodes = tables["nodes"].select(F.col("id").alias("node_id"), home_tile(degrees).alias("home"))
     members = members_of(tables["ways_nodes"], tables["ways"]).drop("member_pos")
     placed = materialize(salted_join(members, nodes, ["node_id"], sized_by=tables["ways_nodes"]))
     way_tiles = placed.selectExpr("id", "home AS tile").dropna().distinct()

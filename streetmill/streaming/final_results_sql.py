@@ -76,3 +76,17 @@ WHERE distance_m > 500"""
 LIVE_REPORT = f"""
 WITH current_nodes AS ({UPSERT_NODE_EDITS}), current_tags AS ({UPSERT_NODE_TAGS})
 SELECT * FROM (WITH nodes AS (FROM current_nodes), nodes_tags AS (FROM current_tags) {REPORT_STORED_TABLES})"""
+
+_TILE = f"if({LOCATED}, [floor(round(lat * 1e7) / 500000)::INTEGER, floor(round(lon * 1e7) / 500000)::INTEGER], NULL)"
+
+CHANGED_TILES = f"""
+WITH placed AS (
+    SELECT edit_id, id, coalesce(own, stored) AS tile,
+           floor(epoch_us(edited_at) / 3600000000)::BIGINT * 3600000000 AS hour_us,
+           CASE WHEN edited_at IS NULL THEN 'undated'
+                WHEN epoch_us(published_at) < hour_us + 4200000000 THEN 'timely' ELSE 'late' END AS outcome
+    FROM (SELECT *, {_TILE} AS own FROM {EDITS}) LEFT JOIN (SELECT id, {_TILE} AS stored FROM nodes) USING (id)
+)
+SELECT outcome, make_timestamp(hour_us) AS hour_start, tile[1] AS tile_y, tile[2] AS tile_x,
+       if(outcome = 'timely', NULL, edit_id) AS edit_id, count(*) AS edits, count(DISTINCT id) AS node_count
+FROM placed GROUP BY 1, 2, 3, 4, 5"""

@@ -1,8 +1,8 @@
 """What all streaming jobs share: their source, checkpoints and exactly-once output.
 
-A job keeps its checkpoint inside its output folder, so starting it again with the same folder resumes it. No
-job sets a watermark: edits can be days late and must still count, so state is kept for good, in RocksDB or in
-tables beside the result.
+A job keeps its checkpoint inside its output folder, so starting it again with the same folder resumes it. Edits
+can be days late and must still count, so state is kept for good, in RocksDB or in tables beside the result. Only a job
+whose results are final, such as ``changed_tiles``, has a watermark and forgets what lies behind it.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from streetmill.model import SCHEMAS
-from streetmill.sources.files import is_file
+from streetmill.sources.files import is_file, literal_path
 from streetmill.sources.scratch import is_local, scratch_path, scratch_scope
 from streetmill.sources.store import Change, TableStore
 from streetmill.sources.tables import table_path
+from streetmill.sources.versions import latest_version, new_version
 
 # A backlog is worked off in batches of at most this much input.
 BATCH_BYTES = 8 << 30
@@ -46,6 +48,23 @@ def stored_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, table_path(folder, "node_edits"))
 
 
+def replay_feed(edits: DataFrame, inbox: str, batches: int) -> Iterator[DataFrame]:
+    """Deliver stored edits to a folder in order of ``published_at``, and yield its stream after each delivery.
+
+    The caller lets its job catch up before it asks for the next. Edits that an earlier run delivered are skipped.
+    """
+    spark, published = edits.sparkSession, F.unix_micros("published_at")
+    quantiles = edits.agg(F.percentile_approx(published, [part / batches for part in range(batches)])).first()[0]
+    for end in [*sorted(set(quantiles or []))[1:], 2**63 - 1]:
+        delivered = latest_version(spark, inbox)
+        if (start := delivered.notes["end"] if delivered else -(2**63)) < end:
+            with new_version(spark, inbox) as delivery:
+                edits.where((published >= start) & (published < end)).write.parquet(delivery.folder)
+                delivery.notes["end"] = end
+        # The files of one delivery have no order among them, so a batch must take them all.
+        yield read_feed(spark, f"{literal_path(inbox)}/v*", files_per_batch=2**31 - 1)
+
+
 def first_deliveries(edits: DataFrame) -> DataFrame:
     """Pass each edit on once. Only edit ids are kept as state."""
     return without_nearby_copies(edits).dropDuplicates(["edit_id"])
@@ -83,18 +102,34 @@ def commit_batches(rows: DataFrame, output: str, step: Step, follow: bool, mode:
 
     A commit records its batch number, so a batch that is replayed after a stop changes nothing twice.
     """
+
+    def commit(batch: DataFrame, store: TableStore, batch_id: int) -> None:
+        if batch_id > store.notes.get("batch_id", -1):
+            store.commit(step(batch, store), batch_id=batch_id)
+
+    return each_batch(rows, output, commit, follow, mode)
+
+
+def each_batch(
+    rows: DataFrame,
+    output: str,
+    handle: Callable[[DataFrame, TableStore, int], None],
+    follow: bool,
+    mode: str = "append",
+    poll_seconds: int = 0,
+) -> StreamingQuery:
+    """Call ``handle`` with each batch, the tables under ``output`` and the batch's number, which may be a repeat."""
     spark = rows.sparkSession
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Every batch must be computed exactly once, even a replayed one, for Spark to advance its state.
             path = scratch_path(spark)
             batch.write.parquet(path)
-            store = TableStore(spark, output)
-            if batch_id > store.notes.get("batch_id", -1):
-                store.commit(step(spark.read.schema(batch.schema).parquet(path), store), batch_id=batch_id)
+            handle(spark.read.schema(batch.schema).parquet(path), TableStore(spark, output), batch_id)
 
-    return _start(spark, rows.writeStream.outputMode(mode).foreachBatch(commit), output, follow)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(run).trigger(processingTime=f"{poll_seconds} seconds")
+    return _start(spark, writer, output, follow)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, follow: bool) -> StreamingQuery:
