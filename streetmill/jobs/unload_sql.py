@@ -1,11 +1,6 @@
 """What the XML extract of the stored map holds, as DuckDB SQL."""
 
-from streetmill.plans.common_sql import TAGS
-
-
-def _storable(text: str) -> str:
-    return rf"regexp_replace({text}, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', chr(65533), 'g')"
-
+from streetmill.plans.common_sql import TAGS, storable
 
 _RAW_KEY = "if(tag_type IS NULL OR tag_type = 'regular', tag_key, tag_type || ':' || tag_key)"
 
@@ -15,13 +10,13 @@ WITH elements AS (
     UNION ALL BY NAME SELECT 'way' AS kind, * FROM ways
 ), tag_lists AS (
     SELECT kind, id, list(struct_pack(k, v) ORDER BY k, v) AS tags
-    FROM (SELECT kind, id, {_storable(_RAW_KEY)} AS k, {_storable("tag_value")} AS v FROM {TAGS})
+    FROM (SELECT kind, id, {storable(_RAW_KEY)} AS k, {storable("tag_value")} AS v FROM {TAGS})
     WHERE k IS NOT NULL AND v IS NOT NULL GROUP BY kind, id
 ), node_lists AS (
     SELECT 'way' AS kind, id, list(node_id ORDER BY member_pos, node_id) AS node_ids
     FROM ways_nodes GROUP BY id
 )
-SELECT kind, id, lat, lon, {_storable("user_name")} AS user_name, uid,
-       {_storable("version_no")} AS version_no, changeset, {_storable("edited_at")} AS edited_at,
+SELECT kind, id, lat, lon, {storable("user_name")} AS user_name, uid,
+       {storable("version_no")} AS version_no, changeset, {storable("edited_at")} AS edited_at,
        coalesce(tags, []) AS tags, coalesce(node_ids, []) AS node_ids
 FROM elements LEFT JOIN tag_lists USING (kind, id) LEFT JOIN node_lists USING (kind, id)"""

@@ -81,6 +81,10 @@ def decimal(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?') THEN try_cast({text} AS DOUBLE) END"
 
 
+def storable(text: str) -> str:
+    return rf"regexp_replace({text}, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', chr(65533), 'g')"
+
+
 def distance(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"""2 * 6371000 * asin(sqrt(list_min([1, pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
         + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)])))"""
