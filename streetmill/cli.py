@@ -16,19 +16,26 @@ from streetmill.catalog import named_queries
 from streetmill.errors import StreetmillError
 from streetmill.functions.cleaning import LEGACY, STANDARD
 from streetmill.jobs.chain import files_to_report
+from streetmill.jobs.compare import apply_patch, write_patch
 from streetmill.jobs.export import export_extract
+from streetmill.jobs.fetch import ElementIndex, write_index
 from streetmill.jobs.ingest import ingest
 from streetmill.jobs.load import load_csv_files
 from streetmill.jobs.sample import write_sample
-from streetmill.model import ELEMENT_KINDS, SCHEMAS
+from streetmill.model import ELEMENT_KINDS, MAP_TABLES, SCHEMAS
 from streetmill.operators.sampling import DEFAULT_STEP
+from streetmill.operators.shaping import stack
 from streetmill.plans.audits import audit_elements, preview_replacement
 from streetmill.plans.report import full_report
+from streetmill.sources.change_files import write_change_files
+from streetmill.sources.scratch import output_path
 from streetmill.sources.store import publish_table
 from streetmill.sources.tables import Tables, default_name_fixes
+from streetmill.sources.xml_check import report_on_files
 from streetmill.sources.xml_files import read_extract
 from streetmill.sources.xml_split import split_extract
 from streetmill.streaming.intake import watch_extracts
+from streetmill.streaming.replication import replicate
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -59,6 +66,12 @@ def _in_reading_order(report: DataFrame) -> DataFrame:
     return report.orderBy(is_long, "section", F.desc("num"), "label", "detail")
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tell for each XML file whether a strict parser accepts it, and what it holds or what is wrong with it."""
+    verdicts = report_on_files(spark, options.source, output_path(spark, options.save, "xml-check"))
+    return verdicts.withColumn("file", F.substring_index("file", "/", -1)).orderBy("verdict", "file")
+
+
 def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every k-th element of an XML extract to a small one."""
     write_sample(split_extract(spark, options.source), options.output, options.step)
@@ -89,8 +102,19 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load five CSV tables into typed Parquet tables."""
-    store = load_csv_files(spark, options.source, options.output, options.line_breaks, only_ids=options.legacy)
-    print(store.version.folder)
+    settings = {"line_breaks": options.line_breaks, "only_ids": options.legacy, "buckets": options.buckets}
+    print(load_csv_files(spark, options.source, options.output, **settings).version.folder)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index stored tables by id, for the command fetch."""
+    write_index(Tables(spark, options.source), options.output)
+
+
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Look up whole nodes and ways in an index, reading little else."""
+    found = ElementIndex(spark, options.source).fetch(options.nodes, options.ways, with_their_ways=options.their_ways)
+    return _saved(found, options, "elements").orderBy("kind", "id")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -123,6 +147,30 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     stream.awaitTermination()
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare stored tables with a newer snapshot, and write the difference as a patch."""
+    tables = [table for table in MAP_TABLES if table.name in options.tables]
+    patch = write_patch(Tables(spark, options.source), Tables(spark, options.new), options.output, tables)
+    gains = stack({name: rows.selectExpr("num_new - num_old AS gain") for name, rows in patch.items()})
+    totals = F.expr("sum(greatest(gain, 0)) AS added"), F.expr("sum(greatest(-gain, 0)) AS removed")
+    return gains.groupBy("table_name").agg(*totals).orderBy("table_name")
+
+
+def _patch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the newer snapshot from stored tables and a patch."""
+    print(apply_patch(Tables(spark, options.source), options.patch, options.output).version.folder)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the edit feed of a folder of tables as numbered XML change files, one per hour."""
+    print(write_change_files(Tables(spark, options.source)["node_edits"], options.output, after=options.after))
+
+
+def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the edits of numbered XML change files to a table, each once and in sequence."""
+    replicate(spark, options.source, options.output, after=options.after, follow=options.follow).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(options.query)}
@@ -145,10 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=200, help="how many result rows to print")
     choices = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Command, *, writes: bool, cleans: bool) -> argparse.ArgumentParser:
+    def command(run: Command, *, writes: bool, cleans: bool, **more_inputs: str) -> argparse.ArgumentParser:
         added = _add_parser(choices, run.__name__.lstrip("_"), run)
         added.set_defaults(run=run, rules=STANDARD)
         added.add_argument("source", help="a file, a folder of files, or the output of another command")
+        for name, description in more_inputs.items():
+            added.add_argument(name, help=description)
         if writes:
             added.add_argument("output", help="the folder to publish to")
         else:
@@ -160,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
             )
         return added
 
+    command(_check, writes=False, cleans=False)
     command(_sample, writes=True, cleans=False).add_argument("--step", type=int, default=DEFAULT_STEP)
     audit = command(_audit, writes=False, cleans=True)
     audit.add_argument("--standard-phones", action="store_true", help="preview these instead of the legacy format")
@@ -173,13 +224,26 @@ def _parser() -> argparse.ArgumentParser:
         "--no-line-breaks", dest="line_breaks", action="store_false", help="no field has any, so files can be split"
     )
     load.add_argument("--legacy", action="store_true", help="stop only at bad node and way ids, as old loads do")
+    load.add_argument("--buckets", type=int, nargs="?", const=0, help="store in buckets, so that joins need no shuffle")
+    command(_index, writes=True, cleans=False)
+    fetch = command(_fetch, writes=False, cleans=False)
+    for flag in ("--nodes", "--ways"):
+        fetch.add_argument(flag, type=int, nargs="+", default=(), metavar="ID")
+    fetch.add_argument("--their-ways", action="store_true", help="also fetch the ways that use the nodes")
     report = command(_report, writes=False, cleans=False)
     report.add_argument("--legacy", action="store_true", help="count anonymous edits as one user, as old reports do")
     report.add_argument("--updated", metavar="FOLDER", help="take nodes and their tags from this updated copy")
     command(_ingest, writes=True, cleans=True)
     command(_chain, writes=True, cleans=True)
-    watch = command(_watch, writes=True, cleans=True)
-    watch.add_argument("--follow", action="store_true", help="keep running after catching up")
+    replica = command(_replicate, writes=True, cleans=False)
+    for stream in (replica, command(_watch, writes=True, cleans=True)):
+        stream.add_argument("--follow", action="store_true", help="keep running after catching up")
+    for numbered in (replica, command(_publish, writes=True, cleans=False)):
+        numbered.add_argument("--after", type=int, default=0, help="the number before that of the first change file")
+    names = [table.name for table in MAP_TABLES]
+    diff = command(_diff, writes=True, cleans=False, new="the newer snapshot")
+    diff.add_argument("--tables", nargs="+", choices=names, default=names)
+    command(_patch, writes=True, cleans=False, patch="the output of diff")
 
     queries = _add_parser(choices, "query", _query).add_subparsers(required=True, dest="name", metavar="name")
     for name, function in named_queries().items():
