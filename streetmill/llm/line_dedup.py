@@ -2,6 +2,8 @@
 
 Lines end at line feeds and are compared without the white space around them. Blank lines are never boilerplate.
 A null site is no site: its documents add nothing to a line's spread, but lose boilerplate like any other.
+Identical texts count for the first of their sites only. An article that many sites carry whole is a copy, of which
+deduplication should keep one, and not boilerplate, of which nothing would stay.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ def remove_boilerplate(
     Texts of any length are read whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     lines = materialize(_hashed_lines(docs, site))
-    boilerplate = _with_line_in(lines, widespread_lines(lines, min_sites, sketch_bits).select("line"))
+    widespread = widespread_lines(_of_first_sites(lines), min_sites, sketch_bits)
+    boilerplate = _joined(lines, widespread.select("line"), "left_semi")
     doomed = boilerplate.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
     cut = unused_name("cut", docs)
@@ -53,7 +56,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites")
     estimates = materialize(lines.groupBy("line").agg(estimate).where(F.col("n_sites") >= min_sites - margin))
     is_clear = F.col("n_sites") > min_sites + margin
-    doubtful = _with_line_in(lines.select("line", "site"), estimates.where(~is_clear).select("line"))
+    doubtful = _joined(lines.select("line", "site"), estimates.where(~is_clear).select("line"), "left_semi")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return estimates.where(is_clear).withColumn("is_exact", F.lit(False)).union(confirmed)
@@ -69,19 +72,26 @@ def _stripped(text: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    keyed = docs.select(_document().alias("document"), site_hash.alias("site"), "text")
+    keyed = docs.select(_document().alias("document"), F.col(site).alias("site"), "text")
     lines = keyed.select("document", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     content = _stripped(F.col("line"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))
 
 
-def _with_line_in(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """A semi join in which one line may hold a large share of the rows."""
+def _of_first_sites(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with a hash of its ``site``, less the lines of texts that an earlier site carries too."""
+    sited = lines.where("site IS NOT NULL").select("document.text_hash", "site", "line")
+    carried = sited.groupBy("text_hash").agg(F.min("site").alias("first"), F.max("site").alias("last"))
+    counted = _joined(sited, carried.where("first != last").drop("last"), "left").where("nvl(site = first, true)")
+    return counted.select("line", F.xxhash64("site").alias("site"))
+
+
+def _joined(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """A join on the first column of ``chosen``, of which one value may hold a large share of the lines."""
     chosen, count = materialize_counted(chosen)
     if count <= sizing.BROADCAST_ROWS:
-        return lines.join(F.broadcast(chosen), "line", "left_semi")
-    return salted_join(lines, chosen, ["line"], "left_semi")
+        return lines.join(F.broadcast(chosen), chosen.columns[0], how)
+    return salted_join(lines, chosen, chosen.columns[:1], how)
 
 
 def _without(line_nos: Column) -> Column:

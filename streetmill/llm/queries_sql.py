@@ -31,7 +31,7 @@ WHERE NOT is_item
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH split AS (
-    SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents
+    SELECT doc_id, min(source) OVER (PARTITION BY text) AS source, string_split(text, chr(10)) AS parts FROM documents
 ), lines AS (
     SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content
     FROM (SELECT doc_id, source, unnest(parts) AS line, unnest(range(len(parts))) AS line_no FROM split)

@@ -20,6 +20,7 @@ CASES = [
     (6, None, "Our shop\nSign in", "Our shop"),
     (6, "d", "Sign in\nrival", "rival"),
     (None, "d", "nameless\nSign in", "nameless"),
+    *((20, site, "An article\nthat all carry\nSign in", "An article\nthat all carry") for site in "abcdefg"),
     (7, "e", None, None),
     (8, "f", "", ""),
     (9, "g", LONG.replace("\n", "\nSign in\n"), LONG),
