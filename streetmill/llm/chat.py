@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, chain, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from urllib.parse import quote, unquote
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streetmill.llm.arrays import BATCH_BYTES
@@ -42,6 +42,8 @@ _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
+_COSTS = "origin bigint, place bigint, cost bigint, is_system boolean"
+_BOUNDS = pa.schema(dict.fromkeys(["origin", "first_turn", "start", "end"], pa.int64()))
 _ROWS_PER_BATCH = 256
 
 
@@ -79,18 +81,18 @@ def format_conversations(
     turn that does not fit beside the system turn is not cut, but gets a window of its own that is ``over_budget``.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Rows are ordered by turn, nulls last,
-    then by role and text; repeated rows are turns of their own. A new window starts every ``section_turns`` turns,
-    so that a conversation of any length is spread over many tasks.
+    then by role and text; repeated rows are turns of their own. A conversation of more than ``section_turns`` turns
+    is formatted by many tasks, in sections of about that many; the windows are the same for any such number.
 
     Bytes that are no UTF-8 become U+FFFD. Other columns are ignored, and an empty table gives no windows.
     """
-    if not 0 <= budget.history_turns <= section_turns:
-        raise ValueError("history_turns must be between 0 and section_turns")
+    if budget.history_turns < 0 or section_turns < 1:
+        raise ValueError("history_turns must not be negative, and section_turns must be positive")
     said = ", ".join(f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
     turns = turns.selectExpr("CAST(conv_id AS BIGINT)", f"struct(turn IS NULL AS is_last, turn, {said}) AS turn")
     shared, schema = share_vocabulary(turns.sparkSession, vocabulary), StructType.fromDDL(_WINDOWS)
     cut = partial(_format_sections, vocabulary=shared, budget=budget, schema=to_arrow_schema(schema))
-    return _sections(turns, section_turns, budget.history_turns).mapInArrow(cut, schema)
+    return _sections(turns, shared, budget, section_turns).mapInArrow(cut, schema)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -117,10 +119,11 @@ def choose_windows(costs: Sequence[int], first: int, fixed_cost: int, budget: Bu
         first = end
 
 
-def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Lists of at most ``section_turns`` new ``turns`` from place ``first_turn`` on, after ``n_context`` earlier ones.
+def _sections(turns: DataFrame, vocabulary: Broadcast, budget: Budget, section_turns: int) -> DataFrame:
+    """Lists of the new ``turns`` of whole windows from place ``first_turn`` on, after ``n_context`` earlier ones.
 
-    If the conversation ``has_system``, that turn heads each of its lists.
+    If the conversation ``has_system``, that turn heads each of its lists. Where a window starts depends on all before
+    it, so the token counts of a long conversation, but not its texts, pass through one task in order.
     """
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long, count = materialize_counted(sizes.where(F.col("count") > section_turns).select("long_id"))
@@ -135,13 +138,16 @@ def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataF
     opening = F.min(F.struct("ordinal", "turn")).alias("opening")
     openings = materialize(numbered.groupBy(F.col("conv_id").alias("long_id")).agg(opening))
     origins = broadcast_if_few(openings.selectExpr("long_id", "opening.ordinal AS origin"), count)
-    placed = numbered.join(origins, is_long).selectExpr("conv_id", "turn", "ordinal - origin AS place")
+    placed = numbered.join(origins, is_long).selectExpr("conv_id", "turn", "origin", "ordinal - origin AS place")
+    costs = placed.mapInArrow(partial(_count_tokens, vocabulary=vocabulary), _COSTS)
+    plan = partial(_plan_sections, budget=budget, section_turns=section_turns)
+    in_turn = costs.repartition("origin").sortWithinPartitions("origin", "place")
+    bounds = in_turn.mapInArrow(plan, from_arrow_schema(_BOUNDS))
     # A turn goes to its own section and, as history, to the next. The system turn joins whole sections instead.
-    reach = f"IF(place = 0 AND turn.role = 'system', 0, place + {history_turns})"
-    section = F.explode(F.expr(f"sequence(place div {section_turns}, {reach} div {section_turns})"))
-    dealt = placed.withColumn("section", section).withColumn("first_turn", F.col("section") * section_turns)
-    parts = dealt.groupBy("conv_id", "first_turn").agg(in_order, F.expr("count_if(place < first_turn) AS n_context"))
-    parts = parts.where("size(turns) > n_context").join(broadcast_if_small(openings), is_long)
+    places = bounds.hint("rebalance").selectExpr("origin", "first_turn", "explode(sequence(start, end - 1)) AS place")
+    dealt = placed.join(places.hint("merge"), ["origin", "place"]).groupBy("conv_id", "first_turn")
+    parts = dealt.agg(in_order, F.expr("count_if(place < first_turn) AS n_context"))
+    parts = parts.join(broadcast_if_small(openings), is_long)
     has_system = "opening.turn.role = 'system'"
     system = f"filter(array(opening.turn), turn -> first_turn > 0 AND {has_system})"
     return sections.union(
@@ -149,6 +155,40 @@ def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataF
     )
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in _in_small_batches(batches):
+        turns = list(_format_turns(batch["turn"].to_pylist(), encoder_for(vocabulary)))
+        costs = {"cost": [len(turn.ids) for turn in turns], "is_system": [turn.role == "system" for turn in turns]}
+        yield pa.record_batch({"origin": batch["origin"], "place": batch["place"]} | costs)
+
+
+def _plan_sections(batches: Iterator[pa.RecordBatch], budget: Budget, section_turns: int) -> Iterator[pa.RecordBatch]:
+    def sections(turns: Iterator[dict]) -> Iterator[dict]:
+        opening = next(turns)
+        skipped, costs = int(opening["is_system"]), (turn["cost"] for turn in chain([opening], turns))
+        ends = _section_ends(costs, sum(islice(costs, skipped)), budget, section_turns)
+        for first_turn, end in pairwise(chain([0], (skipped + end for end in ends))):
+            start = min(first_turn, max(skipped, first_turn - budget.history_turns))
+            yield {"origin": opening["origin"], "first_turn": first_turn, "start": start, "end": end}
+
+    conversations = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), lambda turn: turn["origin"])
+    return _in_batches(chain.from_iterable(sections(turns) for _, turns in conversations), _BOUNDS)
+
+
+def _section_ends(costs: Iterator[int], fixed_cost: int, budget: Budget, section_turns: int) -> Iterator[int]:
+    """About every ``section_turns`` turns, a place where a window ends, from just the costs around it."""
+    held, first, dropped = [], 0, 0
+    while more := list(islice(costs, section_turns)):
+        held += more
+        # The last window so far may still grow.
+        *_, (_, last, _) = choose_windows(held, first, fixed_cost, budget)
+        if last > first:
+            yield dropped + last
+            first = min(last, budget.history_turns)
+            held, dropped = held[last - first :], dropped + last - first
+    yield dropped + len(held)
+
+
 @dataclass(frozen=True)
 class _Turn:
     """A formatted turn, and where its own text lies among its characters and among its ids."""
@@ -163,14 +203,16 @@ class _Turn:
 def _format_sections(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, budget: Budget, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
+    for sections in map(pa.RecordBatch.to_pylist, _in_small_batches(batches)):
+        turns = _format_turns([turn for section in sections for turn in section["turns"]], encoder_for(vocabulary))
+        windows = (_windows(section, list(islice(turns, len(section["turns"]))), budget) for section in sections)
+        yield from _in_batches(chain.from_iterable(windows), schema)
+
+
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        encoder = encoder_for(vocabulary)
         step = max(1, len(batch) * BATCH_BYTES // batch.nbytes)
-        for first in range(0, len(batch), step):
-            sections = batch[first : first + step].to_pylist()
-            turns = _format_turns([turn for section in sections for turn in section["turns"]], encoder)
-            windows = (_windows(section, list(islice(turns, len(section["turns"]))), budget) for section in sections)
-            yield from _in_batches(chain.from_iterable(windows), schema)
+        yield from (batch[first : first + step] for first in range(0, len(batch), step))
 
 
 def _format_turns(turns: list[dict], encoder: Encoder) -> Iterator[_Turn]:

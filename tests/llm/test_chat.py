@@ -63,6 +63,15 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, sec
     assert histories == {0, 1, 2}
 
 
+@pytest.mark.parametrize("budget", [Budget(), Budget(70, 5, 60), Budget(40, 0, 0)])
+def test_windows_do_not_depend_on_how_a_long_conversation_is_split(spark, budget):
+    rng = random.Random(1)
+    long = [(6, turn, rng.choice(["user", "assistant"]), prose(rng, rng.randrange(12))) for turn in range(1, 600)]
+    turns = table(spark, TURNS, [*odd_rows()[:-2], (6, 0, "system", "Go on."), *long])
+    whole, split = (format_conversations(turns, budget=budget, section_turns=size) for size in (10_000, 3))
+    assert_same_rows(split, whole)
+
+
 def test_no_conversations(spark):
     assert read_back(format_conversations(table(spark, TURNS, []))).collect() == []
 
