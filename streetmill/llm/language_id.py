@@ -10,6 +10,7 @@ Bytes that are no UTF-8 are read as U+FFFD, which is no letter; the rows themsel
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,13 @@ from streetmill.operators.columns import unused_name
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# Texts are parsed in blocks of this many bytes, side by side. A phrase ends where its block does.
+# Texts are parsed in blocks of this many bytes, side by side, each after a run-up. Neither changes any phrase.
 BLOCK_BYTES = 512
+RUN_UP_BYTES = 64
 
 _LETTER = r"\p{L}"
 _WORDS = word_rule(bytes(code for code in range(128) if not chr(code).isalpha()), lower_case=True)
@@ -87,7 +91,11 @@ def keep_identified(docs: DataFrame, model: pa.Table, *, max_bits: float = _BYTE
 
     By default that means better than plain bytes do, which rejects gibberish and unknown scripts along with ``und``.
     A text that two languages fit equally well stays, and its first phrase is free, so that a short one can too.
+    A model without languages cannot judge: it logs a warning and keeps every text that has a letter.
     """
+    if not len(model):
+        log.warning("no labelled text was there to learn languages from, so only texts without a letter are rejected")
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = unused_name("guess", docs)
     guessed = docs.withColumn(guess, _guess(docs.sparkSession, model))
     return guessed.where(F.col(guess).bits < max_bits).drop(guess)
@@ -136,27 +144,53 @@ def _classify(texts: pa.Array, model: pa.Table) -> pa.StructArray:
 
 
 class Blocks:
-    """Texts cut into blocks, stored as the first bytes of all blocks, then their second bytes, and so on."""
+    """Texts cut into blocks, stored as the first bytes of all blocks, then their second bytes, and so on.
+
+    Parses that start in different places soon cut at the same ones, so a short run-up nearly always gives the state
+    in which a block begins. The few blocks where it does not are parsed again, from where the one before them ended.
+    """
 
     def __init__(self, texts: Bytes):
-        self.sizes = np.diff(texts.bounds)
+        self.sizes, self._data = np.diff(texts.bounds), texts.data
         counts = -(-self.sizes // BLOCK_BYTES)
-        rows = np.repeat(np.arange(len(counts)), counts)
-        starts = texts.bounds[rows] + BLOCK_BYTES * arrays.ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(texts.bounds[rows + 1] - starts, BLOCK_BYTES)
-        longest_first = np.argsort(-lengths, kind="stable")
-        self._rows, starts = rows[longest_first], starts[longest_first]
-        unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        self._rows, numbers = np.repeat(np.arange(len(counts)), counts), arrays.ranges(np.zeros_like(counts), counts)
+        self._starts, self._followers = texts.bounds[self._rows] + BLOCK_BYTES * numbers, np.flatnonzero(numbers)
+        self._lengths = np.minimum(texts.bounds[self._rows + 1] - self._starts, BLOCK_BYTES)
+        self._longest_first = np.argsort(-self._lengths, kind="stable")
+        starts, seams = self._starts[self._longest_first], self._starts[self._followers]
+        unfinished = len(starts) - np.cumsum(np.bincount(self._lengths))[:-1]
         self._steps = [texts.data[step:][starts[:count]] for step, count in enumerate(unfinished)]
+        self._run_up = [texts.data[seams - step] for step in range(RUN_UP_BYTES, 0, -1)]
 
     def phrases(self, automaton: SuffixAutomaton) -> np.ndarray:
         """How many longest matches each text falls into. A byte that the automaton lacks is a phrase of its own."""
         columns, table = _parsing_table(automaton)
-        states, counts = np.zeros((2, len(self._rows)), np.int32)
-        for step in self._steps:
-            moves = table.take(states[: len(step)] + columns.take(step))
-            counts[: len(step)] += moves & 1
-            states = moves >> 1
+
+        def side_by_side(steps: list[np.ndarray], states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            counts = np.zeros_like(states)
+            for step in steps:
+                moves = table.take(states[: len(step)] + columns.take(step))
+                counts[: len(step)] += moves & 1
+                np.right_shift(moves, 1, out=states[: len(step)])
+            return states, counts
+
+        def alone(block: int, state: int) -> tuple[int, int]:
+            moves, count = memoryview(table), 0
+            for column in columns[self._data[self._starts[block] :][: self._lengths[block]]].tolist():
+                move = moves[state + column]
+                state, count = move >> 1, count + (move & 1)
+            return state, count
+
+        entries, exits, counts = np.zeros((3, len(self._rows)), np.int32)
+        entries[self._followers], _ = side_by_side(self._run_up, entries[self._followers])
+        in_order = self._longest_first
+        exits[in_order], counts[in_order] = side_by_side(self._steps, entries[in_order])
+        for first in self._followers[entries[self._followers] != exits[self._followers - 1]].tolist():
+            for block in range(first, np.searchsorted(self._rows, self._rows[first], side="right")):
+                if entries[block] == exits[block - 1]:
+                    break
+                entries[block] = exits[block - 1]
+                exits[block], counts[block] = alone(block, int(entries[block]))
         return np.bincount(self._rows, counts, len(self.sizes))
 
 

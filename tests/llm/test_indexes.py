@@ -113,8 +113,8 @@ def test_cross_parsing_counts_greedy_longest_phrases(reference, texts, repeats):
             block, count = block[max(1, longest) :], count + 1
         return count
 
-    texts, size = [text * repeats for text in texts], language_id.BLOCK_BYTES
-    expected = [sum(phrases(text[at : at + size]) for at in range(0, len(text), size)) for text in texts]
+    texts = [text * 3 * repeats for text in texts]
+    expected = list(map(phrases, texts))
     automaton, _ = SuffixAutomaton.build(symbols_of(reference))
     assert language_id.Blocks(Bytes.of(pa.array(texts))).phrases(automaton).tolist() == expected
 

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 import zlib
 
 from streetmill.llm import queries
@@ -39,6 +41,39 @@ def test_odd_texts_and_labels(spark):
     assert_same_rows(kept.select("doc_id", "lang", "text"), clear)
 
 
+def test_predictions_and_scores_are_those_of_a_plain_greedy_parse_of_the_whole_text(spark):
+    rng = random.Random(2)
+    taught = {lang: speak(rng, lang, 300) for lang in sorted(SYLLABLES)}
+
+    def normalised(text):
+        return b"".join(word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+
+    def entropy(text, known):
+        phrases = start = 0
+        while start < len(text):
+            end = start + 1
+            while end < len(text) and text[start : end + 1] in known:
+                end += 1
+            phrases, start = phrases + 1, end
+        return phrases * (math.log2(len(known) + 1) + 8) / len(text)
+
+    def guess(text):
+        entropies = {lang: entropy(normalised(text), normalised(known)) for lang, known in taught.items()}
+        best, second = sorted([*entropies.values(), 8, 8])[:2]
+        return text, min(entropies, key=entropies.get), 1 - best / second
+
+    texts = [*taught.values(), taught["ka"][:700] * 9, "a" * 3_000, "ka" * 3_001, "Ö, 3"]
+    texts += [speak(rng, first, rng.randrange(900)) + speak(rng, second, 400) for first in taught for second in taught]
+    model = learn_languages(table(spark, "lang string, text string", taught.items()))
+    assert_same_rows(identify_languages(table(spark, "text string", zip(texts)), model), map(guess, texts))
+
+
+def test_a_corpus_without_labels_keeps_its_texts_and_is_warned(spark, caplog):
+    docs = table(spark, DOCS, [(1, None, "kaki tuma"), (2, None, "1 2"), (3, None, None)])
+    assert [row.doc_id for row in keep_identified(docs, learn_languages(docs)).collect()] == [1]
+    assert "no labelled text" in caplog.text
+
+
 def test_ties_go_to_the_first_language_and_are_not_rejected(spark):
     docs = table(spark, DOCS, [(1, "b", "same text"), (2, "a", "same text")])
     model = learn_languages(docs)
