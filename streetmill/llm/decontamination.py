@@ -1,8 +1,9 @@
 """Finding and removing training documents that quote a benchmark.
 
 Each task cuts its documents into shards, builds a suffix array over the words of each, and looks up every suffix
-of every benchmark item in it. The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size,
-with one pass over the corpus per block.
+of every benchmark item in it. The corpus is never shuffled. The benchmark is broadcast and searched block by block,
+so that the corpus is read and indexed once; only a benchmark too large to broadcast takes more passes. Shards grow
+with the benchmark, which keeps the searching in proportion to the indexing.
 
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z in lower case. Null and empty
 texts have no words, on either side. Words are compared as bytes, so texts need not be valid UTF-8. Documents are
@@ -11,9 +12,9 @@ identified as ``corpus.one_row_per_id`` describes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,23 @@ from pyspark.sql import functions as F
 from streetmill.llm import arrays
 from streetmill.llm.corpus import one_row_per_id, without_documents
 from streetmill.llm.suffix_array import BARRIER, SuffixArray, SuffixSearch
-from streetmill.llm.texts import Words, word_rule
+from streetmill.llm.texts import Words, is_long, word_rule
 from streetmill.sources.scratch import materialize
 
-SHARD_BYTES = 4 << 20
+# Unless told otherwise, a shard has as many bytes as the benchmark, within these bounds. Its index takes 25 times that.
+SHARD_BYTES = (4 << 20, 16 << 20)
 BLOCK_BYTES = 4 << 20
+BLOCKS_PER_PASS = 16
 
 _WORDS = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)
-_HITS = "doc_id bigint, n_words bigint, spans array<struct<start bigint, end bigint>>, item_ids array<string>"
+_HITS = (
+    "doc_id bigint, n_words bigint, spans array<struct<start bigint, end bigint>>, item_ids array<string>, "
+    "longest_match bigint, longest_start bigint"
+)
 _MATCHES = "item_id string, item_start bigint, length bigint, doc_id bigint, doc_start bigint"
 
+_Block = list[tuple[str | None, bytes]]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -42,7 +50,7 @@ def find_contamination(
     *,
     window: int = 13,
     min_percent: int = 5,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Tell for each document how much of it is benchmark text.
@@ -51,14 +59,19 @@ def find_contamination(
     ``n_words``, the word ``spans`` that occurrences of windows cover, the number ``n_hit`` of words in any of them,
     the sorted ``item_ids`` of those windows as strings, and ``contaminated``: whether some words, and at least
     ``min_percent`` of all, are hit. A repeated item id is listed once; an item without id hits but is not listed.
+    ``longest_match`` is the length of the longest run of words, of a window or more, that the document shares with
+    one item, and ``longest_start`` the word at which the first such run begins; without hits they are 0 and null.
 
-    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result. An empty
+    Long texts are read whole, a piece at a time. Other columns are ignored, and an empty table gives no rows. An empty
     benchmark hits nothing.
     """
     hits = _search(docs, benchmark, partial(_hits, window=window), _HITS, shard_bytes, block_bytes)
-    per_document = hits.groupBy("doc_id", "n_words").agg(
+    per_document = hits.groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"),
         F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.max("longest_match").alias("longest_match"),
+        F.min(F.struct(-F.col("longest_match"), "longest_start"))["longest_start"].alias("longest_start"),
     )
     counted = per_document.withColumn("n_hit", _covered_length(F.col("spans")))
     is_much = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
@@ -72,7 +85,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -
 
 
 def longest_matches(
-    docs: DataFrame, benchmark: DataFrame, *, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, *, shard_bytes: int | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each word of each item, the longest run of words from there on that any document has verbatim.
 
@@ -105,33 +118,35 @@ def _covered_length(spans: Column) -> Column:
 class _Items:
     """One block of the benchmark as word ids, with the number of words that each suffix has."""
 
-    def __init__(self, block: list[tuple[str | None, bytes]]):
+    def __init__(self, block: _Block):
         self.ids = pa.array([item_id for item_id, _ in block], pa.string())
         words = Words.of(pa.array([text for _, text in block], pa.binary()), _WORDS)
         encoded = words.column().dictionary_encode()
         self.vocabulary, self.symbols, self.bounds = encoded.dictionary, encoded.indices.to_numpy(), words.bounds
-        self.item_of = np.repeat(np.arange(len(block)), np.diff(self.bounds))
-        self.room = self.bounds[self.item_of + 1] - np.arange(len(self.symbols))
+        self.item_of = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(self.bounds))
+        self.room = (self.bounds[self.item_of + 1] - np.arange(len(self.symbols))).astype(np.int32)
 
 
 class _Shard:
-    """Some documents in order of id, their suffix array, and the longest match in it of each benchmark suffix."""
+    """Some documents, or pieces of them that begin at ``first_words``, in order of id, and their suffix array."""
 
-    def __init__(self, docs: pa.RecordBatch, items: _Items):
-        docs = docs.sort_by("doc_id")
+    def __init__(self, docs: pa.RecordBatch):
+        docs = docs.sort_by([("doc_id", "ascending"), ("first_word", "ascending")])
         words = Words.of(docs["text"], _WORDS)
-        # A word that no item has ends every match, just as the end of a document does.
-        symbols = pc.index_in(words.column(), items.vocabulary).fill_null(BARRIER).to_numpy()
-        self.doc_ids, self.word_counts = docs["doc_id"], np.diff(words.bounds)
-        self.bounds = arrays.bounds_of(self.word_counts + 1)
-        self.index = SuffixArray(np.insert(symbols, words.bounds[1:], BARRIER))
-        self.search = SuffixSearch(self.index, items.symbols, items.room)
-        self.match_lengths, self.match_intervals = self.search.longest(items.room)
+        encoded = words.column().dictionary_encode()
+        self.doc_ids, self.first_words = docs["doc_id"], docs["first_word"].to_numpy()
+        self.vocabulary, self.word_counts = encoded.dictionary, np.diff(words.bounds)
+        self.symbols = np.insert(encoded.indices.to_numpy(), words.bounds[1:], BARRIER)
+        self.bounds, self.index = arrays.bounds_of(self.word_counts + 1), SuffixArray(self.symbols)
+
+    def spelled(self, items: _Items) -> np.ndarray:
+        """The words of some items as this shard's symbols. All that it lacks are one more symbol."""
+        return pc.index_in(items.vocabulary, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()[items.symbols]
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The document that each position lies in, and the word of it."""
+        """The row that each position lies in, and the word of that row's document."""
         rows = arrays.owners(self.bounds, positions)
-        return rows, positions - self.bounds[rows]
+        return rows, positions - self.bounds[rows] + self.first_words[rows]
 
 
 _Report = Callable[[_Shard, _Items], pa.RecordBatch]
@@ -142,22 +157,23 @@ def _search(
     benchmark: DataFrame,
     report: _Report,
     schema: str,
-    shard_bytes: int,
+    shard_bytes: int | None,
     block_bytes: int,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """What ``report`` says about each shard of the corpus and each block of the benchmark, combined per block."""
+    """What ``report`` says about each shard of the corpus and each block of the benchmark, combined per pass."""
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    reports = []
-    for block in _blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        scan = partial(_scan_shards, block=shared, report=report, shard_bytes=shard_bytes)
+    reports, blocks = [], _blocks(benchmark, block_bytes)
+    while some := list(islice(blocks, BLOCKS_PER_PASS)):
+        shared = docs.sparkSession.sparkContext.broadcast(some)
+        size = shard_bytes or np.clip(sum(len(text) for block in some for _, text in block), *SHARD_BYTES)
+        scan = partial(_scan_shards, blocks=shared, report=report, shard_bytes=size)
         reports.append(materialize(combine(texts.mapInArrow(scan, schema))))
-        shared.unpersist()
+        shared.destroy()
     return reduce(DataFrame.unionByName, reports)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
     """At least one list of items. Each holds one item or stays within ``block_bytes``."""
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text)").distinct()
     block, size = [], 0
@@ -172,23 +188,49 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
 
 
 def _scan_shards(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, report: _Report, shard_bytes: int
+    batches: Iterator[pa.RecordBatch], blocks: Broadcast, report: _Report, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    items = _Items(block.value)
-    for docs in arrays.batches_by_size(batches, "text", shard_bytes):
-        yield report(_Shard(docs, items), items)
+    benchmark = list(map(_Items, blocks.value))
+    # With this overlap, every match lies whole in some piece of a long text.
+    overlap = max(items.room.max(initial=1) for items in benchmark) - 1
+    for shard in map(_Shard, _regrouped(_in_pieces(batches, overlap), shard_bytes)):
+        yield from (report(shard, items) for items in benchmark)
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.binary(), "first_word": pa.int64()})
+    for batch in arrays.batches_by_size(batches, "text"):
+        long = is_long(batch["text"])
+        yield pa.record_batch([*batch.filter(~long).columns, np.zeros(np.count_nonzero(~long), np.int64)], schema)
+        for row in np.flatnonzero(long):
+            for first_word, piece in Words.pieces(batch["text"][row].as_buffer().to_pybytes(), overlap, _WORDS):
+                yield pa.record_batch([batch["doc_id"][row : row + 1], [piece], [first_word]], schema)
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes of text, whatever the batches that they came in."""
+    waiting = []
+    for batch in filter(len, batches):
+        *full, rest = arrays.batches_by_size([pa.concat_batches([*waiting, batch])], "text", shard_bytes)
+        yield from full
+        waiting = [rest]
+    yield from waiting
 
 
 def _hits(shard: _Shard, items: _Items, window: int) -> pa.RecordBatch:
-    """Per document, the spans of all occurrences of windows and the items that these belong to."""
-    needed = np.minimum(np.diff(items.bounds), window)[items.item_of]
-    occurs = shard.match_lengths >= needed
-    _, intervals = shard.search.longest(needed * occurs)
+    """Per document, the spans of all occurrences of windows, the items that these belong to, and the longest match."""
+    needed, query = np.minimum(np.diff(items.bounds), window)[items.item_of], shard.spelled(items)
+    search = SuffixSearch(shard.index, query, items.room)
+    match_lengths, intervals = search.longest(needed * (search.may_reach(needed) & (needed <= items.room)))
+    occurs = match_lengths == needed
     # Equal windows have the same interval, whose occurrences are listed only once.
     windows, window_of = np.unique(np.vstack([intervals, needed])[:, occurs], axis=1, return_inverse=True)
     firsts, ends, lengths = windows
     found = np.repeat(np.arange(len(lengths)), ends - firsts)
-    rows, starts = shard.locate(shard.index.order[arrays.ranges(firsts, ends)])
+    positions = shard.index.order[arrays.ranges(firsts, ends)]
+    rows, starts = shard.locate(positions)
+    runs = _run_lengths(shard, positions, lengths[found], query, items, np.unique(items.item_of[occurs]))
+    longest = _longest_per_row(len(shard.doc_ids), rows, starts, np.where(runs >= window, runs, lengths[found]))
     spans = arrays.span_lists(len(shard.doc_ids), *arrays.merge_spans(rows, starts, starts + lengths[found]))
 
     window_of, item_of = np.unique([window_of.ravel(), items.item_of[occurs]], axis=1)
@@ -198,21 +240,41 @@ def _hits(shard: _Shard, items: _Items, window: int) -> pa.RecordBatch:
     for first, end in pairwise([*np.flatnonzero(arrays.run_starts(rows)), len(rows)]):
         quoted = item_of[arrays.ranges(item_bounds[found[first:end]], item_bounds[found[first:end] + 1])]
         item_ids[rows[first]] = items.ids.take(np.unique(quoted)).drop_null().to_pylist()
-    columns = [shard.doc_ids, shard.word_counts, spans, pa.array(item_ids, pa.list_(pa.string()))]
-    return pa.record_batch(columns, ["doc_id", "n_words", "spans", "item_ids"])
+    about = {"doc_id": shard.doc_ids, "n_words": shard.first_words + shard.word_counts, "spans": spans}
+    return pa.record_batch(about | {"item_ids": pa.array(item_ids, pa.list_(pa.string()))} | longest)
+
+
+def _run_lengths(
+    shard: _Shard, positions: np.ndarray, widths: np.ndarray, query: np.ndarray, items: _Items, quoted: np.ndarray
+) -> np.ndarray:
+    """How far the text from each occurrence of a window on agrees with some item, by searching the other way round."""
+    _, starts, ends = arrays.merge_spans(np.zeros_like(positions), positions, positions + widths)
+    hit, sizes = arrays.ranges(starts, ends), np.diff(items.bounds)[quoted]
+    quoted_words = query[arrays.ranges(items.bounds[quoted], items.bounds[quoted + 1])]
+    index, room = SuffixArray(np.insert(quoted_words, np.cumsum(sizes), BARRIER)), np.repeat(ends, ends - starts) - hit
+    lengths, _ = SuffixSearch(index, shard.symbols[hit], room).longest(room)
+    return lengths[np.searchsorted(hit, positions)]
+
+
+def _longest_per_row(row_count: int, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    order = np.lexsort([starts, -lengths, rows])
+    best = order[arrays.run_starts(rows[order])]
+    longest, first = np.zeros((2, row_count), np.int64)
+    longest[rows[best]], first[rows[best]] = lengths[best], starts[best]
+    return {"longest_match": pa.array(longest), "longest_start": pa.array(first, mask=longest == 0)}
 
 
 def _matches(shard: _Shard, items: _Items) -> pa.RecordBatch:
     """Per benchmark suffix, its longest match in the shard and the first place of that."""
-    matched = np.flatnonzero(shard.match_lengths)
-    firsts = arrays.range_minima(shard.index.order.astype(np.int32), *shard.match_intervals[:, matched])
-    rows, starts = shard.locate(firsts)
+    lengths, intervals = SuffixSearch(shard.index, shard.spelled(items), items.room).longest(items.room)
+    matched = np.flatnonzero(lengths)
+    rows, starts = shard.locate(arrays.range_minima(shard.index.order.astype(np.int32), *intervals[:, matched]))
     item_of = items.item_of[matched]
     return pa.record_batch(
         {
             "item_id": items.ids.take(item_of),
             "item_start": matched - items.bounds[item_of],
-            "length": shard.match_lengths[matched],
+            "length": lengths[matched],
             "doc_id": shard.doc_ids.take(rows),
             "doc_start": starts,
         }

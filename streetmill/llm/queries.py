@@ -48,6 +48,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "longest_match",
+        "longest_start",
     )
 
 

@@ -59,7 +59,7 @@ class SuffixSearch:
 
     def __init__(self, index: SuffixArray, query: np.ndarray, room: np.ndarray):
         self._index, self._levels = index, []
-        intervals = np.array([np.searchsorted(index.first_symbols, query, side) for side in ("left", "right")])
+        intervals = np.searchsorted(index.first_symbols, np.arange(query.max(initial=0) + 2))[[query, query + 1]]
         while (occurs := intervals[0] < intervals[1]).any():
             width = 1 << len(self._levels)
             self._levels.append((width, intervals))
@@ -68,6 +68,13 @@ class SuffixSearch:
             halves, intervals = intervals, np.zeros_like(intervals)
             intervals[:, starts] = index.narrow(halves[:, starts], width, halves[:, starts + width])
 
+    def may_reach(self, lengths: np.ndarray) -> np.ndarray:
+        """False for most suffixes whose prefix of the given length does not occur, and true for all others."""
+        possible = np.zeros(len(lengths), bool)
+        for width, stretches in self._levels:
+            possible |= (lengths < 2 * width) & np.less(*stretches)
+        return possible
+
     def longest(self, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The length of each suffix's longest prefix that occurs, up to its limit, and that prefix's interval."""
         lengths = np.zeros(len(limits), np.int64)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from streetmill.llm.arrays import bounds_of
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
+# A longer text is worked on in pieces, since the arrays made from it take some thirty times its size.
+PIECE_BYTES = 2 << 20
+
 _SPACE = ord(" ")
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -31,6 +36,11 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def is_long(texts: pa.Array) -> np.ndarray:
+    """Marks the texts that are to be worked on in ``pieces``."""
+    return pc.binary_length(texts).fill_null(0).to_numpy() > PIECE_BYTES
+
+
 def range_hashes(codes: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A 64-bit polynomial hash of each half-open range of codes. Equal ranges hash alike wherever they lie."""
     sums = np.full(len(codes) + 1, _HASH_BASE, np.uint64).cumprod()
@@ -58,6 +68,12 @@ class Bytes:
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @staticmethod
+    def pieces(text: bytes, overlap: int) -> Iterator[tuple[int, bytes]]:
+        """A text in pieces of which each repeats the last ``overlap`` bytes of the one before, with their offsets."""
+        for start in range(0, max(1, len(text) - overlap), PIECE_BYTES):
+            yield start, text[start : start + PIECE_BYTES + overlap]
+
     def translated(self, table: bytes) -> np.ndarray:
         return np.frombuffer(self.data.tobytes().translate(table), np.uint8)
 
@@ -105,6 +121,22 @@ class Words:
         origins = firsts - np.repeat(inserted[:-1], np.diff(bounds))
         return cls(data[in_word | follows_word], bounds_of(lasts - firsts + 1), bounds, origins)
 
+    @classmethod
+    def pieces(cls, text: bytes, overlap: int, rule: bytes = VERBATIM_WORDS) -> Iterator[tuple[int, bytes]]:
+        """A text in pieces, each with the number of its first word. Every run of ``overlap`` + 1 words is in just one.
+
+        A piece ends with the separators after its last word, so without an overlap the pieces add up to the text.
+        """
+        separators = re.escape(bytes(code for code in range(256) if rule[code] == _SPACE))
+        to_next_word = b"[^%b]*+[%b]++(?=.)" % (separators, separators)
+        one_word, shared_words = (re.compile(b"(?s:%b){%d}+" % (to_next_word, count)) for count in (1, overlap))
+        start = first_word = 0
+        while (own := one_word.match(text, start + PIECE_BYTES)) and (shared := shared_words.match(text, own.end())):
+            yield first_word, text[start : shared.end()]
+            first_word += int(cls.of(pa.array([text[start : own.end()]]), rule).bounds[-1])
+            start = own.end()
+        yield first_word, text[start:]
+
     def column(self) -> pa.Array:
         """Each word with its space."""
         return binary_array(self.data, self.starts)

@@ -3,7 +3,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from streetmill.llm import queries, queries_sql
+from streetmill.llm import decontamination, queries, queries_sql
+from streetmill.llm import texts as text_arrays
 from streetmill.llm.decontamination import find_contamination, longest_matches, remove_contaminated
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_TEXTS, documents, prose, run_sql, table
@@ -32,6 +33,27 @@ def test_hits_match_brute_force(spark, options):
     assert_same_rows(found.select(REPORTED), by_hand.contamination(texts, items, 13))
 
 
+@pytest.mark.parametrize(("piece_bytes", "blocks_per_pass"), [(1 << 20, 16), (15, 2)])
+def test_longest_matches_per_document_match_brute_force(spark, monkeypatch, piece_bytes, blocks_per_pass):
+    monkeypatch.setattr(text_arrays, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", blocks_per_pass)
+    rng = random.Random(1)
+    texts = {doc_id: prose(rng, rng.randrange(60), rng.choice([2, 3, 9])) for doc_id in range(60)}
+    items = list(enumerate(["w6", "ä1 w3", "w0 ä1 w3 w6 w0 w0 w0", *(prose(rng, 15, 2) for _ in range(5))]))
+    quotable = [by_hand.plain_words(text) for _, text in items]
+    runs = {words[start:end] for words in quotable for end in range(len(words) + 1) for start in range(end - 5)}
+    runs.update(quotable)
+
+    def longest(words):
+        spans = ((start, end) for end in range(len(words) + 1) for start in range(end))
+        found = [(end - start, start) for start, end in spans if words[start:end] in runs]
+        return max(found, key=lambda match: (match[0], -match[1]), default=(0, None))
+
+    found = find_contamination(documents(spark, texts), table(spark, ITEMS, items), window=6, block_bytes=100)
+    expected = [(*row, *longest(by_hand.plain_words(texts[row[0]]))) for row in by_hand.contamination(texts, items, 6)]
+    assert_same_rows(found.select(*REPORTED, "longest_match", "longest_start"), expected)
+
+
 def test_only_contaminated_documents_go(spark, as_if_large):
     texts, items = quoting_corpus()
     docs = documents(spark, texts)
@@ -58,4 +80,4 @@ def test_query_on_the_sample(spark, sample_dir):
     tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark")}
     expected = run_sql(queries_sql.BENCHMARK_CONTAMINATION, **tables)
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
+    assert_same_rows(queries.benchmark_contamination(spark, sample_dir).select(expected.column_names), expected)
