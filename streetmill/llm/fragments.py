@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetmill.llm import arrays
+from streetmill.llm import texts as text_arrays
 from streetmill.llm.corpus import settle
 from streetmill.llm.texts import Bytes, Words, range_hashes
 from streetmill.operators.sizing import broadcast_if_few
@@ -49,8 +50,7 @@ def shared_fragments(
     different contents. ``periodic`` fragments may repeat themselves. Equal fragments that one task cut out
     are marked ``has_copy``, and all but the first of them ``is_copy``, so that masses of copies need no shuffle.
     """
-    pieces = texts.selectExpr("doc_id", "0 AS start", "CAST(text AS BINARY) AS content", "false AS has_copy")
-    finished = []
+    pieces, finished = _in_pieces(texts, unit, window).withColumn("has_copy", F.lit(False)), []
     for length in sorted({anchor_length, window - (window - anchor_length) // 6, window}):
         fragments = _cut_shared(pieces, unit, window, length)
         sizes = anchor_sizes(fragments.where("NOT is_copy"))
@@ -105,6 +105,20 @@ def maximal_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return arrays.merge_spans(rows, *(field.to_numpy() for field in spans.flatten().flatten()))
 
 
+def _in_pieces(texts: DataFrame, unit: Unit, window: int) -> DataFrame:
+    """Each ``doc_id`` with its ``content`` from ``start`` on: whole, or if long in pieces that share no window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            for start, piece in unit.pieces(doc["content"][0].as_py(), window - 1):
+                yield pa.record_batch([doc["doc_id"], [start], [piece]], doc.schema)
+
+    whole = texts.selectExpr("doc_id", "0 AS start", "CAST(text AS BINARY) AS content")
+    is_long = F.length("content") > text_arrays.PIECE_BYTES
+    pieces, count = materialize_counted(whole.where(is_long).mapInArrow(cut, whole.schema))
+    return whole.where(~is_long).union(pieces) if count else whole
+
+
 def _cut_shared(pieces: DataFrame, unit: Unit, window: int, anchor_length: int) -> DataFrame:
     """Shuffle the bare anchors to learn which occur twice, then go back to the texts for just those fragments."""
     anchors = pieces.mapInArrow(partial(_list_anchors, unit=unit, window=window, anchor_length=anchor_length), _ANCHORS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streetmill.llm import arrays
 from streetmill.llm.corpus import one_row_per_id, without_documents
-from streetmill.llm.texts import WHITESPACE, Words, word_rule
+from streetmill.llm.texts import WHITESPACE, Words, is_long, word_rule
 from streetmill.operators.components import connected_components
 from streetmill.operators.sizing import spread
 from streetmill.operators.skew import salted_join
@@ -33,7 +33,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
     after the smallest id that links lead to. Null, empty and blank texts have fingerprint zero and link like any
     other. Documents are identified as ``corpus.one_row_per_id`` describes.
 
-    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
+    Long texts are read whole, a piece at a time. Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     prints = materialize(texts.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
@@ -84,10 +84,23 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    long, margins = is_long(texts), np.zeros((len(texts), 64), np.int64)
+    margins[~long] = _margins(texts.filter(~long), shingle_words, 1)
+    for row in np.flatnonzero(long):
+        for first_word, piece in Words.pieces(texts[row].as_buffer().to_pybytes(), shingle_words - 1, _WORDS):
+            margins[row] += _margins(pa.array([piece]), shingle_words, shingle_words)[0]
+        if first_word == 0:
+            # The last piece has all the words, and they may be too few for a full shingle.
+            margins[row] = _margins(pa.array([piece]), shingle_words, 1)[0]
+    return np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _margins(texts: pa.Array, shingle_words: int, fewest_words: int) -> np.ndarray:
+    """Per text and bit, how many more of its shingles' hashes have that bit set than clear."""
     words = Words.of(texts, _WORDS)
     word_counts = np.diff(words.bounds)
     widths = np.minimum(word_counts, shingle_words)
-    counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
+    counts = np.where(word_counts >= fewest_words, word_counts - widths + 1, 0)
     firsts = arrays.ranges(words.bounds[:-1], words.bounds[:-1] + counts)
     starts, ends = words.starts[firsts], words.starts[firsts + np.repeat(widths, counts)] - 1
     shingles = words.joined().slices(starts, ends)
@@ -95,9 +108,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
     has_words = counts > 0
     text_starts = arrays.bounds_of(counts)[:-1][has_words]
-    majority = np.zeros((len(counts), 64), bool)
+    votes = np.zeros((len(counts), 64), np.int64)
     for byte, column in enumerate(np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)):
         for bit in range(8):
-            votes = np.add.reduceat((column >> bit) & 1, text_starts, dtype=np.int32)
-            majority[has_words, 8 * byte + bit] = votes > counts[has_words] // 2
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+            votes[has_words, 8 * byte + bit] = np.add.reduceat((column >> bit) & 1, text_starts, dtype=np.int32)
+    return 2 * votes - counts[:, None]

@@ -33,7 +33,7 @@ from streetmill.llm.fragments import (
     with_spans,
 )
 from streetmill.llm.suffix_automaton import SuffixAutomaton
-from streetmill.llm.texts import Bytes, Words
+from streetmill.llm.texts import Bytes, Words, is_long
 
 _RESULT = "doc_id bigint, n_words bigint, spans array<struct<start bigint, end bigint>>, text binary"
 
@@ -55,7 +55,7 @@ def remove_repeated_words(
 
     The broadcast automata cover at most ``broadcast_words`` words, at 52 bytes or less each, besides their spellings.
 
-    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
+    Long texts are read whole, a piece at a time. Other columns are ignored, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -126,15 +126,35 @@ def _stream(batches: Iterator[pa.RecordBatch], automata: Broadcast, min_words: i
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in arrays.batches_by_size(batches, "text"):
-        raw, words = Bytes.of(docs["text"]), Words.of(docs["text"])
-        rows, starts, ends = maximal_spans(docs["spans"])
-        origins = np.append(words.origins, len(raw.data))
-        next_kept = np.minimum(origins[words.bounds[rows] + ends], raw.bounds[rows + 1])
+        raw, (rows, starts, ends) = Bytes.of(docs["text"]), maximal_spans(docs["spans"])
+        word_counts, offsets = _locate_words(docs["text"], rows, np.array([starts, ends]))
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
-                "n_words": np.diff(words.bounds),
+                "n_words": word_counts,
                 "spans": arrays.span_lists(len(docs), rows, starts, ends),
-                "text": raw.without(rows, origins[words.bounds[rows] + starts], next_kept).cast(pa.binary()),
+                "text": raw.without(rows, *(raw.bounds[rows] + offsets)).cast(pa.binary()),
             }
         )
+
+
+def _locate_words(texts: pa.Array, rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the byte of its text at which each numbered word of the given rows begins.
+
+    The word after the last begins where the text ends.
+    """
+
+    def in_short(short: pa.Array, rows: np.ndarray | int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw, words = Bytes.of(short), Words.of(short)
+        origins = np.append(words.origins, len(raw.data)).take(words.bounds[rows] + numbers, mode="clip")
+        return np.diff(words.bounds), np.minimum(origins, raw.bounds[rows + 1]) - raw.bounds[rows]
+
+    long = is_long(texts)
+    counts, offsets = in_short(pc.if_else(long, None, texts), rows, numbers)
+    for row in np.flatnonzero(long):
+        origin = 0
+        for first_word, piece in Words.pieces(texts[row].as_buffer().to_pybytes(), 0):
+            from_here = (rows == row) & (numbers >= first_word)
+            (count,), found = in_short(pa.array([piece]), 0, numbers[from_here] - first_word)
+            counts[row], offsets[from_here], origin = first_word + count, origin + found, origin + len(piece)
+    return counts, offsets

@@ -36,7 +36,7 @@ def remove_repeated_bytes(
     has ``doc_id``, ``n_bytes``, the maximal removed ``spans``, and the ``kept`` bytes, which may end inside a UTF-8
     character. A null text is empty. Documents are identified as ``corpus.one_row_per_id`` describes.
 
-    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
+    Long texts are read whole, a piece at a time. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
