@@ -36,7 +36,7 @@ class CrossPolytopes:
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """Per unit vector, the ``probes`` buckets of each table whose axes lie nearest to it, its own first."""
         probes = min(probes, 1 << self.bits)
-        step = max(1, _BEAM_CELLS // (2 * self.dimension * probes))
+        step = max(1, _BEAM_CELLS // max(16 * self.dimension, probes * probes.bit_length()))
         found = np.empty((len(vectors), self.tables, probes), np.int64)
         for first in range(0, len(vectors), step):
             columns = np.ascontiguousarray(vectors[first : first + step].T, np.float32)
@@ -50,11 +50,14 @@ class CrossPolytopes:
         buckets, nearness = np.full((count, 1), table), np.zeros((count, 1), np.float32)
         for rotated in self._rotations(columns, table):
             axes = np.vstack([rotated, -rotated]).T
-            nearness = (nearness[:, :, None] + axes[:, None, :]).reshape(count, -1)
-            best = nearness.argmax(1)[:, None] if probes == 1 else np.argsort(-nearness, kind="stable")[:, :probes]
-            beginnings, axis_nos = np.divmod(best, axes.shape[1])
-            buckets = np.take_along_axis(buckets, beginnings, 1) * axes.shape[1] + axis_nos
-            nearness = np.take_along_axis(nearness, best, 1)
+            axis_nos = _greatest(axes, probes)
+            # The i-th best beginning with the j-th best axis is beaten by i * j - 1 other buckets.
+            ranks = np.arange(1, buckets.shape[1] + 1)[:, None] * np.arange(1, axis_nos.shape[1] + 1)
+            beginnings, endings = np.nonzero(ranks <= probes)
+            nearness = nearness[:, beginnings] + np.take_along_axis(axes, axis_nos, 1)[:, endings]
+            buckets = buckets[:, beginnings] * axes.shape[1] + axis_nos[:, endings]
+            best = _greatest(nearness, probes)
+            buckets, nearness = np.take_along_axis(buckets, best, 1), np.take_along_axis(nearness, best, 1)
         return buckets
 
     def _rotations(self, columns: np.ndarray, table: int) -> Iterator[np.ndarray]:
@@ -64,3 +67,8 @@ class CrossPolytopes:
             for signs in random.choice(np.float32([-1, 1]), (_ROTATION_STEPS, self.dimension, 1)):
                 rotated = hadamard(rotated * signs)
             yield rotated[: 1 << (min(bits_left, hash_bits) - 1)]
+
+
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's greatest values, from the top."""
+    return values.argmax(1)[:, None] if count == 1 else np.argsort(-values, kind="stable")[:, :count]

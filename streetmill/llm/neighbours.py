@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine: cross-polytope tables collect candidates, and exact scores rank them.
 
-Vectors and probes meet by a shuffle on their buckets. Tables get more buckets as the data grows, and a bucket that
-is crowded on either side is cut into blocks, so a task never holds more than one block of vectors.
+The vectors are dealt into shards, each with its part of every table, and a block of queries probes one shard per task.
+So all the tables in which a query meets a vector lie in the same task, which scores the pair once, and no embedding is
+shuffled per table or per probe. A crowded bucket is spread over all shards like any other.
 
 Both inputs have ``vec_id`` and ``embedding``. Embeddings that are null, empty or zero, or that hold a null or
 non-finite component, take no part. Shorter ones count as padded with zeros. Rows are identified as
@@ -14,7 +15,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,23 @@ from streetmill.llm import arrays
 from streetmill.llm.corpus import one_row_per_id
 from streetmill.llm.cross_polytope import CrossPolytopes
 from streetmill.llm.vectors import Vectors, has_direction
-from streetmill.operators.sizing import broadcast_if_few, spread
+from streetmill.operators.sizing import spread
 from streetmill.operators.skew import salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
 _SCORED = "query_id bigint, vec_id bigint, score double"
-_BLOCK = ["bucket", "vector_lane", "query_lane"]
 _MAX_SCORES = 1 << 20
+_MAX_TASKS = 100_000
+_CACHED_COMPONENTS = 1 << 16
+# The most probes or components that a block of queries holds, and the vectors that a shard has at least and at most.
+_BLOCK_CELLS = 1 << 22
+_SHARD_ROWS = (1_000, 2_000_000)
+# How many more bits than the fewest are tried, on how many vectors, and what a probe costs in cosines.
+_EXTRA_BITS = (0, 2, 4)
+_SAMPLE_VECTORS = 2_048
+_PROBE_COST = 2
 
 _Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -45,7 +54,7 @@ def nearest_neighbours(
     *,
     tables: int = 16,
     bucket_rows: int = 64,
-    block_rows: int = 512,
+    block_rows: int = 65_536,
     target_recall: float = 0.97,
     sample_queries: int = 256,
     seed: int = 0,
@@ -53,8 +62,10 @@ def nearest_neighbours(
     """Each query's ``k`` nearest vectors found, other than the one with its own id.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine in double precision as ``score``. Ties go
-    to the smaller id. The number of probes is fitted on at most ``sample_queries`` queries: it grows until the tables
-    hold ``target_recall`` of their true neighbours. A query that finds too few candidates probes more widely.
+    to the smaller id. The index is fitted on at most ``sample_queries`` queries: of some bucket sizes from
+    ``bucket_rows`` down, it takes the one that reaches ``target_recall`` of their true neighbours with the least work,
+    and the probes that this needs. A query that finds too few candidates probes more widely. A task holds at most
+    ``block_rows`` queries.
 
     Other columns are ignored. If either table is empty, so is the result.
     """
@@ -67,20 +78,23 @@ def nearest_neighbours(
     distinct, asked = materialize_measured(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), **sizes)
 
     dimension = 1 << (max(indexed["dimension"], asked["dimension"]) - 1).bit_length()
-    hashes = CrossPolytopes(dimension, tables, max(1, (indexed["count"] // bucket_rows).bit_length()), seed)
-    index = materialize(spread(candidates).withColumn("buckets", _buckets(hashes, 1)))
-    sample = distinct.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_queries).toArrow()
-    probes = _fit_probes(hashes, sample, index, k, target_recall)
-
-    found, waiting = None, distinct
-    while found is None or not waiting.isEmpty():
-        probing = materialize(spread(waiting).withColumn("buckets", _buckets(hashes, probes)))
-        nearest = _top(_search(probing, index, dimension, k + 1, block_rows), k + 1)
+    bits = max(1, (indexed["count"] // bucket_rows).bit_length())
+    choices = [CrossPolytopes(dimension, tables, bits + extra, seed) for extra in _EXTRA_BITS]
+    sample = _drawn(distinct, sample_queries, seed)
+    hashes, probes = _fit(choices, sample, candidates, indexed["count"], k, target_recall)
+    index = materialize(spread(candidates).withColumn("buckets", _buckets(hashes)))
+
+    found, waiting, count = None, distinct, asked["count"]
+    while found is None or count:
+        blocks = math.ceil(count / max(1, min(block_rows, _BLOCK_CELLS // max(tables * probes, dimension))))
+        shards = _shard_count(vectors.sparkSession.sparkContext.defaultParallelism, indexed["count"], blocks)
+        nearest = _top(_search(waiting, index, hashes, probes, k + 1, max(1, blocks), shards), k + 1)
         lists = nearest.groupBy("query_id").agg(F.collect_list(F.struct("rank", "vec_id", "score")).alias("nearest"))
-        full = materialize(lists.where(F.size("nearest") >= min(k + 1, indexed["count"])).toDF("vec_id", "nearest"))
+        is_full = F.size("nearest") >= min(k + 1, indexed["count"])
+        full, answered = materialize_counted(lists.where(is_full).toDF("vec_id", "nearest"))
         found = full if found is None else found.union(full)
-        waiting = probing.drop("buckets").where(F.lit(probes < 1 << hashes.bits)).join(full, "vec_id", "left_anti")
-        probes *= 4
+        waiting = waiting.join(full, "vec_id", "left_anti")
+        count, probes = (count - answered) * (probes < 1 << hashes.bits), 4 * probes
 
     answers = salted_join(queries, materialize(distinct.join(found, "vec_id").drop("vec_id")), ["embedding"])
     others = F.slice(F.filter(F.sort_array("nearest"), lambda neighbour: neighbour.vec_id != F.col("vec_id")), 1, k)
@@ -93,82 +107,148 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(has_direction("embedding"))
 
 
-def _buckets(hashes: CrossPolytopes, probes: int) -> Column:
+def _drawn(rows: DataFrame, most: int, seed: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(most).toArrow().sort_by("vec_id")
+
+
+def _buckets(hashes: CrossPolytopes) -> Column:
     def of_batch(embeddings: pa.Array) -> pa.Array:
-        buckets = hashes.buckets(Vectors.of(embeddings, hashes.dimension).units(), probes)
-        return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * buckets.shape[1], buckets.ravel())
+        buckets = hashes.buckets(Vectors.of(embeddings, hashes.dimension).units())
+        return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * hashes.tables, buckets.ravel())
 
     return F.arrow_udf(of_batch, "array<bigint>")("embedding")
 
 
-def _fit_probes(hashes: CrossPolytopes, sample: pa.Table, index: DataFrame, k: int, target_recall: float) -> int:
-    """The probes per table that find enough of the sample's true neighbours, which one scan of all vectors gives."""
-    if not len(sample):
-        return 1
-    sample = sample.sort_by("vec_id")
-    query_ids = sample["vec_id"].to_numpy()
-    queries = Vectors.of(sample["embedding"].combine_chunks(), hashes.dimension)
+class _Probes:
+    """The buckets that some queries probe, sorted so that vectors can look up who asks for theirs."""
+
+    def __init__(self, hashes: CrossPolytopes, queries: Vectors, probes: int):
+        probed = hashes.buckets(queries.units(), probes)
+        self._entries, self._per_query, self._query_count = np.argsort(probed, axis=None), *probed.shape[::-1]
+        self._buckets, self._per_table = probed.ravel()[self._entries], self._per_query // hashes.tables
+
+    def meetings(self, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The row, query and probe of each meeting with some vectors' buckets, several whole vectors at a time."""
+        firsts, ends = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
+        counts = (ends - firsts).sum(axis=1)
+        portions = np.flatnonzero(arrays.run_starts(arrays.bounds_of(counts)[:-1] // _MAX_SCORES))
+        for first, end in pairwise([*portions, len(buckets)]):
+            entries = self._entries[arrays.ranges(firsts[first:end].ravel(), ends[first:end].ravel())]
+            rows = np.repeat(np.arange(first, end), counts[first:end])
+            yield rows, entries // self._per_query, entries % self._per_table
+
+    def candidates(self, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row and the query of each pair that meets in any table, once."""
+        for rows, queries, _ in self.meetings(buckets):
+            pairs = np.sort(rows * self._query_count + queries)
+            yield np.divmod(pairs[arrays.run_starts(pairs)], self._query_count)
+
+
+def _fit(
+    choices: list[CrossPolytopes], sample: pa.Table, vectors: DataFrame, count: int, k: int, target_recall: float
+) -> tuple[CrossPolytopes, int]:
+    """The hashes and probes per table that find enough of the sample's true neighbours, which one scan gives."""
+
+    def matrix(rows: pa.Table | pa.RecordBatch) -> Vectors:
+        return Vectors.of(pa.chunked_array(rows["embedding"]).combine_chunks(), choices[0].dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[_Scores]:
-        for batch in filter(len, batches):
-            batch = batch.sort_by("vec_id")
-            block = Vectors.of(batch["embedding"], hashes.dimension)
-            yield from _score(query_ids, queries, batch["vec_id"].to_numpy(), block, k + 1)
-
-    scored = index.drop("buckets").mapInArrow(lambda batches: _keep_best(scan(batches), k + 1), _SCORED)
-    truth = F.broadcast(materialize(_top(scored.where("query_id != vec_id"), k)))
-    neighbours = index.join(truth, "vec_id").select("query_id", "buckets").toArrow()
-    asked_by = np.searchsorted(query_ids, neighbours["query_id"].to_numpy()).tolist()
-    homes, probes = neighbours["buckets"].to_pylist(), 1
-    while True:
-        probed = list(map(set, hashes.buckets(queries.units(), probes).tolist()))
-        reached = sum(not probed[query].isdisjoint(own) for query, own in zip(asked_by, homes))
-        if reached >= target_recall * len(homes) or probes >= 1 << hashes.bits:
-            log.info("%d probes per table find %d of the sample's %d true neighbours", probes, reached, len(homes))
-            return probes
-        probes = math.ceil(1.3 * probes)
-
-
-def _search(probing: DataFrame, index: DataFrame, dimension: int, count: int, block_rows: int) -> DataFrame:
+        for batch in (batch.sort_by("vec_id") for batch in batches if len(batch)):
+            yield from _score(query_ids, queries, batch["vec_id"].to_numpy(), matrix(batch), k + 1)
+
+    if not len(sample) or count < 2:
+        return choices[0], 1
+    query_ids, queries = sample["vec_id"].to_numpy(), matrix(sample)
+    scored = vectors.mapInArrow(lambda batches: _keep_best(scan(batches), k + 1), _SCORED)
+    truth = vectors.join(F.broadcast(materialize(_top(scored.where("query_id != vec_id"), k))), "vec_id").toArrow()
+    asked_by, neighbours = np.searchsorted(query_ids, truth["query_id"].to_numpy()), matrix(truth).units()
+    others = matrix(_drawn(vectors, _SAMPLE_VECTORS, choices[0].seed + 1)).units()
+
+    def work_of(hashes: CrossPolytopes) -> tuple[float, int]:
+        homes, tried, needed = hashes.buckets(neighbours), 8, math.inf
+        while needed == math.inf:
+            tried, first_probes = 4 * tried, np.full(len(homes), math.inf)
+            for rows, askers, probe_nos in _Probes(hashes, queries, tried).meetings(homes):
+                np.minimum.at(first_probes, rows[askers == asked_by[rows]], probe_nos[askers == asked_by[rows]])
+            needed = 1 + np.quantile(first_probes, target_recall, method="higher")
+        met = _Probes(hashes, queries, int(needed)).candidates(hashes.buckets(others))
+        share = sum(len(rows) for rows, _ in met) / (len(sample) * len(others))
+        log.info("%d bits need %d probes per table and meet %.1f%% of the vectors", hashes.bits, needed, 100 * share)
+        return share * min(count, _SHARD_ROWS[1]) + _PROBE_COST * hashes.tables * needed, int(needed)
+
+    tried = {hashes: work_of(hashes) for hashes in choices}
+    best = min(tried, key=tried.get)
+    return best, tried[best][1]
+
+
+def _shard_count(cores: int, vector_count: int, blocks: int) -> int:
+    """Enough shards to keep each within bounds and, unless they would be tiny, to give every core a task."""
+    least, most = _SHARD_ROWS
+    return max(1, math.ceil(vector_count / most), min(cores // max(1, blocks), vector_count // least))
+
+
+def _search(
+    queries: DataFrame, index: DataFrame, hashes: CrossPolytopes, probes: int, count: int, blocks: int, shards: int
+) -> DataFrame:
     """Scores that include each query's ``count`` best among all vectors in the buckets that it probes."""
-    sides = index.withColumn("is_query", F.lit(False)).unionByName(probing.withColumn("is_query", F.lit(True)))
-    entries = sides.select("is_query", "vec_id", "embedding", F.explode("buckets").alias("bucket"))
-    lanes = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("is_query")) / block_rows).alias("vector_lanes"),
-        F.ceil(F.count_if("is_query") / block_rows).alias("query_lanes"),
-    )
-    crowded, crowded_count = materialize_counted(lanes.where("vector_lanes > 1 OR query_lanes > 1"))
-    entries = entries.join(broadcast_if_few(crowded, crowded_count), "bucket", "left")
-    # A row takes one lane of its own side and goes to every lane of the other.
-    for side, is_own in (("vector", ~F.col("is_query")), ("query", F.col("is_query"))):
-        width = F.greatest(f"{side}_lanes", F.lit(1))
-        taken = F.when(is_own, F.array(F.pmod(F.xxhash64("vec_id"), width))).otherwise(F.sequence(F.lit(0), width - 1))
-        entries = entries.withColumn(f"{side}_lane", F.explode(taken)).drop(f"{side}_lanes")
-    blocks = entries.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "is_query", "vec_id")
-    return blocks.mapInArrow(partial(_rerank, dimension=dimension, count=count), _SCORED).distinct()
-
-
-def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, count: int) -> Iterator[pa.RecordBatch]:
-    """A block's vectors arrive first and are held. Its queries then pass by."""
 
-    def scan() -> Iterator[_Scores]:
-        current, held = None, []
+    def own(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    asking = queries.withColumn("block", own(blocks)).withColumn("shard", every(shards))
+    stored = index.withColumn("shard", own(shards)).withColumn("block", every(blocks))
+    both = asking.unionByName(stored, allowMissingColumns=True).withColumn("task", F.expr(f"block * {shards} + shard"))
+    dealt = both.repartitionById(min(blocks * shards, _MAX_TASKS), (F.col("task") % _MAX_TASKS).cast("int"))
+    in_order = dealt.sortWithinPartitions("task", F.col("buckets").isNotNull())
+    return in_order.mapInArrow(partial(_rerank, hashes=hashes, probes=probes, count=count), _SCORED)
+
+
+def _rerank(
+    batches: Iterator[pa.RecordBatch], hashes: CrossPolytopes, probes: int, count: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's queries arrive first and are held. The vectors of its shard then pass by."""
+
+    def runs() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
         for batch in batches:
-            keys = np.array([batch[name] for name in _BLOCK])
-            ids, is_query = batch["vec_id"].to_numpy(), np.asarray(batch["is_query"])
-            vectors = Vectors.of(batch["embedding"], dimension)
-            for first, end in pairwise([*np.flatnonzero(arrays.run_starts(*keys, is_query)), len(batch)]):
-                if current != (current := keys[:, first].tolist()):
-                    held = []
-                if not is_query[first]:
-                    held.append((ids[first:end], vectors.values[first:end], vectors.norms[first:end]))
-                elif held:
-                    block_ids, *block = map(np.concatenate, zip(*held))
-                    yield from _score(ids[first:end], vectors[first:end], block_ids, Vectors(*block), count)
+            tasks, is_query = batch["task"].to_numpy(), np.asarray(batch["buckets"].is_null())
+            for first, end in pairwise([*np.flatnonzero(arrays.run_starts(tasks, is_query)), len(batch)]):
+                yield (tasks[first], is_query[first]), batch[first:end]
+
+    def scan() -> Iterator[_Scores]:
+        held = {}
+        for (task, is_query), parts in groupby(runs(), lambda run: run[0]):
+            rows = (part for _, part in parts)
+            if is_query:
+                held = {task: pa.concat_batches(rows)}
+            elif task in held:
+                yield _score_candidates(held[task], rows, hashes, probes, count)
 
     return _keep_best(scan(), count)
 
 
+def _score_candidates(
+    block: pa.RecordBatch, shard: Iterable[pa.RecordBatch], hashes: CrossPolytopes, probes: int, count: int
+) -> _Scores:
+    """Each query's best among the vectors of a shard that lie in the buckets it probes."""
+    queries = Vectors.of(block["embedding"], hashes.dimension)
+    probed, step = _Probes(hashes, queries, probes), max(1, _CACHED_COMPONENTS // hashes.dimension)
+    best, to_beat = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), np.full(len(block), -np.inf)
+    for batch in shard:
+        vectors, buckets = Vectors.of(batch["embedding"], hashes.dimension), batch["buckets"].flatten().to_numpy()
+        for rows, askers in probed.candidates(buckets.reshape(-1, hashes.tables)):
+            scores = np.empty(len(rows))
+            for some in (slice(first, first + step) for first in range(0, len(rows), step)):
+                scores[some] = queries[askers[some]].paired_cosines(vectors[rows[some]])
+            rivals = scores >= to_beat[askers]
+            best = _best([best, (askers[rivals], batch["vec_id"].to_numpy()[rows[rivals]], scores[rivals])], count)
+            last_places = np.arange(len(best[0])) - np.searchsorted(best[0], best[0]) == count - 1
+            to_beat[best[0][last_places]] = best[2][last_places]
+    return block["vec_id"].to_numpy()[best[0]], *best[1:]
+
+
 def _score(
     query_ids: np.ndarray, queries: Vectors, block_ids: np.ndarray, block: Vectors, count: int
 ) -> Iterator[_Scores]:
@@ -181,25 +261,25 @@ def _score(
         yield asking, block_ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
 
 
-def _keep_best(found: Iterable[_Scores], count: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's scores down to each query's best before they are shuffled, a bounded number at a time."""
+def _best(parts: list[_Scores], count: int) -> _Scores:
+    """Each query's best scores, ordered by query and from the top."""
+    query_ids, vec_ids, scores = map(np.concatenate, zip(*parts))
+    order = np.lexsort([vec_ids, -scores, query_ids])
+    order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < count]
+    return query_ids[order], vec_ids[order], scores[order]
 
-    def best(parts: list[_Scores]) -> pa.RecordBatch:
-        query_ids, vec_ids, scores = map(np.concatenate, zip(*parts))
-        order = np.lexsort([vec_ids, -scores, query_ids])
-        order = order[arrays.run_starts(query_ids[order], vec_ids[order])]
-        order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < count]
-        return pa.record_batch({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
 
-    held, size = [], 0
+def _keep_best(found: Iterable[_Scores], count: int) -> Iterator[pa.RecordBatch]:
+    """Cut a task's scores down to each query's best before they are shuffled, a bounded number at a time."""
+    held, size, names = [], 0, ["query_id", "vec_id", "score"]
     for part in found:
         held.append(part)
         size += len(part[0])
         if size >= _MAX_SCORES:
-            yield best(held)
+            yield pa.record_batch(list(_best(held, count)), names)
             held, size = [], 0
     if held:
-        yield best(held)
+        yield pa.record_batch(list(_best(held, count)), names)
 
 
 def _top(scored: DataFrame, count: int) -> DataFrame:

@@ -38,5 +38,9 @@ class Vectors:
         """A row per vector and a column per other. Unlike a matrix product, this rounds alike in blocks of any size."""
         return np.einsum("qd,vd->qv", self.values, others.values) / np.outer(self.norms, others.norms)
 
+    def paired_cosines(self, others: Vectors) -> np.ndarray:
+        """The cosine of each vector and the other one in the same row."""
+        return np.einsum("vd,vd->v", self.values, others.values) / (self.norms * others.norms)
+
     def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
         return Vectors(self.values[rows], self.norms[rows])
