@@ -36,11 +36,15 @@ _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_CHARACTERS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a vocabulary file to the executors. The default lies in the folder that ``TOKENIZER_DIR`` names."""
+def read_vocabulary(spark: SparkSession, path: str | None = None) -> str:
+    """The text of a vocabulary file. The default lies in the folder that ``TOKENIZER_DIR`` names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    text = files.read_text(spark, path) if "://" in path else Path(path).read_text("utf-8")
-    return spark.sparkContext.broadcast({"vocabulary": text})
+    return files.read_text(spark, path) if "://" in path else Path(path).read_text("utf-8")
+
+
+def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send a vocabulary file to the executors."""
+    return spark.sparkContext.broadcast({"vocabulary": read_vocabulary(spark, path)})
 
 
 def encoder_for(shared: Broadcast) -> Encoder:

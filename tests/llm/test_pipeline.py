@@ -1,10 +1,13 @@
 """The corpus pipeline, on the sample and on a corpus that is made up so that each stage has one thing to do."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from streetmill.llm.corpus import one_row_per_id
 from streetmill.sources.scratch import materialize
 from streetmill.sources.store import TableStore
 from tests.llm import by_hand
@@ -39,6 +42,22 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert sorted(kept) == [(doc_id, text, len(text)) for doc_id, text in clean.items()]
 
 
+def test_an_article_that_many_sources_carry_whole_keeps_one_copy_without_their_footer(spark, tmp_path):
+    rng = random.Random(1)
+    article, others = f"{speak(rng, 'ka', 40)}\n{speak(rng, 'ka', 40)}", [speak(rng, "ka", 80) for _ in range(12)]
+    rows = [(no, f"{text}\nkaka tuma", "ka", f"site {no}") for no, text in enumerate([*others, *[article] * 25])]
+    write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [])
+    *_, clean, _ = stage_results(spark, table(spark, DOCUMENTS, rows), str(tmp_path))
+    assert sorted(clean.select("doc_id", "text").collect()) == list(enumerate([*others, article]))
+
+
+def test_the_row_that_stands_for_an_id_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [(1, "same", source, [("server", server)]) for source in (None, "b", "a") for server in "xy"]
+    for order in (rows, rows[::-1]):
+        docs = table(spark, "doc_id bigint, text string, source string, headers map<string, string>", order, 1)
+        assert list(map(tuple, one_row_per_id(docs).collect())) == [(1, "same", "b", {"server": "y"})]
+
+
 def test_empty_tables(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [])
@@ -46,7 +65,7 @@ def test_empty_tables(spark, tmp_path):
     assert TableStore(spark, str(tmp_path / "out")).read("sequences").collect() == []
 
 
-def test_a_stopped_run_resumes_and_a_new_benchmark_spares_the_early_stages(spark, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_new_inputs_spare_the_stages_before_them(spark, tmp_path, monkeypatch):
     rng, source, output, started = random.Random(0), str(tmp_path), str(tmp_path / "out"), []
     texts = [speak(rng, "ka", 80) for _ in range(3)]
     rows = [(doc_id, text, "ka", "site", len(text)) for doc_id, text in enumerate(texts)]
@@ -76,6 +95,11 @@ def test_a_stopped_run_resumes_and_a_new_benchmark_spares_the_early_stages(spark
     write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, texts[1])])
     assert packed_ids() == [0, 2] and started == [*names, "packing", *names[-2:]]
 
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    (tmp_path / vocabulary.name).write_bytes(vocabulary.read_bytes() + b"\n")
+    monkeypatch.setenv("TOKENIZER_DIR", source)
+    assert packed_ids() == [0, 2] and started == [*names, "packing", *names[-2:], "packing"]
+
 
 def test_the_sample_ends_up_without_copies_or_benchmark_text(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
