@@ -9,6 +9,7 @@ ids, and identify documents as ``streetmill.llm.corpus.one_row_per_id`` describe
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Callable
 from functools import partial
 
@@ -22,6 +23,7 @@ from streetmill.llm.line_dedup import remove_boilerplate
 from streetmill.llm.packing import pack_documents, to_sequences
 from streetmill.llm.queries import read_table
 from streetmill.llm.simhash import remove_near_duplicates
+from streetmill.llm.tokens import read_vocabulary
 from streetmill.sources.files import list_files
 from streetmill.sources.scratch import scratch_scope
 from streetmill.sources.stages import fingerprint, run_stage
@@ -32,13 +34,17 @@ from streetmill.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every document that is in none of them.
 
-    Null, empty and letterless texts go. A document without a label stays if its language is recognised.
+    Null, empty and letterless texts go. A document without a label stays if its language is recognised. If no document
+    has a label, nothing can be learned: a warning is logged, and all texts with a letter stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
 
 def cut_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources carry, and bring ``n_chars`` up to date. A document with nothing else goes."""
+    """Cut the lines that many sources carry, and bring ``n_chars`` up to date. A document with nothing else goes.
+
+    Identical texts count as one source, so a widely copied document stays whole for the next stage to keep one of.
+    """
     cleaned = remove_boilerplate(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
@@ -81,13 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Publish each stage's result in ``output/stages``, and the padded ``sequences`` in ``output``. Returns them all.
 
-    Results that are up to date are kept. So a run that was stopped resumes at the stage it was in, and a new
-    benchmark costs only decontamination and what follows it. A stage's intermediate tables go as soon as it ends.
+    Results that are up to date are kept. So a run that was stopped resumes at the stage it was in, a new benchmark
+    costs only decontamination and what follows it, and a new vocabulary only packing. A stage's intermediate tables
+    go as soon as it ends.
     """
     rows, origin, results = read_table(spark, source, "documents"), "", {}
     for name, stage in STAGES:
         if name in _INPUTS:
             origin += " " + fingerprint(list_files(spark, table_path(source, _INPUTS[name])))
+        if name == "packing":
+            origin += " " + hashlib.sha256(read_vocabulary(spark).encode()).hexdigest()
         rows, origin = _up_to_date(spark, f"{output}/stages/{name}", name, partial(stage, spark, rows, source), origin)
         results[name] = rows
     results["sequences"], _ = _up_to_date(spark, output, "sequences", partial(to_sequences, rows), origin)
