@@ -1,9 +1,10 @@
 """Opening hours such as ``Apr-Oct Mo-Fr 08:00-12:30,14:00-18:00; Sa[1] 09:00-sunset; PH off``.
 
-A value is a list of rules. Each may name years, dates, weeks, weekdays and holidays, and gives the spans that
-start on the days it applies to. A later rule replaces the spans of earlier ones on its days, unless a comma joins it
-to them. Rules after ``||`` count only where those before leave the place closed. A rule with a quoted comment, but
-without the word ``open``, says that one has to ask.
+A value is a list of rules. Each may name years, dates, days around Easter, weeks, weekdays and days around holidays,
+and gives the spans that start on the days it applies to. A later rule replaces the spans of earlier ones on its days,
+unless a comma joins it to them. Hours that are ``off`` also interrupt the night before. Rules after ``||`` count only
+where those before leave the place closed. A rule with a quoted comment, but without the word ``open``, says that one
+has to ask.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from streetmill.functions.text import lower_case, matches
 DAY_MINUTES = 24 * 60
 WEEK_MINUTES = 7 * DAY_MINUTES
 
-# What a rule can say about a time. Where today's and yesterday's spans overlap, the later state of these counts.
+# A rule may name a day up to this many days before or after a holiday.
+HOLIDAY_REACH = 7
+
+# What a rule can say about a time. Where today's and yesterday's open spans overlap, the later state of these counts.
 STATES = ("closed", "unknown", "open")
 _CLOSED, _UNKNOWN, _OPEN = range(3)
 
@@ -56,6 +60,7 @@ _WORDS = {
     **_MONTHS,
     "ph": "holidays?|feiertag[es]?",
     "sh": "(?:schul)?ferien",
+    "easter": "ostern|ostersonntag",
     "mo-su": "daily|täglich",
     "off": "closed|geschlossen|ruhetag",
     "24/7": "24 ?(?:hours|stunden)|always open|durchgehend|(?<![-–] ?)24 ?h",
@@ -70,10 +75,15 @@ _FIRST_EVENING_EVENT = 3
 _DAY = f"(?:{'|'.join(_WEEKDAYS)})"
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _DAY_OF_MONTH = "(?:[12][0-9]|3[01]|0?[1-9])"
-_HOLIDAY_CODES = {"ph": 7, "sh": 8}
+_YEAR = "(?:19|20)[0-9]{2}"
 _HOLIDAY = "(?:ph|sh)"
 _SUN_EVENT = f"(?:{'|'.join(_SUN_EVENTS)})"
-_LAST_IN_MONTH = 6
+_WEEKS_IN_MONTH = 5
+_HOLIDAY_BITS = 2 * HOLIDAY_REACH + 2
+_FIRST_HOLIDAY_CODE = 200
+
+# The ways to write a day as a number: as month and day, with its year before those, or as days since Easter.
+_IN_ANY_YEAR, _IN_ONE_YEAR, _FROM_EASTER = range(3)
 
 
 def _list_of(item: str, separator: str = ",") -> str:
@@ -86,10 +96,15 @@ def _time(hours: str) -> str:
 
 # A tidied rule, followed by a space: its mark, years, dates, weeks, the holidays that its weekdays must fall on, its
 # days, times, state and comment. Each may be absent.
-_YEARS = _list_of(r"(?:19|20)[0-9]{2}(?:-(?:19|20)[0-9]{2}|\+)?")
+_YEARS = _list_of(rf"{_YEAR}(?:-{_YEAR}|\+)?") + f"(?! {_MONTH}[ 0-9]*[-,]{_YEAR})"
 _WEEKS = _list_of("[0-5]?[0-9](?:-[0-5]?[0-9](?:/[1-9][0-9]?)?)?")
-_DATES = _list_of(f"{_MONTH} {_DAY_OF_MONTH}(?:-(?:{_MONTH} )?{_DAY_OF_MONTH})?(?=[, ].)|{_MONTH}(?:-{_MONTH})?")
-_DAYS = _list_of(rf"{_DAY}(?:-{_DAY}|\[(?:[1-5]|-1)\])?|{_HOLIDAY}")
+_DATE = f"(?:(?:{_YEAR} )?{_MONTH} {_DAY_OF_MONTH}|easter(?:[-+][0-9]{{1,2}} days?)?)"
+_MONTH_RUN = f"(?:{_YEAR} )?{_MONTH}(?:-(?:{_YEAR} )?{_MONTH})?"
+_MORE_DAYS = f"(?:,{_DAY_OF_MONTH}(?:-{_DAY_OF_MONTH})?)*"
+_DATE_RUN = f"{_DATE}-{_DATE}|(?!easter){_DATE}(?:-{_DAY_OF_MONTH})?{_MORE_DAYS}|{_DATE}"
+_DATES = _list_of(f"(?:{_DATE_RUN})(?=[, ].|(?<=[a-z]) )|{_MONTH_RUN}")
+_COUNTS = _list_of("[1-5](?:-[1-5])?|-[1-5]")
+_DAYS = _list_of(rf"{_DAY}(?:-{_DAY}|\[{_COUNTS}\])?|{_HOLIDAY}(?:[-+][1-{HOLIDAY_REACH}] days?)?")
 _SPANS = _list_of(f"{_time('2[0-4]|[01]?[0-9]')}(?:-{_time('4[0-8]|[0-3]?[0-9]')}\\+?|\\+)")
 _RULE = (
     f"(&?)(?:({_YEARS}) )?(?:({_DATES}) )?(?:week ({_WEEKS}) )?(?:({_list_of(_HOLIDAY)}) (?={_DAY}))?"
@@ -151,7 +166,7 @@ def parse_rules(tidied: Column) -> Column:
     return F.when(is_understood, parts)
 
 
-def _parse_rule(text: Column) -> Column:
+def _parse_rule(text: Column, number: Column) -> Column:
     parts = (F.regexp_extract(text, rf"\A{_RULE}\z", group) for group in range(1, 10))
     adds, years, dates, weeks, holidays, days, times, word, comment = parts
     is_doubtful = (word == "unknown") | ((word == "") & (comment != ""))
@@ -161,11 +176,11 @@ def _parse_rule(text: Column) -> Column:
         # Closing for some hours leaves the rest of the day as it was.
         ((adds != "") | (word == "off")).alias("adds"),
         F.transform(_items(years), _parse_numbers).alias("years"),
-        F.transform(_items(dates), _parse_dates).alias("dates"),
+        F.flatten(F.transform(_items(dates, f",(?=[a-z]|{_YEAR})"), _parse_dates)).alias("dates"),
         F.transform(_items(weeks), _parse_numbers).alias("weeks"),
         F.transform(_items(holidays), _holiday_code).alias("holidays"),
-        F.flatten(F.transform(_items(days), _parse_days)).alias("days"),
-        F.transform(_items(spans), lambda item: _parse_span(item, state)).alias("spans"),
+        F.flatten(F.transform(_items(days, ",(?=[a-z])"), _parse_days)).alias("days"),
+        F.transform(_items(spans), lambda item: _parse_span(item, state, number)).alias("spans"),
     )
 
 
@@ -176,12 +191,21 @@ def _parse_numbers(item: Column) -> Column:
     return F.struct(first.alias("first"), last.alias("last"), F.coalesce(step, F.lit(1)).alias("step"))
 
 
-def _holiday_code(kind: Column) -> Column:
-    return F.when(kind == "ph", _HOLIDAY_CODES["ph"]).when(kind == "sh", _HOLIDAY_CODES["sh"])
+def holiday_bit(kind: Column, days_ago: Column) -> Column:
+    """The place, in the bits that ``describe_day`` takes, of a ``PH`` or ``SH`` so many days before a day."""
+    return (F.lower(kind) == "sh").cast("int") * _HOLIDAY_BITS + HOLIDAY_REACH + days_ago
+
+
+def _holiday_code(item: Column) -> Column:
+    return _FIRST_HOLIDAY_CODE + holiday_bit(F.substring(item, 1, 2), _day_offset(item))
+
+
+def _day_offset(item: Column) -> Column:
+    return F.coalesce(F.regexp_extract(item, "[-+][0-9]+", 0).try_cast("int"), F.lit(0))
 
 
-def _items(listed: Column) -> Column:
-    return F.array_remove(F.split(listed, ","), "")
+def _items(listed: Column, separator: str = ",") -> Column:
+    return F.array_remove(F.split(listed, separator), "")
 
 
 def _place_in(names: Collection[str], name: Column) -> Column:
@@ -189,31 +213,53 @@ def _place_in(names: Collection[str], name: Column) -> Column:
 
 
 def _parse_dates(item: Column) -> Column:
-    """A range of dates as its ``first`` and ``last`` day, each written as 100 * month + day."""
-    month, day, last_month, last_day = (
-        F.regexp_extract(item, "([a-z]+) ?([0-9]*)-?([a-z]*) ?([0-9]*)", group) for group in (1, 2, 3, 4)
-    )
-    day, last_day = day.try_cast("int"), last_day.try_cast("int")
-    last_month = F.when(last_month == "", month).otherwise(last_month)
-    return F.struct(
-        (100 * _place_in(_MONTHS, month) + F.coalesce(day, F.lit(1))).alias("first"),
-        (100 * _place_in(_MONTHS, last_month) + F.coalesce(last_day, day, F.lit(31))).alias("last"),
-    )
+    """The ranges of ``apr-oct``, ``dec 24,26-27`` or ``easter-2 days``, each with its ``first`` and ``last`` day."""
+    month = F.regexp_extract(item, f"(?:{_YEAR} )?{_MONTH} ", 0)
+
+    def written(way: int, number: Column, season: Column) -> Column:
+        return F.struct(F.lit(way).alias("way"), number.alias("number"), season.alias("season"))
+
+    def day(text: Column, if_whole_month: int) -> Column:
+        text = F.when(text.rlike("[a-z]"), text).otherwise(F.concat(month, text))
+        year, name, number = (F.regexp_extract(text, "([0-9]*) ?([a-z]+) ?([0-9]*)", group) for group in (1, 2, 3))
+        in_year = 100 * _place_in(_MONTHS, name) + F.coalesce(number.try_cast("int"), F.lit(if_whole_month))
+        return (
+            F.when(name == "easter", written(_FROM_EASTER, _day_offset(text), _around_easter(_day_offset(text))))
+            .when(year == "", written(_IN_ANY_YEAR, in_year, in_year))
+            .otherwise(written(_IN_ONE_YEAR, 10_000 * year.try_cast("int") + in_year, F.lit(None)))
+        )
+
+    def as_range(text: Column) -> Column:
+        ends = F.split(text, "-(?![0-9]+ day)")
+        return F.struct(day(ends[0], 1).alias("first"), day(F.element_at(ends, -1), 31).alias("last"))
+
+    return F.transform(F.split(item, ","), as_range)
+
+
+def _around_easter(days: Column) -> Column:
+    """The month and day that lie so many days after Easter in a typical year."""
+    typical = F.date_add(F.lit("2023-04-09").cast("date"), days)
+    return 100 * F.month(typical) + F.day(typical)
 
 
 def _parse_days(item: Column) -> Column:
-    """The codes, as in ``describe_day``, that ``fr``, ``fr-mo``, ``sa[1]`` or ``ph`` stands for."""
+    """The codes, as in ``describe_day``, that ``fr``, ``fr-mo``, ``sa[1,3-4,-1]`` or ``ph-1 day`` stands for."""
     first, last = (_place_in(_WEEKDAYS, F.substring(item, start, 2)) - 1 for start in (1, -2))
-    nth = F.regexp_extract(item, r"\[(.+)\]", 1).try_cast("int")
     run = F.transform(F.sequence(F.lit(0), F.pmod(last - first, F.lit(7))), lambda offset: (first + offset) % 7)
+
+    def counted(counts: Column) -> Column:
+        low, high = (F.regexp_extract(counts, digit, 0).cast("int") for digit in ("[1-5]", "[1-5]$"))
+        origin = first + 10 * F.when(counts.startswith("-"), _WEEKS_IN_MONTH).otherwise(0)
+        return F.transform(F.sequence(low, high), lambda count: origin + 10 * count)
+
     return (
-        F.when(item.isin(*_HOLIDAY_CODES), F.array(_holiday_code(item)))
-        .when(nth.isNotNull(), F.array(first + 10 * F.when(nth < 0, _LAST_IN_MONTH).otherwise(nth)))
+        F.when(item.rlike(_HOLIDAY), F.array(_holiday_code(item)))
+        .when(item.contains("["), F.flatten(F.transform(_items(F.regexp_extract(item, r"\[(.+)\]", 1)), counted)))
         .otherwise(run)
     )
 
 
-def _parse_span(item: Column, state: Column) -> Column:
+def _parse_span(item: Column, state: Column, rule_no: Column) -> Column:
     """When a span ``opens`` and ``closes``, in minutes after midnight or after the sun event that it ``follows``.
 
     One with an open end is taken to last until midnight.
@@ -225,6 +271,7 @@ def _parse_span(item: Column, state: Column) -> Column:
         F.when(closes == "", DAY_MINUTES).otherwise(_minutes(closes)).alias("closes"),
         F.array(*events).alias("follows"),
         state.alias("state"),
+        rule_no.alias("rule_no"),
     )
 
 
@@ -235,18 +282,30 @@ def _minutes(text: Column) -> Column:
     return (60 * hour + minute) * F.when(text.contains("-"), -1).otherwise(1)
 
 
-def describe_day(day: Column, holiday_kinds: Column) -> Column:
-    """A date, with a list of ``PH`` and ``SH`` if it is such a holiday, as the struct that ``state_at`` takes.
+def easter_sunday(year: Column) -> Column:
+    """The date of Easter in the Gregorian calendar, by Gauss's rule in Lichtenberg's form."""
+    century, cycle = F.floor(year / 100), year % 19
+    skipped_leaps = F.floor((3 * century + 3) / 4)
+    moon = (19 * cycle + 15 + skipped_leaps - F.floor((8 * century + 13) / 25)) % 30
+    days_to_full_moon = moon - F.floor((moon + F.floor(cycle / 11)) / 29)
+    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), days_to_full_moon.cast("int")), "Sunday")
+
+
+def describe_day(day: Column, holiday_bits: Column) -> Column:
+    """A date, with a ``holiday_bit`` set for each holiday around it, as the struct that ``state_at`` takes.
 
-    Its ``codes`` are what it answers to: its weekday, that weekday's count within the month, and being a holiday.
+    Its ``codes`` are what it answers to: its weekday, that weekday's count from either end of the month, and lying on
+    or near a holiday. Its ``numbers`` are the day in each way that a rule can write it.
     """
-    last_count = F.when(F.date_diff(F.last_day(day), day) < 7, _LAST_IN_MONTH).otherwise(0)
-    counts = F.array(F.lit(0), F.ceil(F.day(day) / 7).cast("int"), last_count)
-    holidays = F.transform(F.coalesce(holiday_kinds, F.array()), lambda kind: _holiday_code(F.lower(kind)))
+    weeks_left = F.floor(F.date_diff(F.last_day(day), day) / 7)
+    counts = F.array(F.lit(0), F.ceil(F.day(day) / 7), _WEEKS_IN_MONTH + 1 + weeks_left).cast("array<int>")
+    near = F.filter(F.lit(list(range(2 * _HOLIDAY_BITS))), lambda bit: F.getbit(holiday_bits, bit) == 1)
+    holidays = F.transform(near, lambda bit: _FIRST_HOLIDAY_CODE + bit)
+    in_year, since_easter = 100 * F.month(day) + F.day(day), F.date_diff(day, easter_sunday(F.year(day)))
     return F.struct(
         F.concat(F.transform(counts, lambda count: F.weekday(day) + 10 * count), holidays).alias("codes"),
         F.year(day).alias("year"),
-        (100 * F.month(day) + F.day(day)).alias("date"),
+        F.array(in_year, 10_000 * F.year(day) + in_year, since_easter).alias("numbers"),
         F.weekofyear(day).alias("week"),
         F.dayofyear(day).alias("day_of_year"),
     )
@@ -257,7 +316,7 @@ def _spans_of_day(rules: Column, applies: Callable[[Column], Column]) -> Column:
         extends = rule["adds"] & (F.size(rule["spans"]) > 0)
         return F.when(~applies(rule), spans).when(extends, F.concat(spans, rule["spans"])).otherwise(rule["spans"])
 
-    no_spans = F.array().cast("array<struct<opens: int, closes: int, follows: array<int>, state: int>>")
+    no_spans = F.array().cast("array<struct<opens: int, closes: int, follows: array<int>, state: int, rule_no: int>>")
     return F.aggregate(rules, no_spans, after)
 
 
@@ -287,8 +346,11 @@ def weekly_minutes(rules: Column) -> Column:
 def state_at(parts: Column, days: Column, minute: Column, sun_time: SunTime) -> Column:
     """Which of the ``STATES`` parsed rules give for a minute of the first of ``days``, today and yesterday."""
 
-    def state_from(rules: Column, day: Column, days_ago: Column) -> Column:
-        def after(state: Column, span: Column) -> Column:
+    def said(rule_no: Column | int, state: Column | int) -> Column:
+        return F.struct(F.lit(rule_no).alias("rule_no"), F.lit(state).alias("state"))
+
+    def last_word(rules: Column, day: Column, days_ago: Column) -> Column:
+        def after(earlier: Column, span: Column) -> Column:
             opens, closes = (
                 span[end] + F.when(event > 0, sun_time(event, day["day_of_year"])).otherwise(0)
                 for end, event in (("opens", span["follows"][0]), ("closes", span["follows"][1]))
@@ -296,14 +358,19 @@ def state_at(parts: Column, days: Column, minute: Column, sun_time: SunTime) ->
             overnight = (closes <= opens) & (span["follows"][1] < _FIRST_EVENING_EVENT)
             now = minute + days_ago * DAY_MINUTES
             holds = (opens <= now) & (now < closes + overnight.cast("int") * DAY_MINUTES)
-            return F.coalesce(F.array(state, span["state"])[holds.cast("int")], F.lit(_UNKNOWN))
+            state = F.when(holds, span["state"]).otherwise(_UNKNOWN)
+            return F.when(~holds, earlier).otherwise(said(span["rule_no"], state))
 
-        return F.aggregate(_spans_of_day(rules, lambda rule: _applies(rule, day)), F.lit(_CLOSED), after)
+        return F.aggregate(_spans_of_day(rules, lambda rule: _applies(rule, day)), said(-1, _CLOSED), after)
 
-    def state_of(rules: Column) -> Column:
-        return F.array_max(F.transform(days, lambda day, days_ago: state_from(rules, day, days_ago)))
+    def combined(words: Column) -> Column:
+        """Today's hours off always hold, and yesterday's if their rule comes later."""
+        today, latest = words[0], F.array_max(words)
+        is_off = ((today["rule_no"] >= 0) & (today["state"] == _CLOSED)) | (latest["state"] == _CLOSED)
+        return F.when(is_off, _CLOSED).otherwise(F.array_max(words["state"]))
 
-    first_not_closed = F.array_append(F.array_remove(F.transform(parts, state_of), _CLOSED), _CLOSED)[0]
+    words = F.transform(parts, lambda rules: F.transform(days, lambda day, days_ago: last_word(rules, day, days_ago)))
+    first_not_closed = F.array_append(F.array_remove(F.transform(words, combined), _CLOSED), _CLOSED)[0]
     return F.lit(list(STATES))[F.coalesce(first_not_closed, F.lit(_UNKNOWN))]
 
 
@@ -314,9 +381,14 @@ def _applies(rule: Column, day: Column) -> Column:
     def counts(number: Column) -> Callable[[Column], Column]:
         return lambda run: _in_cycle(number, run["first"], run["last"]) & ((number - run["first"]) % run["step"] == 0)
 
+    def includes(dates: Column) -> Column:
+        first, last = dates["first"], dates["last"]
+        begun, lasts = day["numbers"][first["way"]] >= first["number"], day["numbers"][last["way"]] <= last["number"]
+        return F.when(first["season"] > last["season"], begun | lasts).otherwise(begun & lasts)
+
     return (
         in_any("years", counts(day["year"]))
-        & in_any("dates", lambda dates: _in_cycle(day["date"], dates["first"], dates["last"]))
+        & in_any("dates", includes)
         & in_any("weeks", counts(day["week"]))
         & in_any("holidays", lambda code: F.array_contains(day["codes"], code))
         & in_any("days", lambda code: F.array_contains(day["codes"], code))

@@ -8,6 +8,7 @@ from dateutil.easter import easter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetmill.functions.opening_hours import HOLIDAY_REACH, holiday_bit
 from streetmill.functions.text import matches
 from streetmill.operators.sizing import broadcast_if_small
 from streetmill.sources.scratch import materialize
@@ -24,12 +25,17 @@ def national_holidays(year: int) -> list[date]:
     return [date(year, month, day) for month, day in _FIXED_HOLIDAYS] + moving
 
 
-def holiday_kinds(holidays: DataFrame) -> DataFrame:
-    """The ``kinds`` of holiday per ``region_id`` and ``day``. Rows with another kind or no real date mean nothing."""
+def holidays_around(holidays: DataFrame) -> DataFrame:
+    """Per ``region_id`` and ``day``, the ``holiday_bits`` of all holidays within reach of it or of the day before.
+
+    Rows with another kind than ``PH`` or ``SH``, or without a real date, mean nothing.
+    """
     written = F.col("holiday_date")
     meant = holidays.where(F.col("holiday_kind").isin("PH", "SH") & matches(written, "[0-9]{4}-[0-9]{2}-[0-9]{2}"))
-    days = meant.groupBy("region_id", written.try_cast("date").alias("day"))
-    return days.agg(F.collect_set("holiday_kind").alias("kinds"))
+    reached = meant.withColumn("days_ago", F.expr(f"explode(sequence(-{HOLIDAY_REACH}, {HOLIDAY_REACH + 1}))"))
+    days = reached.groupBy("region_id", F.date_add(written.try_cast("date"), "days_ago").alias("day"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), holiday_bit(F.col("holiday_kind"), F.col("days_ago")))
+    return days.agg(F.bit_or(bit).alias("holiday_bits"))
 
 
 def with_region(places: DataFrame, regions: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetmill.functions import opening_hours as hours
 from streetmill.functions.cleaning import ALL_DAY_SPELLINGS, ALWAYS_OPEN, HOURS_KEY
 from streetmill.functions.geo import is_located
-from streetmill.operators.calendars import holiday_kinds, national_holidays, with_region
+from streetmill.operators.calendars import holidays_around, national_holidays, with_region
 from streetmill.operators.sizing import broadcast_if_small, spread, with_computed
 from streetmill.operators.skew import salted_join
 from streetmill.operators.tag_queries import has_key, pivot_tags, values_of
@@ -49,15 +50,17 @@ def status_at(
     The status is ``open``, ``closed``, or ``unknown`` for free text, for rules that say so, and for sun times without
     a position. Moments are wall-clock times in ``time_zone``. A holiday is a day and its kind, ``PH`` or ``SH``.
     """
+    spark, clock = places.sparkSession, F.col("local_time").cast("timestamp_ntz")
 
-    def describe(moment: datetime) -> Column:
-        kinds = ([kind for day, kind in holidays if (moment.date() - day).days == days_ago] for days_ago in (0, 1))
-        lists = (F.lit(own).cast("array<string>").alias(f"holidays_{days_ago}") for days_ago, own in enumerate(kinds))
-        return F.struct(F.lit(moment.isoformat(timespec="minutes")).alias("local_time"), *lists)
+    def as_table(**columns: list[str]) -> DataFrame:
+        return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))
 
-    clock = F.col("local_time").cast("timestamp_ntz")
+    listed = as_table(holiday_date=[str(day) for day, _ in holidays], holiday_kind=[kind for _, kind in holidays])
+    calendar = holidays_around(listed.withColumn("region_id", F.lit(0)))
+    asked = as_table(local_time=[moment.isoformat(timespec="minutes") for moment in moments])
+    dated = asked.join(calendar, F.to_date(clock) == F.col("day"), "left")
+    timed = _at_each(_parsed(places), dated.select("local_time", "holiday_bits"))
     in_utc = F.convert_timezone(F.lit(time_zone), F.lit("UTC"), clock)
-    timed = _parsed(places).select("*", F.inline(F.array(*map(describe, moments))))
     return _with_status(timed, clock, in_utc).select(*places.columns, "local_time", "status")
 
 
@@ -71,13 +74,14 @@ def evaluate_opening_hours(
 ) -> DataFrame:
     """Whether each stored node with opening hours is open at each of the given local times.
 
-    Beyond plain weekly hours this reads years, seasons, dates, week numbers, holidays, "first Saturday" rules, sun
-    times with offsets, nights that run past midnight, comments, fallback rules and loose spellings such as
-    ``mo-fr 9-18``. Unless given, the public holidays are those kept throughout Germany.
+    Beyond plain weekly hours this reads years, seasons, dates, Easter, week numbers, holidays and the days around them,
+    "first and third Saturday" rules, sun times with offsets, nights that run past midnight, comments, fallback rules
+    and loose spellings such as ``mo-fr 9-18``. Unless given, the public holidays are those kept throughout Germany.
     """
     tables = Tables(spark, data_dir)
     if public_holidays is None:
-        public_holidays = [day for year in {moment.year for moment in moments} for day in national_holidays(year)]
+        years = {moment.year + step for moment in moments for step in (-1, 0, 1)}
+        public_holidays = [day for year in years for day in national_holidays(year)]
     holidays = [(day, "PH") for day in public_holidays] + [(day, "SH") for day in school_holidays or ()]
     return status_at(_places(tables, tables["nodes_tags"]), moments, time_zone, holidays)
 
@@ -90,15 +94,11 @@ def evaluate_hours_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     places = with_region(_places(tables, tables["nodes_tags"].union(tables["hours_tags"])), tables["calendar_regions"])
-    # The moments are a user's questions. Their number does not depend on the map.
-    moments = tables["moments"].agg(F.collect_list(F.struct("moment_id", "moment_at"))).scalar()
     in_utc = F.expr("timestampadd(SECOND, unix_seconds(moment_at), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
-    timed = _parsed(materialize(places)).withColumn("moments", moments).select("*", F.inline("moments")).drop("moments")
+    timed = _at_each(_parsed(materialize(places)), tables["moments"])
     timed = timed.withColumn("clock", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), in_utc))
-    calendar = broadcast_if_small(materialize(holiday_kinds(tables["holidays"])))
-    for days_ago in (0, 1):
-        of_day = calendar.withColumnRenamed("kinds", f"holidays_{days_ago}")
-        timed = timed.withColumn("day", F.date_sub("clock", days_ago)).join(of_day, ["region_id", "day"], "left")
+    calendar = broadcast_if_small(materialize(holidays_around(tables["holidays"])))
+    timed = timed.withColumn("day", F.to_date("clock")).join(calendar, ["region_id", "day"], "left")
     local_time = F.expr("translate(left(string(clock), 16), ' ', 'T') AS local_time")
     rated = _with_status(timed, F.col("clock"), in_utc)
     return rated.select("id", "name", HOURS_KEY, "region_id", "moment_id", local_time, "status")
@@ -115,9 +115,15 @@ def _parsed(places: DataFrame) -> DataFrame:
     return salted_join(places, _with_rules(places.select(HOURS_KEY).distinct(), HOURS_KEY), [HOURS_KEY], "left")
 
 
+def _at_each(places: DataFrame, moments: DataFrame) -> DataFrame:
+    # The moments are a user's questions. Their number does not depend on the map.
+    listed = moments.agg(F.collect_list(F.struct("*"))).scalar()
+    return places.withColumn("moments", listed).select("*", F.inline("moments")).drop("moments")
+
+
 def _with_status(timed: DataFrame, clock: Column, in_utc: Column) -> DataFrame:
     """Add the ``status`` at a moment, given as the wall clock shows it and as a clock in UTC does."""
-    days = (hours.describe_day(F.date_sub(clock, ago), F.col(f"holidays_{ago}")) for ago in (0, 1))
+    days = (hours.describe_day(F.date_sub(clock, ago), F.shiftright("holiday_bits", ago)) for ago in (0, 1))
     offset_hours = F.timestamp_diff("MINUTE", in_utc, clock) / 60
     moment = F.struct(F.array(*days).alias("days"), (60 * F.hour(clock) + F.minute(clock)).alias("minute"))
     sun_time = hours.sun_times(F.col("lat"), F.when(is_located(), F.col("lon")), offset_hours)

@@ -5,6 +5,10 @@ import re
 from collections import Counter
 from datetime import UTC, date, datetime
 
+from dateutil.easter import easter
+from pyspark.sql import functions as F
+
+from streetmill.functions.opening_hours import easter_sunday
 from streetmill.plans.opening_hours import (
     evaluate_hours_by_region,
     evaluate_opening_hours,
@@ -108,6 +112,20 @@ CASES = {
     'Sa 11:00+ "ring the bell"': ([], ["03-10 12:00"], ["03-09 12:00"]),
     'Mo-Fr 08:00-18:00 || "ring; yard, left"': (["03-04 09:00"], [], ["03-04 18:00"]),
     "Sa 10:00-02:30 unknown": ([], ["03-10 12:00"], ["03-09 12:00", "03-10 01:00"]),
+    "Fr 22:00-06:00; Sa 02:00-05:00 off": (["03-09 01:00", "03-09 05:00"], ["03-09 03:00"]),
+    "00:00-24:00; Fr 22:00-04:00 off": (["03-08 17:59", "03-09 05:00"], ["03-09 03:00"]),
+    "Fr 22:00-04:00 off; Sa 02:00-05:00": (["03-09 03:00"], ["03-09 01:00"]),
+    "Sa[1,3] 10:00-18:00": (["03-02 12:00", "12-21 17:00"], ["03-09 12:00", "03-30 12:00"]),
+    "Sa[4-5,-2],Su 10:00-18:00": (["03-30 12:00", "12-21 17:00", "03-10 12:00"], ["03-02 12:00", "03-09 12:00"]),
+    "24/7; Dec 24,25 off": (["12-21 17:00", "12-26 12:00"], ["12-24 12:00", "12-25 12:00"]),
+    "Mar 02,08-09,Dec 25 10:00-18:00": (["03-02 12:00", "03-09 12:00", "12-25 12:00"], ["03-10 12:00", "12-24 12:00"]),
+    "easter": (["03-31 12:00"], ["03-30 12:00"]),
+    "24/7; easter -2 days-easter +1 day off": (["03-10 12:00", "04-30 12:00"], ["03-30 12:00", "03-31 12:00"]),
+    "Oct 01-easter -1 day 10:00-18:00": (["03-30 12:00", "12-25 12:00"], ["03-31 12:00", "05-01 12:00"]),
+    "PH -1 day 10:00-14:00": (["04-30 12:00"], ["05-01 12:00", "03-08 17:59"]),
+    "SH +1 day 22:00-02:00": (["03-10 01:00"], ["03-09 01:00"]),
+    "24/7; 2024 Dec 24-2025 Jan 02 off": (["01-02 12:00", "12-21 17:00"], ["12-24 12:00", "12-26 12:00"]),
+    "2023 Dec 24-2024 Jan 02 10:00-14:00": (["01-02 12:00"], ["03-02 12:00", "12-25 12:00"]),
 }
 
 
@@ -129,6 +147,11 @@ def test_written_forms(spark):
     assert {case: found[case] for case in expected} == expected
 
 
+def test_easter_falls_where_the_calendar_has_it(spark):
+    years = spark.range(1700, 2500).select("id", easter_sunday(F.col("id").cast("int")))
+    assert_same_rows(years, [(year, easter(year)) for year in range(1700, 2500)])
+
+
 def hours_tags(*values):
     return [(id, "opening_hours", value, "regular") for id, value in values]
 
