@@ -2,11 +2,12 @@
 
 Equal vectors become one. The others are ordered along a space-filling curve through their leading coordinates and
 cut into tiles of bounded size, however many a label or a crowd of near copies has. A tree of bounding boxes tells
-which tiles are near enough to hold a link. A task compares two such tiles (``principal_axes``) and hands on no pairs,
-only each vector's number of links and the first vector that they connect it to.
+which tiles are near enough to hold a link, and a vector travels to such a tile only if it is near that one's box
+itself. A task compares two tiles (``principal_axes``) and hands on no pairs, only each vector's number of links and
+the first vector that they connect it to.
 
-How many tiles the boxes keep apart depends on the data. Vectors that spread evenly over all directions leave every
-tile of a label within reach of every other, and only the early stop within tiles saves work.
+How much the boxes keep apart depends on the data. Where vectors spread evenly over all directions it is little until
+a label has hundreds of tiles, and the early stop within tiles saves most of the work.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from pyspark.sql import functions as F
 
 from streetmill.llm.corpus import freeing_shuffles, one_row_per_id, without_documents
 from streetmill.llm.principal_axes import SLACK, Comparison, PrincipalAxes
+from streetmill.llm.texts import binary_array
 from streetmill.llm.vectors import has_direction
 from streetmill.operators.columns import quoted
 from streetmill.operators.components import connected_components, merged_roots
 from streetmill.operators.ordering import with_ordinal
-from streetmill.operators.sizing import broadcast_if_few
+from streetmill.operators.sizing import broadcast_if_small
 from streetmill.operators.skew import salted_join
-from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
+from streetmill.sources.scratch import materialize, materialize_measured
 
-_BOX_AXES = 8
-_CURVE_BITS = 7
+_BOX_AXES = 16
 _FAN_OUT = 16
 
 
@@ -58,7 +59,7 @@ def similar_vector_groups(
         axes = vectors.sparkSession.sparkContext.broadcast(PrincipalAxes.fit(distinct, found["length"] or 0))
         tiled = _in_tiles(distinct.drop("content"), axes, tile_rows)
         pairs = tiles_within_reach(tiled, -(-found["count"] // tile_rows), threshold)
-        linked = materialize(_compare(tiled.drop("lead"), pairs, axes, threshold))
+        linked = materialize(_compare(tiled, pairs, axes, threshold))
 
     components = connected_components(linked.select("vec_id", "first_id")).withColumnRenamed("vertex", "vec_id")
     described = linked.groupBy("vec_id").agg(F.sum("links").alias("links")).join(components, "vec_id")
@@ -78,9 +79,10 @@ def remove_similar_vectors(vectors: DataFrame, **options: float | str | None) ->
 
 
 def tiles_within_reach(tiled: DataFrame, tile_count: int, threshold: float) -> DataFrame:
-    """The tiles ``a`` and ``b`` of a ``group`` whose boxes around their ``lead`` coordinates could hold a link.
+    """The tiles ``a`` and ``b`` of a ``group`` whose boxes, ``in_a`` and ``in_b``, could hold a link.
 
-    Neighbouring boxes are boxed in turn, up to one per group. Only boxes within reach of each other are opened.
+    A box encloses the ``lead`` coordinates of a tile. Neighbouring boxes are boxed in turn, up to one per group, and
+    only boxes within reach of each other are opened.
     """
 
     def enclose(boxes: DataFrame) -> DataFrame:
@@ -90,19 +92,24 @@ def tiles_within_reach(tiled: DataFrame, tile_count: int, threshold: float) -> D
 
     parent = F.expr(f"box div {_FAN_OUT}")
     levels = [materialize(enclose(tiled.selectExpr("group", "tile AS box", "lead AS low", "lead AS high")))]
-    while _FAN_OUT ** (len(levels) - 1) < tile_count:
+    while _FAN_OUT ** (len(levels) - 1) < max(2, tile_count):
         levels.append(enclose(levels[-1].withColumn("box", parent)))
 
-    squared_gap = "pow(greatest(in_a.low[{0}] - in_b.high[{0}], in_b.low[{0}] - in_a.high[{0}], 0), 2)"
-    greatest_cosine = 1 - F.expr(" + ".join(map(squared_gap.format, range(_BOX_AXES)))) / 2
-    pairs = levels.pop().selectExpr("group", "box AS a", "box AS b")
+    pairs = levels.pop().selectExpr("group", "struct(box) AS in_a", "struct(box) AS in_b")
+    numbers = {side: F.col(f"in_{side}.box") for side in "ab"}
     for boxes in reversed(levels):
+        pairs = pairs.withColumns(numbers).drop("in_a", "in_b").hint("rebalance")
         for side in "ab":
             children = boxes.select("group", parent.alias(side), F.struct("box", "low", "high").alias(f"in_{side}"))
             pairs = pairs.join(children, ["group", side])
-        near = pairs.where("in_a.box <= in_b.box").where(greatest_cosine >= threshold - SLACK)
-        pairs = near.selectExpr("group", "in_a.box AS a", "in_b.box AS b").hint("rebalance")
-    return pairs
+        pairs = pairs.where("in_a.box <= in_b.box").where(_in_reach("in_a.low", "in_a.high", "in_b", threshold))
+    return pairs.withColumns(numbers)
+
+
+def _in_reach(low: str, high: str, box: str, threshold: float) -> Column:
+    """Whether a unit vector between two corners could be linked with one in a box."""
+    gaps = (f"greatest({low}[{at}] - {box}.high[{at}], {box}.low[{at}] - {high}[{at}], 0)" for at in range(_BOX_AXES))
+    return 1 - F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) / 2 >= threshold - SLACK
 
 
 def _is_usable() -> Column:
@@ -119,13 +126,13 @@ def _in_tiles(distinct: DataFrame, axes: Broadcast, tile_rows: int) -> DataFrame
 
     def locate(embeddings: pa.Array) -> pa.Array:
         lead = axes.value.coordinates(embeddings, _BOX_AXES)
-        steps = np.clip((lead + 1) * 2 ** (_CURVE_BITS - 1), 0, 2**_CURVE_BITS - 1).astype(np.int64)
-        places = _BOX_AXES - 1 - np.arange(_BOX_AXES)
-        curve = sum((((steps >> bit) & 1) << (bit * _BOX_AXES + places)).sum(axis=1) for bit in range(_CURVE_BITS))
+        steps = np.clip(128 * (lead + 1), 0, 255).astype(np.uint8)
+        interleaved = np.packbits(np.unpackbits(steps[:, None], axis=1))
+        curve = binary_array(interleaved, _BOX_AXES * np.arange(len(lead) + 1)).cast(pa.binary())
         listed = pa.FixedSizeListArray.from_arrays(lead.astype(np.float32).ravel(), _BOX_AXES)
         return pa.StructArray.from_arrays([listed.cast(pa.list_(pa.float32())), curve], ["lead", "curve"])
 
-    located = distinct.withColumn("place", F.arrow_udf(locate, "lead array<float>, curve bigint")("embedding"))
+    located = distinct.withColumn("place", F.arrow_udf(locate, "lead array<float>, curve binary")("embedding"))
     numbered = with_ordinal(located, ["group", "place.curve", "vec_id"])
     return numbered.selectExpr(*distinct.columns, "place.lead", "ordinal", f"ordinal div {tile_rows} AS tile")
 
@@ -136,7 +143,7 @@ def _compare(tiled: DataFrame, pairs: DataFrame, axes: Broadcast, threshold: flo
     def of_two_tiles(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("ordinal")
         ids, copies, tiles = (rows[name].to_numpy() for name in ("vec_id", "copies", "tile"))
-        first, second = (range(*np.searchsorted(tiles, [tile, tile + 1])) for tile in tiles[[0, -1]])
+        first, second = (range(*np.searchsorted(tiles, rows[side][0].as_py() + np.arange(2))) for side in "ab")
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for a, b in Comparison(rows["embedding"].combine_chunks(), axes.value, threshold).links(first, second):
             np.add.at(links, a, copies[b])
@@ -144,6 +151,8 @@ def _compare(tiled: DataFrame, pairs: DataFrame, axes: Broadcast, threshold: flo
             roots = merged_roots(roots, a, b)
         return pa.table({"vec_id": ids, "links": links, "first_id": ids[roots]}).filter(links > 0)
 
-    visits, count = materialize_counted(pairs.withColumn("tile", F.explode(F.array_distinct(F.array("a", "b")))))
-    together = tiled.join(broadcast_if_few(visits, count), ["group", "tile"]).groupBy("group", "a", "b")
+    sides = "inline(array_distinct(array(struct(a AS tile, in_b AS other), struct(b AS tile, in_a AS other))))"
+    visits = tiled.join(broadcast_if_small(materialize(pairs.selectExpr("group", "a", "b", sides))), ["group", "tile"])
+    near = visits.where(_in_reach("lead", "lead", "other", threshold))
+    together = near.drop("lead", "other").groupBy("group", "a", "b")
     return together.applyInArrow(of_two_tiles, "vec_id bigint, links bigint, first_id bigint")

@@ -76,9 +76,9 @@ def test_principal_axes_end_most_comparisons_after_the_first_band(spark):
 
 def test_only_tiles_within_reach_are_paired(spark):
     # Tiles along a line, each 0.15 from the next. A cosine of 0.98 is a distance of 0.2.
-    tiled = spark.range(300).selectExpr("0 AS group", "id AS tile", "array(0.15D * id, 0, 0, 0, 0, 0, 0, 0) AS lead")
+    tiled = spark.range(300).selectExpr("0 AS group", "id AS tile", "array(0.15D * id) || array_repeat(0D, 15) AS lead")
     expected = [(0, a, b) for a in range(300) for b in (a, a + 1) if b < 300]
-    assert_same_rows(tiles_within_reach(tiled, 300, 0.98), expected)
+    assert_same_rows(tiles_within_reach(tiled, 300, 0.98).select("group", "a", "b"), expected)
 
 
 def test_query_on_the_sample_with_noisy_copies(spark, sample_dir, tmp_path):
