@@ -70,5 +70,9 @@ class CrossPolytopes:
 
 
 def _greatest(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's greatest values, from the top."""
-    return values.argmax(1)[:, None] if count == 1 else np.argsort(-values, kind="stable")[:, :count]
+    """The columns of each row's greatest values, from the top and the first of equals first."""
+    if count == 1:
+        return values.argmax(1)[:, None]
+    # Sorting integers that end in their column is several times as fast as a stable sort of the columns.
+    width = values.shape[1]
+    return np.sort((values * -(2.0**30)).astype(np.int64) * width + np.arange(width))[:, :count] % width

@@ -42,7 +42,7 @@ _SHARD_ROWS = (1_000, 2_000_000)
 # How many more bits than the fewest are tried, on how many vectors, and what a probe costs in cosines.
 _EXTRA_BITS = (0, 2, 4)
 _SAMPLE_VECTORS = 2_048
-_PROBE_COST = 2
+_PROBE_COST = 3
 
 _Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -87,7 +87,7 @@ def nearest_neighbours(
     found, waiting, count = None, distinct, asked["count"]
     while found is None or count:
         blocks = math.ceil(count / max(1, min(block_rows, _BLOCK_CELLS // max(tables * probes, dimension))))
-        shards = _shard_count(vectors.sparkSession.sparkContext.defaultParallelism, indexed["count"], blocks)
+        shards = _shard_count(index, indexed["count"], blocks)
         nearest = _top(_search(waiting, index, hashes, probes, k + 1, max(1, blocks), shards), k + 1)
         lists = nearest.groupBy("query_id").agg(F.collect_list(F.struct("rank", "vec_id", "score")).alias("nearest"))
         is_full = F.size("nearest") >= min(k + 1, indexed["count"])
@@ -174,16 +174,19 @@ def _fit(
         met = _Probes(hashes, queries, int(needed)).candidates(hashes.buckets(others))
         share = sum(len(rows) for rows, _ in met) / (len(sample) * len(others))
         log.info("%d bits need %d probes per table and meet %.1f%% of the vectors", hashes.bits, needed, 100 * share)
-        return share * min(count, _SHARD_ROWS[1]) + _PROBE_COST * hashes.tables * needed, int(needed)
+        return share * count / _shard_count(vectors, count, 1) + _PROBE_COST * hashes.tables * needed, int(needed)
 
-    tried = {hashes: work_of(hashes) for hashes in choices}
-    best = min(tried, key=tried.get)
-    return best, tried[best][1]
+    best, (least_work, probes) = choices[0], work_of(choices[0])
+    for finer in choices[1:]:
+        if (found := work_of(finer))[0] >= least_work:
+            break
+        best, (least_work, probes) = finer, found
+    return best, probes
 
 
-def _shard_count(cores: int, vector_count: int, blocks: int) -> int:
+def _shard_count(vectors: DataFrame, vector_count: int, blocks: int) -> int:
     """Enough shards to keep each within bounds and, unless they would be tiny, to give every core a task."""
-    least, most = _SHARD_ROWS
+    cores, (least, most) = vectors.sparkSession.sparkContext.defaultParallelism, _SHARD_ROWS
     return max(1, math.ceil(vector_count / most), min(cores // max(1, blocks), vector_count // least))
 
 

@@ -1,4 +1,4 @@
-"""What crawled tables hold beside clean text: bytes that are no UTF-8, and columns of any type. All rows are made up."""
+"""What crawled tables hold beside clean text: bytes that are no UTF-8, and columns of any type. All is made up."""
 
 import random
 import re
