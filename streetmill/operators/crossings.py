@@ -7,7 +7,7 @@ produced twice.
 
 Segments that cannot cross each other form a *family*: those of one way, and those that end in one busy point. The
 largest family of a cell is compared only with the other segments there, so thousands of roads that meet in one
-misplaced node are not compared with each other.
+misplaced node are not compared with each other. Segments with the same two ends are compared as one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetmill.functions.geo import STEPS_PER_DEGREE
-from streetmill.operators.sizing import broadcast_if_few, spread
-from streetmill.operators.skew import pairing_join
+from streetmill.operators import skew
+from streetmill.operators.sizing import broadcast_if_few, rows_for_keys, spread
+from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A cell is cut if more segments than this end in it, and a point is busy if more than this end there.
@@ -31,7 +32,9 @@ _CELL_BITS = (32, 26, 21, 16, 11, 6, 1)
 # Added to all coordinates, so that none is negative.
 _SHIFT = 180 * STEPS_PER_DEGREE
 _CELL = ["bits", "cell_x", "cell_y"]
-_SEGMENT = ["id", "segment_no", "x1", "y1", "x2", "y2"]
+_OWNER = ["id", "segment_no"]
+_ENDS = ["x1", "y1", "x2", "y2"]
+_SEGMENT = ["owner", *_ENDS]
 
 
 def crossing_segments(segments: DataFrame) -> DataFrame:
@@ -41,9 +44,14 @@ def crossing_segments(segments: DataFrame) -> DataFrame:
     sides of the other, so touching and overlapping do not count. The result has ``way_a``, ``segment_a``, the greater
     ``way_b``, ``segment_b``, and the ``lat`` and ``lon`` of the crossing.
     """
-    filed = _filed(_with_families(_in_steps(segments)))
+    owned = _in_steps(segments)
+    # Where several segments have the same ends, these have no owner until they are found to cross something.
+    only_owner = F.when(F.count("*") == 1, F.struct(*(F.min(f"owner.{name}").alias(name) for name in _OWNER)))
+    distinct = materialize(owned.groupBy(_ENDS).agg(only_owner.alias("owner")))
+    filed = _filed(_with_families(distinct))
     a, b = (filed.select(*_CELL, F.struct(*_SEGMENT, "is_passive").alias(side)) for side in "ab")
-    pairs = pairing_join(a, b.where("NOT b.is_passive"), _CELL).where("a.id < b.id OR (a.is_passive AND a.id > b.id)")
+    met = pairing_join(a, b.where("NOT b.is_passive"), _CELL)
+    pairs = met.where("(a.is_passive OR a < b) AND nvl(a.owner.id != b.owner.id, true)")
     straddles = (F.signum(_side(*sides, 1)) * F.signum(_side(*sides, 2)) < 0 for sides in ("ab", "ba"))
     crossing = pairs.where(next(straddles) & next(straddles))
 
@@ -59,9 +67,22 @@ def crossing_segments(segments: DataFrame) -> DataFrame:
         along = f"(a.{axis}2 - a.{axis}1) * (double(near) / double(near + far))"
         return f"(a.{axis}1 - {_SHIFT} + {along}) / {STEPS_PER_DEGREE}"
 
-    ways = (f"{pick}(a, b).{field}" for pick in ("least", "greatest") for field in ("id", "segment_no"))
-    found = weighted.selectExpr(*ways, degrees("y"), degrees("x"))
-    return found.toDF("way_a", "segment_a", "way_b", "segment_b", "lat", "lon")
+    points = materialize(weighted.selectExpr("a", "b", f"{degrees('y')} AS lat", f"{degrees('x')} AS lon"))
+    named = _with_owners(points, owned).where("a.id != b.id")
+    ways = (f"{pick}(a, b).{field}" for pick in ("least", "greatest") for field in _OWNER)
+    return named.selectExpr(*ways, "lat", "lon").toDF("way_a", "segment_a", "way_b", "segment_b", "lat", "lon")
+
+
+def _with_owners(points: DataFrame, owned: DataFrame) -> DataFrame:
+    """Replace the ends in ``a`` and ``b`` by each segment that has them."""
+    ownerless = points.select(F.inline(F.array("a", "b"))).where("owner IS NULL")
+    shared, count = materialize_counted(ownerless.select(_ENDS).distinct())
+    owners = materialize(rows_for_keys(owned, shared, count))
+    for side in "ab":
+        keyed = points.withColumns({name: F.col(side)[name] for name in _ENDS})
+        joined = salted_join(keyed, owners, _ENDS, "left", lane_rows=skew.PAIRING_LANE_ROWS)
+        points = joined.withColumn(side, F.coalesce("owner", f"{side}.owner")).drop(*_SEGMENT)
+    return points
 
 
 def _side(point: str, line: str, end: int) -> Column:
@@ -79,14 +100,14 @@ def _in_steps(segments: DataFrame) -> DataFrame:
 
     ends = {"west": F.least(point(""), point("next.")), "east": F.greatest(point(""), point("next."))}
     located = segments.where("lat + lon + next.lat + next.lon IS NOT NULL").withColumns(ends)
-    in_steps = materialize(located.select("id", "segment_no", "west.*", "east.*").toDF(*_SEGMENT))
+    in_steps = materialize(located.select(F.struct(_OWNER), "west.*", "east.*").toDF(*_SEGMENT))
     return in_steps.where("x1 != x2 OR y1 != y2")
 
 
 def _with_families(segments: DataFrame) -> DataFrame:
     ends = segments.selectExpr("inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
     busy, count = materialize_counted(ends.groupBy("x", "y").count().where(F.col("count") > CELL_SEGMENTS))
-    families = [F.expr("struct(0L AS count, id AS x, 0L AS y)")]
+    families = [F.expr("nvl2(owner, struct(0L AS count, owner.id AS x, 0L AS y), (1L AS count, x1 AS x, y1 AS y))")]
     for end in (1, 2) if count else ():
         point = busy.selectExpr(f"x AS x{end}", f"y AS y{end}", f"struct(count, x, y) AS busy{end}")
         segments = segments.join(broadcast_if_few(point, count), point.columns[:2], "left")

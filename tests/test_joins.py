@@ -100,6 +100,7 @@ def test_crossings_match_a_comparison_of_all_segments(spark, monkeypatch, cell_s
     reaches = [(1, 1), (16, 16), (2_048, 1), (30_001, 30_001), (1, None), (None, None)] * 50
     segments = [(chance.randrange(60), number, *map(point, ends)) for number, ends in enumerate(reaches)]
     segments += [(100 + way, 0, (corner, corner), point(30_001)) for way in range(40)]
+    segments += [(chance.randrange(60), -no, *chance.choice(segments)[:1:-1]) for no in range(1, 80)]
     assert_same_rows(crossing_segments(segment_table(spark, segments)), all_crossings(segments))
 
 
@@ -112,6 +113,14 @@ def test_roads_that_meet_in_one_point_are_not_compared_with_each_other(spark):
     assert_same_rows(found, [(-1, 0, way, 0, 1.0, way / 2e5) for way in range(10)])
 
 
+def test_copies_of_one_road_are_compared_as_one(spark):
+    copies = spark.range(400_000).selectExpr("id div 4 AS id", "int(id % 4) AS segment_no", "double(id % 2) AS lat")
+    zigzags = copies.selectExpr("*", "double(segment_no) AS lon", "struct(1 - lat AS lat, lon + 1 AS lon) AS next")
+    across = segment_table(spark, [(-1, 0, (5_000_000, 0), (5_000_000, 10**7))])
+    found = crossing_segments(zigzags.union(across)).groupBy("way_a", "segment_b", "lat", "lon").count()
+    assert_same_rows(found, [(-1, 0, 0.5, 0.5, 100_000)])
+
+
 def test_only_roads_on_the_ground_cross_and_gaps_are_not_bridged(spark, tmp_path):
     places = {1: (0.0, 0.0), 2: (0.0, 4.0), 3: (-1.0, 1.0), 4: (1.0, 2.0), 5: (0.0, 3.0), 6: (95.0, 0.0)}
     routes = {1: [9, 1, 2], 2: [3, 4], 3: [3, 4], 4: [3, 4], 5: [3, 6, 4], 6: [4, 5], 7: [4, 3]}
