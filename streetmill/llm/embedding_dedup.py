@@ -144,11 +144,8 @@ def _compare(tiled: DataFrame, pairs: DataFrame, axes: Broadcast, threshold: flo
         rows = rows.sort_by("ordinal")
         ids, copies, tiles = (rows[name].to_numpy() for name in ("vec_id", "copies", "tile"))
         first, second = (range(*np.searchsorted(tiles, rows[side][0].as_py() + np.arange(2))) for side in "ab")
-        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for a, b in Comparison(rows["embedding"].combine_chunks(), axes.value, threshold).links(first, second):
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            roots = merged_roots(roots, a, b)
+        comparison = Comparison(rows["embedding"].combine_chunks(), axes.value, threshold)
+        links, roots = _tally(comparison, first, second, copies)
         return pa.table({"vec_id": ids, "links": links, "first_id": ids[roots]}).filter(links > 0)
 
     sides = "inline(array_distinct(array(struct(a AS tile, in_b AS other), struct(b AS tile, in_a AS other))))"
@@ -156,3 +153,21 @@ def _compare(tiled: DataFrame, pairs: DataFrame, axes: Broadcast, threshold: flo
     near = visits.where(_in_reach("lead", "lead", "other", threshold))
     together = near.drop("lead", "other").groupBy("group", "a", "b")
     return together.applyInArrow(of_two_tiles, "vec_id bigint, links bigint, first_id bigint")
+
+
+def _tally(comparison: Comparison, first: range, second: range, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links with the other tile, which may be its own, and the first row that they lead to."""
+    links, roots = np.zeros_like(copies), np.arange(len(copies))
+    if comparison.all_linked():
+        links[first], links[second] = copies[second].sum(), copies[first].sum()
+        return links - copies * (first == second), np.zeros_like(roots)
+    for a, b, is_linked in comparison.links(first, second):
+        weights = is_linked.astype(np.float64)
+        links[a] += (weights @ copies[b]).astype(np.int64)
+        links[b] += (copies[a] @ weights).astype(np.int64)
+        # One link per row at a time soon connects a crowd, without ever listing all its pairs.
+        while (is_new := is_linked & (roots[a, None] != roots[b])).any():
+            rows, columns = is_new.any(axis=1), is_new.any(axis=0)
+            ends = [a[rows], a[is_new.argmax(axis=0)[columns]]], [b[is_new.argmax(axis=1)[rows]], b[columns]]
+            roots = merged_roots(roots, *map(np.concatenate, ends))
+    return links, roots

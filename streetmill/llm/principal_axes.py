@@ -80,18 +80,21 @@ class Comparison:
             self._bands.append((band.astype(np.float32), np.sqrt(remainders).astype(np.float32)))
         self.multiplications = 0
 
-    def links(self, rows: range, others: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Block by block, the linked pairs of a row and a later one. The two ranges are equal or follow each other."""
+    def all_linked(self) -> bool:
+        """Whether the vectors crowd so closely around their mean that none of them needs to be compared."""
+        units = self._vectors.units()
+        squared_radius = np.square(units - units.mean(axis=0)).sum(axis=1).max()
+        return 1 - 2 * squared_radius >= self._threshold + SLACK
+
+    def links(self, rows: range, others: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Block by block: some rows, some later ones, and a matrix of their links. The ranges are equal or disjoint."""
         for first in rows[::BLOCK_ROWS]:
             own = np.arange(first, min(first + BLOCK_ROWS, rows.stop))
             for other in range(max(first, others.start), others.stop, BLOCK_ROWS):
-                a, b = self._within_reach(own, np.arange(other, min(other + BLOCK_ROWS, others.stop)))
-                if len(a):
-                    is_linked = self._vectors[a].cosines(self._vectors[b]) >= self._threshold
-                    in_a, in_b = np.nonzero(is_linked & (a[:, None] < b))
-                    yield a[in_a], b[in_b]
+                if block := self._links_in(own, np.arange(other, min(other + BLOCK_ROWS, others.stop))):
+                    yield block
 
-    def _within_reach(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _links_in(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
         """Shrink a block, band by band, to the rows and columns that still hold a pair that can be linked."""
         products = np.zeros((len(a), len(b)), np.float32)
         if a[0] == b[0]:
@@ -101,7 +104,16 @@ class Comparison:
             products += band[a] @ band[b].T
             is_hopeful = products + np.outer(remainders[a], remainders[b]) >= self._threshold - SLACK
             rows, columns = is_hopeful.any(axis=1), is_hopeful.any(axis=0)
-            a, b, products = a[rows], b[columns], products[np.ix_(rows, columns)]
-            if not len(a):
-                break
-        return a, b
+            if not rows.any():
+                return None
+            if not (rows.all() and columns.all()):
+                a, b, products = a[rows], b[columns], products[rows][:, columns]
+
+        # Whatever is too close to call is decided on the original vectors, in double precision.
+        leeway = np.outer(remainders[a], remainders[b]) + SLACK
+        is_linked = products >= self._threshold
+        in_a, in_b = np.nonzero(np.abs(products - self._threshold) <= leeway)
+        for some in (slice(first, first + BLOCK_ROWS) for first in range(0, len(in_a), BLOCK_ROWS)):
+            cosines = self._vectors[a[in_a[some]]].paired_cosines(self._vectors[b[in_b[some]]])
+            is_linked[in_a[some], in_b[some]] = cosines >= self._threshold
+        return a, b, is_linked

@@ -23,12 +23,13 @@ def brute_force(rows, threshold):
 
 
 def crowded_rows():
-    """Loners, pairs on both sides of the threshold, a long chain, a crowd of near copies and many exact ones."""
+    """Loners, pairs on both sides of the threshold, a long chain, two crowds of near copies, and exact ones."""
     rng = np.random.default_rng(0)
     loners = rng.normal(size=(300, 40)) * np.linspace(3, 0.3, 40)
     partners = 5 * loners[:150] + rng.normal(size=(150, 40)) * 1.85
     arc = [[0] * 38 + [math.cos(0.19 * step), math.sin(0.19 * step)] for step in range(25)]
-    points = np.vstack([loners, partners, arc, 1 + 0.14 * rng.normal(size=(200, 40)), np.ones((330, 40))])
+    crowds = [centre + spread * rng.normal(size=(200, 40)) for centre, spread in ((1, 0.14), (-1, 0.01))]
+    points = np.vstack([loners, partners, arc, *crowds, crowds[1][:50], np.ones((450, 40))])
     labels = np.where(rng.random(len(points)) < 0.9, 1, 2)
     return list(zip((rng.permutation(len(points)) - 50).tolist(), points.tolist(), labels.tolist()))
 
@@ -59,6 +60,13 @@ def test_odd_vectors_link_with_nothing_not_even_their_copies(spark):
     assert sorted(row.vec_id for row in kept.collect()) == sorted(expected.keys() - {2, 3, 5, 6, 7, 10})
 
 
+def test_the_threshold_is_met_in_double_precision():
+    cosines = [1, 0.98 + 1e-12, 0.98 - 1e-12]
+    points = [[cosine, sign * math.sqrt(1 - cosine**2)] for cosine, sign in zip(cosines, (0, 1, -1))]
+    [(a, b, is_linked)] = Comparison(pa.array(points), PrincipalAxes(np.eye(16)), 0.98).links(range(3), range(3))
+    assert [(a[row], b[column]) for row, column in np.argwhere(is_linked)] == [(0, 1)]
+
+
 def test_no_vectors(spark):
     assert similar_vector_groups(table(spark, VECTORS, [])).collect() == []
 
@@ -69,7 +77,7 @@ def test_principal_axes_end_most_comparisons_after_the_first_band(spark):
     work = []
     for axes in (fitted, PrincipalAxes(np.eye(256))):
         comparison = Comparison(pa.array(points.tolist()), axes, 0.98)
-        assert not any(len(a) for a, _ in comparison.links(range(300), range(300, 600)))
+        assert not list(comparison.links(range(300), range(300, 600)))
         work.append(comparison.multiplications / (300 * 300 * 256))
     assert work[0] < 0.07 and work[1] == 1
 
