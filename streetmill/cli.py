@@ -103,7 +103,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load five CSV tables into typed Parquet tables."""
     settings = {"line_breaks": options.line_breaks, "only_ids": options.legacy, "buckets": options.buckets}
-    print(load_csv_files(spark, options.source, options.output, **settings).version.folder)
+    print(load_csv_files(spark, options.source, options.output, **settings).folder)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -19,6 +19,7 @@ from streetmill.sources.csv_files import read_csv_tables
 from streetmill.sources.scratch import materialize, materialize_measured, output_path
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
+from streetmill.sources.versions import Version, latest_version
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def load_csv_files(
     only_ids: bool = False,
     buckets: int | None = None,
     **notes: str,
-) -> TableStore:
+) -> Version:
     """Load one export's five CSV files, replacing the stored tables all together.
 
     A missing required value or a repeated node or way id stops the load, and readers keep the earlier tables.
@@ -48,9 +49,10 @@ def load_csv_files(
 
     typed = typed_tables(read_csv_tables(spark, source, line_breaks))
     if buckets is None:
-        return TableStore(spark, output).commit(in_storage_order(typed), require_keys, **notes)
-    store_bucketed({name: reusable(rows) for name, rows in typed.items()}, output, buckets, require_keys, **notes)
-    return TableStore(spark, output)
+        TableStore(spark, output).commit(in_storage_order(typed), require_keys, **notes)
+    else:
+        store_bucketed({name: reusable(rows) for name, rows in typed.items()}, output, buckets, require_keys, **notes)
+    return latest_version(spark, output)
 
 
 def bind_records(records: DataFrame) -> DataFrame:

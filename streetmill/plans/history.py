@@ -9,10 +9,10 @@ from streetmill.functions.geo import distance_m, is_located
 from streetmill.operators.asof import asof_join
 from streetmill.operators.edits import PRECEDENCE, is_delete, node_versions
 from streetmill.operators.ordering import with_next
-from streetmill.operators.sizing import reusable, rows_for_keys
+from streetmill.operators.sizing import reusable
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.operators.ways import members_of
-from streetmill.sources.scratch import materialize_counted, output_path
+from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.store import publish_table
 from streetmill.sources.tables import Tables
 
@@ -71,10 +71,10 @@ def way_neighbours_at_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     members, position = tables["ways_nodes"], F.when(is_located(), F.struct("lat", "lon"))
     own_position = F.when(~is_delete(), position).alias("position")
     timed = tables["node_edits"].dropna(subset="edited_at")
-    edits, count = materialize_counted(timed.select("id", "edited_at", *PRECEDENCE, own_position).distinct())
+    edits = materialize(timed.select("id", "edited_at", *PRECEDENCE, own_position).distinct())
 
     edited = edits.select(F.col("id").alias("node_id")).distinct()
-    of_edited_ways = members_of(members, rows_for_keys(members, edited, count).select("id").distinct())
+    of_edited_ways = members_of(members, salted_join(members, edited, ["node_id"], "left_semi").select("id").distinct())
     links = with_next(of_edited_ways, ["id"], ["member_pos", "node_id"], ["node_id"], sized_by=members)
     both_ways = "stack(2, node_id, next.node_id, next.node_id, node_id) AS (id, neighbour_id)"
     neighbours = links.where("node_id != next.node_id").selectExpr("id AS way_id", both_ways).distinct()

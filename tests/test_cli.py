@@ -146,3 +146,16 @@ def test_loaded_tables_have_their_declared_types_and_take_the_feed(spark, at, tm
     assert main(["report", at("tables"), "--updated", at("upsert_node_tags"), "--save", at("report")]) == 0
     amenities = TableStore(spark, at("report")).read("report").where("section = 'top_amenities'")
     assert_same_rows(amenities.select("label"), [("cafe",), ("pub",), ("restaurant",)])
+
+
+def test_check_load_in_buckets_index_and_fetch(spark, at):
+    assert main(["check", at("map.osm"), "--save", at("verdicts")]) == 0
+    verdicts = TableStore(spark, at("verdicts")).read("verdicts").drop("file")
+    assert_same_rows(verdicts, [("ok", "osm", 3, 1, 1, 0, None, None)])
+
+    assert main(["export", at("map.osm"), at("csv")]) == 0
+    assert main(["load", at("csv"), at("tables"), "--buckets"]) == 0
+    assert main(["index", at("tables"), at("index")]) == 0
+    assert main(["fetch", at("index"), "--nodes", "99", "5000000000", "--their-ways", "--save", at("found")]) == 0
+    found = TableStore(spark, at("found")).read("elements").select("kind", "id", "found", "node_ids")
+    assert_same_rows(found, [("node", 99, False, None), ("node", 5 * 10**9, True, []), ("way", 1, True, [1, 2, 99, 1])])
