@@ -78,7 +78,7 @@ def nearest_neighbours(
     distinct, asked = materialize_measured(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), **sizes)
 
     dimension = 1 << (max(indexed["dimension"], asked["dimension"]) - 1).bit_length()
-    bits = max(1, (indexed["count"] // bucket_rows).bit_length())
+    bits = max(1, (min(indexed["count"], max(_SHARD_ROWS)) // bucket_rows).bit_length())
     choices = [CrossPolytopes(dimension, tables, bits + extra, seed) for extra in _EXTRA_BITS]
     sample = _drawn(distinct, sample_queries, seed)
     hashes, probes = _fit(choices, sample, candidates, indexed["count"], k, target_recall)
