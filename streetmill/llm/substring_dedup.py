@@ -150,7 +150,7 @@ def _locate_words(texts: pa.Array, rows: np.ndarray, numbers: np.ndarray) -> tup
         return np.diff(words.bounds), np.minimum(origins, raw.bounds[rows + 1]) - raw.bounds[rows]
 
     long = is_long(texts)
-    counts, offsets = in_short(pc.if_else(long, None, texts), rows, numbers)
+    counts, offsets = in_short(texts.take(pa.array(np.arange(len(texts)), mask=long)), rows, numbers)
     for row in np.flatnonzero(long):
         origin = 0
         for first_word, piece in Words.pieces(texts[row].as_buffer().to_pybytes(), 0):
