@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streetmill.functions.cleaning import LEGACY, STANDARD, CleaningRules, LegacyRules
 from streetmill.jobs.export import export_elements
