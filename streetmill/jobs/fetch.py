@@ -62,6 +62,7 @@ class ElementIndex:
         return ids.select(F.col("id").cast("bigint")).dropna()
 
     def _elements(self, kind: str, ids: DataFrame) -> DataFrame:
+        ids = materialize(ids.distinct())
         facts = self._lookups[kind].rows_for(ids).unionByName(ids, allowMissingColumns=True)
         gathered = facts.groupBy("id").agg(
             F.max("element").alias("element"),

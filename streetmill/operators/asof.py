@@ -36,8 +36,9 @@ def asof_join(
     if (heavy := heavy_keys(both, on)) is not None:
         marker = unused_name("heavy", both)
         heavy, is_heavy = heavy.select(F.struct(*on).alias(marker)), F.struct(*on) == F.col(marker)
-        long = both.join(heavy, is_heavy, "left_semi")
-        in_slices = long.repartitionByRange(*on, time, asks, F.xxhash64(*hashable_columns(left)))
+        # Content and input split decide the slice among rows of one time, so that even exact copies spread out.
+        long = both.join(heavy, is_heavy, "left_semi").withColumn(slice_no, F.spark_partition_id())
+        in_slices = long.repartitionByRange(*on, time, asks, F.xxhash64(slice_no, *hashable_columns(left)))
         sliced = materialize(in_slices.withColumn(slice_no, F.spark_partition_id()))
         # A key has no more slices than there are shuffle partitions. Without a time, these rows sort first in theirs.
         earlier = Window.partitionBy(on).orderBy(slice_no).rowsBetween(Window.unboundedPreceding, -1)
