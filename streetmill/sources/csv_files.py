@@ -43,21 +43,27 @@ def read_csv_tables(spark: SparkSession, path: str, line_breaks: bool = True) ->
     folder = current_folder(spark, path)
 
     def read(table: Table) -> DataFrame:
-        location = f"{folder}/{table.csv_name}"
-        if not exists(spark, location):
-            raise LoadError(f"{location} is missing")
-        reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
-        rows = reader.csv(_in_bounded_files(spark, location) if line_breaks else location)
-        if lacking := [name for name in table.csv_header if name not in rows.columns]:
-            raise LoadError(f"{location} lacks the columns {', '.join(lacking)}")
-        return rows.select(table.csv_header).toDF(*table.columns).fillna("")
+        return read_csv_table(spark, f"{folder}/{table.csv_name}", table, line_breaks, MAX_TASK_BYTES)
 
     return {table.name: rows for table, rows in zip(MAP_TABLES, concurrently(spark, read, MAP_TABLES))}
 
 
-def _in_bounded_files(spark: SparkSession, location: str) -> list[str]:
+def read_csv_table(
+    spark: SparkSession, location: str, table: Table, line_breaks: bool = True, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
+    """One table of ``read_csv_tables``, from a file or a folder. Files beyond ``max_task_bytes`` are cut first."""
+    if not exists(spark, location):
+        raise LoadError(f"{location} is missing")
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
+    rows = reader.csv(_in_bounded_files(spark, location, max_task_bytes) if line_breaks else location)
+    if lacking := [name for name in table.csv_header if name not in rows.columns]:
+        raise LoadError(f"{location} lacks the columns {', '.join(lacking)}")
+    return rows.select(table.csv_header).toDF(*table.columns).fillna("")
+
+
+def _in_bounded_files(spark: SparkSession, location: str, most_bytes: int) -> list[str]:
     listed = list_files(spark, location)
-    if input_bytes(listed) <= MAX_TASK_BYTES:
+    if input_bytes(listed) <= most_bytes:
         return [location]
     sizes = {literal_path(file.path): file.length for file in listed.collect()}
-    return [split_on_records(spark, path) if size > MAX_TASK_BYTES else path for path, size in sizes.items()]
+    return [split_on_records(spark, path, most_bytes) if size > most_bytes else path for path, size in sizes.items()]

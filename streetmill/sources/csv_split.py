@@ -30,13 +30,13 @@ _HEADER_LINES = 100
 _BEFORE, _AFTER = -1, 2**63 - 1
 
 
-def split_on_records(spark: SparkSession, file: str) -> str:
-    """The path of a folder with about one part per block of the file.
+def split_on_records(spark: SparkSession, file: str, block_bytes: int | None = None) -> str:
+    """The path of a folder with about one part per block of the file, or per ``block_bytes`` if that is less.
 
     The file's own path is returned, before anything is written, if it has no header to repeat, if its lines end in a
     bare carriage return, or if it ends inside a quoted field.
     """
-    text = _with_fixed_blocks(spark).read.text(file, lineSep="\n")
+    text = _with_fixed_blocks(spark, block_bytes).read.text(file, lineSep="\n")
     lines = text.selectExpr("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no", "value")
     header = _header_of([row.value for row in text.selectExpr("binary(value) AS value").head(_HEADER_LINES)])
     blocks = sorted(_transitions(lines).collect())
@@ -61,10 +61,12 @@ def split_on_records(spark: SparkSession, file: str) -> str:
     return folder
 
 
-def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+def _with_fixed_blocks(spark: SparkSession, block_bytes: int | None) -> SparkSession:
     """A copy of the session in which every pass cuts a file alike, even if executors come or go in between."""
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    if block_bytes and block_bytes < spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        copy.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     return copy
 
 
