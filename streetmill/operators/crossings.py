@@ -3,7 +3,7 @@
 A segment is filed under the cells that it passes through. A cell in which many segments end is cut into smaller ones,
 and so on, so a stray segment across an ocean fills few cells and a town centre many. Segments meet in the cells that
 are left. A pair may meet in several, but only the cell that holds its crossing point reports it, so no pair is ever
-produced twice.
+reported twice.
 
 Segments that cannot cross each other form a *family*: those of one way, and those that end in one busy point. The
 largest family of a cell is compared only with the other segments there, so thousands of roads that meet in one
@@ -24,7 +24,7 @@ from streetmill.operators.sizing import broadcast_if_few, rows_for_keys, spread
 from streetmill.operators.skew import pairing_join, salted_join
 from streetmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# A cell is cut if more segments than this end in it, and a point is busy if more than this end there.
+# A point is busy if more segments than this end in it. So is a cell, which is cut unless nearly all are one family.
 CELL_SEGMENTS = 256
 
 # The side of a cell at each level, as a power of two of coordinate steps: the world, 750 km, 23 km, 730 m, ... 2 cm.
@@ -51,9 +51,12 @@ def crossing_segments(segments: DataFrame) -> DataFrame:
     filed = _filed(_with_families(distinct))
     a, b = (filed.select(*_CELL, F.struct(*_SEGMENT, "is_passive").alias(side)) for side in "ab")
     met = pairing_join(a, b.where("NOT b.is_passive"), _CELL)
-    pairs = met.where("(a.is_passive OR a < b) AND nvl(a.owner.id != b.owner.id, true)")
-    straddles = (F.signum(_side(*sides, 1)) * F.signum(_side(*sides, 2)) < 0 for sides in ("ab", "ba"))
-    crossing = pairs.where(next(straddles) & next(straddles))
+    # Most pairs fail the first and cheapest test, for boxes that overlap.
+    for one, other in ("ab", "ba"):
+        met = met.where(f"{one}.x1 < {other}.x2 AND least({one}.y1, {one}.y2) < greatest({other}.y1, {other}.y2)")
+    for sides in ("ab", "ba"):
+        met = met.where(F.signum(_side(*sides, 1)) * F.signum(_side(*sides, 2)) < 0)
+    crossing = materialize(met.where("(a.is_passive OR a < b) AND nvl(a.owner.id != b.owner.id, true)"))
 
     # The crossing point divides a as the distances of its two ends from b do. The products need more than 64 bits.
     near, far = (F.abs(_side("a", "b", end)).cast("decimal(19)") for end in (1, 2))
@@ -67,7 +70,7 @@ def crossing_segments(segments: DataFrame) -> DataFrame:
         along = f"(a.{axis}2 - a.{axis}1) * (double(near) / double(near + far))"
         return f"(a.{axis}1 - {_SHIFT} + {along}) / {STEPS_PER_DEGREE}"
 
-    points = materialize(weighted.selectExpr("a", "b", f"{degrees('y')} AS lat", f"{degrees('x')} AS lon"))
+    points = weighted.selectExpr("a", "b", f"{degrees('y')} AS lat", f"{degrees('x')} AS lon")
     named = _with_owners(points, owned).where("a.id != b.id")
     ways = (f"{pick}(a, b).{field}" for pick in ("least", "greatest") for field in _OWNER)
     return named.selectExpr(*ways, "lat", "lon").toDF("way_a", "segment_a", "way_b", "segment_b", "lat", "lon")
@@ -124,8 +127,9 @@ def _filed(segments: DataFrame) -> DataFrame:
         families = pieces.groupBy(*_CELL, "family").agg(
             F.count("*").alias("size"), F.count_if(F.expr(" OR ".join(ends_here))).alias("ends")
         )
-        largest = F.max(F.when(F.col("size") > CELL_SEGMENTS // 2, F.struct("size", "family", "ends")))
-        is_cut = (F.sum("ends") - F.coalesce(largest["ends"], F.lit(0)) > CELL_SEGMENTS) & F.lit(bits != _CELL_BITS[-1])
+        largest = F.max(F.when(F.col("size") > CELL_SEGMENTS // 2, F.struct("size", "family")))
+        others = F.sum("size") - F.coalesce(largest["size"], F.lit(0))
+        is_cut = (F.sum("ends") > CELL_SEGMENTS) & (others > CELL_SEGMENTS // 16) & F.lit(bits != _CELL_BITS[-1])
         cells = families.groupBy(_CELL).agg(largest["family"].alias("passive"), is_cut.alias("is_cut"))
         special, found = materialize_measured(
             cells.where("is_cut OR passive IS NOT NULL"), count=F.count("*"), cut=F.count_if("is_cut")
