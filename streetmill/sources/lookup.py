@@ -108,7 +108,8 @@ def _covering(firsts: np.ndarray, lasts: np.ndarray, most: int) -> list[tuple[in
 
 
 def _in_any(ranges: list[tuple[int, int]]) -> str:
-    """A condition that Parquet can check against its statistics, nested evenly so that it is never deep."""
+    """A binary search among ordered ranges, as a condition that Parquet can check against its statistics too."""
     if len(ranges) == 1:
         return "id >= {}L AND id <= {}L".format(*ranges[0])
-    return f"({_in_any(ranges[: len(ranges) // 2])}) OR ({_in_any(ranges[len(ranges) // 2 :])})"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return f"id < {upper[0][0]}L AND ({_in_any(lower)}) OR id > {lower[-1][1]}L AND ({_in_any(upper)})"
