@@ -56,7 +56,8 @@ def similar_vector_groups(
             count=F.count("*"),
             length=F.mode("group.length"),
         )
-        axes = vectors.sparkSession.sparkContext.broadcast(PrincipalAxes.fit(distinct, found["length"] or 0))
+        # Only a plain array can be unpickled by executors that have no copy of this package.
+        axes = vectors.sparkSession.sparkContext.broadcast(PrincipalAxes.fit(distinct, found["length"] or 0).matrix)
         tiled = _in_tiles(distinct.drop("content"), axes, tile_rows)
         pairs = tiles_within_reach(tiled, -(-found["count"] // tile_rows), threshold)
         linked = materialize(_compare(tiled, pairs, axes, threshold))
@@ -125,7 +126,7 @@ def _in_tiles(distinct: DataFrame, axes: Broadcast, tile_rows: int) -> DataFrame
     """Add the ``lead`` coordinates, the ``ordinal`` along a Z-order curve through them, and the ``tile``."""
 
     def locate(embeddings: pa.Array) -> pa.Array:
-        lead = axes.value.coordinates(embeddings, _BOX_AXES)
+        lead = PrincipalAxes(axes.value).coordinates(embeddings, _BOX_AXES)
         steps = np.clip(128 * (lead + 1), 0, 255).astype(np.uint8)
         interleaved = np.packbits(np.unpackbits(steps[:, None], axis=1))
         curve = binary_array(interleaved, _BOX_AXES * np.arange(len(lead) + 1)).cast(pa.binary())
@@ -144,7 +145,7 @@ def _compare(tiled: DataFrame, pairs: DataFrame, axes: Broadcast, threshold: flo
         rows = rows.sort_by("ordinal")
         ids, copies, tiles = (rows[name].to_numpy() for name in ("vec_id", "copies", "tile"))
         first, second = (range(*np.searchsorted(tiles, rows[side][0].as_py() + np.arange(2))) for side in "ab")
-        comparison = Comparison(rows["embedding"].combine_chunks(), axes.value, threshold)
+        comparison = Comparison(rows["embedding"].combine_chunks(), PrincipalAxes(axes.value), threshold)
         links, roots = _tally(comparison, first, second, copies)
         return pa.table({"vec_id": ids, "links": links, "first_id": ids[roots]}).filter(links > 0)
 
