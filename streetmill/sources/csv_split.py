@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from streetmill.functions.text import matches
 from streetmill.operators.ordering import PLACE_BITS
+from streetmill.sources.files import first_bytes
 from streetmill.sources.scratch import scratch_path
 
-_FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_WHOLE_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED = '"(?:[^"]++|"")*+"'
+# Where lines end otherwise, a bare line feed still ends any field but one that has begun without a quote.
+_FIELD = rf'(?:{_QUOTED}[^,\n]*+|[^",\n][^,]*+)?+'
+_WHOLE_RECORD = rf"{_FIELD}(?:[,\n]{_FIELD})*+"
 
 _HEADER_LINES = 100
+_FIRST_LINE_BYTES = 1 << 20
 # Line numbers before and after all those of a block.
 _BEFORE, _AFTER = -1, 2**63 - 1
 
@@ -33,12 +37,13 @@ _BEFORE, _AFTER = -1, 2**63 - 1
 def split_on_records(spark: SparkSession, file: str, block_bytes: int | None = None) -> str:
     """The path of a folder with about one part per block of the file, or per ``block_bytes`` if that is less.
 
-    The file's own path is returned, before anything is written, if it has no header to repeat, if its lines end in a
-    bare carriage return, or if it ends inside a quoted field.
+    Lines may end in LF, CR LF or CR. The file's own path is returned, before anything is written, if it has no header
+    to repeat or if it ends inside a quoted field.
     """
-    text = _with_fixed_blocks(spark, block_bytes).read.text(file, lineSep="\n")
+    line_end = _line_end_of(spark, file)
+    text = _with_fixed_blocks(spark, block_bytes).read.text(file, lineSep=line_end)
     lines = text.selectExpr("_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_no", "value")
-    header = _header_of([row.value for row in text.selectExpr("binary(value) AS value").head(_HEADER_LINES)])
+    header = _header_of([row[0] for row in text.selectExpr("binary(value)").head(_HEADER_LINES)], line_end.encode())
     blocks = sorted(_transitions(lines).collect())
     if not header or len(header) > blocks[0].line_count:
         return file
@@ -55,9 +60,10 @@ def split_on_records(spark: SparkSession, file: str, block_bytes: int | None = N
         parts = parts.union(straddling.select("value"))
 
     opens_part = F.monotonically_increasing_id() % (1 << PLACE_BITS) == 0
-    heading = F.when(opens_part, F.lit(b"\n".join(header)).cast("string"))
+    heading = F.when(opens_part, F.lit(line_end.encode().join(header)).cast("string"))
     folder = scratch_path(spark)
-    parts.select(F.concat_ws("\n", heading, "value")).write.options(maxRecordsPerFile=0).text(folder)
+    headed = parts.select(F.concat_ws(line_end, heading, "value"))
+    headed.write.options(maxRecordsPerFile=0).text(folder, lineSep=line_end)
     return folder
 
 
@@ -70,12 +76,18 @@ def _with_fixed_blocks(spark: SparkSession, block_bytes: int | None) -> SparkSes
     return copy
 
 
-def _header_of(lines: Sequence[bytes]) -> Sequence[bytes]:
+def _line_end_of(spark: SparkSession, file: str) -> str:
+    """How the first line ends. The parser expects the same of all others."""
+    found = re.search(b"\r\n?|\n", first_bytes(spark, file, _FIRST_LINE_BYTES))
+    return found[0].decode() if found else "\n"
+
+
+def _header_of(lines: Sequence[bytes], line_end: bytes) -> Sequence[bytes]:
     """The lines up to the end of the first record that is not blank."""
     for count in range(1, len(lines) + 1):
-        record = b"\n".join(lines[:count]).lstrip(b"\r\n").removesuffix(b"\r")
+        record = line_end.join(lines[:count]).lstrip(b"\r\n")
         if record and re.fullmatch(_WHOLE_RECORD.encode(), record):
-            return [] if re.search(b"\r(?!\n)", record) else lines[:count]
+            return [] if re.search(b"[\r\n]", re.sub(_QUOTED.encode(), b"", record)) else lines[:count]
     return []
 
 

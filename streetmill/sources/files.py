@@ -63,6 +63,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The start of a file that is named as for Spark's readers, unpacked if it is compressed."""
+    system, pattern = _locate(spark, file)
+    location = system.globStatus(pattern)[0].getPath()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    stream = system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a file appear whole under its name. Returns false, replacing nothing, if the name is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -1,13 +1,15 @@
 """Loading CSV exports. The faulty exports here are made up for the tests."""
 
+import bz2
 import random
 
 import pytest
 
 from streetmill.errors import LoadError
 from streetmill.jobs.load import check_csv_exports, load_csv_files, load_csv_to_tables
+from streetmill.model import NODES_TAGS
 from streetmill.sources import csv_files
-from streetmill.sources.csv_files import read_csv_tables
+from streetmill.sources.csv_files import read_csv_table, read_csv_tables
 from streetmill.sources.csv_split import split_on_records
 from streetmill.sources.store import TableStore
 from streetmill.sources.tables import Tables
@@ -113,7 +115,7 @@ def test_a_huge_file_with_line_breaks_reads_as_a_small_one_does(spark, tmp_path,
     assert len(in_parts.inputFiles()) > 4
 
 
-@pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", 40), ("\r\n", 700)])
+@pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", 40), ("\r\n", 700), ("\r", 300)])
 def test_any_mix_of_quotes_reads_alike_whole_and_in_parts(spark, tmp_path, line_end, block_bytes):
     chance, file = random.Random(block_bytes), tmp_path / "loose.csv"
     scraps = ['"', '"', '""', ",", ',"', '",', " ", "a", '5" pipe', "ü", "\\", "\r", "\n", line_end, line_end]
@@ -128,7 +130,28 @@ def test_any_mix_of_quotes_reads_alike_whole_and_in_parts(spark, tmp_path, line_
     assert_same_rows(in_parts, whole)
 
 
-@pytest.mark.parametrize("text", ["\n" * 300, "a,b\r1,2\r" * 50, "a,b\n" * 50 + '1,"never closed'])
+@pytest.mark.parametrize("name", ["old [mac].csv", "old.csv.bz2"])
+def test_lines_that_end_in_a_carriage_return_are_read_by_many_tasks(spark, tmp_path, name):
+    chance = random.Random(0)
+    tags = [(str(id), '5" pipe', f"a,\n{chance.random()}", "") for id in range(12_000)]
+    text = "".join(f'{id},{key},"{value}",\n' for id, key, value, _ in tags)
+    content = f"id,key,value,type\n{text}".replace("\n", "\r").encode()
+    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith(".bz2") else content)
+    rows = read_csv_table(spark, str(tmp_path), NODES_TAGS, max_task_bytes=30_000)
+    assert_same_rows(rows, tags)
+    assert len(rows.inputFiles()) > 3
+
+
+def test_a_bare_line_feed_in_an_unquoted_field_is_no_place_to_cut(spark, tmp_path):
+    tags = [(str(id), "note", "one\ntwo\nthree", "regular") for id in range(200)]
+    (tmp_path / "tags.csv").write_bytes("\r\n".join(["id,key,value,type", *map(",".join, tags)]).encode())
+    in_parts = read_csv_table(spark, str(tmp_path), NODES_TAGS, max_task_bytes=500)
+    assert_same_rows(read_csv_table(spark, str(tmp_path), NODES_TAGS), tags)
+    assert_same_rows(in_parts, tags)
+    assert len(in_parts.inputFiles()) > 4
+
+
+@pytest.mark.parametrize("text", ["\n" * 300, "\r" * 300, "a,b\n" * 50 + '1,"never closed'])
 def test_a_file_that_cannot_be_cut_is_left_whole(spark, tmp_path, text):
     (tmp_path / "odd.csv").write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
