@@ -1,14 +1,15 @@
 """k-means in exact integer arithmetic, so that the clusters do not depend on partitions or on the order of sums.
 
-Vectors are rounded and transformed once (``walsh``), and stored that way. A round reads them, finds each one's nearest
-centroid and shuffles only a sum per task, centroid and coefficient. The transform is linear, so transforming such a
-sum back gives the sum of the vectors. Only the centroids ever reach the driver.
+Vectors are rounded and transformed once (``walsh``), and stored as bytes that the JVM passes on without looking inside.
+A round reads them, finds each one's nearest centroid and shuffles only a sum per task, centroid and coefficient. The
+transform is linear, so transforming such a sum back gives the sum of the vectors. Only centroids reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from streetmill.errors import StreetmillError
 from streetmill.llm.corpus import one_row_per_id
-from streetmill.llm.walsh import nearest_centroids, walsh_transform
+from streetmill.llm.texts import Bytes, binary_array
+from streetmill.llm.walsh import magnitude, nearest_centroids, walsh_transform
 from streetmill.sources.scratch import materialize, materialize_measured
 
 MAX_CENTROID_BYTES = 256 << 20
@@ -55,16 +57,7 @@ def cluster_vectors(
     width = 1 << (dimension - 1).bit_length()
     if not 0 < 8 * k * width <= MAX_CENTROID_BYTES:
         raise ValueError(f"k must be positive, and the centroids must fit in {MAX_CENTROID_BYTES} bytes")
-    spark = vectors.sparkSession
-    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
-    transform = partial(_transform, dimension=dimension, width=width, scale=scale)
-    stored, found = materialize_measured(
-        rows.mapInArrow(transform, "vec_id bigint, coefficients array<bigint>"),
-        too_large=F.min(F.when(F.col("coefficients").isNull(), F.col("vec_id"))),
-    )
-    if found["too_large"] is not None:
-        raise StreetmillError(f"vector {found['too_large']} is too large for the scale {scale}")
-
+    stored = _stored_coefficients(vectors, dimension, width, scale)
     draw = F.sha2(F.concat_ws(":", F.lit(seed), "vec_id"), 256).alias("draw")
     drawn = stored.select(draw, "coefficients").orderBy("draw").limit(k).toArrow()
     centroids = _original(_matrix(drawn["coefficients"].combine_chunks(), width)).astype(np.int64)
@@ -73,11 +66,27 @@ def cluster_vectors(
         if np.array_equal(before, centroids):
             break
 
-    assign = partial(_assign, centroids=spark.sparkContext.broadcast(walsh_transform(centroids)))
-    members = materialize(stored.mapInArrow(assign, "vec_id bigint, cluster int, distance bigint"))
+    members = materialize(_members(stored, centroids))
     return Clustering(members, materialize(_describe(members, centroids[:, :dimension])))
 
 
+def _stored_coefficients(vectors: DataFrame, dimension: int, width: int, scale: float) -> DataFrame:
+    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
+    transform = partial(_transform, dimension=dimension, width=width, scale=scale)
+    stored, found = materialize_measured(
+        rows.mapInArrow(transform, "vec_id bigint, coefficients binary"),
+        too_large=F.min(F.when(F.col("coefficients").isNull(), F.col("vec_id"))),
+    )
+    if found["too_large"] is not None:
+        raise StreetmillError(f"vector {found['too_large']} is too large for the scale {scale}")
+    return stored
+
+
+def _members(stored: DataFrame, centroids: np.ndarray) -> DataFrame:
+    assign = partial(_assign, centroids=stored.sparkSession.sparkContext.broadcast(walsh_transform(centroids)))
+    return stored.mapInArrow(assign, "vec_id bigint, cluster int, distance bigint")
+
+
 def _transform(batches: Iterator[pa.RecordBatch], dimension: int, width: int, scale: float) -> Iterator[pa.RecordBatch]:
     """The coefficients of each usable vector, padded with zeros to ``width``; null if they could overflow."""
     for batch in batches:
@@ -86,14 +95,24 @@ def _transform(batches: Iterator[pa.RecordBatch], dimension: int, width: int, sc
         is_finite = np.isfinite(values).all(axis=1)
         is_large = np.abs(values[is_finite]).max(axis=1) >= _LONG_LIMIT / (2 * width * scale)
         rounded = np.floor(scale * (values[is_finite] * ~is_large[:, None])).astype(np.int64)
-        coefficients = walsh_transform(np.pad(rounded, [(0, 0), (0, width - dimension)]))
-        bounds = width * np.arange(len(rounded) + 1, dtype=np.int32)
-        listed = pa.ListArray.from_arrays(bounds, coefficients.ravel(), mask=pa.array(is_large))
-        yield pa.record_batch({"vec_id": batch["vec_id"].filter(is_finite), "coefficients": listed})
+        packed = _packed(walsh_transform(np.pad(rounded, [(0, 0), (0, width - dimension)])))
+        coefficients = pc.if_else(is_large, None, packed)
+        yield pa.record_batch({"vec_id": batch["vec_id"].filter(is_finite), "coefficients": coefficients})
+
+
+def _packed(coefficients: np.ndarray) -> pa.Array:
+    """Each row as little-endian integers of the least size that holds the batch. Its length tells that size."""
+    size = np.min_scalar_type(-magnitude(coefficients) - 1).itemsize
+    data = coefficients.astype(f"<i{size}", order="C").ravel().view(np.uint8)
+    return binary_array(data, size * coefficients.shape[1] * np.arange(len(coefficients) + 1)).cast(pa.binary())
 
 
-def _matrix(coefficients: pa.Array, width: int) -> np.ndarray:
-    return coefficients.flatten().to_numpy().reshape(-1, width)
+def _matrix(packed: pa.Array, width: int) -> np.ndarray:
+    raw = Bytes.of(packed)
+    sizes = np.diff(raw.bounds) // width
+    runs = pairwise(np.flatnonzero(np.diff(sizes, prepend=0, append=0)))
+    parts = [raw.data[raw.bounds[first] : raw.bounds[end]].view(f"<i{sizes[first]}") for first, end in runs]
+    return np.concatenate([np.empty(0, np.int8), *parts]).reshape(-1, width)
 
 
 def _original(coefficients: np.ndarray) -> np.ndarray:
@@ -124,7 +143,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], centroids: Broadcast) -> Iterator
         nearest, _ = nearest_centroids(vectors, centroids.value)
         by_cluster = np.argsort(nearest)
         clusters, firsts, counts = np.unique(nearest[by_cluster], return_index=True, return_counts=True)
-        exact_type = np.int64 if len(vectors) * int(np.abs(vectors).max()) < _LONG_LIMIT else object
+        exact_type = np.int64 if len(vectors) * magnitude(vectors) < _LONG_LIMIT else object
         totals[clusters] += np.column_stack([np.add.reduceat(vectors[by_cluster], firsts, dtype=exact_type), counts])
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells, "sum": pa.array(totals.flat[cells].tolist(), pa.decimal128(38))})

@@ -7,12 +7,12 @@ all coefficients are the distance itself.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
-_FIRST_BAND = 8
-_MAX_DIFFERENCES = 1 << 20
+_BAND = 8
+_BLOCK_CELLS = 1 << 16
+# Picking out one surviving pair costs about as much as this many pairs do in a matrix product.
+_PAIR_COST = 6
 
 
 def walsh_transform(rows: np.ndarray) -> np.ndarray:
@@ -29,29 +29,41 @@ def walsh_transform(rows: np.ndarray) -> np.ndarray:
 def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From coefficients on both sides: each vector's nearest centroid, the first of equals, and its squared distance.
 
-    Where 64 bits could overflow, the sums are taken in Python's unbounded integers instead.
+    Sums are taken in the fastest type that holds them exactly: doubles, 64-bit integers or Python's unbounded ones.
     """
     width = vectors.shape[1]
-    if width * (int(np.abs(vectors).max()) + int(np.abs(centroids).max())) ** 2 >= 2**63:
-        vectors, centroids = vectors.astype(object), centroids.astype(object)
-    step = max(1, _MAX_DIFFERENCES // centroids.size)
-    found = (_search(vectors[first : first + step], centroids) for first in range(0, len(vectors), step))
-    nearest, distances = map(np.concatenate, zip(*found))
-    return nearest, distances // width
+    largest_sum = width * (magnitude(vectors) + magnitude(centroids)) ** 2
+    whole_type = np.int64 if largest_sum < 2**63 else object
+    exact_type = np.float64 if largest_sum < 2**53 else whole_type
+    centroids, step = centroids.astype(exact_type), max(1, _BLOCK_CELLS // max(centroids.shape))
+    blocks = (vectors[first : first + step].astype(exact_type) for first in range(0, len(vectors), step))
+    nearest, distances = map(np.concatenate, zip(*(_search(block, centroids) for block in blocks)))
+    return nearest, distances.astype(whole_type) // width
+
+
+def magnitude(values: np.ndarray) -> int:
+    """The largest absolute value, or 0 if there is none."""
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
 
 
 def _search(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sums = _squared_norms(vectors[:, None, :_FIRST_BAND] - centroids[:, :_FIRST_BAND])
+    sums = _all_squared_differences(vectors[:, :_BAND], centroids[:, :_BAND])
     # The centroid that leads after the coarsest band is measured in full, and sets the distance to beat.
-    to_beat = _squared_norms(vectors - centroids[sums.argmin(axis=1)])
-    rows, rivals = np.nonzero(sums <= to_beat[:, None])
-    for first, end in pairwise(range(_FIRST_BAND, vectors.shape[1] + 1, _FIRST_BAND)):
-        sums[rows, rivals] += _squared_norms(vectors[rows, first:end] - centroids[rivals, first:end])
-        is_alive = sums[rows, rivals] <= to_beat[rows]
-        rows, rivals = rows[is_alive], rivals[is_alive]
+    to_beat = _squared_norms(vectors - centroids[sums.argmin(axis=1)])[:, None]
+    for band in (slice(first, first + _BAND) for first in range(_BAND, vectors.shape[1], _BAND)):
+        is_alive = sums <= to_beat
+        if _PAIR_COST * np.count_nonzero(is_alive) > sums.size:
+            sums += is_alive * _all_squared_differences(vectors[:, band], centroids[:, band])
+        else:
+            rows, rivals = np.nonzero(is_alive)
+            sums[rows, rivals] += _squared_norms(vectors[rows, band] - centroids[rivals, band])
     # An unfinished sum already exceeds a finished one, so the least is a whole distance.
     return sums.argmin(axis=1), sums.min(axis=1)
 
 
-def _squared_norms(differences: np.ndarray) -> np.ndarray:
-    return (differences * differences).sum(axis=-1)
+def _all_squared_differences(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return _squared_norms(vectors)[:, None] + _squared_norms(centroids) - vectors @ (2 * centroids.T)
+
+
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("vd,vd->v", rows, rows)

@@ -3,18 +3,21 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streetmill.errors import StreetmillError
-from streetmill.llm import queries
+from streetmill.llm import clustering, queries
 from streetmill.llm.clustering import cluster_vectors
 from streetmill.llm.walsh import nearest_centroids, walsh_transform
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows, read_table, write_rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
+# On both sides of what doubles, and what 64-bit integers, can sum up exactly.
+REACHES = [1, 100, 2**18, 2**21, 2**24, 2**27, 2**50]
 
 
 def nearest(point, centroids):
@@ -43,7 +46,7 @@ def test_coefficients_run_from_coarse_to_fine_and_transform_back(width):
 
 
 @settings(deadline=None)
-@given(st.sampled_from([1, 4, 16, 64]), st.sampled_from([1, 100, 2**24, 2**50]), st.integers(1, 9), st.integers(0))
+@given(st.sampled_from([1, 4, 16, 64]), st.sampled_from(REACHES), st.integers(1, 9), st.integers(0))
 def test_the_progressive_search_is_exact_with_ties_and_huge_numbers(width, reach, k, seed):
     rng = np.random.default_rng(seed)
     points = rng.integers(-reach, reach + 1, (20, width))
@@ -52,6 +55,25 @@ def test_the_progressive_search_is_exact_with_ties_and_huge_numbers(width, reach
     assert list(found) == [nearest(point, centroids.tolist()) for point in points.tolist()]
 
 
+@pytest.mark.parametrize("reach", REACHES[1:])
+def test_the_search_is_exact_where_most_centroids_drop_out_early(reach):
+    rng = np.random.default_rng(0)
+    centroids = rng.integers(-reach, reach, (40, 64))[[*range(40), 3]]
+    points = centroids + rng.integers(-3, 4, centroids.shape)
+    found = zip(*(part.tolist() for part in nearest_centroids(walsh_transform(points), walsh_transform(centroids))))
+    assert list(found) == [nearest(point, centroids.tolist()) for point in points.tolist()]
+
+
+def test_vectors_stored_with_integers_of_different_sizes_meet_in_one_batch(spark):
+    edges = [127, 128, -128, -129, 32_767, 32_768, 1, 2, -(2**31), 2**31, 5, 2**31 + 9]
+    vectors = {vec_id: [float(edge)] for vec_id, edge in enumerate(edges)}
+    found = cluster_vectors(table(spark, VECTORS, vectors.items()), 3, dimension=1, scale=1)
+    assert_same_rows(found.members, by_hand(vectors, 3, scale=1)[0])
+    packed = pa.concat_arrays([clustering._packed(np.array([[edge, 0]])) for edge in edges])
+    assert {len(row) for row in packed.to_pylist()} == {2, 4, 8, 16}
+    assert clustering._matrix(packed[1:], 2).tolist() == [[edge, 0] for edge in edges[1:]]
+
+
 def test_odd_rows_ties_and_empty_clusters(spark):
     rng = random.Random(0)
     usable = {vec_id: [rng.choice([-1.5, -0.0, 0.3]) for _ in range(3)] for vec_id in range(-5, 15)}
