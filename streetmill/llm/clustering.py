@@ -39,6 +39,11 @@ class Clustering(NamedTuple):
     members: DataFrame
     clusters: DataFrame
 
+    def inertia(self) -> int | None:
+        """The summed distances of all clusters, or None if they go beyond 64 bits."""
+        total, unknown = self.clusters.selectExpr("sum(inertia::decimal(19))", "count_if(inertia IS NULL)").first()
+        return None if unknown or (total or 0) >= _LONG_LIMIT else int(total or 0)
+
 
 def cluster_vectors(
     vectors: DataFrame, k: int = 8, *, dimension: int = 64, scale: float = 1_024, rounds: int = 10, seed: int = 3

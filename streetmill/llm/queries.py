@@ -133,14 +133,13 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of eight centroids for each embedding after ten rounds of k-means, and how tight the clusters are."""
-    members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
-    inertia = clusters.agg(F.try_sum("inertia")).first()[0]
-    return members.join(broadcast_if_small(clusters), "cluster").select(
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.members.join(broadcast_if_small(found.clusters), "cluster").select(
         "vec_id",
         "cluster",
         "distance",
         F.col("inertia").alias("cluster_inertia"),
-        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.lit(found.inertia()).cast("bigint").alias("inertia"),
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
     )
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from streetmill.errors import StreetmillError
 from streetmill.llm import clustering, queries
-from streetmill.llm.clustering import cluster_vectors
+from streetmill.llm.clustering import Clustering, cluster_vectors
 from streetmill.llm.walsh import nearest_centroids, walsh_transform
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows, read_table, write_rows
@@ -74,6 +74,13 @@ def test_vectors_stored_with_integers_of_different_sizes_meet_in_one_batch(spark
     assert clustering._matrix(packed[1:], 2).tolist() == [[edge, 0] for edge in edges[1:]]
 
 
+def test_the_inertia_of_all_clusters_is_unknown_if_that_of_one_is(spark):
+    def inertia(*own):
+        return Clustering(None, table(spark, "inertia bigint", [(value,) for value in own])).inertia()
+
+    assert [inertia(3, 4), inertia(), inertia(3, None), inertia(2**62, 2**62)] == [7, 0, None, None]
+
+
 def test_odd_rows_ties_and_empty_clusters(spark):
     rng = random.Random(0)
     usable = {vec_id: [rng.choice([-1.5, -0.0, 0.3]) for _ in range(3)] for vec_id in range(-5, 15)}
