@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetmill.errors import PatchError
 from streetmill.jobs.update import after_edits
 from streetmill.model import MAP_TABLES, NODES, NODES_TAGS, MapTables, Table
-from streetmill.operators.differences import bag_difference, patched
+from streetmill.operators.differences import bag_difference, patched, table_digest
 from streetmill.operators.shaping import stack
 from streetmill.sources.files import concurrently
 from streetmill.sources.scratch import output_path
@@ -19,26 +19,41 @@ from streetmill.sources.tables import Tables
 
 
 def write_patch(old: MapTables, new: MapTables, output: str, tables: Sequence[Table] = MAP_TABLES) -> MapTables:
-    """Publish, per table, the rows that the snapshots hold unequally often, with ``num_old`` and ``num_new``."""
+    """Publish, per table, the rows that the snapshots hold unequally often, with ``num_old`` and ``num_new``.
+
+    The patch also notes a digest of each old table, by which ``apply_patch`` knows it again.
+    """
     spark, names = old[tables[0].name].sparkSession, [table.name for table in tables]
 
     def compare(table: Table) -> DataFrame:
         return bag_difference(*(snapshot[table.name].select(*table.columns) for snapshot in (old, new)))
 
-    patch = TableStore(spark, output).commit(dict(zip(names, concurrently(spark, compare, tables))), compared=names)
+    differences = dict(zip(names, concurrently(spark, compare, tables)))
+    patch = TableStore(spark, output).commit(differences, compared=names, made_from=_digests(old, tables))
     return {name: patch.read(name) for name in names}
 
 
 def apply_patch(old: MapTables, patch: str, output: str) -> TableStore:
-    """Publish the tables that a patch covers as they were in its new snapshot. The old one must be the patch's own."""
+    """Publish the tables that a patch covers as they were in its new snapshot.
+
+    Raises, and publishes nothing, if ``old`` differs from the patch's old snapshot, even in a row that is not patched.
+    """
     spark = old["nodes"].sparkSession
     differences = TableStore(spark, patch)
     if not (tables := [table for table in MAP_TABLES if table.name in differences.notes.get("compared", ())]):
         raise PatchError(f"no patch has been published under {patch}")
+    found = _digests(old, tables)
+    if others := [name for name, digest in differences.notes.get("made_from", {}).items() if digest != found[name]]:
+        raise PatchError(f"the rows of {', '.join(others)} are not those that the patch expects")
     stored = {table.name: old[table.name].select(*table.columns) for table in tables}
     return TableStore(spark, output).commit({name: patched(stored[name], differences.read(name)) for name in stored})
 
 
+def _digests(snapshot: MapTables, tables: Sequence[Table]) -> dict[str, list[int]]:
+    stored = {table.name: snapshot[table.name].select(*table.columns) for table in tables}
+    return dict(zip(stored, concurrently(stored[tables[0].name].sparkSession, table_digest, stored.values())))
+
+
 def diff_map_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nodes and their tags as the feed leaves them, and list every row in which they differ from before.
 
@@ -49,3 +64,15 @@ def diff_map_snapshots(spark: SparkSession, data_dir: str, output: str | None =
     patch = write_patch(old, Tables(spark, f"{output}/snapshot"), f"{output}/patch", [NODES, NODES_TAGS])
     change = F.when(F.col("num_new") > F.col("num_old"), "added").otherwise("removed").alias("change")
     return stack(patch).select("table_name", change, *NODES.columns | NODES_TAGS.columns, "num_old", "num_new")
+
+
+def apply_map_patch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring a mirror of the nodes and their tags up to date from a patch alone, and list the rows it then holds.
+
+    ``output`` gets the subfolders of ``diff_map_snapshots``, and the ``mirror``.
+    """
+    output = output_path(spark, output, "mirror")
+    diff_map_snapshots(spark, data_dir, output)
+    mirror = apply_patch(Tables(spark, data_dir), f"{output}/patch", f"{output}/mirror")
+    rows = stack({table.name: mirror.read(table.name) for table in (NODES, NODES_TAGS)})
+    return rows.select("table_name", *NODES.columns | NODES_TAGS.columns)

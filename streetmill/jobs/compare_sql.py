@@ -19,3 +19,7 @@ FROM (
     UNION ALL BY NAME {_difference("nodes_tags", update_sql.UPSERT_NODE_TAGS, "edit_id")}
 )
 WHERE num_old != num_new"""
+
+APPLY_MAP_PATCH = f"""
+SELECT 'nodes' AS table_name, * EXCLUDE (outcome) FROM ({update_sql.UPSERT_NODE_EDITS})
+UNION ALL BY NAME SELECT 'nodes_tags' AS table_name, * EXCLUDE (edit_id) FROM ({update_sql.UPSERT_NODE_TAGS})"""

@@ -61,7 +61,7 @@ def rows_of_differing_ranges(both: DataFrame, key: str, sign: str) -> DataFrame:
 
 
 def patched(old: DataFrame, difference: DataFrame, key: str = "id") -> DataFrame:
-    """The new table, from the old one and their ``bag_difference``. Raises if that was taken from another table."""
+    """The new table, from the old one and their ``bag_difference``. Raises if a row that it lists does not fit."""
     columns, name = list(map(quoted, old.columns)), unused_name("touched", old)
     touched, count = materialize_counted(difference.select(_place(key).alias(name)).distinct())
     touched, is_touched = broadcast_if_few(touched, count), _place(key) == F.col(name)
@@ -79,14 +79,24 @@ def patched(old: DataFrame, difference: DataFrame, key: str = "id") -> DataFrame
     return old.join(touched, is_touched, "left_anti").union(copies.select(columns))
 
 
+def table_digest(rows: DataFrame) -> list[int]:
+    """A few numbers that stand for a table's rows and how often each occurs, whatever their order and partitions."""
+    sums = (F.sum(hashed.cast("decimal(19)")) for hashed in _row_hashes(rows.columns))
+    return [int(total or 0) for total in rows.agg(F.count("*"), *sums).first()]
+
+
 def _place(key: str) -> Column:
     return F.coalesce(F.col(key).cast("bigint"), F.lit(0))
 
 
+def _row_hashes(columns: list[str]) -> list[Column]:
+    values = [F.col(quoted(column)) for column in columns]
+    # The hash skips nulls, and would not see a value move to the column beside it.
+    return [F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values)) for seed in range(2)]
+
+
 def _cancels_out(both: DataFrame, sign: str) -> Column:
     """Whether a group's signed digest is zero. A sum that overflows counts as a difference."""
-    values = [F.col(quoted(column)) for column in both.columns if column != sign]
-    # The hash skips nulls, and would not see a value move to the column beside it.
-    hashes = [F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values)) for seed in range(2)]
+    hashes = _row_hashes([column for column in both.columns if column != sign])
     halves = [F.shiftright(half, 32) for whole in hashes for half in (whole, F.shiftleft(whole, 32))]
     return F.least(*(F.try_sum(F.col(sign) * half).eqNullSafe(0) for half in halves))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from streetmill.cli import main
 from streetmill.errors import PatchError
-from streetmill.jobs.compare import apply_patch, diff_map_snapshots
+from streetmill.jobs.compare import apply_patch, diff_map_snapshots, write_patch
+from streetmill.model import NODES
 from streetmill.operators import differences
-from streetmill.operators.differences import bag_difference, patched, rows_of_differing_ranges
+from streetmill.operators.differences import bag_difference, patched, rows_of_differing_ranges, table_digest
 from streetmill.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 COLUMNS = "id bigint, sign string, range string"
 
@@ -52,3 +53,25 @@ def test_a_published_patch_rebuilds_the_new_snapshot_from_the_old_one_only(spark
         apply_patch(Tables(spark, rebuilt), patch, str(tmp_path / "twice"))
     assert main(["diff", snapshot, rebuilt, patch, "--tables", "nodes", "nodes_tags"]) == 0
     assert Tables(spark, patch)["nodes"].count() == Tables(spark, patch)["nodes_tags"].count() == 0
+
+
+def test_a_digest_sees_copies_and_nulls_but_not_order(spark):
+    def digest(*rows):
+        return tuple(table_digest(spark.createDataFrame(list(rows), COLUMNS)))
+
+    a, b = (1, "x", None), (None, "", "y")
+    assert digest(a, b, b) == digest(b, a, b) and digest() == (0, 0, 0)
+    assert len({digest(a, b, b), digest(a, a, b), digest((1, None, "x"), b, b)}) == 3
+
+
+def test_a_mirror_that_has_drifted_beside_the_patched_rows_is_refused(spark, tmp_path):
+    def snapshot(name, *nodes):
+        return Tables(spark, write_tables(tmp_path / name, nodes=nodes))
+
+    patch, mirror = str(tmp_path / "patch"), tmp_path / "mirror"
+    write_patch(snapshot("old", (1, 1.0), (2, 2.0)), snapshot("new", (1, 1.5), (2, 2.0)), patch, [NODES])
+    with pytest.raises(PatchError, match="the rows of nodes"):
+        apply_patch(snapshot("drifted", (1, 1.0), (2, 2.5)), patch, str(mirror))
+    assert not mirror.exists()
+    rebuilt = apply_patch(snapshot("reordered", (2, 2.0), (1, 1.0)), patch, str(mirror))
+    assert_same_rows(rebuilt.read("nodes").select("id", "lat"), [(1, 1.5), (2, 2.0)])
