@@ -28,6 +28,7 @@ from streetmill.operators.shaping import stack
 from streetmill.plans.audits import audit_elements, preview_replacement
 from streetmill.plans.report import full_report
 from streetmill.sources.change_files import write_change_files
+from streetmill.sources.positions import BOUNDS
 from streetmill.sources.scratch import output_path
 from streetmill.sources.store import publish_table
 from streetmill.sources.tables import Tables, default_name_fixes
@@ -107,8 +108,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Index stored tables by id, for the command fetch."""
-    write_index(Tables(spark, options.source), options.output)
+    """Index stored tables, for the commands fetch and area."""
+    write_index(Tables(spark, options.source), options.output, positions=options.positions)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,6 +118,13 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _saved(found, options, "elements").orderBy("kind", "id")
 
 
+def _area(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Look up the nodes in some boxes, the ways that use them, and the rest of those ways' nodes."""
+    boxes = spark.createDataFrame([(0, *box) for box in options.box], ["area_id", *BOUNDS])
+    found = ElementIndex(spark, options.source).fetch_areas(boxes).drop("area_id")
+    return _saved(found, options, "elements").orderBy("kind", "id")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the fifteen standard questions about stored tables."""
     tables = Tables(spark, options.source)
@@ -225,7 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--legacy", action="store_true", help="stop only at bad node and way ids, as old loads do")
     load.add_argument("--buckets", type=int, nargs="?", const=0, help="store in buckets, so that joins need no shuffle")
-    command(_index, writes=True, cleans=False)
+    index = command(_index, writes=True, cleans=False)
+    index.add_argument("--positions", action="store_true", help="also index the nodes by where they lie")
+    area = command(_area, writes=False, cleans=False)
+    area.add_argument("--box", type=float, nargs=4, action="append", required=True, metavar=BOUNDS, help="may repeat")
     fetch = command(_fetch, writes=False, cleans=False)
     for flag in ("--nodes", "--ways"):
         fetch.add_argument(flag, type=int, nargs="+", default=(), metavar="ID")

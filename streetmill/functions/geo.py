@@ -68,6 +68,16 @@ def grid_index(coordinate: str, degrees: float) -> Column:
 
 def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     """A position's place on a Z-shaped curve; sorting by it keeps nearby points together."""
+    return interleaved(z_step(lat), z_step(lon))
+
+
+def z_step(coordinate: str) -> str:
+    """The row or column of the grid that ``z_order`` runs through, as SQL."""
+    return f"floor(({coordinate} + 180) * {2**21})"
+
+
+def interleaved(row: str, column: str) -> Column:
+    """The bits of a row and a column in turn, which is the cell's place on the curve."""
     # Reading binary digits in base four puts a zero bit between each two of them.
-    north, east = (f"bigint(conv(bin(floor(({axis} + 180) * {2**21})), 4, 10))" for axis in (lat, lon))
+    north, east = (f"bigint(conv(bin({step}), 4, 10))" for step in (row, column))
     return F.expr(f"2 * {north} + {east}")

@@ -1,7 +1,8 @@
 """Looking up whole elements by id, as a primary key would, without reading the rest of the map.
 
 The index keeps all rows about an element side by side: its attributes, its tags, a way's members and the ways that
-use a node. So one small read per id answers, and an element is put together without any join.
+use a node. So one small read per id answers, and an element is put together without any join. A second order of
+the nodes, by position, leads from boxes on the map to ids.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from streetmill.errors import StreetmillError
 from streetmill.functions.cleaning import raw_key
 from streetmill.model import NODES, STORED_KINDS, MapTables
 from streetmill.operators.shaping import union_by_name
+from streetmill.operators.skew import salted_join
 from streetmill.sources.files import concurrently
 from streetmill.sources.lookup import Lookup
+from streetmill.sources.positions import by_position, nodes_in_boxes
 from streetmill.sources.scratch import materialize, output_path
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import latest_version, new_version
@@ -25,12 +28,16 @@ from streetmill.sources.versions import latest_version, new_version
 # Either a table with the column ``id``, or the numbers themselves.
 Ids = DataFrame | Iterable[int]
 
+_POSITIONS = "positions"
 
-def write_index(tables: MapTables, output: str) -> ElementIndex:
-    """Publish the five tables as an index by id, in place of any earlier one."""
-    spark = tables["nodes"].sparkSession
+
+def write_index(tables: MapTables, output: str, *, positions: bool = False) -> ElementIndex:
+    """Publish the five tables as an index by id, and if asked by the nodes' positions, in place of any earlier one."""
+    spark, orders = tables["nodes"].sparkSession, {kind: _facts(tables, kind) for kind in STORED_KINDS}
+    if positions:
+        orders[_POSITIONS] = by_position(tables["nodes"])
     with new_version(spark, output) as version:
-        concurrently(spark, lambda kind: Lookup.write(_facts(tables, kind), version, kind), STORED_KINDS)
+        concurrently(spark, lambda name: Lookup.write(orders[name], version, name), orders)
     return ElementIndex(spark, output)
 
 
@@ -39,9 +46,9 @@ class ElementIndex:
 
     def __init__(self, spark: SparkSession, root: str):
         version = latest_version(spark, root)
-        if not version or set(version.notes.get("lookups", ())) != set(STORED_KINDS):
+        if not version or not set(version.notes.get("lookups", ())) >= set(STORED_KINDS):
             raise StreetmillError(f"no index has been published under {root}")
-        self._spark, self._lookups = spark, {kind: Lookup.of(spark, version, kind) for kind in STORED_KINDS}
+        self._spark, self._lookups = spark, {name: Lookup.of(spark, version, name) for name in version.notes["lookups"]}
 
     def fetch(self, node_ids: Ids = (), way_ids: Ids = (), *, with_their_ways: bool = False) -> DataFrame:
         """One row per requested ``kind`` and ``id``, and if asked for each way that uses one of the nodes.
@@ -56,6 +63,25 @@ class ElementIndex:
             way_ids = way_ids.union(nodes.select(F.explode("way_ids")))
         return nodes.union(self._elements("way", way_ids))
 
+    def fetch_areas(self, boxes: DataFrame) -> DataFrame:
+        """All that is needed to draw or edit each ``area_id``, as the rows of ``fetch`` with a ``reason``.
+
+        That is ``inside`` for a node in one of the area's boxes (see ``positions.nodes_in_boxes``), ``uses_node`` for
+        a way that lists such a node, and ``completes_way`` for that way's other nodes. Areas may overlap.
+        """
+        if _POSITIONS not in self._lookups:
+            raise StreetmillError("this index was written without positions")
+        inside = materialize(self._in_areas("node", nodes_in_boxes(self._lookups[_POSITIONS], boxes), "inside"))
+        ways = materialize(self._in_areas("way", _listed(inside, "way_ids").distinct(), "uses_node"))
+        outside = _listed(ways, "node_ids").subtract(inside.select("area_id", "id"))
+        return inside.union(ways).union(self._in_areas("node", outside, "completes_way"))
+
+    def _in_areas(self, kind: str, members: DataFrame, reason: str) -> DataFrame:
+        members = materialize(members)
+        elements = self._elements(kind, self._as_table(members))
+        joined = salted_join(members, elements, ["id"])
+        return joined.select("area_id", F.lit(reason).alias("reason"), *elements.columns)
+
     def _as_table(self, ids: Ids) -> DataFrame:
         if not isinstance(ids, DataFrame):
             ids = self._spark.createDataFrame(pa.table({"id": pa.array(list(ids), pa.int64())}))
@@ -75,6 +101,10 @@ class ElementIndex:
         return gathered.select(F.lit(kind).alias("kind"), "id", found.alias("found"), "element.*", *lists, "way_ids")
 
 
+def _listed(elements: DataFrame, ids: str) -> DataFrame:
+    return elements.select("area_id", F.explode(ids).alias("id"))
+
+
 def _facts(tables: MapTables, kind: str) -> DataFrame:
     """Rows of an ``id`` and just one of ``element``, ``tag``, ``member`` and ``way_id``."""
     elements, members = tables[f"{kind}s"], tables["ways_nodes"]
@@ -99,3 +129,10 @@ def fetch_elements_by_id(spark: SparkSession, data_dir: str, output: str | None
     tables = Tables(spark, data_dir)
     index = write_index(tables, output_path(spark, output, "index"))
     return index.fetch(tables["node_edits"], with_their_ways=True)
+
+
+def fetch_map_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the stored map by position too, and fetch each calendar region with all its ways complete."""
+    tables = Tables(spark, data_dir)
+    index = write_index(tables, output_path(spark, output, "index"), positions=True)
+    return index.fetch_areas(tables["calendar_regions"].withColumnRenamed("region_id", "area_id"))

@@ -1,12 +1,11 @@
-"""The edited nodes and their ways as DuckDB SQL, straight from the stored tables."""
+"""Whole elements by id and by area as DuckDB SQL, straight from the stored tables."""
 
-from streetmill.plans.common_sql import TAGS
+from streetmill.plans.common_sql import LOCATED_NODES, TAGS
 
-FETCH_ELEMENTS_BY_ID = f"""
-WITH requested AS (
-    SELECT 'node' AS kind, id FROM node_edits
-    UNION SELECT 'way', id FROM ways_nodes WHERE node_id IN (SELECT id FROM node_edits)
-), elements AS (
+
+def _whole_elements(requested: str) -> str:
+    return f"""
+WITH requested AS ({requested}), elements AS (
     SELECT 'node' AS kind, * REPLACE (version_no::VARCHAR AS version_no) FROM nodes
     UNION ALL BY NAME SELECT 'way' AS kind, * FROM ways
 ), tag_lists AS (
@@ -23,3 +22,25 @@ SELECT kind, id, elements.id IS NOT NULL AS found, lat, lon, user_name, uid, ver
        coalesce(way_ids, []) AS way_ids
 FROM requested LEFT JOIN elements USING (kind, id) LEFT JOIN tag_lists USING (kind, id)
     LEFT JOIN node_lists USING (kind, id) LEFT JOIN way_lists USING (kind, id)"""
+
+
+FETCH_ELEMENTS_BY_ID = _whole_elements("""
+    SELECT 'node' AS kind, id FROM node_edits
+    UNION SELECT 'way', id FROM ways_nodes WHERE node_id IN (SELECT id FROM node_edits)""")
+
+FETCH_MAP_AREAS = f"""
+WITH inside AS (
+    SELECT region_id AS area_id, id FROM calendar_regions
+    JOIN {LOCATED_NODES} ON min_lat <= lat AND lat < max_lat AND min_lon <= lon AND lon < max_lon
+), touching AS (
+    SELECT DISTINCT area_id, m.id FROM inside JOIN ways_nodes m ON m.node_id = inside.id
+), outside AS (
+    SELECT area_id, node_id AS id FROM touching JOIN ways_nodes USING (id) SEMI JOIN ways USING (id)
+    EXCEPT SELECT * FROM inside
+), listed AS (
+    SELECT *, 'node' AS kind, 'inside' AS reason FROM inside
+    UNION ALL SELECT *, 'way', 'uses_node' FROM touching
+    UNION ALL SELECT *, 'node', 'completes_way' FROM outside
+)
+SELECT area_id, reason, whole.*
+FROM listed JOIN ({_whole_elements("SELECT DISTINCT kind, id FROM listed")}) whole USING (kind, id)"""

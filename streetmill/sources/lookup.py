@@ -68,7 +68,15 @@ class Lookup:
 
     def rows_for(self, ids: DataFrame) -> DataFrame:
         """The rows whose ``id`` a table lists. Any number of ids may be asked for; fewer only read less."""
-        firsts, lasts, count = _spans_of(ids)
+        firsts, lasts, count = _spans_of(ids.selectExpr("id AS first", "id AS last"))
+        return rows_for_keys(self._scan(firsts, lasts), ids.select("id"), count)
+
+    def rows_around(self, ranges: DataFrame) -> DataFrame:
+        """The rows with an id from ``first`` to ``last`` of any range, each once, and perhaps some between ranges."""
+        firsts, lasts, _ = _spans_of(ranges)
+        return self._scan(firsts, lasts)
+
+    def _scan(self, firsts: np.ndarray, lasts: np.ndarray) -> DataFrame:
         names, file_firsts, file_lasts, row_counts = (column.to_numpy() for column in self._fences.columns)
         is_touched = np.searchsorted(lasts, file_firsts) < np.searchsorted(firsts, file_lasts, side="right")
         # More ranges than a fraction of the row groups could not spare many of them.
@@ -80,7 +88,7 @@ class Lookup:
             own = names[is_touched & (file_firsts <= some[-1][1]) & (file_lasts >= some[0][0])]
             if len(own):
                 scans.append(reader.parquet(*(f"{self.folder}/rows/{name}" for name in own)).where(_in_any(some)))
-        return rows_for_keys(reduce(DataFrame.union, scans), ids.select("id"), count)
+        return reduce(DataFrame.union, scans)
 
     @cached_property
     def _fences(self) -> pa.Table:
@@ -88,15 +96,17 @@ class Lookup:
         return self.spark.read.schema(_FENCES).parquet(f"{self.folder}/fences").toArrow()
 
 
-def _spans_of(ids: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The first and last id of some ordered spans that hold all ids, one each if they are few, and their number."""
+def _spans_of(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ends of some ordered, disjoint spans that hold all ranges, no more if they are few, and their number."""
     for shift in range(0, 64, 8):
-        grouped = ids.dropna(subset="id").groupBy(F.shiftright("id", shift).alias("span"))
-        spans = grouped.agg(F.min("id"), F.max("id"), F.count("*")).limit(MAX_SPANS + 1).toArrow()
+        grouped = ranges.where("first <= last").groupBy(F.shiftright("first", shift).alias("span"))
+        spans = grouped.agg(F.min("first"), F.max("last"), F.count("*")).limit(MAX_SPANS + 1).toArrow()
         if len(spans) <= MAX_SPANS:
             break
     _, firsts, lasts, counts = (column.to_numpy() for column in spans.sort_by("span").columns)
-    return firsts, lasts, counts.sum()
+    lasts = np.maximum.accumulate(lasts)
+    overlaps = np.flatnonzero(firsts[1:] <= lasts[:-1])
+    return np.delete(firsts, overlaps + 1), np.delete(lasts, overlaps), counts.sum()
 
 
 def _covering(firsts: np.ndarray, lasts: np.ndarray, most: int) -> list[tuple[int, int]]:

@@ -48,7 +48,7 @@ def test_cleaning_neither_shuffles_nor_leaves_the_jvm(plan_of, name):
     [
         *("report_stored_tables", "duplicate_places", "nearest_accessible_cafe", "postcode_area_check"),
         *("build_routing_graph", "check_address_streets", "evaluate_hours_by_region"),
-        *("check_road_crossings", "place_coverage_report", "way_neighbours_at_edit"),
+        *("check_road_crossings", "place_coverage_report", "way_neighbours_at_edit", "fetch_map_areas"),
     ],
 )
 def test_every_join_is_on_equal_keys(plan_of, name):
