@@ -31,7 +31,7 @@ PLANNED_BY_SIZE = """
     upsert_node_tags way_geometries wheelchair_by_amenity write_tables_to_xml
     audit_key_collisions build_routing_graph export_geojson repair_stored_tables stream_amenity_counts
     check_bucketed_keys check_road_crossings diff_map_snapshots fetch_elements_by_id report_bucketed_tables
-    way_neighbours_at_edit
+    way_neighbours_at_edit fetch_map_areas apply_map_patch
 """.split()
 
 # Queries without SQL that still return rows for empty tables.
