@@ -73,11 +73,12 @@ class Comparison:
         rotated, ends = axes.coordinates(embeddings), [0, FIRST_BAND]
         while ends[-1] < rotated.shape[1]:
             ends.append(2 * ends[-1])
-        # Each band of coordinates, with the norm of all that follows it.
+        # Each band of coordinates, with the norm of all that follows it as one more. So a single matrix product gives
+        # both what the band adds to a cosine and the most that the rest could.
         self._bands, remainders = [], np.ones(len(rotated))
         for band in (rotated[:, first:end] for first, end in pairwise(ends)):
             remainders = np.maximum(remainders - np.einsum("vd,vd->v", band, band), 0)
-            self._bands.append((band.astype(np.float32), np.sqrt(remainders).astype(np.float32)))
+            self._bands.append(np.column_stack([band, np.sqrt(remainders)]).astype(np.float32))
         self.multiplications = 0
 
     def all_linked(self) -> bool:
@@ -96,23 +97,24 @@ class Comparison:
 
     def _links_in(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
         """Shrink a block, band by band, to the rows and columns that still hold a pair that can be linked."""
-        products = np.zeros((len(a), len(b)), np.float32)
-        if a[0] == b[0]:
-            products[a[:, None] >= b] = -np.inf
-        for band, remainders in self._bands:
-            self.multiplications += products.size * band.shape[1]
-            products += band[a] @ band[b].T
-            is_hopeful = products + np.outer(remainders[a], remainders[b]) >= self._threshold - SLACK
-            rows, columns = is_hopeful.any(axis=1), is_hopeful.any(axis=0)
+        products = np.where(a[:, None] < b, np.float32(0), -np.inf) if a[0] == b[0] else None
+        for band in self._bands:
+            self.multiplications += len(a) * len(b) * (band.shape[1] - 1)
+            bounds = band[a] @ band[b].T
+            if products is not None:
+                bounds += products
+            rows = bounds.max(axis=1) >= self._threshold - SLACK
             if not rows.any():
                 return None
+            columns = bounds.max(axis=0) >= self._threshold - SLACK
             if not (rows.all() and columns.all()):
-                a, b, products = a[rows], b[columns], products[rows][:, columns]
+                a, b, bounds = a[rows], b[columns], bounds[rows][:, columns]
+            residuals = np.outer(band[a, -1], band[b, -1])
+            products = np.subtract(bounds, residuals, out=bounds)
 
         # Whatever is too close to call is decided on the original vectors, in double precision.
-        leeway = np.outer(remainders[a], remainders[b]) + SLACK
         is_linked = products >= self._threshold
-        in_a, in_b = np.nonzero(np.abs(products - self._threshold) <= leeway)
+        in_a, in_b = np.nonzero(np.abs(products - self._threshold) <= residuals + SLACK)
         for some in (slice(first, first + BLOCK_ROWS) for first in range(0, len(in_a), BLOCK_ROWS)):
             cosines = self._vectors[a[in_a[some]]].paired_cosines(self._vectors[b[in_b[some]]])
             is_linked[in_a[some], in_b[some]] = cosines >= self._threshold

@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from streetmill.llm import principal_axes, queries, queries_sql
 from streetmill.llm.embedding_dedup import remove_similar_vectors, similar_vector_groups, tiles_within_reach
@@ -67,6 +69,19 @@ def test_the_threshold_is_met_in_double_precision():
     assert [(a[row], b[column]) for row, column in np.argwhere(is_linked)] == [(0, 1)]
 
 
+@settings(deadline=None)
+@given(st.integers(2, 90), st.sampled_from([16, 40, 64]), st.sampled_from([-0.5, 0.6, 0.98]), st.integers(0))
+def test_no_bound_loses_a_link_even_with_fewer_axes_than_components(length, axis_count, threshold, seed):
+    rng = np.random.default_rng(seed)
+    points = rng.normal(size=(6, length))[rng.integers(0, 6, 50)] + 0.14 * rng.normal(size=(50, length))
+    axes = PrincipalAxes(np.linalg.qr(rng.normal(size=(axis_count, axis_count))).Q)
+    comparison, tiles = Comparison(pa.array(points.tolist()), axes, threshold), (range(20), range(20, 50))
+    blocks = [block for a, b in [(0, 0), (0, 1), (1, 1)] for block in comparison.links(tiles[a], tiles[b])]
+    found = sorted([a[row], b[column]] for a, b, is_linked in blocks for row, column in np.argwhere(is_linked))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert found == np.argwhere(np.triu(units @ units.T >= threshold, 1)).tolist()
+
+
 def test_no_vectors(spark):
     assert similar_vector_groups(table(spark, VECTORS, [])).collect() == []
 
