@@ -72,8 +72,8 @@ class ElementIndex:
         if _POSITIONS not in self._lookups:
             raise StreetmillError("this index was written without positions")
         inside = materialize(self._in_areas("node", nodes_in_boxes(self._lookups[_POSITIONS], boxes), "inside"))
-        ways = materialize(self._in_areas("way", _listed(inside, "way_ids").distinct(), "uses_node"))
-        outside = _listed(ways, "node_ids").subtract(inside.select("area_id", "id"))
+        ways = materialize(self._in_areas("way", _listed(inside, "way_ids"), "uses_node"))
+        outside = _listed(ways, "node_ids").join(inside, ["area_id", "id"], "left_anti")
         return inside.union(ways).union(self._in_areas("node", outside, "completes_way"))
 
     def _in_areas(self, kind: str, members: DataFrame, reason: str) -> DataFrame:
@@ -102,7 +102,7 @@ class ElementIndex:
 
 
 def _listed(elements: DataFrame, ids: str) -> DataFrame:
-    return elements.select("area_id", F.explode(ids).alias("id"))
+    return elements.select("area_id", F.explode(ids).alias("id")).distinct()
 
 
 def _facts(tables: MapTables, kind: str) -> DataFrame:
