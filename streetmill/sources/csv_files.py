@@ -66,4 +66,6 @@ def _in_bounded_files(spark: SparkSession, location: str, most_bytes: int) -> li
     if input_bytes(listed) <= most_bytes:
         return [location]
     sizes = {literal_path(file.path): file.length for file in listed.collect()}
-    return [split_on_records(spark, path, most_bytes) if size > most_bytes else path for path, size in sizes.items()]
+    huge = [path for path, size in sizes.items() if size > most_bytes]
+    parts = dict(zip(huge, concurrently(spark, lambda path: split_on_records(spark, path, most_bytes), huge)))
+    return [parts.get(path, path) for path in sizes]

@@ -142,6 +142,16 @@ def test_lines_that_end_in_a_carriage_return_are_read_by_many_tasks(spark, tmp_p
     assert len(rows.inputFiles()) > 3
 
 
+def test_several_huge_files_are_each_cut_and_a_small_one_is_read_in_place(spark, tmp_path):
+    tags = [(str(id), '5" pipe', "one\ntwo", "regular") for id in range(301)]
+    for start in range(0, len(tags), 100):
+        records = (f'{id},{key},"{value}",{kind}' for id, key, value, kind in tags[start : start + 100])
+        (tmp_path / f"from{start}.csv").write_text("\n".join(["id,key,value,type", *records]))
+    rows = read_csv_table(spark, str(tmp_path), NODES_TAGS, max_task_bytes=1_000)
+    assert_same_rows(rows, tags)
+    assert [file.rsplit("/")[-1] for file in rows.inputFiles() if file.endswith(".csv")] == ["from300.csv"]
+
+
 def test_a_bare_line_feed_in_an_unquoted_field_is_no_place_to_cut(spark, tmp_path):
     tags = [(str(id), "note", "one\ntwo\nthree", "regular") for id in range(200)]
     (tmp_path / "tags.csv").write_bytes("\r\n".join(["id,key,value,type", *map(",".join, tags)]).encode())
