@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ EARTH_RADIUS_M = 6_371_000.0
 # Map coordinates carry seven decimals.
 STEPS_PER_DEGREE = 10_000_000
 
+# Reading binary digits in base four puts a zero bit between each two of them.
+_SPREAD_BYTES = ", ".join(f"{int(bin(byte)[2:], 4)}L" for byte in range(256))
+
 
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether both coordinates are present and in range."""
@@ -78,6 +82,11 @@ def z_step(coordinate: str) -> str:
 
 def interleaved(row: str, column: str) -> Column:
     """The bits of a row and a column in turn, which is the cell's place on the curve."""
-    # Reading binary digits in base four puts a zero bit between each two of them.
-    north, east = (f"bigint(conv(bin({step}), 4, 10))" for step in (row, column))
-    return F.expr(f"2 * {north} + {east}")
+    return F.shiftleft(_spread_bits(row), 1).bitwiseOR(_spread_bits(column))
+
+
+def _spread_bits(number: str) -> Column:
+    """A number of up to 32 bits with a zero bit between each two of them, looked up byte by byte."""
+    table = F.expr(f"array({_SPREAD_BYTES})")
+    spread = {at: F.get(table, F.expr(f"int(shiftright({number}, {at}) & 255)")) for at in range(0, 32, 8)}
+    return reduce(lambda low, high: low.bitwiseOR(high), (F.shiftleft(bits, 2 * at) for at, bits in spread.items()))

@@ -1,8 +1,8 @@
 """Looking up whole elements by id, as a primary key would, without reading the rest of the map.
 
-The index keeps all rows about an element side by side: its attributes, its tags, a way's members and the ways that
-use a node. So one small read per id answers, and an element is put together without any join. A second order of
-the nodes, by position, leads from boxes on the map to ids.
+The index keeps three narrow tables for each kind of element, all sorted by id: the attributes, the tags, and the links,
+which are a way's members or the ways that use a node. So three small reads per id answer, and following links reads
+nothing else. A second order of the nodes, by position, leads from boxes on the map to ids.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from streetmill.errors import StreetmillError
 from streetmill.functions.cleaning import raw_key
 from streetmill.model import NODES, STORED_KINDS, MapTables
-from streetmill.operators.shaping import union_by_name
+from streetmill.operators.sizing import rows_for_keys
 from streetmill.operators.skew import salted_join
 from streetmill.sources.files import concurrently
-from streetmill.sources.lookup import Lookup
+from streetmill.sources.lookup import Lookup, WantedIds
 from streetmill.sources.positions import by_position, nodes_in_boxes
-from streetmill.sources.scratch import materialize, output_path
+from streetmill.sources.scratch import materialize, materialize_counted, output_path
 from streetmill.sources.tables import Tables
 from streetmill.sources.versions import latest_version, new_version
 
@@ -29,15 +29,19 @@ from streetmill.sources.versions import latest_version, new_version
 Ids = DataFrame | Iterable[int]
 
 _POSITIONS = "positions"
+_PARTS = {kind: [f"{kind}_{part}" for part in ("attributes", "tags", "links")] for kind in STORED_KINDS}
+_ATTRIBUTES = {name: type_ for name, type_ in (NODES.columns | {"version_no": "string"}).items() if name != "id"}
 
 
 def write_index(tables: MapTables, output: str, *, positions: bool = False) -> ElementIndex:
     """Publish the five tables as an index by id, and if asked by the nodes' positions, in place of any earlier one."""
-    spark, orders = tables["nodes"].sparkSession, {kind: _facts(tables, kind) for kind in STORED_KINDS}
+    spark = tables["nodes"].sparkSession
+    orders = {name: rows for kind, names in _PARTS.items() for name, rows in zip(names, _parts(tables, kind))}
     if positions:
         orders[_POSITIONS] = by_position(tables["nodes"])
     with new_version(spark, output) as version:
         concurrently(spark, lambda name: Lookup.write(orders[name], version, name), orders)
+        version.notes["repeating"] = [kind for kind in STORED_KINDS if _repeats_ids(tables[f"{kind}s"])]
     return ElementIndex(spark, output)
 
 
@@ -46,9 +50,10 @@ class ElementIndex:
 
     def __init__(self, spark: SparkSession, root: str):
         version = latest_version(spark, root)
-        if not version or not set(version.notes.get("lookups", ())) >= set(STORED_KINDS):
-            raise StreetmillError(f"no index has been published under {root}")
+        if not version or not set(version.notes.get("lookups", ())) >= set().union(*_PARTS.values()):
+            raise StreetmillError(f"no index has been published under {root}, or only one in an older layout")
         self._spark, self._lookups = spark, {name: Lookup.of(spark, version, name) for name in version.notes["lookups"]}
+        self._repeating = version.notes["repeating"]
 
     def fetch(self, node_ids: Ids = (), way_ids: Ids = (), *, with_their_ways: bool = False) -> DataFrame:
         """One row per requested ``kind`` and ``id``, and if asked for each way that uses one of the nodes.
@@ -57,11 +62,12 @@ class ElementIndex:
         ``node_ids`` in order, repeats included; for any other these are null. ``way_ids`` are the distinct ways that
         list a node, whether or not it is found. Null ids are ignored, and asking twice changes nothing.
         """
-        nodes, way_ids = self._elements("node", self._as_table(node_ids)), self._as_table(way_ids)
+        nodes = self._elements("node", *materialize_counted(self._as_table(node_ids).distinct()))
+        way_ids = self._as_table(way_ids)
         if with_their_ways:
             nodes = materialize(nodes)
             way_ids = way_ids.union(nodes.select(F.explode("way_ids")))
-        return nodes.union(self._elements("way", way_ids))
+        return nodes.union(self._elements("way", *materialize_counted(way_ids.distinct())))
 
     def fetch_areas(self, boxes: DataFrame) -> DataFrame:
         """All that is needed to draw or edit each ``area_id``, as the rows of ``fetch`` with a ``reason``.
@@ -71,57 +77,82 @@ class ElementIndex:
         """
         if _POSITIONS not in self._lookups:
             raise StreetmillError("this index was written without positions")
-        inside = materialize(self._in_areas("node", nodes_in_boxes(self._lookups[_POSITIONS], boxes), "inside"))
-        ways = materialize(self._in_areas("way", _listed(inside, "way_ids"), "uses_node"))
-        outside = _listed(ways, "node_ids").join(inside, ["area_id", "id"], "left_anti")
-        return inside.union(ways).union(self._in_areas("node", outside, "completes_way"))
-
-    def _in_areas(self, kind: str, members: DataFrame, reason: str) -> DataFrame:
-        members = materialize(members)
-        elements = self._elements(kind, self._as_table(members))
-        joined = salted_join(members, elements, ["id"])
-        return joined.select("area_id", F.lit(reason).alias("reason"), *elements.columns)
+        inside, count = materialize_counted(nodes_in_boxes(self._lookups[_POSITIONS], boxes))
+        uses = salted_join(inside, self._lookups["node_links"].rows_to_join(WantedIds(inside, count)), ["id"])
+        touching = uses.groupBy("area_id", F.col("way_id").alias("id")).agg(F.count("area_id").alias("members_inside"))
+        ways = materialize(self._elements("way", *materialize_counted(touching)))
+        # Most ways lie wholly in their area, and only the others can bring more nodes.
+        leaving = ways.where(F.size("node_ids") > F.col("members_inside"))
+        members, member_count = materialize_counted(leaving.selectExpr("area_id", "explode(node_ids) AS id").distinct())
+        outside = materialize(members.join(rows_for_keys(inside, members, member_count), members.columns, "left_anti"))
+        # Nodes are known by their ids alone up to here, so that their whole rows are shuffled once and never stored.
+        nodes = _with_reason(inside, "inside").union(_with_reason(outside, "completes_way"))
+        return self._elements("node", nodes, count).union(_with_reason(ways.drop("members_inside"), "uses_node"))
 
     def _as_table(self, ids: Ids) -> DataFrame:
         if not isinstance(ids, DataFrame):
             ids = self._spark.createDataFrame(pa.table({"id": pa.array(list(ids), pa.int64())}))
         return ids.select(F.col("id").cast("bigint")).dropna()
 
-    def _elements(self, kind: str, ids: DataFrame) -> DataFrame:
-        ids = materialize(ids.distinct())
-        facts = self._lookups[kind].rows_for(ids).unionByName(ids, allowMissingColumns=True)
-        gathered = facts.groupBy("id").agg(
-            F.max("element").alias("element"),
-            F.sort_array(F.collect_list("tag")).alias("tags"),
-            F.sort_array(F.collect_list("member"))["node_id"].alias("node_ids"),
-            F.sort_array(F.collect_set("way_id")).alias("way_ids"),
+    def _elements(self, kind: str, requests: DataFrame, expected: int) -> DataFrame:
+        """For each of about ``expected`` stored rows that has an ``id``, its other columns and the whole element."""
+        requests = requests.where("id IS NOT NULL")
+        wanted = WantedIds(requests, expected)
+        attributes, tags, links = (self._lookups[name] for name in _PARTS[kind])
+        elements = attributes.rows_to_join(wanted).select("id", F.struct(*_ATTRIBUTES).alias("element"))
+        if kind in self._repeating:
+            elements = elements.groupBy("id").agg(F.max("element").alias("element"))
+        if kind == "way":
+            linked = F.sort_array(F.collect_list(F.struct("member_pos", "node_id")))["node_id"]
+        else:
+            linked = F.sort_array(F.collect_set("way_id"))
+        parts = [
+            links.rows_for(wanted).groupBy("id").agg(linked.alias("links")),
+            tags.rows_for(wanted).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("k", "v"))).alias("tags")),
+            elements,
+        ]
+        whole = requests
+        for part in parts:
+            whole = salted_join(whole, part, ["id"], "left", sized_by=requests)
+        found, no_ids = F.col("element").isNotNull(), F.array().cast("array<bigint>")
+        linked_ids = F.coalesce("links", no_ids)
+        return whole.select(
+            *requests.drop("id").columns,
+            F.lit(kind).alias("kind"),
+            "id",
+            found.alias("found"),
+            "element.*",
+            F.when(found, F.coalesce("tags", F.array())).alias("tags"),
+            F.when(found, linked_ids if kind == "way" else no_ids).alias("node_ids"),
+            (linked_ids if kind == "node" else no_ids).alias("way_ids"),
         )
-        found = F.col("element").isNotNull()
-        lists = (F.when(found, F.col(name)).alias(name) for name in ("tags", "node_ids"))
-        return gathered.select(F.lit(kind).alias("kind"), "id", found.alias("found"), "element.*", *lists, "way_ids")
 
 
-def _listed(elements: DataFrame, ids: str) -> DataFrame:
-    return elements.select("area_id", F.explode(ids).alias("id")).distinct()
+def _with_reason(rows: DataFrame, reason: str) -> DataFrame:
+    return rows.select("area_id", F.lit(reason).alias("reason"), *rows.drop("area_id").columns)
+
 
+def _repeats_ids(elements: DataFrame) -> bool:
+    """Whether any ``id`` comes twice. Neighbouring ids share one word of bits, which leaves little to shuffle."""
+    words = elements.selectExpr("bigint(id) AS id").groupBy(F.shiftright("id", 6))
+    repeats = F.expr("count(id) > bit_count(bit_or(shiftleft(1L, int(id & 63)))) AS repeats")
+    return words.agg(repeats).where("repeats").count() > 0
 
-def _facts(tables: MapTables, kind: str) -> DataFrame:
-    """Rows of an ``id`` and just one of ``element``, ``tag``, ``member`` and ``way_id``."""
+
+def _parts(tables: MapTables, kind: str) -> list[DataFrame]:
+    """The attributes, the tags and the links of one kind of element, each under that element's ``id``."""
     elements, members = tables[f"{kind}s"], tables["ways_nodes"]
     attributes = (
         (F.col(name) if name in elements.columns else F.lit(None)).cast(data_type).alias(name)
-        for name, data_type in (NODES.columns | {"version_no": "string"}).items()
-        if name != "id"
-    )
-    tag = F.struct(raw_key(F.col("tag_type"), F.col("tag_key")).alias("k"), F.col("tag_value").alias("v"))
-    return union_by_name(
-        [
-            elements.select("id", F.struct(*attributes).alias("element")),
-            tables[f"{kind}s_tags"].dropna(subset=["tag_key", "tag_value"]).select("id", tag.alias("tag")),
-            members.where(F.lit(kind == "way")).select("id", F.struct("member_pos", "node_id").alias("member")),
-            members.where(F.lit(kind == "node")).selectExpr("node_id AS id", "id AS way_id"),
-        ]
+        for name, data_type in _ATTRIBUTES.items()
     )
+    tags = tables[f"{kind}s_tags"].dropna(subset=["tag_key", "tag_value"])
+    links = ("id", "member_pos", "node_id") if kind == "way" else ("node_id AS id", "id AS way_id")
+    return [
+        elements.select("id", *attributes),
+        tags.select("id", raw_key(F.col("tag_type"), F.col("tag_key")).alias("k"), F.col("tag_value").alias("v")),
+        members.selectExpr(*links),
+    ]
 
 
 def fetch_elements_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streetmill.operators import sizing
 from streetmill.operators.columns import hashable_columns
-from streetmill.operators.sizing import rows_for_keys
 from streetmill.sources.versions import Version, latest_version, new_version
 
 FILE_ROWS = 2_000_000
@@ -28,9 +28,19 @@ MAX_SPANS = 100_000
 MAX_RANGES = 4_096
 
 _RANGES_PER_SCAN = 256
+# The narrowest gaps between spans are read too, as long as they add no more than this share to the spans' width.
+_SLACK = 0.25
 _FENCES = "file string, first bigint, last bigint, row_count bigint"
 
 
+class WantedIds:
+    """A table's ids, summed up once for any number of lookups, and in fewer passes if their number is known."""
+
+    def __init__(self, ids: DataFrame, expected: int = 0):
+        self.ids = ids.select("id")
+        self.firsts, self.lasts, self.count = _spans_of(ids.selectExpr("id AS first", "id AS last"), expected)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The rows under ``folder``. One ``id`` may have any number of them, which then fill several files."""
@@ -60,16 +70,23 @@ class Lookup:
         salted = rows.dropna(subset="id").withColumn("_salt", salt)
         in_order = salted.repartitionByRange("id", "_salt").drop("_salt").sortWithinPartitions("id")
         sizes = {"maxRecordsPerFile": FILE_ROWS, "parquet.block.row.count.limit": GROUP_ROWS}
-        in_order.write.options(**sizes).parquet(f"{folder}/rows")
+        # Row groups this small do not repay the building of a dictionary for each column.
+        in_order.write.options(**sizes).option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
         written = rows.sparkSession.read.schema("id bigint").parquet(f"{folder}/rows")
         fences = written.groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*"))
         fences.toDF(*StructType.fromDDL(_FENCES).names).write.parquet(f"{folder}/fences")
         version.notes.setdefault("lookups", {})[name] = rows.schema.jsonValue()
 
-    def rows_for(self, ids: DataFrame) -> DataFrame:
+    def rows_for(self, ids: DataFrame | WantedIds) -> DataFrame:
         """The rows whose ``id`` a table lists. Any number of ids may be asked for; fewer only read less."""
-        firsts, lasts, count = _spans_of(ids.selectExpr("id AS first", "id AS last"))
-        return rows_for_keys(self._scan(firsts, lasts), ids.select("id"), count)
+        wanted = ids if isinstance(ids, WantedIds) else WantedIds(ids)
+        return sizing.rows_for_keys(self._scan(wanted.firsts, wanted.lasts), wanted.ids, wanted.count)
+
+    def rows_to_join(self, wanted: WantedIds) -> DataFrame:
+        """Like ``rows_for``, ahead of a join with the ids: other rows stay if only a shuffle could remove them."""
+        if wanted.count <= sizing.BROADCAST_ROWS:
+            return self.rows_for(wanted)
+        return self._scan(wanted.firsts, wanted.lasts)
 
     def rows_around(self, ranges: DataFrame) -> DataFrame:
         """The rows with an id from ``first`` to ``last`` of any range, each once, and perhaps some between ranges."""
@@ -96,9 +113,9 @@ class Lookup:
         return self.spark.read.schema(_FENCES).parquet(f"{self.folder}/fences").toArrow()
 
 
-def _spans_of(ranges: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+def _spans_of(ranges: DataFrame, expected_ranges: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
     """The ends of some ordered, disjoint spans that hold all ranges, no more if they are few, and their number."""
-    for shift in range(0, 64, 8):
+    for shift in (shift for shift in range(0, 64, 8) if expected_ranges >> shift <= MAX_SPANS):
         grouped = ranges.where("first <= last").groupBy(F.shiftright("first", shift).alias("span"))
         spans = grouped.agg(F.min("first"), F.max("last"), F.count("*")).limit(MAX_SPANS + 1).toArrow()
         if len(spans) <= MAX_SPANS:
@@ -113,7 +130,9 @@ def _covering(firsts: np.ndarray, lasts: np.ndarray, most: int) -> list[tuple[in
     """At most so many ranges that cover the spans and leave out the widest gaps between them."""
     gaps = (firsts[1:] - lasts[:-1]).astype(np.uint64)
     widest = np.argsort(gaps)[::-1][: most - 1]
-    ends = np.sort(widest[gaps[widest] > 1])
+    # Every row that is read is tested against the ranges, so gaps that leave out next to nothing only cost time.
+    with_all_narrower = np.sort(gaps - 1).cumsum(dtype=float)[::-1][: most - 1]
+    ends = np.sort(widest[with_all_narrower > _SLACK * (lasts - firsts).astype(np.uint64).sum(dtype=float)])
     return list(zip([*firsts[:1], *firsts[ends + 1]], [*lasts[ends], *lasts[-1:]]))
 
 

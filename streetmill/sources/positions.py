@@ -19,6 +19,8 @@ from streetmill.sources.scratch import materialize_measured
 BOUNDS = ("min_lat", "max_lat", "min_lon", "max_lon")
 
 _AXES = {"lat": 90, "lon": 180}
+# A bit above all places on the curve. Shifted along with them it tells a cell's size, so that one number is the key.
+_TOP_BIT = 1 << 62
 
 
 def by_position(nodes: DataFrame) -> DataFrame:
@@ -35,11 +37,13 @@ def nodes_in_boxes(positions: Lookup, boxes: DataFrame) -> DataFrame:
     cells, found = materialize_measured(_covering_cells(boxes), count=F.count("*"), shifts=F.collect_set("shift"))
     ranges = cells.selectExpr("shiftleft(cell, shift) AS first", "shiftleft(cell + 1, shift) - 1 AS last")
     shifts = F.explode(F.lit(sorted(found["shifts"])).cast("array<int>"))
-    nearby = positions.rows_around(ranges).withColumn("shift", shifts).withColumn("cell", F.expr("id >> shift"))
+    nearby = positions.rows_around(ranges).withColumn("shift", shifts)
+    nearby = nearby.selectExpr("node_id", "lat", "lon", f"shiftright({_TOP_BIT}L | id, shift) AS sized_cell")
+    cells = cells.selectExpr("area_id", *BOUNDS, f"shiftright({_TOP_BIT}L, shift) | cell AS sized_cell")
     if found["count"] <= sizing.BROADCAST_ROWS:
-        met = nearby.join(F.broadcast(cells), ["shift", "cell"])
+        met = nearby.join(F.broadcast(cells), "sized_cell")
     else:
-        met = pairing_join(nearby, cells, ["shift", "cell"])
+        met = pairing_join(nearby, cells, ["sized_cell"])
     held = met.where("min_lat <= lat AND lat < max_lat AND min_lon <= lon AND lon < max_lon")
     return held.selectExpr("area_id", "node_id AS id").distinct()
 

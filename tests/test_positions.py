@@ -4,14 +4,19 @@ import math
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from streetmill.cli import main
+from streetmill.functions.geo import interleaved
+from streetmill.jobs.fetch import write_index
 from streetmill.operators import sizing
 from streetmill.sources import lookup
 from streetmill.sources.lookup import Lookup
 from streetmill.sources.positions import by_position, nodes_in_boxes
+from streetmill.sources.scratch import scratch_folder, scratch_scope
 from streetmill.sources.store import TableStore
+from streetmill.sources.tables import Tables
 from tests.support import assert_same_rows, settings, write_rows, write_tables
 from tests.test_layouts import bytes_read
 
@@ -86,3 +91,49 @@ def test_an_area_comes_with_its_ways_complete_and_nothing_beyond(spark, tmp_path
     expected += [("way", 9, "uses_node", False), ("node", 2, "completes_way", True)]
     expected += [("node", 99, "completes_way", False)]
     assert_same_rows(TableStore(spark, saved).read("elements").select("kind", "id", "reason", "found"), expected)
+
+
+def test_places_on_the_curve_are_worked_out_without_text(spark, tmp_path, capsys):
+    chance = random.Random(0)
+    cells = [(0, 0), (2**31 - 1, 2**31 - 1), *((chance.getrandbits(31), chance.getrandbits(31)) for _ in range(500))]
+    places = stored(spark, tmp_path / "cells", "y bigint, x bigint", [*cells, (None, 1)]).select(interleaved("y", "x"))
+    expected = [(sum((2 * (y >> at & 1) + (x >> at & 1)) << 2 * at for at in range(31)),) for y, x in cells]
+    assert_same_rows(places, [*expected, (None,)])
+    places.explain()
+    assert "conv(" not in capsys.readouterr().out
+
+
+def test_ids_that_leave_only_narrow_gaps_are_read_in_one_scan(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "GROUP_ROWS", 50)
+    monkeypatch.setattr(lookup, "MAX_SPANS", 1_000)
+    index, ids = Lookup.open(str(tmp_path), spark.range(100_000)), spark.range(0, 100_000, 2)
+    found = index.rows_for(ids)
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_same_rows(found, ids)
+
+
+@pytest.mark.parametrize(("broadcast_rows", "repeats"), [(0, []), (0, [(1, 1.0, 1.0, "a")]), (10_000, [])])
+def test_overlapping_areas_get_whole_nodes_that_are_not_stored_on_the_way(
+    spark, tmp_path, monkeypatch, broadcast_rows, repeats
+):
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", broadcast_rows)
+    source = write_tables(
+        tmp_path,
+        nodes=[(1, 1.0, 1.0, "b"), (2, 1.5, 1.0), (3, 9.0, 9.0), (4, 3.0, 1.0), (None, 1.0, 1.0), *repeats],
+        nodes_tags=[(4, "name", "x", "regular"), (3, "name", "y", "regular")],
+        ways=[(7,), (8,)],
+        ways_tags=[],
+        ways_nodes=[(7, 1, 0), (7, 2, 1), (7, 1, 2), (8, 1, 0), (8, 4, 1), (8, 1, 2), (8, None, 3), (None, 2, 0)],
+    )
+    index = write_index(Tables(spark, source), str(tmp_path / "index"), positions=True)
+    boxes = stored(spark, tmp_path / "boxes", BOXES, [(1, 0.0, 2.0, 0.0, 2.0), *[(2, 0.0, 4.0, 0.0, 2.0)] * 2])
+    in_both = [("inside", 1, "b", [], [], [7, 8]), ("inside", 2, None, [], [], [7])]
+    in_both += [("uses_node", 7, None, [], [1, 2, 1], []), ("uses_node", 8, None, [], [1, 4, 1, None], [])]
+    far = (4, None, [("name", "x")], [], [8])
+    expected = [(area, *row) for area in (1, 2) for row in in_both] + [(1, "completes_way", *far), (2, "inside", *far)]
+    with scratch_scope(spark):
+        found = index.fetch_areas(boxes).select("area_id", "reason", "id", "user_name", "tags", "node_ids", "way_ids")
+        assert_same_rows(found, expected)
+        written = [pq.read_table(file) for file in Path(scratch_folder(spark)).glob("*/*.parquet")]
+    assert {row.get("kind") for table in written for row in table.to_pylist()} == {None, "way"}
