diff_map_snapshots: find the differing id ranges in fewer scans

Symptom: Comparing two snapshots read both node tables five times and both tag tables six times.
Evidence: One pass only measured the span of the ids, and all ranges of a level shared one width, so narrowing them took three levels of digests for nodes and four for tags.
Fix: First ranges follow from an id's leading bits, which needs no pass, and each differing range is then cut by its own row count and spread of ids, into more parts at a time.
Effect: at 1 GB of input CPU 759 -> 714 s, shuffle 2.36 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.63 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 214 -> 206 MB; at 6 GB of input CPU 3140 -> 3181 s, shuffle 29.48 -> 32.23 GB, spill 0.51 -> 1.14 GB, read 48.85 -> 32.84 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 890 -> 955 MB; with hot keys, at 1 GB of input CPU 942 -> 967 s, shuffle 2.05 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 4.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 214 -> 206 MB.

@@ -7,6 +7,8 @@ still differ are shuffled and compared. Unequal ranges pass for equal only if fo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from streetmill.operators.columns import quoted, unused_name
 from streetmill.operators.sizing import broadcast_if_few
 from streetmill.sources.scratch import materialize_counted, materialize_measured
 
-# Ranges are cut until they hold about this many rows of both tables, each time into at most 2 ** 12 parts.
+# Ranges are cut until they hold about this many rows of both tables, each time into some 2 ** 15 parts at most.
 LEAF_ROWS = 256
-FAN_OUT_BITS = 12
+FAN_OUT_BITS = 15
+
+# The ids of a first range have the same length and this many leading bits in common, which suits ids of any size.
+LEADING_BITS = 12
 
 _COPIES_PER_ROW = 10_000
 
@@ -36,28 +41,35 @@ def bag_difference(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame
 
 
 def rows_of_differing_ranges(both: DataFrame, key: str, sign: str) -> DataFrame:
-    """Of rows that count as -1 or 1 by their ``sign``, those in the ranges of ``key`` where they do not cancel out."""
-    id, name, suspects = _place(key), unused_name("range", both), both
-    spanned = F.min(id).bitwiseXOR(F.max(id))
-    rows, varying_bits = both.agg(F.count("*"), spanned).first()
-    while varying_bits and rows > LEAF_ROWS:
-        # Bits in which no range's ids differ would separate nothing, so gaps between ids cost no level.
-        shift = max(0, (varying_bits % 2**64).bit_length() - min(FAN_OUT_BITS, int(rows // LEAF_ROWS).bit_length()))
-        ranges = suspects.groupBy(F.shiftright(id, shift).alias("range")).agg(
-            F.count("*").alias("size"), spanned.alias("bits"), _cancels_out(both, sign).alias("agrees")
+    """Of rows that count as -1 or 1 by their ``sign``, those in the ranges of ``key`` where they do not cancel out.
+
+    Each level costs a scan. A range is therefore cut by the spread of its own ids, which ids elsewhere cannot widen.
+    """
+    id, name, shift = _place(key), unused_name("range", both), unused_name("shift", both)
+    first_shift = _shift_for(F.abs(id.cast("double")) / 2 ** (LEADING_BITS - 1))
+    # Parts fill unevenly. Aiming well below the limit spares the fuller ones another level.
+    part_count = F.least(F.col("size") / (LEAF_ROWS / 4), F.lit(2**FAN_OUT_BITS))
+    next_shift = _shift_for(F.col("spread") / part_count)
+    # A part is named by the range that it was cut from and its place there.
+    part = F.xxhash64(name, F.call_function("shiftright", id, F.col(shift)))
+    suspects, rows = both.withColumns({name: first_shift, shift: first_shift}), math.inf
+    while rows > LEAF_ROWS:
+        placed = suspects.withColumn(name, part).drop(shift)
+        ranges = placed.groupBy(name).agg(
+            F.count("*").alias("size"),
+            (F.max(id) - F.min(id)).alias("spread"),
+            _cancels_out(both, sign).alias("agrees"),
         )
         differing, found = materialize_measured(
             ranges.where("NOT agrees"),
             count=F.count("*"),
-            bits=F.bit_or("bits"),
-            typical_size=F.expr("sum(if(bits = 0, 0, pow(size, 2))) / sum(size)"),
+            typical_size=F.expr("sum(if(spread = 0, 0, pow(size, 2))) / sum(size)"),
         )
         if found["count"] > sizing.BROADCAST_ROWS:
             break
-        listed = F.broadcast(differing.select(F.col("range").alias(name)))
-        suspects = both.join(listed, F.shiftright(id, shift) == F.col(name), "left_semi")
-        rows, varying_bits = found["typical_size"], found["bits"]
-    return suspects
+        suspects = placed.join(F.broadcast(differing.select(name, next_shift.alias(shift))), name)
+        rows = found["typical_size"] or 0
+    return suspects.drop(name, shift)
 
 
 def patched(old: DataFrame, difference: DataFrame, key: str = "id") -> DataFrame:
@@ -89,6 +101,11 @@ def _place(key: str) -> Column:
     return F.coalesce(F.col(key).cast("bigint"), F.lit(0))
 
 
+def _shift_for(width: Column) -> Column:
+    """How many low bits to drop from ids to get ranges of at most this width, or else of one id each."""
+    return F.log2(F.greatest(width, F.lit(1))).cast("int")
+
+
 def _row_hashes(columns: list[str]) -> list[Column]:
     values = [F.col(quoted(column)) for column in columns]
     # The hash skips nulls, and would not see a value move to the column beside it.

@@ -43,6 +43,31 @@ def test_only_the_surroundings_of_changes_are_left_to_shuffle(spark, changed):
     assert set(changed) <= {row.value for row in suspects} and len(suspects) <= 300 * len(changed)
 
 
+@pytest.mark.parametrize("ids", ["id", "id + 9000000000", "id * id", "-1000 * id", "xxhash64(id)"])
+def test_a_difference_takes_three_passes_at_most_wherever_the_ids_lie(spark, ids):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    old = spark.range(0, 100_000, numPartitions=2).selectExpr(f"{ids} AS id", "id AS value")
+    strays = [(None, -1), (None, -1), (2**63 - 1, -1), (-(2**63), -1)]
+    new = old.where("value != 777").union(spark.createDataFrame(strays, "id bigint, value bigint").coalesce(1))
+    difference = bag_difference(old.mapInArrow(counting, old.schema), new)
+    removed = (*old.where("value = 777").first(), 1, 0)
+    assert_same_rows(difference, [removed, *((*row, 0, copies) for row, copies in Counter(strays).items())])
+    assert read.value <= 3 * 100_000
+
+
+def test_a_heavy_id_beside_a_change_is_not_left_to_shuffle(spark):
+    old = spark.range(100_000).selectExpr("if(id % 5 = 0, 500, id) + 9000000000 AS id", "id AS value")
+    both = old.withColumn("sign", F.lit(-1)).union(old.where("value != 501").withColumn("sign", F.lit(1)))
+    suspects = rows_of_differing_ranges(both, "id", "sign").collect()
+    assert 501 in {row.value for row in suspects} and len(suspects) <= 300
+
+
 def test_a_published_patch_rebuilds_the_new_snapshot_from_the_old_one_only(spark, odd_dir, tmp_path):
     snapshot, patch, rebuilt = (str(tmp_path / name) for name in ("snapshot", "patch", "rebuilt"))
     assert diff_map_snapshots(spark, odd_dir, str(tmp_path)).count() > 0
