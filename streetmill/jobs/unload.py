@@ -36,22 +36,15 @@ def write_extract(tables: MapTables, output: str) -> Version:
         def write(kind: str) -> None:
             lines = _element_lines(kind, tables)
             file_count = file_count_for(*(tables[table.name] for table in MAP_TABLES if table.kind == kind))
-            file_no = F.pmod(F.xxhash64("id"), F.lit(file_count))
-            write_documents(lines, f"{version.folder}/{kind}s", file_no, file_count, lines.drop("xml_text").columns)
+            file_no, order = F.pmod(F.xxhash64("id"), F.lit(file_count)), lines.drop("xml_text").columns
+            write_documents(lines, f"{version.folder}/{kind}s", file_no, file_count, order, late_text=_late_text(kind))
 
         concurrently(spark, write, _ELEMENT_TABLES)
     return version
 
 
 def _element_lines(kind: str, tables: MapTables) -> DataFrame:
-    """The lines of all elements of one kind, as ``xml_text`` and the columns to sort them by."""
-
-    def lines(rows: DataFrame, part: int, text: Column, *order: str) -> DataFrame:
-        return rows.select("id", F.lit(part).alias("part"), text.alias("xml_text"), *order)
-
-    def child(name: str, **attributes: Column) -> Column:
-        return F.concat(F.lit("  "), start_tag(name, attributes, self_closing=True))
-
+    """The lines of all elements of one kind, as the columns to sort them by. Only start tags have ``xml_text`` yet."""
     elements, tags = tables[f"{kind}s"], tables[f"{kind}s_tags"]
     as_text = {"string": escape, "double": plain_decimal}
     attributes = {
@@ -61,17 +54,29 @@ def _element_lines(kind: str, tables: MapTables) -> DataFrame:
     owned = salted_join(tags.dropna(subset=["tag_key", "tag_value"]), elements.select("id"), ["id"], "left_semi")
     key = raw_key(F.col("tag_type"), F.col("tag_key"))
     pairs = owned.withColumns({"k": storable(key), "v": storable(F.col("tag_value"))})
+    starts_and_ends = elements.withColumn("part", F.explode(F.lit([_START, _END])))
+    start = F.when(F.col("part") == _START, start_tag(kind, attributes))
     parts = [
-        lines(elements, _START, start_tag(kind, attributes)),
-        lines(pairs, _TAGS, child("tag", k=escape(F.col("k")), v=escape(F.col("v"))), "k", "v"),
-        lines(elements, _END, F.lit(f"</{kind}>")),
+        starts_and_ends.select("id", "part", start.alias("xml_text")),
+        pairs.select("id", F.lit(_TAGS).alias("part"), "k", "v"),
     ]
     if kind == "way":
         members = members_of(tables["ways_nodes"], elements)
-        parts.append(lines(members, _MEMBERS, child("nd", ref=F.col("node_id")), "member_pos", "node_id"))
+        parts.append(members.select("id", F.lit(_MEMBERS).alias("part"), "member_pos", "node_id"))
     return union_by_name(parts)
 
 
+def _late_text(kind: str) -> Column:
+    """The text of tags, members and end tags, which follows from the columns that they are sorted by."""
+
+    def child(name: str, **attributes: Column) -> Column:
+        return F.concat(F.lit("  "), start_tag(name, attributes, self_closing=True))
+
+    part, tag = F.col("part"), child("tag", k=escape(F.col("k")), v=escape(F.col("v")))
+    text = F.when(part == _END, f"</{kind}>").when(part == _TAGS, tag)
+    return text.when(part == _MEMBERS, child("nd", ref=F.col("node_id"))) if kind == "way" else text
+
+
 def _read_back(spark: SparkSession, extract: Version, kind: str) -> DataFrame:
     """The written elements of one kind, parsed from their files.
 
